@@ -1,0 +1,52 @@
+"""The one reading of repeated, replaced and dangling rows that all audience reports share."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelyard.operators.joins import skew_join
+from reelyard.schema import RATINGS
+
+VALID_SCORE = RATINGS.checks["ck_ratings_score"]
+
+# Negative and unknown durations add nothing to a total.
+COUNTED_SECONDS = "greatest(seconds_watched, 0L)"
+
+
+def current_scores(ratings: DataFrame) -> DataFrame:
+    """Each user's standing score for a movie: the latest valid one, the higher on a tie."""
+    return (
+        ratings.where(VALID_SCORE)
+        .groupBy("user_id", "movie_id")
+        .agg(F.expr("max(struct(rated_at, score)) AS latest"))
+        .selectExpr("user_id", "movie_id", "latest.score", "latest.rated_at")
+    )
+
+
+def distinct_viewings(watch_history: DataFrame, *columns: str) -> DataFrame:
+    """Each viewing once, as its id and the given SQL expressions.
+
+    A viewing that is delivered again is an exact copy. Selecting first keeps the shuffle narrow.
+    """
+    return watch_history.selectExpr("watch_id", *columns).distinct()
+
+
+def genre_links(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct links to genres that exist, so a movie has at most one row per genre."""
+    return tables["movie_genres"].join(tables["genres"], "genre_id", "left_semi").distinct()
+
+
+def unordered_pairs(friendships: DataFrame) -> DataFrame:
+    """The distinct pairs of users with a request between them, the lower id as `source`."""
+    return friendships.selectExpr(
+        "least(user_id, friend_id) AS source", "greatest(user_id, friend_id) AS target"
+    ).distinct()
+
+
+def friend_pairs(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each two known users once, if a request in either direction was accepted."""
+    accepted = tables["friendships"].where("status = 'accepted' AND user_id <> friend_id")
+    for end in ("user_id", "friend_id"):
+        accepted = skew_join(accepted, tables["users"].selectExpr(f"user_id AS {end}"), end)
+    return unordered_pairs(accepted)
