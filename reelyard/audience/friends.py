@@ -112,6 +112,6 @@ def _votes_that_matter(
     readers = attach_summaries(main, "user_id", skipped, zero=["count"]).selectExpr(
         "user_id", "friend_id", f"count + {keep} AS depth"
     )
-    best = heads_of_lists(readers, ranked, "friend_id").drop("place")
     shared = liked_by_main(others.select("user_id", "movie_id").distinct())
+    best = heads_of_lists(readers, ranked, "friend_id").select(*shared.columns)
     return union_all([others, union_all([best, shared]).distinct()])
