@@ -5,20 +5,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.audience.facts import (
+from reelyard.facts import (
     COUNTED_SECONDS,
     VALID_SCORE,
     distinct_viewings,
     friend_pairs,
     genre_links,
 )
+from reelyard.functions.numbers import SKETCH_BITS
 from reelyard.functions.times import month_start
 from reelyard.operators.graphs import both_ways
 from reelyard.operators.joins import attach_summaries, skew_join
 
-# 2^14 buckets give a distinct count with a standard error of 0.8%.
-SKETCH_BITS = 14
-
 # A quantile estimate is off by at most one in this many ranks.
 QUANTILE_ACCURACY = 1000
 
@@ -93,9 +91,9 @@ def movie_completion(watch_history: DataFrame, movies: DataFrame) -> DataFrame:
 
 def signup_cohorts(users: DataFrame, watch_history: DataFrame) -> DataFrame:
     """For each month of sign-up, the users who watch in that month and in each later one."""
-    cohorts = users.select("user_id", month_start("created_at").alias("cohort_month"))
+    cohorts = users.selectExpr("user_id", f"{month_start('created_at')} AS cohort_month")
     sizes = cohorts.groupBy("cohort_month").agg(F.expr("count(*) AS cohort_size"))
-    active = watch_history.select("user_id", month_start("watched_at").alias("month")).distinct()
+    active = watch_history.selectExpr("user_id", f"{month_start('watched_at')} AS month").distinct()
     return (
         active.join(cohorts, "user_id")
         .where("month >= cohort_month")
@@ -117,7 +115,7 @@ def genre_viewers(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     The sketches of the months are merged for the total, so the viewings are aggregated once.
     """
-    month = "trunc(CAST(watched_at AS DATE), 'month') AS month"
+    month = f"{month_start('watched_at')} AS month"
     viewings = distinct_viewings(tables["watch_history"], "user_id", "movie_id", month)
     return (
         skew_join(viewings, genre_links(tables), "movie_id")

@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.audience.facts import current_scores, friend_pairs, unordered_pairs
-from reelyard.catalogue.views import available_movies
+from reelyard.facts import LIKING_SCORE, current_scores, friend_pairs, is_available, unordered_pairs
 from reelyard.operators.frames import small_frame, union_all
 from reelyard.operators.graphs import both_ways, connected_components, hop_distances
 from reelyard.operators.joins import attach_summaries, skew_join
@@ -15,8 +14,6 @@ from reelyard.operators.pairs import shared_groups
 from reelyard.operators.shortlists import heads_of_lists
 from reelyard.operators.windows import id_stretch, running, top_per_group
 
-LIKED_FROM = 8
-
 # A user who likes more movies than this does not have them all copied to every friend.
 LONG_LIST = 256
 
@@ -58,12 +55,9 @@ def movie_picks(
     """Each user's top unwatched, available movies by how many friends like them, and how much."""
     friends = both_ways(friend_pairs(tables)).toDF("user_id", "friend_id")
     watched = tables["watch_history"].select("user_id", "movie_id").distinct()
-    liked = current_scores(tables["ratings"]).where(f"score >= {LIKED_FROM}")
-    likes = checkpoint(
-        skew_join(liked, available_movies(tables), "movie_id", "left_semi").selectExpr(
-            "user_id AS friend_id", "movie_id", "score"
-        )
-    )
+    liked = current_scores(tables["ratings"]).where(LIKING_SCORE)
+    liked = skew_join(liked, tables["movies"].where(is_available()), "movie_id", "left_semi")
+    likes = checkpoint(liked.selectExpr("user_id AS friend_id", "movie_id", "score"))
     prolific = save(likes.groupBy("friend_id").count().where(f"count > {long_list}"))
     if prolific.count:
         votes = _votes_that_matter(checkpoint(friends), likes, watched, prolific, keep)

@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.facts import LIKING_SCORE
 from reelyard.functions.numbers import exact_ratio
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import checkpoint, save
@@ -17,11 +18,10 @@ from reelyard.operators.windows import STRETCH_ROWS, running, top_per_group
 _MEETINGS = 3
 
 
-def _with_union_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add `either`, the size of the union, to pairs whose intersection is `shared`."""
+def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = skew_join(pairs, sizes.toDF(f"item_{side}", f"size_{side}"), f"item_{side}")
-    return pairs.selectExpr("item_a", "item_b", "shared", "size_a + size_b - shared AS either")
+    return pairs
 
 
 def _sets_of_at_least(members: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
@@ -34,12 +34,13 @@ def _sets_of_at_least(members: DataFrame, min_size: int) -> tuple[DataFrame, Dat
 
 def similar_movies(ratings: DataFrame, movies: DataFrame, keep: int, min_fans: int) -> DataFrame:
     """Each movie's nearest neighbours among those with which it shares `min_fans` or more fans."""
-    liked = skew_join(ratings.where("score BETWEEN 8 AND 10"), movies, "movie_id", "left_semi")
+    liked = skew_join(ratings.where(LIKING_SCORE), movies, "movie_id", "left_semi")
     fans, sizes = _sets_of_at_least(
         liked.selectExpr("movie_id AS item", "user_id AS group"), min_fans
     )
     neighbours = (
-        _with_union_sizes(shared_groups(fans, min_fans), sizes)
+        _with_sizes(shared_groups(fans, min_fans), sizes)
+        .withColumn("either", F.expr("size_a + size_b - shared"))
         .withColumn("exact", exact_ratio("shared", "either"))
         .selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (movie_id, similar_movie_id)", "*")
     )
@@ -77,16 +78,18 @@ def similar_viewers(
         buckets = band_buckets(skew_join(histories, mainstream, "item"), min_similarity)
         candidates = candidates.union(shared_groups(buckets, 1, crowd).drop("shared")).distinct()
 
+    def reaches(part: str, whole: str) -> str:
+        return f"{part} * {threshold.denominator} >= {whole} * {threshold.numerator}"
+
+    # Without this, an account that watched everything would be compared with everyone.
+    alike_in_size = reaches("least(size_a, size_b)", "greatest(size_a, size_b)")
     movies_a, movies_b = (histories.selectExpr(f"item AS item_{side}", "group") for side in "ab")
-    compared = (
-        skew_join(candidates, movies_a, "item_a")
-        .join(movies_b, movies_b.columns)
-        .groupBy("item_a", "item_b")
-        .agg(F.expr("count(*) AS shared"))
-    )
+    to_check = skew_join(_with_sizes(candidates, sizes).where(alike_in_size), movies_a, "item_a")
     return (
-        _with_union_sizes(compared, sizes)
-        .where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
+        skew_join(to_check, movies_b, movies_b.columns)
+        .groupBy("item_a", "item_b")
+        .agg(F.expr("count(*) AS shared"), F.expr("max(size_a + size_b) - count(*) AS either"))
+        .where(reaches("shared", "either"))
         .selectExpr(
             "item_a AS user_a",
             "item_b AS user_b",

@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.facts import reply_links
 from reelyard.operators.forests import trace_roots
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import checkpoint
 
 
-def reply_links(comments: DataFrame) -> DataFrame:
-    """The comments as the nodes of a forest."""
-    return comments.selectExpr("comment_id AS node", "parent_comment_id AS parent")
-
-
 def comment_threads(comments: DataFrame) -> DataFrame:
     """Each comment's top-level comment, depth and thread size; nulls if it has no such root."""
     traced = checkpoint(trace_roots(reply_links(comments)))

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.audience.facts import current_scores, genre_links
 from reelyard.catalogue.views import available_movies
+from reelyard.facts import current_scores, genre_links
 from reelyard.functions.numbers import exact_ratio
 from reelyard.operators.joins import attach_summaries, skew_join
 from reelyard.operators.lineage import checkpoint

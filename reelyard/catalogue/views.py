@@ -3,9 +3,10 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.facts import is_available
 from reelyard.functions.numbers import two_decimal_mean
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import attach_summaries
@@ -22,11 +23,6 @@ _COMPUTED = {
 }
 
 
-def is_available(status: str = "status") -> Column:
-    """Whether a status lets a movie be watched. Case is ignored; a null status gives null."""
-    return F.expr(f"upper({status}) = 'AVAILABLE'")
-
-
 def genre_lists(movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
     """Each linked movie's genre names, sorted and comma-separated, one for every link.
 

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.audience.threads import reply_links
 from reelyard.edits.result import Edit, refusals
+from reelyard.facts import reply_links
 from reelyard.operators.forests import mark_ancestors
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import mark_matches, skew_join

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reelyard.concurrency import run_together
 from reelyard.edits import counters, deletes, inserts, ratings, replay, script, updates
 from reelyard.edits.result import Edit
-from reelyard.edits.statements import MOVIE_KINDS, committed_edits, take_unapplied
+from reelyard.edits.statements import (
+    MOVIE_KINDS,
+    committed_edits,
+    summarise_transactions,
+    take_unapplied,
+)
 from reelyard.functions.times import DEFAULT_NOW
 from reelyard.sources.store import Draft, Store, open_tables
 
@@ -53,6 +58,11 @@ def committed_changes(spark: SparkSession, source: str) -> DataFrame:
     return edits.select("change_id", "txn_id", "kind", "commit_id")
 
 
+def transaction_report(spark: SparkSession, source: str) -> DataFrame:
+    """Show which transactions are still open and how many of each one's edits last."""
+    return summarise_transactions(open_tables(spark, source)["change_log"])
+
+
 def check_view_writes(spark: SparkSession, source: str) -> DataFrame:
     """Say which logged writes the view of available movies would accept."""
     tables = open_tables(spark, source)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.audience.facts import VALID_SCORE
 from reelyard.concurrency import run_together
+from reelyard.facts import VALID_SCORE
 from reelyard.operators.frames import union_all
 from reelyard.operators.lineage import checkpoint
 from reelyard.schema import RATINGS

@@ -2,7 +2,9 @@
 
 from reelyard.ingest.sql import number
 
-COMMITTED = """counting AS (
+_IS_EDIT = "kind IN ('add_movie', 'add_genre', 'set_status', 'delete_comment', 'purge_title')"
+
+COMMITTED = f"""counting AS (
     SELECT *, min(change_id) FILTER (kind = 'commit') OVER (PARTITION BY txn_id) AS commit_id
     FROM change_log WHERE txn_id IS NOT NULL QUALIFY change_id < commit_id
 ), undone AS (
@@ -12,7 +14,7 @@ COMMITTED = """counting AS (
     GROUP BY txn_id, r.change_id
 ), edits AS (
     FROM counting c
-    WHERE kind IN ('add_movie', 'add_genre', 'set_status', 'delete_comment', 'purge_title')
+    WHERE {_IS_EDIT}
       AND NOT EXISTS (FROM undone u WHERE u.txn_id = c.txn_id AND change_id BETWEEN since AND until)
 )"""
 
@@ -33,6 +35,16 @@ NEXT_IDS_SQL = " UNION ALL ".join(
 
 COMMITTED_CHANGES_SQL = f"WITH {COMMITTED} SELECT change_id, txn_id, kind, commit_id FROM edits"
 
+TRANSACTION_REPORT_SQL = f"""
+WITH {COMMITTED}
+SELECT txn_id, min(change_id) AS first_change_id,
+       min(change_id) FILTER (kind = 'commit') AS commit_id,
+       count(*) FILTER (kind = 'rollback_to') AS rollbacks,
+       count(*) FILTER ({_IS_EDIT}) AS edits_sent,
+       count(*) FILTER (change_id IN (SELECT change_id FROM edits)) AS edits_lasting
+FROM change_log WHERE txn_id IS NOT NULL GROUP BY txn_id
+"""
+
 CHECK_VIEW_WRITES_SQL = """
 SELECT change_id, kind, rows_touched,
        CASE WHEN rows_touched = 0 THEN 'no_match'

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.frames import union_all
-from reelyard.operators.joins import skew_join
+from reelyard.operators.joins import attach_summaries, skew_join
 from reelyard.operators.lineage import save
 from reelyard.operators.windows import STRETCH_ROWS, id_stretch, running
 from reelyard.sources.store import Draft
@@ -15,6 +15,7 @@ MOVIE_KINDS = ("add_movie", "set_status", "purge_title")
 EDIT_KINDS = (*MOVIE_KINDS, "delete_comment", "add_genre")
 
 _VALUES = ("imdb_id", "title", "status", "genre_ref", "person_name", "comment_id", "tag")
+_COMMIT_ID = "min(IF(kind = 'commit', change_id, NULL)) AS commit_id"
 _POSITIONS = "applied_through"
 
 
@@ -26,10 +27,7 @@ def committed_edits(change_log: DataFrame) -> DataFrame:
     """
     statements = change_log.where("txn_id IS NOT NULL")
     transactions = save(
-        statements.groupBy("txn_id").agg(
-            F.expr("min(IF(kind = 'commit', change_id, NULL)) AS commit_id"),
-            F.expr("count(*) AS length"),
-        ),
+        statements.groupBy("txn_id").agg(F.expr(_COMMIT_ID), F.expr("count(*) AS length")),
         oversized=f"count_if(length > {STRETCH_ROWS})",
     )
     stretch = id_stretch("change_id") if transactions.metrics["oversized"] else None
@@ -59,6 +57,22 @@ def committed_edits(change_log: DataFrame) -> DataFrame:
     return lasting.select("change_id", "txn_id", "kind", "commit_id", *_VALUES)
 
 
+def summarise_transactions(change_log: DataFrame) -> DataFrame:
+    """Per transaction: where it starts and commits, its edits sent and lasting, its rollbacks."""
+    lasting = committed_edits(change_log).groupBy("txn_id").agg(F.expr("count(*) AS edits_lasting"))
+    sent = (
+        change_log.where("txn_id IS NOT NULL")
+        .groupBy("txn_id")
+        .agg(
+            F.expr("min(change_id) AS first_change_id"),
+            F.expr(_COMMIT_ID),
+            F.expr("count_if(kind = 'rollback_to') AS rollbacks"),
+            F.expr(f"count_if(kind IN {EDIT_KINDS}) AS edits_sent"),
+        )
+    )
+    return attach_summaries(sent, "txn_id", lasting, zero=["edits_lasting"])
+
+
 def take_unapplied(change_log: DataFrame, draft: Draft, kinds: Collection[str]) -> DataFrame:
     """The committed edits of some kinds that the store lacks, now recorded as applied in `draft`.
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.catalogue.views import is_available
 from reelyard.edits.result import Edit, refusals
+from reelyard.facts import is_available
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import save

@@ -1,19 +1,30 @@
-"""The one reading of repeated, replaced and dangling rows that all audience reports share."""
+"""The one reading of repeated, replaced and dangling rows that all jobs share."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.joins import skew_join
 from reelyard.schema import RATINGS
 
 VALID_SCORE = RATINGS.checks["ck_ratings_score"]
+LIKING_SCORE = "score BETWEEN 8 AND 10"
 
 # Negative and unknown durations add nothing to a total.
 COUNTED_SECONDS = "greatest(seconds_watched, 0L)"
 
 
+def is_available() -> Column:
+    """Whether a movie's `status` lets it be watched. Case is ignored; a null status gives null."""
+    return F.expr("upper(status) = 'AVAILABLE'")
+
+
+def reply_links(comments: DataFrame) -> DataFrame:
+    """The comments as the nodes of a forest."""
+    return comments.selectExpr("comment_id AS node", "parent_comment_id AS parent")
+
+
 def current_scores(ratings: DataFrame) -> DataFrame:
     """Each user's standing score for a movie: the latest valid one, the higher on a tie."""
     return (

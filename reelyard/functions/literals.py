@@ -24,10 +24,10 @@ def to_literal(value: Column, data_type: DataType) -> Column:
 
 
 def from_literal(literal: Column, data_type: DataType) -> Column:
-    """The value of a literal that matches `literal_pattern`; null if the type cannot hold it."""
+    """The value of a well-formed literal other than `NULL`; null if the type cannot hold it."""
     if data_type == TEXT:
         inner = F.substring(literal, 2, F.length(literal) - 2)
-        return F.when(literal != "NULL", F.replace(inner, F.lit("''"), F.lit("'")))
+        return F.replace(inner, F.lit("''"), F.lit("'"))
     if data_type == MOMENT:
         literal = F.split_part(literal, F.lit("'"), F.lit(2))
     return literal.try_cast(data_type)

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A sketch with 2^14 buckets gives a distinct count with a standard error of 0.8%.
+SKETCH_BITS = 14
+
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 
 

@@ -14,6 +14,6 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def month_start(column: str) -> Column:
-    """The first day of the month in which a timestamp or date lies."""
-    return F.expr(f"trunc(CAST({column} AS DATE), 'month')")
+def month_start(value: str) -> str:
+    """The SQL for the first day of the month in which a timestamp or date lies."""
+    return f"trunc(CAST({value} AS DATE), 'month')"

@@ -4,13 +4,12 @@ import time
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelyard.audience.activity import viewings_per_user, watch_counts
 from reelyard.catalogue.lookups import first_by_title
 from reelyard.concurrency import run_together
 from reelyard.layout import grouped, movies
-from reelyard.operators.frames import union_all
+from reelyard.operators.frames import row_surplus, union_all
 from reelyard.operators.lineage import save
 from reelyard.sources.store import Store, Tables
 
@@ -64,13 +63,12 @@ def _compare_one(tables: Tables, name: str) -> DataFrame:
         started = time.perf_counter()
         answer = save(query(tables))
         elapsed = time.perf_counter() - started
-        answers.append(answer.rows.withColumn("sign", F.lit(sign)))
+        answers.append(answer.rows)
         lines.append(
             f"""struct('{name}' AS query_name, '{layout}' AS layout_name,
                        {answer.count}L AS result_rows,
                        coalesce(sum(greatest({sign} * surplus, 0)), 0) AS rows_differing,
                        {elapsed}D AS elapsed_seconds)"""
         )
-    both = union_all(answers)
-    balance = both.groupBy(*both.drop("sign").columns).agg(F.expr("sum(sign) AS surplus"))
+    balance = row_surplus(*answers)
     return balance.selectExpr(f"array({', '.join(lines)}) AS lines").selectExpr("inline(lines)")

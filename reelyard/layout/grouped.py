@@ -1,6 +1,6 @@
 """Activity tables in hash buckets, so that summaries and joins on their key need no shuffle.
 
-Spark reads a bucket in one task. A key with more rows than a whole bucket should have is therefore
+Spark reads a bucket in one task. A key with more rows than an average bucket is therefore
 kept beside the buckets, in ordinary files that any number of tasks can share.
 """
 
@@ -24,10 +24,9 @@ GROUPINGS = {
     "ratings": ("movie_id",),
 }
 
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 1_000_000
 
 _FEWEST_BUCKETS, _MOST_BUCKETS = 8, 100_000
-_BUCKET_COUNTS = "buckets"
 
 
 def store_grouped(
@@ -39,13 +38,11 @@ def store_grouped(
     """Rewrite the named tables in buckets: the same number for all, so that they line up."""
     sizes = map_together(draft.spark, lambda name: tables[name].count(), names)
     buckets = min(max(max(sizes.values()) // rows_per_bucket, _FEWEST_BUCKETS), _MOST_BUCKETS)
-    hot_above = max(rows_per_bucket, max(sizes.values()) // buckets)
-    bucket_counts = draft.state.setdefault(_BUCKET_COUNTS, {})
 
     def rewrite(name: str) -> None:
         rows, key, overflow = tables[name], GROUPINGS[name][0], []
-        if sizes[name] > hot_above:
-            hot = save(rows.groupBy(key).count().where(f"count > {hot_above}"))
+        if sizes[name] > rows_per_bucket:
+            hot = save(rows.groupBy(key).count().where(f"count > {sizes[name] // buckets}"))
             if hot.count:
                 overflow.append(draft.store.new_folder(name))
                 skew_join(rows, hot.lookup, key, "left_semi").write.parquet(overflow[0])
@@ -55,8 +52,7 @@ def store_grouped(
         arranged = rows.repartition(buckets, key)
         writer = arranged.write.bucketBy(buckets, key).sortBy(*GROUPINGS[name])
         writer.saveAsTable(_catalog_name(name, folder), format="parquet", path=folder)
-        draft.attach(name, TABLES[name].struct, folder, *overflow)
-        bucket_counts[name] = {"count": buckets, "of": _fingerprint(draft, name)}
+        draft.attach(name, TABLES[name].struct, folder, *overflow, buckets=buckets)
 
     map_together(draft.spark, rewrite, names)
 
@@ -66,16 +62,16 @@ def summarise(tables: Tables, name: str, summary: Callable[[DataFrame], DataFram
 
     A table that is not grouped, or was changed since, is summarised in the ordinary way.
     """
-    buckets = tables.state.get(_BUCKET_COUNTS, {}).get(name)
-    if not buckets or buckets["of"] != _fingerprint(tables, name):
+    buckets = tables.locations[name].buckets
+    if not buckets:
         return summary(tables[name])
     spark, schema = tables.spark, TABLES[name].struct
     folder, *overflow = tables.locations[name].folders
     # Spark learns of buckets only from its catalog, which a new session may not have kept.
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {_catalog_name(name, folder)} ({schema.toDDL()})
+        f"""CREATE TABLE IF NOT EXISTS {_catalog_name(name, folder)} ({TABLES[name].ddl()})
             USING parquet CLUSTERED BY ({GROUPINGS[name][0]})
-            SORTED BY ({", ".join(GROUPINGS[name])}) INTO {buckets["count"]} BUCKETS
+            SORTED BY ({", ".join(GROUPINGS[name])}) INTO {buckets} BUCKETS
             LOCATION :folder""",
         args={"folder": folder},
     )
@@ -95,7 +91,3 @@ def viewings_per_movie(viewings: DataFrame) -> DataFrame:
 
 def _catalog_name(name: str, folder: str) -> str:
     return f"{name}_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
-
-
-def _fingerprint(tables: Tables, name: str) -> list[str]:
-    return [folder.rsplit("/", 1)[-1] for folder in tables.locations[name].folders]

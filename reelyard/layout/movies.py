@@ -20,7 +20,7 @@ def store_by_title(draft: Draft, movies: DataFrame) -> None:
     Each file covers its own range, so Parquet statistics let a lookup by title or rank skip the
     others.
     """
-    draft.replace(BY_TITLE, number_rows(movies, title_order(), "title_rank").rows)
+    draft.replace(BY_TITLE, number_rows(movies, title_order(), "title_rank").rows, copy_of="movies")
 
 
 def title_page(tables: Tables, page_no: int, page_size: int) -> DataFrame:
@@ -46,7 +46,7 @@ def store_by_codes(draft: Draft, movies: DataFrame) -> None:
     arranged = movies.withColumns(folders).hint("rebalance", *folders)
     root = draft.store.new_folder(BY_CODES)
     arranged.write.partitionBy(*folders).parquet(root)
-    draft.attach(BY_CODES, arranged.schema, root)
+    draft.attach(BY_CODES, arranged.schema, root, copy_of="movies")
 
 
 def with_codes(tables: Tables, **wanted: str | None) -> DataFrame:
@@ -65,7 +65,7 @@ def store_by_search_key(draft: Draft, movies: DataFrame) -> None:
     A filter on a stored column reaches the Parquet reader; one on `upper(title)` does not.
     """
     keyed = movies.withColumn("search_key", F.upper("title"))
-    draft.replace(BY_SEARCH_KEY, keyed.orderBy("search_key", "movie_id"))
+    draft.replace(BY_SEARCH_KEY, keyed.orderBy("search_key", "movie_id"), copy_of="movies")
 
 
 def find_title(tables: Tables, text: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.audience.activity import SKETCH_BITS
+from reelyard.functions.numbers import SKETCH_BITS
 from reelyard.operators.frames import union_all
 from reelyard.operators.numbering import number_rows
 from reelyard.schema import TABLES, TEXT, Field

@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.audience.facts import current_scores
 from reelyard.concurrency import run_together
+from reelyard.facts import current_scores
 from reelyard.functions.times import moment
 from reelyard.learning import recommendations, scores, segments
 from reelyard.operators.lineage import checkpoint, save

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.catalogue.views import is_available
+from reelyard.facts import is_available
 from reelyard.functions.times import moment
 from reelyard.operators.frames import small_frame, union_all
 from reelyard.operators.joins import skew_join

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.audience.facts import genre_links
+from reelyard.facts import genre_links
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import Saved
 

@@ -1,10 +1,11 @@
-"""Making and stacking DataFrames."""
+"""Making, stacking and comparing DataFrames."""
 
 from collections.abc import Iterable
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def row_surplus(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Each distinct row of two frames with its `surplus`: how many more the first has."""
+    signed = union_all([first.selectExpr("*", "1 AS _sign"), second.selectExpr("*", "-1 AS _sign")])
+    return signed.groupBy(*first.columns).agg(F.expr("sum(_sign) AS surplus"))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """A few literal rows, such as a list of rules, held in the plan so no Python worker starts."""
     schema = StructType.fromDDL(columns)

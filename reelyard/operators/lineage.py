@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
+from reelyard.sources import files
 from reelyard.sources.scratch import scratch_folder, shared_folder
 
 BROADCAST_BYTES = 16 * 1024 * 1024
@@ -36,7 +37,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """The same rows, read back from Parquet.
+    """The same rows, read back from Parquet files that last as long as the application.
 
     It costs more than a checkpoint, but readers can prune columns and the optimizer sees the true
     size. Loops that join a result to itself need that: a checkpoint keeps the size estimate of its
@@ -44,6 +45,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
+    files.remove_at_exit(rows.sparkSession, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -9,7 +9,6 @@ from reelyard.concurrency import map_together
 from reelyard.edits.counters import restart_values, set_counters
 from reelyard.edits.result import REFUSED
 from reelyard.edits.statements import forget_applied
-from reelyard.layout.movies import BY_CODES, BY_SEARCH_KEY, BY_TITLE
 from reelyard.operators.frames import empty_frame, small_frame, union_all
 from reelyard.quality.screening import VERDICTS, screen
 from reelyard.schema import NUMBERED_TABLES, TABLES
@@ -51,9 +50,7 @@ def require_declared_columns(given: Tables) -> None:
 
 def start_afresh(draft: Draft) -> None:
     """Drop the ten tables, children first, with everything that was derived from them."""
-    for name in (BY_TITLE, BY_CODES, BY_SEARCH_KEY, REFUSED, *map(quarantine_of, TABLES)):
-        draft.drop(name)
-    for name in reversed(TABLES):
+    for name in (REFUSED, *map(quarantine_of, TABLES), *reversed(TABLES)):
         draft.drop(name)
     forget_applied(draft)
     set_counters(draft, {table.name: 1 for table in NUMBERED_TABLES})

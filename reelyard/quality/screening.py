@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators.forests import trace_roots
 from reelyard.operators.joins import mark_matches, skew_join
-from reelyard.operators.lineage import checkpoint
+from reelyard.operators.lineage import checkpoint, save
 from reelyard.quality import rules
 from reelyard.quality.violations import mark_dangling, parent_ids
 from reelyard.schema import MOMENT, ForeignKey, Table
@@ -28,23 +28,22 @@ def screen(table: Table, rows: DataFrame, loaded: Mapping[str, DataFrame]) -> Sc
 
     A row is `invalid` if it breaks a rule by itself, a `duplicate` if a valid row that takes
     precedence has its key or a unique value, and an `orphan` if it points to a row that is not in
-    the `loaded` parent tables. Identical copies are folded into one row before anything else.
+    the `loaded` parent tables.
     """
     invalid = " OR ".join([*rules.row_rules(table).values(), rules.incomplete_key(table)])
-    folded = (
-        rows.groupBy(*table.columns)
-        .agg(F.expr("count(*) AS copies"))
-        .withColumn("verdict", F.expr(f"IF({invalid}, 'invalid', NULL)"))
-    )
-    judged = _reject_duplicates(table, folded)
+    checked = rows.withColumn("verdict", F.expr(f"IF({invalid}, 'invalid', NULL)"))
+    judged = _reject_repeated_keys(table, checked)
+    for column in table.unique.values():
+        judged = _reject_losers(judged, checked, [column], "min", table.id_column)
+    columns = [*table.columns, "verdict", "copies"]
     for key in table.foreign_keys:
         if key.parent != table.name:
             judged = mark_dangling(judged, key, parent_ids(loaded, key))
             judged = _reject(judged, "orphan", key.rule)
-    judged = checkpoint(judged.select(*folded.columns))
+    judged = checkpoint(judged.select(*columns))
     for key in table.foreign_keys:
         if key.parent == table.name:
-            judged = checkpoint(_reject_rootless(table, judged, key).select(*folded.columns))
+            judged = checkpoint(_reject_rootless(table, judged, key).select(*columns))
 
     rejected = judged.where("verdict IS NOT NULL OR copies > 1").selectExpr(
         *table.columns,
@@ -63,25 +62,41 @@ def _reject(rows: DataFrame, verdict: str, condition: str) -> DataFrame:
     )
 
 
-def _reject_duplicates(table: Table, folded: DataFrame) -> DataFrame:
-    """Among rows with one key the latest wins; among those with one unique value, the lowest id."""
-    others = [each for each in table.fields if each.name not in table.key]
-    newest = ", ".join(each.name for each in sorted(others, key=lambda each: each.type != MOMENT))
-    contests = [([column], "min", table.id_column) for column in table.unique.values()]
+def _reject_repeated_keys(table: Table, checked: DataFrame) -> DataFrame:
+    """Fold identical rows into one with its `copies`; of different ones, let the latest win.
+
+    Few keys are repeated. They are found from the key columns alone, and only their rows are
+    grouped.
+    """
+    key = list(table.key)
+    repeated = save(checked.groupBy(*key).count().where("count > 1"))
+    alone = checked.withColumn("copies", F.expr("1L"))
+    if not repeated.count:
+        return alone
+    folded = (
+        skew_join(checked, repeated.lookup, key, "left_semi")
+        .groupBy(*checked.columns)
+        .agg(F.expr("count(*) AS copies"))
+    )
+    others = [each for each in table.fields if each.name not in key]
     if others:
-        contests.append((list(table.key), "max", f"struct({newest})"))
-
-    judged = folded
-    for columns, best, standing in contests:
-        winners = (
-            folded.where("verdict IS NULL")
-            .groupBy(*columns)
-            .agg(F.expr(f"{best}({standing}) AS winner"), F.expr("count(*) AS rivals"))
-            .where("rivals > 1")
-        )
-        contested = skew_join(judged, winners, columns, "left")
-        judged = _reject(contested, "duplicate", f"{standing} <> winner").drop("winner", "rivals")
-    return judged
+        newest = ", ".join(each.name for each in sorted(others, key=lambda f: f.type != MOMENT))
+        folded = _reject_losers(folded, folded, key, "max", f"struct({newest})")
+    return skew_join(alone, repeated.lookup, key, "left_anti").unionByName(folded)
+
+
+def _reject_losers(
+    rows: DataFrame, rivals: DataFrame, shared: list[str], best: str, standing: str
+) -> DataFrame:
+    """Reject the rows that share some columns with a valid rival of a better `standing`."""
+    winners = (
+        rivals.where("verdict IS NULL")
+        .groupBy(*shared)
+        .agg(F.expr(f"{best}({standing}) AS winner"), F.expr("count(*) AS rivals"))
+        .where("rivals > 1")
+    )
+    contested = skew_join(rows, winners, shared, "left")
+    return _reject(contested, "duplicate", f"{standing} <> winner").drop("winner", "rivals")
 
 
 def _reject_rootless(table: Table, judged: DataFrame, key: ForeignKey) -> DataFrame:

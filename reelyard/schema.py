@@ -87,6 +87,11 @@ class Table:
             [StructField(each.name, each.type, True, self._metadata(each)) for each in self.fields]
         )
 
+    def ddl(self, without: str | None = None) -> str:
+        """The names and types of the columns as SQL."""
+        kept = (each for each in self.fields if each.name != without)
+        return ", ".join(f"{each.name} {each.type.simpleString()}" for each in kept)
+
     def _metadata(self, column: Field) -> dict:
         declared = {
             "comment": column.description,

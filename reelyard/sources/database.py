@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,6 +17,7 @@ log = logging.getLogger(__name__)
 SETTINGS_PREFIX = "spark.reelyard.jdbc."
 
 ROWS_PER_BATCH = 5000
+CONNECTIONS = 4
 
 
 @dataclass(frozen=True)
@@ -25,37 +27,31 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
 
     @classmethod
-    def from_settings(cls, spark: SparkSession, connections: int = 8) -> "Database":
+    def from_settings(
+        cls, spark: SparkSession, connections: int = CONNECTIONS, url: str | None = None
+    ) -> "Database":
         """The database in the session's settings or, in a local session, an embedded one."""
         settings = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        url = settings.pop("url", None) or _embedded_url(spark)
-        return cls(spark, url, settings, connections)
+        configured = settings.pop("url", None)
+        return cls(spark, url or configured or _embedded_url(spark), settings, connections)
 
-    def replace(self, table: str, rows: DataFrame) -> int:
-        """Empty a table, or create it, then load `rows` in batches and return their number.
+    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Empty the tables from last to first, load them from first to last, and count the rows.
 
-        Each task commits its own rows. One that is lost just after its commit is run again, so the
-        stored rows are counted afterwards and a difference is an error. A rerun repairs it.
+        With parents given first, foreign keys between the tables hold throughout. Missing tables
+        are created. The whole is not one transaction; after a failure, run it again.
         """
-        sent = rows.toDF(*(column.upper() for column in rows.columns))
-        options = {
-            "batchsize": str(ROWS_PER_BATCH),
-            "numPartitions": str(self.connections),
-            "truncate": "true",
-        }
-        sent.write.jdbc(self.url, table, "overwrite", {**options, **self.properties})
-        expected, stored = rows.count(), self._one_row(f"COUNT(*) AS n FROM {table}")[0]
-        if stored != expected:
-            raise RuntimeError(f"Sent {expected} rows to {table}, but it holds {stored}")
-        log.info("Wrote %d rows to database table %s", expected, table)
-        return expected
+        for name in reversed(list(tables)):
+            self._append(name, tables[name].limit(0))
+            self._execute(f"DELETE FROM {name}")
+        return {name: self._load(name, rows) for name, rows in tables.items()}
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """A table with lower-case column names, fetched in parallel ranges of an integer column."""
@@ -72,6 +68,29 @@ class Database:
         )
         return rows.toDF(*(column.lower() for column in rows.columns))
 
+    def _load(self, table: str, rows: DataFrame) -> int:
+        """Each task commits its own rows, and one lost just after that is run again; so count."""
+        self._append(table, rows)
+        expected, stored = rows.count(), self._one_row(f"COUNT(*) AS n FROM {table}")[0]
+        if stored != expected:
+            raise RuntimeError(f"Sent {expected} rows to {table}, but it holds {stored}")
+        log.info("Wrote %d rows to database table %s", expected, table)
+        return expected
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        options = {"batchsize": str(ROWS_PER_BATCH), "numPartitions": str(self.connections)}
+        # Spark quotes the columns of a table that it creates. In upper case they need no quotes.
+        sent = rows.toDF(*(column.upper() for column in rows.columns))
+        sent.write.jdbc(self.url, table, "append", {**options, **self.properties})
+
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def _one_row(self, selection: str) -> Row:
         query = f"(SELECT {selection}) answer"
         return self.spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelyard.functions.evaluation import evaluated_once
 from reelyard.operators.frames import small_frame, union_all
 from reelyard.operators.lineage import scratch_table
 from reelyard.sources import files
@@ -66,12 +67,10 @@ class Feeds:
     def parsed(self, feed: str) -> DataFrame:
         """All lines of a feed with `well_formed` and the used fields as text, null if empty."""
         header = list(self.headers[feed])
-        # Exploding one element keeps later filters from being pushed down to split the line anew.
-        fields = F.explode(F.array(F.split("raw_line", "\t"))).alias("fields")
         unbroken = "NOT contains(raw_line, char(10)) AND NOT contains(raw_line, char(13))"
         return (
             self.lines.where(f"feed = '{feed}'")
-            .select("*", fields)
+            .withColumn("fields", evaluated_once(F.split("raw_line", "\t")))
             .selectExpr(
                 *self.lines.columns,
                 f"size(fields) = {len(header)} AND {unbroken} AS well_formed",

@@ -22,10 +22,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
-    file_system, located = _locate(spark, f"{folder}/{pattern}")
-    return sorted(entry.getPath().getName() for entry in file_system.globStatus(located) or ())
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The absolute paths that match a glob pattern, in order."""
+    file_system, located = _locate(spark, pattern)
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(located) or ())
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this application made removed when the application ends."""
+    file_system, located = _locate(spark, folder)
+    file_system.deleteOnExit(located)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

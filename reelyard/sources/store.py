@@ -7,11 +7,11 @@ file exists has changed nothing. One job at a time may write to a store.
 """
 
 import copy
+import dataclasses
 import json
 import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +29,20 @@ _VERSIONS = "_versions"
 _SECTION = "section"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Location:
-    """A table's schema and the folders that hold its rows."""
+    """A table's schema and the folders that hold its rows.
+
+    With `buckets`, the first folder is bucketed. A `copy_of` another table is dropped as soon as
+    that table changes, so it can never be out of date.
+    """
 
     schema: StructType
     folders: tuple[str, ...] = ()
     description: str = ""
+    buckets: int | None = None
+    copy_of: str | None = None
+    format: str = "parquet"
 
 
 def _section_of(folder: str) -> str | None:
@@ -85,11 +92,12 @@ class Tables(Mapping[str, DataFrame]):
         return self._read(name, tuple(each for each in folders if _section_of(each) in wanted))
 
     def _read(self, name: str, folders: tuple[str, ...]) -> DataFrame:
-        schema = self.locations[name].schema
+        location = self.locations[name]
         if not folders:
-            return empty_frame(self.spark, schema)
+            return empty_frame(self.spark, location.schema)
         if folders not in self._frames:
-            self._frames[folders] = self.spark.read.schema(schema).parquet(*folders)
+            reader = self.spark.read.schema(location.schema).format(location.format)
+            self._frames[folders] = reader.load(list(folders))
         return self._frames[folders]
 
 
@@ -109,19 +117,14 @@ class Store:
                 version, step = version + step, step * 2
             else:
                 step //= 2
-        return self.at(version) if version else Tables(self.spark, {})
+        return self.at(version)
 
     def at(self, version: int) -> Tables:
-        """The tables as a given commit left them."""
+        """The tables as a given commit left them. Version 0 has none."""
+        if not version:
+            return Tables(self.spark, {})
         listing = json.loads(files.read_text(self.spark, self._listing(version)))
-        locations = {
-            name: Location(
-                StructType.fromJson(table["schema"]),
-                tuple(self._absolute(folder) for folder in table["folders"]),
-                table["description"],
-            )
-            for name, table in listing["tables"].items()
-        }
+        locations = {name: self._from_entry(entry) for name, entry in listing["tables"].items()}
         return Tables(self.spark, locations, listing["state"], version)
 
     def draft(self, seed: Tables | None = None) -> "Draft":
@@ -142,34 +145,33 @@ class Store:
         """The path of a folder for `name` that no version uses."""
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
+    def data_folders(self) -> list[str]:
+        """The folders from `new_folder` that exist, whether a version uses them or not."""
+        return files.matching(self.spark, f"{self.root}/[^_]*/*")
+
     def owns(self, folder: str) -> bool:
         """Whether a folder lies inside the store."""
         return folder.startswith(f"{self.root}/")
 
     def publish(self, tables: Tables) -> None:
         """Make a version visible. Raises `FileExistsError` if another job took its number."""
-        listing = {
-            "state": tables.state,
-            "tables": {
-                name: {
-                    "description": location.description,
-                    "folders": [self._relative(folder) for folder in location.folders],
-                    "schema": location.schema.jsonValue(),
-                }
-                for name, location in tables.locations.items()
-            },
-        }
+        entries = {name: self._to_entry(location) for name, location in tables.locations.items()}
+        listing = {"state": tables.state, "tables": entries}
         files.create_text(self.spark, self._listing(tables.version), json.dumps(listing, indent=1))
         log.info("Committed version %d of %s", tables.version, self.root)
 
     def _listing(self, version: int) -> str:
         return f"{self.root}/{_VERSIONS}/{version:010d}.json"
 
-    def _relative(self, folder: str) -> str:
-        return "." + folder.removeprefix(self.root) if self.owns(folder) else folder
+    def _to_entry(self, location: Location) -> dict:
+        """A location as JSON. Folders inside the store are relative, so the store can be moved."""
+        folders = ["." + f.removeprefix(self.root) if self.owns(f) else f for f in location.folders]
+        return vars(location) | {"schema": location.schema.jsonValue(), "folders": folders}
 
-    def _absolute(self, folder: str) -> str:
-        return self.root + folder.removeprefix(".") if folder.startswith("./") else folder
+    def _from_entry(self, entry: dict) -> Location:
+        folders = tuple(self.root + f[1:] if f.startswith("./") else f for f in entry["folders"])
+        schema = StructType.fromJson(entry["schema"])
+        return Location(**entry | {"schema": schema, "folders": folders})
 
 
 class Draft(Tables):
@@ -190,18 +192,20 @@ class Draft(Tables):
         """Add an empty table unless one of that name exists."""
         self.locations.setdefault(name, Location(schema))
 
-    def attach(self, name: str, schema: StructType, *folders: str) -> None:
+    def attach(self, name: str, schema: StructType, *folders: str, **layout) -> None:
         """Make a table of folders that the caller took from `Store.new_folder` and wrote."""
-        declared = TABLES.get(name)
-        self.locations[name] = Location(schema, folders, declared.description if declared else "")
+        self._drop_copies_of(name)
+        description = TABLES[name].description if name in TABLES else ""
+        self.locations[name] = Location(schema, folders, description, **layout)
 
     def drop(self, name: str) -> None:
         """Leave a table out of this version. A missing table is no error."""
+        self._drop_copies_of(name)
         self.locations.pop(name, None)
 
-    def replace(self, name: str, rows: DataFrame) -> int:
+    def replace(self, name: str, rows: DataFrame, copy_of: str | None = None) -> int:
         """Make `rows` the content of a table and return their number."""
-        return self._write(name, rows, kept=(), section=None)
+        return self._write(name, rows, kept=(), section=None, copy_of=copy_of)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Replace several tables, started in the given order, and return their row counts."""
@@ -223,13 +227,32 @@ class Draft(Tables):
         stored = self.locations[name]
         return self._write(name, _conformed(rows, stored.schema), stored.folders, section)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table, or each section of it, that appends have spread over several folders."""
+        location = self.locations[name]
+        if location.buckets:
+            return
+        folders, root = [], self.store.new_folder(name)
+        for section in dict.fromkeys(map(_section_of, location.folders)):
+            parts = [each for each in location.folders if _section_of(each) == section]
+            if len(parts) > 1:
+                parts = [f"{root}/{_SECTION}={section}" if section else root]
+                self.sections(name, [section]).hint("rebalance").write.parquet(parts[0])
+            folders += parts
+        self.locations[name] = dataclasses.replace(location, folders=tuple(folders))
+
     def commit(self) -> Tables:
         """Publish all writes and the state at once, and return the version as readers see it."""
         self.store.publish(self)
         return self.store.at(self.version)
 
+    def _drop_copies_of(self, name: str) -> None:
+        for other, location in list(self.locations.items()):
+            if location.copy_of == name:
+                del self.locations[other]
+
     def _write(
-        self, name: str, rows: DataFrame, kept: tuple[str, ...], section: Column | None
+        self, name: str, rows: DataFrame, kept: tuple[str, ...], section: Column | None, **layout
     ) -> int:
         declared = TABLES.get(name)
         schema = declared.struct if declared else rows.schema
@@ -242,8 +265,8 @@ class Draft(Tables):
             grouped = rows.withColumn(_SECTION, section).hint("rebalance", _SECTION)
             counted = grouped.observe(tally, F.count("*").alias("rows"))
             counted.write.partitionBy(_SECTION).parquet(folder)
-            written = [f"{folder}/{n}" for n in files.names_in(self.spark, folder, f"{_SECTION}=*")]
-        self.attach(name, schema, *kept, *written)
+            written = files.matching(self.spark, f"{folder}/{_SECTION}=*")
+        self.attach(name, schema, *kept, *written, **layout)
         count = tally.get["rows"]
         self.written[name] = self.written.get(name, 0) + count
         log.info("Wrote %d rows of %s", count, name)

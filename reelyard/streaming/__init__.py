@@ -2,5 +2,5 @@
 
 Rows come twice and up to a month late, and none may be dropped. No watermark could ever clear
 Spark's state store under these terms, so the state lives in stored tables instead. They are cut
-into months, and a batch reads and rewrites only the months that it touches.
+into calendar periods, and a batch reads and rewrites only those that it touches.
 """

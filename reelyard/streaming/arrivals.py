@@ -1,4 +1,4 @@
-"""Telling first deliveries from repeated ones."""
+"""Cutting stored rows into calendar periods, and telling first deliveries from repeated ones."""
 
 from collections.abc import Collection, Sequence
 
@@ -7,21 +7,37 @@ from pyspark.sql import functions as F
 
 from reelyard.operators.frames import union_all
 from reelyard.operators.lineage import Saved, save
-from reelyard.sources.store import Tables
+from reelyard.sources.store import Draft, Tables
 
+# The SQL for the first day of the period in which a timestamp or date lies.
+_PERIOD_STARTS = {
+    "day": "CAST({} AS DATE)",
+    "week": "trunc(CAST({} AS DATE), 'week')",
+    "month": "trunc(CAST({} AS DATE), 'month')",
+}
+_STATE = "period"
 
-def _month(column: str) -> str:
-    return f"CAST(trunc(CAST({column} AS DATE), 'month') AS STRING)"
 
+def use_period(draft: Draft, period: str) -> None:
+    """Choose the length of a store's periods. It cannot change once rows are filed by it."""
+    if period not in _PERIOD_STARTS:
+        raise ValueError(f"Unknown period {period!r}; choose from {', '.join(_PERIOD_STARTS)}")
+    if draft.state.setdefault(_STATE, period) != period:
+        raise ValueError(f"This store is already cut by {draft.state[_STATE]}, not by {period}")
 
-def by_month(column: str) -> Column:
-    """The section of a row in a table that is cut by the month of a timestamp or date."""
-    return F.expr(_month(column))
 
+def _period(tables: Tables, time: str) -> str:
+    return f"CAST({_PERIOD_STARTS[tables.state[_STATE]].format(time)} AS STRING)"
 
-def months_of(column: str) -> str:
+
+def by_period(tables: Tables, time: str) -> Column:
+    """The section of a row in a table that is cut by the period of a timestamp or date."""
+    return F.expr(_period(tables, time))
+
+
+def periods_of(tables: Tables, time: str) -> str:
     """The SQL aggregate that lists the sections in which rows lie."""
-    return f"collect_set({_month(column)})"
+    return f"collect_set({_period(tables, time)})"
 
 
 def first_deliveries(
@@ -34,16 +50,16 @@ def first_deliveries(
 ) -> Saved:
     """The distinct rows of a batch whose `key` is in none of the tables `seen_in`.
 
-    A repeated delivery is an exact copy, so only the months of the batch's own `time` values are
-    searched. The result's metrics include those `months`.
+    A repeated delivery is an exact copy, so only the periods of the batch's own `time` values are
+    searched. The result's metrics include those `periods`.
     """
-    metrics = {"months": months_of(time), **metrics}
+    metrics = {"periods": periods_of(tables, time), **metrics}
     arrived = save(batch.distinct(), **metrics)
-    months = arrived.metrics["months"]
-    stored = [name for name in seen_in if tables.section_names(name) & set(months)]
+    periods = arrived.metrics["periods"]
+    stored = [name for name in seen_in if tables.section_names(name) & set(periods)]
     if not stored:
         return arrived
-    seen = union_all(tables.sections(name, months).select(*key) for name in stored)
+    seen = union_all(tables.sections(name, periods).select(*key) for name in stored)
     # The semi-join filters the stored keys in their scan, so only the repeated ones are shuffled.
     repeated = seen.join(arrived.lookup, list(key), "left_semi")
     return save(arrived.rows.join(repeated, list(key), "left_anti"), **metrics)

@@ -1,6 +1,7 @@
 """The movies table, following a change log whose batches may end inside a transaction."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,15 +14,20 @@ from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import save
 from reelyard.schema import CHANGE_LOG
 from reelyard.sources.store import Draft
+from reelyard.streaming.runner import Consumer
 
 # The statements of transactions that have not committed yet, and the ids of those that have.
 _WAITING, _ENDED = "open_statements", "ended_transactions"
-OUTPUTS = {_ENDED: "txn_id bigint"}
 
 _RELEVANT = (*MOVIE_KINDS, "savepoint", "rollback_to", "commit")
 _READ_THROUGH = "change_log_read_through"
 
 
+def follower(now: datetime) -> Consumer:
+    """Keep the `movies` of a store current. New movies are added at `now`."""
+    return Consumer("movie_changes", partial(apply_statements, now=now), {_ENDED: "txn_id bigint"})
+
+
 def apply_statements(draft: Draft, batch: DataFrame, now: datetime) -> None:
     """Apply the transactions that commit in this batch, and hold back the rest.
 

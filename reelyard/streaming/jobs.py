@@ -2,20 +2,20 @@
 
 Each follows the files of its tables at `source`, `files_per_batch` at a time, and maintains its
 result in the store at `target`. It returns once it has caught up, and the next run on the same
-target continues from there. With `every_seconds` it keeps running. The result does not depend on
-how the rows are cut into batches.
+target continues from there. With `every_seconds` it keeps running.
+
+A batch reads and rewrites only the stored periods that it touches. `period` is their length: month,
+week or day. Choose a short one for much data and frequent batches. No choice affects the result.
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.functions.times import DEFAULT_NOW
-from reelyard.sources.store import Draft, Store, open_tables
+from reelyard.sources.store import Store, open_tables
 from reelyard.sources.streams import read_stream
 from reelyard.streaming import changes, matches, scores, sessions, viewings
-from reelyard.streaming.runner import run_stream
 
 
 def stream_load_viewings(
@@ -24,18 +24,12 @@ def stream_load_viewings(
     target: str | None = None,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
+    period: str = "month",
 ) -> DataFrame:
     """Load each arriving viewing once, and quarantine those that break the table's rules."""
-
-    def load(draft: Draft, batch: DataFrame) -> None:
-        # Opened for every batch, so that a long run knows the users and movies added meanwhile.
-        viewings.load_batch(draft, batch, known=open_tables(spark, source))
-
     stream = read_stream(spark, source, "watch_history", files_per_batch)
-    stored = run_stream(
-        stream, Store(spark, target), "load_viewings", load, viewings.LOAD_OUTPUTS, every_seconds
-    )
-    return viewings.load_outcomes(stored)
+    loader = viewings.loader(lambda: open_tables(spark, source))
+    return viewings.load_outcomes(loader.run(stream, Store(spark, target), every_seconds, period))
 
 
 def stream_daily_viewing(
@@ -44,16 +38,12 @@ def stream_daily_viewing(
     target: str | None = None,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
+    period: str = "month",
 ) -> DataFrame:
     """Keep each movie's viewings and seconds per day up to date."""
-    return run_stream(
-        read_stream(spark, source, "watch_history", files_per_batch),
-        Store(spark, target),
-        "daily_viewing",
-        viewings.add_to_daily_totals,
-        viewings.DAILY_OUTPUTS,
-        every_seconds,
-    )[viewings.DAILY]
+    stream = read_stream(spark, source, "watch_history", files_per_batch)
+    stored = viewings.DAILY_CONSUMER.run(stream, Store(spark, target), every_seconds, period)
+    return stored[viewings.DAILY]
 
 
 def stream_viewing_sessions(
@@ -62,16 +52,12 @@ def stream_viewing_sessions(
     target: str | None = None,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
+    period: str = "month",
 ) -> DataFrame:
     """Group each user's arriving viewings into sittings."""
-    return run_stream(
-        read_stream(spark, source, "watch_history", files_per_batch),
-        Store(spark, target),
-        "viewing_sessions",
-        sessions.add_to_sessions,
-        sessions.OUTPUTS,
-        every_seconds,
-    )[sessions.SESSIONS]
+    stream = read_stream(spark, source, "watch_history", files_per_batch)
+    stored = sessions.CONSUMER.run(stream, Store(spark, target), every_seconds, period)
+    return stored[sessions.SESSIONS]
 
 
 def stream_movie_scores(
@@ -82,15 +68,8 @@ def stream_movie_scores(
     every_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each movie's mean score current while users submit and change their ratings."""
-    stored = run_stream(
-        read_stream(spark, source, "ratings", files_per_batch),
-        Store(spark, target),
-        "movie_scores",
-        scores.update_scores,
-        scores.OUTPUTS,
-        every_seconds,
-    )
-    return scores.movie_scores(stored)
+    stream = read_stream(spark, source, "ratings", files_per_batch)
+    return scores.movie_scores(scores.CONSUMER.run(stream, Store(spark, target), every_seconds))
 
 
 def stream_ratings_after_viewing(
@@ -99,20 +78,15 @@ def stream_ratings_after_viewing(
     target: str | None = None,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
+    period: str = "month",
 ) -> DataFrame:
     """Match arriving viewings and ratings to find the scores given within a day of a viewing."""
     stream = matches.as_one_stream(
         read_stream(spark, source, "watch_history", files_per_batch),
         read_stream(spark, source, "ratings", files_per_batch),
     )
-    return run_stream(
-        stream,
-        Store(spark, target),
-        "ratings_after_viewing",
-        matches.add_matches,
-        matches.OUTPUTS,
-        every_seconds,
-    )[matches.MATCHES]
+    stored = matches.CONSUMER.run(stream, Store(spark, target), every_seconds, period)
+    return stored[matches.MATCHES]
 
 
 def stream_movie_changes(
@@ -127,12 +101,6 @@ def stream_movie_changes(
     store = Store(spark, target)
     if "movies" not in store.latest():
         store.draft(seed=open_tables(spark, source)).commit()
-    stored = run_stream(
-        read_stream(spark, source, "change_log", files_per_batch),
-        store,
-        "movie_changes",
-        partial(changes.apply_statements, now=now),
-        changes.OUTPUTS,
-        every_seconds,
-    )
+    stream = read_stream(spark, source, "change_log", files_per_batch)
+    stored = changes.follower(now).run(stream, store, every_seconds)
     return stored["movies"].select("movie_id", "imdb_id", "title", "status")

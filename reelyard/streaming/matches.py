@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.audience.facts import VALID_SCORE
 from reelyard.concurrency import run_together
+from reelyard.facts import VALID_SCORE
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import skew_join
-from reelyard.schema import RATINGS
+from reelyard.schema import RATINGS, WATCH_HISTORY
 from reelyard.sources.store import Draft
-from reelyard.streaming.arrivals import by_month, first_deliveries, months_of
+from reelyard.streaming.arrivals import by_period, first_deliveries, periods_of
+from reelyard.streaming.runner import Consumer
 
 MATCHES = "ratings_after_viewing"
 _VIEWINGS, _RATINGS = "ratings_after_viewing_viewings", "ratings_after_viewing_ratings"
 
-_VIEWING = "watch_id bigint, user_id bigint, movie_id bigint, watched_at timestamp_ntz"
-OUTPUTS = {
+_VIEWING = WATCH_HISTORY.ddl(without="seconds_watched")
+_TABLES = {
     MATCHES: f"{_VIEWING}, rated_at timestamp_ntz, score int",
     _VIEWINGS: _VIEWING,
-    _RATINGS: "user_id bigint, movie_id bigint, score int, rated_at timestamp_ntz",
+    _RATINGS: RATINGS.ddl(),
 }
 
 _DAY = "INTERVAL 24 HOURS"
@@ -54,7 +55,7 @@ def add_matches(draft: Draft, batch: DataFrame) -> None:
             [_VIEWINGS],
             ["watch_id"],
             "watched_at",
-            nearby=months_of(f"watched_at + {_DAY}"),
+            nearby=periods_of(draft, f"watched_at + {_DAY}"),
         ),
         lambda: first_deliveries(
             batch.where(~is_viewing).select(*RATINGS.columns),
@@ -62,11 +63,13 @@ def add_matches(draft: Draft, batch: DataFrame) -> None:
             [_RATINGS],
             RATINGS.columns,
             "rated_at",
-            nearby=months_of(f"rated_at - {_DAY}"),
+            nearby=periods_of(draft, f"rated_at - {_DAY}"),
         ),
     )
-    old_ratings = draft.sections(_RATINGS, viewings.metrics["months"] + viewings.metrics["nearby"])
-    old_viewings = draft.sections(_VIEWINGS, ratings.metrics["months"] + ratings.metrics["nearby"])
+    old_ratings, old_viewings = (
+        draft.sections(name, new.metrics["periods"] + new.metrics["nearby"])
+        for name, new in ((_RATINGS, viewings), (_VIEWINGS, ratings))
+    )
     matches = union_all(
         [
             within_a_day(viewings.rows, union_all([old_ratings, ratings.rows])),
@@ -76,6 +79,9 @@ def add_matches(draft: Draft, batch: DataFrame) -> None:
     run_together(
         draft.spark,
         lambda: draft.append(MATCHES, matches),
-        lambda: draft.append(_VIEWINGS, viewings.rows, by_month("watched_at")),
-        lambda: draft.append(_RATINGS, ratings.rows, by_month("rated_at")),
+        lambda: draft.append(_VIEWINGS, viewings.rows, by_period(draft, "watched_at")),
+        lambda: draft.append(_RATINGS, ratings.rows, by_period(draft, "rated_at")),
     )
+
+
+CONSUMER = Consumer(MATCHES, add_matches, _TABLES)

@@ -1,49 +1,58 @@
 """Applying each batch of a stream to a store exactly once."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from reelyard.sources.store import Draft, Store, Tables
-
-
-def run_stream(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    apply_batch: Callable[[Draft, DataFrame], None],
-    outputs: Mapping[str, str],
-    every_seconds: int | None = None,
-) -> Tables:
-    """Commit one version of the store per batch, and return the last.
-
-    `outputs` gives the columns of the tables that must exist from the start. The job ends when it
-    has caught up, or with `every_seconds` looks for new rows until it is stopped.
-
-    After a stop Spark repeats the batch that was in progress. Its number is committed together with
-    its changes, so a batch that had already been stored is recognised and skipped.
-    """
-    schemas = {table: StructType.fromDDL(columns) for table, columns in outputs.items()}
-    position = f"last_batch_of_{name}"
-
-    def with_outputs() -> Draft:
-        draft = store.draft()
-        for table, schema in schemas.items():
-            draft.create_if_missing(table, schema)
-        return draft
-
-    def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        draft = with_outputs()
-        if draft.state.get(position) != batch_id:
-            apply_batch(draft, batch)
-            draft.state[position] = batch_id
-            draft.commit()
-
-    writer = stream.writeStream.foreachBatch(commit_batch)
-    if every_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
-    writer.start(checkpointLocation=f"{store.root}/_streams/{name}").awaitTermination()
-    return with_outputs()
+from reelyard.streaming.arrivals import use_period
+
+
+@dataclass(frozen=True)
+class Consumer:
+    """What a stream does with a batch. `tables` gives the columns of those it needs to exist."""
+
+    name: str
+    apply_batch: Callable[[Draft, DataFrame], None]
+    tables: Mapping[str, str]
+
+    def run(
+        self,
+        stream: DataFrame,
+        store: Store,
+        every_seconds: int | None = None,
+        period: str | None = None,
+    ) -> Tables:
+        """Commit one version of the store per batch, and return the last.
+
+        The run ends when it has caught up, or with `every_seconds` looks for new rows until it is
+        stopped. After a stop Spark repeats the batch that was in progress. Its number is committed
+        together with its changes, so a batch that had been stored is recognised and skipped.
+        """
+        schemas = {name: StructType.fromDDL(columns) for name, columns in self.tables.items()}
+        position = f"last_batch_of_{self.name}"
+
+        def next_version() -> Draft:
+            draft = store.draft()
+            for name, schema in schemas.items():
+                draft.create_if_missing(name, schema)
+            if period:
+                use_period(draft, period)
+            return draft
+
+        def commit_batch(batch: DataFrame, batch_id: int) -> None:
+            draft = next_version()
+            if draft.state.get(position) != batch_id:
+                self.apply_batch(draft, batch)
+                draft.state[position] = batch_id
+                draft.commit()
+
+        writer = stream.writeStream.foreachBatch(commit_batch)
+        if every_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+        writer.start(checkpointLocation=f"{store.root}/_streams/{self.name}").awaitTermination()
+        return next_version()

@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.audience.facts import current_scores
 from reelyard.concurrency import run_together
+from reelyard.facts import current_scores
 from reelyard.functions.numbers import two_decimal_mean
 from reelyard.operators.frames import union_all
 from reelyard.operators.lineage import checkpoint, save
+from reelyard.schema import RATINGS
 from reelyard.sources.store import Draft, Tables
+from reelyard.streaming.runner import Consumer
 
 TOTALS = "movie_scores"
 
 # Every rating that has been a user's current score for a movie.
 _ACCEPTED = "movie_scores_accepted"
 
-OUTPUTS = {
+_TABLES = {
     TOTALS: "movie_id bigint, score_count bigint, score_sum bigint, avg_score double,"
     " last_rated_at timestamp_ntz",
-    _ACCEPTED: "user_id bigint, movie_id bigint, score int, rated_at timestamp_ntz",
+    _ACCEPTED: RATINGS.ddl(),
 }
 
 _PAIR = ["user_id", "movie_id"]
@@ -60,3 +62,6 @@ def update_scores(draft: Draft, batch: DataFrame) -> None:
 def movie_scores(tables: Tables) -> DataFrame:
     """The stored scores without the running sum behind the mean."""
     return tables[TOTALS].drop("score_sum")
+
+
+CONSUMER = Consumer(TOTALS, update_scores, _TABLES)

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.audience.facts import COUNTED_SECONDS
 from reelyard.concurrency import run_together
+from reelyard.facts import COUNTED_SECONDS
 from reelyard.operators.frames import union_all
 from reelyard.operators.lineage import Saved, save
 from reelyard.sources.store import Draft
-from reelyard.streaming.arrivals import by_month, first_deliveries, months_of
+from reelyard.streaming.arrivals import by_period, first_deliveries, periods_of
+from reelyard.streaming.runner import Consumer
 
 GAP_HOURS = 4
 
 SESSIONS = "viewing_sessions"
 _COUNTED = "viewing_sessions_counted"
-OUTPUTS = {
-    SESSIONS: "user_id bigint, first_start timestamp_ntz, last_start timestamp_ntz,"
-    " viewing_count bigint, total_seconds bigint"
-}
+_COLUMNS = (
+    "user_id bigint, first_start timestamp_ntz, last_start timestamp_ntz, viewing_count bigint,"
+    " total_seconds bigint"
+)
 
 _GAP = f"INTERVAL {GAP_HOURS} HOURS"
 
@@ -75,7 +76,7 @@ def add_to_sessions(draft: Draft, batch: DataFrame) -> None:
         run_together(
             draft.spark,
             lambda: _revise_sessions(draft, new),
-            lambda: draft.append(_COUNTED, counted, by_month("watched_at")),
+            lambda: draft.append(_COUNTED, counted, by_period(draft, "watched_at")),
         )
 
 
@@ -85,11 +86,15 @@ def _revise_sessions(draft: Draft, new: Saved) -> None:
     )
     recent = draft[SESSIONS].where(f"last_start >= TIMESTAMP_NTZ '{new.metrics['earliest']}'")
     touched = recent.join(reach, "user_id").where("last_start >= since AND first_start <= until")
-    before = save(touched.select(*recent.columns), months=months_of("last_start"))
+    before = save(touched.select(*recent.columns), periods=periods_of(draft, "last_start"))
     after = save(
         merge_spans(union_all([before.rows, viewing_spans(new.rows)])),
-        months=months_of("last_start"),
+        periods=periods_of(draft, "last_start"),
     )
-    months = {*before.metrics["months"], *after.metrics["months"]}
-    kept = draft.sections(SESSIONS, months).join(before.lookup, ["user_id", "first_start"], "anti")
-    draft.replace_sections(SESSIONS, union_all([kept, after.rows]), by_month("last_start"), months)
+    periods = {*before.metrics["periods"], *after.metrics["periods"]}
+    kept = draft.sections(SESSIONS, periods).join(before.lookup, ["user_id", "first_start"], "anti")
+    revised = union_all([kept, after.rows])
+    draft.replace_sections(SESSIONS, revised, by_period(draft, "last_start"), periods)
+
+
+CONSUMER = Consumer(SESSIONS, add_to_sessions, {SESSIONS: _COLUMNS})

@@ -1,45 +1,49 @@
 """Loading viewings and totalling them per day."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.audience.facts import COUNTED_SECONDS
 from reelyard.concurrency import run_together
+from reelyard.facts import COUNTED_SECONDS
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import mark_matches
 from reelyard.operators.lineage import checkpoint
+from reelyard.schema import WATCH_HISTORY
 from reelyard.sources.store import Draft, Tables
-from reelyard.streaming.arrivals import by_month, first_deliveries
+from reelyard.streaming.arrivals import by_period, first_deliveries
+from reelyard.streaming.runner import Consumer
 
 LOADED, QUARANTINED, DAILY = "watch_history", "refused_viewings", "daily_viewing"
 _COUNTED = "daily_viewing_counted"
+_DAILY_COLUMNS = "watch_day date, movie_id bigint, viewing_count bigint, total_seconds bigint"
 
-VIEWING_COLUMNS = (
-    "watch_id bigint, user_id bigint, movie_id bigint, watched_at timestamp_ntz,"
-    " seconds_watched bigint"
-)
-LOAD_OUTPUTS = {LOADED: VIEWING_COLUMNS, QUARANTINED: f"{VIEWING_COLUMNS}, outcome string"}
-DAILY_OUTPUTS = {
-    DAILY: "watch_day date, movie_id bigint, viewing_count bigint, total_seconds bigint"
-}
+
+def loader(open_known: Callable[[], Mapping[str, DataFrame]]) -> Consumer:
+    """Load viewings against the users and movies that `open_known` gives anew for each batch."""
+    columns = WATCH_HISTORY.ddl()
+    return Consumer(
+        "load_viewings",
+        lambda draft, batch: _load_batch(draft, batch, open_known()),
+        {LOADED: columns, QUARANTINED: f"{columns}, outcome string"},
+    )
 
 
-def load_batch(draft: Draft, batch: DataFrame, known: Mapping[str, DataFrame]) -> None:
+def _load_batch(draft: Draft, batch: DataFrame, known: Mapping[str, DataFrame]) -> None:
     """Append new viewings to the loaded table or, if they break a rule, to the quarantine."""
-    new = first_deliveries(batch, draft, LOAD_OUTPUTS, ["watch_id"], "watched_at").rows
+    new = first_deliveries(batch, draft, [LOADED, QUARANTINED], ["watch_id"], "watched_at").rows
     new = mark_matches(new, known["users"].select("user_id"), "has_user")
     new = mark_matches(new, known["movies"].select("movie_id"), "has_movie")
     outcome = """CASE WHEN seconds_watched < 0 THEN 'negative_seconds'
                       WHEN NOT has_user THEN 'unknown_user'
                       WHEN NOT has_movie THEN 'unknown_movie' ELSE 'loaded' END"""
     judged = checkpoint(new.selectExpr(*batch.columns, f"{outcome} AS outcome"))
-    month = by_month("watched_at")
+    period = by_period(draft, "watched_at")
     run_together(
         draft.spark,
-        lambda: draft.append(LOADED, judged.where("outcome = 'loaded'"), month),
-        lambda: draft.append(QUARANTINED, judged.where("outcome <> 'loaded'"), month),
+        lambda: draft.append(LOADED, judged.where("outcome = 'loaded'"), period),
+        lambda: draft.append(QUARANTINED, judged.where("outcome <> 'loaded'"), period),
     )
 
 
@@ -51,7 +55,7 @@ def load_outcomes(tables: Tables) -> DataFrame:
 def add_to_daily_totals(draft: Draft, batch: DataFrame) -> None:
     """Add new viewings to the totals of the day on which they started, however long ago."""
     new = first_deliveries(batch, draft, [_COUNTED], ["watch_id"], "watched_at")
-    months = new.metrics["months"]
+    periods = new.metrics["periods"]
     additions = new.rows.selectExpr(
         "CAST(watched_at AS DATE) AS watch_day",
         "movie_id",
@@ -59,13 +63,16 @@ def add_to_daily_totals(draft: Draft, batch: DataFrame) -> None:
         f"{COUNTED_SECONDS} AS total_seconds",
     )
     totals = (
-        union_all([draft.sections(DAILY, months), additions])
+        union_all([draft.sections(DAILY, periods), additions])
         .groupBy("watch_day", "movie_id")
         .agg(*(F.expr(f"sum({each}) AS {each}") for each in ("viewing_count", "total_seconds")))
     )
     counted = new.rows.select("watch_id", "watched_at")
     run_together(
         draft.spark,
-        lambda: draft.replace_sections(DAILY, totals, by_month("watch_day"), months),
-        lambda: draft.append(_COUNTED, counted, by_month("watched_at")),
+        lambda: draft.replace_sections(DAILY, totals, by_period(draft, "watch_day"), periods),
+        lambda: draft.append(_COUNTED, counted, by_period(draft, "watched_at")),
     )
+
+
+DAILY_CONSUMER = Consumer(DAILY, add_to_daily_totals, {DAILY: _DAILY_COLUMNS})

@@ -191,5 +191,9 @@ class Generator:
 
 
 def _fill(rows: DataFrame, population: Saved, slot: Column) -> DataFrame:
-    """Add the columns of the population's member on a slot."""
-    return skew_join(rows.withColumn("slot", slot), population.lookup, "slot").drop("slot")
+    """Add the columns of the population's member on a slot.
+
+    Every slot has one. An inner join would still make Spark test the slot for null, by a filter
+    into which it copies all the expressions that lead to the slot.
+    """
+    return skew_join(rows.withColumn("slot", slot), population.lookup, "slot", "left").drop("slot")

@@ -2,21 +2,24 @@
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.edits.counters import set_counters
+from reelyard.functions.evaluation import evaluated_once
 from reelyard.functions.literals import from_literal, literal_pattern
 from reelyard.operators.frames import union_all
-from reelyard.operators.lineage import Saved, save
+from reelyard.operators.lineage import Saved, save, scratch_table
 from reelyard.operators.windows import running
-from reelyard.schema import BIGINT, MOMENT, NUMBERED_TABLES, TABLES, TEXT, Table
+from reelyard.schema import NUMBERED_TABLES, TABLES, TEXT, Table
 from reelyard.sources import files
 from reelyard.sources.store import Draft
 from reelyard.transfer import dump_format as text
 
 # Blank lines, comments and instructions to SQL clients carry no data.
 _IGNORED = r"\A(\z|--|SET |PROMPT|ALTER SESSION )[^\n]*\z"
+
+_LINES_PER_PAGE = 256
 _EXCERPT = 200
 
 
@@ -26,98 +29,122 @@ class DumpError(ValueError):
 
 def restore_tables(draft: Draft, path: str) -> dict[str, int]:
     """Replace the ten tables and the id counters with the dump's, and return the row counts."""
-    statements = _classified(_whole_statements(draft.spark, path))
-    found = statements.metrics
-    if found["unreadable"] is not None:
-        raise DumpError(f"Cannot read statement: {found['unreadable']!r}")
-    if found["unclosed"]:
-        raise DumpError(f"Not every {text.BLOCK_START} is closed by one {text.BLOCK_END}")
-    if missing := [table.sequence for table in NUMBERED_TABLES if found[table.sequence] is None]:
-        raise DumpError(f"The dump is cut short: it does not restart {', '.join(missing)}")
-
-    written = draft.replace_all({n: _typed_rows(t, statements.rows) for n, t in TABLES.items()})
+    statements = _whole_statements(draft.spark, path)
+    set_counters(draft, _read_restarts(statements.where("table_name IS NULL")))
+    written = draft.replace_all({name: _typed_rows(t, statements) for name, t in TABLES.items()})
     manifest = f"{path}/{text.MANIFEST}"
     if files.exists(draft.spark, manifest):
         expected = json.loads(files.read_text(draft.spark, manifest))["rows"]
         if written != expected:
             raise DumpError(f"The manifest lists the rows {expected}, but the files hold {written}")
-    set_counters(draft, {table.name: found[table.sequence] for table in NUMBERED_TABLES})
     return written
 
 
 def _whole_statements(spark: SparkSession, path: str) -> DataFrame:
-    """The dump's lines as `statement`, rejoined where a line break lies inside quoted text.
-
-    Quotes inside text are doubled, so a line with an odd number of them opens or closes a text.
-    A running count of such lines tells which lines belong together, whatever they look like.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
-        "value",
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        (F.regexp_count("value", F.lit("'")) % 2).alias("odd"),
+    """Each `statement` line, with its `table_name` if it is a row; a row with line breaks once."""
+    table_name = F.coalesce(
+        *(F.when(F.col("value").startswith(text.row_start(t)), t.name) for t in TABLES.values())
     )
-    counted = running(
-        lines, "odd_so_far", "sum", "odd", by=["file"], order_by=["line"], stretch="split"
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit("'")))
+    lines = scratch_table(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("value").alias("statement"),
+            table_name.alias("table_name"),
+            F.xxhash64("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("line"),
+            (quotes % 2).alias("odd"),
+        )
     )
-    broken = "odd = 1 OR odd_so_far % 2 = 1"
+    pieces = _pieces_of_rows(lines)
+    parts = F.expr("sort_array(collect_list(struct(split, line, statement, table_name))) AS parts")
     rejoined = (
-        counted.where(broken)
-        .groupBy("file", F.expr("(odd_so_far + 1) DIV 2"))
-        .agg(F.expr("sort_array(collect_list(struct(split, line, value))).value AS parts"))
-        .select(F.array_join("parts", "\n").alias("value"))
+        pieces.rows.groupBy("file", "row_no")
+        .agg(parts)
+        .select(F.array_join("parts.statement", "\n"), F.expr("parts[0].table_name"))
+        .toDF("statement", "table_name")
     )
-    return union_all([counted.where(f"NOT ({broken})").select("value"), rejoined]).toDF("statement")
+    single = lines.join(pieces.lookup, "line", "left_anti").select(*rejoined.columns)
+    return union_all([single, rejoined])
 
 
-def _classified(statements: DataFrame) -> Saved:
-    """Save the statements with the `table_name` of each row, and read all the others on the way."""
-    statement = F.col("statement")
-    table_name = F.coalesce(
-        *(F.when(statement.startswith(text.row_start(t)), t.name) for t in TABLES.values())
-    )
-    sequences = "|".join(table.sequence for table in NUMBERED_TABLES)
-    restart = rf"\A{text.RESTART.format(sequence=f'({sequences})', next_id='(-?[0-9]+)')}\z"
-    other = F.when(F.col("table_name").isNull(), statement)
-    fixed = other.isin(text.BLOCK_START, text.BLOCK_END, text.COMMIT)
-    classified = statements.withColumn("table_name", table_name).withColumns(
-        {
-            "readable": fixed | other.rlike(_IGNORED) | other.rlike(restart),
-            "sequence": F.regexp_extract(other, restart, 1),
-            "next_id": F.regexp_extract(other, restart, 2).try_cast("bigint"),
-        }
+def _pieces_of_rows(lines: DataFrame) -> Saved:
+    """The lines that begin or end inside quoted text, with a `row_no` for those of one row.
+
+    Quotes inside text are doubled, so a line with an odd number of them opens or closes a text. A
+    running count of such lines tells which lines belong together, whatever they look like. It is
+    taken over pages of lines first, so only the few pages with an open text are shuffled.
+    """
+    paged = lines.withColumn("page", F.expr(f"line DIV {_LINES_PER_PAGE}"))
+    page = ["file", "split", "page"]
+    pages = running(
+        paged.groupBy(*page).agg(F.expr("sum(odd) AS on_page")),
+        "through_page",
+        "sum",
+        "on_page",
+        by=["file"],
+        order_by=["page"],
+        stretch="split",
     )
+    tangled = save(pages.where("on_page > 0 OR through_page % 2 = 1"))
+    on_those = paged.join(tangled.lookup, page)
     return save(
-        classified,
-        as_table=True,
-        unreadable=f"min(IF(NOT readable, left(statement, {_EXCERPT}), NULL))",
-        unclosed=f"count_if(statement = '{text.BLOCK_START}')"
-        f" - count_if(statement = '{text.BLOCK_END}')",
-        **{
-            table.sequence: f"max(IF(sequence = '{table.sequence}', next_id, NULL))"
-            for table in NUMBERED_TABLES
-        },
+        running(on_those, "so_far", "sum", "odd", by=page, order_by=["line"], stretch=None)
+        .withColumn("so_far", F.expr("through_page - on_page + so_far"))
+        .where("odd = 1 OR so_far % 2 = 1")
+        .selectExpr(*lines.columns, "(so_far + 1) DIV 2 AS row_no")
     )
 
 
+def _read_restarts(others: DataFrame) -> dict[str, int]:
+    """Check the statements that are not rows, and return the next id of each numbered table."""
+    statement = F.col("statement")
+    restarts = {
+        table.name: F.regexp_extract(
+            statement, rf"\A{text.RESTART.format(sequence=table.sequence, next_id='(.+)')}\z", 1
+        ).try_cast("bigint")
+        for table in NUMBERED_TABLES
+    }
+    readable = (
+        statement.isin(text.BLOCK_START, text.BLOCK_END, text.COMMIT)
+        | statement.rlike(_IGNORED)
+        | F.coalesce(*restarts.values()).isNotNull()
+    )
+    unreadable, unclosed, *next_ids = others.agg(
+        F.min(F.when(~readable, F.substring(statement, 1, _EXCERPT))),
+        F.count_if(statement == text.BLOCK_START) - F.count_if(statement == text.BLOCK_END),
+        *map(F.max, restarts.values()),
+    ).first()
+    if unreadable is not None:
+        raise DumpError(f"Cannot read statement: {unreadable!r}")
+    if unclosed:
+        raise DumpError(f"Not every {text.BLOCK_START} is closed by one {text.BLOCK_END}")
+    if None in next_ids:
+        raise DumpError("The dump is cut short: it does not restart all six sequences")
+    return dict(zip(restarts, next_ids, strict=True))
+
+
 def _typed_rows(table: Table, statements: DataFrame) -> DataFrame:
     """A table's rows. One with the wrong values, or a value outside its type, fails the job."""
+    start = len(text.row_start(table))
+    # Cutting bytes is immediate, whereas cutting text means counting its characters.
+    inside = f"substr(binary(statement), {start + 1}, octet_length(statement) - {start + 1})"
+    values = F.expr(f"string({inside})")
     expected = ", ".join(literal_pattern(each.type) for each in table.fields)
-    any_literal = "|".join(literal_pattern(each) for each in (TEXT, MOMENT, BIGINT))
-    rest = F.substr("statement", F.lit(len(text.row_start(table)) + 1))
-    # Exploding one element makes Spark split a row once rather than once per use of a value.
-    split = F.explode(F.array(F.regexp_extract_all("rest", F.lit(any_literal), 0)))
-    rows = (
-        statements.where(F.col("table_name") == table.name)
-        .withColumn("rest", rest)
-        .withColumn("literals", split)
-    )
-    values, sound = [], F.col("rest").rlike(rf"\A{expected}\)\z")
+    sound = values.rlike(rf"\A{expected}\z") & F.col("statement").endswith(")")
+    failure = F.expr(f"raise_error('Cannot read statement: ' || left(statement, {_EXCERPT}))")
+    literals = evaluated_once(F.when(sound, _split_literals(table, values)).otherwise(failure))
+    rows = statements.where(F.col("table_name") == table.name).withColumn("literals", literals)
+    columns = []
     for position, column in enumerate(table.fields):
-        literal = F.get("literals", position)
-        values.append(from_literal(literal, column.type).alias(column.name))
-        if column.type != TEXT:
-            sound &= (literal == "NULL") | values[-1].isNotNull()
-    complaint = F.concat(F.lit("Cannot read statement: "), F.substring("statement", 1, _EXCERPT))
-    return rows.where(F.assert_true(sound, complaint).isNull()).select(*values)
+        literal = F.col("literals")[position]
+        value = F.coalesce(from_literal(literal, column.type), failure)
+        columns.append(F.when(literal != "NULL", value).alias(column.name))
+    return rows.select(*columns)
+
+
+def _split_literals(table: Table, values: Column) -> Column:
+    types = {each.type for each in table.fields}
+    if TEXT not in types:
+        return F.split(values, ", ")
+    return F.regexp_extract_all(values, F.lit("|".join(sorted(map(literal_pattern, types)))), 0)

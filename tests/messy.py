@@ -146,8 +146,8 @@ def _audience(pick: _Picker) -> dict[str, list]:
         ],
         "ratings": pick.with_copies(
             [
-                (pick.id(), pick.id(among=watched), pick.mostly([1, 5, 8, 9, 10], None, -1, 100), at)
-                for at in (pick.time() for _ in range(500))
+                (pick.id(), pick.id(among=watched), score, pick.time())
+                for score in (pick.mostly([1, 5, 8, 9, 10], None, -1, 100) for _ in range(500))
             ]
         ),
         "watch_history": pick.with_copies(

@@ -128,7 +128,8 @@ class Database:
         """Run the committed statements as five batches, one per kind."""
         edits = sorted(committed(log), key=lambda row: row["change_id"])
         of_kind = {kind: [row for row in edits if row["kind"] == kind] for kind in _EDITS}
-        free = [r for r in of_kind["purge_title"] if self.purge_title(r, only_ask=True) == "applied"]
+        purges = of_kind["purge_title"]
+        free = [row for row in purges if self.purge_title(row, only_ask=True) == "applied"]
         for row in free + of_kind["add_movie"] + of_kind["set_status"] + of_kind["add_genre"]:
             getattr(self, row["kind"])(row)
         going = {row["comment_id"] for row in of_kind["delete_comment"]}

@@ -42,7 +42,7 @@ def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
 
 
 def write_feeds(folder: Path, replaced: dict[str, list[str] | None] | None = None) -> str:
-    """Write the four gzip feeds of two movies. A feed can be given other lines, or None for none."""
+    """Write the four gzip feeds of two movies. One can be given other lines, or None for none."""
     feeds = {
         "title.ratings": ["tconst\tnumVotes", "tt1\t1000", "tt2\t2000"],
         "title.basics": [
@@ -86,7 +86,8 @@ def run_sql(folder: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(folder) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection.sql(sql)
 
 

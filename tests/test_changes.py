@@ -3,8 +3,8 @@
 import pytest
 
 from reelyard import Store, open_tables
-from reelyard.catalogue.views import is_available
 from reelyard.edits.changes import Changes
+from reelyard.facts import is_available
 from reelyard.operators.frames import small_frame
 from reelyard.quality.report import IntegrityError
 from tests.support import NOON, bag, movie, user, write_tables

@@ -41,7 +41,7 @@ def test_the_script_leaves_the_tables_of_a_stepwise_run(spark, messy, target):
         assert row.rows_deleted == (before - after).total()
         assert row.rows_inserted == (after - before).total()
     reasons = {row.reason for row in stored["refused_statements"].collect()}
-    assert reasons == {"invalid", "bad_number", "missing_genre", "duplicate", "blocked", "not_found"}
+    assert reasons == set("invalid bad_number missing_genre duplicate blocked not_found".split())
 
 
 def test_a_stop_loses_nothing_and_later_runs_apply_only_new_commits(

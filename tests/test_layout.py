@@ -1,5 +1,6 @@
 """Layouts change what is read and shuffled, never the rows."""
 
+from collections import Counter
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -58,7 +59,10 @@ def test_hot_keys_stay_outside_the_buckets_and_later_rows_are_not_missed(spark,
     assert_matches_sql(summary, messy, sql.STORE_GROUPED_ACTIVITY_SQL)
     draft = Store(spark, target).draft()
     _, overflow = draft.locations["watch_history"].folders
-    assert set(pq.read_table(local_path(overflow))["user_id"].to_pylist()) == {1}
+    viewings = Counter(row["user_id"] for row in messy_tables()["watch_history"])
+    above_a_bucket = {user: n for user, n in viewings.items() if n > viewings.total() // 8}
+    assert 1 in above_a_bucket
+    assert Counter(pq.read_table(local_path(overflow))["user_id"].to_pylist()) == above_a_bucket
 
     draft.append("watch_history", draft["watch_history"])
     doubled = grouped.summarise(draft, "watch_history", grouped.viewings_per_movie)

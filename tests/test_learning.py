@@ -24,7 +24,8 @@ def test_predicted_scores_beat_the_training_mean(spark, source, target):
     scores = run_sql(source, f"WITH {CURRENT_SCORES} FROM current_scores").fetchall()
     mean = fmean(row[2] for row in scores if row[3] < jobs.DEFAULT_CUTOFF)
     predicted = jobs.predict_scores(spark, source, target).collect()
-    assert bag(r[:3] for r in predicted) == bag(r[:3] for r in scores if r[3] >= jobs.DEFAULT_CUTOFF)
+    held_out = bag(row[:3] for row in scores if row[3] >= jobs.DEFAULT_CUTOFF)
+    assert bag(row[:3] for row in predicted) == held_out
     errors = {
         "model_rmse": sqrt(fmean((row.score - row.predicted_score) ** 2 for row in predicted)),
         "baseline_rmse": sqrt(fmean((row.score - mean) ** 2 for row in predicted)),

@@ -144,7 +144,8 @@ def _memberships(seed):
 def test_shared_groups_are_exact_whatever_counts_as_a_crowd(spark, at_least, crowd):
     members = _memberships(1)
     counts = Counter((a, b) for (a, g), (b, h) in combinations(members, 2) if g == h)
-    result = shared_groups(small_frame(spark, members, "item bigint, group bigint"), at_least, crowd)
+    frame = small_frame(spark, members, "item bigint, group bigint")
+    result = shared_groups(frame, at_least, crowd)
     assert bag(result) == bag((*pair, n) for pair, n in counts.items() if n >= at_least)
 
 

@@ -8,6 +8,7 @@ import pytest
 from reelyard import Store, open_tables
 from reelyard.operators.frames import small_frame
 from reelyard.sources.scratch import shared_folder
+from reelyard.upkeep import jobs as upkeep
 from tests.support import bag, write_tables
 
 
@@ -64,3 +65,25 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_versions_can_be_compared_and_their_leftovers_listed(spark, target):
+    store = Store(spark, target)
+    for ids in ((1, 2, 2), (2, 3)):
+        draft = store.draft()
+        draft.replace("genres", _genres(spark, *ids))
+        draft.commit()
+    assert bag(upkeep.compare_versions(spark, target)) == bag([("genres", 1, 2)])
+    assert bag(upkeep.compare_versions(spark, target, since=0)) == bag([("genres", 2, 0)])
+    first_folder = store.at(1).locations["genres"].folders
+    assert bag(upkeep.unused_folders(spark, target)) == bag([first_folder])
+    assert upkeep.unused_folders(spark, target, keep_versions=2).isEmpty()
+
+
+def test_a_copy_goes_when_its_table_changes(spark, target):
+    draft = Store(spark, target).draft()
+    draft.replace("genres_again", _genres(spark, 1), copy_of="genres")
+    assert "genres_again" in draft.commit()
+    draft = Store(spark, target).draft()
+    draft.append("genres", _genres(spark, 2))
+    assert list(draft.commit()) == ["genres"]

@@ -6,6 +6,7 @@ import pytest
 
 from reelyard import Store
 from reelyard.streaming import jobs, sql
+from reelyard.upkeep import jobs as upkeep
 from tests.messy import messy_tables
 from tests.support import assert_matches_sql, statements, write_file, write_tables
 
@@ -62,3 +63,18 @@ def test_a_log_that_arrives_out_of_order_stops_the_stream(spark, tmp_path, targe
     _deliver(tmp_path / "arriving", "change_log", 1, log[:1])
     with pytest.raises(Exception, match="Statement 1 arrived after statement 2"):
         jobs.stream_movie_changes(spark, source, target, files_per_batch=1)
+
+
+def test_days_as_periods_and_compaction_leave_the_result_alone(spark, messy, tmp_path, target):
+    viewings = messy_tables()["watch_history"]
+    source = write_tables(tmp_path / "arriving", watch_history=_third(viewings, 0))
+    _deliver(tmp_path / "arriving", "watch_history", 1, _third(viewings, 1))
+    jobs.stream_viewing_sessions(spark, source, target, files_per_batch=1, period="day")
+    spread, compacted = upkeep.list_tables(spark, target), upkeep.compact_store(spark, target)
+    assert sum(r.folders for r in compacted.collect()) < sum(r.folders for r in spread.collect())
+
+    _deliver(tmp_path / "arriving", "watch_history", 2, _third(viewings, 2))
+    with pytest.raises(Exception, match="already cut by day"):
+        jobs.stream_viewing_sessions(spark, source, target)
+    result = jobs.stream_viewing_sessions(spark, source, target, period="day")
+    assert_matches_sql(result, messy, sql.STREAM_VIEWING_SESSIONS_SQL)

@@ -1,7 +1,7 @@
 """Generated rows keep the rules, follow their distributions and do not depend on partitioning."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from math import sqrt
 
 import pytest
@@ -56,8 +56,10 @@ def generated(spark, source, job, name):
 def test_movie_attributes(spark, source):
     rows = jobs.generate_movie_attributes(spark, source).collect()
     assert_shares((row.quality for row in rows), {"SD": 0.2, "HD": 0.65, "4K": 0.15})
-    assert_shares((r.status for r in rows if r.quality == "SD"), {"available": 0.9, "archived": 0.1})
-    assert_drawn_from(((DEFAULT_NOW - r.added_at).total_seconds() / 86400 for r in rows), range(731))
+    statuses = (row.status for row in rows if row.quality == "SD")
+    assert_shares(statuses, {"available": 0.9, "archived": 0.1})
+    ages = ((DEFAULT_NOW - row.added_at) / timedelta(days=1) for row in rows)
+    assert_drawn_from(ages, range(731))
 
 
 def test_users(spark, source):

@@ -19,7 +19,7 @@ RESTARTS = "".join(
 
 
 def _dump_folder(spark, target):
-    return local_path(target) / Store(spark, target).latest().state["dump"]
+    return local_path(Store(spark, target).latest().locations["dump"].folders[0])
 
 
 def _joined_text(folder):
@@ -83,11 +83,14 @@ def test_a_damaged_dump_restores_nothing(spark, tmp_path, target, values, end, c
     assert not Store(spark, target).latest()
 
 
-def test_a_configured_database_is_emptied_before_each_load(spark, messy):
+def test_all_tables_survive_a_database_that_held_rows_before(spark, messy, target):
     # The login is made up for the test; the embedded database accepts any.
     login = {"url": Database.from_settings(spark).url, "user": "app", "password": "made-up"}
     with settings(spark, {SETTINGS_PREFIX + name: value for name, value in login.items()}):
         assert "made-up" not in repr(Database.from_settings(spark))
-        for _ in range(2):
-            comments = jobs.database_round_trip(spark, messy, "movie_comments")
-    assert bag(comments) == bag(messy_tables()["movie_comments"])
+        jobs.database_round_trip(spark, messy)
+        jobs.copy_to_database(spark, messy)
+        jobs.copy_from_database(spark, login["url"], target)
+    copied, given = open_tables(spark, target), messy_tables()
+    for name in TABLES:
+        assert bag(copied[name]) == bag(given[name])
