@@ -1,7 +1,4 @@
-"""Movies with the same fans and users with the same history, by Jaccard similarity."""
-
-from fractions import Fraction
-from math import ceil
+"""Movies with the same fans, and users with the same history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,36 +7,22 @@ from reelyard.facts import LIKING_SCORE
 from reelyard.functions.numbers import exact_ratio
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import checkpoint, save
-from reelyard.operators.minhash import band_buckets
 from reelyard.operators.pairs import CROWD, shared_groups
-from reelyard.operators.windows import STRETCH_ROWS, running, top_per_group
-
-# Candidates must meet in this many of their rarest movies, which rules out chance meetings.
-_MEETINGS = 3
-
-
-def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    for side in "ab":
-        pairs = skew_join(pairs, sizes.toDF(f"item_{side}", f"size_{side}"), f"item_{side}")
-    return pairs
-
-
-def _sets_of_at_least(members: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
-    """The members whose item is in `min_size` groups or more, and the `size` of those items."""
-    members = checkpoint(members.distinct())
-    sizes = members.groupBy("item").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}")
-    sizes = save(sizes).lookup
-    return skew_join(members, sizes, "item"), sizes
+from reelyard.operators.similarity import similar_sets, with_sizes
+from reelyard.operators.windows import top_per_group
 
 
 def similar_movies(ratings: DataFrame, movies: DataFrame, keep: int, min_fans: int) -> DataFrame:
-    """Each movie's nearest neighbours among those with which it shares `min_fans` or more fans."""
+    """Each movie's nearest neighbours among those with which it shares `min_fans` or more fans.
+
+    Similarity is the shared fans over the fans of either movie, and is exact.
+    """
     liked = skew_join(ratings.where(LIKING_SCORE), movies, "movie_id", "left_semi")
-    fans, sizes = _sets_of_at_least(
-        liked.selectExpr("movie_id AS item", "user_id AS group"), min_fans
-    )
+    fans = checkpoint(liked.selectExpr("movie_id AS item", "user_id AS group").distinct())
+    sizes = save(fans.groupBy("item").agg(F.expr("count(*) AS size")).where(f"size >= {min_fans}"))
+    pairs = shared_groups(skew_join(fans, sizes.lookup, "item", "left_semi"), min_fans)
     neighbours = (
-        _with_sizes(shared_groups(fans, min_fans), sizes)
+        with_sizes(pairs, sizes)
         .withColumn("either", F.expr("size_a + size_b - shared"))
         .withColumn("exact", exact_ratio("shared", "either"))
         .selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (movie_id, similar_movie_id)", "*")
@@ -59,60 +42,13 @@ def similar_viewers(
 ) -> DataFrame:
     """Pairs of users whose sets of watched movies are at least `min_similarity` alike.
 
-    Two such users must share some of their rarest movies, so pairing up the few viewers of rare
-    movies finds them for certain. Users who have only crowded movies to offer are paired by MinHash
-    instead, which can miss a pair near the threshold but never an identical one. Every candidate is
-    then compared in full.
+    Every pair returned qualifies. One can be missed only if its histories differ and both consist
+    largely of movies that more than `crowd` users watched.
     """
-    threshold = Fraction(str(min_similarity))
-    histories, sizes = _sets_of_at_least(
-        watch_history.selectExpr("user_id AS item", "movie_id AS group"), min_movies
-    )
-    meetings = min(_MEETINGS, ceil(threshold * min_movies))
-    rarest = checkpoint(_rarest_movies(histories, threshold, meetings))
-    crowded = save(rarest.groupBy("group").count().where(f"count > {crowd}"))
-    rare = skew_join(rarest, crowded.lookup, "group", "left_anti")
-    candidates = shared_groups(rare, meetings, crowd).drop("shared")
-    if crowded.count:
-        mainstream = skew_join(rarest, crowded.lookup, "group").select("item").distinct()
-        buckets = band_buckets(skew_join(histories, mainstream, "item"), min_similarity)
-        candidates = candidates.union(shared_groups(buckets, 1, crowd).drop("shared")).distinct()
-
-    def reaches(part: str, whole: str) -> str:
-        return f"{part} * {threshold.denominator} >= {whole} * {threshold.numerator}"
-
-    # Without this, an account that watched everything would be compared with everyone.
-    alike_in_size = reaches("least(size_a, size_b)", "greatest(size_a, size_b)")
-    movies_a, movies_b = (histories.selectExpr(f"item AS item_{side}", "group") for side in "ab")
-    to_check = skew_join(_with_sizes(candidates, sizes).where(alike_in_size), movies_a, "item_a")
-    return (
-        skew_join(to_check, movies_b, movies_b.columns)
-        .groupBy("item_a", "item_b")
-        .agg(F.expr("count(*) AS shared"), F.expr("max(size_a + size_b) - count(*) AS either"))
-        .where(reaches("shared", "either"))
-        .selectExpr(
-            "item_a AS user_a",
-            "item_b AS user_b",
-            "shared AS shared_movies",
-            "shared / either AS similarity",
-        )
-    )
-
-
-def _rarest_movies(histories: DataFrame, threshold: Fraction, meetings: int) -> DataFrame:
-    """Of each history, as many rarest movies as a similar one can lack, and `meetings` more."""
-    # Rarity classes double in width, so one long history has few of them; a hash orders the rest.
-    rarity = "shiftleft(floor(log2(count(*)) * 4), 32) + pmod(xxhash64(group), 4294967296)"
-    rarities = histories.groupBy("group").agg(F.expr(f"{rarity} AS rarity"))
-    ranked = running(
-        skew_join(histories, rarities, "group"),
-        "place",
-        "sum",
-        "1",
-        by=["item"],
-        order_by=["rarity", "group"],
-        stretch=f"IF(size > {STRETCH_ROWS}, shiftright(rarity, 24), 0)",
+    watched = watch_history.selectExpr("user_id AS item", "movie_id AS group")
+    return similar_sets(watched, min_similarity, min_movies, crowd).selectExpr(
+        "item_a AS user_a",
+        "item_b AS user_b",
+        "shared AS shared_movies",
+        "shared / either AS similarity",
     )
-    slack = 1 - threshold
-    may_lack = f"size * {slack.numerator} DIV {slack.denominator}"
-    return ranked.where(f"place <= {may_lack} + {meetings}").select("item", "group")

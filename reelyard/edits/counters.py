@@ -5,20 +5,25 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 
 from reelyard.operators.frames import union_all
-from reelyard.schema import NUMBERED_TABLES, TABLES
+from reelyard.schema import NUMBERED_TABLES, TABLES, Table
 from reelyard.sources.store import Draft, Tables
 
 _STATE = "next_ids"
 _ALL = tuple(table.name for table in NUMBERED_TABLES)
 
 
+def restart_point(table: Table) -> str:
+    """The SQL aggregate for a table's next id: the highest plus 1, or 1 without rows."""
+    return f"coalesce(max({table.id_column}), 0) + 1"
+
+
 def restart_points(tables: Mapping[str, DataFrame], names: Collection[str] = _ALL) -> DataFrame:
-    """Each counter's `next_id` after a bulk load: the highest id plus 1, or 1 without rows."""
+    """Each counter's `next_id` after a bulk load."""
     return union_all(
         tables[name].selectExpr(
             f"'{TABLES[name].sequence}' AS sequence_name",
             f"'{name}' AS table_name",
-            f"coalesce(max({TABLES[name].id_column}), 0) + 1 AS next_id",
+            f"{restart_point(TABLES[name])} AS next_id",
         )
         for name in names
     )

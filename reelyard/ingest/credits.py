@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.numbers import parse_int
 from reelyard.operators.joins import skew_join
-from reelyard.operators.lineage import checkpoint
+from reelyard.operators.lineage import Saved, checkpoint, save
 from reelyard.operators.numbering import number_rows
 from reelyard.schema import FIRST_BIRTH_YEAR, LAST_BIRTH_YEAR, MOVIE_CAST, PEOPLE
 from reelyard.sources.feeds import CREDITS, NAMES, Feeds
@@ -20,7 +20,7 @@ ROLE_OF_CATEGORY = {
 }
 
 
-def distinct_credits(feeds: Feeds, titles: DataFrame) -> DataFrame:
+def distinct_credits(feeds: Feeds, titles: Saved) -> DataFrame:
     """Each `movie_id`, `nconst` and `cast_role` once, for the given titles only."""
     credits = (
         feeds.rows(CREDITS)
@@ -28,13 +28,14 @@ def distinct_credits(feeds: Feeds, titles: DataFrame) -> DataFrame:
         .replace(ROLE_OF_CATEGORY, subset="category")
         .selectExpr("tconst AS imdb_id", "nconst", "category AS cast_role")
     )
-    of_titles = skew_join(credits, titles, "imdb_id")
+    of_titles = skew_join(credits, titles.lookup, "imdb_id")
     return of_titles.select("movie_id", "nconst", "cast_role").distinct()
 
 
 def credited_people(feeds: Feeds, credits: DataFrame) -> DataFrame:
     """The `people` table, in feed order. An impossible birth year is dropped, not the person."""
-    named = skew_join(feeds.rows(NAMES), credits.select("nconst").distinct(), "nconst", "left_semi")
+    needed = save(credits.select("nconst").distinct())
+    named = skew_join(feeds.rows(NAMES), needed.lookup, "nconst", "left_semi")
     latest = (
         named.groupBy("nconst")
         .agg(F.expr("max_by(struct(line_id, primary_name, birth_year), line_id) AS last"))
@@ -49,7 +50,7 @@ def credited_people(feeds: Feeds, credits: DataFrame) -> DataFrame:
     )
 
 
-def people_tables(feeds: Feeds, titles: DataFrame) -> tuple[DataFrame, DataFrame]:
+def people_tables(feeds: Feeds, titles: Saved) -> tuple[DataFrame, DataFrame]:
     """The `people` and the `movie_cast`. A credit of someone without a name line is dropped."""
     credits = checkpoint(distinct_credits(feeds, titles))
     people = credited_people(feeds, credits)

@@ -43,7 +43,7 @@ def ingest_movies(
     kept = titles.kept_titles(open_feeds(spark, source), min_votes, max_movies)
     draft = Store(spark, target).draft()
     columns = ("movie_id", "imdb_id", "title", "release_year", "runtime_min", "votes")
-    draft.replace("ranked_movies", kept.select(*columns))
+    draft.replace("ranked_movies", kept.rows.select(*columns))
     return draft.commit()["ranked_movies"]
 
 
@@ -56,7 +56,7 @@ def ingest_movie_genres(
 ) -> DataFrame:
     """Store the `genres` of the kept movies and their links, and list the links by name."""
     kept = titles.kept_titles(open_feeds(spark, source), min_votes, max_movies)
-    genres, links = titles.genre_tables(kept)
+    genres, links = titles.genre_tables(kept.rows)
     draft = Store(spark, target).draft()
     draft.replace_all({"genres": genres, "movie_genres": links})
     stored = draft.commit()

@@ -9,6 +9,7 @@ from reelyard.edits.defaults import with_defaults
 from reelyard.functions.numbers import parse_int
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import skew_join
+from reelyard.operators.lineage import Saved, save
 from reelyard.operators.numbering import number_rows
 from reelyard.schema import MOVIES, YEAR_BEFORE_CINEMA
 from reelyard.sources.feeds import TITLES, UNKNOWN, VOTES, Feeds
@@ -58,15 +59,18 @@ def eligible_titles(feeds: Feeds) -> DataFrame:
     )
 
 
-def ranked_titles(feeds: Feeds, min_votes: int) -> DataFrame:
+def ranked_titles(feeds: Feeds, min_votes: int) -> Saved:
     """The eligible, popular titles. `movie_id` is their rank by votes, ties in feed order."""
     qualified = eligible_titles(feeds).join(popular_titles(feeds, min_votes), "imdb_id")
-    return number_rows(qualified, [F.desc("votes"), "line_id"], "movie_id").rows
+    return number_rows(qualified, [F.desc("votes"), "line_id"], "movie_id")
 
 
-def kept_titles(feeds: Feeds, min_votes: int, max_movies: int) -> DataFrame:
+def kept_titles(feeds: Feeds, min_votes: int, max_movies: int) -> Saved:
     """The `max_movies` most-voted of the ranked titles."""
-    return ranked_titles(feeds, min_votes).where(f"movie_id <= {max_movies}")
+    ranked = ranked_titles(feeds, min_votes)
+    if ranked.count <= max_movies:
+        return ranked
+    return save(ranked.rows.where(f"movie_id <= {max_movies}"))
 
 
 def genre_tables(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,7 +96,7 @@ def drop_reasons(feeds: Feeds, min_votes: int, max_movies: int) -> DataFrame:
         "over_limit": f"movie_id <= {max_movies}",
     }
     failed = " ".join(f"WHEN ({test}) IS NOT TRUE THEN '{name}'" for name, test in tests.items())
-    ranks = ranked_titles(feeds, min_votes).select("line_id", "movie_id")
+    ranks = ranked_titles(feeds, min_votes).lookup.select("line_id", "movie_id")
     return (
         skew_join(_title_lines(feeds), popular_titles(feeds, min_votes), "imdb_id", "left")
         .join(ranks, "line_id", "left")
@@ -100,19 +104,19 @@ def drop_reasons(feeds: Feeds, min_votes: int, max_movies: int) -> DataFrame:
     )
 
 
-def merge_titles(movies: DataFrame, titles: DataFrame, next_id: int, now: datetime) -> DataFrame:
+def merge_titles(movies: DataFrame, titles: Saved, next_id: int, now: datetime) -> DataFrame:
     """The movies after taking in newer titles, each `inserted`, `updated` or `unchanged`.
 
     Stored movies keep their ids, so that ratings, comments and viewings stay linked.
     """
-    newer = titles.select("imdb_id", F.struct(*_FEED_COLUMNS).alias("fed"))
+    newer = titles.lookup.select("imdb_id", F.struct(*_FEED_COLUMNS).alias("fed"))
     changed = f"fed IS NOT NULL AND NOT fed <=> struct({', '.join(_FEED_COLUMNS)})"
     stored = (
         skew_join(movies, newer, "imdb_id", "left")
         .withColumn("outcome", F.expr(f"IF({changed}, 'updated', 'unchanged')"))
         .withColumns({c: F.expr(f"IF(fed IS NULL, {c}, fed.{c})") for c in _FEED_COLUMNS})
     )
-    unknown = titles.join(movies.select("imdb_id").distinct(), "imdb_id", "left_anti")
+    unknown = titles.rows.join(movies.select("imdb_id").distinct(), "imdb_id", "left_anti")
     added = with_defaults(number_rows(unknown, ["movie_id"], "movie_id", next_id).rows, MOVIES, now)
     merged = union_all([stored, added.withColumn("outcome", F.lit("inserted"))])
     return merged.select(*MOVIES.columns, "outcome")

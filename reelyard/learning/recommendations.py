@@ -21,7 +21,7 @@ from reelyard.operators.numbering import number_rows
 from reelyard.operators.shortlists import heads_of_lists
 from reelyard.operators.windows import top_per_group
 
-COMMUNITIES = 24
+COMMUNITIES = 16
 REGROUPINGS = 2
 
 # A community counts as if it had this many more members of average taste.
@@ -65,21 +65,23 @@ class Recommender:
 
     def recommend(self, keep: int) -> DataFrame:
         """Each user's `keep` strongest unseen movies, with `rank_no` and `strength`."""
-        return self._best_unseen(f"explode(array(community, {_EVERYONE}))", keep)
+        lengths = self.lists.groupBy("community").agg(F.expr("count(*) AS length"))
+        enough = f"watched + {keep} <= length"
+        to_read = F.expr(f"explode(IF({enough}, array(community), array(community, {_EVERYONE})))")
+        readers = self.members.join(save(lengths).lookup, "community", "left")
+        return self._best_unseen(readers.withColumn("community", to_read), keep)
 
     def most_watched(self, keep: int) -> DataFrame:
         """The same from the overall list alone: what a model has to beat."""
-        return self._best_unseen(str(_EVERYONE), keep)
+        return self._best_unseen(self.members.withColumn("community", F.lit(_EVERYONE)), keep)
 
-    def _best_unseen(self, lists_to_read: str, keep: int) -> DataFrame:
-        readers = self.members.selectExpr(
-            "user_id", f"{lists_to_read} AS community", f"watched + {keep} AS depth"
-        )
+    def _best_unseen(self, readers: DataFrame, keep: int) -> DataFrame:
+        readers = readers.selectExpr("user_id", "community", f"watched + {keep} AS depth")
         candidates = (
-            heads_of_lists(readers, self.lists, "community")
+            union_all([heads_of_lists(readers, self.lists, "community"), self.seen])
             .groupBy("user_id", "movie_id")
-            .agg(F.expr("max(strength) AS strength"))
-            .join(self.seen, ["user_id", "movie_id"], "left_anti")
+            .agg(F.expr("max(strength) AS strength"), F.expr("bool_or(strength IS NULL) AS seen"))
+            .where("NOT seen")
         )
         best = top_per_group(candidates, ["user_id"], [F.desc("strength"), "movie_id"], keep)
         return best.select("user_id", "rank_no", "movie_id", "strength")

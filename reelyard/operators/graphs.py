@@ -42,13 +42,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _nearby_leaders(edges: DataFrame, attempt: int) -> DataFrame:
     """Three steps from each node, each step to the lowest hash among a node and its neighbours."""
     lower = f"IF(xxhash64({attempt}, target) < xxhash64({attempt}, source), target, source)"
-    step = (
+    step = save(
         both_ways(edges)
         .selectExpr("source AS node", f"{lower} AS component")
         .groupBy("node")
         .agg(F.expr(f"min_by(component, xxhash64({attempt}, component)) AS component"))
     )
-    return _follow(_follow(step, step), step)
+    return _follow(_follow(step.rows, step.lookup), step.lookup)
 
 
 def _follow(labels: DataFrame, onward: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZTy
 from reelyard.sources import files
 from reelyard.sources.scratch import scratch_folder, shared_folder
 
-BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampNTZType)
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from reelyard.concurrency import map_together, run_together
-from reelyard.edits.counters import set_counters
+from reelyard.edits.counters import restart_point, set_counters
 from reelyard.ingest.credits import people_tables
 from reelyard.ingest.titles import genre_tables
 from reelyard.operators.frames import small_frame
@@ -36,22 +36,22 @@ class AudienceSize:
 
 
 def build_tables(
-    feeds: Feeds, titles: DataFrame, make: Generator, size: AudienceSize
+    feeds: Feeds, titles: Saved, make: Generator, size: AudienceSize
 ) -> dict[str, DataFrame]:
     """All ten tables for the kept `titles` of the feeds."""
     accounts = make.users(size.users)
     (genres, movie_genres), (people, movie_cast), users, movies = run_together(
         make.spark,
-        lambda: genre_tables(titles),
+        lambda: genre_tables(titles.rows),
         lambda: people_tables(feeds, titles),
         lambda: make.population(accounts.select("user_id")),
-        lambda: make.population(titles.select("movie_id", "runtime_min")),
+        lambda: make.population(titles.rows.select("movie_id", "runtime_min")),
     )
     return {
         "genres": genres,
         "people": people,
         "users": accounts,
-        "movies": make.with_movie_attributes(titles),
+        "movies": make.with_movie_attributes(titles.rows),
         "movie_genres": movie_genres,
         "movie_cast": movie_cast,
         "friendships": make.friendships(users, size.friendships),
@@ -69,8 +69,8 @@ def load_if_sound(store: Store, built: dict[str, DataFrame], strict: bool) -> Da
 
     def saved(name: str) -> Saved:
         table = TABLES[name]
-        next_id = f"coalesce(max({table.id_column}), 0) + 1" if table.sequence else "max(NULL + 0L)"
-        return save(built[name].select(*table.columns), next_id=next_id)
+        counter = {"next_id": restart_point(table)} if table.sequence else {}
+        return save(built[name].select(*table.columns), **counter)
 
     def bad_rows(name: str) -> int:
         concerned = broken.keys() & set(rule_names(TABLES[name]))
@@ -92,7 +92,7 @@ def load_if_sound(store: Store, built: dict[str, DataFrame], strict: bool) -> Da
 
     bad = map_together(store.spark, bad_rows, TABLES)
     report = [
-        (name, order, each.count, each.metrics["next_id"], bad[name])
+        (name, order, each.count, each.metrics.get("next_id"), bad[name])
         for order, (name, each) in enumerate(kept.items(), start=1)
     ]
     return small_frame(store.spark, report, _REPORT)

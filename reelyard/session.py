@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark removes a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Row counts of writes come back as events, which Spark drops when this queue is full.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
+    # Jobs on all ten tables compile more stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows plan building fivefold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -86,7 +86,9 @@ def _pieces_of_rows(lines: DataFrame) -> Saved:
         order_by=["page"],
         stretch="split",
     )
-    tangled = save(pages.where("on_page > 0 OR through_page % 2 = 1"))
+    tangled = save(pages.where("on_page > 0 OR through_page % 2 = 1"), unpaired="sum(on_page) % 2")
+    if tangled.metrics["unpaired"]:
+        raise DumpError("A quoted text is never closed")
     on_those = paged.join(tangled.lookup, page)
     return save(
         running(on_those, "so_far", "sum", "odd", by=page, order_by=["line"], stretch=None)

@@ -29,13 +29,16 @@ def test_picks_stay_exact_when_friends_like_long_lists(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def households(tmp_path_factory):
-    """Pairs of users who share 9 to 16 of their 16 movies, two of which everyone has seen."""
+    """Pairs of users who share 9 to 16 of their 16 movies, two of which everyone has seen.
+
+    One history has two more copies, and two are too short to be compared.
+    """
     random, histories = Random(7), []
     for pair in range(64):
         pool = [0, 1, *random.sample(range(2, 400), 30)]
         shared = 9 + pair % 8
         histories += [pool[:16], pool[:shared] + pool[16 : 32 - shared]]
-    histories += [[0, 1, 2]] * 2
+    histories += [[0, 1, 2]] * 2 + [histories[12]] * 2
     rows = [(u, m) for u, movies in enumerate(histories) for m in movies * 2]
     viewings = [(n, u, m, NOON, None) for n, (u, m) in enumerate(rows)]
     return write_tables(tmp_path_factory.mktemp("households"), watch_history=viewings)
@@ -50,7 +53,7 @@ def test_similar_viewers_with_only_crowded_movies_are_nearly_all_found(spark, ho
     viewings = open_tables(spark, households)["watch_history"]
     found = bag(similarity.similar_viewers(viewings, 0.6, 10, crowd=1))
     exact = bag(run_sql(households, sql.EXACT_SIMILAR_VIEWERS).fetchall())
-    assert len(exact) == 40
+    assert len(exact) == 40 + 5
     assert not found - exact
     assert len(exact - found) <= 4
     assert all(pair[-1] < 1 for pair in exact - found)

@@ -70,10 +70,11 @@ def test_blocks_commits_and_a_lost_part(spark, tmp_path, target):
         ("1, 'a'", "SELECT * FROM dual;\nDROP TABLE genres;\n" + RESTARTS, "Cannot read.*DROP"),
         ("1, 'a'", RESTARTS, "closed"),
         ("1, 'a'", "SELECT * FROM dual;\n", "cut short"),
+        ("1, 'a", "SELECT * FROM dual;\n" + RESTARTS, "never closed"),
         ("1, 'a', 2", "SELECT * FROM dual;\n" + RESTARTS, "Cannot read"),
         ("9223372036854775808, 'a'", "SELECT * FROM dual;\n" + RESTARTS, "Cannot read"),
     ],
-    ids=["unknown statement", "open block", "no restarts", "extra value", "number too large"],
+    ids=["unknown statement", "open block", "no restarts", "open text", "extra value", "overflow"],
 )
 def test_a_damaged_dump_restores_nothing(spark, tmp_path, target, values, end, complaint):
     dump = tmp_path / "damaged.sql"
