@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.edits.counters import next_id_values, restart_values, set_counters
+from reelyard.edits.counters import restart_values, start_counters
 from reelyard.edits.defaults import with_defaults
 from reelyard.functions.times import DEFAULT_NOW
 from reelyard.operators.joins import skew_join
@@ -63,7 +63,8 @@ class Changes:
         """Add rows. Omitted columns take their defaults, and omitted ids follow `order_by`."""
         table, next_ids = TABLES[name], dict(self.next_ids)
         if table.sequence and table.id_column not in rows.columns:
-            first = max(self._next_id(name), restart_values(self.tables, [name])[name])
+            counter = next_ids.get(name, start_counters(self.base, [name])[name])
+            first = max(counter, restart_values(self.tables, [name])[name])
             numbered = number_rows(rows, [*order_by, *rows.columns], table.id_column, first)
             rows, next_ids[name] = numbered.rows, first + numbered.count
         rows = with_defaults(rows, table, now)
@@ -105,16 +106,14 @@ class Changes:
             for name, table in TABLES.items()
             if name in self.changed or any(key.parent in self.changed for key in table.foreign_keys)
         ]
+        start_counters(self.base, [name for name in self.changed if TABLES[name].sequence])
         draft = Draft(self.store, self.base)
+        draft.next_ids.update(self.next_ids)
         draft.replace_all(self.changed)
         if affected:
             require_integrity(draft, affected)
-        set_counters(draft, {n: self._next_id(n) for n in self.changed if TABLES[n].sequence})
         return draft.commit()
 
-    def _next_id(self, name: str) -> int:
-        return self.next_ids.get(name) or next_id_values(self.base, [name])[name]
-
     def _with(self, name: str, rows: DataFrame) -> "Changes":
         return replace(self, changed={**self.changed, name: rows})
 

@@ -5,25 +5,19 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 
 from reelyard.operators.frames import union_all
-from reelyard.schema import NUMBERED_TABLES, TABLES, Table
-from reelyard.sources.store import Draft, Tables
+from reelyard.schema import NUMBERED_TABLES, TABLES
+from reelyard.sources.store import Tables
 
-_STATE = "next_ids"
 _ALL = tuple(table.name for table in NUMBERED_TABLES)
 
 
-def restart_point(table: Table) -> str:
-    """The SQL aggregate for a table's next id: the highest plus 1, or 1 without rows."""
-    return f"coalesce(max({table.id_column}), 0) + 1"
-
-
 def restart_points(tables: Mapping[str, DataFrame], names: Collection[str] = _ALL) -> DataFrame:
     """Each counter's `next_id` after a bulk load."""
     return union_all(
         tables[name].selectExpr(
             f"'{TABLES[name].sequence}' AS sequence_name",
             f"'{name}' AS table_name",
-            f"{restart_point(TABLES[name])} AS next_id",
+            f"{TABLES[name].next_id} AS next_id",
         )
         for name in names
     )
@@ -36,20 +30,11 @@ def restart_values(
     return dict(restart_points(tables, names).select("table_name", "next_id").collect())
 
 
-def stored_counters(tables: Tables) -> dict[str, int]:
-    """The next ids that were stored with the tables, by table name."""
-    return dict(tables.state.get(_STATE, {}))
-
-
-def next_id_values(tables: Tables, names: Collection[str] = _ALL) -> dict[str, int]:
-    """The first unused id of each table. The stored counter keeps deleted ids out of use."""
-    stored = stored_counters(tables)
-    return {
-        name: max(value, stored.get(name, value))
-        for name, value in restart_values(tables, names).items()
-    }
-
+def start_counters(tables: Tables, names: Collection[str]) -> dict[str, int]:
+    """The first unused id of some tables. A missing counter starts at its table's end.
 
-def set_counters(draft: Draft, next_ids: Mapping[str, int]) -> None:
-    """Store the next ids of some tables with the version."""
-    draft.state[_STATE] = stored_counters(draft) | dict(next_ids)
+    Call this before deleting rows, so that their ids are never given out again.
+    """
+    if missing := [name for name in names if name not in tables.next_ids]:
+        tables.next_ids.update(restart_values(tables, missing))
+    return {name: tables.next_ids[name] for name in names}

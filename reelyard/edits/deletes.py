@@ -40,7 +40,7 @@ def purge_titles(tables: Mapping[str, DataFrame], edits: DataFrame) -> Edit:
     """Remove the movies and people of each requested external id, with the movies' links.
 
     An id is `blocked` if its movies were rated, discussed or watched, or if its people are credited
-    elsewhere. Every id is judged against the tables as they were. The report has one row per id.
+    elsewhere. Every id is decided against the tables as they were. The report has one row per id.
     """
     requests = edits.where("kind = 'purge_title'")
     wanted = save(requests.select("imdb_id").dropna().distinct())
@@ -113,5 +113,5 @@ def delete_comments(comments: DataFrame, edits: DataFrame) -> Edit:
 
 
 def _unfulfilled(requests: DataFrame, outcomes: DataFrame, key: str, success: str) -> DataFrame:
-    judged = skew_join(requests, outcomes, key, "left").fillna({"outcome": "not_found"})
-    return refusals(judged.where(f"outcome <> '{success}'"), "outcome")
+    decided = skew_join(requests, outcomes, key, "left").fillna({"outcome": "not_found"})
+    return refusals(decided.where(f"outcome <> '{success}'"), "outcome")

@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 
 from reelyard.concurrency import run_together
 from reelyard.edits import deletes, inserts
+from reelyard.edits.removals import comment_removals, title_removals
 from reelyard.edits.replay import COMMIT_ORDER, with_last_status
 from reelyard.edits.result import Edit, refusals
 from reelyard.edits.updates import BAD_STATUS
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import mark_matches, skew_join
-from reelyard.operators.lineage import checkpoint, save
+from reelyard.operators.lineage import checkpoint
 from reelyard.operators.numbering import number_rows
 from reelyard.operators.windows import id_stretch, running
 
-_NO_LONGER_HELD = "held IS NULL OR (NOT held AND change_id > free_at)"
-
 
 def replay_with_rules(
     tables: Mapping[str, DataFrame], edits: DataFrame, next_ids: Mapping[str, int], now: datetime
@@ -35,18 +34,19 @@ def replay_with_rules(
     # From here on `change_id` is a statement's place in the order of execution.
     logged = edits.withColumn("logged_id", F.col("change_id"))
     steps = number_rows(logged, COMMIT_ORDER, "change_id").rows
-    genres, (comments, titles) = run_together(
+    genres, deleted = run_together(
         steps.sparkSession,
         lambda: inserts.insert_genres(tables["genres"], steps, next_ids["genres"]),
-        lambda: _judge_removals(tables, steps),
+        lambda: comment_removals(tables["movie_comments"], steps),
     )
-    history = _judge_title_history(tables, steps, genres.report, titles)
+    freed = title_removals(tables, steps, deleted)
+    history = _title_history(_title_events(tables, steps, genres.report, freed), freed)
     history, used_ids = inserts.with_new_ids(history, next_ids)
 
     failed = union_all(
         [
             genres.refused,
-            refusals(comments.where("outcome <> 'deleted'"), "outcome"),
+            _failed_deletes(tables["movie_comments"], steps, deleted),
             refusals(history.where("outcome NOT IN ('inserted', 'purged')"), "outcome"),
             refusals(steps.where(f"kind = 'set_status' AND {BAD_STATUS}"), "'invalid'"),
         ]
@@ -59,87 +59,25 @@ def replay_with_rules(
     return Edit(
         report=report,
         refused=refusals(report.where("outcome <> 'applied'"), "outcome"),
-        rewritten=_net_tables(tables, steps, comments, history, now),
+        rewritten=_net_tables(tables, steps, deleted, history, now),
         appended=genres.appended,
         next_ids={**next_ids, **used_ids, **genres.next_ids},
     )
 
 
-def _waits(holders: DataFrame, key: str) -> DataFrame:
-    """Per key, whether a holder is never removed, and when the last of them is."""
-    return holders.groupBy(key).agg(
-        F.expr("bool_or(removed_at IS NULL) AS held"), F.expr("max(removed_at) AS free_at")
-    )
-
+def _failed_deletes(comments: DataFrame, steps: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The deletes that came too early, too late or for a comment that never existed."""
+    requests = steps.where("kind = 'delete_comment'")
+    requests = mark_matches(requests, comments.select("comment_id"), "is_stored")
+    timed = skew_join(requests, deleted, "comment_id", "left")
+    reason = "IF(change_id > removed_at OR NOT is_stored, 'not_found', 'blocked')"
+    return refusals(timed.where("NOT change_id <=> removed_at"), reason)
 
-def _first_removals(attempts: DataFrame, holds: DataFrame) -> DataFrame:
-    """When each `node` is `removed_at`: its first attempt after all of its holders are removed.
-
-    A `holder` that is never removed blocks for good. Each pass frees one more layer of nodes, so
-    there are as many passes as the longest chain of removals that wait for each other.
-    """
-    holds = save(skew_join(holds, attempts.select("node").distinct(), "node"), as_table=True).rows
-    removed = attempts.selectExpr("node", "change_id AS removed_at").limit(0)
-    known = 0
-    while True:
-        holders = skew_join(holds, removed.withColumnRenamed("node", "holder"), "holder", "left")
-        freed = save(
-            skew_join(attempts, _waits(holders, "node"), "node", "left")
-            .where(_NO_LONGER_HELD)
-            .groupBy("node")
-            .agg(F.expr("min(change_id) AS removed_at")),
-            as_table=True,
-        )
-        if freed.count == known:
-            return freed.rows
-        removed, known = freed.rows, freed.count
-
-
-def _judge_removals(
-    tables: Mapping[str, DataFrame], steps: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The delete_comment statements with their `outcome`, and when each `imdb_id` is first free."""
-    comments = tables["movie_comments"]
-    requests = steps.where("kind = 'delete_comment'").select("change_id", "kind", "comment_id")
-    requests = checkpoint(mark_matches(requests, comments.select("comment_id"), "is_stored"))
-    deleted = _first_removals(
-        requests.where("is_stored").selectExpr("comment_id AS node", "change_id"),
-        comments.selectExpr("comment_id AS holder", "parent_comment_id AS node"),
-    ).withColumnRenamed("node", "comment_id")
-    outcome = """CASE WHEN change_id = removed_at THEN 'deleted'
-                      WHEN change_id > removed_at OR NOT is_stored THEN 'not_found'
-                      ELSE 'blocked' END"""
-    judged = skew_join(requests, deleted, "comment_id", "left")
-
-    # A movie with activity can go only if all of it is comments, and only after the last of them.
-    activity = union_all(
-        [
-            comments.join(deleted, "comment_id", "left").select("movie_id", "removed_at"),
-            *(tables[name].select("movie_id") for name in ("ratings", "watch_history")),
-        ]
-    )
-    movies = tables["movies"].select("movie_id", "imdb_id")
-    waits = _waits(activity, "movie_id").join(movies, "movie_id")
-    attempts = checkpoint(
-        skew_join(steps.where("kind = 'purge_title'"), waits, "imdb_id", "left")
-        .where(_NO_LONGER_HELD)
-        .selectExpr("imdb_id AS node", "change_id")
-    )
-    credits = skew_join(tables["movie_cast"], movies.toDF("movie_id", "holder"), "movie_id")
-    people = tables["people"].selectExpr("person_id", "imdb_id AS node")
-    holds = skew_join(credits, people, "person_id").where("holder <> node").select("holder", "node")
-    purged = _first_removals(attempts, holds).withColumnRenamed("node", "imdb_id")
-    return judged.withColumn("outcome", F.expr(outcome)), purged
 
-
-def _judge_title_history(
+def _title_events(
     tables: Mapping[str, DataFrame], steps: DataFrame, genres: DataFrame, freed: DataFrame
 ) -> DataFrame:
-    """The add_movie and purge_title statements with their `outcome` and whether an insert `lasts`.
-
-    The purges that are not blocked cut an external id's history into eras, each ending with its
-    purge. An era holds at most one movie: the stored one, or else its first faultless insert.
-    """
+    """The inserts and purges, each with the `fault` that it has whatever the others do."""
     since = genres.selectExpr("genre_id", "coalesce(change_id, 0) AS since")
     adds = (
         skew_join(inserts.movie_requests(steps), since, "genre_id", "left")
@@ -150,7 +88,16 @@ def _judge_title_history(
                           WHEN (change_id >= removed_at) IS NOT TRUE THEN 'blocked' END"""
     purges = skew_join(steps.where("kind = 'purge_title'"), freed, "imdb_id", "left")
     events = union_all([adds, purges.withColumn("fault", F.expr(purge_fault))])
-    events = checkpoint(mark_matches(events, inserts.external_ids(tables).distinct(), "is_stored"))
+    return checkpoint(mark_matches(events, inserts.external_ids(tables).distinct(), "is_stored"))
+
+
+def _title_history(events: DataFrame, freed: DataFrame) -> DataFrame:
+    """The inserts and purges with their `outcome`, and whether an inserted movie `lasts`.
+
+    The purges that are not blocked cut an external id's history into eras, each ending with its
+    purge. An era holds at most one movie: the stored one, which makes the first era `occupied`, or
+    else the era's first faultless insert.
+    """
     sound = running(
         events.where("fault IS NULL"),
         "era_end",
@@ -172,19 +119,20 @@ def _judge_title_history(
                       THEN IF(change_id = first_add AND NOT occupied, 'inserted', 'duplicate')
                       ELSE IF(occupied OR first_add IS NOT NULL, 'purged', 'not_found') END"""
     eras = first_adds.toDF("imdb_id", "era", "first_add")
-    judged = skew_join(sound, eras, ["imdb_id", "era"], "left")
-    judged = judged.withColumn("outcome", F.expr(outcome))
+    decided = skew_join(sound, eras, ["imdb_id", "era"], "left")
+    decided = decided.withColumn("outcome", F.expr(outcome))
     faulty = events.where("fault IS NOT NULL").withColumn("outcome", F.col("fault"))
-    return checkpoint(union_all([judged, faulty]))
+    return checkpoint(union_all([decided, faulty]))
 
 
 def _net_tables(
     tables: Mapping[str, DataFrame],
     steps: DataFrame,
-    comments: DataFrame,
+    deleted: DataFrame,
     history: DataFrame,
     now: datetime,
 ) -> dict[str, DataFrame]:
+    """The stored rows that were never removed, and the inserted ones that were not either."""
     purged = history.where("outcome = 'purged' AND occupied")
     lasting = history.where("outcome = 'inserted' AND lasts")
     added = inserts.linked_rows(lasting, now)
@@ -196,6 +144,5 @@ def _net_tables(
     net["movies"] = with_last_status(
         net["movies"].join(born, "movie_id", "left"), steps.withColumnRenamed("change_id", "step")
     )
-    deleted = comments.where("outcome = 'deleted'")
     net["movie_comments"] = tables["movie_comments"].join(deleted, "comment_id", "left_anti")
     return net

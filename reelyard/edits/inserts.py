@@ -67,17 +67,17 @@ def linked_rows(accepted: DataFrame, now: datetime) -> dict[str, DataFrame]:
 
 
 def with_new_ids(
-    judged: DataFrame, next_ids: Mapping[str, int]
+    decided: DataFrame, next_ids: Mapping[str, int]
 ) -> tuple[DataFrame, dict[str, int]]:
     """The requests, if `inserted` with a `movie_id` and an actor's `person_id`; the next ids."""
-    accepted = judged.where("outcome = 'inserted'")
+    accepted = decided.where("outcome = 'inserted'")
     movies, people = accepted, accepted.where("person_name IS NOT NULL")
     movie_ids, person_ids = run_together(
-        judged.sparkSession,
+        decided.sparkSession,
         lambda: number_rows(movies[["change_id"]], ["change_id"], "movie_id", next_ids["movies"]),
         lambda: number_rows(people[["change_id"]], ["change_id"], "person_id", next_ids["people"]),
     )
-    numbered = judged.join(movie_ids.lookup, "change_id", "left")
+    numbered = decided.join(movie_ids.lookup, "change_id", "left")
     numbered = checkpoint(numbered.join(person_ids.lookup, "change_id", "left"))
     used = {"movies": movie_ids.count, "people": person_ids.count}
     return numbered, {name: next_ids[name] + count for name, count in used.items()}
@@ -91,8 +91,8 @@ def insert_linked_movies(
     A refused request adds nothing to any table. The report has one row per request.
     """
     requests = mark_matches(movie_requests(edits), tables["genres"][["genre_id"]], "genre_exists")
-    judged = _first_claims(requests.withColumn("fault", F.expr(MOVIE_FAULT)), external_ids(tables))
-    numbered, next_ids = with_new_ids(judged, next_ids)
+    decided = _first_claims(requests.withColumn("fault", F.expr(MOVIE_FAULT)), external_ids(tables))
+    numbered, next_ids = with_new_ids(decided, next_ids)
     return Edit(
         report=numbered.selectExpr(
             "change_id",
@@ -102,7 +102,7 @@ def insert_linked_movies(
             "person_id",
             f"IF(outcome = 'inserted', {STATUS_OR_DEFAULT}, NULL) AS status",
         ),
-        refused=refusals(judged.where("outcome <> 'inserted'"), "outcome"),
+        refused=refusals(decided.where("outcome <> 'inserted'"), "outcome"),
         appended=linked_rows(numbered.where("outcome = 'inserted'"), now),
         next_ids=next_ids,
     )
@@ -114,11 +114,11 @@ def insert_genres(genres: DataFrame, edits: DataFrame, next_id: int) -> Edit:
     requests = edits.where("kind = 'add_genre'").selectExpr(
         "change_id", "kind", "tag AS name", f"IF({invalid}, 'invalid', NULL) AS fault"
     )
-    judged = _first_claims(requests, genres.select("name"))
-    added = number_rows(judged.where("outcome = 'inserted'"), ["change_id"], "genre_id", next_id)
+    decided = _first_claims(requests, genres.select("name"))
+    added = number_rows(decided.where("outcome = 'inserted'"), ["change_id"], "genre_id", next_id)
     return Edit(
         report=union_all([genres, added.rows]).select(*GENRES.columns, "change_id"),
-        refused=refusals(judged.where("outcome <> 'inserted'"), "outcome"),
+        refused=refusals(decided.where("outcome <> 'inserted'"), "outcome"),
         appended={"genres": added.rows.select(*GENRES.columns)},
         next_ids={"genres": next_id + added.count},
     )

@@ -35,9 +35,8 @@ def _begin(
     edits, ids = run_together(
         spark,
         lambda: take_unapplied(given["change_log"], draft, kinds),
-        lambda: counters.next_id_values(draft, numbered),
+        lambda: counters.start_counters(draft, numbered),
     )
-    counters.set_counters(draft, ids)
     return draft, edits, ids
 
 
@@ -66,7 +65,7 @@ def transaction_report(spark: SparkSession, source: str) -> DataFrame:
 def check_view_writes(spark: SparkSession, source: str) -> DataFrame:
     """Say which logged writes the view of available movies would accept."""
     tables = open_tables(spark, source)
-    return updates.judge_view_writes(tables["movies"], tables["change_log"])
+    return updates.view_write_outcomes(tables["movies"], tables["change_log"])
 
 
 def insert_linked_movies(
@@ -123,7 +122,7 @@ def replay_movie_changes(
         draft["movies"], edits, replay.LOG_ORDER, ids["movies"], now
     )
     draft.replace("movies", movies)
-    counters.set_counters(draft, {"movies": next_id})
+    draft.next_ids["movies"] = next_id
     return draft.commit()["movies"].select("movie_id", "imdb_id", "title", "status")
 
 

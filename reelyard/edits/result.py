@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from reelyard.concurrency import run_together
-from reelyard.edits.counters import set_counters
 from reelyard.sources.store import Draft
 
 REFUSED = "refused_statements"
@@ -42,4 +41,4 @@ class Edit:
             *(partial(draft.replace, name, rows) for name, rows in self.rewritten.items()),
             *(partial(draft.append, name, rows) for name, rows in appended.items()),
         )
-        set_counters(draft, self.next_ids)
+        draft.next_ids.update(self.next_ids)

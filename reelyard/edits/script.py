@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelyard.concurrency import run_together
 from reelyard.edits import deletes, inserts, updates
-from reelyard.edits.counters import next_id_values
+from reelyard.edits.counters import start_counters
 from reelyard.edits.result import Edit
 from reelyard.edits.statements import EDIT_KINDS, take_unapplied
 from reelyard.operators.frames import union_all
@@ -29,7 +29,7 @@ def apply_edit_script(change_log: DataFrame, draft: Draft, now: datetime) -> Dat
     edits, next_ids = run_together(
         draft.spark,
         lambda: take_unapplied(change_log, draft, EDIT_KINDS),
-        lambda: next_id_values(draft, ["movies", "people", "genres", "movie_comments"]),
+        lambda: start_counters(draft, ["movies", "people", "genres", "movie_comments"]),
     )
     before = {name: draft[name] for name in EDITED}
     (purge, insert, update), delete, add = run_together(

@@ -63,7 +63,7 @@ WITH {COMMITTED}, requests AS (
                 WHEN genre IS NULL THEN 'bad_number'
                 WHEN genre NOT IN (SELECT genre_id FROM genres) THEN 'missing_genre' END AS fault
     FROM edits WHERE kind = 'add_movie'
-), judged AS (
+), decided AS (
     SELECT *, fault IS NULL AND change_id = min(change_id) OVER (PARTITION BY fault, imdb_id)
               AND NOT EXISTS (FROM movies WHERE imdb_id = r.imdb_id)
               AND NOT EXISTS (FROM people WHERE imdb_id = r.imdb_id) AS ok
@@ -75,7 +75,7 @@ SELECT change_id, coalesce(fault, if(ok, 'inserted', 'duplicate')) AS outcome,
        if(ok AND person_name IS NOT NULL, (SELECT coalesce(max(person_id), 0) FROM people)
               + count(person_name) FILTER (ok) OVER so_far, NULL) AS person_id,
        if(ok, coalesce(status, 'available'), NULL) AS status
-FROM judged WINDOW so_far AS (ORDER BY change_id)
+FROM decided WINDOW so_far AS (ORDER BY change_id)
 """
 
 INSERT_GENRES_SQL = f"""
@@ -111,7 +111,7 @@ FROM batch
 """
 
 PURGE_TITLES_SQL = f"""
-WITH {COMMITTED}, judged AS (
+WITH {COMMITTED}, decided AS (
     SELECT imdb_id,
            (SELECT count(*) FROM movies WHERE imdb_id = e.imdb_id) AS n_movies,
            (SELECT count(*) FROM people WHERE imdb_id = e.imdb_id) AS n_people,
@@ -131,7 +131,7 @@ SELECT imdb_id,
             ELSE 'purged' END AS outcome,
        if(used, 0, n_movies) AS movies_deleted, if(used, 0, n_links) AS genre_links_deleted,
        if(used, 0, n_credits) AS cast_links_deleted, if(used, 0, n_people) AS people_deleted
-FROM judged
+FROM decided
 """
 
 

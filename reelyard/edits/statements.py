@@ -43,7 +43,7 @@ def committed_edits(change_log: DataFrame) -> DataFrame:
         stretch=stretch,
     ).where("kind = 'rollback_to'")
     timeline = union_all([statements.where(f"kind IN {EDIT_KINDS}"), rollbacks])
-    judged = running(
+    decided = running(
         skew_join(timeline, transactions.lookup, "txn_id").where("change_id < commit_id"),
         "undone_from",
         "min",
@@ -53,7 +53,7 @@ def committed_edits(change_log: DataFrame) -> DataFrame:
         stretch=stretch,
         backwards=True,
     )
-    lasting = judged.where("kind <> 'rollback_to' AND (undone_from < change_id) IS NOT TRUE")
+    lasting = decided.where("kind <> 'rollback_to' AND (undone_from < change_id) IS NOT TRUE")
     return lasting.select("change_id", "txn_id", "kind", "commit_id", *_VALUES)
 
 

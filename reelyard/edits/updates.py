@@ -33,8 +33,8 @@ def set_statuses(movies: DataFrame, edits: DataFrame) -> Edit:
     )
 
 
-def judge_view_writes(movies: DataFrame, statements: DataFrame) -> DataFrame:
-    """Judge each insert and status update by itself as a write through `v_available_movies`.
+def view_write_outcomes(movies: DataFrame, statements: DataFrame) -> DataFrame:
+    """Test each insert and status update by itself as a write through `v_available_movies`.
 
     An update reaches only the movies in the view. A write is `rejected` if its rows would not be
     in the view afterwards.

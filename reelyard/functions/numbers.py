@@ -20,9 +20,9 @@ def parse_int(text: str) -> Column:
 
 def exact_ratio(numerator: str, denominator: str) -> Column:
     """A quotient to 24 decimals: enough to order any two with denominators below 10^12."""
-    return F.expr(f"CAST({numerator} AS DECIMAL(38, 24)) / nullif({denominator}, 0)")
+    return F.expr(f"CAST({numerator} AS DECIMAL(38, 24)) / {denominator}")
 
 
 def two_decimal_mean(total: str, count: str) -> Column:
     """`total / count` to two decimals, halves away from zero; null if `count` is 0."""
-    return F.round(exact_ratio(total, count), 2).cast("double")
+    return F.expr(f"double(round(CAST({total} AS DECIMAL(38, 18)) / nullif({count}, 0), 2))")

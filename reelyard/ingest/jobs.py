@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.edits.counters import next_id_values
+from reelyard.edits.counters import start_counters
 from reelyard.functions.times import DEFAULT_NOW
 from reelyard.ingest import credits, titles
 from reelyard.ingest.titles import MAX_MOVIES, MIN_VOTES
@@ -41,10 +41,8 @@ def ingest_movies(
 ) -> DataFrame:
     """Choose the most-voted feature films of the feeds, numbered by rank, as `ranked_movies`."""
     kept = titles.kept_titles(open_feeds(spark, source), min_votes, max_movies)
-    draft = Store(spark, target).draft()
     columns = ("movie_id", "imdb_id", "title", "release_year", "runtime_min", "votes")
-    draft.replace("ranked_movies", kept.rows.select(*columns))
-    return draft.commit()["ranked_movies"]
+    return Store(spark, target).put("ranked_movies", kept.rows.select(*columns))
 
 
 def ingest_movie_genres(
@@ -74,9 +72,7 @@ def ingest_people(
     """Clean, number and store the `people` credited on the kept movies."""
     feeds = open_feeds(spark, source)
     credited = credits.distinct_credits(feeds, titles.kept_titles(feeds, min_votes, max_movies))
-    draft = Store(spark, target).draft()
-    draft.replace("people", credits.credited_people(feeds, credited))
-    return draft.commit()["people"]
+    return Store(spark, target).put("people", credits.credited_people(feeds, credited))
 
 
 def ingest_movie_cast(
@@ -89,9 +85,7 @@ def ingest_movie_cast(
     """Turn the raw credits into distinct `movie_cast` links between the new ids."""
     feeds = open_feeds(spark, source)
     _, cast = credits.people_tables(feeds, titles.kept_titles(feeds, min_votes, max_movies))
-    draft = Store(spark, target).draft()
-    draft.replace("movie_cast", cast)
-    return draft.commit()["movie_cast"]
+    return Store(spark, target).put("movie_cast", cast)
 
 
 def ingest_drop_reasons(
@@ -112,7 +106,7 @@ def refresh_movies_from_feeds(
     """Merge a newer download into the stored movies, keeping their ids, and say what changed."""
     kept = titles.kept_titles(open_feeds(spark, source), min_votes, max_movies)
     draft = Store(spark, target).draft(seed=open_tables(spark, source))
-    next_id = next_id_values(draft, ["movies"])["movies"]
+    next_id = start_counters(draft, ["movies"])["movies"]
     merged = checkpoint(titles.merge_titles(draft["movies"], kept, next_id, now))
     draft.replace("movies", merged)
     draft.commit()

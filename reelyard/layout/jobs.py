@@ -64,6 +64,5 @@ def profile_value_scatter(
 
 def column_statistics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Gather and store statistics for every column of the ten tables."""
-    draft = Store(spark, target).draft()
-    draft.replace("column_statistics", profiles.column_statistics(open_tables(spark, source)))
-    return draft.commit()["column_statistics"]
+    statistics = profiles.column_statistics(open_tables(spark, source))
+    return Store(spark, target).put("column_statistics", statistics)

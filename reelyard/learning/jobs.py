@@ -73,7 +73,5 @@ def taste_segments(
     tables = open_tables(spark, source)
     axes = segments.genre_ids(tables["genres"])
     assigned = segments.assign_segments(save(segments.genre_profiles(tables, axes)), count, seed)
-    draft = Store(spark, target).draft()
-    draft.replace("taste_segments", segments.describe_segments(assigned, axes))
-    draft.commit()
+    Store(spark, target).put("taste_segments", segments.describe_segments(assigned, axes))
     return assigned.select("user_id", "top_genre_id", "segment_no")

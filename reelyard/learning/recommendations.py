@@ -53,7 +53,7 @@ class Recommender:
 
     seen: DataFrame
     members: DataFrame
-    lists: DataFrame
+    lists: Saved
 
     @classmethod
     def fit(cls, seen: DataFrame, movies: DataFrame) -> "Recommender":
@@ -65,10 +65,10 @@ class Recommender:
 
     def recommend(self, keep: int) -> DataFrame:
         """Each user's `keep` strongest unseen movies, with `rank_no` and `strength`."""
-        lengths = self.lists.groupBy("community").agg(F.expr("count(*) AS length"))
+        lengths = self.lists.lookup.where("place = 1").select("community", "length")
         enough = f"watched + {keep} <= length"
         to_read = F.expr(f"explode(IF({enough}, array(community), array(community, {_EVERYONE})))")
-        readers = self.members.join(save(lengths).lookup, "community", "left")
+        readers = self.members.join(lengths, "community", "left")
         return self._best_unseen(readers.withColumn("community", to_read), keep)
 
     def most_watched(self, keep: int) -> DataFrame:
@@ -78,7 +78,7 @@ class Recommender:
     def _best_unseen(self, readers: DataFrame, keep: int) -> DataFrame:
         readers = readers.selectExpr("user_id", "community", f"watched + {keep} AS depth")
         candidates = (
-            union_all([heads_of_lists(readers, self.lists, "community"), self.seen])
+            union_all([heads_of_lists(readers, self.lists.lookup, "community"), self.seen])
             .groupBy("user_id", "movie_id")
             .agg(F.expr("max(strength) AS strength"), F.expr("bool_or(strength IS NULL) AS seen"))
             .where("NOT seen")
@@ -129,7 +129,7 @@ def _regrouped(seen: DataFrame, members: Saved) -> Saved:
     )
 
 
-def _ranked_lists(seen: DataFrame, members: Saved, available: DataFrame) -> DataFrame:
+def _ranked_lists(seen: DataFrame, members: Saved, available: DataFrame) -> Saved:
     """The available movies of each community, and of everyone, by `place` from the strongest."""
     local = skew_join(seen, members.lookup, "user_id").groupBy("movie_id", "community").count()
     prior = f"count(*) * {AVERAGE_MEMBERS} / {max(members.count, 1)} AS prior"
@@ -138,7 +138,6 @@ def _ranked_lists(seen: DataFrame, members: Saved, available: DataFrame) -> Data
         [local.join(overall, "movie_id"), overall.withColumn("community", F.lit(_EVERYONE))]
     ).selectExpr("community", "movie_id", "coalesce(count, 0) + prior AS strength")
     ordered = number_rows(entries, ["community", F.desc("strength"), "movie_id"], "number").rows
-    firsts = save(ordered.groupBy("community").agg(F.expr("min(number) AS first")))
-    return ordered.join(firsts.lookup, "community").selectExpr(
-        "community", "movie_id", "strength", "number - first + 1 AS place"
-    )
+    extents = ordered.groupBy("community").agg(F.min("number"), F.count("*"))
+    placed = skew_join(ordered, extents.toDF("community", "first", "length"), "community")
+    return save(placed.withColumn("place", F.expr("number - first + 1")).drop("number", "first"))

@@ -43,7 +43,8 @@ def _count_shared(
     """
     crowded = save(members.groupBy("group").count().where(f"count > {crowd}"))
     if not crowded.count:
-        return _meetings(sided, distinct_pair).where(f"shared >= {at_least}")
+        untiled = sided.withColumn("tiles", F.lit(1))
+        return _meetings(untiled, distinct_pair).where(f"shared >= {at_least}")
 
     in_crowds = checkpoint(skew_join(sided, crowded.lookup, "group"))
     aside = top_per_group(in_crowds, ["side", "item"], [F.desc("count"), "group"], at_least - 1)
@@ -55,20 +56,18 @@ def _count_shared(
 
 
 def _meetings(sided: DataFrame, distinct_pair: str) -> DataFrame:
-    """Count the groups in which two items meet. A group with `tiles` is cut into a square grid."""
-    keys = ["group", "tile_a", "tile_b"] if "tiles" in sided.columns else ["group"]
+    """Count the groups in which two items meet. A group is a grid of `tiles` by `tiles`."""
+    keys = ["group", "tile_a", "tile_b"]
 
     def side(own: str, other: str) -> DataFrame:
-        rows = sided.where(f"side = '{own}'")
-        if "tiles" in sided.columns:
-            rows = rows.selectExpr(
-                "*",
-                f"pmod(xxhash64(item), tiles) AS tile_{own}",
-                f"explode(sequence(0, tiles - 1)) AS tile_{other}",
-            )
-        # A fixed number of tasks: judged by their small input, Spark would merge them.
-        tasks = shuffle_partitions(rows.sparkSession)
-        return rows.selectExpr(*keys, f"item AS item_{own}").repartition(tasks, *keys)
+        rows = sided.where(f"side = '{own}'").selectExpr(
+            "group",
+            f"item AS item_{own}",
+            f"pmod(xxhash64(item), tiles) AS tile_{own}",
+            f"explode(sequence(0L, tiles - 1)) AS tile_{other}",
+        )
+        # A fixed number of tasks: going by their small input, Spark would merge them.
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
     met = side("a", "b").join(side("b", "a"), keys).where(distinct_pair)
     return met.groupBy("item_a", "item_b").agg(F.expr("count(*) AS shared"))

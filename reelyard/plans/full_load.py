@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from reelyard.concurrency import map_together, run_together
-from reelyard.edits.counters import restart_point, set_counters
 from reelyard.ingest.credits import people_tables
 from reelyard.ingest.titles import genre_tables
 from reelyard.operators.frames import small_frame
@@ -14,7 +13,7 @@ from reelyard.operators.lineage import Saved, save
 from reelyard.plans.loading import start_afresh
 from reelyard.quality.report import IntegrityError, broken_rules, rows_breaking
 from reelyard.quality.rules import rule_names
-from reelyard.schema import NUMBERED_TABLES, TABLES
+from reelyard.schema import TABLES
 from reelyard.sources.feeds import Feeds
 from reelyard.sources.store import Store
 from reelyard.synthetic.generator import Generator
@@ -69,7 +68,7 @@ def load_if_sound(store: Store, built: dict[str, DataFrame], strict: bool) -> Da
 
     def saved(name: str) -> Saved:
         table = TABLES[name]
-        counter = {"next_id": restart_point(table)} if table.sequence else {}
+        counter = {"next_id": table.next_id} if table.sequence else {}
         return save(built[name].select(*table.columns), **counter)
 
     def bad_rows(name: str) -> int:
@@ -83,7 +82,6 @@ def load_if_sound(store: Store, built: dict[str, DataFrame], strict: bool) -> Da
         draft = store.draft()
         start_afresh(draft)
         draft.replace_all(tables)
-        set_counters(draft, {t.name: kept[t.name].metrics["next_id"] for t in NUMBERED_TABLES})
         draft.commit()
     elif strict:
         raise IntegrityError(broken)

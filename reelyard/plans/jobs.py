@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.catalogue.views import movie_overview
-from reelyard.edits.counters import next_id_values
+from reelyard.edits.counters import start_counters
 from reelyard.edits.enforced import replay_with_rules
 from reelyard.edits.statements import EDIT_KINDS, take_unapplied
 from reelyard.functions.times import DEFAULT_NOW
@@ -78,7 +78,7 @@ def replay_change_log(
     if not loading.is_loaded(draft):
         loading.load_screened(draft, given)
     edits = take_unapplied(given["change_log"], draft, EDIT_KINDS)
-    next_ids = next_id_values(draft, ["genres", "people", "movies", "movie_comments"])
+    next_ids = start_counters(draft, ["genres", "people", "movies", "movie_comments"])
     replayed = replay_with_rules(draft, edits, next_ids, now)
     replayed.write_to(draft)
     draft.commit()

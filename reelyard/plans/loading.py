@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.concurrency import map_together
-from reelyard.edits.counters import restart_values, set_counters
 from reelyard.edits.result import REFUSED
 from reelyard.edits.statements import forget_applied
 from reelyard.operators.frames import empty_frame, small_frame, union_all
 from reelyard.quality.screening import VERDICTS, screen
-from reelyard.schema import NUMBERED_TABLES, TABLES
-from reelyard.sources import files
+from reelyard.schema import TABLES
 from reelyard.sources.store import Draft, Tables
 
 _DICTIONARY = (
@@ -38,14 +36,12 @@ def require_declared_columns(given: Tables) -> None:
     """
 
     def check(name: str) -> None:
-        folders = [f for f in given.locations[name].folders if files.exists(given.spark, f)]
-        if folders:
-            found = dict(given.spark.read.parquet(*folders).dtypes)
-            declared = {each.name: each.type.simpleString() for each in TABLES[name].fields}
-            if found != declared:
-                raise ValueError(f"{name} has the columns {found} in place of {declared}")
+        found = dict(given.spark.read.parquet(*given.locations[name].folders).dtypes)
+        declared = {each.name: each.type.simpleString() for each in TABLES[name].fields}
+        if found != declared:
+            raise ValueError(f"{name} has the columns {found} in place of {declared}")
 
-    map_together(given.spark, check, (name for name in TABLES if name in given))
+    map_together(given.spark, check, filter(given.has_files, TABLES))
 
 
 def start_afresh(draft: Draft) -> None:
@@ -53,7 +49,7 @@ def start_afresh(draft: Draft) -> None:
     for name in (REFUSED, *map(quarantine_of, TABLES), *reversed(TABLES)):
         draft.drop(name)
     forget_applied(draft)
-    set_counters(draft, {table.name: 1 for table in NUMBERED_TABLES})
+    draft.next_ids.clear()
 
 
 def create_tables(draft: Draft) -> None:
@@ -84,7 +80,6 @@ def load_screened(draft: Draft, given: Mapping[str, DataFrame]) -> None:
     start_afresh(draft)
     map_together(draft.spark, load, (n for n, table in TABLES.items() if not table.foreign_keys))
     map_together(draft.spark, load, (n for n, table in TABLES.items() if table.foreign_keys))
-    set_counters(draft, restart_values(draft))
 
 
 def load_report(given: Mapping[str, DataFrame], stored: Tables) -> DataFrame:

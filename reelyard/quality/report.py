@@ -54,7 +54,7 @@ def integrity_report(
 
 
 def _row_rule_counts(table: Table, rows: DataFrame) -> DataFrame:
-    """A row for every rule of the table; those that need other rows to judge start at 0."""
+    """A row for every rule of the table; those that need other rows start at 0."""
     counted = {rule: f"count_if({broken})" for rule, broken in rules.row_rules(table).items()}
     entries = ", ".join(f"'{rule}', {counted.get(rule, '0L')}" for rule in rules.rule_names(table))
     return rows.selectExpr("count(*) AS rows_checked", f"map({entries}) AS counts").selectExpr(

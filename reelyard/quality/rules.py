@@ -1,4 +1,4 @@
-"""The rules that can be judged from a row alone, as SQL conditions that are true when broken."""
+"""The rules that can be decided from a row alone, as SQL conditions that are true when broken."""
 
 from reelyard.schema import TEXT, Field, Table
 

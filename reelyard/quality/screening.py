@@ -32,26 +32,26 @@ def screen(table: Table, rows: DataFrame, loaded: Mapping[str, DataFrame]) -> Sc
     """
     invalid = " OR ".join([*rules.row_rules(table).values(), rules.incomplete_key(table)])
     checked = rows.withColumn("verdict", F.expr(f"IF({invalid}, 'invalid', NULL)"))
-    judged = _reject_repeated_keys(table, checked)
+    decided = _reject_repeated_keys(table, checked)
     for column in table.unique.values():
-        judged = _reject_losers(judged, checked, [column], "min", table.id_column)
+        decided = _reject_losers(decided, checked, [column], "min", table.id_column)
     columns = [*table.columns, "verdict", "copies"]
     for key in table.foreign_keys:
         if key.parent != table.name:
-            judged = mark_dangling(judged, key, parent_ids(loaded, key))
-            judged = _reject(judged, "orphan", key.rule)
-    judged = checkpoint(judged.select(*columns))
+            decided = mark_dangling(decided, key, parent_ids(loaded, key))
+            decided = _reject(decided, "orphan", key.rule)
+    decided = checkpoint(decided.select(*columns))
     for key in table.foreign_keys:
         if key.parent == table.name:
-            judged = checkpoint(_reject_rootless(table, judged, key).select(*columns))
+            decided = checkpoint(_reject_rootless(table, decided, key).select(*columns))
 
-    rejected = judged.where("verdict IS NOT NULL OR copies > 1").selectExpr(
+    rejected = decided.where("verdict IS NOT NULL OR copies > 1").selectExpr(
         *table.columns,
         """stack(2, verdict, IF(verdict = 'invalid', copies, 1L),
                     'duplicate', IF(verdict = 'invalid', 0L, copies - 1)) AS (reason, n)""",
     )
     return Screened(
-        judged.where("verdict IS NULL").select(*table.columns),
+        decided.where("verdict IS NULL").select(*table.columns),
         rejected.where("reason IS NOT NULL AND n > 0").toDF(*table.columns, "verdict", "copies"),
     )
 
@@ -99,10 +99,10 @@ def _reject_losers(
     return _reject(contested, "duplicate", f"{standing} <> winner").drop("winner", "rivals")
 
 
-def _reject_rootless(table: Table, judged: DataFrame, key: ForeignKey) -> DataFrame:
+def _reject_rootless(table: Table, decided: DataFrame, key: ForeignKey) -> DataFrame:
     """In a table that points to itself, a row needs an accepted chain up to a top-level row."""
-    links = judged.where("verdict IS NULL").selectExpr(
+    links = decided.where("verdict IS NULL").selectExpr(
         f"{table.id_column} AS node", f"{key.column} AS parent"
     )
     rootless = trace_roots(links).where("state <> 'rooted'").select("node").toDF(table.id_column)
-    return _reject(mark_matches(judged, rootless, "rootless"), "orphan", "rootless")
+    return _reject(mark_matches(decided, rootless, "rootless"), "orphan", "rootless")

@@ -80,6 +80,11 @@ class Table:
         (column,) = self.key
         return column
 
+    @property
+    def next_id(self) -> str:
+        """The SQL aggregate for the id after the highest, which is 1 without rows."""
+        return f"coalesce(max({self.id_column}), 0) + 1"
+
     @property
     def struct(self) -> StructType:
         """The Spark schema, with each column's declaration in its metadata."""

@@ -1,4 +1,8 @@
-"""Bulk reads and writes of a relational database over JDBC."""
+"""Bulk reads and writes of a relational database over JDBC.
+
+JDBC passes timestamps through the Java process's own time zone. Run Spark's processes in UTC
+(`-Duser.timezone=UTC`) so that the database holds the same wall-clock times as the tables.
+"""
 
 import logging
 from collections.abc import Mapping

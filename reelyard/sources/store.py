@@ -70,6 +70,8 @@ class Tables(Mapping[str, DataFrame]):
         self._frames: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"There is no table {name!r}, only {sorted(self)}")
         return self._read(name, self.locations[name].folders)
 
     def __contains__(self, name: object) -> bool:
@@ -81,6 +83,16 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.locations)
 
+    @property
+    def next_ids(self) -> dict[str, int]:
+        """The id counter of each numbered table that was written. Writes only ever raise it."""
+        return self.state.setdefault("next_ids", {})
+
+    def has_files(self, name: str) -> bool:
+        """Whether a table is really there. A plain folder need not hold all that it could."""
+        location = self.locations.get(name)
+        return bool(location) and all(files.exists(self.spark, each) for each in location.folders)
+
     def section_names(self, name: str) -> set[str]:
         """The sections in which a table has rows; none if the table does not exist."""
         folders = self.locations[name].folders if name in self else ()
@@ -135,12 +147,19 @@ class Store:
         """
         draft = Draft(self, self.latest())
         if seed is not None:
-            for name in TABLES.keys() & seed.keys():
-                draft.locations.setdefault(name, seed.locations[name])
+            for name in TABLES:
+                if name not in draft and seed.has_files(name):
+                    draft.locations[name] = seed.locations[name]
             if draft.version == 1:
                 draft.state = copy.deepcopy(seed.state)
         return draft
 
+    def put(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table in a version of its own, and return the stored rows."""
+        draft = self.draft()
+        draft.replace(name, rows)
+        return draft.commit()[name]
+
     def new_folder(self, name: str) -> str:
         """The path of a folder for `name` that no version uses."""
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
@@ -257,17 +276,22 @@ class Draft(Tables):
         declared = TABLES.get(name)
         schema = declared.struct if declared else rows.schema
         rows = _conformed(rows, schema) if declared else rows
+        wanted = ["count(*) AS rows"]
+        if declared and declared.sequence:
+            wanted.append(f"{declared.next_id} AS next_id")
         folder, tally = self.store.new_folder(name), Observation()
         if section is None:
-            rows.observe(tally, F.count("*").alias("rows")).write.parquet(folder)
+            rows.observe(tally, *map(F.expr, wanted)).write.parquet(folder)
             written = [folder]
         else:
             grouped = rows.withColumn(_SECTION, section).hint("rebalance", _SECTION)
-            counted = grouped.observe(tally, F.count("*").alias("rows"))
-            counted.write.partitionBy(_SECTION).parquet(folder)
+            grouped.observe(tally, *map(F.expr, wanted)).write.partitionBy(_SECTION).parquet(folder)
             written = files.matching(self.spark, f"{folder}/{_SECTION}=*")
         self.attach(name, schema, *kept, *written, **layout)
-        count = tally.get["rows"]
+
+        count, next_id = tally.get["rows"], tally.get.get("next_id")
+        if next_id is not None:
+            self.next_ids[name] = max(next_id, self.next_ids.get(name, next_id))
         self.written[name] = self.written.get(name, 0) + count
         log.info("Wrote %d rows of %s", count, name)
         return count

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelyard.schema import RAW_INPUTS, TABLES
 from reelyard.sources import files
 
+# A long backlog is worked off in batches of this size, so that a stop loses little.
+BYTES_PER_BATCH = 256 * 2**30
+
 
 def read_stream(
     spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
@@ -15,5 +18,7 @@ def read_stream(
     reader = spark.readStream.schema(TABLES[name].struct if name in TABLES else RAW_INPUTS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # Spark takes a plain path for a folder, whereas a pattern may match a file too.
     return reader.parquet(f"{source}/{{{name}.parquet}}")

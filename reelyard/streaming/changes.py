@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from reelyard.concurrency import run_together
-from reelyard.edits.counters import next_id_values, set_counters
+from reelyard.edits.counters import start_counters
 from reelyard.edits.replay import COMMIT_ORDER, replay_movies
 from reelyard.edits.statements import MOVIE_KINDS, take_unapplied
 from reelyard.operators.frames import union_all
@@ -59,7 +59,7 @@ def apply_statements(draft: Draft, batch: DataFrame, now: datetime) -> None:
 
 def _apply_committed(draft: Draft, statements: DataFrame, now: datetime) -> None:
     edits = take_unapplied(statements, draft, MOVIE_KINDS)
-    next_id = next_id_values(draft, ["movies"])["movies"]
+    next_id = start_counters(draft, ["movies"])["movies"]
     movies, next_id = replay_movies(draft["movies"], edits, COMMIT_ORDER, next_id, now)
     draft.replace("movies", movies)
-    set_counters(draft, {"movies": next_id})
+    draft.next_ids["movies"] = next_id

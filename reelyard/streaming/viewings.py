@@ -38,12 +38,12 @@ def _load_batch(draft: Draft, batch: DataFrame, known: Mapping[str, DataFrame])
     outcome = """CASE WHEN seconds_watched < 0 THEN 'negative_seconds'
                       WHEN NOT has_user THEN 'unknown_user'
                       WHEN NOT has_movie THEN 'unknown_movie' ELSE 'loaded' END"""
-    judged = checkpoint(new.selectExpr(*batch.columns, f"{outcome} AS outcome"))
+    decided = checkpoint(new.selectExpr(*batch.columns, f"{outcome} AS outcome"))
     period = by_period(draft, "watched_at")
     run_together(
         draft.spark,
-        lambda: draft.append(LOADED, judged.where("outcome = 'loaded'"), period),
-        lambda: draft.append(QUARANTINED, judged.where("outcome <> 'loaded'"), period),
+        lambda: draft.append(LOADED, decided.where("outcome = 'loaded'"), period),
+        lambda: draft.append(QUARANTINED, decided.where("outcome <> 'loaded'"), period),
     )
 
 

@@ -17,12 +17,6 @@ def _size(given: Tables, name: str, rows: int | None) -> int:
     return given[name].count() if rows is None else rows
 
 
-def _stored(target: str | None, name: str, rows: DataFrame) -> DataFrame:
-    draft = Store(rows.sparkSession, target).draft()
-    draft.replace(name, rows)
-    return draft.commit()[name]
-
-
 def generate_movie_attributes(
     spark: SparkSession, source: str, seed: int = DEFAULT_SEED, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
@@ -41,7 +35,7 @@ def generate_users(
 ) -> DataFrame:
     """Make accounts with invented, unique logins."""
     count = _size(open_tables(spark, source), "users", rows)
-    return _stored(target, "users", Generator(spark, seed, now).users(count))
+    return Store(spark, target).put("users", Generator(spark, seed, now).users(count))
 
 
 def generate_friendships(
@@ -56,7 +50,7 @@ def generate_friendships(
     given, make = open_tables(spark, source), Generator(spark, seed, now)
     users = make.population(given["users"].select("user_id"))
     friendships = make.friendships(users, _size(given, "friendships", rows))
-    return _stored(target, "friendships", friendships)
+    return Store(spark, target).put("friendships", friendships)
 
 
 def generate_comments(
@@ -71,7 +65,7 @@ def generate_comments(
     given, make = open_tables(spark, source), Generator(spark, seed, now)
     users, movies = make.populations(given["users"][["user_id"]], given["movies"][["movie_id"]])
     comments = make.comments(users, movies, _size(given, "movie_comments", rows))
-    return _stored(target, "movie_comments", comments)
+    return Store(spark, target).put("movie_comments", comments)
 
 
 def generate_ratings(
@@ -85,7 +79,8 @@ def generate_ratings(
     """Make scores, at most one per existing user and movie."""
     given, make = open_tables(spark, source), Generator(spark, seed, now)
     users, movies = make.populations(given["users"][["user_id"]], given["movies"][["movie_id"]])
-    return _stored(target, "ratings", make.ratings(users, movies, _size(given, "ratings", rows)))
+    ratings = make.ratings(users, movies, _size(given, "ratings", rows))
+    return Store(spark, target).put("ratings", ratings)
 
 
 def generate_watch_history(
@@ -101,4 +96,4 @@ def generate_watch_history(
     timed = given["movies"].where("runtime_min > 0").select("movie_id", "runtime_min")
     users, movies = make.populations(given["users"].select("user_id"), timed)
     viewings = make.watch_history(users, movies, _size(given, "watch_history", rows))
-    return _stored(target, "watch_history", viewings)
+    return Store(spark, target).put("watch_history", viewings)

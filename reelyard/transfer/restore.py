@@ -5,7 +5,6 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.edits.counters import set_counters
 from reelyard.functions.evaluation import evaluated_once
 from reelyard.functions.literals import from_literal, literal_pattern
 from reelyard.operators.frames import union_all
@@ -30,13 +29,14 @@ class DumpError(ValueError):
 def restore_tables(draft: Draft, path: str) -> dict[str, int]:
     """Replace the ten tables and the id counters with the dump's, and return the row counts."""
     statements = _whole_statements(draft.spark, path)
-    set_counters(draft, _read_restarts(statements.where("table_name IS NULL")))
+    next_ids = _read_restarts(statements.where("table_name IS NULL"))
     written = draft.replace_all({name: _typed_rows(t, statements) for name, t in TABLES.items()})
     manifest = f"{path}/{text.MANIFEST}"
     if files.exists(draft.spark, manifest):
         expected = json.loads(files.read_text(draft.spark, manifest))["rows"]
         if written != expected:
             raise DumpError(f"The manifest lists the rows {expected}, but the files hold {written}")
+    draft.next_ids.update(next_ids)
     return written
 
 

@@ -6,7 +6,6 @@ import pytest
 
 from reelyard import Store, open_tables
 from reelyard.edits import jobs, sql, statements
-from reelyard.edits.counters import stored_counters
 from reelyard.edits.defaults import with_defaults
 from reelyard.edits.script import EDITED
 from reelyard.schema import TABLES
@@ -72,7 +71,7 @@ def test_a_stop_loses_nothing_and_later_runs_apply_only_new_commits(
     assert bag(stored["movies"][["movie_id", "quality", "status"]]) == bag([(10, "HD", "archived")])
     assert bag(stored["movie_cast"]) == bag([(10, 1, "actor")])
     assert bag(stored["genres"]) == bag([(2, "Heist"), (3, "Late")])
-    assert stored_counters(stored)["movies"] == 11
+    assert stored.next_ids["movies"] == 11
 
 
 def test_merging_scores_twice_is_harmless(spark, tmp_path, target):

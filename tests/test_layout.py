@@ -60,7 +60,8 @@ def test_hot_keys_stay_outside_the_buckets_and_later_rows_are_not_missed(spark,
     draft = Store(spark, target).draft()
     _, overflow = draft.locations["watch_history"].folders
     viewings = Counter(row["user_id"] for row in messy_tables()["watch_history"])
-    above_a_bucket = {user: n for user, n in viewings.items() if n > viewings.total() // 8}
+    average = viewings.total() / draft.locations["watch_history"].buckets
+    above_a_bucket = {user: n for user, n in viewings.items() if n > average}
     assert 1 in above_a_bucket
     assert Counter(pq.read_table(local_path(overflow))["user_id"].to_pylist()) == above_a_bucket
 

@@ -8,7 +8,6 @@ import pytest
 
 from reelyard import Store, open_tables
 from reelyard.catalogue.sql import MOVIE_OVERVIEW_SQL
-from reelyard.edits.counters import stored_counters
 from reelyard.plans import jobs, rebuild
 from reelyard.plans.loading import quarantine_of
 from reelyard.quality.report import IntegrityError, require_integrity, rows_breaking
@@ -54,7 +53,7 @@ def test_every_row_is_loaded_or_quarantined(reloaded, clean_rows):
             for *row, _, copies in reloaded[quarantine_of(name)].collect():
                 rejected[tuple(row)] += copies
             assert bag(clean_rows[name]) + rejected == bag(given)
-    assert stored_counters(reloaded)["genres"] == 5
+    assert reloaded.next_ids["genres"] == 5
 
 
 def test_a_row_that_breaks_several_rules_counts_once(spark, tmp_path):
@@ -71,7 +70,7 @@ def test_creating_the_schema_empties_a_loaded_store(spark, messy, reloaded, targ
     dictionary = jobs.create_schema(spark, messy, target).collect()
     stored = open_tables(spark, target)
     assert all(stored[name].isEmpty() and stored.locations[name].description for name in TABLES)
-    assert set(stored_counters(stored).values()) == {1}
+    assert set(stored.next_ids.values()) == {1}
     assert len(dictionary) == 45 and all(column.description for column in dictionary)
     assert sum(column.max_size is not None for column in dictionary) == 19
     assert sum(column.is_required for column in dictionary) == 19 + 15
@@ -110,7 +109,7 @@ def test_a_full_load_replaces_all_tables_unless_a_row_is_bad(spark, tmp_path, ta
     assert bag(refused) == bag([("movies", 4, 1, 2, 1)])
     stored = open_tables(spark, target)
     assert bag(stored["movies"].select("movie_id", "title")) == bag([(1, "Two"), (2, "One")])
-    assert stored_counters(stored)["watch_history"] == 41
+    assert stored.next_ids["watch_history"] == 41
 
 
 def test_a_stopped_rebuild_resumes_at_its_unfinished_stage(

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from reelyard import Store, open_tables
-from reelyard.edits.counters import restart_values, stored_counters
+from reelyard.edits.counters import restart_values
 from reelyard.schema import TABLES
 from reelyard.sources.database import SETTINGS_PREFIX, Database
 from reelyard.transfer import jobs
@@ -39,7 +39,7 @@ def test_all_tables_survive_a_dump_that_is_read_in_many_pieces(spark, messy, tmp
     restored, given = open_tables(spark, target), messy_tables()
     for name in TABLES:
         assert bag(restored[name]) == bag(map(_to_the_second, given[name]))
-    assert stored_counters(restored) == restart_values(open_tables(spark, messy))
+    assert restored.next_ids == restart_values(open_tables(spark, messy))
 
 
 def test_blocks_commits_and_a_lost_part(spark, tmp_path, target):
