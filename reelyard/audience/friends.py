@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.facts import LIKING_SCORE, current_scores, friend_pairs, is_available, unordered_pairs
+from reelyard.facts import AVAILABLE, LIKING_SCORE, current_scores, friend_pairs, unordered_pairs
 from reelyard.operators.frames import small_frame, union_all
 from reelyard.operators.graphs import both_ways, connected_components, hop_distances
 from reelyard.operators.joins import attach_summaries, skew_join
@@ -56,7 +56,7 @@ def movie_picks(
     friends = both_ways(friend_pairs(tables)).toDF("user_id", "friend_id")
     watched = tables["watch_history"].select("user_id", "movie_id").distinct()
     liked = current_scores(tables["ratings"]).where(LIKING_SCORE)
-    liked = skew_join(liked, tables["movies"].where(is_available()), "movie_id", "left_semi")
+    liked = skew_join(liked, tables["movies"].where(AVAILABLE), "movie_id", "left_semi")
     likes = checkpoint(liked.selectExpr("user_id AS friend_id", "movie_id", "score"))
     prolific = save(likes.groupBy("friend_id").count().where(f"count > {long_list}"))
     if prolific.count:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.catalogue import lookups, reports, views
+from reelyard.catalogue import lookups, publishing, reports, views
 from reelyard.sources.store import open_tables
 
 
@@ -24,9 +24,21 @@ def available_movies(spark: SparkSession, source: str) -> DataFrame:
     return views.available_movies(open_tables(spark, source))
 
 
-def publish_views(spark: SparkSession, source: str) -> DataFrame:
-    """Offer the three views to SQL users, and list their columns and row counts."""
-    return views.register_views(open_tables(spark, source))
+def publish_views(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
+    """Offer the three views to SQL users, and list their columns and row counts.
+
+    They last for the session, or with `database` are created in the metastore for everyone.
+    """
+    tables = open_tables(spark, source)
+    if database is None:
+        return publishing.list_views(spark, publishing.register_views(tables))
+    return publishing.list_views(spark, publishing.publish_to_metastore(tables, database))
+
+
+def run_sql(spark: SparkSession, source: str, statement: str = "SHOW VIEWS") -> DataFrame:
+    """Run a Spark SQL statement over the tables and views."""
+    publishing.register_all(open_tables(spark, source))
+    return spark.sql(statement)
 
 
 def movies_by_status(spark: SparkSession, source: str, status: str = "archived") -> DataFrame:

@@ -1,104 +1,75 @@
-"""The three views that applications read in place of the tables."""
+"""The three views that applications read in place of the tables.
+
+They are written in SQL so that one definition serves as a DataFrame, as a view for the session and
+as a permanent view in a metastore.
+"""
 
-import logging
 from collections.abc import Mapping
+from string import Formatter
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelyard.facts import is_available
+from reelyard.facts import AVAILABLE
 from reelyard.functions.numbers import two_decimal_mean
-from reelyard.operators.frames import union_all
-from reelyard.operators.joins import attach_summaries
-
-log = logging.getLogger(__name__)
 
-PREVIEW_ROWS = 3
+# Each summary is aggregated before it is joined, so they cannot multiply each other's rows. Links
+# are counted first, so a movie collects at most one entry per genre however often a link repeats.
+_MOVIE_OVERVIEW = f"""
+WITH genre_lists AS (
+    SELECT movie_id, sort_array(collect_list(struct(name, links))) AS entries
+    FROM (SELECT movie_id, genre_id, int(count(*)) AS links FROM {{movie_genres}} GROUP BY ALL)
+    JOIN {{genres}} USING (genre_id)
+    GROUP BY movie_id
+), average_scores AS (
+    SELECT movie_id, {two_decimal_mean("sum(score)", "count(score)")} AS avg_score
+    FROM {{ratings}} GROUP BY movie_id
+), comment_counts AS (
+    SELECT movie_id, count(*) AS comments FROM {{movie_comments}} GROUP BY movie_id
+)
+SELECT movie_id, title, release_year,
+       array_join(flatten(transform(entries, e -> array_repeat(e.name, e.links))), ', ') AS genres,
+       avg_score, coalesce(comments, 0) AS comment_count
+FROM {{movies}}
+LEFT JOIN genre_lists USING (movie_id)
+LEFT JOIN average_scores USING (movie_id)
+LEFT JOIN comment_counts USING (movie_id)
+"""
+
+# The query of each view, with the tables that it reads in braces.
+VIEWS = {
+    "v_movie_overview": _MOVIE_OVERVIEW,
+    "v_public_users": """SELECT user_id, username, display_name, created_at
+                         FROM {users} WHERE upper(is_active) = 'Y'""",
+    "v_available_movies": f"SELECT * FROM {{movies}} WHERE {AVAILABLE}",
+}
 
 # Descriptions of the computed columns. The others inherit theirs from the tables.
 _COMPUTED = {
     "genres": "Names of the movie's genres in order, null if it has none",
-    "avg_score": "Mean score to two decimals, null if the movie is unrated",
+    "avg_score": "Mean of all stored scores to two decimals, null if there is none",
     "comment_count": "Number of comments, replies included",
 }
 
 
-def genre_lists(movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
-    """Each linked movie's genre names, sorted and comma-separated, one for every link.
-
-    Links are counted first, so a movie collects at most one entry per genre however often a link
-    is repeated.
-    """
-    repeated_names = "transform(entries, e -> array_repeat(e.name, CAST(e.count AS INT)))"
-    return (
-        movie_genres.groupBy("movie_id", "genre_id")
-        .count()
-        .join(genres, "genre_id")
-        .groupBy("movie_id")
-        .agg(F.expr("sort_array(collect_list(struct(name, count))) AS entries"))
-        .selectExpr("movie_id", f"array_join(flatten({repeated_names}), ', ') AS genres")
-    )
-
-
-def average_scores(ratings: DataFrame) -> DataFrame:
-    """Each rated movie's mean over all its stored scores, to two decimals."""
-    mean = two_decimal_mean("sum(score)", "count(score)")
-    return ratings.groupBy("movie_id").agg(mean.alias("avg_score"))
-
-
-def comment_counts(comments: DataFrame) -> DataFrame:
-    """The number of comments on each movie that has any."""
-    return comments.groupBy("movie_id").agg(F.expr("count(*) AS comment_count"))
+def view(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of a view over the given tables, with a description on every column."""
+    inputs = {table: tables[table] for _, table, _, _ in Formatter().parse(VIEWS[name]) if table}
+    rows = next(iter(inputs.values())).sparkSession.sql(VIEWS[name], **inputs)
+    for column in _COMPUTED.keys() & set(rows.columns):
+        rows = rows.withMetadata(column, {"comment": _COMPUTED[column]})
+    return rows
 
 
 def movie_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every movie, whatever its status, with its genres, mean score and number of comments."""
-    return attach_summaries(
-        tables["movies"].select("movie_id", "title", "release_year"),
-        "movie_id",
-        genre_lists(tables["movie_genres"], tables["genres"]),
-        average_scores(tables["ratings"]),
-        comment_counts(tables["movie_comments"]),
-        zero=["comment_count"],
-    )
+    return view("v_movie_overview", tables)
 
 
 def public_users(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The active accounts without their email and password hash."""
-    active = tables["users"].where("upper(is_active) = 'Y'")
-    return active.select("user_id", "username", "display_name", "created_at")
+    return view("v_public_users", tables)
 
 
 def available_movies(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The movies that can be watched now."""
-    return tables["movies"].where(is_available())
-
-
-VIEWS = {
-    "v_movie_overview": movie_overview,
-    "v_public_users": public_users,
-    "v_available_movies": available_movies,
-}
-
-
-def register_views(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Create or replace the views for the session's SQL, and list their columns and sizes.
-
-    They hold no data, and Spark refuses any write to them. `DESCRIBE` explains every column.
-    """
-    spark = tables["movies"].sparkSession
-    listing = []
-    for name, define in VIEWS.items():
-        view = define(tables)
-        for column in _COMPUTED.keys() & set(view.columns):
-            view = view.withMetadata(column, {"comment": _COMPUTED[column]})
-        view.createOrReplaceTempView(name)
-        listing.append(
-            spark.table(name).selectExpr(
-                f"'{name}' AS view_name",
-                f"'{','.join(view.columns)}' AS column_names",
-                "count(*) AS row_count",
-            )
-        )
-    log.info("Preview of v_movie_overview: %s", spark.table("v_movie_overview").take(PREVIEW_ROWS))
-    return union_all(listing)
+    return view("v_available_movies", tables)

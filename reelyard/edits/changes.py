@@ -32,7 +32,7 @@ class Changes:
 
     Conditions are SQL text or columns; they select the rows for which they are true, never those
     for which they are null. `view` is the condition of a view to write through, such as
-    `is_available()`: the write sees only the view's rows and may not put a row outside it.
+    `facts.AVAILABLE`: the write sees only the view's rows and may not put a row outside it.
     """
 
     store: Store

@@ -34,7 +34,7 @@ def _begin(
     draft = Store(spark, target).draft(seed=given)
     edits, ids = run_together(
         spark,
-        lambda: take_unapplied(given["change_log"], draft, kinds),
+        lambda: take_unapplied(given["change_log"], draft, kinds).rows,
         lambda: counters.start_counters(draft, numbered),
     )
     return draft, edits, ids

@@ -28,7 +28,7 @@ def apply_edit_script(change_log: DataFrame, draft: Draft, now: datetime) -> Dat
     """
     edits, next_ids = run_together(
         draft.spark,
-        lambda: take_unapplied(change_log, draft, EDIT_KINDS),
+        lambda: take_unapplied(change_log, draft, EDIT_KINDS).rows,
         lambda: start_counters(draft, ["movies", "people", "genres", "movie_comments"]),
     )
     before = {name: draft[name] for name in EDITED}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import attach_summaries, skew_join
-from reelyard.operators.lineage import save
+from reelyard.operators.lineage import Saved, save
 from reelyard.operators.windows import STRETCH_ROWS, id_stretch, running
 from reelyard.sources.store import Draft
 
@@ -73,7 +73,7 @@ def summarise_transactions(change_log: DataFrame) -> DataFrame:
     return attach_summaries(sent, "txn_id", lasting, zero=["edits_lasting"])
 
 
-def take_unapplied(change_log: DataFrame, draft: Draft, kinds: Collection[str]) -> DataFrame:
+def take_unapplied(change_log: DataFrame, draft: Draft, kinds: Collection[str]) -> Saved:
     """The committed edits of some kinds that the store lacks, now recorded as applied in `draft`.
 
     The record is the last commit applied for each kind. It is published together with the changed
@@ -88,7 +88,7 @@ def take_unapplied(change_log: DataFrame, draft: Draft, kinds: Collection[str])
     if edits.count:
         last = edits.metrics["last"]
         positions.update({kind: max(last, positions.get(kind, last)) for kind in kinds})
-    return edits.rows
+    return edits
 
 
 def forget_applied(draft: Draft) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.edits.result import Edit, refusals
-from reelyard.facts import is_available
+from reelyard.facts import AVAILABLE
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import save
@@ -39,15 +39,14 @@ def view_write_outcomes(movies: DataFrame, statements: DataFrame) -> DataFrame:
     An update reaches only the movies in the view. A write is `rejected` if its rows would not be
     in the view afterwards.
     """
-    visible = movies.where(is_available()).groupBy("title").count()
+    visible = movies.where(AVAILABLE).groupBy("title").count()
     inserts = statements.where("kind = 'add_movie'").selectExpr(
         "change_id", "kind", "1L AS rows_touched", f"{STATUS_OR_DEFAULT} AS status"
     )
     updates = skew_join(statements.where("kind = 'set_status'"), visible, "title", "left")
     updates = updates.selectExpr("change_id", "kind", "nvl(count, 0) AS rows_touched", "status")
-    outcome = (
-        F.when(F.col("rows_touched") == 0, "no_match")
-        .when(is_available(), "accepted")
-        .otherwise("rejected")
+    outcome = F.expr(
+        f"""CASE WHEN rows_touched = 0 THEN 'no_match'
+                 WHEN {AVAILABLE} THEN 'accepted' ELSE 'rejected' END"""
     )
     return union_all([inserts, updates]).withColumn("outcome", outcome).drop("status")

@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.joins import skew_join
 from reelyard.schema import RATINGS
 
+# A movie can be watched. Case is ignored, blanks are not, and a null status does not pass.
+AVAILABLE = "upper(status) = 'AVAILABLE'"
+
 VALID_SCORE = RATINGS.checks["ck_ratings_score"]
 LIKING_SCORE = "score BETWEEN 8 AND 10"
 
@@ -15,11 +18,6 @@ LIKING_SCORE = "score BETWEEN 8 AND 10"
 COUNTED_SECONDS = "greatest(seconds_watched, 0L)"
 
 
-def is_available() -> Column:
-    """Whether a movie's `status` lets it be watched. Case is ignored; a null status gives null."""
-    return F.expr("upper(status) = 'AVAILABLE'")
-
-
 def reply_links(comments: DataFrame) -> DataFrame:
     """The comments as the nodes of a forest."""
     return comments.selectExpr("comment_id AS node", "parent_comment_id AS parent")

@@ -23,6 +23,6 @@ def exact_ratio(numerator: str, denominator: str) -> Column:
     return F.expr(f"CAST({numerator} AS DECIMAL(38, 24)) / {denominator}")
 
 
-def two_decimal_mean(total: str, count: str) -> Column:
-    """`total / count` to two decimals, halves away from zero; null if `count` is 0."""
-    return F.expr(f"double(round(CAST({total} AS DECIMAL(38, 18)) / nullif({count}, 0), 2))")
+def two_decimal_mean(total: str, count: str) -> str:
+    """The SQL for `total / count` to two decimals, halves away from zero; null if `count` is 0."""
+    return f"double(round(CAST({total} AS DECIMAL(38, 18)) / nullif({count}, 0), 2))"

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.facts import is_available
+from reelyard.facts import AVAILABLE
 from reelyard.functions.times import moment
 from reelyard.operators.frames import small_frame, union_all
 from reelyard.operators.joins import skew_join
@@ -61,7 +61,7 @@ class Recommender:
         members = _first_communities(seen)
         for _ in range(REGROUPINGS):
             members = _regrouped(seen, members)
-        return cls(seen, members.rows, _ranked_lists(seen, members, movies.where(is_available())))
+        return cls(seen, members.rows, _ranked_lists(seen, members, movies.where(AVAILABLE)))
 
     def recommend(self, keep: int) -> DataFrame:
         """Each user's `keep` strongest unseen movies, with `rank_no` and `strength`."""

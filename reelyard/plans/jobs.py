@@ -77,7 +77,7 @@ def replay_change_log(
     draft = Store(spark, target).draft()
     if not loading.is_loaded(draft):
         loading.load_screened(draft, given)
-    edits = take_unapplied(given["change_log"], draft, EDIT_KINDS)
+    edits = take_unapplied(given["change_log"], draft, EDIT_KINDS).rows
     next_ids = start_counters(draft, ["genres", "people", "movies", "movie_comments"])
     replayed = replay_with_rules(draft, edits, next_ids, now)
     replayed.write_to(draft)

@@ -5,7 +5,7 @@ import time
 from collections.abc import Callable
 from datetime import datetime
 
-from reelyard.catalogue.views import register_views
+from reelyard.catalogue.publishing import list_views, register_views
 from reelyard.concurrency import run_together
 from reelyard.edits.script import apply_edit_script
 from reelyard.layout import grouped, movies
@@ -25,7 +25,7 @@ def _publish(draft: Draft) -> None:
         lambda: movies.store_by_codes(draft, draft["movies"]),
         lambda: movies.store_by_search_key(draft, draft["movies"]),
     )
-    register_views(draft)
+    log.info("Published %s", list_views(draft.spark, register_views(draft)).collect())
 
 
 STAGES: dict[str, Callable[[Draft, Tables, datetime], object]] = {

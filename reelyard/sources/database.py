@@ -64,7 +64,7 @@ class Database:
         rows = self.spark.read.jdbc(
             self.url,
             table,
-            column=split_by,
+            column=split_by.upper(),
             lowerBound=int(lowest or 0),
             upperBound=int(highest or 0),
             numPartitions=self.connections,

@@ -59,7 +59,9 @@ def apply_statements(draft: Draft, batch: DataFrame, now: datetime) -> None:
 
 def _apply_committed(draft: Draft, statements: DataFrame, now: datetime) -> None:
     edits = take_unapplied(statements, draft, MOVIE_KINDS)
+    if not edits.count:
+        return
     next_id = start_counters(draft, ["movies"])["movies"]
-    movies, next_id = replay_movies(draft["movies"], edits, COMMIT_ORDER, next_id, now)
+    movies, next_id = replay_movies(draft["movies"], edits.rows, COMMIT_ORDER, next_id, now)
     draft.replace("movies", movies)
     draft.next_ids["movies"] = next_id

@@ -48,7 +48,7 @@ def update_scores(draft: Draft, batch: DataFrame) -> None:
         .agg(
             F.expr("sum(score_count) AS score_count"),
             F.expr("sum(score_sum) AS score_sum"),
-            two_decimal_mean("sum(score_sum)", "sum(score_count)").alias("avg_score"),
+            F.expr(two_decimal_mean("sum(score_sum)", "sum(score_count)")).alias("avg_score"),
             F.expr("max(last_rated_at) AS last_rated_at"),
         )
     )

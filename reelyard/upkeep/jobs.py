@@ -16,7 +16,7 @@ def list_tables(spark: SparkSession, source: str) -> DataFrame:
     counts = map_together(spark, lambda name: tables[name].count(), tables)
     listing = [
         (name, tables.version, counts[name], len(location.folders), location.description)
-        for name, location in tables.locations.items()
+        for name, location in sorted(tables.locations.items())
     ]
     return small_frame(spark, listing, _LISTING)
 

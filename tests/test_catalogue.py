@@ -4,7 +4,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from reelyard.catalogue import jobs
-from tests.support import NOON, bag, final_plan, movie, write_tables
+from reelyard.catalogue.sql import MOVIE_OVERVIEW_SQL
+from tests.messy import IDS
+from tests.support import NOON, assert_matches_sql, bag, final_plan, movie, write_tables
 
 
 def test_summaries_are_independent_and_halves_go_away_from_zero(spark, tmp_path):
@@ -26,16 +28,30 @@ def test_summaries_are_independent_and_halves_go_away_from_zero(spark, tmp_path)
     )
 
 
-def test_views_are_described_private_and_read_only(spark, messy):
-    jobs.publish_views(spark, messy)
+@pytest.mark.parametrize("database", [None, "published"])
+def test_views_are_described_private_and_read_only(spark, messy, database):
+    jobs.publish_views(spark, messy, database)
+    prefix = f"{database}." if database else ""
     for view in ("v_movie_overview", "v_public_users", "v_available_movies"):
-        described = spark.sql(f"DESCRIBE {view}").collect()
+        described = spark.sql(f"DESCRIBE {prefix}{view}").collect()
         assert all(column.comment for column in described)
         assert not {"email", "password_hash"} & {column.col_name for column in described}
     with pytest.raises(AnalysisException):
-        spark.sql("INSERT INTO v_public_users VALUES (99, 'x', 'x', NULL)")
-    with pytest.raises(Exception, match="UPDATE"):
-        spark.sql("UPDATE v_public_users SET username = 'x'")
+        spark.sql(f"INSERT INTO {prefix}v_public_users VALUES (99, 'x', 'x', NULL)")
+    with pytest.raises(Exception, match="UPDATE|VIEW"):
+        spark.sql(f"UPDATE {prefix}v_public_users SET username = 'x'")
+
+
+def test_other_sessions_see_the_last_publication(spark, empty, messy):
+    for source in (empty, messy):
+        jobs.publish_views(spark, source, database="shared")
+    overview = spark.newSession().table("shared.v_movie_overview")
+    assert_matches_sql(overview, messy, MOVIE_OVERVIEW_SQL)
+
+
+def test_sql_reaches_the_tables_and_the_views(spark, messy):
+    statement = "SELECT count(*) FROM movies JOIN v_movie_overview USING (movie_id)"
+    assert jobs.run_sql(spark, messy, statement).first()[0] == len(IDS)
 
 
 def test_a_backslash_in_a_pattern_is_an_ordinary_character(spark, tmp_path):

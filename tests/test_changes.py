@@ -4,7 +4,7 @@ import pytest
 
 from reelyard import Store, open_tables
 from reelyard.edits.changes import Changes
-from reelyard.facts import is_available
+from reelyard.facts import AVAILABLE
 from reelyard.operators.frames import small_frame
 from reelyard.quality.report import IntegrityError
 from tests.support import NOON, bag, movie, user, write_tables
@@ -48,7 +48,7 @@ def test_a_comment_can_only_go_together_with_its_reply(spark, changes):
 
 
 def test_writes_through_a_view_stay_inside_it(spark, changes):
-    view = is_available()
+    view = AVAILABLE
     archived = small_frame(spark, [(9, "archived")], "movie_id bigint, status string")
     with pytest.raises(IntegrityError):
         changes.insert("movies", archived, view=view)
