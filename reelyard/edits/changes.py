@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelyard.edits.counters import restart_values, start_counters
 from reelyard.edits.defaults import with_defaults
-from reelyard.functions.times import DEFAULT_NOW
+from reelyard.functions.times import load_time
 from reelyard.operators.joins import skew_join
 from reelyard.operators.numbering import number_rows
 from reelyard.quality.report import IntegrityError, require_integrity
@@ -58,7 +58,7 @@ class Changes:
         *,
         order_by: Sequence[str] = (),
         view: str | Column | None = None,
-        now: datetime = DEFAULT_NOW,
+        now: datetime | None = None,
     ) -> "Changes":
         """Add rows. Omitted columns take their defaults, and omitted ids follow `order_by`."""
         table, next_ids = TABLES[name], dict(self.next_ids)
@@ -67,7 +67,7 @@ class Changes:
             first = max(counter, restart_values(self.tables, [name])[name])
             numbered = number_rows(rows, [*order_by, *rows.columns], table.id_column, first)
             rows, next_ids[name] = numbered.rows, first + numbered.count
-        rows = with_defaults(rows, table, now)
+        rows = with_defaults(rows, table, load_time(now))
         _require_within(view, rows)
         return replace(self._with(name, self.tables[name].unionByName(rows)), next_ids=next_ids)
 

@@ -18,7 +18,7 @@ from reelyard.edits.statements import (
     summarise_transactions,
     take_unapplied,
 )
-from reelyard.functions.times import DEFAULT_NOW
+from reelyard.functions.times import load_time
 from reelyard.sources.store import Draft, Store, open_tables
 
 
@@ -69,11 +69,11 @@ def check_view_writes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def insert_linked_movies(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Insert the requested movies with their genre link, actor and credit, or say why not."""
     draft, edits, ids = _begin(spark, source, target, ("add_movie",), ("movies", "people"))
-    return _commit(draft, inserts.insert_linked_movies(draft, edits, ids, now))
+    return _commit(draft, inserts.insert_linked_movies(draft, edits, ids, load_time(now)))
 
 
 def insert_genres(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -103,23 +103,23 @@ def purge_titles(spark: SparkSession, source: str, target: str | None = None) ->
 
 
 def run_edit_script(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Apply all five kinds of edit as one new version, and count the changes per table."""
     given = open_tables(spark, source)
     draft = Store(spark, target).draft(seed=given)
-    counts = script.apply_edit_script(given["change_log"], draft, now)
+    counts = script.apply_edit_script(given["change_log"], draft, load_time(now))
     draft.commit()
     return counts
 
 
 def replay_movie_changes(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Bring the movies up to date with the committed inserts, updates and purges, in log order."""
     draft, edits, ids = _begin(spark, source, target, MOVIE_KINDS, ("movies",))
     movies, next_id = replay.replay_movies(
-        draft["movies"], edits, replay.LOG_ORDER, ids["movies"], now
+        draft["movies"], edits, replay.LOG_ORDER, ids["movies"], load_time(now)
     )
     draft.replace("movies", movies)
     draft.next_ids["movies"] = next_id

@@ -1,14 +1,19 @@
 """Expressions on timestamps without a zone. The session's time zone affects none of them."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What jobs take as the present unless told otherwise. It is fixed so that runs are reproducible.
+# The present for jobs that must give the same rows on every run, unless they are told otherwise.
 DEFAULT_NOW = datetime(2026, 1, 1)
 
 
+def load_time(given: datetime | None = None) -> datetime:
+    """The given time, or else the present in UTC to the second."""
+    return given or datetime.now(UTC).replace(microsecond=0, tzinfo=None)
+
+
 def moment(value: datetime) -> Column:
     """A literal timestamp without a zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

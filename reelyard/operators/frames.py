@@ -6,7 +6,6 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -27,7 +26,7 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> Dat
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     if not records:
         return empty_frame(spark, schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records), schema)
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -24,10 +24,15 @@ class Saved:
     bytes: int
     metrics: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor can hold a copy of the rows."""
+        return self.bytes <= BROADCAST_BYTES
+
     @property
     def lookup(self) -> DataFrame:
         """The rows as one side of a join: broadcast if they were measured to be small."""
-        return F.broadcast(self.rows) if self.bytes <= BROADCAST_BYTES else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from reelyard.catalogue.views import movie_overview
 from reelyard.edits.counters import start_counters
 from reelyard.edits.enforced import replay_with_rules
 from reelyard.edits.statements import EDIT_KINDS, take_unapplied
-from reelyard.functions.times import DEFAULT_NOW
+from reelyard.functions.times import DEFAULT_NOW, load_time
 from reelyard.ingest.titles import MAX_MOVIES, MIN_VOTES, kept_titles
 from reelyard.plans import full_load, loading, rebuild
 from reelyard.plans.full_load import AudienceSize
@@ -66,7 +66,7 @@ def load_database(
 
 
 def replay_change_log(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Apply the committed statements one after another under all rules, and give each outcome.
 
@@ -79,7 +79,7 @@ def replay_change_log(
         loading.load_screened(draft, given)
     edits = take_unapplied(given["change_log"], draft, EDIT_KINDS).rows
     next_ids = start_counters(draft, ["genres", "people", "movies", "movie_comments"])
-    replayed = replay_with_rules(draft, edits, next_ids, now)
+    replayed = replay_with_rules(draft, edits, next_ids, load_time(now))
     replayed.write_to(draft)
     draft.commit()
     return replayed.report
@@ -90,7 +90,7 @@ def rebuild_database(
     source: str,
     target: str | None = None,
     stage: str | None = None,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Create, load, edit and publish the tables, and return the overview with each movie's status.
 
@@ -99,7 +99,7 @@ def rebuild_database(
     """
     store, given = Store(spark, target), open_tables(spark, source)
     if stage is None:
-        stored = rebuild.rebuild(store, given, now)
+        stored = rebuild.rebuild(store, given, load_time(now))
     else:
-        stored = rebuild.run_stage(store, given, stage, now)
+        stored = rebuild.run_stage(store, given, stage, load_time(now))
     return movie_overview(stored).join(stored["movies"].select("movie_id", "status"), "movie_id")

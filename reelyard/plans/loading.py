@@ -1,6 +1,7 @@
 """Creating the ten tables and filling them with rows that keep the rules."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from reelyard.concurrency import map_together
 from reelyard.edits.result import REFUSED
 from reelyard.edits.statements import forget_applied
 from reelyard.operators.frames import empty_frame, small_frame, union_all
+from reelyard.operators.lineage import Saved
+from reelyard.quality.parents import parent_ids
 from reelyard.quality.screening import VERDICTS, screen
 from reelyard.schema import TABLES
 from reelyard.sources.store import Draft, Tables
@@ -73,23 +76,25 @@ def data_dictionary(tables: Tables) -> DataFrame:
 def load_screened(draft: Draft, given: Mapping[str, DataFrame]) -> None:
     """Replace the ten tables with the given rows that keep every rule, and quarantine the rest."""
 
-    def load(name: str) -> None:
-        accepted, rejected = screen(TABLES[name], given[name], loaded=draft)
+    def load(name: str, parents: Mapping[str, Saved]) -> None:
+        accepted, rejected = screen(TABLES[name], given[name], parents)
         draft.replace_all({name: accepted, quarantine_of(name): rejected})
 
     start_afresh(draft)
-    map_together(draft.spark, load, (n for n, table in TABLES.items() if not table.foreign_keys))
-    map_together(draft.spark, load, (n for n, table in TABLES.items() if table.foreign_keys))
+    independent = [name for name, table in TABLES.items() if not table.foreign_keys]
+    dependent = [name for name in TABLES if name not in independent]
+    map_together(draft.spark, partial(load, parents={}), independent)
+    map_together(draft.spark, partial(load, parents=parent_ids(draft, independent)), dependent)
 
 
 def load_report(given: Mapping[str, DataFrame], stored: Tables) -> DataFrame:
     """Per table, the rows given and where they went, counted from what was written."""
-    tallies = [small_frame(stored.spark, ((name,) for name in TABLES), "table_name string")]
+    tallies = []
     for name in TABLES:
         label = f"'{name}' AS table_name"
         tallies += [
-            given[name].selectExpr(label, "'input' AS verdict", "1L AS copies"),
-            stored[name].selectExpr(label, "'loaded' AS verdict", "1L AS copies"),
+            given[name].selectExpr(label, "'input' AS verdict", "count(*) AS copies"),
+            stored[name].selectExpr(label, "'loaded' AS verdict", "count(*) AS copies"),
             stored[quarantine_of(name)].selectExpr(label, "verdict", "copies"),
         ]
     totals = (

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelyard.operators.frames import small_frame, union_all
 from reelyard.operators.joins import mark_matches
 from reelyard.quality import rules
-from reelyard.quality.violations import mark_dangling, parent_ids, unique_values
+from reelyard.quality.parents import mark_dangling, parent_ids
+from reelyard.quality.violations import unique_values
 from reelyard.schema import TABLES, Table
 
 
@@ -135,7 +136,7 @@ def rows_breaking(
     conditions[table.key_rule] = f"{table.key_rule} OR {rules.incomplete_key(table)}"
     for key in table.foreign_keys:
         if key.rule in rule_names:
-            rows = mark_dangling(rows, key, parent_ids(tables, key).distinct())
+            rows = mark_dangling(rows, key, parent_ids(tables, [key.parent]))
             conditions[key.rule] = key.rule
     wanted = [condition for rule, condition in conditions.items() if rule in rule_names]
     return rows.where(" OR ".join(wanted) or "false").select(*table.columns)

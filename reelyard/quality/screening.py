@@ -1,4 +1,8 @@
-"""Divide a table's rows into those fit to load and those to quarantine."""
+"""Dividing a table's rows into those fit to load and those to quarantine.
+
+Few rows are at fault. So the offending keys and values are found first, from those columns alone,
+and the table itself is only scanned and matched against these short lists.
+"""
 
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -8,9 +12,9 @@ from pyspark.sql import functions as F
 
 from reelyard.operators.forests import trace_roots
 from reelyard.operators.joins import mark_matches, skew_join
-from reelyard.operators.lineage import checkpoint, save
+from reelyard.operators.lineage import Saved, checkpoint, save, scratch_table
 from reelyard.quality import rules
-from reelyard.quality.violations import mark_dangling, parent_ids
+from reelyard.quality.parents import mark_dangling
 from reelyard.schema import MOMENT, ForeignKey, Table
 
 VERDICTS = ("invalid", "duplicate", "orphan")
@@ -23,28 +27,25 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
 
-def screen(table: Table, rows: DataFrame, loaded: Mapping[str, DataFrame]) -> Screened:
+def screen(table: Table, rows: DataFrame, parents: Mapping[str, Saved]) -> Screened:
     """Give each row the first verdict that applies; the rows without one keep every rule.
 
     A row is `invalid` if it breaks a rule by itself, a `duplicate` if a valid row that takes
-    precedence has its key or a unique value, and an `orphan` if it points to a row that is not in
-    the `loaded` parent tables.
+    precedence has its key or a unique value, and an `orphan` if it points to an id that is not
+    among the loaded `parents`.
     """
     invalid = " OR ".join([*rules.row_rules(table).values(), rules.incomplete_key(table)])
     checked = rows.withColumn("verdict", F.expr(f"IF({invalid}, 'invalid', NULL)"))
     decided = _reject_repeated_keys(table, checked)
     for column in table.unique.values():
         decided = _reject_losers(decided, checked, [column], "min", table.id_column)
-    columns = [*table.columns, "verdict", "copies"]
-    for key in table.foreign_keys:
-        if key.parent != table.name:
-            decided = mark_dangling(decided, key, parent_ids(loaded, key))
-            decided = _reject(decided, "orphan", key.rule)
-    decided = checkpoint(decided.select(*columns))
-    for key in table.foreign_keys:
+    for key in sorted(table.foreign_keys, key=lambda key: key.parent == table.name):
         if key.parent == table.name:
-            decided = checkpoint(_reject_rootless(table, decided, key).select(*columns))
+            decided = _reject_rootless(table, decided, key)
+        else:
+            decided = _reject(mark_dangling(decided, key, parents), "orphan", key.rule)
 
+    # Of identical valid rows only one gets the verdict; the others are duplicates of it.
     rejected = decided.where("verdict IS NOT NULL OR copies > 1").selectExpr(
         *table.columns,
         """stack(2, verdict, IF(verdict = 'invalid', copies, 1L),
@@ -63,46 +64,45 @@ def _reject(rows: DataFrame, verdict: str, condition: str) -> DataFrame:
 
 
 def _reject_repeated_keys(table: Table, checked: DataFrame) -> DataFrame:
-    """Fold identical rows into one with its `copies`; of different ones, let the latest win.
-
-    Few keys are repeated. They are found from the key columns alone, and only their rows are
-    grouped.
-    """
+    """Fold identical rows into one with its `copies`; of different ones, let the latest win."""
     key = list(table.key)
     repeated = save(checked.groupBy(*key).count().where("count > 1"))
     alone = checked.withColumn("copies", F.expr("1L"))
     if not repeated.count:
         return alone
-    folded = (
+    folded = checkpoint(
         skew_join(checked, repeated.lookup, key, "left_semi")
         .groupBy(*checked.columns)
         .agg(F.expr("count(*) AS copies"))
     )
     others = [each for each in table.fields if each.name not in key]
     if others:
-        newest = ", ".join(each.name for each in sorted(others, key=lambda f: f.type != MOMENT))
-        folded = _reject_losers(folded, folded, key, "max", f"struct({newest})")
+        time_first = sorted(others, key=lambda each: each.type != MOMENT)
+        newness = f"struct({', '.join(each.name for each in time_first)})"
+        folded = _reject_losers(folded, folded, key, "max", newness)
     return skew_join(alone, repeated.lookup, key, "left_anti").unionByName(folded)
 
 
 def _reject_losers(
     rows: DataFrame, rivals: DataFrame, shared: list[str], best: str, standing: str
 ) -> DataFrame:
-    """Reject the rows that share some columns with a valid rival of a better `standing`."""
-    winners = (
+    """Reject the rows that share some columns with a valid rival whose `standing` is the `best`."""
+    winners = save(
         rivals.where("verdict IS NULL")
         .groupBy(*shared)
         .agg(F.expr(f"{best}({standing}) AS winner"), F.expr("count(*) AS rivals"))
         .where("rivals > 1")
+        .drop("rivals")
     )
-    contested = skew_join(rows, winners, shared, "left")
-    return _reject(contested, "duplicate", f"{standing} <> winner").drop("winner", "rivals")
+    if not winners.count:
+        return rows
+    contested = skew_join(rows, winners.lookup, shared, "left")
+    return _reject(contested, "duplicate", f"{standing} <> winner").drop("winner")
 
 
 def _reject_rootless(table: Table, decided: DataFrame, key: ForeignKey) -> DataFrame:
     """In a table that points to itself, a row needs an accepted chain up to a top-level row."""
-    links = decided.where("verdict IS NULL").selectExpr(
-        f"{table.id_column} AS node", f"{key.column} AS parent"
-    )
-    rootless = trace_roots(links).where("state <> 'rooted'").select("node").toDF(table.id_column)
-    return _reject(mark_matches(decided, rootless, "rootless"), "orphan", "rootless")
+    links = decided.where("verdict IS NULL").select(table.id_column, key.column)
+    traced = trace_roots(scratch_table(links.toDF("node", "parent")))
+    rootless = save(traced.where("state <> 'rooted'").select("node").toDF(table.id_column))
+    return _reject(mark_matches(decided, rootless.lookup, "rootless"), "orphan", "rootless")

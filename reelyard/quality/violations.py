@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.frames import union_all
-from reelyard.operators.joins import mark_matches, skew_join
+from reelyard.operators.joins import skew_join
 from reelyard.quality import rules
-from reelyard.schema import TABLES, ForeignKey, Table
+from reelyard.quality.parents import mark_dangling, parent_ids
+from reelyard.schema import TABLES, Table
 
 _FINDING = ("table_name", "rule_name", "row_key")
 
@@ -106,25 +107,14 @@ def shared_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def parent_ids(tables: Mapping[str, DataFrame], key: ForeignKey) -> DataFrame:
-    """The values that a foreign key may take, under the name of its column."""
-    return tables[key.parent].selectExpr(f"{TABLES[key.parent].id_column} AS {key.column}")
-
-
-def mark_dangling(rows: DataFrame, key: ForeignKey, parents: DataFrame) -> DataFrame:
-    """Add a boolean, named after the rule, for a value that is not among the distinct `parents`."""
-    return mark_matches(rows, parents, "_known").selectExpr(
-        *rows.columns, f"{key.column} IS NOT NULL AND NOT _known AS {key.rule}"
-    )
-
-
 def dangling_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows whose foreign key names an id that the parent table lacks."""
+    parents = parent_ids(tables, {key.parent for t in TABLES.values() for key in t.foreign_keys})
 
     def findings(table: Table) -> DataFrame:
         rows = tables[table.name]
         for key in table.foreign_keys:
-            rows = mark_dangling(rows, key, parent_ids(tables, key))
+            rows = mark_dangling(rows, key, parents)
         columns = {key.rule: key.column for key in table.foreign_keys}
         return _findings(table, rows, {rule: rule for rule in columns}, columns)
 

@@ -9,6 +9,7 @@ from reelyard.concurrency import run_together
 from reelyard.edits.counters import start_counters
 from reelyard.edits.replay import COMMIT_ORDER, replay_movies
 from reelyard.edits.statements import MOVIE_KINDS, take_unapplied
+from reelyard.functions.times import load_time
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import save
@@ -23,12 +24,12 @@ _RELEVANT = (*MOVIE_KINDS, "savepoint", "rollback_to", "commit")
 _READ_THROUGH = "change_log_read_through"
 
 
-def follower(now: datetime) -> Consumer:
-    """Keep the `movies` of a store current. New movies are added at `now`."""
+def follower(now: datetime | None) -> Consumer:
+    """Keep the `movies` of a store current. New movies are added at `now`, or as they arrive."""
     return Consumer("movie_changes", partial(apply_statements, now=now), {_ENDED: "txn_id bigint"})
 
 
-def apply_statements(draft: Draft, batch: DataFrame, now: datetime) -> None:
+def apply_statements(draft: Draft, batch: DataFrame, now: datetime | None) -> None:
     """Apply the transactions that commit in this batch, and hold back the rest.
 
     Batches must come in the order of `change_id`. Statements after a commit are ignored.
@@ -51,7 +52,7 @@ def apply_statements(draft: Draft, batch: DataFrame, now: datetime) -> None:
     ending = live.where("kind = 'commit'").select("txn_id").distinct()
     run_together(
         draft.spark,
-        lambda: _apply_committed(draft, live, now),
+        lambda: _apply_committed(draft, live, load_time(now)),
         lambda: draft.replace(_WAITING, skew_join(live, ending, "txn_id", "anti")),
         lambda: draft.append(_ENDED, ending),
     )

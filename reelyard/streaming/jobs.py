@@ -12,7 +12,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.functions.times import DEFAULT_NOW
 from reelyard.sources.store import Store, open_tables
 from reelyard.sources.streams import read_stream
 from reelyard.streaming import changes, matches, scores, sessions, viewings
@@ -95,7 +94,7 @@ def stream_movie_changes(
     target: str | None = None,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
-    now: datetime = DEFAULT_NOW,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Keep the movies current from the arriving change log, applying edits as they commit."""
     store = Store(spark, target)

@@ -2,8 +2,7 @@
 
 from collections import Counter
 
-from reelyard.functions.times import DEFAULT_NOW
-from tests.support import as_dicts
+from tests.support import NOON, as_dicts
 
 _EDITS = ("add_movie", "set_status", "purge_title", "delete_comment", "add_genre")
 _STATUSES = (None, "available", "archived")
@@ -30,7 +29,7 @@ def committed(log: list[dict]) -> list[dict]:
 
 
 class Database:
-    """Tables as lists of dicts. Each statement method returns its outcome."""
+    """Tables as lists of dicts. Each statement method returns its outcome. It is always noon."""
 
     def __init__(self, tables: dict[str, list[dict]]):
         self.tables = {name: [dict(row) for row in rows] for name, rows in tables.items()}
@@ -80,7 +79,7 @@ class Database:
         if key in self.values("movies", "imdb_id") | self.values("people", "imdb_id"):
             return "duplicate"
         movie_id, status = self.new_id("movie_id"), row["status"] or "available"
-        self.add("movies", movie_id, key, title, None, None, "HD", status, DEFAULT_NOW)
+        self.add("movies", movie_id, key, title, None, None, "HD", status, NOON)
         self.add("movie_genres", movie_id, int(row["genre_ref"]))
         if actor is not None:
             person_id = self.new_id("person_id")

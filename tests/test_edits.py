@@ -25,7 +25,8 @@ def test_the_script_leaves_the_tables_of_a_stepwise_run(spark, messy, target):
     expected = stepwise.Database(given)
     expected.run_script(given["change_log"])
 
-    counts = {row.table_name: row for row in jobs.run_edit_script(spark, messy, target).collect()}
+    report = jobs.run_edit_script(spark, messy, target, now=NOON)
+    counts = {row.table_name: row for row in report.collect()}
     stored = open_tables(spark, target)
     for name in EDITED:
         assert bag(stored[name]) == bag(expected.tables[name])

@@ -11,7 +11,7 @@ from reelyard.plans.jobs import rebuild_database, replay_change_log
 from reelyard.plans.sql import SCREENED
 from reelyard.schema import TABLES
 from tests import stepwise
-from tests.support import as_dicts, assert_matches_sql, bag, run_sql
+from tests.support import NOON, as_dicts, assert_matches_sql, bag, run_sql
 
 pytestmark = pytest.mark.slow
 
@@ -41,7 +41,7 @@ def _screened(source, name):
 def test_stored_tables_equal_those_of_a_stepwise_run(spark, source, target, job, start, run):
     expected = stepwise.Database({name: start(source, name) for name in TABLES})
     run(expected, _given(source, "change_log"))
-    job(spark, source, target)
+    job(spark, source, target, now=NOON)
     stored = open_tables(spark, target)
     for name in TABLES:
         assert bag(stored[name]) == bag(expected.tables[name])

@@ -133,7 +133,7 @@ def test_a_stopped_rebuild_resumes_at_its_unfinished_stage(
 def _assert_replay_is_stepwise(spark, source, target, clean, rows, log):
     Store(spark, target).draft(seed=clean).commit()
     expected = stepwise.Database(rows)
-    assert bag(jobs.replay_change_log(spark, source, target)) == bag(expected.replay(log))
+    assert bag(jobs.replay_change_log(spark, source, target, NOON)) == bag(expected.replay(log))
     stored = open_tables(spark, target)
     for name in TABLES:
         assert bag(stored[name]) == bag(expected.tables[name])
