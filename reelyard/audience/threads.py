@@ -20,3 +20,16 @@ def comment_threads(comments: DataFrame) -> DataFrame:
         "CAST(depth AS INT) AS reply_depth",
         "thread_size",
     )
+
+
+def parents_first(comments: DataFrame, partitions: int) -> DataFrame:
+    """The comments with every thread in one partition, and each reply after what it answers.
+
+    In this order a database that checks the link can take them over several connections at once.
+    """
+    return (
+        comments.join(trace_roots(reply_links(comments)), F.expr("comment_id = node"))
+        .repartition(partitions, F.expr("coalesce(root, node)"))
+        .sortWithinPartitions("depth")
+        .select(*comments.columns)
+    )

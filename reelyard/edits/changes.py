@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.edits.counters import restart_values, start_counters
-from reelyard.edits.defaults import with_defaults
-from reelyard.functions.times import load_time
+from reelyard.edits.defaults import as_new_rows
+from reelyard.functions.times import load_time, moment
 from reelyard.operators.joins import skew_join
 from reelyard.operators.numbering import number_rows
 from reelyard.quality.report import IntegrityError, require_integrity
@@ -67,7 +67,7 @@ class Changes:
             first = max(counter, restart_values(self.tables, [name])[name])
             numbered = number_rows(rows, [*order_by, *rows.columns], table.id_column, first)
             rows, next_ids[name] = numbered.rows, first + numbered.count
-        rows = with_defaults(rows, table, load_time(now))
+        rows = as_new_rows(rows, table, load_time(now))
         _require_within(view, rows)
         return replace(self._with(name, self.tables[name].unionByName(rows)), next_ids=next_ids)
 
@@ -82,7 +82,7 @@ class Changes:
         """Set columns to literals or to expressions on the row's old values."""
         rows = self.tables[name]
         chosen = _is_true(where) if view is None else _is_true(where) & _is_true(view)
-        new = {c: F.lit(value).cast(TABLES[name][c].type) for c, value in values.items()}
+        new = {c: _as_column(value).cast(TABLES[name][c].type) for c, value in values.items()}
         _require_within(view, rows.where(chosen).withColumns(new))
         merged = {c: F.when(chosen, value).otherwise(F.col(c)) for c, value in new.items()}
         return self._with(name, rows.withColumns(merged))
@@ -118,6 +118,10 @@ class Changes:
         return replace(self, changed={**self.changed, name: rows})
 
 
+def _as_column(value: object) -> Column:
+    return moment(value) if isinstance(value, datetime) else F.lit(value)
+
+
 def _is_true(condition: str | Column) -> Column:
     return (F.expr(condition) if isinstance(condition, str) else condition).eqNullSafe(True)
 

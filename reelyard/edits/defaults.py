@@ -26,6 +26,13 @@ def with_defaults(
     return rows.withColumns(omitted).select(*table.columns, *keep)
 
 
+def as_new_rows(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
+    """A caller's rows with their defaults. A misspelt column must not pass for an omitted one."""
+    if unknown := [column for column in rows.columns if column not in table.columns]:
+        raise ValueError(f"{table.name} has no column {', '.join(unknown)}")
+    return with_defaults(rows, table, now)
+
+
 def append_batches(
     store: Store, name: str, batches: Iterable[DataFrame], now: datetime
 ) -> list[int]:
@@ -34,6 +41,6 @@ def append_batches(
     Defaults are filled in. No rule is checked.
     """
     draft = store.draft()
-    written = [draft.append(name, with_defaults(batch, TABLES[name], now)) for batch in batches]
+    written = [draft.append(name, as_new_rows(batch, TABLES[name], now)) for batch in batches]
     draft.commit()
     return written

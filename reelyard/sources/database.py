@@ -22,6 +22,7 @@ SETTINGS_PREFIX = "spark.reelyard.jdbc."
 
 ROWS_PER_BATCH = 5000
 CONNECTIONS = 4
+LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class Database:
         """
         for name in reversed(list(tables)):
             self._append(name, tables[name].limit(0))
-            self._execute(f"DELETE FROM {name}")
+            self.execute(f"DELETE FROM {name}")
         return {name: self._load(name, rows) for name, rows in tables.items()}
 
     def read(self, table: str, split_by: str) -> DataFrame:
@@ -72,14 +73,30 @@ class Database:
         )
         return rows.toDF(*(column.lower() for column in rows.columns))
 
+    def execute(self, statement: str) -> None:
+        """Run a statement that returns no rows."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def _load(self, table: str, rows: DataFrame) -> int:
-        """Each task commits its own rows, and one lost just after that is run again; so count."""
-        self._append(table, rows)
-        expected, stored = rows.count(), self._one_row(f"COUNT(*) AS n FROM {table}")[0]
-        if stored != expected:
-            raise RuntimeError(f"Sent {expected} rows to {table}, but it holds {stored}")
-        log.info("Wrote %d rows to database table %s", expected, table)
-        return expected
+        """Fill an empty table.
+
+        Each task commits its own rows, so one whose executor is lost just after that sends them
+        twice. The count shows it, and the load then starts over.
+        """
+        expected = rows.count()
+        for _ in range(LOAD_ATTEMPTS):
+            self._append(table, rows)
+            stored = self._one_row(f"COUNT(*) AS n FROM {table}")[0]
+            log.info("Wrote %d rows to database table %s, which holds %d", expected, table, stored)
+            if stored == expected:
+                return expected
+            self.execute(f"DELETE FROM {table}")
+        raise RuntimeError(f"Sent {expected} rows to {table}, but it held {stored}")
 
     def _append(self, table: str, rows: DataFrame) -> None:
         options = {"batchsize": str(ROWS_PER_BATCH), "numPartitions": str(self.connections)}
@@ -87,14 +104,6 @@ class Database:
         sent = rows.toDF(*(column.upper() for column in rows.columns))
         sent.write.jdbc(self.url, table, "append", {**options, **self.properties})
 
-    def _execute(self, statement: str) -> None:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.createStatement().executeUpdate(statement)
-
     def _one_row(self, selection: str) -> Row:
         query = f"(SELECT {selection}) answer"
         return self.spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()

@@ -93,15 +93,14 @@ class Tables(Mapping[str, DataFrame]):
         location = self.locations.get(name)
         return bool(location) and all(files.exists(self.spark, each) for each in location.folders)
 
-    def section_names(self, name: str) -> set[str]:
-        """The sections in which a table has rows; none if the table does not exist."""
+    def folders_of(self, name: str, sections: Collection[str]) -> tuple[str, ...]:
+        """A table's folders of some sections, and those without one, which may hold any row."""
         folders = self.locations[name].folders if name in self else ()
-        return {_section_of(folder) for folder in folders} - {None}
+        return tuple(each for each in folders if _section_of(each) in {None, *sections})
 
     def sections(self, name: str, wanted: Collection[str]) -> DataFrame:
-        """The rows in some sections of a table that was written in sections."""
-        folders = self.locations[name].folders
-        return self._read(name, tuple(each for each in folders if _section_of(each) in wanted))
+        """The rows in the `folders_of` the wanted sections."""
+        return self._read(name, self.folders_of(name, wanted))
 
     def _read(self, name: str, folders: tuple[str, ...]) -> DataFrame:
         location = self.locations[name]
@@ -234,7 +233,8 @@ class Draft(Tables):
         self, name: str, rows: DataFrame, section: Column, replaced: Collection[str]
     ) -> int:
         """Put `rows` in the place of the `replaced` sections and return their number."""
-        kept = tuple(f for f in self.locations[name].folders if _section_of(f) not in replaced)
+        dropped = self.folders_of(name, replaced)
+        kept = tuple(each for each in self.locations[name].folders if each not in dropped)
         return self._write(name, rows, kept, section)
 
     def append(self, name: str, rows: DataFrame, section: Column | None = None) -> int:
@@ -255,8 +255,9 @@ class Draft(Tables):
         for section in dict.fromkeys(map(_section_of, location.folders)):
             parts = [each for each in location.folders if _section_of(each) == section]
             if len(parts) > 1:
-                parts = [f"{root}/{_SECTION}={section}" if section else root]
-                self.sections(name, [section]).hint("rebalance").write.parquet(parts[0])
+                merged = f"{root}/{_SECTION}={section}" if section else self.store.new_folder(name)
+                self._read(name, tuple(parts)).hint("rebalance").write.parquet(merged)
+                parts = [merged]
             folders += parts
         self.locations[name] = dataclasses.replace(location, folders=tuple(folders))
 

@@ -56,7 +56,7 @@ def first_deliveries(
     metrics = {"periods": periods_of(tables, time), **metrics}
     arrived = save(batch.distinct(), **metrics)
     periods = arrived.metrics["periods"]
-    stored = [name for name in seen_in if tables.section_names(name) & set(periods)]
+    stored = [name for name in seen_in if tables.folders_of(name, periods)]
     if not stored:
         return arrived
     seen = union_all(tables.sections(name, periods).select(*key) for name in stored)

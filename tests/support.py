@@ -2,9 +2,11 @@
 
 import gzip
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -81,6 +83,12 @@ def statements(*entries: tuple[int | None, str, dict] | tuple[int | None, str])
     ]
 
 
+def sql_of(job: Callable) -> str | None:
+    """The SQL that stands beside a job and states its result, if there is any."""
+    module, constant = job.__module__.replace(".jobs", ".sql"), f"{job.__name__.upper()}_SQL"
+    return find_spec(module) and getattr(import_module(module), constant, None)
+
+
 def run_sql(folder: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
     """The result of DuckDB SQL over the tables in a folder."""
     connection = duckdb.connect()

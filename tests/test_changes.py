@@ -39,6 +39,13 @@ def test_rows_for_which_a_condition_is_null_are_left_alone(changes):
     assert bag(after.tables["movies"][["movie_id", "quality"]]) == bag([(1, "4K"), (3, "HD")])
 
 
+def test_a_time_is_stored_as_given_and_a_misspelt_column_is_refused(spark, changes):
+    after = changes.update("users", "true", {"created_at": NOON.replace(month=7)})
+    assert after.tables["users"].first().created_at == NOON.replace(month=7)
+    with pytest.raises(ValueError, match="no column label"):
+        changes.insert("genres", small_frame(spark, [("Noir",)], "label string"))
+
+
 def test_a_comment_can_only_go_together_with_its_reply(spark, changes):
     with pytest.raises(IntegrityError, match="fk_comments_parent"):
         changes.delete("movie_comments", "comment_id = 1").commit()

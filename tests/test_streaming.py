@@ -4,11 +4,20 @@ import os
 
 import pytest
 
-from reelyard import Store
+from reelyard import Store, open_tables
 from reelyard.streaming import jobs, sql
 from reelyard.upkeep import jobs as upkeep
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, statements, write_file, write_tables
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    bag,
+    movie,
+    statements,
+    user,
+    write_file,
+    write_tables,
+)
 
 STREAMED = {
     "stream_load_viewings": ["watch_history"],
@@ -78,3 +87,14 @@ def test_days_as_periods_and_compaction_leave_the_result_alone(spark, messy, tmp
         jobs.stream_viewing_sessions(spark, source, target)
     result = jobs.stream_viewing_sessions(spark, source, target, period="day")
     assert_matches_sql(result, messy, sql.STREAM_VIEWING_SESSIONS_SQL)
+
+
+def test_viewings_that_were_loaded_in_bulk_are_not_loaded_again(spark, tmp_path, target):
+    viewings = [(n, 1, 1, NOON, 60) for n in range(3)]
+    bulk = write_tables(tmp_path / "bulk", watch_history=viewings[:2])
+    Store(spark, target).put("watch_history", open_tables(spark, bulk)["watch_history"])
+    source = write_tables(
+        tmp_path / "arriving", users=[user(1)], movies=[movie(1)], watch_history=viewings[1:]
+    )
+    jobs.stream_load_viewings(spark, source, target)
+    assert bag(open_tables(spark, target)["watch_history"]) == bag(viewings)

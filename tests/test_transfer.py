@@ -95,3 +95,30 @@ def test_all_tables_survive_a_database_that_held_rows_before(spark, messy, targe
     copied, given = open_tables(spark, target), messy_tables()
     for name in TABLES:
         assert bag(copied[name]) == bag(given[name])
+
+
+def test_a_database_that_checks_replies_takes_them_even_after_a_doubled_task(
+    spark, tmp_path, monkeypatch
+):
+    database = Database.from_settings(spark)
+    database.execute(
+        """CREATE TABLE movie_comments (
+               comment_id BIGINT PRIMARY KEY, movie_id BIGINT, user_id BIGINT,
+               parent_comment_id BIGINT REFERENCES movie_comments,
+               body CLOB, created_at TIMESTAMP)"""
+    )
+    replies_first = [(n, 1, 1, n + 3 if n < 6 else None, "c", NOON) for n in range(9)]
+    source = write_tables(tmp_path, movie_comments=replies_first, genres=[(1, "Heist")])
+    append, doubled = Database._append, []
+
+    def append_genres_twice_once(self, table, rows):
+        append(self, table, rows)
+        if table == "genres" and not doubled and not rows.isEmpty():
+            doubled.append(table)
+            append(self, table, rows)
+
+    monkeypatch.setattr(Database, "_append", append_genres_twice_once)
+    with settings(spark, {SETTINGS_PREFIX + "url": database.url}):
+        jobs.copy_to_database(spark, source)
+    assert doubled and bag(database.read("genres", "genre_id")) == bag([(1, "Heist")])
+    assert bag(database.read("movie_comments", "comment_id")) == bag(replies_first)
