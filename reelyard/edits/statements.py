@@ -43,8 +43,9 @@ def committed_edits(change_log: DataFrame) -> DataFrame:
         stretch=stretch,
     ).where("kind = 'rollback_to'")
     timeline = union_all([statements.where(f"kind IN {EDIT_KINDS}"), rollbacks])
+    commits = transactions.only("txn_id", "commit_id").lookup
     decided = running(
-        skew_join(timeline, transactions.lookup, "txn_id").where("change_id < commit_id"),
+        skew_join(timeline, commits, "txn_id").where("change_id < commit_id"),
         "undone_from",
         "min",
         "back_to",

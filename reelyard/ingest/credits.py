@@ -28,7 +28,7 @@ def distinct_credits(feeds: Feeds, titles: Saved) -> DataFrame:
         .replace(ROLE_OF_CATEGORY, subset="category")
         .selectExpr("tconst AS imdb_id", "nconst", "category AS cast_role")
     )
-    of_titles = skew_join(credits, titles.lookup, "imdb_id")
+    of_titles = skew_join(credits, titles.only("imdb_id", "movie_id").lookup, "imdb_id")
     return of_titles.select("movie_id", "nconst", "cast_role").distinct()
 
 

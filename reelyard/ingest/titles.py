@@ -96,7 +96,7 @@ def drop_reasons(feeds: Feeds, min_votes: int, max_movies: int) -> DataFrame:
         "over_limit": f"movie_id <= {max_movies}",
     }
     failed = " ".join(f"WHEN ({test}) IS NOT TRUE THEN '{name}'" for name, test in tests.items())
-    ranks = ranked_titles(feeds, min_votes).lookup.select("line_id", "movie_id")
+    ranks = ranked_titles(feeds, min_votes).only("line_id", "movie_id").lookup
     return (
         skew_join(_title_lines(feeds), popular_titles(feeds, min_votes), "imdb_id", "left")
         .join(ranks, "line_id", "left")

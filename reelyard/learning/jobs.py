@@ -10,7 +10,7 @@ from reelyard.concurrency import run_together
 from reelyard.facts import current_scores
 from reelyard.functions.times import moment
 from reelyard.learning import recommendations, scores, segments
-from reelyard.operators.lineage import checkpoint, save
+from reelyard.operators.lineage import checkpoint
 from reelyard.sources.store import Store, open_tables
 
 log = logging.getLogger(__name__)
@@ -72,6 +72,7 @@ def taste_segments(
     """Group viewers by the genres they watch, and store each segment's size and mean profile."""
     tables = open_tables(spark, source)
     axes = segments.genre_ids(tables["genres"])
-    assigned = segments.assign_segments(save(segments.genre_profiles(tables, axes)), count, seed)
+    profiles = checkpoint(segments.genre_profiles(tables, axes))
+    assigned = segments.assign_segments(profiles, count, seed)
     Store(spark, target).put("taste_segments", segments.describe_segments(assigned, axes))
     return assigned.select("user_id", "top_genre_id", "segment_no")

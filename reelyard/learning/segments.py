@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reelyard.facts import genre_links
 from reelyard.operators.joins import skew_join
-from reelyard.operators.lineage import Saved
 
 # A profile has one number per genre, so the vocabulary must be small.
 MAX_GENRES = 1000
@@ -39,14 +38,14 @@ def genre_profiles(tables: Mapping[str, DataFrame], axes: Sequence[int]) -> Data
     )
 
 
-def assign_segments(profiles: Saved, segments: int, seed: int) -> DataFrame:
-    """Add each profile's `segment_no` from 1, by k-means."""
-    if not profiles.count:
-        return profiles.rows.withColumn("segment_no", F.lit(1))
-    points = profiles.rows.withColumn("features", array_to_vector("profile"))
+def assign_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Add each saved profile's `segment_no` from 1, by k-means."""
+    if profiles.isEmpty():
+        return profiles.withColumn("segment_no", F.lit(1))
+    points = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=segments, seed=seed, tol=1e-3).fit(points)
     assigned = model.transform(points)
-    return assigned.selectExpr(*profiles.rows.columns, "prediction + 1 AS segment_no")
+    return assigned.selectExpr(*profiles.columns, "prediction + 1 AS segment_no")
 
 
 def describe_segments(assigned: DataFrame, axes: Sequence[int]) -> DataFrame:

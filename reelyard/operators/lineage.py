@@ -1,5 +1,6 @@
 """Compute a result once and keep it on shared storage, where the loss of an executor spares it."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -7,31 +8,47 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
+from reelyard.session import broadcast_limit
 from reelyard.sources import files
 from reelyard.sources.scratch import scratch_folder, shared_folder
 
-BROADCAST_BYTES = 32 * 1024 * 1024
-
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampNTZType)
+_BYTES_PER_VALUE = 8
 
 
 @dataclass(frozen=True)
 class Saved:
-    """Rows on shared storage, with what was measured while they were written."""
+    """Rows on shared storage, with what was measured while they were written.
+
+    `contents` has the total bytes of each column whose values vary in length.
+    """
 
     rows: DataFrame
     count: int
-    bytes: int
+    contents: Mapping[str, int]
     metrics: dict[str, Any]
 
+    def only(self, *columns: str) -> "Saved":
+        """Some of the columns, which may be small where the whole is not."""
+        contents = {name: size for name, size in self.contents.items() if name in columns}
+        return Saved(self.rows.select(*columns), self.count, contents, self.metrics)
+
+    @property
+    def bytes(self) -> int:
+        """The size of the rows in memory."""
+        return _BYTES_PER_VALUE * self.count * len(self.rows.columns) + sum(self.contents.values())
+
     @property
     def is_small(self) -> bool:
-        """Whether every executor can hold a copy of the rows."""
-        return self.bytes <= BROADCAST_BYTES
+        """Whether the rows are within the session's limit for a broadcast."""
+        return self.bytes <= broadcast_limit(self.rows.sparkSession)
 
     @property
     def lookup(self) -> DataFrame:
-        """The rows as one side of a join: broadcast if they were measured to be small."""
+        """The rows as one side of a join: broadcast if they are small, and shuffled if not.
+
+        Spark would find out by itself, but only after it had shuffled the other side.
+        """
         return F.broadcast(self.rows) if self.is_small else self.rows
 
 
@@ -56,15 +73,12 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 def save(rows: DataFrame, *, as_table: bool = False, **metrics: str) -> Saved:
     """Checkpoint rows and, in the same pass, measure them and evaluate SQL aggregates on them."""
-    widths = [
-        "8L"
-        if isinstance(column.dataType, _FIXED_WIDTH)
-        else f"16L + coalesce(octet_length(CAST(`{column.name}` AS STRING)), 0)"
-        for column in rows.schema
-    ]
-    wanted = {"_count": "count(*)", "_bytes": f"coalesce(sum({' + '.join(widths)}), 0)", **metrics}
+    varying = [each.name for each in rows.schema if not isinstance(each.dataType, _FIXED_WIDTH)]
+    sizes = {f"_size_{name}": f"sum(octet_length(CAST(`{name}` AS STRING)))" for name in varying}
+    wanted = {"_count": "count(*)", **sizes, **metrics}
     tally = Observation()
-    observed = rows.observe(tally, *(F.expr(f"{sql} AS {name}") for name, sql in wanted.items()))
+    observed = rows.observe(tally, *(F.expr(f"{sql} AS `{name}`") for name, sql in wanted.items()))
     kept = scratch_table(observed) if as_table else checkpoint(observed)
-    measured = dict(tally.get)
-    return Saved(kept, measured.pop("_count"), measured.pop("_bytes"), measured)
+    found = tally.get
+    contents = {name: found[f"_size_{name}"] or 0 for name in varying}
+    return Saved(kept, found["_count"], contents, {name: found[name] for name in metrics})

@@ -24,7 +24,7 @@ _MEETINGS = 3
 def with_sizes(pairs: DataFrame, sizes: Saved) -> DataFrame:
     """Add `size_a` and `size_b` to pairs, from the `size` of each `item`."""
     for side in "ab":
-        of_side = sizes.lookup.selectExpr(f"item AS item_{side}", f"size AS size_{side}")
+        of_side = sizes.only("item", "size").lookup.toDF(f"item_{side}", f"size_{side}")
         pairs = skew_join(pairs, of_side, f"item_{side}")
     return pairs
 
@@ -49,7 +49,7 @@ def similar_sets(
         items.rows.groupBy("fingerprint", "size").agg(F.expr("min(item) AS item")),
         oversized=f"count_if(size > {STRETCH_ROWS})",
     )
-    sets = skew_join(members, originals.lookup.select("item", "size"), "item")
+    sets = skew_join(members, originals.only("item", "size").lookup, "item")
     meetings = min(_MEETINGS, ceil(threshold * min_size))
     smallest = _smallest_groups(sets, threshold, meetings, bool(originals.metrics["oversized"]))
     candidates = _candidates(sets, checkpoint(smallest), threshold, meetings, crowd)

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit the jobs. None of them affects a result."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Splitting the join of a hot key is worth the extra shuffle that it can cause.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The limit for broadcasting a side of a join whose size has been measured.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Spark removes a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Row counts of writes come back as events, which Spark drops when this queue is full.
@@ -37,3 +40,11 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts rows of a known size; negative if never."""
+    setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    setting = setting or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

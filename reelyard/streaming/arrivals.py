@@ -61,5 +61,5 @@ def first_deliveries(
         return arrived
     seen = union_all(tables.sections(name, periods).select(*key) for name in stored)
     # The semi-join filters the stored keys in their scan, so only the repeated ones are shuffled.
-    repeated = seen.join(arrived.lookup, list(key), "left_semi")
+    repeated = seen.join(arrived.only(*key).lookup, list(key), "left_semi")
     return save(arrived.rows.join(repeated, list(key), "left_anti"), **metrics)

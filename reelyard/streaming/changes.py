@@ -47,13 +47,14 @@ def apply_statements(draft: Draft, batch: DataFrame, now: datetime | None) -> No
     draft.state[_READ_THROUGH] = arrived.metrics["last"]
 
     draft.create_if_missing(_WAITING, CHANGE_LOG)
-    ended_before = draft[_ENDED].join(arrived.rows.select("txn_id").distinct(), "txn_id", "semi")
-    live = union_all([draft[_WAITING], skew_join(arrived.rows, ended_before, "txn_id", "anti")])
+    mentioned = arrived.rows.select("txn_id").distinct()
+    ended = draft[_ENDED].join(mentioned, "txn_id", "left_semi")
+    live = union_all([draft[_WAITING], skew_join(arrived.rows, ended, "txn_id", "left_anti")])
     ending = live.where("kind = 'commit'").select("txn_id").distinct()
     run_together(
         draft.spark,
         lambda: _apply_committed(draft, live, load_time(now)),
-        lambda: draft.replace(_WAITING, skew_join(live, ending, "txn_id", "anti")),
+        lambda: draft.replace(_WAITING, skew_join(live, ending, "txn_id", "left_anti")),
         lambda: draft.append(_ENDED, ending),
     )
 

@@ -27,10 +27,13 @@ _PAIR = ["user_id", "movie_id"]
 
 
 def update_scores(draft: Draft, batch: DataFrame) -> None:
-    """Adjust the totals by the difference that each newer score makes. Older ones are ignored."""
+    """Adjust the totals by the difference that each newer score makes. Older ones are ignored.
+
+    The score that a new one replaces can be of any age, so every batch scans all accepted ratings.
+    """
     offered = save(current_scores(batch))
-    standing = current_scores(draft[_ACCEPTED].join(offered.lookup, _PAIR, "left_semi"))
-    previous = standing.selectExpr(*_PAIR, "struct(rated_at, score) AS previous")
+    earlier = draft[_ACCEPTED].join(offered.only(*_PAIR).lookup, _PAIR, "left_semi")
+    previous = current_scores(earlier).selectExpr(*_PAIR, "struct(rated_at, score) AS previous")
     newer = checkpoint(
         offered.rows.join(previous, _PAIR, "left").where(
             "previous IS NULL OR struct(rated_at, score) > previous"

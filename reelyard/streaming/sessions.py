@@ -92,7 +92,8 @@ def _revise_sessions(draft: Draft, new: Saved) -> None:
         periods=periods_of(draft, "last_start"),
     )
     periods = {*before.metrics["periods"], *after.metrics["periods"]}
-    kept = draft.sections(SESSIONS, periods).join(before.lookup, ["user_id", "first_start"], "anti")
+    outdated = before.only("user_id", "first_start").lookup
+    kept = draft.sections(SESSIONS, periods).join(outdated, outdated.columns, "left_anti")
     revised = union_all([kept, after.rows])
     draft.replace_sections(SESSIONS, revised, by_period(draft, "last_start"), periods)
 

@@ -64,7 +64,7 @@ def _whole_statements(spark: SparkSession, path: str) -> DataFrame:
         .select(F.array_join("parts.statement", "\n"), F.expr("parts[0].table_name"))
         .toDF("statement", "table_name")
     )
-    single = lines.join(pieces.lookup, "line", "left_anti").select(*rejoined.columns)
+    single = lines.join(pieces.only("line").lookup, "line", "left_anti").select(*rejoined.columns)
     return union_all([single, rejoined])
 
 

@@ -148,5 +148,6 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 # Makes Spark treat a few rows as it would treat many: spread over tasks and joined by shuffling.
 SPREAD_OUT = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

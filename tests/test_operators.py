@@ -64,7 +64,7 @@ def test_running_values_carry_over_between_stretches(spark, how, backwards):
 def test_hot_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark):
     rows = spark.range(0, 100_000, numPartitions=8).selectExpr("id * (id % 2) AS key", "hash(id) v")
     sensitive = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        **SPREAD_OUT,
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -83,13 +83,13 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert bag(top) == bag([(99, 1, 1), (97, 1, 2), (98, 0, 1), (96, 0, 2)])
 
 
-def test_only_rows_measured_to_be_small_are_broadcast(spark, monkeypatch):
-    saved = lineage.save(spark.range(100).withColumn("text", F.lit("x" * 76)))
-    assert (saved.count, saved.bytes) == (100, 10_000)
-    with settings(spark, SPREAD_OUT):
-        assert "Broadcast" in final_plan(spark.range(10).join(saved.lookup, "id"))
-        monkeypatch.setattr(lineage, "BROADCAST_BYTES", 9_999)
-        assert "Broadcast" not in final_plan(spark.range(10).join(saved.lookup, "id"))
+def test_only_rows_measured_to_be_small_are_broadcast(spark):
+    saved = lineage.save(spark.range(100).withColumn("text", F.lit("é" * 42)))
+    assert (saved.count, saved.bytes, saved.only("id").bytes) == (100, 10_000, 800)
+    with settings(spark, {**SPREAD_OUT, "spark.sql.adaptive.autoBroadcastJoinThreshold": "1KB"}):
+        assert "Broadcast" not in final_plan(spark.range(9999).join(saved.lookup, "id"))
+        narrow = final_plan(spark.range(9999).join(saved.only("id").lookup, "id"))
+        assert "Broadcast" in narrow and "hashpartitioning" not in narrow
 
 
 def test_roots_of_deep_chains_loops_and_orphans(spark):
