@@ -12,9 +12,13 @@ def expand_grants(spark: SparkSession, source: str) -> DataFrame:
     return privileges.expand_grants(open_tables(spark, source)["change_log"])
 
 
+def _standing(spark: SparkSession, source: str) -> DataFrame:
+    return privileges.standing_grants(expand_grants(spark, source))
+
+
 def direct_privileges(spark: SparkSession, source: str, grantee: str | None = None) -> DataFrame:
     """List what every role and account, or the given one, was granted and still holds."""
-    held = privileges.direct_privileges(privileges.standing_grants(expand_grants(spark, source)))
+    held = privileges.direct_privileges(_standing(spark, source))
     return held if grantee is None else held.where(F.col("grantee") == grantee)
 
 
@@ -26,4 +30,11 @@ def effective_privileges(spark: SparkSession, source: str) -> DataFrame:
 
 def cascading_revoke(spark: SparkSession, source: str) -> DataFrame:
     """Show which standing grants lapse because no chain leads to them from the owner."""
-    return privileges.grant_chains(privileges.standing_grants(expand_grants(spark, source)))
+    return privileges.grant_chains(_standing(spark, source)).drop("grantable")
+
+
+def supported_privileges(spark: SparkSession, source: str) -> DataFrame:
+    """List what each account may still do once every lapsed grant is taken away."""
+    supported = privileges.grant_chains(_standing(spark, source)).where("is_supported")
+    members = privileges.role_members(open_tables(spark, source)["change_log"])
+    return privileges.effective_privileges(privileges.direct_privileges(supported), members)

@@ -111,6 +111,7 @@ def grant_chains(standing: DataFrame) -> DataFrame:
         "grantee",
         "object_name",
         "privilege",
+        "grantable",
         "hops IS NOT NULL AS is_supported",
         "CAST(hops + 1 AS INT) AS chain_length",
     )

@@ -18,14 +18,17 @@ _STANDING = f"""standing AS (
         AND change_id = max(change_id) OVER (PARTITION BY grantor, grantee, object_name, privilege)
 )"""
 
-DIRECT_PRIVILEGES_SQL = f"""
-WITH {_STANDING}
+
+def _direct(grants: str) -> str:
+    return f"""
 SELECT grantee, object_name, privilege, count(*) AS grantor_count, bool_or(grantable) AS grantable
-FROM standing GROUP BY 1, 2, 3
+FROM ({grants}) GROUP BY 1, 2, 3
 """
 
-EFFECTIVE_PRIVILEGES_SQL = f"""
-WITH direct AS ({DIRECT_PRIVILEGES_SQL}), acts_as AS (
+
+def _effective(direct: str) -> str:
+    return f"""
+WITH direct AS ({direct}), acts_as AS (
     SELECT grantee AS account_name, grantee FROM direct
     UNION
     SELECT * FROM (SELECT grantee, unnest(object_names) AS role FROM change_log
@@ -36,6 +39,11 @@ SELECT account_name, object_name, privilege, bool_or(grantee = account_name) AS
 FROM acts_as JOIN direct USING (grantee) WHERE account_name[:5] <> 'ROLE_' GROUP BY 1, 2, 3
 """
 
+
+DIRECT_PRIVILEGES_SQL = _direct(f"WITH {_STANDING} FROM standing")
+
+EFFECTIVE_PRIVILEGES_SQL = _effective(DIRECT_PRIVILEGES_SQL)
+
 CASCADING_REVOKE_SQL = f"""
 WITH RECURSIVE {_STANDING}, grants AS (
     SELECT row_number() OVER (ORDER BY change_id, object_name) AS id, * FROM standing
@@ -51,3 +59,9 @@ SELECT grantor, grantee, object_name, privilege, chain_length IS NOT NULL AS is_
        chain_length
 FROM grants LEFT JOIN supported USING (id)
 """
+
+_SUPPORTED = f"""
+WITH {_STANDING} FROM standing NATURAL JOIN ({CASCADING_REVOKE_SQL}) WHERE is_supported
+"""
+
+SUPPORTED_PRIVILEGES_SQL = _effective(_direct(_SUPPORTED))

@@ -1,4 +1,6 @@
-"""Control over how often Spark evaluates an expression."""
+"""Control over how often, and in which order, Spark evaluates expressions."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +14,9 @@ def evaluated_once(value: Column) -> Column:
     one.
     """
     return F.explode(F.array(value))
+
+
+def first_failed(tests: Mapping[str, str], otherwise: str) -> Column:
+    """The name of the first SQL condition that is false or null for a row."""
+    cases = " ".join(f"WHEN ({test}) IS NOT TRUE THEN '{name}'" for name, test in tests.items())
+    return F.expr(f"CASE {cases} ELSE '{otherwise}' END")

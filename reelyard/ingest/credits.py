@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.functions.evaluation import first_failed
 from reelyard.functions.numbers import parse_int
-from reelyard.operators.joins import skew_join
+from reelyard.operators.joins import mark_matches, skew_join
 from reelyard.operators.lineage import Saved, checkpoint, save
 from reelyard.operators.numbering import number_rows
 from reelyard.schema import FIRST_BIRTH_YEAR, LAST_BIRTH_YEAR, MOVIE_CAST, PEOPLE
@@ -20,14 +21,21 @@ ROLE_OF_CATEGORY = {
 }
 
 
+def _credit_lines(feeds: Feeds) -> DataFrame:
+    """All lines of the credit feed. `cast_role` is null for a category that is not kept."""
+    roles = " ".join(f"WHEN '{name}' THEN '{role}'" for name, role in ROLE_OF_CATEGORY.items())
+    return feeds.parsed(CREDITS).selectExpr(
+        "line_id",
+        "well_formed",
+        "tconst AS imdb_id",
+        "nconst",
+        f"CASE category {roles} END AS cast_role",
+    )
+
+
 def distinct_credits(feeds: Feeds, titles: Saved) -> DataFrame:
     """Each `movie_id`, `nconst` and `cast_role` once, for the given titles only."""
-    credits = (
-        feeds.rows(CREDITS)
-        .where(F.col("category").isin(*ROLE_OF_CATEGORY))
-        .replace(ROLE_OF_CATEGORY, subset="category")
-        .selectExpr("tconst AS imdb_id", "nconst", "category AS cast_role")
-    )
+    credits = _credit_lines(feeds).where("well_formed AND cast_role IS NOT NULL")
     of_titles = skew_join(credits, titles.only("imdb_id", "movie_id").lookup, "imdb_id")
     return of_titles.select("movie_id", "nconst", "cast_role").distinct()
 
@@ -56,3 +64,21 @@ def people_tables(feeds: Feeds, titles: Saved) -> tuple[DataFrame, DataFrame]:
     people = credited_people(feeds, credits)
     cast = skew_join(credits, people.selectExpr("imdb_id AS nconst", "person_id"), "nconst")
     return people, cast.select(*MOVIE_CAST.columns)
+
+
+def drop_reasons(feeds: Feeds, titles: Saved) -> DataFrame:
+    """The `outcome` of every line of the credit feed. Of equal credits the first is `kept`."""
+    credit = ["imdb_id", "nconst", "cast_role"]
+    lines = mark_matches(_credit_lines(feeds), titles.only("imdb_id").lookup, "has_title")
+    lines = checkpoint(mark_matches(lines, feeds.rows(NAMES)[["nconst"]].distinct(), "has_name"))
+    usable = lines.where("well_formed AND has_title AND has_name")
+    firsts = usable.groupBy(*credit).agg(F.expr("min(line_id) AS first_line"))
+    tests = {
+        "malformed": "well_formed",
+        "title_not_kept": "has_title",
+        "other_category": "cast_role IS NOT NULL",
+        "unknown_person": "has_name",
+        "repeated": "line_id = first_line",
+    }
+    outcome = first_failed(tests, otherwise="kept").alias("outcome")
+    return skew_join(lines, firsts, credit, "left").select("line_id", outcome)

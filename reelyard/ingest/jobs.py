@@ -95,6 +95,14 @@ def ingest_drop_reasons(
     return titles.drop_reasons(open_feeds(spark, source), min_votes, max_movies)
 
 
+def ingest_credit_drop_reasons(
+    spark: SparkSession, source: str, min_votes: int = MIN_VOTES, max_movies: int = MAX_MOVIES
+) -> DataFrame:
+    """Account for every line of the credit feed: kept as a cast link, or why it was dropped."""
+    feeds = open_feeds(spark, source)
+    return credits.drop_reasons(feeds, titles.kept_titles(feeds, min_votes, max_movies))
+
+
 def refresh_movies_from_feeds(
     spark: SparkSession,
     source: str,

@@ -40,7 +40,8 @@ _KEPT = f"""{FEED_ROWS}, popular AS (
 )"""
 
 _PEOPLE = f"""{_KEPT}, credits AS (
-    SELECT movie_id, nconst, if(category IN ('actress', 'self'), 'actor', category) AS cast_role
+    SELECT credit_rows.line_id, movie_id, nconst,
+           if(category IN ('actress', 'self'), 'actor', category) AS cast_role
     FROM credit_rows JOIN kept USING (tconst)
     WHERE category IN ('actor', 'actress', 'self', 'director', 'writer')
 ), credited AS (
@@ -87,6 +88,18 @@ SELECT line_id,
 FROM feed_lines l LEFT JOIN typed_titles t USING (line_id) WHERE l.feed = 'title.basics'
 """
 
+INGEST_CREDIT_DROP_REASONS_SQL = f"""
+WITH {_PEOPLE}
+SELECT line_id,
+       CASE WHEN line_id NOT IN (SELECT line_id FROM credit_rows) THEN 'malformed'
+            WHEN NOT EXISTS (FROM kept WHERE tconst = c.tconst) THEN 'title_not_kept'
+            WHEN line_id NOT IN (SELECT line_id FROM credits) THEN 'other_category'
+            WHEN NOT EXISTS (FROM credited WHERE nconst = c.nconst) THEN 'unknown_person'
+            WHEN line_id IN (SELECT min(line_id) FROM credits GROUP BY movie_id, nconst, cast_role)
+            THEN 'kept' ELSE 'repeated' END AS outcome
+FROM feed_lines l LEFT JOIN credit_rows c USING (line_id) WHERE l.feed = 'title.principals'
+"""
+
 REFRESH_MOVIES_FROM_FEEDS_SQL = f"""
 WITH {_KEPT}
 SELECT m.movie_id, imdb_id, k.title, k.release_year, k.runtime_min, quality, status, added_at,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.edits.defaults import with_defaults
+from reelyard.functions.evaluation import first_failed
 from reelyard.functions.numbers import parse_int
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import skew_join
@@ -95,12 +96,11 @@ def drop_reasons(feeds: Feeds, min_votes: int, max_movies: int) -> DataFrame:
         "superseded": "movie_id IS NOT NULL",
         "over_limit": f"movie_id <= {max_movies}",
     }
-    failed = " ".join(f"WHEN ({test}) IS NOT TRUE THEN '{name}'" for name, test in tests.items())
     ranks = ranked_titles(feeds, min_votes).only("line_id", "movie_id").lookup
     return (
         skew_join(_title_lines(feeds), popular_titles(feeds, min_votes), "imdb_id", "left")
         .join(ranks, "line_id", "left")
-        .selectExpr("line_id", f"CASE {failed} ELSE 'kept' END AS outcome")
+        .select("line_id", first_failed(tests, otherwise="kept").alias("outcome"))
     )
 
 

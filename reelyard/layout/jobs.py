@@ -62,6 +62,11 @@ def profile_value_scatter(
     return profiles.value_scatter(rows, "movie_id", columns, rows_per_block)
 
 
+def profile_hot_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Show how unevenly the rows of each foreign key are spread over its ids."""
+    return profiles.hot_keys(open_tables(spark, source))
+
+
 def column_statistics(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Gather and store statistics for every column of the ten tables."""
     statistics = profiles.column_statistics(open_tables(spark, source))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelyard.functions.numbers import SKETCH_BITS
 from reelyard.operators.frames import union_all
 from reelyard.operators.numbering import number_rows
+from reelyard.quality.parents import id_uses
 from reelyard.schema import TABLES, TEXT, Field
 
 
@@ -36,6 +37,24 @@ def value_scatter(
     )
 
 
+def hot_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each foreign key in use: its rows, its distinct ids, and the id with the most rows.
+
+    An average hides the one movie or account that makes a join slow or a bucket huge.
+    """
+    return (
+        id_uses(tables, TABLES.values())
+        .groupBy("rule_name")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("count(*) AS distinct_ids"),
+            F.expr("min(struct(-count, id)).id AS hottest_id"),
+            F.expr("max(count) AS hottest_rows"),
+            F.expr("max(count) / sum(count) AS hottest_share"),
+        )
+    )
+
+
 def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's rows, nulls, longest text and estimated distinct values, in a single scan."""
 

@@ -1,5 +1,7 @@
 """What the layout jobs return, stated directly in DuckDB SQL. Tests hold the jobs to it."""
 
+from reelyard.quality.sql import FOREIGN
+
 STORE_SORTED_BY_TITLE_SQL = """
 SELECT *, row_number() OVER (ORDER BY title NULLS LAST, movie_id) AS title_rank FROM movies
 """
@@ -29,3 +31,14 @@ FROM (SELECT 'status' AS column_name, status AS column_value, block FROM blocks
       UNION ALL SELECT 'quality', quality, block FROM blocks)
 GROUP BY 1, 2
 """
+
+PROFILE_HOT_KEYS_SQL = "UNION ALL".join(
+    f"""
+SELECT '{rule}' AS rule_name, sum(n)::BIGINT AS row_count, count(*) AS distinct_ids,
+       first(id ORDER BY n DESC, id) AS hottest_id, max(n) AS hottest_rows,
+       max(n) / sum(n) AS hottest_share
+FROM (SELECT {column} AS id, count(*) AS n FROM {table} WHERE id IS NOT NULL GROUP BY id)
+HAVING count(*) > 0
+"""
+    for table, rule, column, _ in FOREIGN
+)

@@ -6,16 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.concurrency import map_together
+from reelyard.operators.frames import union_all
 from reelyard.operators.joins import mark_matches
 from reelyard.operators.lineage import Saved, save
-from reelyard.schema import TABLES, ForeignKey
+from reelyard.schema import TABLES, ForeignKey, Table
+
+
+def id_uses(tables: Mapping[str, DataFrame], declared: Iterable[Table]) -> DataFrame:
+    """For each foreign key, as `rule_name` and `parent`, the `count` of rows that use each `id`."""
+
+    def used_ids(table: Table) -> DataFrame:
+        cases = ", ".join(f"'{k.rule}', '{k.parent}', {k.column}" for k in table.foreign_keys)
+        stacked = f"stack({len(table.foreign_keys)}, {cases}) AS (rule_name, parent, id)"
+        return tables[table.name].selectExpr(stacked)
+
+    used = union_all(used_ids(table) for table in declared if table.foreign_keys)
+    return used.where("id IS NOT NULL").groupBy(*used.columns).count()
 
 
 def parent_ids(tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[str, Saved]:
-    """The distinct ids of some tables, by table name."""
+    """The distinct ids of one or more tables, by table name."""
     frames = {name: tables[name].select(TABLES[name].id_column).distinct() for name in names}
-    if not frames:
-        return {}
     spark = next(iter(frames.values())).sparkSession
     return map_together(spark, lambda name: save(frames[name]), frames)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelyard.operators.frames import small_frame, union_all
 from reelyard.operators.joins import mark_matches
 from reelyard.quality import rules
-from reelyard.quality.parents import mark_dangling, parent_ids
+from reelyard.quality.parents import id_uses, mark_dangling, parent_ids
 from reelyard.quality.violations import unique_values
 from reelyard.schema import TABLES, Table
 
@@ -87,11 +87,6 @@ def _unique_counts(tables: Mapping[str, DataFrame], checked: list[Table]) -> lis
 
 
 def _foreign_key_counts(tables: Mapping[str, DataFrame], checked: list[Table]) -> list[DataFrame]:
-    def used_ids(table: Table) -> DataFrame:
-        cases = ", ".join(f"'{k.rule}', '{k.parent}', {k.column}" for k in table.foreign_keys)
-        stacked = f"stack({len(table.foreign_keys)}, {cases}) AS (rule_name, parent, id)"
-        return tables[table.name].selectExpr(stacked)
-
     parents = sorted({key.parent for table in checked for key in table.foreign_keys})
     if not parents:
         return []
@@ -99,9 +94,8 @@ def _foreign_key_counts(tables: Mapping[str, DataFrame], checked: list[Table]) -
         tables[name].selectExpr(f"'{name}' AS parent", f"{TABLES[name].id_column} AS id")
         for name in parents
     )
-    used = union_all(used_ids(table) for table in checked if table.foreign_keys)
     # Counting first leaves one row per id, so a popular movie weighs nothing in the join.
-    uses = used.where("id IS NOT NULL").groupBy("rule_name", "parent", "id").count()
+    uses = id_uses(tables, checked)
     return [uses.join(known, known.columns, "left_anti").select("rule_name", "count")]
 
 
