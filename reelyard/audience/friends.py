@@ -10,9 +10,10 @@ from reelyard.operators.frames import small_frame, union_all
 from reelyard.operators.graphs import both_ways, connected_components, hop_distances
 from reelyard.operators.joins import attach_summaries, skew_join
 from reelyard.operators.lineage import Saved, checkpoint, save
+from reelyard.operators.numbering import number_within
 from reelyard.operators.pairs import shared_groups
 from reelyard.operators.shortlists import heads_of_lists
-from reelyard.operators.windows import id_stretch, running, top_per_group
+from reelyard.operators.windows import top_per_group
 
 # A user who likes more movies than this does not have them all copied to every friend.
 LONG_LIST = 256
@@ -93,15 +94,7 @@ def _votes_that_matter(
     def liked_by_main(pairs: DataFrame) -> DataFrame:
         return skew_join(skew_join(pairs, main, "user_id"), long_lists, ["friend_id", "movie_id"])
 
-    ranked = running(
-        long_lists.selectExpr("*", "-score AS best_first"),
-        "place",
-        "sum",
-        "1",
-        by=["friend_id"],
-        order_by=["best_first", "movie_id"],
-        stretch=f"struct(best_first, {id_stretch('movie_id')})",
-    )
+    ranked = number_within(long_lists, "friend_id", [F.desc("score"), "movie_id"]).lookup
     skipped = liked_by_main(watched).groupBy("user_id").count()
     readers = attach_summaries(main, "user_id", skipped, zero=["count"]).selectExpr(
         "user_id", "friend_id", f"count + {keep} AS depth"

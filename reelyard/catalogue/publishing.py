@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelyard.catalogue.views import VIEWS, view
+from reelyard.functions.literals import quoted
 from reelyard.operators.frames import union_all
 from reelyard.schema import TABLES
 from reelyard.sources.store import Tables
@@ -66,8 +67,5 @@ def list_views(spark: SparkSession, names: list[str]) -> DataFrame:
 def _create_view(
     spark: SparkSession, name: str, schema: StructType, query: str, description: str = ""
 ) -> None:
-    def comment(text: str) -> str:
-        return "COMMENT '" + text.replace("'", "\\'") + "'"
-
-    columns = ", ".join(f"{each.name} {comment(each.metadata['comment'])}" for each in schema)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) {comment(description)} AS {query}")
+    columns = ", ".join(f"{c.name} COMMENT {quoted(c.metadata['comment'])}" for c in schema)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT {quoted(description)} AS {query}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import attach_summaries, skew_join
 from reelyard.operators.lineage import Saved, save
+from reelyard.operators.numbering import number_rows
 from reelyard.operators.windows import STRETCH_ROWS, id_stretch, running
 from reelyard.sources.store import Draft
 
@@ -25,16 +26,21 @@ def committed_edits(change_log: DataFrame) -> DataFrame:
     A transaction ends at its first commit. A rollback undoes what lies between it and the latest
     earlier savepoint of its name, so an edit is undone if any later rollback reaches back past it.
     """
-    statements = change_log.where("txn_id IS NOT NULL")
+    in_transactions = change_log.where("txn_id IS NOT NULL")
+    statements = in_transactions.select("change_id", "txn_id", "kind", *_VALUES)
     transactions = save(
         statements.groupBy("txn_id").agg(F.expr(_COMMIT_ID), F.expr("count(*) AS length")),
         oversized=f"count_if(length > {STRETCH_ROWS})",
     )
-    stretch = id_stretch("change_id") if transactions.metrics["oversized"] else None
+    stretch = None
+    if transactions.metrics["oversized"]:
+        # Ids can have gaps of any size, so long transactions are cut by position instead.
+        statements = number_rows(statements, ["change_id"], "position").rows
+        stretch = id_stretch("position")
 
     marks = statements.where("kind IN ('savepoint', 'rollback_to') AND tag IS NOT NULL")
     rollbacks = running(
-        marks.select("change_id", "txn_id", "kind", "tag"),
+        marks,
         "back_to",
         "max",
         "IF(kind = 'savepoint', change_id, NULL)",

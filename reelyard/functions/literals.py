@@ -1,9 +1,7 @@
-"""Values as the SQL literals of a dump, and back."""
+"""Spark SQL expressions that turn values into the literals of a dump, and back."""
 
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from reelyard.schema import MOMENT, TEXT
@@ -13,24 +11,32 @@ _MOMENT_OPEN = "TO_DATE('"
 _MOMENT_CLOSE = "','YYYY-MM-DD HH24:MI:SS')"
 
 
-def to_literal(value: Column, data_type: DataType) -> Column:
+def quoted(text: str) -> str:
+    """A constant text in Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_QUOTE, _TWO_QUOTES = quoted("'"), quoted("''")
+
+
+def to_literal(value: str, data_type: DataType) -> str:
     """`NULL`, a plain integer, quoted text, or a `TO_DATE` call to the whole second."""
-    text = value.cast("string")
+    text = f"string({value})"
     if data_type == TEXT:
-        text = F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("''")), F.lit("'"))
+        text = f"{_QUOTE} || replace({text}, {_QUOTE}, {_TWO_QUOTES}) || {_QUOTE}"
     elif data_type == MOMENT:
-        text = F.concat(F.lit(_MOMENT_OPEN), F.substring_index(text, ".", 1), F.lit(_MOMENT_CLOSE))
-    return F.coalesce(text, F.lit("NULL"))
+        whole_seconds = f"substring_index({text}, '.', 1)"
+        text = f"{quoted(_MOMENT_OPEN)} || {whole_seconds} || {quoted(_MOMENT_CLOSE)}"
+    return f"coalesce({text}, 'NULL')"
 
 
-def from_literal(literal: Column, data_type: DataType) -> Column:
+def from_literal(literal: str, data_type: DataType) -> str:
     """The value of a well-formed literal other than `NULL`; null if the type cannot hold it."""
     if data_type == TEXT:
-        inner = F.substring(literal, 2, F.length(literal) - 2)
-        return F.replace(inner, F.lit("''"), F.lit("'"))
+        return f"replace(substr({literal}, 2, length({literal}) - 2), {_TWO_QUOTES}, {_QUOTE})"
     if data_type == MOMENT:
-        literal = F.split_part(literal, F.lit("'"), F.lit(2))
-    return literal.try_cast(data_type)
+        literal = f"substring_index(substr({literal}, {len(_MOMENT_OPEN) + 1}), {_QUOTE}, 1)"
+    return f"try_cast({literal} AS {data_type.simpleString()})"
 
 
 def literal_pattern(data_type: DataType) -> str:

@@ -17,7 +17,7 @@ from reelyard.functions.times import moment
 from reelyard.operators.frames import small_frame, union_all
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import Saved, checkpoint, save
-from reelyard.operators.numbering import number_rows
+from reelyard.operators.numbering import number_within
 from reelyard.operators.shortlists import heads_of_lists
 from reelyard.operators.windows import top_per_group
 
@@ -137,7 +137,4 @@ def _ranked_lists(seen: DataFrame, members: Saved, available: DataFrame) -> Save
     entries = union_all(
         [local.join(overall, "movie_id"), overall.withColumn("community", F.lit(_EVERYONE))]
     ).selectExpr("community", "movie_id", "coalesce(count, 0) + prior AS strength")
-    ordered = number_rows(entries, ["community", F.desc("strength"), "movie_id"], "number").rows
-    extents = ordered.groupBy("community").agg(F.min("number"), F.count("*"))
-    placed = skew_join(ordered, extents.toDF("community", "first", "length"), "community")
-    return save(placed.withColumn("place", F.expr("number - first + 1")).drop("number", "first"))
+    return number_within(entries, "community", [F.desc("strength"), "movie_id"])

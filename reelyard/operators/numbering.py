@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import Saved, save
 
 # `monotonically_increasing_id` keeps the partition above this many bits and the row below them.
@@ -34,3 +35,11 @@ def number_rows(
     number = f"array({', '.join(f'{first}L' for first in firsts)})[{_PARTITION}]"
     numbered = ranged.rows.withColumn(name, F.expr(f"{number} + {_ROW_IN_PARTITION}"))
     return replace(ranged, rows=numbered.drop("_position"), metrics={})
+
+
+def number_within(rows: DataFrame, group: str, order_by: Sequence[str | Column]) -> Saved:
+    """Add each row's `place` in its group, from 1, and the group's `length`, however long it is."""
+    ordered = number_rows(rows, [group, *order_by], "_number").rows
+    extents = save(ordered.groupBy(group).agg(F.min("_number"), F.count("*")))
+    placed = skew_join(ordered, extents.lookup.toDF(group, "_first", "length"), group)
+    return save(placed.selectExpr(*rows.columns, "_number - _first + 1 AS place", "length"))

@@ -18,7 +18,7 @@ _COMBINE = {
 
 
 def id_stretch(column: str) -> str:
-    """The SQL that cuts an id column into stretches of `STRETCH_ROWS` consecutive values."""
+    """The SQL that cuts a column of consecutive numbers into stretches of `STRETCH_ROWS`."""
     return f"{column} DIV {STRETCH_ROWS}"
 
 

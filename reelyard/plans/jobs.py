@@ -20,7 +20,7 @@ from reelyard.synthetic.generator import DEFAULT_SEED, Generator
 def create_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Create the ten tables, empty and described, and list their data dictionary.
 
-    Tables at `source`, which a load would put into them, must have the same columns and types.
+    Tables at `source`, which a load would put into them, must have all their columns.
     """
     loading.require_declared_columns(open_tables(spark, source))
     draft = Store(spark, target).draft()

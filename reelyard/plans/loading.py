@@ -33,16 +33,15 @@ def is_loaded(tables: Tables) -> bool:
 
 
 def require_declared_columns(given: Tables) -> None:
-    """Raise `ValueError` if the files of any of the ten tables have other columns or types.
+    """Raise `ValueError` if the files of any of the ten tables lack one of its columns.
 
     Reading with an explicit schema would turn a missing column into nulls without a word.
     """
 
     def check(name: str) -> None:
-        found = dict(given.spark.read.parquet(*given.locations[name].folders).dtypes)
-        declared = {each.name: each.type.simpleString() for each in TABLES[name].fields}
-        if found != declared:
-            raise ValueError(f"{name} has the columns {found} in place of {declared}")
+        found = given.spark.read.parquet(*given.locations[name].folders).columns
+        if missing := [column for column in TABLES[name].columns if column not in found]:
+            raise ValueError(f"{name} has the columns {found} and lacks {missing}")
 
     map_together(given.spark, check, filter(given.has_files, TABLES))
 
@@ -73,13 +72,14 @@ def data_dictionary(tables: Tables) -> DataFrame:
     return small_frame(tables.spark, columns, _DICTIONARY)
 
 
-def load_screened(draft: Draft, given: Mapping[str, DataFrame]) -> None:
+def load_screened(draft: Draft, given: Tables) -> None:
     """Replace the ten tables with the given rows that keep every rule, and quarantine the rest."""
 
     def load(name: str, parents: Mapping[str, Saved]) -> None:
         accepted, rejected = screen(TABLES[name], given[name], parents)
         draft.replace_all({name: accepted, quarantine_of(name): rejected})
 
+    require_declared_columns(given)
     start_afresh(draft)
     independent = [name for name, table in TABLES.items() if not table.foreign_keys]
     dependent = [name for name in TABLES if name not in independent]

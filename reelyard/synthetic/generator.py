@@ -13,7 +13,7 @@ from reelyard.operators.frames import empty_frame
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import Saved
 from reelyard.operators.numbering import number_rows
-from reelyard.operators.windows import STRETCH_ROWS, id_stretch, running
+from reelyard.operators.windows import STRETCH_ROWS, running
 from reelyard.schema import FRIENDSHIPS, MOVIE_COMMENTS, RATINGS, WATCH_HISTORY
 
 DEFAULT_SEED = 42
@@ -120,6 +120,7 @@ class Generator:
         if not (users.count and movies.count):
             return empty_frame(self.spark, MOVIE_COMMENTS.struct)
         draws = Draws(self.seed, "movie_comments", "id")
+        ids_per_stretch = movies.count * STRETCH_ROWS
         ranked = running(
             self._numbers(1, count).withColumn("movie", draws.below("movie", movies.count)),
             "place",
@@ -127,7 +128,7 @@ class Generator:
             "1",
             by=["movie"],
             order_by=["id"],
-            stretch=id_stretch("id") if count > movies.count * STRETCH_ROWS else None,
+            stretch=f"id DIV {ids_per_stretch}" if count > ids_per_stretch else None,
         )
         replies = (F.col("place") > 1) & (draws.below("reply", 100) < REPLY_PERCENT)
         answers = F.when(replies, draws.below("parent", F.col("place") - 1) + 1)

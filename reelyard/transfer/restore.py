@@ -134,15 +134,15 @@ def _typed_rows(table: Table, statements: DataFrame) -> DataFrame:
     values = F.expr(f"string({inside})")
     expected = ", ".join(literal_pattern(each.type) for each in table.fields)
     sound = values.rlike(rf"\A{expected}\z") & F.col("statement").endswith(")")
-    failure = F.expr(f"raise_error('Cannot read statement: ' || left(statement, {_EXCERPT}))")
-    literals = evaluated_once(F.when(sound, _split_literals(table, values)).otherwise(failure))
-    rows = statements.where(F.col("table_name") == table.name).withColumn("literals", literals)
+    failure = f"raise_error('Cannot read statement: ' || left(statement, {_EXCERPT}))"
+    literals = F.when(sound, _split_literals(table, values)).otherwise(F.expr(failure))
     columns = []
     for position, column in enumerate(table.fields):
-        literal = F.col("literals")[position]
-        value = F.coalesce(from_literal(literal, column.type), failure)
-        columns.append(F.when(literal != "NULL", value).alias(column.name))
-    return rows.select(*columns)
+        literal = f"literals[{position}]"
+        value = f"coalesce({from_literal(literal, column.type)}, {failure})"
+        columns.append(f"IF({literal} = 'NULL', NULL, {value}) AS {column.name}")
+    rows = statements.where(f"table_name = '{table.name}'")
+    return rows.withColumn("literals", evaluated_once(literals)).selectExpr(*columns)
 
 
 def _split_literals(table: Table, values: Column) -> Column:

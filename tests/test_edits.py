@@ -8,6 +8,7 @@ from reelyard import Store, open_tables
 from reelyard.edits import jobs, sql, statements
 from reelyard.edits.defaults import with_defaults
 from reelyard.edits.script import EDITED
+from reelyard.operators import windows
 from reelyard.schema import TABLES
 from reelyard.sources.store import Draft
 from tests import stepwise, support
@@ -16,7 +17,8 @@ from tests.support import NOON, assert_matches_sql, bag, movie, write_tables
 
 
 def test_long_transactions_are_split_with_the_same_result(spark, messy, monkeypatch):
-    monkeypatch.setattr(statements, "STRETCH_ROWS", 1)
+    for module in (statements, windows):
+        monkeypatch.setattr(module, "STRETCH_ROWS", 3)
     assert_matches_sql(jobs.committed_changes(spark, messy), messy, sql.COMMITTED_CHANGES_SQL)
 
 

@@ -77,10 +77,11 @@ def test_creating_the_schema_empties_a_loaded_store(spark, messy, reloaded, targ
     assert ("movies", "quality", 6, "string", 4, False, "HD") in [row[:7] for row in dictionary]
 
 
-def test_tables_with_other_columns_are_refused(spark, tmp_path):
+@pytest.mark.parametrize("job", [jobs.create_schema, jobs.reload_tables])
+def test_a_table_that_lacks_a_column_is_refused(spark, tmp_path, job):
     pq.write_table(pa.table({"genre_id": [1], "label": ["x"]}), tmp_path / "genres.parquet")
     with pytest.raises(ValueError, match="genres has the columns"):
-        jobs.create_schema(spark, str(tmp_path))
+        job(spark, str(tmp_path))
 
 
 def test_a_full_load_replaces_all_tables_unless_a_row_is_bad(spark, tmp_path, target):

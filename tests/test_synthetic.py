@@ -117,3 +117,10 @@ def test_rows_depend_on_the_seed_and_not_on_the_split(spark, source, monkeypatch
     monkeypatch.setattr(generator, "_ROWS_PER_TASK", (10, 70))
     with settings(spark, SPREAD_OUT):
         assert rows == bag(job(spark, source, rows=500))
+
+
+def test_replies_do_not_change_when_a_busy_movie_is_ranked_in_pieces(spark, tmp_path, monkeypatch):
+    source = write_tables(tmp_path, users=[user(1)], movies=[movie(1), movie(2)])
+    whole = bag(jobs.generate_comments(spark, source, rows=200))
+    monkeypatch.setattr(generator, "STRETCH_ROWS", 7)
+    assert bag(jobs.generate_comments(spark, source, rows=200)) == whole
