@@ -1,7 +1,7 @@
 """Activity tables in hash buckets, so that summaries and joins on their key need no shuffle.
 
-Spark reads a bucket in one task. A key with more rows than an average bucket is therefore
-kept beside the buckets, in ordinary files that any number of tasks can share.
+Spark reads a bucket in one task. A key with more rows than an average bucket is therefore kept
+beside the buckets, in ordinary files that any number of tasks can share.
 """
 
 import hashlib
@@ -28,6 +28,9 @@ ROWS_PER_BUCKET = 1_000_000
 
 _FEWEST_BUCKETS, _MOST_BUCKETS = 8, 100_000
 
+# In a table of up to this many rows it is not worth looking for hot keys.
+_SMALL_TABLE = 50_000
+
 
 def store_grouped(
     draft: Draft,
@@ -41,7 +44,7 @@ def store_grouped(
 
     def rewrite(name: str) -> None:
         rows, key, overflow = tables[name], GROUPINGS[name][0], []
-        if sizes[name] > rows_per_bucket:
+        if sizes[name] > min(rows_per_bucket, _SMALL_TABLE):
             hot = save(rows.groupBy(key).count().where(f"count > {sizes[name] // buckets}"))
             if hot.count:
                 overflow.append(draft.store.new_folder(name))
@@ -53,6 +56,7 @@ def store_grouped(
         writer = arranged.write.bucketBy(buckets, key).sortBy(*GROUPINGS[name])
         writer.saveAsTable(_catalog_name(name, folder), format="parquet", path=folder)
         draft.attach(name, TABLES[name].struct, folder, *overflow, buckets=buckets)
+        draft.written[name] = sizes[name]
 
     map_together(draft.spark, rewrite, names)
 

@@ -15,6 +15,18 @@ from reelyard.session import shuffle_partitions
 # A group is crowded above this many members. It is also the side of the tiles that tasks pair up.
 CROWD = 256
 
+_MANY_PAIRS = 5_000_000
+
+
+def spread_if_many(rows: DataFrame, pairs: float | None, *keys: str) -> DataFrame:
+    """Use all tasks for the input of a join that may yield many `pairs`.
+
+    Spark goes by the size of a join's input, and would give a small one to few tasks.
+    """
+    if (pairs or 0) < _MANY_PAIRS:
+        return rows
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
 
 def shared_groups(members: DataFrame, at_least: int, crowd: int = CROWD) -> DataFrame:
     """The pairs `item_a` < `item_b` with at least `at_least` groups in common, as `shared`."""
@@ -41,21 +53,23 @@ def _count_shared(
     in common still meet in the smallest of them, so no pair is lost, and the largest groups are
     never paired up. What was set aside is then looked up for the pairs that met.
     """
-    crowded = save(members.groupBy("group").count().where(f"count > {crowd}"))
-    if not crowded.count:
+    sizes = save(members.groupBy("group").count(), most="max(count)", pairs="sum(pow(count, 2))")
+    pairs = sizes.metrics["pairs"]
+    if (sizes.metrics["most"] or 0) <= crowd:
         untiled = sided.withColumn("tiles", F.lit(1))
-        return _meetings(untiled, distinct_pair).where(f"shared >= {at_least}")
+        return _meetings(untiled, distinct_pair, pairs).where(f"shared >= {at_least}")
 
+    crowded = save(sizes.rows.where(f"count > {crowd}"))
     in_crowds = checkpoint(skew_join(sided, crowded.lookup, "group"))
     aside = top_per_group(in_crowds, ["side", "item"], [F.desc("count"), "group"], at_least - 1)
     aside = checkpoint(aside.select("side", "item", "group"))
     paired = checkpoint(sided.join(aside, aside.columns, "left_anti"))
     tiles = paired.groupBy("group").agg(F.expr(f"ceil(count(*) / {2 * crowd}) AS tiles"))
     tiled = skew_join(paired, tiles.where("tiles > 1"), "group", "left").fillna({"tiles": 1})
-    return _add_set_aside(_meetings(tiled, distinct_pair), aside, in_crowds, at_least)
+    return _add_set_aside(_meetings(tiled, distinct_pair, pairs), aside, in_crowds, at_least)
 
 
-def _meetings(sided: DataFrame, distinct_pair: str) -> DataFrame:
+def _meetings(sided: DataFrame, distinct_pair: str, pairs: float | None) -> DataFrame:
     """Count the groups in which two items meet. A group is a grid of `tiles` by `tiles`."""
     keys = ["group", "tile_a", "tile_b"]
 
@@ -66,8 +80,7 @@ def _meetings(sided: DataFrame, distinct_pair: str) -> DataFrame:
             f"pmod(xxhash64(item), tiles) AS tile_{own}",
             f"explode(sequence(0L, tiles - 1)) AS tile_{other}",
         )
-        # A fixed number of tasks: going by their small input, Spark would merge them.
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+        return spread_if_many(rows, pairs, *keys)
 
     met = side("a", "b").join(side("b", "a"), keys).where(distinct_pair)
     return met.groupBy("item_a", "item_b").agg(F.expr("count(*) AS shared"))

@@ -13,9 +13,8 @@ from reelyard.operators.frames import union_all
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import Saved, checkpoint, save
 from reelyard.operators.minhash import band_buckets
-from reelyard.operators.pairs import CROWD, shared_groups
+from reelyard.operators.pairs import CROWD, shared_groups, spread_if_many
 from reelyard.operators.windows import STRETCH_ROWS, running
-from reelyard.session import shuffle_partitions
 
 # Candidates must meet in this many of their smallest groups, which rules out chance meetings.
 _MEETINGS = 3
@@ -46,7 +45,10 @@ def similar_sets(
         .where(f"size >= {min_size}")
     )
     originals = save(
-        items.rows.groupBy("fingerprint", "size").agg(F.expr("min(item) AS item")),
+        items.rows.groupBy("fingerprint", "size").agg(
+            F.expr("min(item) AS item"), F.expr("count(*) AS copies")
+        ),
+        equal_pairs="sum(pow(copies, 2))",
         oversized=f"count_if(size > {STRETCH_ROWS})",
     )
     sets = skew_join(members, originals.only("item", "size").lookup, "item")
@@ -59,7 +61,8 @@ def similar_sets(
     different = _verified(with_sizes(candidates, originals), sets, threshold)
     of_original = originals.lookup.selectExpr("fingerprint", "item AS original")
     copies = skew_join(items.rows, of_original, "fingerprint")
-    return _for_all_copies(union_all([different, with_itself]), copies)
+    similar = union_all([different, with_itself])
+    return _for_all_copies(similar, copies, originals.metrics["equal_pairs"])
 
 
 def _smallest_groups(
@@ -116,11 +119,11 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
     )
 
 
-def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+def _for_all_copies(pairs: DataFrame, copies: DataFrame, expected: float | None) -> DataFrame:
     """Turn pairs of originals into pairs of the items that they stand for."""
     copies = save(copies.select("original", "item")).lookup
     half = skew_join(pairs, copies.toDF("item_a", "copy_a"), "item_a")
-    half = half.repartition(shuffle_partitions(pairs.sparkSession), "copy_a")
+    half = spread_if_many(half, expected, "copy_a")
     return (
         skew_join(half, copies.toDF("item_b", "copy_b"), "item_b")
         .where("item_a <> item_b OR copy_a < copy_b")

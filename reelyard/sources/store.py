@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from reelyard.concurrency import map_together
 from reelyard.operators.frames import empty_frame
 from reelyard.schema import RAW_INPUTS, TABLES
+from reelyard.session import shuffle_partitions
 from reelyard.sources import files
 from reelyard.sources.scratch import scratch_folder
 
@@ -28,6 +29,9 @@ log = logging.getLogger(__name__)
 _VERSIONS = "_versions"
 _SECTION = "section"
 
+# Enough that few sections share a partition. Spark merges the small ones and splits the large.
+_SECTION_PARTITIONS = 256
+
 
 @dataclasses.dataclass(frozen=True)
 class Location:
@@ -285,7 +289,8 @@ class Draft(Tables):
             rows.observe(tally, *map(F.expr, wanted)).write.parquet(folder)
             written = [folder]
         else:
-            grouped = rows.withColumn(_SECTION, section).hint("rebalance", _SECTION)
+            partitions = max(shuffle_partitions(self.spark), _SECTION_PARTITIONS)
+            grouped = rows.withColumn(_SECTION, section).hint("rebalance", partitions, _SECTION)
             grouped.observe(tally, *map(F.expr, wanted)).write.partitionBy(_SECTION).parquet(folder)
             written = files.matching(self.spark, f"{folder}/{_SECTION}=*")
         self.attach(name, schema, *kept, *written, **layout)
