@@ -17,7 +17,6 @@ EDIT_KINDS = (*MOVIE_KINDS, "delete_comment", "add_genre")
 
 _VALUES = ("imdb_id", "title", "status", "genre_ref", "person_name", "comment_id", "tag")
 _COMMIT_ID = "min(IF(kind = 'commit', change_id, NULL)) AS commit_id"
-_POSITIONS = "applied_through"
 
 
 def committed_edits(change_log: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def take_unapplied(change_log: DataFrame, draft: Draft, kinds: Collection[str])
     The record is the last commit applied for each kind. It is published together with the changed
     tables, so a job that is stopped and run again neither repeats nor skips a statement.
     """
-    positions = draft.state.setdefault(_POSITIONS, {})
+    positions = draft.applied_through
     unapplied = " OR ".join(
         f"kind = '{kind}'" + (f" AND commit_id > {positions[kind]}" if kind in positions else "")
         for kind in kinds
@@ -96,8 +95,3 @@ def take_unapplied(change_log: DataFrame, draft: Draft, kinds: Collection[str])
         last = edits.metrics["last"]
         positions.update({kind: max(last, positions.get(kind, last)) for kind in kinds})
     return edits
-
-
-def forget_applied(draft: Draft) -> None:
-    """Record that the tables were loaded anew and hold none of the log's edits."""
-    draft.state.pop(_POSITIONS, None)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from reelyard.concurrency import map_together
 from reelyard.edits.result import REFUSED
-from reelyard.edits.statements import forget_applied
 from reelyard.operators.frames import empty_frame, small_frame, union_all
 from reelyard.operators.lineage import Saved
 from reelyard.quality.parents import parent_ids
@@ -50,7 +49,7 @@ def start_afresh(draft: Draft) -> None:
     """Drop the ten tables, children first, with everything that was derived from them."""
     for name in (REFUSED, *map(quarantine_of, TABLES), *reversed(TABLES)):
         draft.drop(name)
-    forget_applied(draft)
+    draft.applied_through.clear()
     draft.next_ids.clear()
 
 

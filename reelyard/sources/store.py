@@ -92,6 +92,11 @@ class Tables(Mapping[str, DataFrame]):
         """The id counter of each numbered table that was written. Writes only ever raise it."""
         return self.state.setdefault("next_ids", {})
 
+    @property
+    def applied_through(self) -> dict[str, int]:
+        """For each kind of statement, the last commit of the change log that the tables reflect."""
+        return self.state.setdefault("applied_through", {})
+
     def has_files(self, name: str) -> bool:
         """Whether a table is really there. A plain folder need not hold all that it could."""
         location = self.locations.get(name)
@@ -146,7 +151,7 @@ class Store:
         """Begin the next version.
 
         Of the ten tables, those that the store lacks are read from `seed` where they lie, and are
-        copied only when they change. A new store also takes over the seed's state.
+        copied only when they change. A new store also takes over its counters and log position.
         """
         draft = Draft(self, self.latest())
         if seed is not None:
@@ -154,7 +159,8 @@ class Store:
                 if name not in draft and seed.has_files(name):
                     draft.locations[name] = seed.locations[name]
             if draft.version == 1:
-                draft.state = copy.deepcopy(seed.state)
+                draft.next_ids.update(seed.next_ids)
+                draft.applied_through.update(seed.applied_through)
         return draft
 
     def put(self, name: str, rows: DataFrame) -> DataFrame:

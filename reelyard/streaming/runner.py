@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from reelyard.sources.store import Draft, Store, Tables
 from reelyard.streaming.arrivals import use_period
 
+_QUERY_ID = "sql.streaming.queryId"
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -44,9 +46,11 @@ class Consumer:
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             draft = next_version()
-            if draft.state.get(position) != batch_id:
+            # Numbers start again with a new checkpoint folder, but so does the query's id.
+            this_batch = [store.spark.sparkContext.getLocalProperty(_QUERY_ID), batch_id]
+            if draft.state.get(position) != this_batch:
                 self.apply_batch(draft, batch)
-                draft.state[position] = batch_id
+                draft.state[position] = this_batch
                 draft.commit()
 
         writer = stream.writeStream.foreachBatch(commit_batch)

@@ -1,6 +1,9 @@
 """Streams reach the batch answer however the rows arrive and wherever the job is stopped."""
 
 import os
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -30,10 +33,12 @@ STREAMED = {
 
 
 def _deliver(folder, name, number, rows):
-    path = folder / f"{name}.parquet" / f"{number}.parquet"
+    """Add a file that appears whole, and later than those with lower numbers."""
+    path = folder / f"{name}.parquet" / "_unfinished"
     write_file(path, name, rows)
     arrival = path.stat().st_mtime + number
     os.utime(path, (arrival, arrival))
+    path.rename(path.with_name(f"{number}.parquet"))
 
 
 def _third(rows, number):
@@ -98,3 +103,32 @@ def test_viewings_that_were_loaded_in_bulk_are_not_loaded_again(spark, tmp_path,
     )
     jobs.stream_load_viewings(spark, source, target)
     assert bag(open_tables(spark, target)["watch_history"]) == bag(viewings)
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, target):
+    source = write_tables(tmp_path / "arriving", ratings=[(1, 1, 2, NOON)])
+
+    def wait_for(version):
+        deadline = time.monotonic() + 120
+        while Store(spark, target).latest().version < version:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_movie_scores, spark, source, target, every_seconds=1)
+        try:
+            wait_for(1)
+            _deliver(tmp_path / "arriving", "ratings", 1, [(1, 1, 9, NOON), (2, 1, 4, NOON)])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert bag(running.result()) == bag([(1, 2, 6.5, NOON)])
+
+
+def test_a_store_without_its_stream_checkpoint_catches_up(spark, tmp_path, target):
+    source = write_tables(tmp_path / "arriving", watch_history=[(1, 1, 1, NOON, 60)])
+    jobs.stream_daily_viewing(spark, source, target)
+    copy = shutil.copytree(target, f"{target}-copy", ignore=shutil.ignore_patterns("_streams"))
+    _deliver(tmp_path / "arriving", "watch_history", 1, [(2, 1, 1, NOON, 5)])
+    assert bag(jobs.stream_daily_viewing(spark, source, copy)) == bag([(NOON.date(), 1, 2, 65)])
