@@ -8,7 +8,6 @@
 Every step returns a new value, so a savepoint is a variable and a rollback is using it again.
 """
 
-from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelyard.edits.counters import restart_values, start_counters
 from reelyard.edits.defaults import as_new_rows
+from reelyard.edits.result import after_changes
 from reelyard.functions.times import load_time, moment
 from reelyard.operators.joins import skew_join
 from reelyard.operators.numbering import number_rows
@@ -37,7 +37,8 @@ class Changes:
 
     store: Store
     base: Tables
-    changed: Mapping[str, DataFrame] = field(default_factory=dict)
+    rewritten: Mapping[str, DataFrame] = field(default_factory=dict)
+    appended: Mapping[str, DataFrame] = field(default_factory=dict)
     next_ids: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
@@ -49,7 +50,7 @@ class Changes:
     @property
     def tables(self) -> Mapping[str, DataFrame]:
         """All tables as they are after the steps so far."""
-        return ChainMap(dict(self.changed), self.base)
+        return after_changes(self.base, self.rewritten, self.appended)
 
     def insert(
         self,
@@ -69,7 +70,9 @@ class Changes:
             rows, next_ids[name] = numbered.rows, first + numbered.count
         rows = as_new_rows(rows, table, load_time(now))
         _require_within(view, rows)
-        return replace(self._with(name, self.tables[name].unionByName(rows)), next_ids=next_ids)
+        if name in self.appended:
+            rows = self.appended[name].unionByName(rows)
+        return replace(self, appended={**self.appended, name: rows}, next_ids=next_ids)
 
     def update(
         self,
@@ -100,22 +103,27 @@ class Changes:
         """Store all changes as one version, or raise `IntegrityError` and store none.
 
         The rules of the changed tables are checked, and those of the tables that point to them.
+        A table that only gained rows is not rewritten.
         """
+        changed = {*self.rewritten, *self.appended}
         affected = [
             name
             for name, table in TABLES.items()
-            if name in self.changed or any(key.parent in self.changed for key in table.foreign_keys)
+            if name in changed or any(key.parent in changed for key in table.foreign_keys)
         ]
-        start_counters(self.base, [name for name in self.changed if TABLES[name].sequence])
+        start_counters(self.base, [name for name in changed if TABLES[name].sequence])
         draft = Draft(self.store, self.base)
         draft.next_ids.update(self.next_ids)
-        draft.replace_all(self.changed)
+        draft.replace_all(self.rewritten)
+        for name, rows in self.appended.items():
+            draft.append(name, rows)
         if affected:
             require_integrity(draft, affected)
         return draft.commit()
 
     def _with(self, name: str, rows: DataFrame) -> "Changes":
-        return replace(self, changed={**self.changed, name: rows})
+        others = {other: added for other, added in self.appended.items() if other != name}
+        return replace(self, rewritten={**self.rewritten, name: rows}, appended=others)
 
 
 def _as_column(value: object) -> Column:

@@ -18,6 +18,16 @@ def refusals(statements: DataFrame, reason: str) -> DataFrame:
     return statements.selectExpr("change_id", "kind", f"{reason} AS reason")
 
 
+def after_changes(
+    tables: Mapping[str, DataFrame],
+    rewritten: Mapping[str, DataFrame],
+    appended: Mapping[str, DataFrame],
+) -> Mapping[str, DataFrame]:
+    """The tables with some replaced, and then with rows added to some."""
+    replaced = ChainMap(dict(rewritten), tables)
+    return replaced.new_child({n: replaced[n].unionByName(rows) for n, rows in appended.items()})
+
+
 @dataclass(frozen=True)
 class Edit:
     """A `report` for the caller, the statements `refused`, and the changes that the rest make."""
@@ -30,8 +40,7 @@ class Edit:
 
     def applied_to(self, tables: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
         """The tables as a following edit sees them. Nothing is written."""
-        longer = {name: tables[name].unionByName(rows) for name, rows in self.appended.items()}
-        return ChainMap(longer, dict(self.rewritten), tables)
+        return after_changes(tables, self.rewritten, self.appended)
 
     def write_to(self, draft: Draft) -> None:
         """Write the changes and the refused statements into the next version of a store."""

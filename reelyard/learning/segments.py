@@ -43,7 +43,7 @@ def assign_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment_no", F.lit(1))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=seed, tol=1e-3).fit(points)
+    model = KMeans(k=segments, seed=seed, initSteps=5, tol=1e-3).fit(points)
     assigned = model.transform(points)
     return assigned.selectExpr(*profiles.columns, "prediction + 1 AS segment_no")
 

@@ -51,6 +51,11 @@ class Saved:
         """
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def narrow_down(self, stored: DataFrame, *key: str) -> DataFrame:
+        """Before a join, drop the `stored` rows that share no key with these, if that is cheap."""
+        keys = self.only(*key)
+        return stored.join(keys.lookup, list(key), "left_semi") if keys.is_small else stored
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """The same rows in the same partitions and order, with their lineage cut."""

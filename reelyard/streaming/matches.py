@@ -7,6 +7,7 @@ from reelyard.concurrency import run_together
 from reelyard.facts import VALID_SCORE
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import skew_join
+from reelyard.operators.lineage import Saved
 from reelyard.schema import RATINGS, WATCH_HISTORY
 from reelyard.sources.store import Draft
 from reelyard.streaming.arrivals import by_period, first_deliveries, periods_of
@@ -44,6 +45,12 @@ def within_a_day(viewings: DataFrame, ratings: DataFrame) -> DataFrame:
     ).where(f"rated_at BETWEEN watched_at AND watched_at + {_DAY}")
 
 
+def _stored_near(draft: Draft, name: str, new: Saved) -> DataFrame:
+    """The stored rows of one side that new rows of the other side could match."""
+    in_reach = draft.sections(name, new.metrics["periods"] + new.metrics["nearby"])
+    return new.narrow_down(in_reach, "user_id", "movie_id")
+
+
 def add_matches(draft: Draft, batch: DataFrame) -> None:
     """Append the matches of which at least one side is new, and keep both sides for later ones."""
     is_viewing = F.col("watch_id").isNotNull()
@@ -66,10 +73,8 @@ def add_matches(draft: Draft, batch: DataFrame) -> None:
             nearby=periods_of(draft, f"rated_at - {_DAY}"),
         ),
     )
-    old_ratings, old_viewings = (
-        draft.sections(name, new.metrics["periods"] + new.metrics["nearby"])
-        for name, new in ((_RATINGS, viewings), (_VIEWINGS, ratings))
-    )
+    old_ratings = _stored_near(draft, _RATINGS, viewings)
+    old_viewings = _stored_near(draft, _VIEWINGS, ratings)
     matches = union_all(
         [
             within_a_day(viewings.rows, union_all([old_ratings, ratings.rows])),

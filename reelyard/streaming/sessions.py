@@ -85,6 +85,7 @@ def _revise_sessions(draft: Draft, new: Saved) -> None:
         F.expr(f"min(watched_at) - {_GAP} AS since"), F.expr(f"max(watched_at) + {_GAP} AS until")
     )
     recent = draft[SESSIONS].where(f"last_start >= TIMESTAMP_NTZ '{new.metrics['earliest']}'")
+    recent = new.narrow_down(recent, "user_id")
     touched = recent.join(reach, "user_id").where("last_start >= since AND first_start <= until")
     before = save(touched.select(*recent.columns), periods=periods_of(draft, "last_start"))
     after = save(

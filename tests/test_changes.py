@@ -33,6 +33,17 @@ def test_returning_to_a_savepoint_keeps_only_the_earlier_steps(spark, changes):
     assert stored["genres"].isEmpty()
 
 
+def test_inserts_leave_the_stored_files_in_place(spark, changes):
+    def genre(name):
+        return small_frame(spark, [(name,)], "name string")
+
+    first = changes.insert("genres", genre("a")).update("genres", "true", {"name": "A"}).commit()
+    more = Changes.begin(changes.store).insert("genres", genre("B")).insert("genres", genre("C"))
+    second = more.commit()
+    assert bag(second["genres"]) == bag([(1, "A"), (2, "B"), (3, "C")])
+    assert set(first["genres"].inputFiles()) < set(second["genres"].inputFiles())
+
+
 def test_rows_for_which_a_condition_is_null_are_left_alone(changes):
     after = changes.update("movies", "status = 'available'", {"quality": "4K"})
     after = after.delete("movies", "status <> 'available'")
