@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from reelyard.llm.arrays import offsets_of
+
 BATCH_BYTES = 4 << 20
 
 # What a row costs besides its text. It bounds the rows in a batch of very short texts.
@@ -40,11 +42,12 @@ def texts_of(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, in batches that exceed `size` bytes by less than one `text`."""
+    """The same rows in order, in batches whose strings exceed `size` bytes by less than a row."""
     held, room = [], size
     for batch in batches:
-        costs = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
-        spent = np.concatenate([[0], np.cumsum(costs)])
+        strings = (each for each in batch.columns if each.type == batch["text"].type)
+        lengths = (pc.binary_length(each).fill_null(0).to_numpy() for each in strings)
+        spent = offsets_of(sum(lengths) + _ROW_BYTES)
         start = 0
         while start < len(batch):
             stop = min(int(np.searchsorted(spent, spent[start] + room)), len(batch))
