@@ -8,10 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.llm import byte_bpe, sharding, vector_search
+from reelyard.llm import byte_bpe, quality, sharding, toxicity, vector_search
 from reelyard.llm.decontamination import WINDOW, scan_for_benchmark
+from reelyard.llm.labels import with_predictions
 from reelyard.llm.license_templates import TEMPLATE_COLUMNS, TEMPLATES
 from reelyard.llm.licenses import scan_licenses
+from reelyard.llm.near_duplicates import Settings, near_duplicate_groups
 from reelyard.llm.tables import read_table, vocabulary_file
 from reelyard.llm.token_files import read_token_files, write_token_files
 from reelyard.llm.url_rules import RULE_COLUMNS, judge_urls
@@ -20,6 +22,29 @@ from reelyard.sources import files
 from reelyard.sources.scratch import scratch_folder
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity, seeing through leetspeak, spacing and repetition."""
+    docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    listed = scores.withColumn("terms", F.array_join("terms", ","))
+    return with_predictions(listed, toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for quality by the votes of its nearest labelled neighbours."""
+    docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
+    scores = quality.score_quality(docs, quality.fit_quality(docs, labels))
+    return with_predictions(scores, quality.THRESHOLD)
+
+
+def duplicate_groups(
+    spark: SparkSession, source: str, shingle_words: int = 5, percent: int = 75
+) -> DataFrame:
+    """Group the documents whose word shingles overlap by `percent`, and keep the first of each."""
+    docs = read_table(spark, source, "documents")
+    return near_duplicate_groups(docs, Settings(shingle_words, percent))
+
+
 def url_verdicts(
     spark: SparkSession,
     source: str,
