@@ -3,14 +3,11 @@
 A task cuts a block of documents into words and lists the distinct ones. Spark then folds the ranked
 merges over the bytes of each distinct word and strings the documents' ids together from those of
 their words. Nothing is shuffled, and a very common word costs as little as a rare one.
-
-While it is merged, a word is a byte array with four bytes per token: the UTF-8 form of a character
-that stands for the token's rank. Any pair is then one slice, and a merge is one `replace`.
 """
 
 import base64
-import zlib
 from collections.abc import Mapping
+from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
 
@@ -23,15 +20,16 @@ from pyspark.sql import functions as F
 from reelyard.llm.arrays import as_lists, expand, offsets_of
 from reelyard.llm.columns import large_literal, let
 from reelyard.llm.tasks import map_batches, rebatch, texts_of
-from reelyard.llm.words import as_texts, split_for_tokenizing, text_bytes
+from reelyard.llm.words import split_for_tokenizing, text_bytes
 
 # The pattern by which the rank files' vocabularies cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 40 << 20
 
-_FIRST_SYMBOL = 0x10000
-_SYMBOL_BYTES = 4
+_SHORT_WORD = 120
+_PLACE_BITS = 8
+_BUCKET_STEP = 2039
 _PIECES_AT_ONCE = 50_000
 
 
@@ -46,17 +44,18 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = BLOCK
 
     There are no special tokens. A word costs its length times the number of distinct merges in it.
     """
-    merges = ranked_merges(ranks)
-    byte_symbols = "".join(_symbol(ranks[bytes([byte])]) for byte in range(256))
-    symbols = np.frombuffer(byte_symbols.encode(), np.uint32)
+    byte_ids = np.array([ranks.get(bytes([byte]), 0) for byte in range(256)], np.int32)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     blocks = map_batches(
         texts_of(docs),
-        lambda batch: _block(batch, symbols),
-        f"words array<string>, doc_ids array<{id_type}>, texts array<array<int>>",
+        lambda batch: _block(batch, byte_ids),
+        f"words array<array<int>>, doc_ids array<{id_type}>, texts array<array<int>>",
         size=block_bytes,
     )
-    merge_map = _merge_map(merges)
+    size = 1 << (max(ranks.values()) + 1).bit_length()
+
+    def encode_words(table: Column) -> Column:
+        return F.transform("words", _RankMap(table, size).merge)
 
     def documents(word_ids: Column) -> Column:
         def document(doc_id: Column, text: Column) -> Column:
@@ -65,7 +64,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = BLOCK
 
         return F.zip_with("doc_ids", "texts", document)
 
-    encoded = F.transform("words", lambda word: _fold_merges(word, merge_map, len(merges)))
+    encoded = let(_RankMap.literal(ranked_merges(ranks), size), encode_words)
     return blocks.select(F.inline(let(encoded, documents)))
 
 
@@ -114,12 +113,8 @@ def ranked_merges(ranks: Mapping[bytes, int]) -> dict[tuple[int, int], int]:
     return merges
 
 
-def _symbol(rank: int) -> str:
-    return chr(_FIRST_SYMBOL + rank)
-
-
-def _block(batch: pa.RecordBatch, symbols: np.ndarray) -> list[pa.Array]:
-    """One row: the distinct words in symbols, the ids of the documents, and their word numbers."""
+def _block(batch: pa.RecordBatch, byte_ids: np.ndarray) -> list[pa.Array]:
+    """One row: the bytes of the distinct words, the documents' ids, and their word numbers."""
     pieces, counts = [], []
     for part in rebatch([batch]):
         cut = split_for_tokenizing(part["text"])
@@ -131,7 +126,7 @@ def _block(batch: pa.RecordBatch, symbols: np.ndarray) -> list[pa.Array]:
     numbered = pa.ListArray.from_arrays(matches.offsets, words.indices)
     texts = expand(numbered, pieces.indices, offsets_of(np.concatenate(counts)))
     data, bounds = text_bytes(words.dictionary)
-    spelled = as_texts(symbols[data].view(np.uint8), bounds * _SYMBOL_BYTES)
+    spelled = as_lists(byte_ids[data], bounds)
     return [as_lists(each, np.array([0, len(each)])) for each in (spelled, batch["doc_id"], texts)]
 
 
@@ -146,52 +141,80 @@ def _matches(pieces: pa.Array) -> pa.ListArray:
     return as_lists(pa.chunked_array(words, pa.string()).combine_chunks(), offsets_of(counts))
 
 
-def _merge_map(merges: Mapping[tuple[int, int], int]):
-    """A lookup in a literal map, from a pair of symbols to the merged symbol followed by the pair.
+@dataclass(frozen=True)
+class _RankMap:
+    """A literal map from two ids to the rank of their merge, and the folds that use it.
 
-    Spark searches a map entry by entry, so the map is dealt by hash into an array of tiny ones.
+    Spark searches a map entry by entry, so the map is dealt into `size` tiny ones: a power of two
+    above all ids. Ranks are stored below zero, so that they sort before all ids, and with their
+    low bits free for a place in the word.
     """
-    buckets: list[dict[str, str]] = [{} for _ in range(len(merges) | 1)]
-    for (left, right), rank in merges.items():
-        pair = _symbol(left) + _symbol(right)
-        buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = _symbol(rank) + pair
-    literal = large_literal([each or None for each in buckets], "array<map<string,string>>")
-    return lambda pair: literal[(F.crc32(pair) % len(buckets)).cast("int")][pair.cast("string")]
-
-
-def _fold_merges(word: Column, merge_of, merges: int) -> Column:
-    """Apply the best-ranked merge until there is none, and return the ranks that are left."""
-
-    def state(symbols: Column, done: Column) -> Column:
-        return F.struct(symbols.cast("binary").alias("symbols"), done.alias("done"))
-
-    def step(current: Column, _: Column) -> Column:
-        symbols = current["symbols"]
-        pairs = F.transform(
-            _positions(symbols, 2), lambda at: merge_of(F.substring(symbols, at, 2 * _SYMBOL_BYTES))
-        )
-
-        def apply(best: Column) -> Column:
-            pair, merged = F.substring(best, 2, 2), F.substring(best, 1, 1)
-            text = symbols.cast("string")
-            return state(F.coalesce(F.replace(text, pair, merged), text), best.isNull())
-
-        finished = current["done"] | (F.length(symbols) == _SYMBOL_BYTES)
-        return F.when(finished, current).otherwise(let(F.array_min(pairs), apply))
-
-    def ranks(final: Column) -> Column:
-        symbols = final["symbols"]
-        return F.transform(
-            _positions(symbols, 1),
-            lambda at: F.ascii(F.substring(symbols, at, _SYMBOL_BYTES).cast("string"))
-            - _FIRST_SYMBOL,
-        )
-
-    steps = F.array_repeat(F.lit(0), F.least(F.length(word) - 1, F.lit(merges)))
-    return F.aggregate(steps, state(word, F.lit(False)), step, ranks)
-
-
-def _positions(symbols: Column, length: int) -> Column:
-    """Where, counted in bytes from 1, each run of `length` symbols begins."""
-    last = F.length(symbols) - length * _SYMBOL_BYTES + 1
-    return F.sequence(F.lit(1), last, F.lit(_SYMBOL_BYTES))
+
+    table: Column
+    size: int
+
+    @staticmethod
+    def literal(merges: Mapping[tuple[int, int], int], size: int) -> Column:
+        """The value for `table`. Within a bucket, the left id decides the right one."""
+        buckets: list[dict[int, int]] = [{} for _ in range(size)]
+        for (left, right), rank in merges.items():
+            buckets[(left * _BUCKET_STEP + right) % size][left] = (rank - size) << _PLACE_BITS
+        coded = large_literal([each or None for each in buckets], "array<map<string,int>>")
+        return coded.cast("array<map<int,int>>")
+
+    def merge(self, word: Column) -> Column:
+        """The ids left when no merge applies any more. The two folds differ only in their cost."""
+        is_short = F.size(word) <= _SHORT_WORD
+        return F.when(is_short, self._place_by_place(word)).otherwise(self._rank_by_rank(word))
+
+    def _rank(self, left: Column, right: Column) -> Column:
+        return self.table[(left * _BUCKET_STEP + right).bitwiseAND(self.size - 1)][left]
+
+    def _merged_id(self, stored_rank: Column) -> Column:
+        return F.shiftright(stored_rank, _PLACE_BITS) + self.size
+
+    def _place_by_place(self, word: Column) -> Column:
+        """Keep the rank of each pair between its ids, so that a merge needs only two lookups."""
+        edge, no_rank = F.lit(self.size - 1), F.lit(None).cast("int")
+
+        def step(cells: Column, _: Column) -> Column:
+            def apply(best: Column) -> Column:
+                at, merged = best.bitwiseAND(2**_PLACE_BITS - 1), self._merged_id(best)
+                ranks = self._rank(cells[at - 3], merged), self._rank(merged, cells[at + 3])
+                head, rest = F.slice(cells, 1, at - 2), F.slice(cells, at + 4, 2 * _SHORT_WORD)
+                shorter = F.concat(head, F.array(ranks[0], merged, ranks[1]), rest)
+                return F.when(best >= 0, cells).otherwise(shorter)
+
+            # Adding the places to the ranks finds the best one far faster than `array_position`.
+            return let(F.array_min(F.transform(cells, lambda cell, place: cell + place)), apply)
+
+        def with_rank(each: Column, i: Column) -> Column:
+            return F.array(each, self._rank(each, F.get(word, i + 1)))
+
+        inner = F.flatten(F.transform(word, with_rank))
+        start = F.concat(F.array(edge, no_rank), inner, F.array(edge))
+        return F.aggregate(word, start, step, lambda cells: F.filter(cells, lambda c: c < edge))
+
+    def _rank_by_rank(self, word: Column) -> Column:
+        """Merge all places of the best pair at once, as a replacement in the ids' text."""
+
+        def state(ids: Column, done: bool) -> Column:
+            return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
+
+        def spelled(ids: Column) -> Column:
+            return F.concat(F.lit(" "), F.array_join(ids.cast("array<string>"), "  "), F.lit(" "))
+
+        def step(current: Column, _: Column) -> Column:
+            ids = current["ids"]
+
+            def apply(ranks: Column) -> Column:
+                best = F.array_min(ranks)
+                pair = F.slice(ids, F.array_position(ranks, best).cast("int"), 2)
+                text = F.replace(*map(spelled, (ids, pair, F.array(self._merged_id(best)))))
+                merged = F.split(F.trim(text), "  ").cast("array<int>")
+                return F.when(best.isNull(), state(ids, True)).otherwise(state(merged, False))
+
+            pairs = F.transform(ids, lambda each, i: self._rank(each, F.get(ids, i + 1)))
+            return F.when(current["done"], current).otherwise(let(pairs, apply))
+
+        return F.aggregate(word, state(word, False), step, lambda final: final["ids"])
