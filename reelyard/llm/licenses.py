@@ -25,6 +25,8 @@ WINDOW_SIMILARITY = 0.5
 # Up to this many distinct template shingles are put in the plan, to skip windows without them.
 MAX_INLINE_SHINGLES = 20_000
 
+# The share of its length by which a template may be stretched by words that were put in.
+_SLACK = 0.25
 _WORD = r"[\p{L}\p{N}]+"
 
 
@@ -46,20 +48,21 @@ def find_notices(
     """
     bands = bands_needed(miss_rate)
     patterns = save(
-        templates.select("license", _shingles().alias("pattern"))
+        templates.select("license", _shingles(_words()).alias("pattern"))
         .where("license IS NOT NULL AND size(pattern) >= 2")
         .distinct()
         .withColumn("template", F.xxhash64("license", "pattern")),
         longest="coalesce(max(size(pattern)), 0)",
     )
+    offset = F.explode(_window_starts(F.size("pattern"), stride=1))
     index = save(
-        patterns.rows.withColumn("offset", F.explode(_window_starts("pattern", 1))).select(
+        patterns.rows.withColumn("offset", offset).select(
             "template",
             "offset",
             F.explode(_bands(F.slice("pattern", F.col("offset") + 1, WINDOW), bands)).alias("band"),
         )
     )
-    reach = 2 * patterns.metrics["longest"] + WINDOW
+    reach = math.ceil((1 + _SLACK) * patterns.metrics["longest"]) + STRIDE
     windows = _windows(docs, patterns.rows, reach).select(
         "*", F.explode(_bands(F.col("window"), bands)).alias("band")
     )
@@ -93,20 +96,24 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, min_containment: float
     )
 
 
-def _shingles() -> Column:
-    """All pairs of neighbouring words of `text`, in order."""
+def _words() -> Column:
+    text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
-    def pairs(words: Column) -> Column:
-        later = F.slice(words, 2, F.size(words))
-        return F.transform(later, lambda word, i: F.concat_ws(" ", words[i], word))
 
-    text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), pairs)
+def _shingles(words: Column) -> Column:
+    """All pairs of neighbouring words, in order."""
+
+    def pairs(bound: Column) -> Column:
+        later = F.slice(bound, 2, F.size(bound))
+        return F.transform(later, lambda word, i: F.concat_ws(" ", bound[i], word))
+
+    return let(words, pairs)
 
 
-def _window_starts(shingles: str, stride: int) -> Column:
-    last = F.greatest(F.size(shingles) - WINDOW + stride - 1, F.lit(0))
-    return F.sequence(F.lit(0), last, F.lit(stride))
+def _window_starts(shingles: Column, stride: int) -> Column:
+    """Where the windows begin that cover so many shingles."""
+    return F.sequence(F.lit(0), F.greatest(shingles - WINDOW + stride - 1, F.lit(0)), F.lit(stride))
 
 
 def _bands(window: Column, bands: int) -> Column:
@@ -127,39 +134,48 @@ def _bands(window: Column, bands: int) -> Column:
 def _windows(docs: DataFrame, patterns: DataFrame, reach: int) -> DataFrame:
     """Each `window` with its `start`, and its `context` of `reach` shingles to either side."""
 
+    def shingles(first: Column, count: int) -> Column:
+        places = F.sequence(first, F.least(first + count, F.size("words") - 1))
+        return _shingles(F.transform(places, lambda place: F.col("words")[place]))
+
     def cut(start: Column) -> Column:
         first = F.greatest(start - reach, F.lit(0))
         return F.struct(
             start.alias("start"),
-            F.slice("shingles", start + 1, WINDOW).alias("window"),
+            shingles(start, WINDOW).alias("window"),
             first.alias("context_start"),
-            F.slice("shingles", first + 1, 2 * reach).alias("context"),
+            shingles(first, 2 * reach).alias("context"),
         )
 
-    # Exploding one value keeps the optimizer from working the shingles out anew for each use.
-    shingled = docs.select("doc_id", F.explode(F.array(_shingles())).alias("shingles"))
-    starts = _worth_sketching(_window_starts("shingles", STRIDE), patterns)
-    return shingled.select("doc_id", F.inline(F.transform(starts, cut)))
+    # Exploding the one list keeps the optimizer from cutting the text anew for each use.
+    enough = F.filter(F.array(_words()), lambda words: F.size(words) > 2)
+    worded = docs.select("doc_id", F.explode(enough).alias("words"))
+    return worded.select("doc_id", F.inline(F.transform(_starts_worth_sketching(patterns), cut)))
 
 
-def _worth_sketching(starts: Column, patterns: DataFrame) -> Column:
+def _starts_worth_sketching(patterns: DataFrame) -> Column:
     """Leave out windows that share no shingle with any template, since they can share no band."""
     distinct = patterns.select(F.explode("pattern")).distinct()
     known = [row[0] for row in distinct.take(MAX_INLINE_SHINGLES + 1)]
     if len(known) > MAX_INLINE_SHINGLES:
-        return starts
+        return _window_starts(F.size("words") - 1, STRIDE)
+    openers = sorted({shingle.split(" ")[0] for shingle in known})
 
-    def with_any(is_known: Column) -> Column:
-        return F.filter(
-            starts, lambda start: F.greatest(*(F.get(is_known, start + i) for i in range(WINDOW)))
-        )
+    def is_known(place: Column) -> Column:
+        word, following = F.col("words")[place], F.col("words")[place + 1]
+        return word.isin(openers) & F.concat_ws(" ", word, following).isin(known)
+
+    def covering(place: Column) -> Column:
+        starts = (place - place % STRIDE - back for back in range(0, WINDOW, STRIDE))
+        return F.array(*(F.greatest(start, F.lit(0)) for start in starts))
 
-    return let(F.transform("shingles", lambda shingle: shingle.isin(known)), with_any)
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 2), is_known)
+    return F.array_distinct(F.flatten(F.transform(places, covering)))
 
 
 def _containment() -> Column:
-    """The share of a template in the place that a window suggests, give or take a quarter."""
-    slack = F.ceil(F.size("pattern") / 4).cast("int") + STRIDE
+    """The share of a template in the place that a window suggests."""
+    slack = F.ceil(F.size("pattern") * _SLACK).cast("int") + STRIDE
     expected = F.col("start") - F.col("offset") - F.col("context_start")
     first = F.greatest(expected - slack, F.lit(0))
     place = F.slice("context", first + 1, F.size("pattern") + 2 * slack)
