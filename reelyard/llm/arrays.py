@@ -42,6 +42,11 @@ def as_lists(values, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def one_list(values) -> pa.ListArray:
+    """A column with one row, which holds all the values."""
+    return as_lists(values, np.array([0, len(values)]))
+
+
 def expand(lists: pa.ListArray, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """For each row of `codes`, the concatenation of the `lists` that its codes pick."""
     picked = lists.take(codes)

@@ -1,36 +1,40 @@
 """Byte-level BPE in Spark's higher-order functions, with the results of the tiktoken library.
 
-A task cuts a block of documents into words and lists the distinct ones. Spark then folds the ranked
-merges over the bytes of each distinct word and strings the documents' ids together from those of
-their words. Nothing is shuffled, and a very common word costs as little as a rare one.
+Tasks cut blocks of documents into words, and Spark folds the merges over distinct words only. The
+words that most blocks use are folded once for the whole corpus and broadcast, up to a fixed size.
+All others are folded once in each block that has them. So no text is ever shuffled, and a very
+common word costs as little as a rare one.
 """
 
 import base64
 from collections.abc import Mapping
-from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.llm.arrays import as_lists, expand, offsets_of
+from reelyard.llm.arrays import as_lists, expand, offsets_of, one_list
+from reelyard.llm.bpe_merges import merged_words
 from reelyard.llm.columns import large_literal, let
-from reelyard.llm.tasks import map_batches, rebatch, texts_of
+from reelyard.llm.tasks import map_batches, rebatch, share, texts_of
 from reelyard.llm.words import split_for_tokenizing, text_bytes
+from reelyard.operators.lineage import checkpoint
 
 # The pattern by which the rank files' vocabularies cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 40 << 20
+BLOCK_BYTES = 16 << 20
 
-_SHORT_WORD = 120
-_PLACE_BITS = 8
-_BUCKET_STEP = 2039
-_PIECES_AT_ONCE = 50_000
+# The bytes of the words that are broadcast. With their ids they take up to five times as much.
+MAX_COMMON_BYTES = 24 << 20
+
+_BYTES_PER_WORD = 4
+_MANY_BLOCKS = 1000
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -39,23 +43,25 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: Mapping[bytes, int], max_common_bytes: int = MAX_COMMON_BYTES
+) -> DataFrame:
     """One row per row of `docs`: `doc_id` and the `ids` of its text, none if null or empty.
 
     There are no special tokens. A word costs its length times the number of distinct merges in it.
     """
-    byte_ids = np.array([ranks.get(bytes([byte]), 0) for byte in range(256)], np.int32)
+    texts, merged = texts_of(docs), merged_words(F.col("words"), ranks)
+    byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    common = _common_words(texts.select("text"), max_common_bytes)
+    shared = share(docs.sparkSession, _encoded(common, merged, byte_ranks))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     blocks = map_batches(
-        texts_of(docs),
-        lambda batch: _block(batch, byte_ids),
-        f"words array<array<int>>, doc_ids array<{id_type}>, texts array<array<int>>",
-        size=block_bytes,
+        texts,
+        lambda batch: _block(batch, shared.value, byte_ranks),
+        "ready array<array<int>>, words array<array<int>>, texts array<array<int>>, "
+        f"doc_ids array<{id_type}>",
+        size=BLOCK_BYTES,
     )
-    size = 1 << (max(ranks.values()) + 1).bit_length()
-
-    def encode_words(table: Column) -> Column:
-        return F.transform("words", _RankMap(table, size).merge)
 
     def documents(word_ids: Column) -> Column:
         def document(doc_id: Column, text: Column) -> Column:
@@ -64,8 +70,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = BLOCK
 
         return F.zip_with("doc_ids", "texts", document)
 
-    encoded = let(_RankMap.literal(ranked_merges(ranks), size), encode_words)
-    return blocks.select(F.inline(let(encoded, documents)))
+    return blocks.select(F.inline(let(F.concat("ready", merged), documents)))
 
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
@@ -91,130 +96,66 @@ def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     )
 
 
-def ranked_merges(ranks: Mapping[bytes, int]) -> dict[tuple[int, int], int]:
-    """For every token of several bytes, the two tokens that earlier merges leave of it.
+def _common_words(texts: DataFrame, max_bytes: int) -> DataFrame:
+    """The `text` of the words that occur in the most blocks, as many as fit into `max_bytes`."""
+    listed = map_batches(texts, lambda batch: [_cut(batch)[0]], "text string", size=BLOCK_BYTES)
+    uses = F.least(F.count("*"), F.lit(_MANY_BLOCKS)).alias("uses")
+    words = checkpoint(listed.groupBy("text").agg(uses))
+    sizes = words.groupBy("uses").agg(F.sum(F.octet_length("text") + _BYTES_PER_WORD)).collect()
+    sizes.sort(reverse=True)
+    totals = zip(sizes, accumulate(size for _, size in sizes), strict=True)
+    too_rare = next((row.uses for row, total in totals if total > max_bytes), 0)
+    return words.where(F.col("uses") > too_rare).select("text")
+
+
+def _encoded(words: DataFrame, merged: Column, byte_ranks: np.ndarray) -> pa.Table:
+    """Each word's `text` with its `ids`."""
+    batches = map_batches(
+        words,
+        lambda batch: map(one_list, (batch["text"], _spelled(batch["text"], byte_ranks))),
+        "text array<string>, words array<array<int>>",
+    )
+    pairs = batches.select(F.inline(F.arrays_zip("text", merged))).toDF("text", "ids")
+    return pairs.toArrow().combine_chunks()
 
-    Raises `ValueError` unless the ranks are those of a trained byte-level vocabulary. In one, a
-    merge only makes pairs of later rank, so all places of the best pair can be merged at once.
-    """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("A byte-level vocabulary has a token for every byte")
-    merges = {}
-    for token, rank in ranks.items():
-        parts = [token[i : i + 1] for i in range(len(token))]
-        while len(parts) > 2:
-            found = [ranks.get(left + right, rank) for left, right in zip(parts, parts[1:])]
-            if min(found) >= rank:
-                raise ValueError(f"No earlier merges lead to the token {token!r}")
-            at = found.index(min(found))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        if len(parts) == 2:
-            merges[ranks[parts[0]], ranks[parts[1]]] = rank
-    return merges
-
-
-def _block(batch: pa.RecordBatch, byte_ids: np.ndarray) -> list[pa.Array]:
-    """One row: the bytes of the distinct words, the documents' ids, and their word numbers."""
+
+def _block(batch: pa.RecordBatch, common: pa.Table, byte_ranks: np.ndarray) -> list[pa.Array]:
+    """One row: the ids of its common words, the bytes of the others, and texts of their numbers."""
+    words, texts = _cut(batch)
+    places = pc.index_in(common["text"], words)
+    known = places.drop_null().to_numpy()
+    others = np.delete(np.arange(len(words)), known)
+    numbers = np.argsort(np.append(known, others)).astype(np.int32)
+    ready = common["ids"].filter(places.is_valid()).combine_chunks()
+    renumbered = pa.ListArray.from_arrays(texts.offsets, numbers[texts.values.to_numpy()])
+    columns = ready, _spelled(words.take(others), byte_ranks), renumbered, batch["doc_id"]
+    return list(map(one_list, columns))
+
+
+def _spelled(words: pa.Array, byte_ranks: np.ndarray) -> pa.ListArray:
+    data, bounds = text_bytes(words)
+    return as_lists(byte_ranks[data], bounds)
+
+
+def _cut(batch: pa.RecordBatch) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct matches of the split pattern, and each text as a list of their numbers."""
     pieces, counts = [], []
     for part in rebatch([batch]):
         cut = split_for_tokenizing(part["text"])
         pieces.append(pa.DictionaryArray.from_arrays(cut.codes, cut.vocabulary))
         counts.append(cut.counts)
     pieces = pa.chunked_array(pieces).combine_chunks()
-    matches = _matches(pieces.dictionary)
+    matches = _matches(pieces.dictionary.cast(pa.string()))
     words = matches.values.dictionary_encode()
     numbered = pa.ListArray.from_arrays(matches.offsets, words.indices)
-    texts = expand(numbered, pieces.indices, offsets_of(np.concatenate(counts)))
-    data, bounds = text_bytes(words.dictionary)
-    spelled = as_lists(byte_ids[data], bounds)
-    return [as_lists(each, np.array([0, len(each)])) for each in (spelled, batch["doc_id"], texts)]
+    return words.dictionary, expand(numbered, pieces.indices, offsets_of(np.concatenate(counts)))
 
 
 def _matches(pieces: pa.Array) -> pa.ListArray:
-    """The words into which the split pattern cuts each piece."""
-    find_all, words, counts = regex.compile(SPLIT_PATTERN).findall, [], []
-    for start in range(0, len(pieces), _PIECES_AT_ONCE):
-        some = pieces.slice(start, _PIECES_AT_ONCE).to_numpy(zero_copy_only=False)
-        found = list(map(find_all, some))
-        words.append(pa.array(list(chain.from_iterable(found)), pa.string()))
-        counts += map(len, found)
-    return as_lists(pa.chunked_array(words, pa.string()).combine_chunks(), offsets_of(counts))
-
-
-@dataclass(frozen=True)
-class _RankMap:
-    """A literal map from two ids to the rank of their merge, and the folds that use it.
-
-    Spark searches a map entry by entry, so the map is dealt into `size` tiny ones: a power of two
-    above all ids. Ranks are stored below zero, so that they sort before all ids, and with their
-    low bits free for a place in the word.
-    """
-
-    table: Column
-    size: int
-
-    @staticmethod
-    def literal(merges: Mapping[tuple[int, int], int], size: int) -> Column:
-        """The value for `table`. Within a bucket, the left id decides the right one."""
-        buckets: list[dict[int, int]] = [{} for _ in range(size)]
-        for (left, right), rank in merges.items():
-            buckets[(left * _BUCKET_STEP + right) % size][left] = (rank - size) << _PLACE_BITS
-        coded = large_literal([each or None for each in buckets], "array<map<string,int>>")
-        return coded.cast("array<map<int,int>>")
-
-    def merge(self, word: Column) -> Column:
-        """The ids left when no merge applies any more. The two folds differ only in their cost."""
-        is_short = F.size(word) <= _SHORT_WORD
-        return F.when(is_short, self._place_by_place(word)).otherwise(self._rank_by_rank(word))
-
-    def _rank(self, left: Column, right: Column) -> Column:
-        return self.table[(left * _BUCKET_STEP + right).bitwiseAND(self.size - 1)][left]
-
-    def _merged_id(self, stored_rank: Column) -> Column:
-        return F.shiftright(stored_rank, _PLACE_BITS) + self.size
-
-    def _place_by_place(self, word: Column) -> Column:
-        """Keep the rank of each pair between its ids, so that a merge needs only two lookups."""
-        edge, no_rank = F.lit(self.size - 1), F.lit(None).cast("int")
-
-        def step(cells: Column, _: Column) -> Column:
-            def apply(best: Column) -> Column:
-                at, merged = best.bitwiseAND(2**_PLACE_BITS - 1), self._merged_id(best)
-                ranks = self._rank(cells[at - 3], merged), self._rank(merged, cells[at + 3])
-                head, rest = F.slice(cells, 1, at - 2), F.slice(cells, at + 4, 2 * _SHORT_WORD)
-                shorter = F.concat(head, F.array(ranks[0], merged, ranks[1]), rest)
-                return F.when(best >= 0, cells).otherwise(shorter)
-
-            # Adding the places to the ranks finds the best one far faster than `array_position`.
-            return let(F.array_min(F.transform(cells, lambda cell, place: cell + place)), apply)
-
-        def with_rank(each: Column, i: Column) -> Column:
-            return F.array(each, self._rank(each, F.get(word, i + 1)))
-
-        inner = F.flatten(F.transform(word, with_rank))
-        start = F.concat(F.array(edge, no_rank), inner, F.array(edge))
-        return F.aggregate(word, start, step, lambda cells: F.filter(cells, lambda c: c < edge))
-
-    def _rank_by_rank(self, word: Column) -> Column:
-        """Merge all places of the best pair at once, as a replacement in the ids' text."""
-
-        def state(ids: Column, done: bool) -> Column:
-            return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
-
-        def spelled(ids: Column) -> Column:
-            return F.concat(F.lit(" "), F.array_join(ids.cast("array<string>"), "  "), F.lit(" "))
-
-        def step(current: Column, _: Column) -> Column:
-            ids = current["ids"]
-
-            def apply(ranks: Column) -> Column:
-                best = F.array_min(ranks)
-                pair = F.slice(ids, F.array_position(ranks, best).cast("int"), 2)
-                text = F.replace(*map(spelled, (ids, pair, F.array(self._merged_id(best)))))
-                merged = F.split(F.trim(text), "  ").cast("array<int>")
-                return F.when(best.isNull(), state(ids, True)).otherwise(state(merged, False))
-
-            pairs = F.transform(ids, lambda each, i: self._rank(each, F.get(ids, i + 1)))
-            return F.when(current["done"], current).otherwise(let(pairs, apply))
-
-        return F.aggregate(word, state(word, False), step, lambda final: final["ids"])
+    """The matches in each piece. Most pieces are plain words, which are a match as they stand."""
+    is_mixed = pc.invert(pc.match_substring_regex(pieces, r"^ ?\pL+$"))
+    found = map(regex.compile(SPLIT_PATTERN).findall, pieces.filter(is_mixed).to_pylist())
+    whole = as_lists(pieces, np.arange(len(pieces) + 1))
+    chosen, mixed = np.arange(len(pieces)), np.flatnonzero(is_mixed)
+    chosen[mixed] = len(pieces) + np.arange(len(mixed))
+    return pa.concat_arrays([whole, pa.array(found, whole.type)]).take(chosen)
