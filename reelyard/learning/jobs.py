@@ -71,8 +71,7 @@ def taste_segments(
 ) -> DataFrame:
     """Group viewers by the genres they watch, and store each segment's size and mean profile."""
     tables = open_tables(spark, source)
-    axes = segments.genre_ids(tables["genres"])
-    profiles = checkpoint(segments.genre_profiles(tables, axes))
+    profiles = checkpoint(segments.genre_profiles(tables))
     assigned = segments.assign_segments(profiles, count, seed)
-    Store(spark, target).put("taste_segments", segments.describe_segments(assigned, axes))
+    Store(spark, target).put("taste_segments", segments.describe_segments(assigned))
     return assigned.select("user_id", "top_genre_id", "segment_no")

@@ -1,39 +1,41 @@
-"""Segments of viewers with a like mix of genres."""
+"""Segments of viewers with a like mix of genres. Profiles are sparse, so genres may be many."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelyard.facts import genre_links
 from reelyard.operators.joins import skew_join
+from reelyard.operators.numbering import number_rows
 
-# A profile has one number per genre, so the vocabulary must be small.
-MAX_GENRES = 1000
 
+def genre_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each viewer's `top_genre_id`, and the genres' shares of their distinct movies.
 
-def genre_ids(genres: DataFrame) -> list[int]:
-    """The ids of all genres in rising order: the axes of a profile."""
-    ids = [row[0] for row in genres.select("genre_id").orderBy("genre_id").take(MAX_GENRES + 1)]
-    if len(ids) > MAX_GENRES:
-        raise ValueError(f"Cannot build profiles over more than {MAX_GENRES} genres")
-    return ids
-
-
-def genre_profiles(tables: Mapping[str, DataFrame], axes: Sequence[int]) -> DataFrame:
-    """Each viewer's `top_genre_id` and `profile`: the genres' shares of their distinct movies."""
+    The shares are given as `profile`, a map from genre id, and as the vector `features`.
+    """
+    axes = number_rows(tables["genres"].select("genre_id"), ["genre_id"], "axis", start=0)
     watched = tables["watch_history"].select("user_id", "movie_id").distinct()
-    counts = ", ".join(f"count_if(genre_id = {genre})" for genre in axes)
     return (
-        skew_join(watched, genre_links(tables), "movie_id")
+        skew_join(watched, skew_join(genre_links(tables), axes.lookup, "genre_id"), "movie_id")
+        .groupBy("user_id", "genre_id", "axis")
+        .agg(F.expr("count(*) AS movies"))
         .groupBy("user_id")
-        .agg(F.expr(f"CAST(array({counts}) AS ARRAY<BIGINT>) AS counts"), F.expr("count(*) AS n"))
-        .selectExpr(
+        .agg(
+            F.expr("sort_array(collect_list(struct(axis, genre_id, movies))) AS entries"),
+            F.expr("sum(movies) AS total"),
+            F.expr("min(struct(-movies, genre_id)).genre_id AS top_genre_id"),
+        )
+        .withColumn("shares", F.expr("transform(entries, each -> each.movies / total)"))
+        .select(
             "user_id",
-            f"{_array(axes)}[array_position(counts, array_max(counts)) - 1] AS top_genre_id",
-            "transform(counts, each -> each / n) AS profile",
+            "top_genre_id",
+            F.map_from_arrays("entries.genre_id", "shares").alias("profile"),
+            _sparse_vector(axes.count, "entries.axis", "shares").alias("features"),
         )
     )
 
@@ -42,20 +44,27 @@ def assign_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add each saved profile's `segment_no` from 1, by k-means."""
     if profiles.isEmpty():
         return profiles.withColumn("segment_no", F.lit(1))
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=seed, initSteps=5, tol=1e-3).fit(points)
-    assigned = model.transform(points)
-    return assigned.selectExpr(*profiles.columns, "prediction + 1 AS segment_no")
-
-
-def describe_segments(assigned: DataFrame, axes: Sequence[int]) -> DataFrame:
-    """Each segment's size and its `mean_profile`, a map from genre id to share."""
-    means = ", ".join(f"avg(profile[{position}])" for position in range(len(axes)))
-    by_genre = f"map_from_arrays({_array(axes)}, CAST(array({means}) AS ARRAY<DOUBLE>))"
-    return assigned.groupBy("segment_no").agg(
-        F.expr("count(*) AS segment_size"), F.expr(f"{by_genre} AS mean_profile")
+    # The block solver fails when there are fewer distinct profiles than segments.
+    model = KMeans(k=segments, seed=seed, initSteps=5, tol=1e-3, solver="row").fit(profiles)
+    return model.transform(profiles).selectExpr(*profiles.columns, "prediction + 1 AS segment_no")
+
+
+def describe_segments(assigned: DataFrame) -> DataFrame:
+    """Each segment's size and its `mean_profile`, a map from genre id to a share above 0."""
+    sizes = assigned.groupBy("segment_no").agg(F.expr("count(*) AS segment_size"))
+    means = "map_from_entries(sort_array(collect_list(struct(genre_id, total / segment_size))))"
+    return (
+        assigned.selectExpr("segment_no", "explode(profile) AS (genre_id, share)")
+        .groupBy("segment_no", "genre_id")
+        .agg(F.expr("sum(share) AS total"))
+        .join(sizes, "segment_no")
+        .groupBy("segment_no", "segment_size")
+        .agg(F.expr(f"{means} AS mean_profile"))
     )
 
 
-def _array(axes: Sequence[int]) -> str:
-    return f"CAST(array({', '.join(map(str, axes))}) AS ARRAY<BIGINT>)"
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """No built-in function makes a sparse vector, but the JSON reader takes its stored form."""
+    stored = f"struct(0 AS type, {size} AS size, {indices} AS indices, {values} AS values)"
+    text = F.to_json(F.expr(f"struct({stored} AS vector)"))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

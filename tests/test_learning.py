@@ -103,11 +103,11 @@ def test_segments_explain_most_of_the_variance(spark, source, target):
     assert dict(described.collect()) == {number: len(each) for number, each in segments.items()}
 
 
-def test_fewer_profiles_than_segments(spark, tmp_path):
+def test_fewer_profiles_than_segments_among_thousands_of_genres(spark, tmp_path):
     source = write_tables(
         tmp_path,
-        genres=[(1, "a"), (2**40, "b")],
-        movie_genres=[(1, 1), (2, 2**40), (3, 77)],
+        genres=[(1, "a"), (2**40, "b"), *((n, f"g{n}") for n in range(100, 5100))],
+        movie_genres=[(1, 1), (2, 2**40), (3, 77), *((2, n) for n in range(100, 5100))],
         watch_history=[(u, u, m, NOON, 1) for u, m in [(1, 1), (2, 1), (3, 2), (4, 3)]],
     )
     segment = {row.user_id: row.segment_no for row in jobs.taste_segments(spark, source).collect()}
