@@ -16,10 +16,15 @@ from reelyard.functions.numbers import SKETCH_BITS
 from reelyard.functions.times import month_start
 from reelyard.operators.graphs import both_ways
 from reelyard.operators.joins import attach_summaries, skew_join
+from reelyard.operators.lineage import checkpoint
+from reelyard.operators.windows import running
 
 # A quantile estimate is off by at most one in this many ranks.
 QUANTILE_ACCURACY = 1000
 
+_PERCENTILES = (10, 50, 90)
+_FIRST_ROUNDED = 2**53
+
 
 def viewings_per_user(watch_history: DataFrame) -> DataFrame:
     """The `watch_count` of each user id that occurs: its rows as stored, repeats included."""
@@ -131,18 +136,39 @@ def genre_viewers(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def watch_time_quantiles(watch_history: DataFrame) -> DataFrame:
-    """Each movie's estimated 10th, 50th and 90th percentile of seconds watched."""
-    timed = watch_history.where("seconds_watched >= 0")
-    quantiles = f"percentile_approx(seconds_watched, array(0.1, 0.5, 0.9), {QUANTILE_ACCURACY})"
-    return (
-        distinct_viewings(timed, "movie_id", "seconds_watched")
-        .groupBy("movie_id")
-        .agg(F.expr("count(*) AS viewing_count"), F.expr(f"{quantiles} AS q"))
-        .selectExpr(
-            "movie_id",
-            "viewing_count",
-            "q[0] AS p10_seconds",
-            "q[1] AS p50_seconds",
-            "q[2] AS p90_seconds",
-        )
+    """Each movie's estimated 10th, 50th and 90th percentile of seconds watched.
+
+    Spark's sketch holds doubles. The few durations that a double would round are ranked exactly.
+    """
+
+    def viewings(shortest: int) -> DataFrame:
+        timed = watch_history.where(f"seconds_watched >= {shortest}")
+        return distinct_viewings(timed, "movie_id", "seconds_watched")
+
+    capped = F.least("seconds_watched", F.lit(_FIRST_ROUNDED))
+    sketch = F.percentile_approx(capped, [p / 100 for p in _PERCENTILES], QUANTILE_ACCURACY)
+    sketched = checkpoint(
+        viewings(0).groupBy("movie_id").agg(F.expr("count(*) AS viewing_count"), sketch.alias("q"))
+    )
+    huge = running(
+        viewings(_FIRST_ROUNDED).groupBy("movie_id", "seconds_watched").count(),
+        "from_top",
+        "sum",
+        "count",
+        by=["movie_id"],
+        order_by=["seconds_watched"],
+        stretch="shiftright(seconds_watched, 48)",
+        backwards=True,
+    )
+    ranked = (
+        f"min(IF(100 * (from_top - count) <= {100 - p} * viewing_count, seconds_watched, NULL))"
+        for p in _PERCENTILES
+    )
+    exact = skew_join(huge, sketched, "movie_id").groupBy("movie_id")
+    exact = exact.agg(F.array(*map(F.expr, ranked)).alias("exact"))
+    estimates = (
+        f"IF(q[{i}] < {_FIRST_ROUNDED}, q[{i}], exact[{i}]) AS p{p}_seconds"
+        for i, p in enumerate(_PERCENTILES)
     )
+    joined = attach_summaries(sketched, "movie_id", exact)
+    return joined.selectExpr("movie_id", "viewing_count", *estimates)

@@ -7,12 +7,15 @@ from reelyard.facts import LIKING_SCORE
 from reelyard.functions.numbers import exact_ratio
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import checkpoint, save
-from reelyard.operators.pairs import CROWD, shared_groups
+from reelyard.operators.neighbours import neighbour_candidates
+from reelyard.operators.pairs import CROWD
 from reelyard.operators.similarity import similar_sets, with_sizes
 from reelyard.operators.windows import top_per_group
 
 
-def similar_movies(ratings: DataFrame, movies: DataFrame, keep: int, min_fans: int) -> DataFrame:
+def similar_movies(
+    ratings: DataFrame, movies: DataFrame, keep: int, min_fans: int, crowd: int = CROWD
+) -> DataFrame:
     """Each movie's nearest neighbours among those with which it shares `min_fans` or more fans.
 
     Similarity is the shared fans over the fans of either movie, and is exact.
@@ -20,12 +23,12 @@ def similar_movies(ratings: DataFrame, movies: DataFrame, keep: int, min_fans: i
     liked = skew_join(ratings.where(LIKING_SCORE), movies, "movie_id", "left_semi")
     fans = checkpoint(liked.selectExpr("movie_id AS item", "user_id AS group").distinct())
     sizes = save(fans.groupBy("item").agg(F.expr("count(*) AS size")).where(f"size >= {min_fans}"))
-    pairs = shared_groups(skew_join(fans, sizes.lookup, "item", "left_semi"), min_fans)
+    fans = skew_join(fans, sizes.lookup, "item", "left_semi")
     neighbours = (
-        with_sizes(pairs, sizes)
+        with_sizes(neighbour_candidates(fans, sizes, min_fans, keep, crowd), sizes)
         .withColumn("either", F.expr("size_a + size_b - shared"))
         .withColumn("exact", exact_ratio("shared", "either"))
-        .selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (movie_id, similar_movie_id)", "*")
+        .withColumnsRenamed({"item_a": "movie_id", "item_b": "similar_movie_id"})
     )
     order = [F.desc("exact"), "similar_movie_id"]
     return top_per_group(neighbours, ["movie_id"], order, keep).selectExpr(
@@ -42,8 +45,7 @@ def similar_viewers(
 ) -> DataFrame:
     """Pairs of users whose sets of watched movies are at least `min_similarity` alike.
 
-    Every pair returned qualifies. One can be missed only if its histories differ and both consist
-    largely of movies that more than `crowd` users watched.
+    Every pair returned qualifies. One can be missed only if its histories differ.
     """
     watched = watch_history.selectExpr("user_id AS item", "movie_id AS group")
     return similar_sets(watched, min_similarity, min_movies, crowd).selectExpr(

@@ -1,6 +1,7 @@
 """Locality-sensitive buckets for sets (Broder 1997; Indyk and Motwani 1998)."""
 
-from math import ceil, log
+from itertools import count
+from math import ceil, comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,21 +11,30 @@ from reelyard.operators.lineage import checkpoint
 
 HASHES_PER_BAND = 5
 
-# The chance that two sets exactly at the threshold share no bucket. It falls fast above it.
+# The chance that two sets exactly at the threshold share too few buckets.
+# It falls fast above the threshold.
 MISS_RATE = 0.02
 
 # Bands per aggregated row. Many more would exceed what Spark compiles into one loop.
 _BANDS_PER_ROW = 8
 
 
-def band_buckets(members: DataFrame, threshold: float) -> DataFrame:
-    """Put each `item` into buckets that it shares with items whose sets of `group` are alike.
+def _bands_needed(threshold: float, meetings: int) -> int:
+    agree = threshold**HASHES_PER_BAND
+
+    def missed(bands: int) -> float:
+        return sum(comb(bands, k) * agree**k * (1 - agree) ** (bands - k) for k in range(meetings))
+
+    return next(bands for bands in count(meetings) if missed(bands) <= MISS_RATE)
+
+
+def band_buckets(members: DataFrame, threshold: float, meetings: int) -> DataFrame:
+    """Put each `item` into buckets, so that items with like sets of `group` meet in `meetings`.
 
     Returns `item` and its buckets as `group`, leaving out buckets with a single item. Signatures
     are plain minimum aggregates, so no set is ever gathered in one place.
     """
-    agreement = threshold**HASHES_PER_BAND
-    bands = ceil(log(MISS_RATE) / log(1 - agreement)) if agreement < 1 else 1
+    bands = _bands_needed(threshold, meetings)
     buckets = [
         ", ".join(f"min(xxhash64(code, {band}, {n}))" for n in range(HASHES_PER_BAND))
         for band in range(_BANDS_PER_ROW)

@@ -28,10 +28,15 @@ def spread_if_many(rows: DataFrame, pairs: float | None, *keys: str) -> DataFram
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def shared_groups(members: DataFrame, at_least: int, crowd: int = CROWD) -> DataFrame:
-    """The pairs `item_a` < `item_b` with at least `at_least` groups in common, as `shared`."""
+def shared_groups(
+    members: DataFrame, at_least: int, crowd: int = CROWD, only_if: str = "true"
+) -> DataFrame:
+    """The pairs `item_a` < `item_b` with at least `at_least` groups in common, as `shared`.
+
+    `only_if` is an SQL condition on the two items. It is tested in the join, before any shuffle.
+    """
     sided = members.selectExpr("stack(2, 'a', 'b') AS side", "item", "group")
-    return _count_shared(sided, members, "item_a < item_b", at_least, crowd)
+    return _count_shared(sided, members, f"item_a < item_b AND {only_if}", at_least, crowd)
 
 
 def shared_groups_between(

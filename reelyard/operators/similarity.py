@@ -4,7 +4,6 @@ Inputs have the columns `item` and `group`; an item's set is the groups that it
 """
 
 from fractions import Fraction
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +13,12 @@ from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import Saved, checkpoint, save
 from reelyard.operators.minhash import band_buckets
 from reelyard.operators.pairs import CROWD, shared_groups, spread_if_many
-from reelyard.operators.windows import STRETCH_ROWS, running
 
-# Candidates must meet in this many of their smallest groups, which rules out chance meetings.
+# The SQL aggregate that tells sets apart, by 128 bits and their size.
+SET_FINGERPRINT = "struct(bit_xor(xxhash64(1, group)), bit_xor(xxhash64(2, group)), count(*))"
+
+# Signatures must agree in this many bands. That rules out chance meetings before any set is read,
+# and lets every item stay out of its two most crowded buckets.
 _MEETINGS = 3
 
 
@@ -34,14 +36,15 @@ def similar_sets(
     """The similar pairs `item_a` < `item_b`, with the groups `shared` and the groups of `either`.
 
     Items with equal sets, known by a 128-bit fingerprint, are compared as one and always found.
-    Other pairs are found as `_candidates` describes, and their counts are exact.
+    Other pairs are found by MinHash, which can miss one near the threshold. All counts are exact.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("The least similarity must be above 0 and at most 1")
     threshold = Fraction(str(min_similarity))
     members = checkpoint(members.distinct())
-    fingerprint = "struct(bit_xor(xxhash64(1, group)), bit_xor(xxhash64(2, group)), count(*))"
     items = save(
         members.groupBy("item")
-        .agg(F.expr("count(*) AS size"), F.expr(f"{fingerprint} AS fingerprint"))
+        .agg(F.expr("count(*) AS size"), F.expr(f"{SET_FINGERPRINT} AS fingerprint"))
         .where(f"size >= {min_size}")
     )
     originals = save(
@@ -49,74 +52,42 @@ def similar_sets(
             F.expr("min(item) AS item"), F.expr("count(*) AS copies")
         ),
         equal_pairs="sum(pow(copies, 2))",
-        oversized=f"count_if(size > {STRETCH_ROWS})",
     )
     sets = skew_join(members, originals.only("item", "size").lookup, "item")
-    meetings = min(_MEETINGS, ceil(threshold * min_size))
-    smallest = _smallest_groups(sets, threshold, meetings, bool(originals.metrics["oversized"]))
-    candidates = _candidates(sets, checkpoint(smallest), threshold, meetings, crowd)
     with_itself = originals.rows.selectExpr(
         "item AS item_a", "item AS item_b", "size AS shared", "size AS either"
     )
-    different = _verified(with_sizes(candidates, originals), sets, threshold)
+    different = _verified(_candidates(sets, threshold, crowd), sets, threshold)
     of_original = originals.lookup.selectExpr("fingerprint", "item AS original")
     copies = skew_join(items.rows, of_original, "fingerprint")
     similar = union_all([different, with_itself])
     return _for_all_copies(similar, copies, originals.metrics["equal_pairs"])
 
 
-def _smallest_groups(
-    sets: DataFrame, threshold: Fraction, meetings: int, oversized: bool
-) -> DataFrame:
-    """Of each set, as many smallest groups as a similar set can lack, and `meetings` more."""
-    # Groups fall into few classes of size, and a hash orders and cuts up each class.
-    order = "shiftleft(floor(log2(count(*)) * 4), 32) + pmod(xxhash64(group), 4294967296)"
-    ranked = running(
-        skew_join(sets, sets.groupBy("group").agg(F.expr(f"{order} AS rarity")), "group"),
-        "place",
-        "sum",
-        "1",
-        by=["item"],
-        order_by=["rarity", "group"],
-        stretch=f"IF(size > {STRETCH_ROWS}, shiftright(rarity, 24), 0)" if oversized else None,
-    )
-    slack = 1 - threshold
-    may_lack = f"size * {slack.numerator} DIV {slack.denominator}"
-    return ranked.where(f"place <= {may_lack} + {meetings}").select("item", "group")
+def count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct `pairs` that have any groups `shared`. The work follows the sets of `item_a`."""
+    of_a, of_b = (members.selectExpr(f"item AS item_{side}", "group") for side in "ab")
+    common = skew_join(skew_join(pairs, of_a, "item_a"), of_b, of_b.columns)
+    return common.groupBy(*pairs.columns).agg(F.expr("count(*) AS shared"))
 
 
-def _candidates(
-    sets: DataFrame, smallest: DataFrame, threshold: Fraction, meetings: int, crowd: int
-) -> DataFrame:
-    """Pairs that may be similar.
+def _reaches(part: str, whole: str, threshold: Fraction) -> str:
+    return f"{part} * {threshold.denominator} >= {whole} * {threshold.numerator}"
 
-    Similar sets must share some of their smallest groups, so pairing up the members of uncrowded
-    groups finds them for certain. Items for which even those include a crowd are paired by MinHash
-    as well, which can miss a pair near the threshold.
-    """
-    crowded = save(smallest.groupBy("group").count().where(f"count > {crowd}"))
-    if not crowded.count:
-        return shared_groups(smallest, meetings, crowd).drop("shared")
-    uncrowded = skew_join(smallest, crowded.lookup, "group", "left_anti")
-    in_crowds = skew_join(smallest, crowded.lookup, "group").select("item").distinct()
-    buckets = band_buckets(skew_join(sets, in_crowds, "item"), float(threshold))
-    found = union_all([shared_groups(uncrowded, meetings, crowd), shared_groups(buckets, 1, crowd)])
-    return found.drop("shared").distinct()
 
+def _candidates(sets: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
+    """Pairs of like size and signature, the smaller set first, with the `total` of their sizes."""
+    sized = sets.selectExpr("struct(size, item AS id) AS item", "group")
+    buckets = band_buckets(sized, float(threshold), _MEETINGS)
+    alike_in_size = _reaches("item_a.size", "item_b.size", threshold)
+    return shared_groups(buckets, _MEETINGS, crowd, alike_in_size).selectExpr(
+        "item_a.id AS item_a", "item_b.id AS item_b", "item_a.size + item_b.size AS total"
+    )
 
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    def reaches(part: str, whole: str) -> str:
-        return f"{part} * {threshold.denominator} >= {whole} * {threshold.numerator}"
 
-    # Without this, a set that holds nearly everything would be compared with every other.
-    alike_in_size = candidates.where(reaches("least(size_a, size_b)", "greatest(size_a, size_b)"))
-    of_a, of_b = (sets.selectExpr(f"item AS item_{side}", "group") for side in "ab")
-    return (
-        skew_join(skew_join(alike_in_size, of_a, "item_a"), of_b, of_b.columns)
-        .groupBy("item_a", "item_b")
-        .agg(F.expr("count(*) AS shared"), F.expr("max(size_a + size_b) - count(*) AS either"))
-        .where(reaches("shared", "either"))
-    )
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    counted = count_shared(candidates, sets).withColumn("either", F.expr("total - shared"))
+    return counted.where(_reaches("shared", "either", threshold)).drop("total")
 
 
 def _for_all_copies(pairs: DataFrame, copies: DataFrame, expected: float | None) -> DataFrame:

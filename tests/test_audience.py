@@ -7,6 +7,8 @@ import pytest
 
 from reelyard import open_tables
 from reelyard.audience import friends, jobs, similarity, sql
+from reelyard.operators.lineage import save
+from reelyard.operators.neighbours import neighbour_candidates
 from tests.support import NOON, assert_matches_sql, bag, movie, run_sql, user, write_tables
 
 
@@ -59,6 +61,37 @@ def test_similar_viewers_with_only_crowded_movies_are_nearly_all_found(spark, ho
     assert all(pair[-1] < 1 for pair in exact - found)
 
 
+def test_similar_viewers_do_not_depend_on_what_counts_as_a_crowd(spark, households):
+    viewings = open_tables(spark, households)["watch_history"]
+    crowded, roomy = (similarity.similar_viewers(viewings, 0.4, 10, crowd) for crowd in (2, 256))
+    assert bag(crowded) == bag(roomy)
+
+
+def test_similar_movies_stay_exact_among_many_heavy_fans(spark, tmp_path):
+    random = Random(9)
+    likes = [(u, m) for u in range(60) for m in random.sample(range(120), 95 if u < 5 else 12)]
+    ratings = [(u, m, 9, NOON) for u, m in likes]
+    source = write_tables(tmp_path, movies=map(movie, range(120)), ratings=ratings)
+    tables = open_tables(spark, source)
+    found = similarity.similar_movies(tables["ratings"], tables["movies"], 10, 3, crowd=20)
+    assert_matches_sql(found, source, sql.SIMILAR_MOVIES_SQL)
+
+
+def test_three_fans_of_everything_give_each_movie_only_a_few_candidates(spark):
+    members = spark.range(50_000).selectExpr("id AS item", "explode(array(1, 2, 3)) AS group")
+    sizes = save(spark.range(50_000).selectExpr("id AS item", "3L AS size"))
+    offers = neighbour_candidates(members, sizes, at_least=3, keep=10)
+    assert bag(offers.groupBy("item_b", "shared").count()) == bag((n, 3, 49_999) for n in range(11))
+
+
+def test_quantiles_of_durations_that_a_double_would_round(spark, tmp_path):
+    huge = 2**53 + 1
+    seconds = [(1, huge), (2, 5), (2, 6), *((2, huge + 2 * n) for n in range(7)), (2, 2**63 - 1)]
+    viewings = [(n, 1, movie_id, NOON, value) for n, (movie_id, value) in enumerate(seconds)]
+    found = jobs.approx_watch_time_quantiles(spark, write_tables(tmp_path, watch_history=viewings))
+    assert bag(found) == bag([(1, 1, huge, huge, huge), (2, 10, 5, huge + 4, huge + 12)])
+
+
 def test_genre_viewers_are_estimated_within_five_percent(spark, sample_data):
     source = str(sample_data / "sf0.01")
     exact = {row[:2]: row[2:] for row in run_sql(source, sql.EXACT_GENRE_VIEWERS).fetchall()}
