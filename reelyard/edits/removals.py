@@ -9,9 +9,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.operators.forests import trace_roots
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import skew_join
-from reelyard.operators.lineage import checkpoint, save, scratch_table
+from reelyard.operators.lineage import save, scratch_table
+from reelyard.operators.windows import id_stretch, running
+
+# A place after all statements.
+_END = 2**63 - 1
 
 
 def comment_removals(comments: DataFrame, steps: DataFrame) -> DataFrame:
@@ -59,16 +64,59 @@ def _unhindered(attempts: DataFrame, waits: DataFrame) -> DataFrame:
 def _first_removals(attempts: DataFrame, holds: DataFrame) -> DataFrame:
     """Each `node`'s first unhindered attempt, where every `holder` of a node is itself a node.
 
-    Each pass frees one more layer, so there are as many passes as the longest chain of successful
-    removals that wait for each other.
+    A pass settles the nodes without open holders and the unbranched chains above them, and only
+    the open nodes go on. So any forest of replies takes passes in the logarithm of its size.
     """
-    attempts = checkpoint(attempts)
-    holds = scratch_table(skew_join(holds, attempts.select("node").distinct(), "node"))
-    removed, known = attempts.toDF("holder", "removed_at").limit(0), 0
+    attempts = scratch_table(attempts)
+    tried = attempts.select("node").distinct()
+    holds = skew_join(holds, tried, "node").select("holder", "node").distinct()
+    for_good = skew_join(holds, tried.toDF("holder"), "holder", "left_anti").select("node")
+    attempts = scratch_table(skew_join(attempts, for_good.distinct(), "node", "left_anti"))
+    removed = []
     while True:
-        waits = _waits(skew_join(holds, removed, "holder", "left"), "node")
-        first = F.expr("min(change_id) AS removed_at")
-        freed = save(_unhindered(attempts, waits).groupBy("node").agg(first), as_table=True)
-        if freed.count == known:
-            return freed.rows
-        removed, known = freed.rows.toDF("holder", "removed_at"), freed.count
+        holds = scratch_table(skew_join(holds, attempts.select("node").distinct(), "node"))
+        settled = save(_settle_chains(attempts, holds), as_table=True, freed="count(removed_at)")
+        removed.append(settled.rows.where("removed_at IS NOT NULL"))
+        if not settled.metrics["freed"]:
+            return union_all(removed)
+        holders = settled.lookup.toDF("holder", "removed_at")
+        waits = _waits(skew_join(holds, holders, "holder"), "node")
+        unsettled = skew_join(attempts, settled.lookup, "node", "left_anti")
+        still_open = save(_unhindered(unsettled, waits), as_table=True)
+        if not still_open.count:
+            return union_all(removed)
+        attempts, holds = still_open.rows, skew_join(holds, holders, "holder", "left_anti")
+
+
+def _settle_chains(attempts: DataFrame, holds: DataFrame) -> DataFrame:
+    """The `removed_at`, null for never, of each `node` with no branch among the holds below it.
+
+    An attempt on a node with one holder is unhindered just if the last attempt on that holder
+    before it was. Those links form a forest. An attempt at the end shows which nodes are settled.
+    """
+    at_the_end = attempts.select("node").distinct().withColumn("change_id", F.lit(_END))
+    tries = union_all([attempts, at_the_end])
+    held = holds.groupBy("node").agg(F.expr("min(holder) AS holder"), F.expr("count(*) AS holders"))
+    own = skew_join(tries, held, "node", "left").where("holders IS NULL OR holders = 1")
+    on_holders = skew_join(
+        attempts.selectExpr("node AS holder", "change_id", "change_id AS on_holder"),
+        held.where("holders = 1"),
+        "holder",
+    )
+    timeline = running(
+        union_all([own, on_holders]),
+        "last_on_holder",
+        "max",
+        "on_holder",
+        by=["node"],
+        order_by=["change_id"],
+        stretch=id_stretch("change_id"),
+    )
+    decisive = f"IF(change_id = {_END}, change_id, coalesce(last_on_holder, -{_END}))"
+    links = timeline.where("on_holder IS NULL").selectExpr(
+        "struct(node AS id, change_id AS place) AS node",
+        f"IF(holder IS NULL, NULL, struct(holder AS id, {decisive} AS place)) AS parent",
+    )
+    unhindered = trace_roots(scratch_table(links)).where("state = 'rooted'")
+    first = F.expr(f"nullif(min(node.place), {_END}) AS removed_at")
+    return unhindered.groupBy("node.id").agg(first).toDF("node", "removed_at")

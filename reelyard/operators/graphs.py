@@ -97,12 +97,18 @@ def _shortest(found: DataFrame) -> DataFrame:
 
 
 def _improvements(edges: DataFrame, frontier: Saved, found: DataFrame) -> DataFrame:
-    """The nodes that one more edge reaches for the first time or by a shorter way."""
-    offers = skew_join(edges, frontier.lookup.toDF("source", "hops"), "source").selectExpr(
-        "target AS node", "hops + length AS offer"
+    """The nodes that one more edge reaches for the first time or by a shorter way.
+
+    A long search has small levels. Those filter the edges and the found nodes in their scans, so
+    neither is shuffled.
+    """
+    offers = save(
+        skew_join(edges, frontier.lookup.toDF("source", "hops"), "source")
+        .groupBy(F.expr("target AS node"))
+        .agg(F.expr("min(hops + length) AS offer"))
     )
     return (
-        union_all([offers, found])
+        union_all([offers.rows, offers.narrow_down(found, "node")])
         .groupBy("node")
         .agg(F.expr("min(offer) AS offer"), F.expr("min(hops) AS best"))
         .where("best IS NULL OR offer < best")

@@ -1,6 +1,7 @@
 """The jobs on all ten tables: what they store, and what they leave alone when they cannot."""
 
 from collections import Counter
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 
 from reelyard import Store, open_tables
 from reelyard.catalogue.sql import MOVIE_OVERVIEW_SQL
+from reelyard.edits import removals
 from reelyard.plans import jobs, rebuild
 from reelyard.plans.loading import quarantine_of
 from reelyard.quality.report import IntegrityError, require_integrity, rows_breaking
@@ -168,3 +170,26 @@ def test_replayed_removals_wait_for_each_other(spark, tmp_path, target):
     clean = open_tables(spark, source)
     _assert_replay_is_stepwise(spark, source, target, clean, rows, rows["change_log"])
     assert bag(open_tables(spark, target)["movies"][["movie_id", "title"]]) == bag([(4, "Remake")])
+
+
+def test_a_deep_thread_is_deleted_from_its_leaves_in_a_few_passes(spark, tmp_path, monkeypatch):
+    random = Random(4)
+    parents = {n: n - 1 or None for n in range(1, 501)} | {1001: None}
+    parents |= {n: random.randint(1, 500) for n in range(501, 540)}
+    parents |= {n: random.randrange(max(n - 3, 1001), n) for n in range(1002, 1040)}
+    order = [*range(539, 0, -1), *random.choices(range(1001, 1040), k=300)]
+    for _ in range(100):
+        order.insert(random.randrange(len(order)), random.randint(1, 500))
+    log = statements(*((1, "delete_comment", {"comment_id": n}) for n in order))
+    comments = [(n, 1, 1, parent, "c", NOON) for n, parent in parents.items()]
+    tables = open_tables(spark, write_tables(tmp_path, movie_comments=comments, change_log=log))
+
+    expected = {}
+    for place, n in enumerate(order, start=1):
+        if n in parents and n not in parents.values():
+            expected[n] = place
+            del parents[n]
+    settle, passes = removals._settle_chains, []
+    monkeypatch.setattr(removals, "_settle_chains", lambda *given: passes.append(1) or settle(*given))
+    found = removals.comment_removals(tables["movie_comments"], tables["change_log"])
+    assert dict(found.collect()) == expected and 1 in expected and len(passes) <= 5
