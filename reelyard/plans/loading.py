@@ -1,6 +1,6 @@
 """Creating the ten tables and filling them with rows that keep the rules."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -72,13 +72,25 @@ def data_dictionary(tables: Tables) -> DataFrame:
 
 
 def load_screened(draft: Draft, given: Tables) -> None:
-    """Replace the ten tables with the given rows that keep every rule, and quarantine the rest."""
+    """Check that the given files have all columns, and load them with `replace_screened`."""
+    require_declared_columns(given)
+    replace_screened(draft, given)
+
+
+def replace_screened(
+    draft: Draft,
+    given: Mapping[str, DataFrame],
+    annotate: Callable[[str, DataFrame], DataFrame] = lambda name, rejected: rejected,
+) -> None:
+    """Replace the ten tables with the given rows that keep every rule, and quarantine the rest.
+
+    `annotate` may add to a table's rejected rows before they are stored.
+    """
 
     def load(name: str, parents: Mapping[str, Saved]) -> None:
         accepted, rejected = screen(TABLES[name], given[name], parents)
-        draft.replace_all({name: accepted, quarantine_of(name): rejected})
+        draft.replace_all({name: accepted, quarantine_of(name): annotate(name, rejected)})
 
-    require_declared_columns(given)
     start_afresh(draft)
     independent = [name for name, table in TABLES.items() if not table.foreign_keys]
     dependent = [name for name in TABLES if name not in independent]

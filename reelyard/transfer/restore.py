@@ -1,6 +1,7 @@
 """Reading a dump back into tables, in parallel even if it is one large file."""
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from reelyard.functions.evaluation import evaluated_once
 from reelyard.functions.literals import from_literal, literal_pattern
 from reelyard.operators.frames import union_all
+from reelyard.operators.joins import mark_matches
 from reelyard.operators.lineage import Saved, save, scratch_table
-from reelyard.operators.windows import running
+from reelyard.operators.windows import STRETCH_ROWS, running
 from reelyard.schema import NUMBERED_TABLES, TABLES, TEXT, Table
 from reelyard.sources import files
 from reelyard.sources.store import Draft
@@ -26,46 +28,111 @@ class DumpError(ValueError):
     """A dump is incomplete or holds a statement that cannot be read."""
 
 
-def restore_tables(draft: Draft, path: str) -> dict[str, int]:
+class DumpReader:
+    """A dump in one file or several, whose tables may have the other `names` given.
+
+    All that is not a row is checked at once. With `numbered`, rows also get the `statement_no` of
+    their INSERT, counted from 1 through the files in name order.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, names: Mapping[str, str], numbered: bool = False
+    ):
+        self._spark, self._path, self._names = spark, path, names
+        statements = _whole_statements(spark, path, names)
+        self.next_ids = _read_restarts(statements.where("table_name IS NULL"))
+        self._statements = _numbered(statements) if numbered else statements
+        self._extra = ["statement_no"] if numbered else []
+
+    def rows(self, name: str) -> DataFrame:
+        """A table's rows. One with the wrong values, or a value outside its type, fails the job."""
+        start = len(text.row_start(TABLES[name], self._names).encode())
+        return _typed_rows(TABLES[name], self._statements, start, self._extra)
+
+    def check_manifest(self, row_counts: Mapping[str, int]) -> None:
+        """Raise `DumpError` if the dump has a manifest that lists other numbers of rows."""
+        manifest = f"{self._path}/{text.MANIFEST}"
+        if files.exists(self._spark, manifest):
+            listed = json.loads(files.read_text(self._spark, manifest))["rows"]
+            if row_counts != listed:
+                raise DumpError(f"The manifest lists {listed}, but the files hold {row_counts}")
+
+
+def restore_tables(draft: Draft, path: str, names: Mapping[str, str]) -> dict[str, int]:
     """Replace the ten tables and the id counters with the dump's, and return the row counts."""
-    statements = _whole_statements(draft.spark, path)
-    next_ids = _read_restarts(statements.where("table_name IS NULL"))
-    written = draft.replace_all({name: _typed_rows(t, statements) for name, t in TABLES.items()})
-    manifest = f"{path}/{text.MANIFEST}"
-    if files.exists(draft.spark, manifest):
-        expected = json.loads(files.read_text(draft.spark, manifest))["rows"]
-        if written != expected:
-            raise DumpError(f"The manifest lists the rows {expected}, but the files hold {written}")
-    draft.next_ids.update(next_ids)
+    dump = DumpReader(draft.spark, path, names)
+    written = draft.replace_all({name: dump.rows(name) for name in TABLES})
+    dump.check_manifest(written)
+    draft.next_ids.update(dump.next_ids)
     return written
 
 
-def _whole_statements(spark: SparkSession, path: str) -> DataFrame:
+def _whole_statements(spark: SparkSession, path: str, names: Mapping[str, str]) -> DataFrame:
     """Each `statement` line, with its `table_name` if it is a row; a row with line breaks once."""
+    value = F.col("value")
     table_name = F.coalesce(
-        *(F.when(F.col("value").startswith(text.row_start(t)), t.name) for t in TABLES.values())
+        *(F.when(value.startswith(text.row_start(t, names)), t.name) for t in TABLES.values())
     )
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit("'")))
+    quotes = F.octet_length(value) - F.octet_length(F.replace(value, F.lit("'")))
     lines = scratch_table(
         spark.read.text(path, lineSep="\n").select(
-            F.col("value").alias("statement"),
+            value.alias("statement"),
             table_name.alias("table_name"),
-            F.xxhash64("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("line"),
             (quotes % 2).alias("odd"),
         )
     )
-    pieces = _pieces_of_rows(lines)
+    pieces = _pieces_of_rows(_without_quotes_of_comments(lines))
     parts = F.expr("sort_array(collect_list(struct(split, line, statement, table_name))) AS parts")
     rejoined = (
         pieces.rows.groupBy("file", "row_no")
         .agg(parts)
-        .select(F.array_join("parts.statement", "\n"), F.expr("parts[0].table_name"))
-        .toDF("statement", "table_name")
+        .select(
+            F.array_join("parts.statement", "\n").alias("statement"),
+            "file",
+            *(F.col("parts")[0][each].alias(each) for each in ("table_name", "split", "line")),
+        )
     )
     single = lines.join(pieces.only("line").lookup, "line", "left_anti").select(*rejoined.columns)
-    return union_all([single, rejoined])
+    # A whole statement ends outside quotes, so a carriage return there belongs to the line end.
+    trimmed = r"IF(endswith(statement, '\r'), left(statement, length(statement) - 1), statement)"
+    return union_all([single, rejoined]).withColumn("statement", F.expr(trimmed))
+
+
+def _without_quotes_of_comments(lines: DataFrame) -> DataFrame:
+    """Clear `odd` on the comments and client lines that stand outside quoted text.
+
+    After an odd line that looks like one, no text is open: either it is one, or it closed a text.
+    So it is one if the other odd lines since the last such line pair up.
+    """
+    is_comment = F.col("statement").rlike(_IGNORED).cast("int").alias("comment")
+    odd = save(lines.where("odd = 1").select("file", "split", "line", is_comment), n="sum(comment)")
+    if not odd.metrics["n"]:
+        return lines
+    comments = save(
+        running(odd.rows, "so_far", "sum", "comment", by=["file"], order_by=["line"], stretch="split")
+        .groupBy("file", F.expr("so_far - comment"))
+        .agg(F.expr("max(IF(comment = 1, line, NULL)) AS line"), F.expr("sum(1 - comment) others"))
+        .where("line IS NOT NULL AND others % 2 = 0")
+        .select("line")
+    )
+    marked = mark_matches(lines, comments.lookup, "is_comment")
+    return marked.withColumn("odd", F.expr("IF(is_comment, 0, odd)")).drop("is_comment")
+
+
+def _numbered(statements: DataFrame) -> DataFrame:
+    counted = running(
+        statements,
+        "statement_no",
+        "sum",
+        f"IF(statement = '{text.BLOCK_START}', 1, 0)",
+        by=[],
+        order_by=["line"],
+        stretch=f"struct(file, split, line DIV {STRETCH_ROWS})",
+    )
+    return scratch_table(counted.select("statement", "table_name", "statement_no"))
 
 
 def _pieces_of_rows(lines: DataFrame) -> Saved:
@@ -86,9 +153,10 @@ def _pieces_of_rows(lines: DataFrame) -> Saved:
         order_by=["page"],
         stretch="split",
     )
-    tangled = save(pages.where("on_page > 0 OR through_page % 2 = 1"), unpaired="sum(on_page) % 2")
-    if tangled.metrics["unpaired"]:
-        raise DumpError("A quoted text is never closed")
+    tangled = save(pages.where("on_page > 0 OR through_page % 2 = 1"))
+    per_file = tangled.rows.groupBy("file").agg(F.expr("sum(on_page) % 2 = 1 AS is_open"))
+    if damaged := per_file.where("is_open").first():
+        raise DumpError(f"A quoted text is never closed in {damaged.file}")
     on_those = paged.join(tangled.lookup, page)
     return save(
         running(on_those, "so_far", "sum", "odd", by=page, order_by=["line"], stretch=None)
@@ -126,9 +194,8 @@ def _read_restarts(others: DataFrame) -> dict[str, int]:
     return dict(zip(restarts, next_ids, strict=True))
 
 
-def _typed_rows(table: Table, statements: DataFrame) -> DataFrame:
-    """A table's rows. One with the wrong values, or a value outside its type, fails the job."""
-    start = len(text.row_start(table))
+def _typed_rows(table: Table, statements: DataFrame, start: int, extra: list[str]) -> DataFrame:
+    """The values that follow the first `start` bytes of a table's rows, and the `extra` columns."""
     # Cutting bytes is immediate, whereas cutting text means counting its characters.
     inside = f"substr(binary(statement), {start + 1}, octet_length(statement) - {start + 1})"
     values = F.expr(f"string({inside})")
@@ -142,7 +209,7 @@ def _typed_rows(table: Table, statements: DataFrame) -> DataFrame:
         value = f"coalesce({from_literal(literal, column.type)}, {failure})"
         columns.append(f"IF({literal} = 'NULL', NULL, {value}) AS {column.name}")
     rows = statements.where(f"table_name = '{table.name}'")
-    return rows.withColumn("literals", evaluated_once(literals)).selectExpr(*columns)
+    return rows.withColumn("literals", evaluated_once(literals)).selectExpr(*columns, *extra)
 
 
 def _split_literals(table: Table, values: Column) -> Column:

@@ -84,6 +84,34 @@ def test_a_damaged_dump_restores_nothing(spark, tmp_path, target, values, end, c
     assert not Store(spark, target).latest()
 
 
+def test_comments_line_ends_and_table_names_of_another_database(spark, tmp_path, target):
+    # This script is made up for the test. Some of its texts look like comments.
+    row = "  INTO kinds (genre_id, name) VALUES ({})\r\n".format
+    block = "PROMPT It's next\r\nINSERT ALL\r\n{}SELECT * FROM dual;\r\n\r\n".format
+    first = row("1, 'a\r\n-- b'") + row("2, 'c\n-- d\nINSERT ALL\n'") + row("3, NULL")
+    second = row("4, 'e'") * 2 + row("1, 'a\r\n-- b'")
+    dump = tmp_path / "other.sql"
+    dump.write_bytes(f"-- don't run twice\n{block(first)}{block(second)}{RESTARTS}".encode())
+    with pytest.raises(ValueError, match="Cannot read.*kinds"):
+        jobs.load_dump(spark, str(dump), target)
+    report = jobs.load_dump(spark, str(dump), target, ["genres=kinds"])
+    counts = [(1, "kinds", "genres", 3, 1, 0, 0, 2), (2, "kinds", "genres", 3, 0, 2, 0, 1)]
+    assert bag(report) == bag(counts)
+    stored = open_tables(spark, target)
+    assert bag(stored["genres"]) == bag([(1, "a\r\n-- b"), (2, "c\n-- d\nINSERT ALL\n"), (4, "e")])
+    rejected = stored["rejected_genres"]["genre_id", "verdict", "statement_no"]
+    assert bag(rejected) == bag([(3, "invalid", 1), (4, "duplicate", 2), (1, "duplicate", 2)])
+    assert set(stored.next_ids.values()) == {5}
+
+
+def test_open_quotes_in_two_files_do_not_cancel_out(spark, tmp_path):
+    # Both damaged files are made up for the test.
+    for name in ("a.sql", "b.sql"):
+        (tmp_path / name).write_text("INSERT ALL\n  INTO genres (genre_id, name) VALUES (1, 'a)\n")
+    with pytest.raises(ValueError, match="never closed"):
+        jobs.restore_dump(spark, str(tmp_path))
+
+
 def test_all_tables_survive_a_database_that_held_rows_before(spark, messy, target):
     # The login is made up for the test; the embedded database accepts any.
     login = {"url": Database.from_settings(spark).url, "user": "app", "password": "made-up"}
