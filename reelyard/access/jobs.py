@@ -38,3 +38,9 @@ def supported_privileges(spark: SparkSession, source: str) -> DataFrame:
     supported = privileges.grant_chains(_standing(spark, source)).where("is_supported")
     members = privileges.role_members(open_tables(spark, source)["change_log"])
     return privileges.effective_privileges(privileges.direct_privileges(supported), members)
+
+
+def audit_contributions(spark: SparkSession, source: str) -> DataFrame:
+    """Count the stored ratings and comments that their authors have no supported right to insert."""
+    held = supported_privileges(spark, source)
+    return privileges.contribution_audit(open_tables(spark, source), held)

@@ -1,6 +1,6 @@
 """From grant and revoke statements to who may do what."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,3 +115,36 @@ def grant_chains(standing: DataFrame) -> DataFrame:
         "hops IS NOT NULL AS is_supported",
         "CAST(hops + 1 AS INT) AS chain_length",
     )
+
+
+def contribution_audit(tables: Mapping[str, DataFrame], held: DataFrame) -> DataFrame:
+    """Each contributing user's ratings and comments, and how many they had no right to insert.
+
+    `held` has the privileges of each `account_name`, which is a username in upper case. A comment
+    also needs the right to draw its id.
+    """
+
+    def holds(privilege: str, object_name: str) -> str:
+        return f"bool_or(privilege = '{privilege}' AND object_name = '{object_name}')"
+
+    rights = held.groupBy("account_name").agg(
+        F.expr(holds("INSERT", "RATINGS")).alias("rate"),
+        F.expr(f"{holds('INSERT', 'MOVIE_COMMENTS')} AND {holds('SELECT', 'SEQ_COMMENT_ID')} reply"),
+    )
+    rated = tables["ratings"].selectExpr("user_id", "true AS is_rating")
+    commented = tables["movie_comments"].selectExpr("user_id", "false AS is_rating")
+    contributors = (
+        union_all([rated, commented])
+        .groupBy("user_id")
+        .agg(F.expr("count_if(is_rating) rating_rows"), F.expr("count_if(!is_rating) comment_rows"))
+        .join(tables["users"].selectExpr("user_id", "upper(username) AS account_name"), "user_id")
+    )
+    return skew_join(contributors, rights, "account_name", "left").selectExpr(
+        "user_id",
+        "account_name",
+        f"(account_name = '{OWNER}' OR rate) IS TRUE AS may_rate",
+        f"(account_name = '{OWNER}' OR reply) IS TRUE AS may_comment",
+        "rating_rows",
+        "comment_rows",
+        "IF(may_rate, 0, rating_rows) + IF(may_comment, 0, comment_rows) AS unentitled_rows",
+    )

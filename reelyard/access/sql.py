@@ -65,3 +65,22 @@ WITH {_STANDING} FROM standing NATURAL JOIN ({CASCADING_REVOKE_SQL}) WHERE is_su
 """
 
 SUPPORTED_PRIVILEGES_SQL = _effective(_direct(_SUPPORTED))
+
+AUDIT_CONTRIBUTIONS_SQL = f"""
+WITH held AS (
+    SELECT account_name, list(privilege || ' ON ' || object_name) AS rights
+    FROM ({SUPPORTED_PRIVILEGES_SQL}) GROUP BY account_name
+), accounts AS (
+    SELECT user_id, upper(replace(username, 'ß', 'ss')) AS account_name,
+           (SELECT count(*) FROM ratings WHERE user_id = u.user_id) AS rating_rows,
+           (SELECT count(*) FROM movie_comments WHERE user_id = u.user_id) AS comment_rows
+    FROM users u)
+SELECT user_id, account_name,
+       (account_name = 'OWNER' OR list_contains(rights, 'INSERT ON RATINGS')) IS TRUE AS may_rate,
+       (account_name = 'OWNER'
+        OR list_has_all(rights, ['INSERT ON MOVIE_COMMENTS', 'SELECT ON SEQ_COMMENT_ID'])
+       ) IS TRUE AS may_comment,
+       rating_rows, comment_rows,
+       if(may_rate, 0, rating_rows) + if(may_comment, 0, comment_rows) AS unentitled_rows
+FROM accounts LEFT JOIN held USING (account_name) WHERE rating_rows + comment_rows > 0
+"""
