@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelyard.edits.counters import start_counters
 from reelyard.functions.times import DEFAULT_NOW
-from reelyard.ingest import credits, titles
+from reelyard.ingest import credits, refresh, titles
 from reelyard.ingest.titles import MAX_MOVIES, MIN_VOTES
 from reelyard.operators.frames import union_all
 from reelyard.operators.lineage import checkpoint
@@ -119,3 +119,20 @@ def refresh_movies_from_feeds(
     draft.replace("movies", merged)
     draft.commit()
     return merged
+
+
+def refresh_catalogue(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    min_votes: int = MIN_VOTES,
+    max_movies: int = MAX_MOVIES,
+    now: datetime = DEFAULT_NOW,
+) -> DataFrame:
+    """Merge a newer download into all five catalogue tables, and say what became of each link."""
+    feeds = open_feeds(spark, source)
+    kept = titles.kept_titles(feeds, min_votes, max_movies)
+    draft = Store(spark, target).draft(seed=open_tables(spark, source))
+    outcomes = refresh.refresh_catalogue(draft, feeds, kept, now)
+    draft.commit()
+    return outcomes

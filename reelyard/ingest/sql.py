@@ -114,3 +114,39 @@ SELECT (SELECT coalesce(max(movie_id), 0) FROM movies) + row_number() OVER (ORDE
        'inserted'
 FROM kept ANTI JOIN movies ON imdb_id = tconst
 """
+
+
+def _stored_ids(table: str, id_column: str, key: str, fed: str) -> str:
+    """Each `fed_id` with the `linked_id` under which its row is, or will be, stored."""
+    return f"""
+    SELECT fed_id, coalesce(known, (SELECT coalesce(max({id_column}), 0) FROM {table})
+                   + row_number() OVER (PARTITION BY known IS NULL ORDER BY fed_id)) AS linked_id
+    FROM (SELECT fed_id, (SELECT min({id_column}) FROM {table} WHERE {key} = fed_key) AS known
+          FROM ({fed}) fed(fed_id, fed_key))"""
+
+
+_FED_GENRES = f"SELECT DISTINCT genre_id, genre_name FROM ({INGEST_MOVIE_GENRES_SQL})"
+_FED_PEOPLE = f"SELECT person_id, imdb_id FROM ({INGEST_PEOPLE_SQL})"
+
+REFRESH_CATALOGUE_SQL = f"""
+WITH genre_ids AS ({_stored_ids("genres", "genre_id", "name", _FED_GENRES)}),
+person_ids AS ({_stored_ids("people", "person_id", "imdb_id", _FED_PEOPLE)}),
+merged AS ({REFRESH_MOVIES_FROM_FEEDS_SQL}), refreshed AS (
+    SELECT f.movie_id AS fed_movie, m.movie_id
+    FROM ({INGEST_MOVIES_SQL}) f JOIN merged m USING (imdb_id)
+), earlier(table_name, movie_id, linked_id, cast_role) AS (
+    SELECT 'movie_genres', *, NULL FROM movie_genres UNION SELECT 'movie_cast', * FROM movie_cast
+), later AS (
+    FROM earlier ANTI JOIN refreshed USING (movie_id)
+    UNION
+    SELECT 'movie_genres', r.movie_id, linked_id, NULL
+    FROM ({INGEST_MOVIE_GENRES_SQL}) l JOIN refreshed r ON l.movie_id = fed_movie
+    JOIN genre_ids ON genre_id = fed_id
+    UNION
+    SELECT 'movie_cast', r.movie_id, linked_id, cast_role
+    FROM ({INGEST_MOVIE_CAST_SQL}) l JOIN refreshed r ON l.movie_id = fed_movie
+    JOIN person_ids ON person_id = fed_id)
+SELECT *, 'kept' AS outcome FROM (FROM earlier INTERSECT FROM later)
+UNION ALL SELECT *, 'added' FROM (FROM later EXCEPT FROM earlier)
+UNION ALL SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM later)
+"""
