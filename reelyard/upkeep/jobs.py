@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.concurrency import map_together
-from reelyard.operators.frames import row_surplus, small_frame, union_all
+from reelyard.operators.frames import small_frame
 from reelyard.sources.store import Store
+from reelyard.upkeep import versions
 
 _LISTING = "table_name string, version bigint, row_count bigint, folders int, description string"
-_CHANGES = "table_name string, rows_added bigint, rows_removed bigint"
 
 
 def list_tables(spark: SparkSession, source: str) -> DataFrame:
@@ -21,26 +21,22 @@ def list_tables(spark: SparkSession, source: str) -> DataFrame:
     return small_frame(spark, listing, _LISTING)
 
 
-def compare_versions(spark: SparkSession, source: str, since: int | None = None) -> DataFrame:
-    """Count the rows that each rewritten table gained and lost since a version, or the one before.
+def compare_versions(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    since: int | None = None,
+    until: int | None = None,
+) -> DataFrame:
+    """Count the rows that each of the ten tables gained and lost between two versions.
 
-    An updated row counts as one of each.
+    `until` is the latest unless given, and `since` the one before it. The differing rows are
+    written to the store at `target`.
     """
     store = Store(spark, source)
-    new = store.latest()
+    new = store.latest() if until is None else store.at(until)
     old = store.at(max(new.version - 1, 0) if since is None else since)
-    changes = [small_frame(spark, [], _CHANGES)]
-    for name in sorted({*old, *new}):
-        if old.locations.get(name) != new.locations.get(name):
-            none = (new if name in new else old)[name].limit(0)
-            changes.append(
-                row_surplus(new.get(name, none), old.get(name, none)).selectExpr(
-                    f"'{name}' AS table_name",
-                    "coalesce(sum(greatest(surplus, 0)), 0) AS rows_added",
-                    "coalesce(sum(greatest(-surplus, 0)), 0) AS rows_removed",
-                )
-            )
-    return union_all(changes)
+    return versions.compare(old, new, Store(spark, target))
 
 
 def compact_store(spark: SparkSession, source: str) -> DataFrame:
