@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.audience import activity, friends, similarity, threads
+from reelyard.layout.grouped import summarise
 from reelyard.sources.store import open_tables
 
 
-def watch_counts(spark: SparkSession, source: str) -> DataFrame:
+def watch_counts(spark: SparkSession, source: str, ignore_layouts: bool = False) -> DataFrame:
     """Count the viewing rows of every user, including users who never watched."""
-    tables = open_tables(spark, source)
-    per_user = activity.viewings_per_user(tables["watch_history"])
+    tables = open_tables(spark, source, ignore_layouts)
+    per_user = summarise(tables, "watch_history", activity.viewings_per_user)
     return activity.watch_counts(tables["users"], per_user)
 
 

@@ -1,17 +1,22 @@
-"""Catalogue queries on the tables at `source`."""
+"""Catalogue queries on the tables at `source`.
+
+They gain from the arrangements that a store has. With `ignore_layouts` they give the same answers
+from the plain tables.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.catalogue import lookups, publishing, reports, views
-from reelyard.sources.store import open_tables
+from reelyard.catalogue import lookups, pages, publishing, reports, views
+from reelyard.layout.movies import first_page, with_codes
+from reelyard.sources.store import Store, Tables, open_tables
 
 
-def movie_overview(spark: SparkSession, source: str) -> DataFrame:
+def movie_overview(spark: SparkSession, source: str, ignore_layouts: bool = False) -> DataFrame:
     """List every movie with its genres, average score and number of comments."""
-    return views.movie_overview(open_tables(spark, source))
+    return views.movie_overview(open_tables(spark, source, ignore_layouts))
 
 
 def public_users(spark: SparkSession, source: str) -> DataFrame:
@@ -36,14 +41,23 @@ def publish_views(spark: SparkSession, source: str, database: str | None = None)
 
 
 def run_sql(spark: SparkSession, source: str, statement: str = "SHOW VIEWS") -> DataFrame:
-    """Run a Spark SQL statement over the tables and views."""
+    """Run a Spark SQL statement over the tables and views, none of which it can change."""
     publishing.register_all(open_tables(spark, source))
     return spark.sql(statement)
 
 
-def movies_by_status(spark: SparkSession, source: str, status: str = "archived") -> DataFrame:
+def movies_by_status(
+    spark: SparkSession, source: str, status: str = "archived", ignore_layouts: bool = False
+) -> DataFrame:
     """List the movies that have exactly the given status."""
-    return open_tables(spark, source)["movies"].where(F.col("status") == status)
+    return with_codes(open_tables(spark, source, ignore_layouts), status=status)
+
+
+def movies_by_quality(
+    spark: SparkSession, source: str, quality: str = "4K", ignore_layouts: bool = False
+) -> DataFrame:
+    """List the movies that have exactly the given quality."""
+    return with_codes(open_tables(spark, source, ignore_layouts), quality=quality)
 
 
 def status_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -52,9 +66,11 @@ def status_counts(spark: SparkSession, source: str) -> DataFrame:
     return movies.groupBy("status").agg(F.expr("count(*) AS movie_count"))
 
 
-def first_by_title(spark: SparkSession, source: str, page_size: int = 20) -> DataFrame:
+def first_by_title(
+    spark: SparkSession, source: str, page_size: int = 20, ignore_layouts: bool = False
+) -> DataFrame:
     """Return the first page of the catalogue in title order."""
-    return lookups.first_by_title(open_tables(spark, source)["movies"], page_size)
+    return first_page(open_tables(spark, source, ignore_layouts), page_size)
 
 
 def search_titles(
@@ -66,17 +82,39 @@ def search_titles(
     return lookups.search_titles(open_tables(spark, source)["movies"], patterns)
 
 
-def movie_detail(spark: SparkSession, source: str) -> DataFrame:
-    """Show the genre links, credits and people of every external id named in the change log."""
+def _named(tables: Tables, column: str, values: Sequence[str]) -> DataFrame:
+    if values:
+        return tables["movies"].where(F.col(column).isin(*values))
+    return lookups.find_movies(tables["movies"], tables["change_log"].select(column))
+
+
+def movie_detail(spark: SparkSession, source: str, imdb_ids: Sequence[str] = ()) -> DataFrame:
+    """Show the genre links, credits and people of some external ids, or of the change log's."""
     tables = open_tables(spark, source)
-    return lookups.movie_detail(tables, tables["change_log"].select("imdb_id"))
+    return lookups.movie_detail(tables, _named(tables, "imdb_id", imdb_ids))
 
 
-def movie_genre_links(spark: SparkSession, source: str) -> DataFrame:
-    """Show the genre links of the movies of every title named in the change log."""
+def movie_genre_links(spark: SparkSession, source: str, titles: Sequence[str] = ()) -> DataFrame:
+    """Show the genre links of the movies with some titles, or with those of the change log."""
     tables = open_tables(spark, source)
-    found = lookups.find_movies(tables["movies"], tables["change_log"].select("title"))
-    return lookups.with_genre_links(found, tables["movie_genres"])
+    return lookups.with_genre_links(_named(tables, "title", titles), tables["movie_genres"])
+
+
+def publish_movie_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store one complete record per movie, with its genres and its credits by role."""
+    built = pages.build_pages(open_tables(spark, source))
+    return pages.fetch_pages(Store(spark, target).put(pages.PAGES, built))
+
+
+def fetch_movie_pages(
+    spark: SparkSession,
+    source: str,
+    imdb_id: str | None = None,
+    title: str | None = None,
+    any_case: bool = False,
+) -> DataFrame:
+    """Fetch pages by external id or title from the store in which they were published."""
+    return pages.fetch_pages(open_tables(spark, source)[pages.PAGES], imdb_id, title, any_case)
 
 
 def movie_credits(spark: SparkSession, source: str) -> DataFrame:

@@ -27,22 +27,26 @@ def with_genre_links(movies: DataFrame, movie_genres: DataFrame) -> DataFrame:
     return skew_join(movie_genres, movies, "movie_id").select(*movies.columns, "genre_id")
 
 
-def _credits(tables: Mapping[str, DataFrame]) -> DataFrame:
-    people = tables["people"].withColumnRenamed("imdb_id", "person_imdb_id")
-    return skew_join(tables["movie_cast"], people, "person_id")
+def _with_people(credits: DataFrame, people: DataFrame) -> DataFrame:
+    return skew_join(credits, people.withColumnRenamed("imdb_id", "person_imdb_id"), "person_id")
 
 
-def movie_detail(tables: Mapping[str, DataFrame], wanted: DataFrame) -> DataFrame:
-    """The wanted movies with all columns, one row for each genre link and credited person."""
-    linked = with_genre_links(find_movies(tables["movies"], wanted), tables["movie_genres"])
-    return skew_join(linked, _credits(tables), "movie_id")
+def movie_detail(tables: Mapping[str, DataFrame], found: DataFrame) -> DataFrame:
+    """The `found` movies with all columns, one row for each genre link and credited person.
+
+    People are joined last, so only the credits of those movies reach them.
+    """
+    credits = found.join(tables["movie_genres"], "movie_id").join(tables["movie_cast"], "movie_id")
+    detail = _with_people(credits, tables["people"])
+    return detail.select(*dict.fromkeys(credits.columns + detail.columns))
 
 
 def movie_credits(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The whole catalogue by name, one row for each genre and credit of each movie."""
     linked = with_genre_links(tables["movies"], tables["movie_genres"])
     named = linked.join(tables["genres"], "genre_id")
-    return skew_join(_credits(tables), named, "movie_id").selectExpr(
+    credits = _with_people(tables["movie_cast"], tables["people"])
+    return skew_join(credits, named, "movie_id").selectExpr(
         "title", "quality", "name AS genre_name", "cast_role", "full_name"
     )
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelyard.catalogue.views import VIEWS, view
+from reelyard.catalogue.views import VIEWS, view, view_query
 from reelyard.functions.literals import quoted
 from reelyard.operators.frames import union_all
 from reelyard.schema import TABLES
@@ -27,7 +27,8 @@ def register_all(tables: Tables) -> None:
     """Name every table for this session, and the views too if all ten tables are there."""
     present = list(filter(tables.has_files, tables))
     for name in present:
-        tables[name].createOrReplaceTempView(name)
+        # Spark would let SQL insert into the files behind a view that is a bare scan.
+        tables[name].select(*tables[name].columns).createOrReplaceTempView(name)
     if TABLES.keys() <= set(present):
         register_views(tables)
 
@@ -45,8 +46,8 @@ def publish_to_metastore(tables: Tables, database: str) -> list[str]:
             for folder in tables.locations[name].folders
         )
         _create_view(spark, f"{database}.{name}", table.struct, rows, table.description)
-    for name, query in VIEWS.items():
-        rows = query.format(**{table: f"{database}.{table}" for table in TABLES})
+    for name in VIEWS:
+        rows = view_query(name, database)
         _create_view(spark, f"{database}.{name}", view(name, tables).schema, rows)
     return [f"{database}.{name}" for name in VIEWS]
 

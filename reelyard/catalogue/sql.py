@@ -34,6 +34,8 @@ FROM ({AVAILABLE_MOVIES_SQL})
 
 MOVIES_BY_STATUS_SQL = "SELECT * FROM movies WHERE status = 'archived'"
 
+MOVIES_BY_QUALITY_SQL = "SELECT * FROM movies WHERE quality = '4K'"
+
 STATUS_COUNTS_SQL = "SELECT status, count(*) AS movie_count FROM movies GROUP BY status"
 
 FIRST_BY_TITLE_SQL = """
@@ -114,3 +116,17 @@ FROM credits d JOIN credits a USING (movie_id)
 WHERE d.cast_role = 'director' AND a.cast_role = 'actor' AND d.person_id <> a.person_id
 GROUP BY ALL HAVING movie_count >= 2
 """
+
+_CREDITED = ", ".join(
+    f"""(SELECT string_agg(full_name, ', ' ORDER BY full_name)
+         FROM (SELECT DISTINCT * FROM movie_cast) c JOIN people USING (person_id)
+         WHERE c.movie_id = m.movie_id AND cast_role = '{role}') AS {role}s"""
+    for role in ("director", "writer", "actor")
+)
+
+PUBLISH_MOVIE_PAGES_SQL = f"""
+SELECT *, (SELECT string_agg(name, ', ' ORDER BY name)
+           FROM (SELECT DISTINCT * FROM movie_genres) l JOIN genres USING (genre_id)
+           WHERE l.movie_id = m.movie_id) AS genres, {_CREDITED}
+FROM movies m
+"""

@@ -11,31 +11,40 @@ from pyspark.sql import DataFrame
 
 from reelyard.facts import AVAILABLE
 from reelyard.functions.numbers import two_decimal_mean
+from reelyard.layout.grouped import summarise
+
+# The summaries of activity that the views read: the table of each, and its query over `rows`.
+_SUMMARIES = {
+    "average_scores": (
+        "ratings",
+        f"""SELECT movie_id, {two_decimal_mean("sum(score)", "count(score)")} AS avg_score
+            FROM {{rows}} GROUP BY movie_id""",
+    ),
+    "comment_counts": (
+        "movie_comments",
+        "SELECT movie_id, count(*) AS comments FROM {rows} GROUP BY movie_id",
+    ),
+}
 
 # Each summary is aggregated before it is joined, so they cannot multiply each other's rows. Links
 # are counted first, so a movie collects at most one entry per genre however often a link repeats.
-_MOVIE_OVERVIEW = f"""
+_MOVIE_OVERVIEW = """
 WITH genre_lists AS (
     SELECT movie_id, sort_array(collect_list(struct(name, links))) AS entries
-    FROM (SELECT movie_id, genre_id, int(count(*)) AS links FROM {{movie_genres}} GROUP BY ALL)
-    JOIN {{genres}} USING (genre_id)
+    FROM (SELECT movie_id, genre_id, int(count(*)) AS links FROM {movie_genres} GROUP BY ALL)
+    JOIN {genres} USING (genre_id)
     GROUP BY movie_id
-), average_scores AS (
-    SELECT movie_id, {two_decimal_mean("sum(score)", "count(score)")} AS avg_score
-    FROM {{ratings}} GROUP BY movie_id
-), comment_counts AS (
-    SELECT movie_id, count(*) AS comments FROM {{movie_comments}} GROUP BY movie_id
 )
 SELECT movie_id, title, release_year,
        array_join(flatten(transform(entries, e -> array_repeat(e.name, e.links))), ', ') AS genres,
        avg_score, coalesce(comments, 0) AS comment_count
-FROM {{movies}}
+FROM {movies}
 LEFT JOIN genre_lists USING (movie_id)
-LEFT JOIN average_scores USING (movie_id)
-LEFT JOIN comment_counts USING (movie_id)
+LEFT JOIN {average_scores} USING (movie_id)
+LEFT JOIN {comment_counts} USING (movie_id)
 """
 
-# The query of each view, with the tables that it reads in braces.
+# The query of each view, with the tables and summaries that it reads in braces.
 VIEWS = {
     "v_movie_overview": _MOVIE_OVERVIEW,
     "v_public_users": """SELECT user_id, username, display_name, created_at
@@ -53,13 +62,36 @@ _COMPUTED = {
 
 def view(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of a view over the given tables, with a description on every column."""
-    inputs = {table: tables[table] for _, table, _, _ in Formatter().parse(VIEWS[name]) if table}
+    inputs = {each: _rows_of(each, tables) for each in _inputs(name)}
     rows = next(iter(inputs.values())).sparkSession.sql(VIEWS[name], **inputs)
     for column in _COMPUTED.keys() & set(rows.columns):
         rows = rows.withMetadata(column, {"comment": _COMPUTED[column]})
     return rows
 
 
+def view_query(name: str, database: str) -> str:
+    """The SQL of a view over the tables of a database."""
+
+    def relation(each: str) -> str:
+        if each not in _SUMMARIES:
+            return f"{database}.{each}"
+        table, query = _SUMMARIES[each]
+        return f"({query.format(rows=relation(table))})"
+
+    return VIEWS[name].format(**{each: relation(each) for each in _inputs(name)})
+
+
+def _inputs(name: str) -> list[str]:
+    return [each for _, each, _, _ in Formatter().parse(VIEWS[name]) if each]
+
+
+def _rows_of(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    if name not in _SUMMARIES:
+        return tables[name]
+    table, query = _SUMMARIES[name]
+    return summarise(tables, table, lambda rows: rows.sparkSession.sql(query, rows=rows))
+
+
 def movie_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every movie, whatever its status, with its genres, mean score and number of comments."""
     return view("v_movie_overview", tables)

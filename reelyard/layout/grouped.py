@@ -1,13 +1,15 @@
 """Activity tables in hash buckets, so that summaries and joins on their key need no shuffle.
 
-Spark reads a bucket in one task. A key with more rows than an average bucket is therefore kept
-beside the buckets, in ordinary files that any number of tasks can share.
+Spark reads a bucket in one task. A key with more rows than a bucket should hold is therefore kept
+beside the buckets, in the same order, in files that each cover a range of it. A summary then merges
+that key's partial totals, and regroups nothing else.
 """
 
-import hashlib
-from collections.abc import Callable, Collection, Mapping
+import uuid
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.concurrency import map_together
@@ -28,9 +30,6 @@ ROWS_PER_BUCKET = 1_000_000
 
 _FEWEST_BUCKETS, _MOST_BUCKETS = 8, 100_000
 
-# In a table of up to this many rows it is not worth looking for hot keys.
-_SMALL_TABLE = 50_000
-
 
 def store_grouped(
     draft: Draft,
@@ -44,42 +43,48 @@ def store_grouped(
 
     def rewrite(name: str) -> None:
         rows, key, overflow = tables[name], GROUPINGS[name][0], []
-        if sizes[name] > min(rows_per_bucket, _SMALL_TABLE):
-            hot = save(rows.groupBy(key).count().where(f"count > {sizes[name] // buckets}"))
+        limit = max(rows_per_bucket, sizes[name] // buckets)
+        if sizes[name] > limit:
+            hot = save(rows.groupBy(key).count().where(f"count > {limit}"))
             if hot.count:
                 overflow.append(draft.store.new_folder(name))
-                skew_join(rows, hot.lookup, key, "left_semi").write.parquet(overflow[0])
+                of_hot_keys = skew_join(rows, hot.lookup, key, "left_semi").select(*rows.columns)
+                order = dict.fromkeys([*GROUPINGS[name], *TABLES[name].key])
+                of_hot_keys.orderBy(*order).write.parquet(overflow[0])
                 rows = skew_join(rows, hot.lookup, key, "left_anti").select(*rows.columns)
         folder = draft.store.new_folder(name)
         # Shuffling by the bucket's own hash gives each bucket one writer, and so one sorted file.
         arranged = rows.repartition(buckets, key)
         writer = arranged.write.bucketBy(buckets, key).sortBy(*GROUPINGS[name])
-        writer.saveAsTable(_catalog_name(name, folder), format="parquet", path=folder)
+        with _passing_entry(draft.spark, name) as entry:
+            writer.saveAsTable(entry, format="parquet", path=folder)
         draft.attach(name, TABLES[name].struct, folder, *overflow, buckets=buckets)
         draft.written[name] = sizes[name]
 
     map_together(draft.spark, rewrite, names)
 
 
-def summarise(tables: Tables, name: str, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def summarise(
+    tables: Mapping[str, DataFrame], name: str, summary: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Apply a summary that groups by the table's key to the buckets and to the hot keys.
 
     A table that is not grouped, or was changed since, is summarised in the ordinary way.
     """
-    buckets = tables.locations[name].buckets
+    buckets = isinstance(tables, Tables) and name in tables and tables.locations[name].buckets
     if not buckets:
         return summary(tables[name])
     spark, schema = tables.spark, TABLES[name].struct
     folder, *overflow = tables.locations[name].folders
-    # Spark learns of buckets only from its catalog, which a new session may not have kept.
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {_catalog_name(name, folder)} ({TABLES[name].ddl()})
-            USING parquet CLUSTERED BY ({GROUPINGS[name][0]})
-            SORTED BY ({", ".join(GROUPINGS[name])}) INTO {buckets} BUCKETS
-            LOCATION :folder""",
-        args={"folder": folder},
-    )
-    parts = [spark.table(_catalog_name(name, folder))]
+    with _passing_entry(spark, name) as entry:
+        spark.sql(
+            f"""CREATE TABLE {entry} ({TABLES[name].ddl()})
+                USING parquet CLUSTERED BY ({GROUPINGS[name][0]})
+                SORTED BY ({", ".join(GROUPINGS[name])}) INTO {buckets} BUCKETS
+                LOCATION :folder""",
+            args={"folder": folder},
+        )
+        parts = [spark.table(entry)]
     parts += [spark.read.schema(schema).parquet(each) for each in overflow]
     return union_all(summary(part) for part in parts)
 
@@ -93,5 +98,11 @@ def viewings_per_movie(viewings: DataFrame) -> DataFrame:
     )
 
 
-def _catalog_name(name: str, folder: str) -> str:
-    return f"{name}_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+@contextmanager
+def _passing_entry(spark: SparkSession, name: str) -> Iterator[str]:
+    """A name in Spark's catalog, from which alone it learns of buckets. Its files outlast it."""
+    entry = f"{name}_{uuid.uuid4().hex}"
+    try:
+        yield entry
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {entry}")

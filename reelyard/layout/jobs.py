@@ -1,10 +1,14 @@
 """Layout jobs. Each reads `source`, stores its arrangement at `target` and answers from there."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.layout import comparison, grouped, movies, profiles
+from reelyard.edits.script import apply_edit_script
+from reelyard.functions.times import load_time
+from reelyard.layout import arrangements, comparison, grouped, movies, profiles
+from reelyard.schema import TABLES
 from reelyard.sources.store import Store, open_tables
 
 
@@ -24,13 +28,21 @@ def store_partitioned_movies(
     return movies.with_codes(draft.commit(), status=status)
 
 
-def find_titles_any_case(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the movies with a search key, and look up the change log's titles in any case."""
-    given = open_tables(spark, source)
-    draft = Store(spark, target).draft()
-    movies.store_by_search_key(draft, given["movies"])
-    terms = given["change_log"].selectExpr("title AS search_term")
-    return movies.find_titles(draft.commit(), terms)
+def find_titles_any_case(
+    spark: SparkSession, source: str, target: str | None = None, titles: Sequence[str] = ()
+) -> DataFrame:
+    """Look up the given titles, or else those of the change log, in any case.
+
+    The movies are first stored with a search key, unless `source` already has them so.
+    """
+    keyed = given = open_tables(spark, source)
+    if target or movies.BY_SEARCH_KEY not in given:
+        draft = Store(spark, target).draft()
+        movies.store_by_search_key(draft, given["movies"])
+        keyed = draft.commit()
+    if titles:
+        return movies.find_named_titles(keyed, titles)
+    return movies.find_titles(keyed, given["change_log"].selectExpr("title AS search_term"))
 
 
 def store_grouped_activity(
@@ -45,6 +57,27 @@ def store_grouped_activity(
     return grouped.summarise(draft.commit(), "watch_history", grouped.viewings_per_movie)
 
 
+def maintain_layouts(
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """Apply the change log to an arranged store, and list the movies as its arrangements have them.
+
+    A new store first takes the tables of `source`. Edits and the arrangements that they outdate
+    are committed together, so no reader ever sees a stale copy.
+    """
+    given, store = open_tables(spark, source), Store(spark, target)
+    draft = store.draft(seed=given)
+    plain = (name for name in TABLES if name in draft and name not in grouped.GROUPINGS)
+    draft.replace_all({name: draft[name] for name in plain if not draft.holds(name)})
+    arrangements.arrange(draft)
+    draft.commit()
+
+    draft = store.draft()
+    with arrangements.kept_current(draft):
+        apply_edit_script(given["change_log"], draft, load_time(now))
+    return arrangements.arranged_movies(draft.commit())
+
+
 def compare_layouts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Time three standard queries on plain and arranged tables, and compare their answers."""
     copies = comparison.write_both_layouts(Store(spark, target), open_tables(spark, source))

@@ -1,9 +1,12 @@
 """Copies of the movies, each arranged for one kind of lookup."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.catalogue.lookups import title_order
+from reelyard.catalogue.lookups import first_by_title, title_order
+from reelyard.operators.frames import small_frame
 from reelyard.operators.joins import skew_join
 from reelyard.operators.numbering import number_rows
 from reelyard.schema import MOVIES
@@ -30,6 +33,13 @@ def title_page(tables: Tables, page_no: int, page_size: int) -> DataFrame:
     return page.select("title_rank", *MOVIES.columns)
 
 
+def first_page(tables: Tables, page_size: int) -> DataFrame:
+    """The first page of the catalogue, from the sorted copy if there is one."""
+    if BY_TITLE in tables:
+        return title_page(tables, 1, page_size).orderBy("title_rank").limit(page_size)
+    return first_by_title(tables["movies"], page_size)
+
+
 def _folder_name(code: Column) -> Column:
     """A readable folder name for any value.
 
@@ -50,12 +60,13 @@ def store_by_codes(draft: Draft, movies: DataFrame) -> None:
 
 
 def with_codes(tables: Tables, **wanted: str | None) -> DataFrame:
-    """The movies with exactly the given `quality`, `status` or both, from those folders only."""
-    movies = tables[BY_CODES]
+    """The movies with exactly the given `quality` or `status`, from their folders if there are any."""
+    movies = tables[BY_CODES if BY_CODES in tables else "movies"]
     for code, value in wanted.items():
         literal = F.lit(value).cast("string")
-        in_folder = F.col(f"{code}_folder") == _folder_name(literal)
-        movies = movies.where(in_folder & F.col(code).eqNullSafe(literal))
+        movies = movies.where(F.col(code).isNull() if value is None else F.col(code) == literal)
+        if BY_CODES in tables:
+            movies = movies.where(F.col(f"{code}_folder") == _folder_name(literal))
     return movies.select(*MOVIES.columns)
 
 
@@ -74,7 +85,14 @@ def find_title(tables: Tables, text: str) -> DataFrame:
     return found.select(*MOVIES.columns)
 
 
-def find_titles(tables: Tables, terms: DataFrame) -> DataFrame:
+def find_named_titles(tables: Tables, titles: Sequence[str]) -> DataFrame:
+    """`find_titles` for a few titles, whose keys then reach the reader."""
+    is_wanted = F.col("search_key").isin(*(F.upper(F.lit(title)) for title in titles))
+    terms = small_frame(tables.spark, zip(titles), "search_term string")
+    return find_titles({BY_SEARCH_KEY: tables[BY_SEARCH_KEY].where(is_wanted)}, terms)
+
+
+def find_titles(tables: Mapping[str, DataFrame], terms: DataFrame) -> DataFrame:
     """Each distinct `search_term` with each movie that has it as its title, in any case."""
     keyed = terms.dropna().distinct().withColumn("search_key", F.upper("search_term"))
     found = skew_join(tables[BY_SEARCH_KEY], keyed, "search_key")

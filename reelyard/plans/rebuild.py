@@ -6,9 +6,8 @@ from collections.abc import Callable
 from datetime import datetime
 
 from reelyard.catalogue.publishing import list_views, register_views
-from reelyard.concurrency import run_together
 from reelyard.edits.script import apply_edit_script
-from reelyard.layout import grouped, movies
+from reelyard.layout.arrangements import arrange
 from reelyard.plans.loading import create_tables, load_screened
 from reelyard.sources.store import Draft, Store, Tables
 
@@ -18,13 +17,7 @@ _FINISHED = "finished_stages"
 
 
 def _publish(draft: Draft) -> None:
-    run_together(
-        draft.spark,
-        lambda: grouped.store_grouped(draft, draft),
-        lambda: movies.store_by_title(draft, draft["movies"]),
-        lambda: movies.store_by_codes(draft, draft["movies"]),
-        lambda: movies.store_by_search_key(draft, draft["movies"]),
-    )
+    arrange(draft)
     log.info("Published %s", list_views(draft.spark, register_views(draft)).collect())
 
 

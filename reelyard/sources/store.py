@@ -102,6 +102,15 @@ class Tables(Mapping[str, DataFrame]):
         location = self.locations.get(name)
         return bool(location) and all(files.exists(self.spark, each) for each in location.folders)
 
+    def without_layouts(self) -> "Tables":
+        """The same tables as plain files, without their buckets and arranged copies."""
+        plain = {
+            name: dataclasses.replace(location, buckets=None)
+            for name, location in self.locations.items()
+            if not location.copy_of
+        }
+        return Tables(self.spark, plain, self.state, self.version)
+
     def folders_of(self, name: str, sections: Collection[str]) -> tuple[str, ...]:
         """A table's folders of some sections, and those without one, which may hold any row."""
         folders = self.locations[name].folders if name in self else ()
@@ -216,6 +225,10 @@ class Draft(Tables):
         self.store = store
         self.written: dict[str, int] = {}
 
+    def holds(self, name: str) -> bool:
+        """Whether a table's files are in the store, rather than still where its seed had them."""
+        return all(map(self.store.owns, self.locations[name].folders))
+
     def create_if_missing(self, name: str, schema: StructType) -> None:
         """Add an empty table unless one of that name exists."""
         self.locations.setdefault(name, Location(schema))
@@ -251,7 +264,7 @@ class Draft(Tables):
         """Add rows to a table, which need not exist yet, and return their number."""
         if name not in self:
             return self._write(name, rows, (), section)
-        if not all(map(self.store.owns, self.locations[name].folders)):
+        if not self.holds(name):
             self._write(name, self[name], (), section)
         stored = self.locations[name]
         return self._write(name, _conformed(rows, stored.schema), stored.folders, section)
@@ -314,11 +327,12 @@ def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*schema.names).to(schema)
 
 
-def open_tables(spark: SparkSession, source: str) -> Tables:
+def open_tables(spark: SparkSession, source: str, ignore_layouts: bool = False) -> Tables:
     """The tables at `source`: a store's latest version, or a folder of `<table>.parquet`."""
     root = files.qualified(spark, source)
     if files.exists(spark, f"{root}/{_VERSIONS}"):
-        return Store(spark, root).latest()
+        latest = Store(spark, root).latest()
+        return latest.without_layouts() if ignore_layouts else latest
     schemas = {name: table.struct for name, table in TABLES.items()} | RAW_INPUTS
     return Tables(
         spark, {name: Location(each, (f"{root}/{name}.parquet",)) for name, each in schemas.items()}

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from reelyard import Store, open_tables
 from reelyard.catalogue import jobs
 from reelyard.catalogue.sql import MOVIE_OVERVIEW_SQL
-from tests.messy import IDS
+from reelyard.schema import TABLES
+from tests.messy import IDS, messy_tables
 from tests.support import NOON, assert_matches_sql, bag, final_plan, movie, write_tables
 
 
@@ -64,3 +66,32 @@ def test_filters_columns_and_limits_reach_the_scan(spark, messy):
     assert "email" not in final_plan(jobs.public_users(spark, messy))
     assert "TakeOrderedAndProject" in final_plan(jobs.first_by_title(spark, messy))
     assert "body" not in final_plan(jobs.movie_overview(spark, messy))
+
+
+def test_sql_cannot_write_to_a_folder_or_a_store(spark, tmp_path, target):
+    plain = write_tables(tmp_path / "plain", **messy_tables())
+    draft = Store(spark, target).draft()
+    draft.replace_all({name: open_tables(spark, plain)[name] for name in TABLES})
+    draft.commit()
+    before = sorted(tmp_path.rglob("*"))
+    for source in (plain, target):
+        jobs.run_sql(spark, source)
+        for name in TABLES:
+            for verb in ("INSERT INTO", "INSERT OVERWRITE"):
+                nulls = ", ".join("NULL" for _ in TABLES[name].columns)
+                with pytest.raises(AnalysisException, match="UNSUPPORTED_INSERT"):
+                    spark.sql(f"{verb} {name} VALUES ({nulls})")
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_stored_pages_are_fetched_by_id_or_title_without_a_join(spark, tmp_path, target):
+    source = write_tables(tmp_path / "given", movies=[movie(1, title="Maß"), movie(2, title="MASS")])
+    jobs.publish_movie_pages(spark, source, target)
+
+    def fetched(**wanted):
+        pages = jobs.fetch_movie_pages(spark, target, **wanted)
+        assert "EqualTo(" in final_plan(pages) and "Join" not in final_plan(pages)
+        return sorted(row.movie_id for row in pages.collect())
+
+    assert fetched(imdb_id="tt2") == [2] and fetched(title="Maß") == [1]
+    assert fetched(title="mass") == [] and fetched(title="mass", any_case=True) == [1, 2]

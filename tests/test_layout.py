@@ -43,15 +43,14 @@ def test_a_search_key_lookup_reaches_the_reader(spark, messy, target):
     assert bag(found) == bag(row for row in messy_tables()["movies"] if row["title"] in spellings)
 
 
-def test_grouped_tables_need_no_shuffle_even_in_a_new_catalog(spark, messy, target):
+def test_grouped_tables_need_no_shuffle_and_leave_nothing_in_the_catalog(spark, messy, target):
     jobs.store_grouped_activity(spark, messy, target)
-    for table in spark.sql("SHOW TABLES").where("NOT isTemporary").collect():
-        spark.sql(f"DROP TABLE {table.tableName}")
     stored = open_tables(spark, target)
     for name, (key, *_) in grouped.GROUPINGS.items():
         summary = grouped.summarise(stored, name, lambda rows, key=key: rows.groupBy(key).count())
         assert "Exchange" not in final_plan(summary)
         assert bag(stored[name]) == bag(messy_tables()[name])
+    assert spark.sql("SHOW TABLES").where("NOT isTemporary").isEmpty()
 
 
 def test_hot_keys_stay_outside_the_buckets_and_later_rows_are_not_missed(spark, messy, target):
@@ -61,7 +60,7 @@ def test_hot_keys_stay_outside_the_buckets_and_later_rows_are_not_missed(spark,
     _, overflow = draft.locations["watch_history"].folders
     viewings = Counter(row["user_id"] for row in messy_tables()["watch_history"])
     average = viewings.total() / draft.locations["watch_history"].buckets
-    above_a_bucket = {user: n for user, n in viewings.items() if n > average}
+    above_a_bucket = {user: n for user, n in viewings.items() if n > max(average, 60)}
     assert 1 in above_a_bucket
     assert Counter(pq.read_table(local_path(overflow))["user_id"].to_pylist()) == above_a_bucket
 
@@ -70,6 +69,17 @@ def test_hot_keys_stay_outside_the_buckets_and_later_rows_are_not_missed(spark,
     assert bag(doubled[["watch_count"]]) == bag(summary.selectExpr("2 * watch_count"))
 
 
+def test_every_file_is_in_key_order_and_a_hot_key_spans_several(spark, messy, target):
+    with settings(spark, SPREAD_OUT):
+        jobs.store_grouped_activity(spark, messy, target, rows_per_bucket=20)
+    stored = open_tables(spark, target)
+    for name, order in grouped.GROUPINGS.items():
+        for file in stored[name].inputFiles():
+            keys = pq.read_table(local_path(file), columns=list(order))
+            assert keys == keys.sort_by([(column, "ascending") for column in order])
+    assert len(list(local_path(stored.locations["watch_history"].folders[1]).glob("part-*"))) > 1
+
+
 def test_both_layouts_give_the_same_answers(spark, messy):
     compared = jobs.compare_layouts(spark, messy).collect()
     assert len({(row.query_name, row.layout_name) for row in compared}) == 6
