@@ -17,16 +17,18 @@ from reelyard.operators.lineage import checkpoint
 from reelyard.operators.numbering import number_rows
 from reelyard.schema import GENRES, MOVIES, PEOPLE, TABLES
 
+BAD_ID_OR_TITLE = f"""imdb_id IS NULL OR length(imdb_id) > {MOVIES["imdb_id"].max_size}
+    OR title IS NULL OR length(title) > {MOVIES["title"].max_size}"""
+
 # Why an add_movie statement fails whatever other movies exist; null if it does not.
 MOVIE_FAULT = f"""CASE
-    WHEN imdb_id IS NULL OR length(imdb_id) > {MOVIES["imdb_id"].max_size}
-      OR title IS NULL OR length(title) > {MOVIES["title"].max_size}
+    WHEN {BAD_ID_OR_TITLE}
       OR length(person_name) > {PEOPLE["full_name"].max_size} OR {BAD_STATUS} THEN 'invalid'
     WHEN genre_id IS NULL THEN 'bad_number'
     WHEN NOT genre_exists THEN 'missing_genre' END"""
 
 
-def _first_claims(requests: DataFrame, taken: DataFrame) -> DataFrame:
+def first_claims(requests: DataFrame, taken: DataFrame) -> DataFrame:
     """Add `outcome`: the request's `fault`, or whether it is the first to ask for a free value.
 
     `taken` has one column, which holds the values in use under the name that the requests give it.
@@ -91,7 +93,7 @@ def insert_linked_movies(
     A refused request adds nothing to any table. The report has one row per request.
     """
     requests = mark_matches(movie_requests(edits), tables["genres"][["genre_id"]], "genre_exists")
-    decided = _first_claims(requests.withColumn("fault", F.expr(MOVIE_FAULT)), external_ids(tables))
+    decided = first_claims(requests.withColumn("fault", F.expr(MOVIE_FAULT)), external_ids(tables))
     numbered, next_ids = with_new_ids(decided, next_ids)
     return Edit(
         report=numbered.selectExpr(
@@ -114,7 +116,7 @@ def insert_genres(genres: DataFrame, edits: DataFrame, next_id: int) -> Edit:
     requests = edits.where("kind = 'add_genre'").selectExpr(
         "change_id", "kind", "tag AS name", f"IF({invalid}, 'invalid', NULL) AS fault"
     )
-    decided = _first_claims(requests, genres.select("name"))
+    decided = first_claims(requests, genres.select("name"))
     added = number_rows(decided.where("outcome = 'inserted'"), ["change_id"], "genre_id", next_id)
     return Edit(
         report=union_all([genres, added.rows]).select(*GENRES.columns, "change_id"),

@@ -2,7 +2,7 @@
 
 `source` holds the change log and the tables to start from, and is never changed. `target` is the
 store that receives the new versions. A later run on the same target continues from the tables
-there, with the statements that were committed since.
+there, with the statements that were committed since. The store's arrangements stay current.
 """
 
 from datetime import datetime
@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.concurrency import run_together
-from reelyard.edits import counters, deletes, inserts, ratings, replay, script, updates
+from reelyard.edits import counters, deletes, erasure, inserts, ratings, replay, script, updates
 from reelyard.edits.result import Edit
 from reelyard.edits.statements import (
     MOVIE_KINDS,
@@ -18,7 +18,9 @@ from reelyard.edits.statements import (
     summarise_transactions,
     take_unapplied,
 )
+from reelyard.edits.view_writes import VIEW_KINDS, write_through_view
 from reelyard.functions.times import load_time
+from reelyard.layout.arrangements import kept_current
 from reelyard.sources.store import Draft, Store, open_tables
 
 
@@ -41,7 +43,8 @@ def _begin(
 
 
 def _commit(draft: Draft, edit: Edit) -> DataFrame:
-    edit.write_to(draft)
+    with kept_current(draft):
+        edit.write_to(draft)
     draft.commit()
     return edit.report
 
@@ -68,6 +71,14 @@ def check_view_writes(spark: SparkSession, source: str) -> DataFrame:
     return updates.view_write_outcomes(tables["movies"], tables["change_log"])
 
 
+def apply_view_writes(
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """Store the committed writes that the view of available movies accepts, and refuse the rest."""
+    draft, edits, ids = _begin(spark, source, target, VIEW_KINDS, ("movies",))
+    return _commit(draft, write_through_view(draft["movies"], edits, ids["movies"], load_time(now)))
+
+
 def insert_linked_movies(
     spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
@@ -102,13 +113,28 @@ def purge_titles(spark: SparkSession, source: str, target: str | None = None) ->
     return _commit(draft, deletes.purge_titles(draft, edits))
 
 
+def erase_inactive_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Remove deactivated accounts and every row that refers to them, and count what went.
+
+    Earlier versions of a store keep those rows until the folders of `unused_folders` are removed.
+    """
+    draft = Store(spark, target).draft(seed=open_tables(spark, source))
+    counters.start_counters(draft, ("users", "movie_comments", "watch_history"))
+    remaining = erasure.without_users(draft, erasure.INACTIVE)
+    before = {name: draft[name] for name in remaining}
+    with kept_current(draft):
+        draft.replace_all(remaining)
+    return erasure.erasure_report(before, draft.commit())
+
+
 def run_edit_script(
     spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Apply all five kinds of edit as one new version, and count the changes per table."""
     given = open_tables(spark, source)
     draft = Store(spark, target).draft(seed=given)
-    counts = script.apply_edit_script(given["change_log"], draft, load_time(now))
+    with kept_current(draft):
+        counts = script.apply_edit_script(given["change_log"], draft, load_time(now))
     draft.commit()
     return counts
 
@@ -121,7 +147,8 @@ def replay_movie_changes(
     movies, next_id = replay.replay_movies(
         draft["movies"], edits, replay.LOG_ORDER, ids["movies"], load_time(now)
     )
-    draft.replace("movies", movies)
+    with kept_current(draft):
+        draft.replace("movies", movies)
     draft.next_ids["movies"] = next_id
     return draft.commit()["movies"].select("movie_id", "imdb_id", "title", "status")
 

@@ -10,6 +10,8 @@ from reelyard.operators.lineage import checkpoint
 from reelyard.schema import RATINGS
 from reelyard.sources.store import Store
 
+REFUSED_RATINGS = "refused_ratings"
+
 
 def merged_ratings(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """One score per user and movie, the latest and then the higher, with the pair's `outcome`."""
@@ -32,11 +34,14 @@ def upsert_ratings(store: Store, batch: DataFrame) -> DataFrame:
     """
     draft = store.draft()
     draft.create_if_missing("ratings", RATINGS.struct)
+    draft.create_if_missing(REFUSED_RATINGS, RATINGS.struct)
+    refused = batch.where(f"({VALID_SCORE}) IS NOT TRUE").select(*RATINGS.columns)
+    newly_refused = refused.exceptAll(draft[REFUSED_RATINGS])
     merged = checkpoint(merged_ratings(draft["ratings"], batch.where(VALID_SCORE)))
     run_together(
         store.spark,
         lambda: draft.replace("ratings", merged),
-        lambda: draft.append("refused_ratings", batch.where(f"({VALID_SCORE}) IS NOT TRUE")),
+        lambda: draft.append(REFUSED_RATINGS, newly_refused),
     )
     draft.commit()
     return merged

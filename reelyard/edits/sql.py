@@ -161,3 +161,45 @@ QUALIFY row_number() OVER (PARTITION BY s.movie_id ORDER BY u.step DESC) = 1
 
 
 REPLAY_MOVIE_CHANGES_SQL = replayed_movies("change_id")
+
+APPLY_VIEW_WRITES_SQL = f"""
+WITH {COMMITTED}, requests AS (
+    SELECT *, (SELECT coalesce(max(movie_id), 0) FROM movies)
+              + row_number() OVER (ORDER BY change_id) AS movie_id
+    FROM edits WHERE kind = 'add_movie'
+), inserted AS (
+    SELECT movie_id, imdb_id, title, quality, status, NULL AS change_id FROM movies
+    UNION ALL
+    SELECT movie_id, imdb_id, title, 'HD', 'available', change_id
+    FROM requests ANTI JOIN movies USING (imdb_id)
+    WHERE coalesce(status, 'available') = 'available' AND len(imdb_id) <= 12 AND len(title) <= 300
+    QUALIFY change_id = min(change_id) OVER (PARTITION BY imdb_id)
+), updated AS (
+    SELECT *, (SELECT max(change_id) FROM edits e
+               WHERE kind = 'set_status' AND e.status = 'available' AND e.title = m.title
+                 AND upper(m.status) = 'AVAILABLE' AND (e.change_id < m.change_id) IS NOT TRUE) AS last
+    FROM inserted m)
+SELECT movie_id, imdb_id, title, quality, if(last IS NULL, status, 'available') AS status,
+       coalesce(last, change_id) AS change_id
+FROM updated
+"""
+
+_OF_ERASED = "user_id IN (FROM erased)"
+_ORPHANED = f"""({_OF_ERASED}) IS NOT TRUE
+    AND parent_comment_id IN (SELECT comment_id FROM movie_comments WHERE {_OF_ERASED})"""
+
+ERASE_INACTIVE_USERS_SQL = (
+    "WITH erased AS (SELECT user_id FROM users WHERE is_active IN ('N', 'n')) "
+) + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS rows_before,
+               count(*) FILTER ({deleted}) AS rows_deleted,
+               count(*) FILTER ({updated}) AS rows_updated,
+               count(*) FILTER (({deleted}) IS NOT TRUE) AS rows_after FROM {table}"""
+    for table, deleted, updated in (
+        ("users", _OF_ERASED, "false"),
+        ("friendships", f"{_OF_ERASED} OR friend_id IN (FROM erased)", "false"),
+        ("movie_comments", _OF_ERASED, _ORPHANED),
+        ("ratings", _OF_ERASED, "false"),
+        ("watch_history", _OF_ERASED, "false"),
+    )
+)
