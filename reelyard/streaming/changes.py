@@ -1,9 +1,14 @@
-"""The movies table, following a change log whose batches may end inside a transaction."""
+"""The movies table, following a change log whose batches may end inside a transaction.
 
+Movies lie in sections by title, and a directory tells in which ones each external id may be. So a
+batch reads and rewrites only the sections that its statements can concern.
+"""
+
+from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelyard.concurrency import run_together
 from reelyard.edits.counters import start_counters
@@ -12,50 +17,81 @@ from reelyard.edits.statements import MOVIE_KINDS, take_unapplied
 from reelyard.functions.times import load_time
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import skew_join
-from reelyard.operators.lineage import save
+from reelyard.operators.lineage import Saved, save
 from reelyard.schema import CHANGE_LOG
 from reelyard.sources.store import Draft
+from reelyard.streaming.keyed import section_of, use_sections
 from reelyard.streaming.runner import Consumer
 
 # The statements of transactions that have not committed yet, and the ids of those that have.
 _WAITING, _ENDED = "open_statements", "ended_transactions"
+_DIRECTORY = "movie_sections"
+_TABLES = {_ENDED: "txn_id bigint", _DIRECTORY: "imdb_id string, movie_section string"}
 
 _RELEVANT = (*MOVIE_KINDS, "savepoint", "rollback_to", "commit")
-_READ_THROUGH = "change_log_read_through"
+_READ_THROUGH, _READ_AHEAD = "change_log_read_through", "change_log_read_ahead"
 
 
-def follower(now: datetime | None) -> Consumer:
-    """Keep the `movies` of a store current. New movies are added at `now`, or as they arrive."""
-    return Consumer("movie_changes", partial(apply_statements, now=now), {_ENDED: "txn_id bigint"})
+def relevant_statements(log: DataFrame) -> DataFrame:
+    """The statements in a log's files that matter for movies, with their file's `delivered_at`."""
+    stamped = log.selectExpr("*", "unix_millis(_metadata.file_modification_time) AS delivered_at")
+    return stamped.where(f"txn_id IS NOT NULL AND kind IN {_RELEVANT}")
 
 
-def apply_statements(draft: Draft, batch: DataFrame, now: datetime | None) -> None:
-    """Apply the transactions that commit in this batch, and hold back the rest.
+def follower(whole_log: Callable[[], DataFrame], now: datetime | None, sections: int) -> Consumer:
+    """Keep the `movies` of a store current from a stream of `relevant_statements`.
 
-    Batches must come in the order of `change_id`. Statements after a commit are ignored.
+    `whole_log` reads the files delivered so far. New movies are added at `now`, or as they arrive.
     """
-    arrived = save(
-        batch.where(f"txn_id IS NOT NULL AND kind IN {_RELEVANT}"),
-        first="min(change_id)",
-        last="max(change_id)",
-    )
+
+    def apply_batch(draft: Draft, batch: DataFrame) -> None:
+        use_sections(draft, sections)
+        due = _in_log_order(draft, batch, relevant_statements(whole_log()))
+        if due.count:
+            _apply_statements(draft, due, load_time(now))
+
+    return Consumer("movie_changes", apply_batch, _TABLES)
+
+
+def _in_log_order(draft: Draft, batch: DataFrame, delivered: DataFrame) -> Saved:
+    """All unread statements up to the last one of the batch.
+
+    Spark works a backlog off by file time, which need not follow `change_id`. So earlier statements
+    are fetched from the files that still wait, and skipped when their batch comes. A statement that
+    is delivered only after a later one was applied stops the stream.
+    """
+    arrived = save(batch, first="min(change_id)", last="max(change_id)", at="max(delivered_at)")
     if not arrived.count:
-        return
-    first, read_through = arrived.metrics["first"], draft.state.get(_READ_THROUGH)
-    if read_through is not None and first <= read_through:
+        return arrived
+    first, last, at = arrived.metrics.values()
+    read_through = draft.state.get(_READ_THROUGH)
+    unread = "true" if read_through is None else f"change_id > {read_through}"
+    waiting = delivered.where(f"delivered_at >= {at} AND change_id <= {last}").join(
+        arrived.only("change_id").lookup, "change_id", "left_anti"
+    )
+    due = save(
+        union_all([arrived.rows, waiting]).where(unread).drop("delivered_at"),
+        sections=f"collect_set({section_of(draft, 'txn_id')})",
+    )
+    draft.state[_READ_AHEAD] = draft.state.get(_READ_AHEAD, 0) + due.count - arrived.count
+    if draft.state[_READ_AHEAD] < 0:
         raise ValueError(f"Statement {first} arrived after statement {read_through}")
-    draft.state[_READ_THROUGH] = arrived.metrics["last"]
+    if due.count:
+        draft.state[_READ_THROUGH] = last
+    return due
+
 
+def _apply_statements(draft: Draft, due: Saved, now: datetime) -> None:
+    """Apply the transactions that commit and hold back the rest. After a commit, none counts."""
     draft.create_if_missing(_WAITING, CHANGE_LOG)
-    mentioned = arrived.rows.select("txn_id").distinct()
-    ended = draft[_ENDED].join(mentioned, "txn_id", "left_semi")
-    live = union_all([draft[_WAITING], skew_join(arrived.rows, ended, "txn_id", "left_anti")])
+    ended = due.narrow_down(draft.sections(_ENDED, due.metrics["sections"]), "txn_id")
+    live = union_all([draft[_WAITING], skew_join(due.rows, ended, "txn_id", "left_anti")])
     ending = live.where("kind = 'commit'").select("txn_id").distinct()
     run_together(
         draft.spark,
-        lambda: _apply_committed(draft, live, load_time(now)),
+        lambda: _apply_committed(draft, live, now),
         lambda: draft.replace(_WAITING, skew_join(live, ending, "txn_id", "left_anti")),
-        lambda: draft.append(_ENDED, ending),
+        lambda: draft.append(_ENDED, ending, F.expr(section_of(draft, "txn_id"))),
     )
 
 
@@ -63,7 +99,21 @@ def _apply_committed(draft: Draft, statements: DataFrame, now: datetime) -> None
     edits = take_unapplied(statements, draft, MOVIE_KINDS)
     if not edits.count:
         return
+    of_title, of_id = section_of(draft, "title"), section_of(draft, "imdb_id")
+    titled, listed_in = edits.rows.agg(*map(F.collect_set, map(F.expr, (of_title, of_id)))).first()
+    entries = draft.sections(_DIRECTORY, listed_in)
+    named = entries.join(edits.only("imdb_id").lookup, "imdb_id", "left_semi")
+    touched = {*titled, *named.agg(F.collect_set("movie_section")).first()[0]}
+
+    # Movies that another job wrote have no section yet, and are filed along with the new ones.
+    unfiled = union_all([draft.sections("movies", ()), edits.rows.where("kind = 'add_movie'")])
+    new_entries = unfiled.selectExpr("imdb_id", f"{of_title} AS movie_section").distinct()
     next_id = start_counters(draft, ["movies"])["movies"]
-    movies, next_id = replay_movies(draft["movies"], edits.rows, COMMIT_ORDER, next_id, now)
-    draft.replace("movies", movies)
+    concerned = draft.sections("movies", touched)
+    movies, next_id = replay_movies(concerned, edits.rows, COMMIT_ORDER, next_id, now)
+    run_together(
+        draft.spark,
+        lambda: draft.replace_sections("movies", movies, F.expr(of_title), touched),
+        lambda: draft.append(_DIRECTORY, new_entries, F.expr(of_id)),
+    )
     draft.next_ids["movies"] = next_id

@@ -1,5 +1,7 @@
 """Each movie's mean score while users submit and change their ratings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from reelyard.concurrency import run_together
 from reelyard.facts import current_scores
 from reelyard.functions.numbers import two_decimal_mean
 from reelyard.operators.frames import union_all
-from reelyard.operators.lineage import checkpoint, save
+from reelyard.operators.lineage import save
 from reelyard.schema import RATINGS
 from reelyard.sources.store import Draft, Tables
+from reelyard.streaming.keyed import section_of, use_sections
 from reelyard.streaming.runner import Consumer
 
 TOTALS = "movie_scores"
@@ -26,19 +29,30 @@ _TABLES = {
 _PAIR = ["user_id", "movie_id"]
 
 
-def update_scores(draft: Draft, batch: DataFrame) -> None:
+def scorekeeper(sections: int) -> Consumer:
+    """Keep the `TOTALS` of a store current, in that many sections."""
+    return Consumer(TOTALS, partial(update_scores, sections=sections), _TABLES)
+
+
+def update_scores(draft: Draft, batch: DataFrame, sections: int) -> None:
     """Adjust the totals by the difference that each newer score makes. Older ones are ignored.
 
-    The score that a new one replaces can be of any age, so every batch scans all accepted ratings.
+    Only the sections of the batch's pairs are read, and only those of changed totals rewritten.
     """
-    offered = save(current_scores(batch))
-    earlier = draft[_ACCEPTED].join(offered.only(*_PAIR).lookup, _PAIR, "left_semi")
+    use_sections(draft, sections)
+    of_pair, of_movie = section_of(draft, *_PAIR), section_of(draft, "movie_id")
+    offered = save(current_scores(batch), sections=f"collect_set({of_pair})")
+    earlier = offered.narrow_down(draft.sections(_ACCEPTED, offered.metrics["sections"]), *_PAIR)
     previous = current_scores(earlier).selectExpr(*_PAIR, "struct(rated_at, score) AS previous")
-    newer = checkpoint(
+    changes = save(
         offered.rows.join(previous, _PAIR, "left").where(
             "previous IS NULL OR struct(rated_at, score) > previous"
-        )
+        ),
+        sections=f"collect_set({of_movie})",
     )
+    if not changes.count:
+        return
+    newer, touched = changes.rows, changes.metrics["sections"]
     differences = newer.selectExpr(
         "movie_id",
         "IF(previous IS NULL, 1L, 0L) AS score_count",
@@ -46,7 +60,7 @@ def update_scores(draft: Draft, batch: DataFrame) -> None:
         "rated_at AS last_rated_at",
     )
     totals = (
-        union_all([draft[TOTALS], differences])
+        union_all([draft.sections(TOTALS, touched), differences])
         .groupBy("movie_id")
         .agg(
             F.expr("sum(score_count) AS score_count"),
@@ -57,14 +71,11 @@ def update_scores(draft: Draft, batch: DataFrame) -> None:
     )
     run_together(
         draft.spark,
-        lambda: draft.replace(TOTALS, totals),
-        lambda: draft.append(_ACCEPTED, newer),
+        lambda: draft.replace_sections(TOTALS, totals, F.expr(of_movie), touched),
+        lambda: draft.append(_ACCEPTED, newer, F.expr(of_pair)),
     )
 
 
 def movie_scores(tables: Tables) -> DataFrame:
     """The stored scores without the running sum behind the mean."""
     return tables[TOTALS].drop("score_sum")
-
-
-CONSUMER = Consumer(TOTALS, update_scores, _TABLES)

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from reelyard import Store, open_tables
+from reelyard.sources.store import Draft, Tables
 from reelyard.streaming import jobs, sql
 from reelyard.upkeep import jobs as upkeep
 from tests.messy import messy_tables
@@ -71,14 +72,51 @@ def test_three_batches_with_a_stop_just_after_a_commit(
     assert_matches_sql(result, messy, getattr(sql, f"{name.upper()}_SQL"))
 
 
-def test_a_log_that_arrives_out_of_order_stops_the_stream(spark, tmp_path, target):
+def test_a_statement_delivered_after_later_ones_were_applied_stops_the_stream(spark, tmp_path, target):
     log = statements((1, "purge_title", {"imdb_id": "tt1"}), (1, "commit"))
     source = write_tables(tmp_path / "arriving", change_log=log[1:])
+    jobs.stream_movie_changes(spark, source, target)
     _deliver(tmp_path / "arriving", "change_log", 1, log[:1])
     with pytest.raises(Exception, match="Statement 1 arrived after statement 2"):
         jobs.stream_movie_changes(spark, source, target, files_per_batch=1)
 
 
+def test_a_backlog_is_applied_in_log_order_whatever_its_file_times(spark, messy, tmp_path):
+    given, folder = messy_tables(), tmp_path / "arriving"
+    log = sorted(given["change_log"], key=lambda statement: statement["change_id"])
+    source = write_tables(folder, **(given | {"change_log": _third(log, 1)}))
+    _deliver(folder, "change_log", 1, _third(log, 2))
+    _deliver(folder, "change_log", 2, _third(log, 0))
+    result = jobs.stream_movie_changes(spark, source, files_per_batch=1)
+    assert_matches_sql(result, messy, sql.STREAM_MOVIE_CHANGES_SQL)
+
+
+@pytest.mark.parametrize("name", ["stream_movie_scores", "stream_movie_changes"])
+def test_a_small_batch_reads_and_replaces_few_sections(spark, tmp_path, target, monkeypatch, name):
+    edits = [(n, "purge_title", {"imdb_id": f"tt{n}"}) for n in range(60)]
+    log = statements(*(each for edit in edits for each in (edit, (edit[0], "commit"))))
+    ratings = [(1, n, 5, NOON) for n in range(200)]
+    folder, job = tmp_path / "arriving", getattr(jobs, name)
+    source = write_tables(folder, movies=map(movie, range(200)), ratings=ratings, change_log=log[:-2])
+    job(spark, source, target)
+    _deliver(folder, "ratings", 1, [(1, 59, 9, NOON)])
+    _deliver(folder, "change_log", 1, log[-2:])
+
+    def folders():
+        return {f for each in open_tables(spark, target).locations.values() for f in each.folders}
+
+    def read_and_record(draft, table, wanted):
+        opened.update(wanted)
+        return Tables._read(draft, table, wanted)
+
+    before, opened, commit = folders(), set(), Draft.commit
+    monkeypatch.setattr(Draft, "_read", read_and_record)
+    monkeypatch.setattr(Draft, "commit", lambda draft: monkeypatch.undo() or commit(draft))
+    changed = bag(job(spark, source, target).where("movie_id = 59"))
+    assert changed == bag([(59, 1, 9.0, NOON)] if name == "stream_movie_scores" else [])
+    assert 0 < len(before - folders()) <= len(before & opened) <= len(before) / 5
+
+
 def test_days_as_periods_and_compaction_leave_the_result_alone(spark, messy, tmp_path, target):
     viewings = messy_tables()["watch_history"]
     source = write_tables(tmp_path / "arriving", watch_history=_third(viewings, 0))
