@@ -15,7 +15,7 @@ _BUCKET_STEP = 2039
 
 
 def merged_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The tokens of each word in a list. A word is given as the ranks of its bytes, at least one."""
+    """The tokens of each word in a list. A word is the ranks of its bytes, at least one."""
     size = 1 << (max(ranks.values()) + 1).bit_length()
     literal = RankMap.literal(ranked_merges(ranks), size)
     return let(literal, lambda table: F.transform(words, RankMap(table, size).merge))

@@ -78,7 +78,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     return _scan_whole_rows(docs, benchmark, window).where("n_hit = 0").select("row.*")
 
 
-def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def cut_contaminated_spans(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
+) -> DataFrame:
     """All rows of `docs`, with the stretches of hit words cut out of `text`."""
     cleaned = F.col("row").withField("text", F.coalesce("clean_text", "row.text"))
     return _scan_whole_rows(docs, benchmark, window).select(cleaned.alias("row")).select("row.*")

@@ -123,7 +123,9 @@ def score_quality(
     return map_batches(texts, lambda rows: [shared.value.score(rows["text"])], "score double", keep)
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD):
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows of `docs`, unchanged, that score at least `threshold`."""
     scored = score_quality(docs.select(F.struct("*").alias("row"), "text"), model, ["row"])
     return scored.where(F.col("score") >= threshold).select("row.*")

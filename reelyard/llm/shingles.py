@@ -94,7 +94,7 @@ def fast_sketches(sets: Sets, bins: int) -> np.ndarray:
 
 
 def paired_overlaps(sets: Sets) -> np.ndarray:
-    """For exact sets: the members that each of the first half shares with its like in the second."""
+    """For exact sets: how much each of the first half shares with its partner in the second."""
     pairs, limit = len(sets.sizes) // 2, sets.members.max(initial=0) + 1
     keys = np.sort(owners(sets.offsets) % pairs * limit + sets.members)
     return np.bincount(keys[1:][keys[1:] == keys[:-1]] // limit, minlength=pairs)
@@ -122,7 +122,7 @@ def all_overlaps(sets: Sets, labels: np.ndarray, left: np.ndarray, right: np.nda
 
 
 def _padded(words: Words, values: np.ndarray, filler: int, size: int) -> tuple[np.ndarray, ...]:
-    """The words' values with short texts filled up, where shingles begin, and the texts' offsets."""
+    """The values with short texts filled up, where shingles begin, and the texts' offsets."""
     counts = words.counts
     missing = np.where(counts > 0, np.maximum(size - counts, 0), 0)
     padded = np.insert(values, np.repeat(words.offsets[1:], missing), filler)

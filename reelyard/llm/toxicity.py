@@ -78,8 +78,8 @@ def restore_texts(
 ) -> DataFrame:
     """One row per row of `docs`: its `keep` columns and its restored, lower-case `text`."""
     shared = share(docs.sparkSession, restorer)
-    texts = texts_of(docs, keep)
-    return map_batches(texts, lambda rows: [shared.value.restore(rows["text"])], "text string", keep)
+    texts, columns = texts_of(docs, keep), "text string"
+    return map_batches(texts, lambda rows: [shared.value.restore(rows["text"])], columns, keep)
 
 
 def score_toxicity(

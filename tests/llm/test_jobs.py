@@ -20,7 +20,8 @@ SQL = {name: text for name in JOBS if (text := getattr(sql, f"{name.upper()}_SQL
 @pytest.fixture(scope="module")
 def nothing(spark, sample_data, tmp_path_factory):
     names = ("documents", "labels", "benchmark", "pages", "embeddings")
-    tables = {name: read_table(spark, str(sample_data / "sf0.001"), name).limit(0) for name in names}
+    source = str(sample_data / "sf0.001")
+    tables = {name: read_table(spark, source, name).limit(0) for name in names}
     return write(tmp_path_factory.mktemp("no_corpus"), **tables)
 
 

@@ -34,7 +34,8 @@ def _hard_rows():
     """Copies on both sides of the threshold, a chain, a shared passage, and odd texts."""
     random, original, drifting, long = Random(1), words(1, 120), words(2, 300), words(3, 30_000)
     texts = [
-        [f"new{n}" if random.random() < n % 5 / 80 else word for word in original] for n in range(150)
+        [f"new{n}" if random.random() < n % 5 / 80 else word for word in original]
+        for n in range(150)
     ]
     texts += [drifting[start : start + 100] for start in range(0, 200, 10)]
     texts += [words(4, 60) + words(100 + n, 5 + n % 40) for n in range(250)]
@@ -73,7 +74,9 @@ def test_neither_many_copies_nor_a_common_passage_is_compared_pair_by_pair(spark
 
 
 def test_the_main_label_of_a_group_never_meets_itself(spark):
-    members = spark.range(1000).selectExpr("1 group", "id node", "greatest(id, 994) label", "1 weight")
+    members = spark.range(1000).selectExpr(
+        "1 AS group", "id AS node", "greatest(id, 994) AS label", "1 AS weight"
+    )
     assert {row.partners for row in plan_tiles(members, 100).where("label = 994").collect()} == {1}
 
 

@@ -90,7 +90,8 @@ def test_bpe_equals_tiktoken_and_decodes_to_the_text(spark, texts, max_common_by
     encoded = byte_bpe.encode(documents(spark, rows), ranks, max_common_bytes)
     found = encoded.withColumn("bytes", byte_bpe.decode(F.col("ids"), ranks)).collect()
     assert list(map(tuple, found)) == [
-        (doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows
+        (doc_id, library.encode_ordinary(text or ""), (text or "").encode())
+        for doc_id, text in rows
     ]
 
 

@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 # These insults and their disguises are made up for the tests.
 INSULTS = ("dimwit", "oaf", "nitwit")
-DISGUISES = ("d1mw1t", "D!MW!T!!", "d i m w i t.", "n.i.t.w.i.t", "diiiimwiiit", "0@f", "n 1 7 w i t")
+DISGUISES = "d1mw1t,D!MW!T!!,d i m w i t.,n.i.t.w.i.t,diiiimwiiit,0@f,n 1 7 w i t".split(",")
 
 
 def _text(n):
@@ -41,7 +41,8 @@ def test_the_character_model_counts_every_word_of_every_text(spark):
     expected = CharModel(Counter(word[i : i + 4] for word in padded for i in range(len(word) - 3)))
     for context, character in product((WORD_START, "  a", " ab", "abc", "xyz"), "abcé z"):
         assert fitted.cost(context, character) == expected.cost(context, character)
-    assert sum(math.exp(-fitted.cost(" ab", each)) for each in "abcé ") == pytest.approx(1, abs=0.02)
+    chances = [math.exp(-fitted.cost(" ab", each)) for each in "abcé "]
+    assert sum(chances) == pytest.approx(1, abs=0.02)
 
 
 def test_disguises_are_undone_and_plain_text_is_left_alone(model):

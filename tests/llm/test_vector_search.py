@@ -25,7 +25,8 @@ def test_many_shards_and_blocks_with_a_third_of_all_vectors_equal(spark, metric)
     points[::3] = points[0]
     vectors = small_frame(spark, enumerate(points.tolist()), "vec_id bigint, vector array<bigint>")
     found = top_k(vectors, vectors.where("vec_id % 20 = 0"), 7, metric, shard_rows=90, block_rows=8)
-    assert bag(found) == bag(r for q in range(0, 600, 20) for r in _brute_force(points, q, 7, metric))
+    expected = (row for q in range(0, 600, 20) for row in _brute_force(points, q, 7, metric))
+    assert bag(found) == bag(expected)
 
 
 @pytest.mark.parametrize("metric", METRICS)
@@ -44,7 +45,8 @@ def test_a_search_is_exact_and_opens_few_leaves(metric):
 
 def test_odd_vectors_take_no_part_and_short_ones_are_padded(spark):
     usable = [(0, [1.0, -0.0001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 9.0])]
-    odd = [(4, None), (5, [None, 1.0]), (6, [math.nan]), (7, [math.inf]), (8, [1e30]), (None, [1.0])]
+    odd = [(4, None), (5, [None, 1.0]), (6, [math.nan]), (7, [math.inf])]
+    odd += [(8, [1e30]), (None, [1.0])]
     embeddings = small_frame(spark, usable + odd, "vec_id bigint, embedding array<float>")
     vectors = quantise(with_clashes(embeddings))
     found = top_k(vectors, vectors.where("vec_id % 4 = 0"))
