@@ -39,7 +39,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each `doc_id` its token `ids`, their number, and digests of them and of their decoding."""
+    """Give each `doc_id` its token `ids`, their number, and digests of the ids and decoded text."""
     return byte_bpe.round_trip(docs, byte_bpe.read_ranks(vocabulary_file(RANK_FILE)))
 
 
