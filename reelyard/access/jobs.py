@@ -41,6 +41,6 @@ def supported_privileges(spark: SparkSession, source: str) -> DataFrame:
 
 
 def audit_contributions(spark: SparkSession, source: str) -> DataFrame:
-    """Count the stored ratings and comments that their authors have no supported right to insert."""
+    """Count the ratings and comments that their authors have no supported right to insert."""
     held = supported_privileges(spark, source)
     return privileges.contribution_audit(open_tables(spark, source), held)

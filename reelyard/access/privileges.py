@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.catalogue.views import VIEWS
@@ -124,12 +124,12 @@ def contribution_audit(tables: Mapping[str, DataFrame], held: DataFrame) -> Data
     also needs the right to draw its id.
     """
 
-    def holds(privilege: str, object_name: str) -> str:
-        return f"bool_or(privilege = '{privilege}' AND object_name = '{object_name}')"
+    def holds(privilege: str, object_name: str) -> Column:
+        return F.expr(f"bool_or(privilege = '{privilege}' AND object_name = '{object_name}')")
 
     rights = held.groupBy("account_name").agg(
-        F.expr(holds("INSERT", "RATINGS")).alias("rate"),
-        F.expr(f"{holds('INSERT', 'MOVIE_COMMENTS')} AND {holds('SELECT', 'SEQ_COMMENT_ID')} reply"),
+        holds("INSERT", "RATINGS").alias("rate"),
+        (holds("INSERT", "MOVIE_COMMENTS") & holds("SELECT", "SEQ_COMMENT_ID")).alias("reply"),
     )
     rated = tables["ratings"].selectExpr("user_id", "true AS is_rating")
     commented = tables["movie_comments"].selectExpr("user_id", "false AS is_rating")

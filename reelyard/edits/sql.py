@@ -177,7 +177,8 @@ WITH {COMMITTED}, requests AS (
 ), updated AS (
     SELECT *, (SELECT max(change_id) FROM edits e
                WHERE kind = 'set_status' AND e.status = 'available' AND e.title = m.title
-                 AND upper(m.status) = 'AVAILABLE' AND (e.change_id < m.change_id) IS NOT TRUE) AS last
+                 AND upper(m.status) = 'AVAILABLE'
+                 AND (e.change_id < m.change_id) IS NOT TRUE) AS last
     FROM inserted m)
 SELECT movie_id, imdb_id, title, quality, if(last IS NULL, status, 'available') AS status,
        coalesce(last, change_id) AS change_id

@@ -60,7 +60,7 @@ def store_by_codes(draft: Draft, movies: DataFrame) -> None:
 
 
 def with_codes(tables: Tables, **wanted: str | None) -> DataFrame:
-    """The movies with exactly the given `quality` or `status`, from their folders if there are any."""
+    """The movies with exactly the given `quality` or `status`, from their folders if any."""
     movies = tables[BY_CODES if BY_CODES in tables else "movies"]
     for code, value in wanted.items():
         literal = F.lit(value).cast("string")

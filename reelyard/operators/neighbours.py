@@ -42,7 +42,8 @@ def neighbour_candidates(
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item_a, item_b)", "shared")
+    items = "stack(2, item_a, item_b, item_b, item_a) AS (item_a, item_b)"
+    return pairs.selectExpr(items, "shared")
 
 
 def _classes(in_crowds: DataFrame) -> Saved:
@@ -79,7 +80,8 @@ def _heads_of_classes(related: DataFrame, classes: Saved, sizes: Saved, keep: in
     """Offer every item the head of its own class and of each related one, counting crowds only."""
     sized = classes.rows.join(sizes.lookup, "item")
     heads = top_per_group(sized, ["class"], ["size", "item"], keep + 1)
-    own = classes.rows.where("item = class").selectExpr("item item_a", "item item_b", "crowds shared")
+    leaders = classes.rows.where("item = class")
+    own = leaders.selectExpr("item AS item_a", "item AS item_b", "crowds AS shared")
     pairs = union_all([_both_ways(related), own]).toDF("class", "offering", "shared")
     offers = skew_join(pairs, heads.selectExpr("class AS offering", "item AS item_b"), "offering")
     offered = skew_join(classes.rows.selectExpr("class", "item AS item_a"), offers, "class")

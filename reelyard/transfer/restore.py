@@ -111,9 +111,11 @@ def _without_quotes_of_comments(lines: DataFrame) -> DataFrame:
     odd = save(lines.where("odd = 1").select("file", "split", "line", is_comment), n="sum(comment)")
     if not odd.metrics["n"]:
         return lines
+    counted = running(
+        odd.rows, "so_far", "sum", "comment", by=["file"], order_by=["line"], stretch="split"
+    )
     comments = save(
-        running(odd.rows, "so_far", "sum", "comment", by=["file"], order_by=["line"], stretch="split")
-        .groupBy("file", F.expr("so_far - comment"))
+        counted.groupBy("file", F.expr("so_far - comment"))
         .agg(F.expr("max(IF(comment = 1, line, NULL)) AS line"), F.expr("sum(1 - comment) others"))
         .where("line IS NOT NULL AND others % 2 = 0")
         .select("line")

@@ -53,10 +53,13 @@ def _traced(rejected: DataFrame, dumped: DataFrame) -> DataFrame:
     )
     found = skew_join(dumped.select(row, "statement_no"), verdicts.lookup, "row")
     places = checkpoint(found.groupBy(*found.columns).agg(F.expr("count(*) AS here")))
-    extents = places.groupBy("row").agg(F.expr("min(statement_no) first"), F.expr("sum(here) total"))
+    extents = places.groupBy("row").agg(
+        F.expr("min(statement_no) AS first"), F.expr("sum(here) AS total")
+    )
+    holds_first_valid = "statement_no = first AND NOT fault <=> 'invalid'"
     return (
         skew_join(places, extents, "row")
-        .withColumn("leading", F.expr("IF(statement_no = first AND NOT fault <=> 'invalid', 1L, 0)"))
+        .withColumn("leading", F.expr(holds_first_valid).cast("long"))
         .selectExpr(
             "row.*",
             """stack(2, coalesce(fault, IF(rejections = total, 'duplicate', NULL)), leading,

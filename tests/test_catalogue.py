@@ -85,7 +85,8 @@ def test_sql_cannot_write_to_a_folder_or_a_store(spark, tmp_path, target):
 
 
 def test_stored_pages_are_fetched_by_id_or_title_without_a_join(spark, tmp_path, target):
-    source = write_tables(tmp_path / "given", movies=[movie(1, title="Maß"), movie(2, title="MASS")])
+    movies = [movie(1, title="Maß"), movie(2, title="MASS")]
+    source = write_tables(tmp_path / "given", movies=movies)
     jobs.publish_movie_pages(spark, source, target)
 
     def fetched(**wanted):

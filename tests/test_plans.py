@@ -190,6 +190,6 @@ def test_a_deep_thread_is_deleted_from_its_leaves_in_a_few_passes(spark, tmp_pat
             expected[n] = place
             del parents[n]
     settle, passes = removals._settle_chains, []
-    monkeypatch.setattr(removals, "_settle_chains", lambda *given: passes.append(1) or settle(*given))
+    monkeypatch.setattr(removals, "_settle_chains", lambda *a: passes.append(1) or settle(*a))
     found = removals.comment_removals(tables["movie_comments"], tables["change_log"])
     assert dict(found.collect()) == expected and 1 in expected and len(passes) <= 5

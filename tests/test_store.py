@@ -74,7 +74,8 @@ def test_versions_can_be_compared_and_their_leftovers_listed(spark, target):
         draft.replace("genres", _genres(spark, *ids))
         draft.commit()
     assert ("genres", 3, 2, 1, 2, 0) in bag(upkeep.compare_versions(spark, target))
-    assert ("genres", 2, 3, 2, 1, 0) in bag(upkeep.compare_versions(spark, target, since=2, until=1))
+    swapped = upkeep.compare_versions(spark, target, since=2, until=1)
+    assert ("genres", 2, 3, 2, 1, 0) in bag(swapped)
     assert ("genres", 0, 2, 2, 0, 0) in bag(upkeep.compare_versions(spark, target, since=0))
     first_folder = store.at(1).locations["genres"].folders
     assert bag(upkeep.unused_folders(spark, target)) == bag([first_folder])

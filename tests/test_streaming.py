@@ -72,7 +72,7 @@ def test_three_batches_with_a_stop_just_after_a_commit(
     assert_matches_sql(result, messy, getattr(sql, f"{name.upper()}_SQL"))
 
 
-def test_a_statement_delivered_after_later_ones_were_applied_stops_the_stream(spark, tmp_path, target):
+def test_a_statement_delivered_after_later_ones_were_applied_is_an_error(spark, tmp_path, target):
     log = statements((1, "purge_title", {"imdb_id": "tt1"}), (1, "commit"))
     source = write_tables(tmp_path / "arriving", change_log=log[1:])
     jobs.stream_movie_changes(spark, source, target)
@@ -97,7 +97,8 @@ def test_a_small_batch_reads_and_replaces_few_sections(spark, tmp_path, target,
     log = statements(*(each for edit in edits for each in (edit, (edit[0], "commit"))))
     ratings = [(1, n, 5, NOON) for n in range(200)]
     folder, job = tmp_path / "arriving", getattr(jobs, name)
-    source = write_tables(folder, movies=map(movie, range(200)), ratings=ratings, change_log=log[:-2])
+    movies = map(movie, range(200))
+    source = write_tables(folder, movies=movies, ratings=ratings, change_log=log[:-2])
     job(spark, source, target)
     _deliver(folder, "ratings", 1, [(1, 59, 9, NOON)])
     _deliver(folder, "change_log", 1, log[-2:])

@@ -36,12 +36,14 @@ def edited():
 def test_edits_rewrite_just_the_arrangements_that_they_outdate(spark, arranged, edited):
     before, after = (Store(spark, arranged).at(version) for version in (1, 2))
     assert arrangements.arrangements_of(after) == set(arrangements.ALL)
-    unchanged = {name for name in arrangements.ALL if before.locations[name] == after.locations[name]}
+    unchanged = {n for n in arrangements.ALL if before.locations[n] == after.locations[n]}
     assert unchanged == {"ratings", "watch_history"}
     for copy in (movies.BY_TITLE, movies.BY_CODES, movies.BY_SEARCH_KEY):
         assert bag(after[copy].select(*TABLES["movies"].columns)) == bag(edited["movies"])
     listed = arrangements.arranged_movies(after).orderBy("title_rank").collect()
-    in_order = sorted(edited["movies"], key=lambda m: (m["title"] is None, m["title"], m["movie_id"]))
+    in_order = sorted(
+        edited["movies"], key=lambda m: (m["title"] is None, m["title"], m["movie_id"])
+    )
     comments = Counter(row["movie_id"] for row in edited["movie_comments"])
     assert [(row.movie_id, row.status, row.comment_count) for row in listed] == [
         (m["movie_id"], m["status"], comments[m["movie_id"]]) for m in in_order
@@ -88,7 +90,7 @@ def test_two_versions_are_compared_by_their_rows(spark, arranged, edited, target
     expected = []
     for name, table in TABLES.items():
         old, new = bag(messy_tables()[name]), bag(edited[name])
-        added, removed = ({row[: len(table.key)] for row in each} for each in (new - old, old - new))
+        added, removed = ({r[: len(table.key)] for r in rows} for rows in (new - old, old - new))
         totals = (each.total() for each in (old, new, new - old, old - new))
         expected.append((name, *totals, len(added & removed)))
     assert bag(compare_versions(spark, arranged, target)) == bag(expected)
