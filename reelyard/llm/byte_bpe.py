@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from reelyard.llm.arrays import as_lists, expand, offsets_of, one_list
 from reelyard.llm.bpe_merges import merged_words
 from reelyard.llm.columns import large_literal, let
-from reelyard.llm.tasks import map_batches, rebatch, share, texts_of
+from reelyard.llm.tasks import map_batches, rebatch, texts_of
 from reelyard.llm.words import split_for_tokenizing, text_bytes
 from reelyard.operators.lineage import checkpoint
 
 # The pattern by which the rank files' vocabularies cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 # The bytes of the words that are broadcast. With their ids they take up to five times as much.
 MAX_COMMON_BYTES = 24 << 20
@@ -53,7 +53,8 @@ def encode(
     texts, merged = texts_of(docs), merged_words(F.col("words"), ranks)
     byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
     common = _common_words(texts.select("text"), max_common_bytes)
-    shared = share(docs.sparkSession, _encoded(common, merged, byte_ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(_encoded(common, merged, byte_ranks))
+    pa.default_memory_pool().release_unused()
     id_type = docs.schema["doc_id"].dataType.simpleString()
     blocks = map_batches(
         texts,
@@ -65,12 +66,13 @@ def encode(
 
     def documents(word_ids: Column) -> Column:
         def document(doc_id: Column, text: Column) -> Column:
-            ids = F.flatten(F.transform(text, lambda word: word_ids[word]))
-            return F.struct(doc_id.alias("doc_id"), ids.alias("ids"))
+            per_word = F.transform(text, lambda word: word_ids[word])
+            return F.struct(doc_id.alias("doc_id"), per_word.alias("ids"))
 
         return F.zip_with("doc_ids", "texts", document)
 
-    return blocks.select(F.inline(let(F.concat("ready", merged), documents)))
+    listed = blocks.select(F.inline(let(F.concat("ready", merged), documents)))
+    return listed.withColumn("ids", F.flatten("ids"))
 
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
@@ -98,7 +100,7 @@ def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
 def _common_words(texts: DataFrame, max_bytes: int) -> DataFrame:
     """The `text` of the words that occur in the most blocks, as many as fit into `max_bytes`."""
-    listed = map_batches(texts, lambda batch: [_cut(batch)[0]], "text string", size=BLOCK_BYTES)
+    listed = map_batches(texts, lambda batch: [_cut(batch)[0]], "text string", size=2 * BLOCK_BYTES)
     uses = F.least(F.count("*"), F.lit(_MANY_BLOCKS)).alias("uses")
     words = checkpoint(listed.groupBy("text").agg(uses))
     sizes = words.groupBy("uses").agg(F.sum(F.octet_length("text") + _BYTES_PER_WORD)).collect()
@@ -116,7 +118,7 @@ def _encoded(words: DataFrame, merged: Column, byte_ranks: np.ndarray) -> pa.Tab
         "text array<string>, words array<array<int>>",
     )
     pairs = batches.select(F.inline(F.arrays_zip("text", merged))).toDF("text", "ids")
-    return pairs.toArrow().combine_chunks()
+    return pairs.toArrow()
 
 
 def _block(batch: pa.RecordBatch, common: pa.Table, byte_ranks: np.ndarray) -> list[pa.Array]:
