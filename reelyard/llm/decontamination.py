@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.llm.arrays import mix, offsets_of, ranges
-from reelyard.llm.tasks import map_batches, share, texts_of
+from reelyard.llm.tasks import WHOLE_ROW, map_batches, packed_rows, share, texts_of, unpacked_rows
 from reelyard.llm.words import ALPHANUMERIC, Words, split_words
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import skew_join
@@ -75,15 +75,16 @@ def scan_for_benchmark(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of `docs`, unchanged, whose text holds no window of the benchmark."""
-    return _scan_whole_rows(docs, benchmark, window).where("n_hit = 0").select("row.*")
+    scanned = scan_for_benchmark(packed_rows(docs), benchmark, window, WHOLE_ROW)
+    return unpacked_rows(scanned.where("n_hit = 0"))
 
 
 def cut_contaminated_spans(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
 ) -> DataFrame:
     """All rows of `docs`, with the stretches of hit words cut out of `text`."""
-    cleaned = F.col("row").withField("text", F.coalesce("clean_text", "row.text"))
-    return _scan_whole_rows(docs, benchmark, window).select(cleaned.alias("row")).select("row.*")
+    scanned = scan_for_benchmark(packed_rows(docs), benchmark, window, WHOLE_ROW)
+    return unpacked_rows(scanned, new_text="clean_text")
 
 
 class BenchmarkIndex:
@@ -219,8 +220,3 @@ def _hits_by_digest(keyed: DataFrame, items: DataFrame, window: int) -> DataFram
     found = checkpoint(map_batches(keyed, find, columns).distinct())
     index.unpersist()
     return found
-
-
-def _scan_whole_rows(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    packed = docs.select(F.struct("*").alias("row"), "text")
-    return scan_for_benchmark(packed, benchmark, window, keep=["row"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.arrays import as_lists, owners
 from reelyard.llm.labels import training_sample
-from reelyard.llm.tasks import map_batches, share, texts_of
+from reelyard.llm.tasks import WHOLE_ROW, map_batches, packed_rows, share, texts_of, unpacked_rows
 from reelyard.llm.words import (
     NOT_WHITESPACE,
     as_texts,
@@ -127,8 +127,8 @@ def drop_low_quality(
     docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows of `docs`, unchanged, that score at least `threshold`."""
-    scored = score_quality(docs.select(F.struct("*").alias("row"), "text"), model, ["row"])
-    return scored.where(F.col("score") >= threshold).select("row.*")
+    scored = score_quality(packed_rows(docs), model, WHOLE_ROW)
+    return unpacked_rows(scored.where(F.col("score") >= threshold))
 
 
 def term_weights(texts: pa.Array) -> np.ndarray:

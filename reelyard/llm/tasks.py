@@ -16,6 +16,9 @@ from reelyard.llm.arrays import offsets_of
 
 BATCH_BYTES = 4 << 20
 
+# The columns that an operator must keep of `packed_rows`, for `unpacked_rows` to restore them.
+WHOLE_ROW = ("row", "text")
+
 # What a row costs besides its text. It bounds the rows in a batch of very short texts.
 _ROW_BYTES = 1024
 
@@ -38,7 +41,23 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 def texts_of(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The `keep` columns and a `text` that is never null and always valid UTF-8."""
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return docs.select(*(f"`{name}`" for name in keep), text.alias("text"))
+    return docs.select(*(f"`{name}`" for name in keep if name != "text"), text.alias("text"))
+
+
+def packed_rows(docs: DataFrame) -> DataFrame:
+    """Each `text` and its whole `row`, in which no name can clash with an operator's.
+
+    The row repeats the text only where `texts_of` would change it.
+    """
+    unusual = F.when(F.is_valid_utf8("text"), "").otherwise(F.col("text"))
+    return docs.select(F.struct("*").withField("text", unusual).alias("row"), "text")
+
+
+def unpacked_rows(packed: DataFrame, new_text: str | None = None) -> DataFrame:
+    """The rows as they were packed, but with the column `new_text` as text where that is filled."""
+    text = F.when(F.col("row.text") == "", F.col("text")).otherwise(F.col("row.text"))
+    text = F.coalesce(new_text, text) if new_text else text
+    return packed.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -80,6 +99,8 @@ def map_batches(
         for batch in rebatch(batches, size):
             arrays = [_as_array(*each) for each in zip(compute(batch), types, strict=True)]
             yield pa.record_batch([*(batch[name] for name in keep), *arrays], names)
+        # Workers are reused, and Arrow would keep the memory of the largest task for good.
+        pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(run, StructType([*kept, *made.fields]))
 

@@ -18,7 +18,7 @@ from reelyard.llm.arrays import as_lists, distinct, expand, offsets_of, owners
 from reelyard.llm.char_model import fit_char_model
 from reelyard.llm.deobfuscation import Restorer
 from reelyard.llm.labels import training_sample
-from reelyard.llm.tasks import map_batches, share, texts_of
+from reelyard.llm.tasks import WHOLE_ROW, map_batches, packed_rows, share, texts_of, unpacked_rows
 from reelyard.llm.words import ALPHANUMERIC, split_words
 from reelyard.operators.lineage import Saved, save
 
@@ -98,8 +98,8 @@ def score_toxicity(
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `docs`, unchanged, that score less than `threshold`."""
-    scored = score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model, ["row"])
-    return scored.where(F.col("score") < threshold).select("row.*")
+    scored = score_toxicity(packed_rows(docs), model, WHOLE_ROW)
+    return unpacked_rows(scored.where(F.col("score") < threshold))
 
 
 def _terms_in(texts: pa.Array, wanted: pa.Array | None = None) -> tuple[pa.Array, pa.ListArray]:
