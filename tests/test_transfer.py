@@ -10,7 +10,7 @@ from reelyard.schema import TABLES
 from reelyard.sources.database import SETTINGS_PREFIX, Database
 from reelyard.transfer import jobs
 from tests.messy import messy_tables
-from tests.support import NOON, bag, local_path, settings, write_tables
+from tests.support import NOON, SPREAD_OUT, bag, local_path, settings, write_tables
 
 RESTARTS = "".join(
     f"ALTER SEQUENCE seq_{name}_id RESTART START WITH 5;\n"
@@ -49,8 +49,12 @@ def test_blocks_commits_and_a_lost_part(spark, tmp_path, target):
         movie_genres=[(1, 1)] * 201,
         watch_history=[(n, 1, 1, NOON, None) for n in reversed(range(100_000))],
     )
+    with settings(spark, SPREAD_OUT):
+        jobs.export_dump(spark, source, target)
+    in_many_parts = _joined_text(_dump_folder(spark, target))
     jobs.export_dump(spark, source, target)
     folder = _dump_folder(spark, target)
+    assert _joined_text(folder) == in_many_parts
     lines = _joined_text(folder).splitlines()
     assert (lines.count("INSERT ALL"), lines.count("COMMIT;")) == (1 + 2 + 500, 1 + 1 + 5)
     ids = [int(line.split("(")[2].split(",")[0]) for line in lines if line.startswith("  INTO")]
@@ -58,7 +62,7 @@ def test_blocks_commits_and_a_lost_part(spark, tmp_path, target):
     assert lines[-1] == "ALTER SEQUENCE seq_watch_id RESTART START WITH 100000;"
     assert json.loads((folder / "_manifest.json").read_text())["rows"]["movie_genres"] == 201
 
-    max(folder.glob("part-*")).unlink()
+    min(folder.glob("part-*")).unlink()
     with pytest.raises(ValueError, match="manifest"):
         jobs.restore_dump(spark, target)
 
