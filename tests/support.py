@@ -92,10 +92,9 @@ def sql_of(job: Callable) -> str | None:
 def run_sql(folder: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
     """The result of DuckDB SQL over the tables in a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection.sql(sql)
 
 
