@@ -81,8 +81,7 @@ class Restorer:
         restored = self._decoded.get(seen)
         if restored is None:
             restored = self._viterbi(seen)
-            if len(seen) <= _LONGEST_MEMO:
-                _remember(self._decoded, seen, seen if restored == seen else restored)
+            _remember(self._decoded, seen, seen if restored == seen else restored)
         return restored
 
     def _disguised(self, words: Words) -> list[tuple[int, int]]:
@@ -117,18 +116,21 @@ class Restorer:
 
     def _step(self, context: str, reading: str) -> tuple[str, float]:
         """The context after a reading, and its cost. To the model, all signs end a word."""
-        if reading.isalnum() or not reading.isascii():
-            step = context[1:] + reading, self._model.cost(context, reading)
-        elif not reading or context == WORD_START:
-            step = context, 0.0
-        else:
-            step = WORD_START, self._model.cost(context, BOUNDARY)
-        _remember(self._steps, context + reading, step)
-        return step
+        state, cost = context, 0.0
+        for character in reading:
+            if character.isalnum() or not character.isascii():
+                state, cost = state[1:] + character, cost + self._model.cost(state, character)
+            elif state != WORD_START:
+                state, cost = WORD_START, cost + self._model.cost(state, BOUNDARY)
+        _remember(self._steps, context + reading, (state, cost))
+        return state, cost
 
 
 def _lattice(seen: str) -> Iterator[list[tuple[str, float]]]:
-    """For each character, and for the end, the readings with their costs in the channel."""
+    """For each character, and for the end, the readings with their costs in the channel.
+
+    All but the first three characters of a run stay or go together, so a long run adds few paths.
+    """
     has_letter = any(map(str.isalpha, seen))
     for character, run in groupby(seen):
         readings = [(character, 0.0)]
@@ -139,7 +141,9 @@ def _lattice(seen: str) -> Iterator[list[tuple[str, float]]]:
         yield readings
         if repeats := len(list(run)) - 1:
             dropped = ("", DOUBLING_COST if repeats == 1 else STRETCH_COST / repeats)
-            yield from [[*readings, dropped]] * repeats
+            yield from [[*readings, dropped]] * min(repeats, 2)
+        if (rest := repeats - 2) > 0:
+            yield [(character * rest, 0.0), ("", STRETCH_COST * rest / repeats)]
     yield [(BOUNDARY, 0.0)]
 
 
@@ -160,4 +164,5 @@ def _spaced_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _remember(memo: dict, key: str, value) -> None:
     if len(memo) >= _MEMO_ENTRIES:
         memo.clear()
-    memo[key] = value
+    if len(key) <= _LONGEST_MEMO:
+        memo[key] = value

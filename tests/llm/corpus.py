@@ -4,12 +4,10 @@ from collections.abc import Iterable
 from pathlib import Path
 from random import Random
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.operators.frames import small_frame
-from tests.support import bag
 
 ODD_TEXTS = (
     None,
@@ -47,17 +45,6 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return with_clashes(small_frame(spark, rows, "doc_id bigint, text string")).coalesce(3)
 
 
-def assert_matches_sql(result: DataFrame, folder: Path, sql: str) -> None:
-    """Fail unless a result has the columns and rows of DuckDB SQL over the tables in a folder."""
-    connection = duckdb.connect()
-    for table in Path(folder).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.read_parquet(str(files)).create_view(table.stem)
-    expected = connection.sql(sql)
-    assert result.columns == expected.columns
-    assert bag(result) == bag(expected.fetchall())
-
-
 def write(folder: Path, **tables: DataFrame) -> str:
     """Write tables as a source folder, and return its path."""
     for name, rows in tables.items():

@@ -5,8 +5,8 @@ import pytest
 from reelyard.llm import decontamination, jobs
 from reelyard.llm.sql import BENCHMARK_OVERLAP_SQL
 from reelyard.operators.frames import small_frame
-from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, prose, words, write
-from tests.support import bag
+from tests.llm.corpus import ODD_TEXTS, documents, prose, words, write
+from tests.support import assert_matches_sql, bag
 
 ITEM = words(1, 25)
 

@@ -10,8 +10,8 @@ from reelyard.llm import jobs, sql
 from reelyard.llm.tables import read_table
 from reelyard.operators.frames import small_frame
 from reelyard.operators.lineage import scratch_table
-from tests.llm.corpus import assert_matches_sql, documents, prose, words, write
-from tests.support import final_plan
+from tests.llm.corpus import documents, prose, words, write
+from tests.support import assert_matches_sql, final_plan
 
 JOBS = jobs_of(jobs)
 SQL = {name: text for name in JOBS if (text := getattr(sql, f"{name.upper()}_SQL", None))}

@@ -67,7 +67,7 @@ def test_viterbi_finds_the_cheapest_of_all_readings(model, seen):
 
 def test_one_disguised_insult_is_found_at_the_end_of_any_text(spark, model):
     rude = [f"{prose(n, 30_000 if n == 0 else 30)} {each}" for n, each in enumerate(DISGUISES)]
-    clean = [*ODD_TEXTS, prose(7000, 30_000), "a" * 20_000]
+    clean = [*ODD_TEXTS, prose(7000, 30_000), "a" * 20_000, "*" * 100_000 + "note"]
     rows = [*((1, text) for text in rude), *((0, text) for text in clean), (None, "oaf")] * 2
     scored = toxicity.score_toxicity(documents(spark, rows), model).collect()
     assert len(scored) == len(rows)

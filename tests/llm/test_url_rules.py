@@ -6,7 +6,8 @@ from reelyard.llm import jobs
 from reelyard.llm.sql import URL_VERDICTS_SQL
 from reelyard.llm.url_rules import RULE_COLUMNS, index_rules, judge_urls
 from reelyard.operators.frames import small_frame
-from tests.llm.corpus import assert_matches_sql, with_clashes, write
+from tests.llm.corpus import with_clashes, write
+from tests.support import assert_matches_sql
 
 
 def _pages(spark, rows):
