@@ -1,10 +1,7 @@
 """Jobs that apply one corpus operator to a whole table of a source folder."""
 
-import zlib
 from collections.abc import Sequence
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,12 +101,7 @@ def packed_token_files(
     write_token_files(read_table(spark, source, "documents"), tokenizer_file, folder)
     if not target:
         files.remove_at_exit(spark, folder)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_crc32_of_ids, "long")("ids").alias("ids_crc32"),
-    )
+    return read_token_files(spark, folder, with_ids=False)
 
 
 def bpe_round_trip(spark: SparkSession, source: str, rank_file: str | None = None) -> DataFrame:
@@ -134,10 +126,3 @@ def nearest_vectors(spark: SparkSession, source: str, k: int = 10, every: int =
     """Find the exact `k` highest inner products for the vectors whose id `every` divides."""
     vectors = vector_search.quantise(read_table(spark, source, "embeddings"))
     return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % every == 0), k)
-
-
-def _crc32_of_ids(ids: pa.Array) -> pa.Array:
-    """The checksum of each list as little-endian unsigned 32-bit integers."""
-    values = ids.values.to_numpy().astype("<u4")
-    bounds = pairwise(ids.offsets.to_numpy())
-    return pa.array([zlib.crc32(values[start:stop]) for start, stop in bounds], pa.int64())

@@ -9,7 +9,9 @@ A token folder has two Parquet tables, so Spark's commit protocol makes retried
 """
 
 import json
+import zlib
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelyard.llm import simple8b
-from reelyard.llm.arrays import as_lists, expand, offsets_of
+from reelyard.llm.arrays import as_lists, expand, offsets_of, one_list
 from reelyard.llm.tasks import rebatch, share, texts_of
 from reelyard.llm.words import as_texts, split_for_tokenizing, text_bytes
 from reelyard.operators.frames import small_frame
@@ -31,9 +33,10 @@ _SEGMENT = (
     "words binary, escapes binary, word_offsets array<long>, escape_offsets array<long>"
 )
 _PART = "part int, start long"
+_DOCUMENT = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 # A worker remembers the ids of pieces of text up to this many bytes, then starts afresh.
-_MEMO_BYTES = 64 << 20
+_MEMO_BYTES = 24 << 20
 _PIECES_PER_CALL = 64
 
 
@@ -74,20 +77,19 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     return starts[-1]
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per stored document: `doc_id`, its `start` in the stream, and its `ids`."""
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """One row per stored document: `doc_id`, `start` in the stream, `n_tokens`, `ids_crc32`, `ids`.
+
+    The checksum is that of the decoded ids as little-endian unsigned 32-bit integers.
+    """
     starts = share(spark, dict(spark.read.schema(_PART).parquet(f"{folder}/parts").collect()))
 
     def to_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for segment in batch.to_struct_array():
-                bounds = offsets_of(segment["lengths"].values.to_numpy())
-                ids = simple8b.unpack(_packed(segment), 0, bounds[-1]).astype(np.int64)
-                start = starts.value[segment["part"].as_py()] + segment["offset"].as_py()
-                columns = [segment["doc_ids"].values, start + bounds[:-1], as_lists(ids, bounds)]
-                yield pa.record_batch(columns, ["doc_id", "start", "ids"])
+                yield _documents(segment, starts.value[segment["part"].as_py()], with_ids)
 
-    columns = "doc_id long, start long, ids array<long>"
+    columns = f"{_DOCUMENT}, ids array<long>" if with_ids else _DOCUMENT
     return _segments(spark, folder).mapInArrow(to_documents, columns)
 
 
@@ -153,9 +155,6 @@ def _segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _segment(offset: int, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray):
-    def one_list(values) -> pa.ListArray:
-        return as_lists(values, np.array([0, len(values)]))
-
     packed = simple8b.pack(ids)
     return pa.record_batch(
         {
@@ -172,6 +171,20 @@ def _segment(offset: int, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarra
     )
 
 
+def _documents(segment: pa.StructScalar, part_start: int, with_ids: bool) -> pa.RecordBatch:
+    bounds = offsets_of(segment["lengths"].values.to_numpy())
+    ids = simple8b.unpack(_packed(segment), 0, bounds[-1]).astype("<u4")
+    columns = {
+        "doc_id": segment["doc_ids"].values,
+        "start": part_start + segment["offset"].as_py() + bounds[:-1],
+        "n_tokens": np.diff(bounds),
+        "ids_crc32": [zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds)],
+    }
+    if with_ids:
+        columns["ids"] = as_lists(ids.astype(np.int64), bounds)
+    return pa.record_batch(columns)
+
+
 def _packed(segment: pa.StructScalar) -> simple8b.Packed:
     return simple8b.Packed(
         np.frombuffer(segment["words"].as_py(), "<u8"),
