@@ -67,7 +67,7 @@ def _first_removals(attempts: DataFrame, holds: DataFrame) -> DataFrame:
     A pass settles the nodes without open holders and the unbranched chains above them, and only
     the open nodes go on. So any forest of replies takes passes in the logarithm of its size.
     """
-    attempts = scratch_table(attempts)
+    attempts = scratch_table(attempts.where("node IS NOT NULL"))
     tried = attempts.select("node").distinct()
     holds = skew_join(holds, tried, "node").select("holder", "node").distinct()
     for_good = skew_join(holds, tried.toDF("holder"), "holder", "left_anti").select("node")
