@@ -119,4 +119,11 @@ class RankMap:
             pairs = F.transform(ids, lambda each, i: self._rank(each, F.get(ids, i + 1)))
             return F.when(current["done"], current).otherwise(let(pairs, apply))
 
-        return F.aggregate(word, state(word, False), step, lambda final: final["ids"])
+        # No rank is merged twice. Spark copies the state even in idle steps, so they are nested.
+        most = F.least(F.size(word), F.lit(self.size))
+        turns = F.array_repeat(F.lit(0), F.sqrt(most).cast("int") + 1)
+
+        def steps(current: Column, _: Column) -> Column:
+            return F.when(current["done"], current).otherwise(F.aggregate(turns, current, step))
+
+        return F.aggregate(turns, state(word, False), steps, lambda final: final["ids"])
