@@ -28,12 +28,11 @@ from reelyard.operators.lineage import checkpoint
 # The pattern by which the rank files' vocabularies cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 8 << 20
-
 # The bytes of the words that are broadcast. With their ids they take up to five times as much.
 MAX_COMMON_BYTES = 24 << 20
 
 _BYTES_PER_WORD = 4
+_COUNTING_BLOCK = 16 << 20
 _MANY_BLOCKS = 1000
 
 
@@ -59,20 +58,20 @@ def encode(
     blocks = map_batches(
         texts,
         lambda batch: _block(batch, shared.value, byte_ranks),
-        "ready array<array<int>>, words array<array<int>>, texts array<array<int>>, "
-        f"doc_ids array<{id_type}>",
-        size=BLOCK_BYTES,
+        f"words array<array<int>>, doc_ids array<{id_type}>, "
+        "texts array<array<struct<word:int,following:array<int>>>>",
     )
 
     def documents(word_ids: Column) -> Column:
         def document(doc_id: Column, text: Column) -> Column:
-            per_word = F.transform(text, lambda word: word_ids[word])
-            return F.struct(doc_id.alias("doc_id"), per_word.alias("ids"))
+            runs = F.transform(text, lambda run: F.array(word_ids[run["word"]], run["following"]))
+            return F.struct(doc_id.alias("doc_id"), runs.alias("ids"))
 
         return F.zip_with("doc_ids", "texts", document)
 
-    listed = blocks.select(F.inline(let(F.concat("ready", merged), documents)))
-    return listed.withColumn("ids", F.flatten("ids"))
+    no_word = F.array(F.array().cast("array<int>"))
+    listed = blocks.select(F.inline(let(F.concat(no_word, merged), documents)))
+    return listed.withColumn("ids", F.flatten(F.flatten("ids")))
 
 
 def decode(ids: Column, ranks: Mapping[bytes, int]) -> Column:
@@ -100,7 +99,7 @@ def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
 def _common_words(texts: DataFrame, max_bytes: int) -> DataFrame:
     """The `text` of the words that occur in the most blocks, as many as fit into `max_bytes`."""
-    listed = map_batches(texts, lambda batch: [_cut(batch)[0]], "text string", size=2 * BLOCK_BYTES)
+    listed = map_batches(texts, lambda batch: [_cut(batch)[0]], "text string", size=_COUNTING_BLOCK)
     uses = F.least(F.count("*"), F.lit(_MANY_BLOCKS)).alias("uses")
     words = checkpoint(listed.groupBy("text").agg(uses))
     sizes = words.groupBy("uses").agg(F.sum(F.octet_length("text") + _BYTES_PER_WORD)).collect()
@@ -122,15 +121,28 @@ def _encoded(words: DataFrame, merged: Column, byte_ranks: np.ndarray) -> pa.Tab
 
 
 def _block(batch: pa.RecordBatch, common: pa.Table, byte_ranks: np.ndarray) -> list[pa.Array]:
-    """One row: the ids of its common words, the bytes of the others, and texts of their numbers."""
+    """One row: the bytes of the words that are not common, the documents' ids, and their texts.
+
+    A text is a list of runs. A run has such a `word`, counted from 1 with 0 for none, and the ids
+    of the common words `following` it.
+    """
     words, texts = _cut(batch)
+    codes, offsets = texts.values.to_numpy(), texts.offsets.to_numpy()
     places = pc.index_in(common["text"], words)
     known = places.drop_null().to_numpy()
-    others = np.delete(np.arange(len(words)), known)
-    numbers = np.argsort(np.append(known, others)).astype(np.int32)
-    ready = common["ids"].filter(places.is_valid()).combine_chunks()
-    renumbered = pa.ListArray.from_arrays(texts.offsets, numbers[texts.values.to_numpy()])
-    columns = ready, _spelled(words.take(others), byte_ranks), renumbered, batch["doc_id"]
+    nothing = pa.array([[]], common["ids"].type)
+    ready = pa.concat_arrays([nothing, *common["ids"].filter(places.is_valid()).chunks])
+    ready_no = np.zeros(len(words), np.int32)
+    ready_no[known] = np.arange(1, len(ready))
+    is_rare = ready_no == 0
+    opens_run = np.append(is_rare[codes], True)
+    opens_run[offsets] = True
+    cuts = np.flatnonzero(opens_run)
+    rare_no = (np.cumsum(is_rare) * is_rare)[codes[cuts[:-1]]]
+    following = expand(ready, ready_no[codes], cuts)
+    runs = pa.StructArray.from_arrays([pa.array(rare_no), following], ["word", "following"])
+    rare = _spelled(words.filter(is_rare), byte_ranks)
+    columns = rare, batch["doc_id"], as_lists(runs, np.searchsorted(cuts, offsets))
     return list(map(one_list, columns))
 
 
