@@ -104,10 +104,12 @@ def fit_quality(
     examples = described.toArrow().sort_by("order")
     terms = pc.list_flatten(examples["terms"]).to_numpy().reshape(-1, _TERMS)
     centre = terms.sum(axis=0, dtype=np.float64) / max(len(terms), 1)
-    centred = terms - centre
-    basis = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -dimensions:].copy()
+    blocks = np.array_split(terms, len(terms) // _BLOCK + 1)
+    scatter = sum((block - centre).T @ (block - centre) for block in blocks)
+    basis = np.linalg.eigh(scatter).eigenvectors[:, -dimensions:].copy()
+    vectors = np.vstack([_latent(block, centre, basis) for block in blocks])
     good = examples["label"].to_numpy().astype(np.float64)
-    return QualityModel(centre, basis, _latent(terms, centre, basis), good, neighbours)
+    return QualityModel(centre, basis, vectors, good, neighbours)
 
 
 def score_quality(
