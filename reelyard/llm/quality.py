@@ -101,14 +101,13 @@ def fit_quality(
         "terms array<float>",
         keep=["order", "label"],
     )
-    examples = described.toArrow().sort_by("order")
-    terms = pc.list_flatten(examples["terms"]).to_numpy().reshape(-1, _TERMS)
+    terms, good = _in_order(described.toArrow())
+    pa.default_memory_pool().release_unused()
     centre = terms.sum(axis=0, dtype=np.float64) / max(len(terms), 1)
     blocks = np.array_split(terms, len(terms) // _BLOCK + 1)
     scatter = sum((block - centre).T @ (block - centre) for block in blocks)
     basis = np.linalg.eigh(scatter).eigenvectors[:, -dimensions:].copy()
     vectors = np.vstack([_latent(block, centre, basis) for block in blocks])
-    good = examples["label"].to_numpy().astype(np.float64)
     return QualityModel(centre, basis, vectors, good, neighbours)
 
 
@@ -154,6 +153,15 @@ def term_weights(texts: pa.Array) -> np.ndarray:
     return np.sqrt(np.hstack(counts) / np.maximum(words.counts, 1)[:, None]).astype(np.float32)
 
 
+def _in_order(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The examples' terms and labels by `order`. Sorting the table would copy it twice more."""
+    order = np.argsort(examples["order"].to_numpy())
+    terms = np.empty((len(order), _TERMS), np.float32)
+    for place, row in zip(np.argsort(order), examples["terms"], strict=True):
+        terms[place] = row.values.to_numpy()
+    return terms, examples["label"].to_numpy().astype(np.float64)[order]
+
+
 def _hashed(texts: pa.Array, terms: int) -> np.ndarray:
     return (hash_texts(texts) % np.uint64(terms)).astype(np.int64)
 
