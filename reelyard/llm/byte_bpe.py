@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelyard.llm.arrays import as_lists, expand, offsets_of, one_list
 from reelyard.llm.bpe_merges import merged_words
 from reelyard.llm.columns import large_literal, let
+from reelyard.llm.memory import release_driver_memory
 from reelyard.llm.tasks import map_batches, rebatch, texts_of
 from reelyard.llm.words import split_for_tokenizing, text_bytes
 from reelyard.operators.lineage import checkpoint
@@ -53,7 +54,7 @@ def encode(
     byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
     common = _common_words(texts.select("text"), max_common_bytes)
     shared = docs.sparkSession.sparkContext.broadcast(_encoded(common, merged, byte_ranks))
-    pa.default_memory_pool().release_unused()
+    release_driver_memory()
     id_type = docs.schema["doc_id"].dataType.simpleString()
     blocks = map_batches(
         texts,

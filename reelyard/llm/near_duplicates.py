@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reelyard.llm import shingles
 from reelyard.llm.arrays import as_lists
+from reelyard.llm.memory import release_driver_memory
 from reelyard.llm.tasks import map_batches, texts_of
 from reelyard.llm.tiles import compare_in_tiles, plan_tiles
 from reelyard.operators.graphs import connected_components
@@ -97,8 +98,9 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
         "label", F.coalesce("label", "node")
     )
     suspects = _suspects(checkpoint(labelled), sketched, settings)
-    links = to_hubs.union(_links_among(suspects, nodes, node_texts, settings))
-    return _label_documents(sketched, nodes, scratch_table(links))
+    links = scratch_table(to_hubs.union(_links_among(suspects, nodes, node_texts, settings)))
+    release_driver_memory()
+    return _label_documents(sketched, nodes, links)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.arrays import as_lists, owners
 from reelyard.llm.labels import training_sample
+from reelyard.llm.memory import release_driver_memory
 from reelyard.llm.tasks import WHOLE_ROW, map_batches, packed_rows, share, texts_of, unpacked_rows
 from reelyard.llm.words import (
     NOT_WHITESPACE,
@@ -102,7 +103,7 @@ def fit_quality(
         keep=["order", "label"],
     )
     terms, good = _in_order(described.toArrow())
-    pa.default_memory_pool().release_unused()
+    release_driver_memory()
     centre = terms.sum(axis=0, dtype=np.float64) / max(len(terms), 1)
     blocks = np.array_split(terms, len(terms) // _BLOCK + 1)
     scatter = sum((block - centre).T @ (block - centre) for block in blocks)

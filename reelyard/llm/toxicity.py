@@ -18,6 +18,7 @@ from reelyard.llm.arrays import as_lists, distinct, expand, offsets_of, owners
 from reelyard.llm.char_model import fit_char_model
 from reelyard.llm.deobfuscation import Restorer
 from reelyard.llm.labels import training_sample
+from reelyard.llm.memory import release_driver_memory
 from reelyard.llm.tasks import WHOLE_ROW, map_batches, packed_rows, share, texts_of, unpacked_rows
 from reelyard.llm.words import ALPHANUMERIC, split_words
 from reelyard.operators.lineage import Saved, save
@@ -70,6 +71,7 @@ def fit_toxicity(
         keep=["label"],
     ).toArrow()
     chosen, chances, base_chance = _cover(holdings, len(candidates))
+    release_driver_memory()
     return ToxicityModel(restorer, candidates.take(chosen), chances, base_chance)
 
 
