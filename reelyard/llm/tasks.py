@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from reelyard.llm.arrays import offsets_of
+from reelyard.llm.memory import release_python_memory
 
 BATCH_BYTES = 4 << 20
 
@@ -22,6 +23,8 @@ WHOLE_ROW = ("row", "text")
 # What a row costs besides its text. It bounds the rows in a batch of very short texts.
 _ROW_BYTES = 1024
 
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class _WithItsCode:
     """Unpickles to the wrapped value even where the value's class is not installed."""
@@ -91,6 +94,7 @@ def map_batches(
 
     If it gives one value per row, the input columns in `keep` can be put before them.
     """
+    _limit_transfers(texts.sparkSession)
     kept = [StructField(name, texts.schema[name].dataType) for name in keep]
     made = StructType.fromDDL(columns)
     types, names = to_arrow_schema(made).types, [*keep, *made.names]
@@ -99,11 +103,19 @@ def map_batches(
         for batch in rebatch(batches, size):
             arrays = [_as_array(*each) for each in zip(compute(batch), types, strict=True)]
             yield pa.record_batch([*(batch[name] for name in keep), *arrays], names)
-        # Workers are reused, and Arrow would keep the memory of the largest task for good.
-        pa.default_memory_pool().release_unused()
+        release_python_memory()
 
     return texts.mapInArrow(run, StructType([*kept, *made.fields]))
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    """Have Spark send Python no more than a batch at once, unless the session has its own limit.
+
+    By default it sends up to 64 MB, of which each task holds several copies outside the heap.
+    """
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, BATCH_BYTES)
+
+
 def _as_array(values, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
