@@ -7,8 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.llm.memory import release_python_memory
 from reelyard.operators.joins import skew_join
 
+# Comparing a tile takes many times its bytes. From this size on, that is worth handing back.
+_LARGE_TILE_BYTES = 512 << 10
+
 
 def plan_tiles(members: DataFrame, capacity: int) -> DataFrame:
     """Deal the rows of `members` (`group`, `node`, `label`, `weight`) into parts of their group.
@@ -49,7 +53,10 @@ def compare_in_tiles(
     def run(tile: pa.Table) -> pa.Table:
         parts = tile["part"].to_numpy()
         sides = (np.flatnonzero(parts == tile[side][0].as_py()) for side in ("low", "high"))
-        return compare(tile, *sides)
+        found = compare(tile, *sides)
+        if tile.nbytes >= _LARGE_TILE_BYTES:
+            release_python_memory()
+        return found
 
     return (
         planned.withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
