@@ -21,14 +21,16 @@ from reelyard.llm.labels import training_sample
 from reelyard.llm.memory import release_driver_memory
 from reelyard.llm.tasks import WHOLE_ROW, map_batches, packed_rows, share, texts_of, unpacked_rows
 from reelyard.llm.words import ALPHANUMERIC, split_words
-from reelyard.operators.lineage import Saved, save
+from reelyard.operators.lineage import Saved, checkpoint, save
 
 THRESHOLD = 0.5
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-# The labelled texts that the lexicon is learned from, and the terms that are considered for it.
+# The labelled texts that the lexicon is learned from.
 MAX_EXAMPLES = 20_000
-MAX_CANDIDATES = 10_000
+
+# The candidates for the lexicon are gone through in pages of this many, until none is left.
+PAGE_TERMS = 10_000
 
 # The log-likelihood ratio by which a term must stand out from the share of toxic texts.
 MIN_EVIDENCE = 8.0
@@ -62,17 +64,9 @@ def fit_toxicity(
     restorer = Restorer(fit_char_model(docs))
     sample = training_sample(docs, labels, "toxic", max_examples)
     examples = save(restore_texts(sample, restorer, ["label"]), toxic="count_if(label)")
-    candidates = _candidates(examples)
-    shared = share(docs.sparkSession, candidates)
-    holdings = map_batches(
-        examples.rows,
-        lambda batch: [_terms_in(batch["text"], shared.value)[1]],
-        "terms array<short>",
-        keep=["label"],
-    ).toArrow()
-    chosen, chances, base_chance = _cover(holdings, len(candidates))
+    lexicon = _learn_lexicon(examples)
     release_driver_memory()
-    return ToxicityModel(restorer, candidates.take(chosen), chances, base_chance)
+    return ToxicityModel(restorer, *lexicon)
 
 
 def restore_texts(
@@ -134,14 +128,18 @@ def _count_terms(batch: pa.RecordBatch) -> list:
     return [terms, *(np.bincount(each, minlength=len(terms)) for each in counts)]
 
 
-def _candidates(examples: Saved) -> pa.Array:
-    """The terms that mark toxic texts beyond chance, those with the surest precision first."""
-    rate = (examples.metrics["toxic"] + 1) / (examples.count + 2)
-    counts = (
-        map_batches(examples.rows, _count_terms, "term string, texts long, toxic long")
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """Each `term` with the number of `texts` that hold it, and of `toxic` ones among them."""
+    return (
+        map_batches(examples, _count_terms, "term string, texts long, toxic long")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )
+
+
+def _candidates(examples: Saved) -> DataFrame:
+    """Each `term` that marks toxic texts beyond chance, with the `precision` that is sure."""
+    rate = (examples.metrics["toxic"] + 1) / (examples.count + 2)
     texts, toxic = F.col("texts"), F.col("toxic")
     clean = texts - toxic
     evidence = toxic * F.log(toxic / texts / rate) + F.coalesce(
@@ -149,12 +147,46 @@ def _candidates(examples: Saved) -> pa.Array:
     )
     # The lower end of the Wilson interval of two standard deviations.
     precision = (toxic + 2 - 2 * F.sqrt(toxic * clean / texts + 1)) / (texts + 4)
-    best = (
-        counts.where((toxic > clean) & (toxic / texts > rate) & (evidence >= MIN_EVIDENCE))
-        .orderBy(precision.desc(), F.col("term").endswith("*"), F.desc(F.length("term")), "term")
-        .limit(MAX_CANDIDATES)
+    return (
+        _term_counts(examples.rows)
+        .where((toxic > clean) & (toxic / texts > rate) & (evidence >= MIN_EVIDENCE))
+        .select("term", precision.alias("precision"))
+    )
+
+
+def _learn_lexicon(examples: Saved) -> tuple[pa.Array, np.ndarray, float]:
+    """Cover the texts with all candidates, the surest first: terms, chances and base chance.
+
+    A candidate that no unexplained toxic text holds can never be kept. Those are dropped between
+    pages, so the result is that of one pass over all candidates, whatever the size of a page.
+    """
+    order = F.desc("precision"), F.col("term").endswith("*"), F.desc(F.length("term")), "term"
+    candidates, unexplained, terms, chances = save(_candidates(examples)), examples.rows, [], []
+    while True:
+        best = candidates.rows.orderBy(*order).limit(PAGE_TERMS).select("term")
+        page = pa.array([row.term for row in best.collect()], pa.large_string())
+        holdings = _holdings(unexplained, page, ["label"]).toArrow()
+        chosen, page_chances, base_chance = _cover(holdings, len(page))
+        terms.append(page.take(chosen))
+        chances.append(page_chances)
+        if candidates.count <= PAGE_TERMS:
+            return pa.concat_arrays(terms), np.concatenate(chances), base_chance
+        marked = _holdings(unexplained, terms[-1], ["label", "text"])
+        unexplained = checkpoint(marked.where(F.size("terms") == 0).drop("terms"))
+        held = _term_counts(unexplained.where("label"))
+        later = candidates.rows.join(F.broadcast(best), "term", "left_anti")
+        candidates = save(later.join(held, "term", "left_semi"))
+
+
+def _holdings(examples: DataFrame, terms: pa.Array, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns of each text, and the numbers of the `terms` that it holds."""
+    shared = share(examples.sparkSession, terms)
+    return map_batches(
+        examples,
+        lambda batch: [_terms_in(batch["text"], shared.value)[1]],
+        "terms array<short>",
+        keep,
     )
-    return pa.array([row.term for row in best.collect()], pa.large_string())
 
 
 def _cover(holdings: pa.Table, candidates: int) -> tuple[np.ndarray, np.ndarray, float]:

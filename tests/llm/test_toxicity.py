@@ -74,6 +74,25 @@ def test_one_disguised_insult_is_found_at_the_end_of_any_text(spark, model):
     assert all(0 <= row.score <= 1 and (row.score >= 0.5) == (row.doc_id != 0) for row in scored)
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    # 12,500 made-up words, none of which begins like a word of the other texts.
+    long = " ".join(map("".join, product("cfghj", "aeiou", "hjklm", "aeiou", "npqrs", "wxyz")))
+    copies = [(n, f"{long} {n}") for n in range(1000, 1150)]
+    docs = documents(spark, [*((n, _text(n)) for n in range(720)), *copies])
+    marks = [(n, int(n % 4 == 0)) for n in range(720)] + [(n, 1) for n, _ in copies]
+    fitted = toxicity.fit_toxicity(docs, small_frame(spark, marks, "doc_id bigint, toxic int"))
+    scores, _ = fitted.score(pa.array([*INSULTS, prose(5000)]))
+    assert (scores >= toxicity.THRESHOLD).tolist() == [True, True, True, False]
+    assert len(fitted.terms) == len(INSULTS) + 1
+
+
+def test_the_lexicon_does_not_depend_on_the_size_of_a_page(corpus, model, monkeypatch):
+    monkeypatch.setattr(toxicity, "PAGE_TERMS", 2)
+    paged = toxicity.fit_toxicity(*corpus)
+    assert paged.terms == model.terms and paged.base_chance == model.base_chance
+    assert paged.chances.tolist() == model.chances.tolist()
+
+
 def test_held_out_labels_are_never_learned(corpus):
     docs, labels = corpus
     blind = toxicity.fit_toxicity(docs, labels.where(is_held_out()))
