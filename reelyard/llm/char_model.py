@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.tasks import map_batches, texts_of
 from reelyard.llm.words import ALPHANUMERIC, split_words, text_bytes
+from reelyard.operators.lineage import save, scratch_table
 
 ORDER = 4
 BOUNDARY = " "
 WORD_START = BOUNDARY * (ORDER - 1)
 
-# The most frequent grams that a model keeps. Shorter contexts stand in for the others.
-MAX_GRAMS = 200_000
+# A model of up to this many grams is held in memory. A larger one stays in a table.
+GRAMS_IN_MEMORY = 200_000
 
 # A gram is packed into 64 bits, so characters from this one on are counted as one.
 _LAST_CHARACTER = 0xFFFD
@@ -41,6 +43,16 @@ class CharModel:
             self._totals[gram[:-1]] += count
             self._kinds[gram[:-1]] += 1
 
+    @classmethod
+    def from_entries(cls, entries: pa.Table) -> "CharModel":
+        """A part of a `CharTable`. Its costs are exact where it has all `entries_needed`."""
+        model, grams = cls({}), entries["gram"].to_pylist()
+        model._counts, model._totals, model._kinds = (
+            dict(zip(grams, entries[name].to_numpy().tolist(), strict=True))
+            for name in ("count", "total", "kinds")
+        )
+        return model
+
     def cost(self, context: str, character: str) -> float:
         """The negative natural logarithm of the chance of `character` after `context`."""
         chance = 1 / _ALPHABET_GUESS
@@ -52,14 +64,47 @@ class CharModel:
         return -math.log(chance)
 
 
-def fit_char_model(docs: DataFrame, max_grams: int = MAX_GRAMS) -> CharModel:
+@dataclass(frozen=True)
+class CharTable:
+    """A model that is too large for one process.
+
+    `entries` has each `gram` of up to `ORDER` characters with its `count`, and the `total` and
+    the `kinds` of the characters that follow it.
+    """
+
+    entries: DataFrame
+
+
+def entries_needed(grams: Iterable[str]) -> set[str]:
+    """What a model looks up for the cost of the last character of each gram."""
+    endings = {gram[start:] for gram in grams for start in range(ORDER)}
+    return endings | {ending[:-1] for ending in endings}
+
+
+def fit_char_model(docs: DataFrame) -> CharModel | CharTable:
     """Count the grams in all lower-cased words of all texts. Without any, all cost the same."""
     counted = map_batches(texts_of(docs, []), _count_grams, "gram long, count long")
-    totals = counted.groupBy("gram").agg(F.sum("count").alias("count"))
-    top = totals.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()
-    spelled = top["gram"].to_numpy().astype("<i8").tobytes().decode("utf-16-le")
-    counts = enumerate(top["count"].to_pylist())
-    return CharModel({spelled[ORDER * i : ORDER * (i + 1)]: count for i, count in counts})
+    totals = save(counted.groupBy("gram").agg(F.sum("count").alias("count")))
+    spelled = F.reverse(F.decode(F.unhex(F.lpad(F.hex("gram"), 16, "0")), "UTF-16BE"))
+    grams = totals.rows.select(spelled.alias("gram"), "count")
+    if totals.count > GRAMS_IN_MEMORY:
+        return CharTable(scratch_table(_entries(grams)))
+    return CharModel(dict(zip(*grams.toArrow().to_pydict().values(), strict=True)))
+
+
+def _entries(grams: DataFrame) -> DataFrame:
+    """Sum up the shorter grams and the contexts, as `CharModel` does in memory."""
+    endings = F.array(*(F.substring("gram", start + 1, ORDER) for start in range(ORDER)))
+    roles = """stack(2, gram, count, 0L, 0L, left(gram, length(gram) - 1), 0L, count, 1L)
+               AS (gram, count, total, kinds)"""
+    return (
+        grams.select(F.explode(endings).alias("gram"), "count")
+        .groupBy("gram")
+        .agg(F.sum("count").alias("count"))
+        .selectExpr(roles)
+        .groupBy("gram")
+        .agg(*(F.sum(name).alias(name) for name in ("count", "total", "kinds")))
+    )
 
 
 def _count_grams(batch: pa.RecordBatch) -> list[pa.Array]:

@@ -7,14 +7,14 @@ Viterbi algorithm finds the path on which the costs of channel and language mode
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelyard.llm.arrays import offsets_of, ranges
+from reelyard.llm.arrays import distinct, offsets_of, owners, ranges
 from reelyard.llm.char_model import BOUNDARY, WORD_START, CharModel
 from reelyard.llm.words import NOT_WHITESPACE, Words, as_texts, split_words, text_bytes
 
@@ -64,17 +64,7 @@ class Restorer:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with every disguised word in its likeliest reading."""
-        texts = pc.utf8_lower(texts)
-        words = split_words(texts, NOT_WHITESPACE)
-        data, pieces, done, ends, growth = text_bytes(texts)[0].tobytes(), [], 0, [], []
-        for start, end in self._disguised(words):
-            restored = self.decode(data[start:end].decode()).encode()
-            pieces += [data[done:start], restored]
-            done = end
-            ends.append(end)
-            growth.append(len(restored) - (end - start))
-        bounds = words.bounds + offsets_of(growth)[np.searchsorted(ends, words.bounds, "right")]
-        return as_texts(np.frombuffer(b"".join([*pieces, data[done:]]), np.uint8), bounds)
+        return respell(texts, self.decode)
 
     def decode(self, seen: str) -> str:
         """The likeliest reading of a lower-case word, or of single characters between spaces."""
@@ -84,18 +74,6 @@ class Restorer:
             _remember(self._decoded, seen, seen if restored == seen else restored)
         return restored
 
-    def _disguised(self, words: Words) -> list[tuple[int, int]]:
-        """The byte ranges of runs of single characters, and of other words that read otherwise."""
-        ambiguous = np.flatnonzero(pc.match_substring_regex(words.vocabulary, _AMBIGUOUS))
-        changes = np.zeros(len(words.vocabulary), bool)
-        spelled = words.vocabulary.take(ambiguous).to_numpy(zero_copy_only=False)
-        changes[ambiguous] = [self.decode(word) != word for word in spelled]
-        firsts, lasts = _spaced_runs(words)
-        alone = changes[words.codes]
-        alone[ranges(firsts, lasts - firsts + 1)] = False
-        firsts, lasts = (np.append(each, np.flatnonzero(alone)) for each in (firsts, lasts))
-        return sorted(zip(words.starts[firsts].tolist(), words.ends[lasts].tolist(), strict=True))
-
     def _viterbi(self, seen: str) -> str:
         """A state is the model's context. It keeps its cheapest path, as a chain of readings."""
         paths, steps = {WORD_START: (0.0, None)}, self._steps
@@ -115,17 +93,88 @@ class Restorer:
         return "".join(reversed(chosen[1:]))
 
     def _step(self, context: str, reading: str) -> tuple[str, float]:
-        """The context after a reading, and its cost. To the model, all signs end a word."""
-        state, cost = context, 0.0
-        for character in reading:
-            if character.isalnum() or not character.isascii():
-                state, cost = state[1:] + character, cost + self._model.cost(state, character)
-            elif state != WORD_START:
-                state, cost = WORD_START, cost + self._model.cost(state, BOUNDARY)
+        """The context after a reading, and its cost."""
+        state, grams = _walk(context, reading)
+        cost = sum(self._model.cost(gram[:-1], gram[-1]) for gram in grams)
         _remember(self._steps, context + reading, (state, cost))
         return state, cost
 
 
+def respell(texts: pa.Array, decode: Callable[[str], str]) -> pa.Array:
+    """The texts in lower case, with each of their `ambiguous_spans` as `decode` reads it."""
+    texts = pc.utf8_lower(texts)
+    words = split_words(texts, NOT_WHITESPACE)
+    data, pieces, done, ends, growth = text_bytes(texts)[0].tobytes(), [], 0, [], []
+    for start, end in _disguised(words, decode):
+        restored = decode(data[start:end].decode()).encode()
+        pieces += [data[done:start], restored]
+        done = end
+        ends.append(end)
+        growth.append(len(restored) - (end - start))
+    bounds = words.bounds + offsets_of(growth)[np.searchsorted(ends, words.bounds, "right")]
+    return as_texts(np.frombuffer(b"".join([*pieces, data[done:]]), np.uint8), bounds)
+
+
+def ambiguous_spans(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The words and runs of single characters that need decoding, each with its text's number."""
+    texts = pc.utf8_lower(texts)
+    words = split_words(texts, NOT_WHITESPACE)
+    holders, size = owners(words.offsets), max(len(words.vocabulary), 1)
+    places = np.flatnonzero(_is_ambiguous(words.vocabulary)[words.codes])
+    numbers, codes = np.divmod(distinct(holders[places] * size + words.codes[places]), size)
+    firsts, lasts = _spaced_runs(words)
+    starts, lengths = words.starts[firsts], words.ends[lasts] - words.starts[firsts]
+    runs = as_texts(text_bytes(texts)[0][ranges(starts, lengths)], offsets_of(lengths))
+    spans = pa.concat_arrays([words.vocabulary.take(codes), runs])
+    return np.append(numbers, holders[firsts]), spans
+
+
+def lattice_grams(spans: Iterable[str]) -> set[str]:
+    """The grams on any path through the lattices of the spans."""
+    grams, states = set(), {}
+    for seen in spans:
+        contexts = {WORD_START}
+        for readings in _lattice(seen):
+            steps = [(context, reading) for context in contexts for reading, _ in readings]
+            for step in steps:
+                if step not in states:
+                    states[step], passed = _walk(*step)
+                    grams.update(passed)
+            contexts = {states[step] for step in steps}
+    return grams
+
+
+def _is_ambiguous(vocabulary: pa.Array) -> np.ndarray:
+    """Whether each word may be a disguise."""
+    return pc.match_substring_regex(vocabulary, _AMBIGUOUS).to_numpy(zero_copy_only=False)
+
+
+def _disguised(words: Words, decode: Callable[[str], str]) -> list[tuple[int, int]]:
+    """The byte ranges of runs of single characters, and of other words that read otherwise."""
+    ambiguous = np.flatnonzero(_is_ambiguous(words.vocabulary))
+    changes = np.zeros(len(words.vocabulary), bool)
+    spelled = words.vocabulary.take(ambiguous).to_numpy(zero_copy_only=False)
+    changes[ambiguous] = [decode(word) != word for word in spelled]
+    firsts, lasts = _spaced_runs(words)
+    alone = changes[words.codes]
+    alone[ranges(firsts, lasts - firsts + 1)] = False
+    firsts, lasts = (np.append(each, np.flatnonzero(alone)) for each in (firsts, lasts))
+    return sorted(zip(words.starts[firsts].tolist(), words.ends[lasts].tolist(), strict=True))
+
+
+def _walk(context: str, reading: str) -> tuple[str, list[str]]:
+    """The context after a reading, and the grams on the way. To the model, all signs end a word."""
+    grams = []
+    for character in reading:
+        if character.isalnum() or not character.isascii():
+            grams.append(context + character)
+            context = context[1:] + character
+        elif context != WORD_START:
+            grams.append(context + BOUNDARY)
+            context = WORD_START
+    return context, grams
+
+
 def _lattice(seen: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, and for the end, the readings with their costs in the channel.
 

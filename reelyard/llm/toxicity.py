@@ -5,7 +5,7 @@ lexicon of words and word beginnings (written `stem*`), each with the chance tha
 text toxic. A text's score is the chance that at least one of its terms does.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.llm.arrays import as_lists, distinct, expand, offsets_of, owners
-from reelyard.llm.char_model import fit_char_model
+from reelyard.llm.char_model import CharTable, fit_char_model
 from reelyard.llm.deobfuscation import Restorer
 from reelyard.llm.labels import training_sample
 from reelyard.llm.memory import release_driver_memory
+from reelyard.llm.table_decoding import map_decoded
 from reelyard.llm.tasks import WHOLE_ROW, map_batches, packed_rows, share, texts_of, unpacked_rows
 from reelyard.llm.words import ALPHANUMERIC, split_words
 from reelyard.operators.lineage import Saved, checkpoint, save
@@ -38,20 +39,21 @@ MIN_EVIDENCE = 8.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A restorer, the lexicon's `terms` with their `chances`, and the chance without any term."""
+    """A restorer, the lexicon's `terms` with their `chances`, and the chance without any term.
 
-    restorer: Restorer
+    If the character model is too large for memory, its table stands in for the restorer.
+    """
+
+    restorer: Restorer | CharTable
     terms: pa.Array
     chances: np.ndarray
     base_chance: float
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
         """The score of each text, and the terms that it holds once it is restored."""
-        found = _terms_in(self.restorer.restore(texts), self.terms)[1]
-        numbers, offsets = found.values.to_numpy(), found.offsets.to_numpy()
-        harmless = np.bincount(owners(offsets), np.log1p(-self.chances[numbers]), len(texts))
-        scores = 1 - (1 - self.base_chance) * np.exp(harmless)
-        return scores, as_lists(self.terms.take(numbers), offsets)
+        if isinstance(self.restorer, CharTable):
+            raise TypeError("The character model lies in a table: use score_toxicity")
+        return _score(self.restorer.restore(texts), self.terms, self.chances, self.base_chance)
 
 
 def fit_toxicity(
@@ -61,8 +63,9 @@ def fit_toxicity(
 
     Of the texts that have a `toxic` in `labels`, at most `max_examples` are used, none held out.
     """
-    restorer = Restorer(fit_char_model(docs))
-    sample = training_sample(docs, labels, "toxic", max_examples)
+    characters = fit_char_model(docs)
+    restorer = characters if isinstance(characters, CharTable) else Restorer(characters)
+    sample = checkpoint(training_sample(docs, labels, "toxic", max_examples))
     examples = save(restore_texts(sample, restorer, ["label"]), toxic="count_if(label)")
     lexicon = _learn_lexicon(examples)
     release_driver_memory()
@@ -70,12 +73,10 @@ def fit_toxicity(
 
 
 def restore_texts(
-    docs: DataFrame, restorer: Restorer, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame, restorer: Restorer | CharTable, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """One row per row of `docs`: its `keep` columns and its restored, lower-case `text`."""
-    shared = share(docs.sparkSession, restorer)
-    texts, columns = texts_of(docs, keep), "text string"
-    return map_batches(texts, lambda rows: [shared.value.restore(rows["text"])], columns, keep)
+    return _map_restored(docs, restorer, lambda texts: [texts], "text string", keep)
 
 
 def score_toxicity(
@@ -86,10 +87,11 @@ def score_toxicity(
     Only the text counts, and all of it. One without terms, also a null or empty one, scores the
     share of toxic texts among the labelled ones without terms, which is 0 if there are no labels.
     """
-    shared = share(docs.sparkSession, model)
+    shared = share(docs.sparkSession, (model.terms, model.chances, model.base_chance))
     columns = "score double, terms array<string>"
-    texts = texts_of(docs, keep)
-    return map_batches(texts, lambda rows: shared.value.score(rows["text"]), columns, keep)
+    return _map_restored(
+        docs, model.restorer, lambda texts: _score(texts, *shared.value), columns, keep
+    )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -98,6 +100,33 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return unpacked_rows(scored.where(F.col("score") < threshold))
 
 
+def _map_restored(
+    docs: DataFrame,
+    restorer: Restorer | CharTable,
+    compute: Callable[[pa.Array], Sequence],
+    columns: str,
+    keep: Sequence[str],
+) -> DataFrame:
+    """Apply `compute` to batches of restored texts. It returns the values of `columns`."""
+    texts = texts_of(docs, keep)
+    if isinstance(restorer, CharTable):
+        return map_decoded(texts, restorer, compute, columns, keep)
+    shared = share(docs.sparkSession, restorer)
+    return map_batches(
+        texts, lambda rows: compute(shared.value.restore(rows["text"])), columns, keep
+    )
+
+
+def _score(
+    restored: pa.Array, terms: pa.Array, chances: np.ndarray, base_chance: float
+) -> tuple[np.ndarray, pa.ListArray]:
+    found = _terms_in(restored, terms)[1]
+    numbers, offsets = found.values.to_numpy(), found.offsets.to_numpy()
+    harmless = np.bincount(owners(offsets), np.log1p(-chances[numbers]), len(restored))
+    scores = 1 - (1 - base_chance) * np.exp(harmless)
+    return scores, as_lists(terms.take(numbers), offsets)
+
+
 def _terms_in(texts: pa.Array, wanted: pa.Array | None = None) -> tuple[pa.Array, pa.ListArray]:
     """The `wanted` terms, or else all that occur, and the numbers of those that each text holds."""
     words = split_words(texts, ALPHANUMERIC)

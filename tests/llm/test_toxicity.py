@@ -7,7 +7,7 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
-from reelyard.llm import deobfuscation, jobs, toxicity
+from reelyard.llm import char_model, deobfuscation, jobs, toxicity
 from reelyard.llm.char_model import WORD_START, CharModel, fit_char_model
 from reelyard.llm.labels import is_held_out
 from reelyard.llm.tables import read_table
@@ -93,6 +93,34 @@ def test_the_lexicon_does_not_depend_on_the_size_of_a_page(corpus, model, monkey
     assert paged.chances.tolist() == model.chances.tolist()
 
 
+def test_a_rare_word_is_restored_among_very_many_more_frequent_grams(spark):
+    letters = [chr(0x4E00 + n) for n in range(50)]
+    frequent = " ".join(map("".join, product(letters, repeat=3))) + " 1" * 50
+    docs = documents(spark, enumerate([frequent, frequent, "dimwit"]))
+    fitted = toxicity.fit_toxicity(docs, small_frame(spark, [], "doc_id bigint, toxic int"))
+    restored = toxicity.restore_texts(documents(spark, [(1, DISGUISES[0])]), fitted.restorer)
+    assert restored.first().text == "dimwit"
+
+
+@pytest.mark.parametrize("shared_bytes", [0, 1 << 20])
+def test_a_model_in_a_table_gives_the_same_results(spark, corpus, model, monkeypatch, shared_bytes):
+    monkeypatch.setattr(char_model, "GRAMS_IN_MEMORY", 0)
+    monkeypatch.setattr("reelyard.llm.table_decoding.GROUP_BYTES", 64)
+    monkeypatch.setattr("reelyard.llm.table_decoding.SHARED_BYTES", shared_bytes)
+    texts = [*DISGUISES, *ODD_TEXTS, f"{prose(1)} b4k3l0 t*r z.a.1 {DISGUISES[2]}", "*" * 99 + "a"]
+    docs = documents(spark, [*enumerate(texts), (None, DISGUISES[0])] * 2)
+
+    def results(fitted):
+        restored = toxicity.restore_texts(docs, fitted.restorer)
+        return [Counter(rows.collect()) for rows in (restored, toxicity.drop_toxic(docs, fitted))]
+
+    stored = toxicity.fit_toxicity(*corpus)
+    assert stored.terms == model.terms and results(stored) == results(model)
+    whole = CharModel.from_entries(stored.restorer.entries.toArrow())
+    for gram in deobfuscation.lattice_grams(DISGUISES):
+        assert whole.cost(gram[:-1], gram[-1]) == model.restorer._model.cost(gram[:-1], gram[-1])
+
+
 def test_held_out_labels_are_never_learned(corpus):
     docs, labels = corpus
     blind = toxicity.fit_toxicity(docs, labels.where(is_held_out()))
