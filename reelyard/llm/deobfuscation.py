@@ -6,7 +6,7 @@ Viterbi algorithm finds the path on which the costs of channel and language mode
 """
 
 import re
-import string
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
@@ -46,9 +46,8 @@ DOUBLING_COST = 7.0
 STRETCH_COST = 0.5
 
 _LOOKALIKE = f"[{re.escape(''.join(LOOKALIKES))}]"
-_DOUBLES = "|".join(2 * letter for letter in string.ascii_lowercase)
-# A word without any of these has only one reading.
-_AMBIGUOUS = rf"\pL{_LOOKALIKE}|{_LOOKALIKE}\pL|[\pL\pN][._*-]+\pL|{_DOUBLES}"
+# A word without any of these, and without a doubled letter, is no disguise.
+_AMBIGUOUS = rf"\pL{_LOOKALIKE}|{_LOOKALIKE}\pL|[\pL\pN][._*-]+\pL"
 _SHORTEST_SPACED_WORD = 3
 _MEMO_ENTRIES = 300_000
 _LONGEST_MEMO = 64
@@ -145,8 +144,15 @@ def lattice_grams(spans: Iterable[str]) -> set[str]:
 
 
 def _is_ambiguous(vocabulary: pa.Array) -> np.ndarray:
-    """Whether each word may be a disguise."""
-    return pc.match_substring_regex(vocabulary, _AMBIGUOUS).to_numpy(zero_copy_only=False)
+    """Whether each word may be a disguise. Marks count as letters, since many are vowels."""
+    ambiguous = pc.match_substring_regex(vocabulary, _AMBIGUOUS).to_numpy(zero_copy_only=False)
+    points = np.frombuffer(text_bytes(vocabulary)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    holders = owners(offsets_of(pc.utf8_length(vocabulary).to_numpy()))
+    doubled = np.flatnonzero((points[1:] == points[:-1]) & (holders[1:] == holders[:-1]))
+    repeated = distinct(points[doubled])
+    letters = [point for point in repeated if unicodedata.category(chr(point))[0] in "LM"]
+    ambiguous[holders[doubled[np.isin(points[doubled], letters)]]] = True
+    return ambiguous
 
 
 def _disguised(words: Words, decode: Callable[[str], str]) -> list[tuple[int, int]]:

@@ -52,6 +52,13 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model):
     assert restored == expected + [text.lower() for text in plain]
 
 
+def test_stretched_letters_of_any_script_are_undone(spark):
+    # These insults and their disguises are made up for the test.
+    plain, stretched = ["réeuxment", "дурлик", "βλόκος"], ["rééééeuxment", "ДУУУРЛИК", "βλόόόκος"]
+    restorer = deobfuscation.Restorer(fit_char_model(documents(spark, enumerate(plain * 20))))
+    assert restorer.restore(pa.array([*stretched, *plain])).to_pylist() == plain * 2
+
+
 @pytest.mark.parametrize("seen", ["d1mw1t", "b4k3l0", "ra$$e", "t*r", "z.a.1", "1oo"])
 def test_viterbi_finds_the_cheapest_of_all_readings(model, seen):
     def cost(path):
