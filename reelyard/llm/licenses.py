@@ -6,13 +6,14 @@ the whole template would lie, and the template's shingles are then counted exact
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.llm.columns import let
 from reelyard.operators.joins import skew_join
-from reelyard.operators.lineage import save
+from reelyard.operators.lineage import Saved, save
 
 WINDOW = 4
 STRIDE = 2
@@ -25,6 +26,12 @@ WINDOW_SIMILARITY = 0.5
 # Up to this many distinct template shingles are put in the plan, to skip windows without them.
 MAX_INLINE_SHINGLES = 20_000
 
+# An index of up to this size is always broadcast, since the windows are costly to shuffle.
+_SMALL_INDEX_BYTES = 16 << 20
+
+# A template of more shingles is verified only where a text has enough known shingles to hold it.
+_LONG = 64
+
 # The share of its length by which a template may be stretched by words that were put in.
 _SLACK = 0.25
 _WORD = r"[\p{L}\p{N}]+"
@@ -43,7 +50,8 @@ def find_notices(
     `templates` has a `license` and a `text` of three words or more; other rows are ignored. Case,
     punctuation and line breaks do not count. `word` is where the template's first word would be,
     from 0, and `containment` the share of the template's distinct shingles found there. Of matches
-    that overlap, only the best are kept, so a notice is not also taken for its sister licenses.
+    that overlap, the longest wins, measured in shingles found less shingles missing. So a license
+    is taken neither for a part of itself nor for a sister license that has a clause more.
     Rows with one `doc_id` count as one document.
     """
     bands = bands_needed(miss_rate)
@@ -51,30 +59,45 @@ def find_notices(
         templates.select("license", _shingles(_words()).alias("pattern"))
         .where("license IS NOT NULL AND size(pattern) >= 2")
         .distinct()
-        .withColumn("template", F.xxhash64("license", "pattern")),
+        .withColumn("template", F.xxhash64("license", "pattern"))
+        .withColumn("shingles", F.size(F.array_distinct("pattern"))),
         longest="coalesce(max(size(pattern)), 0)",
+        longest_short=f"coalesce(max(IF(size(pattern) <= {_LONG}, size(pattern), 0)), 0)",
+        fewest_long=f"min(IF(size(pattern) > {_LONG}, shingles, NULL))",
     )
     offset = F.explode(_window_starts(F.size("pattern"), stride=1))
-    index = save(
+    sketches = save(
         patterns.rows.withColumn("offset", offset).select(
             "template",
             "offset",
-            F.explode(_bands(F.slice("pattern", F.col("offset") + 1, WINDOW), bands)).alias("band"),
+            (F.size("pattern") > _LONG).alias("is_long"),
+            _bands(F.slice("pattern", F.col("offset") + 1, WINDOW), bands).alias("sketch"),
         )
     )
-    reach = math.ceil((1 + _SLACK) * patterns.metrics["longest"]) + STRIDE
-    windows = _windows(docs, patterns.rows, reach).select(
-        "*", F.explode(_bands(F.col("window"), bands)).alias("band")
+    index = save(sketches.rows.withColumn("band", F.explode("sketch")).drop("sketch"))
+    windows = (
+        _windows(docs, patterns, min_containment)
+        .withColumn("bands", F.explode(F.array(_bands(F.col("window"), bands))))
+        .withColumn("band", F.explode("bands"))
     )
-    retrieved = skew_join(skew_join(windows, index.lookup, "band"), patterns.lookup, "template")
+    similar = skew_join(windows, _lookup(index), "band").where("dense OR NOT is_long")
+    # Two windows meet once for each band that they share, and are verified only at the first.
+    shared = F.array_intersect("bands", "sketch")
+    pairs = skew_join(similar, _lookup(sketches), ["template", "offset", "is_long"])
+    firsts = pairs.where(F.get(shared, 0) == F.col("band"))
+    retrieved = skew_join(firsts, patterns.lookup, "template")
     verified = retrieved.select(
         "doc_id",
         "license",
-        F.expr("greatest(start - offset, 0) AS word"),
+        "template",
+        "shingles",
+        F.expr("start - offset AS word"),
         F.size("pattern").alias("length"),
         _containment().alias("containment"),
+        F.size(shared).alias("votes"),
     ).where(F.col("containment") >= min_containment)
-    return _best_of_overlapping(verified.distinct())
+    places = verified.groupBy(verified.drop("votes").columns)
+    return _best_of_overlapping(places.agg(F.sum("votes").alias("votes")))
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame, min_containment: float = 0.8) -> DataFrame:
@@ -96,6 +119,10 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, min_containment: float
     )
 
 
+def _lookup(index: Saved) -> DataFrame:
+    return F.broadcast(index.rows) if index.bytes <= _SMALL_INDEX_BYTES else index.lookup
+
+
 def _words() -> Column:
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
@@ -131,17 +158,27 @@ def _bands(window: Column, bands: int) -> Column:
     return let(F.transform(window, lambda shingle: F.xxhash64(shingle)), keys)
 
 
-def _windows(docs: DataFrame, patterns: DataFrame, reach: int) -> DataFrame:
-    """Each `window` with its `start`, and its `context` of `reach` shingles to either side."""
+def _windows(docs: DataFrame, patterns: Saved, min_containment: float) -> DataFrame:
+    """Each `window` with its `start`, and the `context` that a template could reach from there.
+
+    A window is `dense` unless too few shingles of templates lie around it for a long one to match.
+    """
+    near, far = (
+        math.ceil((1 + _SLACK) * patterns.metrics[name]) + STRIDE
+        for name in ("longest_short", "longest")
+    )
+    needed = int(min_containment * (patterns.metrics["fewest_long"] or 0))
 
-    def shingles(first: Column, count: int) -> Column:
+    def shingles(first: Column, count: Column | int) -> Column:
         places = F.sequence(first, F.least(first + count, F.size("words") - 1))
         return _shingles(F.transform(places, lambda place: F.col("words")[place]))
 
-    def cut(start: Column) -> Column:
+    def cut(window: Column) -> Column:
+        start, reach = window["start"], F.when(window["dense"], far).otherwise(near)
         first = F.greatest(start - reach, F.lit(0))
         return F.struct(
             start.alias("start"),
+            window["dense"].alias("dense"),
             shingles(start, WINDOW).alias("window"),
             first.alias("context_start"),
             shingles(first, 2 * reach).alias("context"),
@@ -150,15 +187,24 @@ def _windows(docs: DataFrame, patterns: DataFrame, reach: int) -> DataFrame:
     # Exploding the one list keeps the optimizer from cutting the text anew for each use.
     enough = F.filter(F.array(_words()), lambda words: F.size(words) > 2)
     worded = docs.select("doc_id", F.explode(enough).alias("words"))
-    return worded.select("doc_id", F.inline(F.transform(_starts_worth_sketching(patterns), cut)))
+    starts = _starts_worth_sketching(patterns.rows, needed, 2 * far)
+    return worded.select("doc_id", F.inline(F.transform(starts, cut)))
+
+
+def _starts_worth_sketching(patterns: DataFrame, needed: int, span: int) -> Column:
+    """Leave out windows that share no shingle with any template, since they can share no band.
 
+    The others have a `start`, and are `dense` if a `span` around them may share `needed` shingles.
+    """
+
+    def marked(starts: Column, dense: bool) -> Column:
+        flag = F.lit(dense).alias("dense")
+        return F.transform(starts, lambda start: F.struct(start.alias("start"), flag))
 
-def _starts_worth_sketching(patterns: DataFrame) -> Column:
-    """Leave out windows that share no shingle with any template, since they can share no band."""
     distinct = patterns.select(F.explode("pattern")).distinct()
     known = [row[0] for row in distinct.take(MAX_INLINE_SHINGLES + 1)]
     if len(known) > MAX_INLINE_SHINGLES:
-        return _window_starts(F.size("words") - 1, STRIDE)
+        return marked(_window_starts(F.size("words") - 1, STRIDE), True)
     openers = sorted({shingle.split(" ")[0] for shingle in known})
 
     def is_known(place: Column) -> Column:
@@ -169,8 +215,22 @@ def _starts_worth_sketching(patterns: DataFrame) -> Column:
         starts = (place - place % STRIDE - back for back in range(0, WINDOW, STRIDE))
         return F.array(*(F.greatest(start, F.lit(0)) for start in starts))
 
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 2), is_known)
-    return F.array_distinct(F.flatten(F.transform(places, covering)))
+    def starts(places: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(places, covering)))
+
+    def classified(places: Column) -> Column:
+        def is_dense(place: Column, i: Column) -> Column:
+            # Half of the needed shingles must lie to one side.
+            before, after = F.get(places, i - needed // 2), F.get(places, i + needed // 2)
+            return F.least(place - before, after - place) <= span
+
+        def both(dense: Column) -> Column:
+            sparse = F.array_except(starts(places), dense)
+            return F.concat(marked(dense, True), marked(sparse, False))
+
+        return let(starts(F.filter(places, is_dense)), both)
+
+    return let(F.filter(F.sequence(F.lit(0), F.size("words") - 2), is_known), classified)
 
 
 def _containment() -> Column:
@@ -179,20 +239,46 @@ def _containment() -> Column:
     expected = F.col("start") - F.col("offset") - F.col("context_start")
     first = F.greatest(expected - slack, F.lit(0))
     place = F.slice("context", first + 1, F.size("pattern") + 2 * slack)
-    return F.size(F.array_intersect("pattern", place)) / F.size(F.array_distinct("pattern"))
+    return F.size(F.array_intersect("pattern", place)) / F.col("shingles")
 
 
 def _best_of_overlapping(matches: DataFrame) -> DataFrame:
-    """A match begins a new notice unless its middle lies within an earlier match."""
-    in_order = Window.partitionBy("doc_id").orderBy("word", "length", "license", "containment")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    covered = F.max(F.expr("word + length")).over(before)
+    """Put each template where most bands vote for it, and keep the longest of those that overlap.
+
+    Licenses that match equally well are all kept.
+    """
+
+    def same_place(better: Column, match: Column) -> Column:
+        near = F.abs(better["word"] - match["word"]) <= match["length"]
+        return near & (better["template"] == match["template"])
+
+    def hides(better: Column, match: Column) -> Column:
+        shared = F.least(better["end"], match["end"]) - F.greatest(better["word"], match["word"])
+        tie = (better["merit"] == match["merit"]) & (better["license"] != match["license"])
+        return (2 * shared > F.least(better["length"], match["length"])) & ~tie
+
+    in_order = Window.partitionBy("doc_id").orderBy("word", "template", "containment")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    merit = F.expr("struct(round(shingles * (2 * containment - 1)) AS net, containment)")
+    match = F.struct("license", "template", "word", "end", "length", "votes", "merit")
+    placed = _unbeaten(F.col("matches"), "votes", same_place)
     return (
-        matches.withColumn("opens", F.expr("word + length / 2") > covered)
-        .withColumn("notice", F.count_if("opens").over(in_order))
-        .withColumn("best", F.max("containment").over(Window.partitionBy("doc_id", "notice")))
-        .where("containment = best")
-        .groupBy("doc_id", "notice", "license", "containment")
-        .agg(F.median("word").cast("int").alias("word"))
-        .select("doc_id", "license", "word", "containment")
+        matches.withColumns({"end": F.expr("word + length"), "merit": merit})
+        .withColumn("opens", F.col("word") > covered)
+        .withColumn("passage", F.count_if("opens").over(in_order))
+        .groupBy("doc_id", "passage")
+        .agg(F.collect_list(match).alias("matches"))
+        .select("doc_id", F.inline(_unbeaten(placed, "merit", hides)))
+        .selectExpr("doc_id", "license", "greatest(word, 0) AS word", "merit.containment")
     )
+
+
+def _unbeaten(matches: Column, rank: str, beats: Callable[[Column, Column], Column]) -> Column:
+    """From the highest `rank` down, keep the matches that no match kept earlier beats."""
+
+    def add(kept: Column, each: Column) -> Column:
+        beaten = F.exists(kept, lambda better: beats(better, each["match"]))
+        return F.when(beaten, kept).otherwise(F.concat(kept, F.array(each["match"])))
+
+    ranked = F.transform(matches, lambda each: F.struct(each[rank], each.alias("match")))
+    return F.aggregate(F.sort_array(ranked, asc=False), F.slice(matches, 1, 0), add)

@@ -46,6 +46,24 @@ def test_edited_scattered_and_several_notices(spark, templates):
     assert long == (["MIT"], 1) and [scattered, *odd] == [([], None)] * 7
 
 
+def test_whole_licenses_are_told_from_their_parts_and_their_neighbours(spark, templates):
+    names = "BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC"
+    two, three, mit, isc = (max((t for n, t in TEMPLATES if n == name), key=len) for name in names)
+    # The holder and the edits are made up for the test.
+    named = three.replace("the copyright holder", "Example Widgets")
+    cases = {
+        two: ["BSD-2-Clause"],
+        three: ["BSD-3-Clause"],
+        named: ["BSD-3-Clause"],
+        three.partition("met:")[2]: ["BSD-3-Clause"],
+        mit.partition("conditions:")[2]: ["MIT"],
+        f"All rights reserved. {two}": ["BSD-2-Clause", "LicenseRef-All-Rights-Reserved"],
+        f"{named} Released under the MIT License.": ["BSD-3-Clause", "MIT"],
+        f"{mit} {isc} {two} {three}": sorted(names),
+    }
+    assert [found for found, _ in _scan(spark, cases, templates)] == list(cases.values())
+
+
 def test_repeated_rows_and_rows_without_an_id(spark, templates):
     docs = documents(spark, [(None, "Released under the MIT License")] * 2)
     found = licenses.scan_licenses(docs, templates).collect()
