@@ -5,7 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.llm import byte_bpe, quality, sharding, toxicity, vector_search
+from reelyard.llm import (
+    byte_bpe,
+    clustering,
+    lloyd,
+    packing,
+    quality,
+    sharding,
+    toxicity,
+    vector_codes,
+    vector_search,
+)
 from reelyard.llm.decontamination import WINDOW, scan_for_benchmark
 from reelyard.llm.labels import with_predictions
 from reelyard.llm.license_templates import TEMPLATE_COLUMNS, TEMPLATES
@@ -15,6 +25,7 @@ from reelyard.llm.tables import read_table, vocabulary_file
 from reelyard.llm.token_files import read_token_files, write_token_files
 from reelyard.llm.url_rules import RULE_COLUMNS, judge_urls
 from reelyard.operators.frames import small_frame
+from reelyard.operators.lineage import scratch_table
 from reelyard.sources import files
 from reelyard.sources.scratch import scratch_folder
 
@@ -126,3 +137,60 @@ def nearest_vectors(spark: SparkSession, source: str, k: int = 10, every: int =
     """Find the exact `k` highest inner products for the vectors whose id `every` divides."""
     vectors = vector_search.quantise(read_table(spark, source, "embeddings"))
     return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % every == 0), k)
+
+
+def packed_sequences(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    capacity: int = packing.CAPACITY,
+    tokenizer_file: str | None = None,
+) -> DataFrame:
+    """Pack all documents into few training sequences, and list the place of every piece.
+
+    With a `target`, the sequences are written to that new folder and the list is read from there.
+    """
+    tokenizer_file = tokenizer_file or vocabulary_file("byte_bpe_50k.json")
+    pieces = packing.cut_documents(read_table(spark, source, "documents"), tokenizer_file, capacity)
+    listed = ["doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")]
+    if not target:
+        return packing.place_pieces(pieces.select(*listed), capacity)
+    packing.pack_sequences(pieces, capacity).write.parquet(target)
+    stored = packing.unpack_sequences(spark.read.parquet(target))
+    return stored.select(*listed, "sequence_id", "offset")
+
+
+def compressed_vectors(
+    spark: SparkSession,
+    source: str,
+    parts: int = vector_codes.PARTS,
+    iterations: int = vector_codes.ITERATIONS,
+) -> DataFrame:
+    """Compress every embedding to one byte per part, and give the error by vector and by label."""
+    embeddings = read_table(spark, source, "embeddings")
+    codebooks = vector_codes.fit_codebooks(embeddings, parts, iterations=iterations)
+    codes = vector_codes.encode(embeddings, codebooks, keep=["vec_id", "label"])
+    return vector_codes.with_label_errors(codes).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(lloyd.digest(codebooks.values)).alias("codebooks_sha256"),
+    )
+
+
+def vector_clusters(
+    spark: SparkSession,
+    source: str,
+    clusters: int = clustering.CLUSTERS,
+    dimensions: int = clustering.DIMENSIONS,
+    iterations: int = clustering.ITERATIONS,
+) -> DataFrame:
+    """Cluster the embeddings around centroids, and give each one's distance and the inertia."""
+    embeddings = read_table(spark, source, "embeddings")
+    centroids = clustering.fit_centroids(embeddings, clusters, dimensions, iterations)
+    assigned = scratch_table(clustering.assign_clusters(embeddings, centroids))
+    summary = F.broadcast(clustering.summarise_clusters(assigned, centroids))
+    return assigned.join(summary, "cluster").select(
+        *assigned.columns, "cluster_inertia", "inertia", "centroid_sha256"
+    )

@@ -77,3 +77,65 @@ SELECT query_id,
        vec_id, score
 FROM scores QUALIFY rank <= 10
 """
+
+
+def _lloyd(iterations: int) -> str:
+    """From `points` and `centres_0` to the `final` centres and the points `assigned` to them."""
+    steps = []
+    for n in range(iterations + 1):
+        steps.append(f"""
+assigned_{n} AS MATERIALIZED (
+    SELECT vec_id, part, v, centre,
+           (list_dot_product(v, v) - 2 * list_dot_product(v, c) + list_dot_product(c, c))::BIGINT
+               AS distance
+    FROM points JOIN centres_{n} USING (part)
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, centre) = 1
+), centres_{n + 1} AS MATERIALIZED (
+    SELECT part, centre, coalesce(means, c) AS c
+    FROM centres_{n} LEFT JOIN (
+        SELECT part, centre, list(mean ORDER BY i) AS means
+        FROM (SELECT part, centre, i, floor(sum(x) / count(*)) AS mean
+              FROM (SELECT part, centre, unnest(v) AS x, generate_subscripts(v, 1) AS i
+                    FROM assigned_{n})
+              GROUP BY ALL)
+        GROUP BY ALL) USING (part, centre))""")
+    last = f"assigned AS (FROM assigned_{iterations}), final AS (FROM centres_{iterations})"
+    return ", ".join([*steps, last])
+
+
+_FINITE = "len(embedding) = len([x FOR x IN embedding IF isfinite(x)])"
+_COMPONENTS = "array_to_string(c::BIGINT[], ',')"
+
+COMPRESSED_VECTORS_SQL = f"""
+WITH kept AS (
+    SELECT vec_id, label, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS whole
+    FROM embeddings WHERE {_FINITE}
+), points AS (
+    SELECT vec_id, part, whole[part * len(whole) // 4 + 1 : (part + 1) * len(whole) // 4] AS v
+    FROM kept, range(4) AS parts(part)
+), centres_0 AS (
+    SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS centre, v AS c
+    FROM points QUALIFY centre < 256
+), {_lloyd(4)}
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg({_COMPONENTS}, ',' ORDER BY part, centre)) FROM final)
+           AS codebooks_sha256
+FROM (SELECT vec_id, string_agg(printf('%02x', centre), '' ORDER BY part) AS code,
+             sum(distance)::BIGINT AS error
+      FROM assigned GROUP BY vec_id)
+JOIN kept USING (vec_id)
+"""
+
+VECTOR_CLUSTERS_SQL = f"""
+WITH points AS (
+    SELECT vec_id, 0 AS part, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v
+    FROM embeddings WHERE len(embedding) = 64 AND {_FINITE}
+), centres_0 AS (
+    SELECT part, row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1 AS centre, v AS c
+    FROM points QUALIFY centre < 40
+), {_lloyd(5)}
+SELECT vec_id, centre::INT AS cluster, distance,
+       (sum(distance) OVER (PARTITION BY centre))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, sha256({_COMPONENTS}) AS centroid_sha256
+FROM assigned JOIN final USING (part, centre)
+"""
