@@ -7,7 +7,7 @@ import numpy as np
 LEAF_SIZE = 256
 
 # A score and an id that every real hit beats.
-NO_BAR = (np.iinfo(np.int64).min + 1, np.iinfo(np.int64).max)
+NO_BAR = (-np.inf, 0)
 
 
 class InnerProduct:

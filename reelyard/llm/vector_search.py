@@ -14,27 +14,30 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelyard.llm.integer_vectors import distance_bound, holding, is_finite, padded_matrix
 from reelyard.llm.kd_tree import METRICS, NO_BAR, KDTree
 from reelyard.operators.lineage import checkpoint
 
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 8_192
 
-# Below this squared length, every score and bound of fewer than a million dimensions fits 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**52
-_HITS = "query_id long, vec_id long, score long"
+# A score beyond 64 bits travels as the nearest one within them, with an `excess` of -1 or 1.
+_HITS = "query_id long, vec_id long, score long, excess long"
+_LONG = np.iinfo(np.int64)
+
+# From this size on, every double is a whole number.
+_WHOLE = 2.0**52
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """Each `vec_id` with its `embedding` as the integer `vector` of floor(scale * x).
+    """Each `vec_id` with its `embedding` as the `vector` of the whole numbers floor(scale * x).
 
-    A row is left out if its id or vector is null, if a component is null or not finite, or if
-    the vector is so long (2^26 after scaling) that 64-bit arithmetic on it could overflow.
+    They are doubles, which hold them exactly at any size. A row is left out if its id or vector is
+    null, or if a component is null or not finite.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH)
-    vector = F.transform(scaled, lambda x: F.floor(x))
+    vector = F.transform(scaled, lambda x: F.when(F.abs(x) < _WHOLE, F.floor(x)).otherwise(x))
+    usable = F.col("vec_id").isNotNull() & is_finite("embedding")
     return embeddings.where(usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
@@ -52,7 +55,8 @@ def top_k(
     Both inputs are as `quantise` gives them, and repeated rows count once. Queries that differ
     must differ in id. `metric` is `inner_product`, or `euclidean` for the negated squared distance.
     Ties go to the lower id. Shorter vectors count as padded with zeros. With `skip_own`, a query
-    does not find the vector that has its id.
+    does not find the vector that has its id. Without vectors or queries there are no rows. Scores
+    are exact for vectors of any length, and the job fails if one to be returned exceeds 64 bits.
     """
     vectors, queries = (each.select("vec_id", "vector") for each in (vectors, queries))
     shards = max(1, math.ceil(vectors.count() / shard_rows))
@@ -68,18 +72,20 @@ def top_k(
         together = copies.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
         return together.applyInArrow(lambda shard, block: search(shard, block), _HITS)
 
-    no_bar = {"bar_score": F.lit(NO_BAR[0]), "bar_id": F.lit(NO_BAR[1])}
+    no_bar = dict.fromkeys(("bar_score", "bar_id"), F.lit(None).cast("long"))
     at_home = queries.withColumns({"shard": _dealt("shard", shards), **no_bar})
     first = checkpoint(_ranked(hits(at_home, n_queries / shards), k))
-    bars = first.where(F.col("rank") == k).selectExpr(
+    bars = first.where(f"rank = {k} AND excess = 0").selectExpr(
         "query_id AS vec_id", "score AS bar_score", "vec_id AS bar_id"
     )
     elsewhere = (
         queries.join(bars, "vec_id", "left")
-        .withColumns({name: F.coalesce(name, value) for name, value in no_bar.items()})
         .withColumn("shard", F.explode(F.array_remove(_numbers(shards), _dealt("shard", shards))))
     )
-    return _ranked(first.drop("rank").unionByName(hits(elsewhere, n_queries)), k)
+    too_large = "raise_error('A score of query ' || query_id || ' does not fit 64 bits')"
+    return _ranked(first.drop("rank").unionByName(hits(elsewhere, n_queries)), k).selectExpr(
+        "query_id", "rank", "vec_id", f"IF(excess = 0, score, {too_large}) AS score"
+    )
 
 
 def _dealt(purpose: str, parts: int) -> Column:
@@ -91,26 +97,29 @@ def _numbers(parts: int) -> Column:
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("excess"), F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _search_shard(k: int, metric, skip_own: bool, shard: pa.Table, block: pa.Table) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+    found = [np.empty((4, 0), np.int64)]
     if len(shard) and len(block):
-        points = _matrix(pa.chunked_array(shard["vector"].chunks + block["vector"].chunks))
-        tree = KDTree(shard["vec_id"].to_numpy(), points[: len(shard)])
+        points, queries = _matrices(shard["vector"], block["vector"])
+        tree = KDTree(shard["vec_id"].to_numpy(), points)
         details = (block[name].to_pylist() for name in ("vec_id", "bar_score", "bar_id"))
-        for query, query_id, *bar in zip(points[len(shard) :], *details, strict=True):
-            ids, scores = tree.search(query, k, metric, query_id if skip_own else None, bar)
-            found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The vectors as rows of one width."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), max(lengths.max(), 1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+        for query, query_id, *bar in zip(queries, *details, strict=True):
+            own = query_id if skip_own else None
+            ids, scores = tree.search(query, k, metric, own, NO_BAR if None in bar else bar)
+            within = np.clip(scores, _LONG.min, _LONG.max)
+            columns = [np.full(len(ids), query_id), ids, within, np.sign(scores - within)]
+            found.append(np.stack(columns).astype(np.int64))
+    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score", "excess"])
+
+
+def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
+    """Vectors as rows of one width, in an integer type that holds all scores between them."""
+    width = max(1, *(pc.max(pc.list_value_length(each)).as_py() for each in columns))
+    matrices = [padded_matrix(each, width) for each in columns]
+    bound = distance_bound(*matrices)
+    return [holding(each, bound) for each in matrices]

@@ -9,6 +9,7 @@ from reelyard.llm.kd_tree import METRICS, KDTree
 from reelyard.llm.vector_search import quantise, top_k
 from reelyard.operators.frames import small_frame
 from tests.llm.corpus import with_clashes
+from tests.llm.plain_lloyd import integers
 from tests.support import bag
 
 
@@ -46,8 +47,29 @@ def test_a_search_is_exact_and_opens_few_leaves(metric):
 def test_odd_vectors_take_no_part_and_short_ones_are_padded(spark):
     usable = [(0, [1.0, -0.0001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 9.0])]
     odd = [(4, None), (5, [None, 1.0]), (6, [math.nan]), (7, [math.inf])]
-    odd += [(8, [1e30]), (None, [1.0])]
+    odd += [(None, [1.0])]
     embeddings = small_frame(spark, usable + odd, "vec_id bigint, embedding array<float>")
     vectors = quantise(with_clashes(embeddings))
     found = top_k(vectors, vectors.where("vec_id % 4 = 0"))
     assert bag(found) == bag([(0, 1, 1, 1024 * 512), (0, 2, 2, 0), (0, 3, 3, -1024)])
+
+
+def _quantised(spark, vectors):
+    return quantise(small_frame(spark, enumerate(vectors), "vec_id bigint, embedding array<float>"))
+
+
+def test_very_long_vectors_are_queries_and_candidates(spark):
+    vectors = [[1.0, 0.0], [66_000.0, 0.0], [70_000.0, 0.5], [0.5, 0.0], [1.0, 3e38], [-1e30, 0.0]]
+    vectors += np.random.default_rng(3).uniform(-9e4, 9e4, (600, 2)).tolist()
+    points = np.array([integers(vector, 1024) for vector in vectors], object)
+    quantised = _quantised(spark, vectors)
+    found = top_k(quantised, quantised.where("vec_id < 2"), 500, shard_rows=400)
+    expected = (row for query in (0, 1) for row in _brute_force(points, query, 500, "inner_product"))
+    assert bag(found) == bag(expected)
+
+
+@pytest.mark.parametrize("other", [1e30, -1e30])
+def test_a_returned_score_beyond_64_bits_fails_the_job(spark, other):
+    vectors = _quantised(spark, [[1.0], [other]])
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        top_k(vectors, vectors).collect()
