@@ -7,6 +7,7 @@ from reelyard.functions.evaluation import first_failed
 from reelyard.functions.numbers import parse_int
 from reelyard.operators.joins import mark_matches, skew_join
 from reelyard.operators.lineage import Saved, checkpoint, save
+from reelyard.operators.matching import join_matching, keep_matching
 from reelyard.operators.numbering import number_rows
 from reelyard.schema import FIRST_BIRTH_YEAR, LAST_BIRTH_YEAR, MOVIE_CAST, PEOPLE
 from reelyard.sources.feeds import CREDITS, NAMES, Feeds
@@ -36,14 +37,13 @@ def _credit_lines(feeds: Feeds) -> DataFrame:
 def distinct_credits(feeds: Feeds, titles: Saved) -> DataFrame:
     """Each `movie_id`, `nconst` and `cast_role` once, for the given titles only."""
     credits = _credit_lines(feeds).where("well_formed AND cast_role IS NOT NULL")
-    of_titles = skew_join(credits, titles.only("imdb_id", "movie_id").lookup, "imdb_id")
+    of_titles = join_matching(credits, titles.only("imdb_id", "movie_id"), "imdb_id")
     return of_titles.select("movie_id", "nconst", "cast_role").distinct()
 
 
 def credited_people(feeds: Feeds, credits: DataFrame) -> DataFrame:
     """The `people` table, in feed order. An impossible birth year is dropped, not the person."""
-    needed = save(credits.select("nconst").distinct())
-    named = skew_join(feeds.rows(NAMES), needed.lookup, "nconst", "left_semi")
+    named = keep_matching(feeds.rows(NAMES), save(credits.select("nconst").distinct()))
     latest = (
         named.groupBy("nconst")
         .agg(F.expr("max_by(struct(line_id, primary_name, birth_year), line_id) AS last"))

@@ -12,6 +12,7 @@ from reelyard.operators.frames import union_all
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import Saved, save
 from reelyard.operators.numbering import number_rows
+from reelyard.operators.selection import number_highest
 from reelyard.schema import MOVIES, YEAR_BEFORE_CINEMA
 from reelyard.sources.feeds import TITLES, UNKNOWN, VOTES, Feeds
 
@@ -60,18 +61,17 @@ def eligible_titles(feeds: Feeds) -> DataFrame:
     )
 
 
-def ranked_titles(feeds: Feeds, min_votes: int) -> Saved:
-    """The eligible, popular titles. `movie_id` is their rank by votes, ties in feed order."""
-    qualified = eligible_titles(feeds).join(popular_titles(feeds, min_votes), "imdb_id")
-    return number_rows(qualified, [F.desc("votes"), "line_id"], "movie_id")
+def _qualified_titles(feeds: Feeds, min_votes: int) -> DataFrame:
+    return eligible_titles(feeds).join(popular_titles(feeds, min_votes), "imdb_id")
+
+
+def _most_voted(qualified: DataFrame, max_movies: int) -> Saved:
+    return number_highest(qualified, "votes", ["line_id"], max_movies, "movie_id")
 
 
 def kept_titles(feeds: Feeds, min_votes: int, max_movies: int) -> Saved:
-    """The `max_movies` most-voted of the ranked titles."""
-    ranked = ranked_titles(feeds, min_votes)
-    if ranked.count <= max_movies:
-        return ranked
-    return save(ranked.rows.where(f"movie_id <= {max_movies}"))
+    """The `max_movies` most-voted eligible titles. `movie_id` is their rank, ties in feed order."""
+    return _most_voted(_qualified_titles(feeds, min_votes), max_movies)
 
 
 def genre_tables(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -93,13 +93,16 @@ def drop_reasons(feeds: Feeds, min_votes: int, max_movies: int) -> DataFrame:
         "few_votes": "votes IS NOT NULL",
         "bad_year": _HAS_YEAR,
         "bad_runtime": _HAS_RUNTIME,
-        "superseded": "movie_id IS NOT NULL",
-        "over_limit": f"movie_id <= {max_movies}",
+        "superseded": "is_qualified",
+        "over_limit": "movie_id IS NOT NULL",
     }
-    ranks = ranked_titles(feeds, min_votes).only("line_id", "movie_id").lookup
+    qualified = _qualified_titles(feeds, min_votes)
+    qualified = save(qualified.selectExpr("line_id", "votes", "true AS is_qualified"))
+    kept = _most_voted(qualified.rows, max_movies)
     return (
         skew_join(_title_lines(feeds), popular_titles(feeds, min_votes), "imdb_id", "left")
-        .join(ranks, "line_id", "left")
+        .join(qualified.only("line_id", "is_qualified").lookup, "line_id", "left")
+        .join(kept.only("line_id", "movie_id").lookup, "line_id", "left")
         .select("line_id", first_failed(tests, otherwise="kept").alias("outcome"))
     )
 

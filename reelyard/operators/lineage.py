@@ -1,13 +1,14 @@
 """Compute a result once and keep it on shared storage, where the loss of an executor spares it."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
+from reelyard.operators.bloom import BloomFilter
 from reelyard.session import broadcast_limit
 from reelyard.sources import files
 from reelyard.sources.scratch import scratch_folder, shared_folder
@@ -33,6 +34,10 @@ class Saved:
         contents = {name: size for name, size in self.contents.items() if name in columns}
         return Saved(self.rows.select(*columns), self.count, contents, self.metrics)
 
+    def where(self, condition: str) -> "Saved":
+        """Some of the rows. What was measured of all is an upper bound for them."""
+        return replace(self, rows=self.rows.where(condition))
+
     @property
     def bytes(self) -> int:
         """The size of the rows in memory."""
@@ -52,9 +57,15 @@ class Saved:
         return F.broadcast(self.rows) if self.is_small else self.rows
 
     def narrow_down(self, stored: DataFrame, *key: str) -> DataFrame:
-        """Before a join, drop the `stored` rows that share no key with these, if that is cheap."""
+        """Before a join, drop `stored` rows that share no key with these, without a shuffle.
+
+        All of them go if the keys are small, nearly all if a Bloom filter of them is, and else none.
+        """
         keys = self.only(*key)
-        return stored.join(keys.lookup, list(key), "left_semi") if keys.is_small else stored
+        if keys.is_small:
+            return stored.join(keys.lookup, list(key), "left_semi")
+        bloom = BloomFilter.between(stored, keys.rows, keys.count)
+        return bloom.passing(stored) if bloom else stored
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import Saved, save
+from reelyard.operators.windows import STRETCH_ROWS
 
 # `monotonically_increasing_id` keeps the partition above this many bits and the row below them.
 _ROW_BITS = 33
@@ -17,16 +18,24 @@ _ROW_IN_PARTITION = f"(_position & {2**_ROW_BITS - 1})"
 
 
 def number_rows(
-    rows: DataFrame, order_by: Sequence[str | Column], name: str, start: int = 1
+    rows: DataFrame,
+    order_by: Sequence[str | Column],
+    name: str,
+    start: int = 1,
+    count: int | None = None,
 ) -> Saved:
     """Add the column `name`, which counts up from `start` in the given order without gaps.
 
     The rows are sorted into ranges and saved. Each range then continues from the sizes of the
     ranges before it, so only one number per partition is collected. The order must tell apart any
     rows that differ. The result stays sorted, within and across its partitions.
+
+    Saved rows whose `count` is given, and is no burden for one task, are sorted without a shuffle.
     """
+    are_few = count is not None and count <= STRETCH_ROWS
+    ordered = rows.coalesce(1).sortWithinPartitions(*order_by) if are_few else rows.orderBy(*order_by)
     ranged = save(
-        rows.orderBy(*order_by).withColumn("_position", F.monotonically_increasing_id()),
+        ordered.withColumn("_position", F.monotonically_increasing_id()),
         last_partition=f"coalesce(max({_PARTITION}), 0)",
     )
     last = ranged.metrics["last_partition"]

@@ -128,6 +128,27 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_metrics(result: DataFrame, step: str, metric: str) -> list[int]:
+    """What the steps of some kind, such as `Scan parquet`, measured when a new result was run."""
+    result.collect()
+    found, pending = [], [result._jdf.queryExecution().executedPlan()]
+    for plan in pending:
+        name = plan.nodeName()
+        if name.startswith(step):
+            found.append(plan.metrics().apply(metric).value())
+        if name == "AdaptiveSparkPlan":
+            pending.append(plan.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(plan.plan())
+        pending += [plan.children().apply(n) for n in range(plan.children().size())]
+    return found
+
+
+def rows_read(result: DataFrame) -> int:
+    """The rows that the Parquet reader could not skip for a new result."""
+    return sum(plan_metrics(result, "Scan parquet", "numOutputRows"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change settings of the session for a while."""
