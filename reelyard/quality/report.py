@@ -2,16 +2,22 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.operators.frames import small_frame, union_all
+from reelyard.functions.literals import quoted
+from reelyard.operators.frames import union_all
 from reelyard.operators.joins import mark_matches
 from reelyard.quality import rules
-from reelyard.quality.parents import id_uses, mark_dangling, parent_ids
-from reelyard.quality.violations import unique_values
+from reelyard.quality.parents import mark_dangling, parent_ids
 from reelyard.schema import TABLES, Table
 
+# What the rows of a group have in common: their broken row rules, an id that other tables refer to,
+# a reference to such an id, or some other value that must be unique.
+_ROWS, _ID, _REFERENCE, _VALUE = range(4)
+
+_NUMBERS = {name: number for number, name in enumerate(TABLES)}
+
 
 class IntegrityError(Exception):
     """Tables break declared rules. `broken` holds the number of rows that break each."""
@@ -27,76 +33,81 @@ def integrity_report(
 ) -> DataFrame:
     """One row per rule of the named tables, with the rows checked and the rows that break it.
 
-    The rules share their work: one scan per table for all row rules, and over all tables one
-    aggregation for the primary keys, one for the unique columns and one for the foreign keys.
+    Each table is scanned once. Grouping sets count its rows by primary key, by each unique column,
+    by each foreign key, and by the set of row rules that they break. Only groups that are at fault
+    or concern a reference go on, so a popular movie weighs nothing when references meet their ids.
     """
     checked = [TABLES[name] for name in names]
-    counts = union_all(
-        [
-            *(_row_rule_counts(table, tables[table.name]) for table in checked),
-            _key_counts(tables, checked),
-            *_unique_counts(tables, checked),
-            *_foreign_key_counts(tables, checked),
-        ]
-    )
-    totals = counts.groupBy("rule_name").agg(
-        F.expr("max(rows_checked) AS rows_checked"), F.expr("sum(count) AS violations")
+    parents = {key.parent for table in checked for key in table.foreign_keys}
+    groups = union_all(
+        _rule_groups(table, tables[name], is_checked=name in names, is_parent=name in parents)
+        for name, table in TABLES.items()
+        if name in names or name in parents
     )
-    declared = [(rule, table.name) for table in checked for rule in rules.rule_names(table)]
-    owners = small_frame(totals.sparkSession, declared, "rule_name string, table_name string")
-    return totals.join(owners, "rule_name").selectExpr(
-        "rule_name",
-        "table_name",
-        "left(rule_name, 2) AS rule_kind",
-        "rows_checked",
-        "violations",
-        "violations = 0 AS passed",
+    is_known = F.bool_or(F.col("role") == _ID).over(Window.partitionBy("parent_no", "id"))
+    satisfied = (F.col("role") == _REFERENCE) & is_known
+    judged = groups.withColumn("broken", F.when(satisfied, 0).otherwise(F.col("broken")))
+
+    # A table without rows has no group, but has its place in the report.
+    numbers = [_NUMBERS[table.name] for table in checked]
+    everyone = groups.sparkSession.range(1).select(F.explode(F.lit(numbers)).alias("table_no"))
+    rule_names = [rules.rule_names(table) for table in TABLES.values()]
+    violations = (f"sum(count * getbit(broken, {n}))" for n in range(max(map(len, rule_names))))
+    listed = ", ".join(f"array({', '.join(map(quoted, each))})" for each in rule_names)
+    return (
+        union_all([judged.where(F.col("table_no").isin(numbers)), everyone])
+        .groupBy("table_no")
+        .agg(
+            F.expr(f"sum(IF(role = {_ROWS}, count, 0)) AS rows_checked"),
+            F.expr(f"array({', '.join(violations)}) AS counts"),
+        )
+        .selectExpr("*", f"posexplode(array({listed})[table_no]) AS (rule_no, rule_name)")
+        .selectExpr(
+            "rule_name",
+            f"array{tuple(TABLES)}[table_no] AS table_name",
+            "left(rule_name, 2) AS rule_kind",
+            "rows_checked",
+            "coalesce(counts[rule_no], 0) AS violations",
+            "coalesce(counts[rule_no], 0) = 0 AS passed",
+        )
     )
 
 
-def _row_rule_counts(table: Table, rows: DataFrame) -> DataFrame:
-    """A row for every rule of the table; those that need other rows start at 0."""
-    counted = {rule: f"count_if({broken})" for rule, broken in rules.row_rules(table).items()}
-    entries = ", ".join(f"'{rule}', {counted.get(rule, '0L')}" for rule in rules.rule_names(table))
-    return rows.selectExpr("count(*) AS rows_checked", f"map({entries}) AS counts").selectExpr(
-        "rows_checked", "explode(counts) AS (rule_name, count)"
-    )
-
+def _rule_groups(table: Table, rows: DataFrame, is_checked: bool, is_parent: bool) -> DataFrame:
+    """The groups of a table's rows that matter, each with its `role` and its `count` of rows.
 
-def _key_counts(tables: Mapping[str, DataFrame], checked: list[Table]) -> DataFrame:
-    # Rules travel as numbers, since nearly every row of the largest tables is shuffled here.
-    keys = union_all(
-        tables[table.name].selectExpr(
-            f"{number} AS rule_no",
-            f"{rules.incomplete_key(table)} AS incomplete",
-            *(f"{column} AS part_{n}" for n, column in enumerate(table.key)),
-        )
-        for number, table in enumerate(checked)
-    )
-    names = ", ".join(f"'{table.key_rule}'" for table in checked)
-    bad = keys.groupBy(*keys.columns).count().where("count > 1 OR incomplete")
-    return bad.selectExpr(f"array({names})[rule_no] AS rule_name", "count")
-
-
-def _unique_counts(tables: Mapping[str, DataFrame], checked: list[Table]) -> list[DataFrame]:
-    values = [unique_values(table, tables[table.name]) for table in checked if table.unique]
-    if not values:
-        return []
-    shared = union_all(values).groupBy("rule_name", "value").count().where("count > 1")
-    return [shared.drop("value")]
-
-
-def _foreign_key_counts(tables: Mapping[str, DataFrame], checked: list[Table]) -> list[DataFrame]:
-    parents = sorted({key.parent for table in checked for key in table.foreign_keys})
-    if not parents:
-        return []
-    known = union_all(
-        tables[name].selectExpr(f"'{name}' AS parent", f"{TABLES[name].id_column} AS id")
-        for name in parents
+    `broken` has a bit for each rule that they break; a reference does so unless its id exists. Ids
+    and references have their `parent_no` and `id`. Other groups have a hash there, to spread them.
+    """
+    bits = {rule: 1 << n for n, rule in enumerate(rules.rule_names(table))}
+    bad_key = f"IF(count > 1 OR {rules.incomplete_key(table)}, {bits[table.key_rule]}, 0)"
+    if is_parent:
+        sets = {table.key: (_ID, _NUMBERS[table.name], table.id_column, bad_key)}
+    else:
+        sets = {table.key: (_VALUE, -1, f"xxhash64({', '.join(table.key)})", bad_key)}
+    if is_checked:
+        faults = (f"IF({sql}, {bits[rule]}, 0)" for rule, sql in rules.row_rules(table).items())
+        rows = rows.withColumn("faults", F.expr(" + ".join(faults) or "0"))
+        sets["faults",] = (_ROWS, -1, "bigint(faults)", "faults")
+        for rule, column in table.unique.items():
+            shared = f"IF(count > 1 AND {column} IS NOT NULL, {bits[rule]}, 0)"
+            sets[column,] = (_VALUE, -1, f"xxhash64({column})", shared)
+        for key in table.foreign_keys:
+            dangling = f"IF({key.column} IS NULL, 0, {bits[key.rule]})"
+            sets[key.column,] = (_REFERENCE, _NUMBERS[key.parent], key.column, dangling)
+
+    columns = list(dict.fromkeys(column for each in sets for column in each))
+    set_ids = [sum(1 << n for n, c in enumerate(columns[::-1]) if c not in each) for each in sets]
+    fields = [
+        f"CASE set_id {' '.join(map('WHEN {} THEN {}'.format, set_ids, values))} END AS {name}"
+        for name, *values in zip(("role", "parent_no", "id", "broken"), *sets.values(), strict=True)
+    ]
+    return (
+        rows.groupingSets([list(each) for each in sets], *columns)
+        .agg(F.expr("grouping_id() AS set_id"), F.expr("count(*) AS count"))
+        .selectExpr(f"{_NUMBERS[table.name]} AS table_no", *fields, "count")
+        .where(f"broken > 0 OR role IN ({_ROWS}, {_ID})")
     )
-    # Counting first leaves one row per id, so a popular movie weighs nothing in the join.
-    uses = id_uses(tables, checked)
-    return [uses.join(known, known.columns, "left_anti").select("rule_name", "count")]
 
 
 def broken_rules(
