@@ -22,3 +22,8 @@ def moment(value: datetime) -> Column:
 def month_start(value: str) -> str:
     """The SQL for the first day of the month in which a timestamp or date lies."""
     return f"trunc(CAST({value} AS DATE), 'month')"
+
+
+def whole_second(value: str) -> str:
+    """The SQL for a timestamp without its fraction of a second."""
+    return f"({value} - make_dt_interval(0, 0, 0, extract(SECOND FROM {value}) % 1))"

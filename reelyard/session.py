@@ -31,6 +31,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the catalog and settings of `spark`, but for some. `spark` stays as it is."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this machine's one Spark process."""
     master = spark.sparkContext.master

@@ -28,6 +28,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(located) or ())
 
 
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each file that matches a glob pattern, by its name."""
+    file_system, located = _locate(spark, pattern)
+    found = file_system.globStatus(located) or ()
+    return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in found))
+
+
 def remove_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a folder that this application made removed when the application ends."""
     file_system, located = _locate(spark, folder)

@@ -37,8 +37,9 @@ _SECTION_PARTITIONS = 256
 class Location:
     """A table's schema and the folders that hold its rows.
 
-    With `buckets`, the first folder is bucketed. A `copy_of` another table is dropped as soon as
-    that table changes, so it can never be out of date.
+    With `buckets`, a hash of a key deals the rows into that many groups of folders, but for those
+    of the `hot_keys`. A `copy_of` another table is dropped as soon as that table changes, so it can
+    never be out of date.
     """
 
     schema: StructType
@@ -47,6 +48,16 @@ class Location:
     buckets: int | None = None
     copy_of: str | None = None
     format: str = "parquet"
+    hot_keys: tuple[int, ...] = ()
+
+
+@dataclasses.dataclass(frozen=True)
+class Filing:
+    """How rows are written: each in its `section`, in `order` there, and with Parquet `options`."""
+
+    section: Column | None = None
+    order: tuple[str, ...] = ()
+    options: Mapping[str, str] = dataclasses.field(default_factory=dict)
 
 
 def _section_of(folder: str) -> str | None:
@@ -76,7 +87,7 @@ class Tables(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"There is no table {name!r}, only {sorted(self)}")
-        return self._read(name, self.locations[name].folders)
+        return self.read(name, self.locations[name].folders)
 
     def __contains__(self, name: object) -> bool:
         return name in self.locations
@@ -97,6 +108,11 @@ class Tables(Mapping[str, DataFrame]):
         """For each kind of statement, the last commit of the change log that the tables reflect."""
         return self.state.setdefault("applied_through", {})
 
+    @property
+    def batches(self) -> list[int]:
+        """The numbers of the batches that the tables reflect, in the order of their arrival."""
+        return self.state.setdefault("batches", [])
+
     def has_files(self, name: str) -> bool:
         """Whether a table is really there. A plain folder need not hold all that it could."""
         location = self.locations.get(name)
@@ -113,14 +129,15 @@ class Tables(Mapping[str, DataFrame]):
 
     def folders_of(self, name: str, sections: Collection[str]) -> tuple[str, ...]:
         """A table's folders of some sections, and those without one, which may hold any row."""
-        folders = self.locations[name].folders if name in self else ()
-        return tuple(each for each in folders if _section_of(each) in {None, *sections})
+        folders, wanted = self.locations[name].folders if name in self else (), {None, *sections}
+        return tuple(each for each in folders if _section_of(each) in wanted)
 
     def sections(self, name: str, wanted: Collection[str]) -> DataFrame:
         """The rows in the `folders_of` the wanted sections."""
-        return self._read(name, self.folders_of(name, wanted))
+        return self.read(name, self.folders_of(name, wanted))
 
-    def _read(self, name: str, folders: tuple[str, ...]) -> DataFrame:
+    def read(self, name: str, folders: tuple[str, ...]) -> DataFrame:
+        """The rows in some of a table's folders."""
         location = self.locations[name]
         if not folders:
             return empty_frame(self.spark, location.schema)
@@ -172,10 +189,10 @@ class Store:
                 draft.applied_through.update(seed.applied_through)
         return draft
 
-    def put(self, name: str, rows: DataFrame) -> DataFrame:
+    def put(self, name: str, rows: DataFrame, filing: Filing = Filing()) -> DataFrame:
         """Replace one table in a version of its own, and return the stored rows."""
         draft = self.draft()
-        draft.replace(name, rows)
+        draft.replace(name, rows, filing)
         return draft.commit()[name]
 
     def new_folder(self, name: str) -> str:
@@ -207,8 +224,8 @@ class Store:
 
     def _from_entry(self, entry: dict) -> Location:
         folders = tuple(self.root + f[1:] if f.startswith("./") else f for f in entry["folders"])
-        schema = StructType.fromJson(entry["schema"])
-        return Location(**entry | {"schema": schema, "folders": folders})
+        schema, hot_keys = StructType.fromJson(entry["schema"]), tuple(entry.get("hot_keys", ()))
+        return Location(**entry | {"schema": schema, "folders": folders, "hot_keys": hot_keys})
 
 
 class Draft(Tables):
@@ -229,6 +246,18 @@ class Draft(Tables):
         """Whether a table's files are in the store, rather than still where its seed had them."""
         return all(map(self.store.owns, self.locations[name].folders))
 
+    def take_over(self, given: Tables) -> None:
+        """Let those of the ten tables that `given` has stand in this version, where they lie."""
+        if given.locations == self.locations:
+            return
+        for name in filter(given.has_files, TABLES):
+            location = given.locations[name]
+            # Files outside the store may have changed under their old names.
+            if self.locations.get(name) != location or not self.holds(name):
+                self.drop(name)
+                self.next_ids.pop(name, None)
+                self.locations[name] = location
+
     def create_if_missing(self, name: str, schema: StructType) -> None:
         """Add an empty table unless one of that name exists."""
         self.locations.setdefault(name, Location(schema))
@@ -244,9 +273,9 @@ class Draft(Tables):
         self._drop_copies_of(name)
         self.locations.pop(name, None)
 
-    def replace(self, name: str, rows: DataFrame, copy_of: str | None = None) -> int:
-        """Make `rows` the content of a table and return their number."""
-        return self._write(name, rows, kept=(), section=None, copy_of=copy_of)
+    def replace(self, name: str, rows: DataFrame, filing: Filing = Filing(), **layout) -> int:
+        """Make `rows` the content of a table and return their number. See `Location` for a layout."""
+        return self._write(name, rows, (), filing, **layout)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Replace several tables, started in the given order, and return their row counts."""
@@ -258,16 +287,16 @@ class Draft(Tables):
         """Put `rows` in the place of the `replaced` sections and return their number."""
         dropped = self.folders_of(name, replaced)
         kept = tuple(each for each in self.locations[name].folders if each not in dropped)
-        return self._write(name, rows, kept, section)
+        return self._write(name, rows, kept, Filing(section))
 
     def append(self, name: str, rows: DataFrame, section: Column | None = None) -> int:
         """Add rows to a table, which need not exist yet, and return their number."""
         if name not in self:
-            return self._write(name, rows, (), section)
+            return self._write(name, rows, (), Filing(section))
         if not self.holds(name):
-            self._write(name, self[name], (), section)
+            self._write(name, self[name], (), Filing(section))
         stored = self.locations[name]
-        return self._write(name, _conformed(rows, stored.schema), stored.folders, section)
+        return self._write(name, _conformed(rows, stored.schema), stored.folders, Filing(section))
 
     def compact(self, name: str) -> None:
         """Rewrite a table, or each section of it, that appends have spread over several folders."""
@@ -279,7 +308,7 @@ class Draft(Tables):
             parts = [each for each in location.folders if _section_of(each) == section]
             if len(parts) > 1:
                 merged = f"{root}/{_SECTION}={section}" if section else self.store.new_folder(name)
-                self._read(name, tuple(parts)).hint("rebalance").write.parquet(merged)
+                self.read(name, tuple(parts)).hint("rebalance").write.parquet(merged)
                 parts = [merged]
             folders += parts
         self.locations[name] = dataclasses.replace(location, folders=tuple(folders))
@@ -295,7 +324,7 @@ class Draft(Tables):
                 del self.locations[other]
 
     def _write(
-        self, name: str, rows: DataFrame, kept: tuple[str, ...], section: Column | None, **layout
+        self, name: str, rows: DataFrame, kept: tuple[str, ...], filing: Filing, **layout
     ) -> int:
         declared = TABLES.get(name)
         schema = declared.struct if declared else rows.schema
@@ -304,13 +333,19 @@ class Draft(Tables):
         if declared and declared.sequence:
             wanted.append(f"{declared.next_id} AS next_id")
         folder, tally = self.store.new_folder(name), Observation()
-        if section is None:
-            rows.observe(tally, *map(F.expr, wanted)).write.parquet(folder)
+        if filing.section is None:
+            counted = rows.observe(tally, *map(F.expr, wanted))
+            counted.write.options(**filing.options).parquet(folder)
             written = [folder]
         else:
             partitions = max(shuffle_partitions(self.spark), _SECTION_PARTITIONS)
-            grouped = rows.withColumn(_SECTION, section).hint("rebalance", partitions, _SECTION)
-            grouped.observe(tally, *map(F.expr, wanted)).write.partitionBy(_SECTION).parquet(folder)
+            filed = (
+                rows.withColumn(_SECTION, filing.section)
+                .hint("rebalance", partitions, _SECTION)
+                .observe(tally, *map(F.expr, wanted))
+            )
+            filed = filed.sortWithinPartitions(_SECTION, *filing.order) if filing.order else filed
+            filed.write.options(**filing.options).partitionBy(_SECTION).parquet(folder)
             written = files.matching(self.spark, f"{folder}/{_SECTION}=*")
         self.attach(name, schema, *kept, *written, **layout)
 

@@ -108,10 +108,10 @@ def test_a_small_batch_reads_and_replaces_few_sections(spark, tmp_path, target,
 
     def read_and_record(draft, table, wanted):
         opened.update(wanted)
-        return Tables._read(draft, table, wanted)
+        return Tables.read(draft, table, wanted)
 
     before, opened, commit = folders(), set(), Draft.commit
-    monkeypatch.setattr(Draft, "_read", read_and_record)
+    monkeypatch.setattr(Draft, "read", read_and_record)
     monkeypatch.setattr(Draft, "commit", lambda draft: monkeypatch.undo() or commit(draft))
     changed = bag(job(spark, source, target).where("movie_id = 59"))
     assert changed == bag([(59, 1, 9.0, NOON)] if name == "stream_movie_scores" else [])
