@@ -1,7 +1,7 @@
 """Reading a dump back into tables, in parallel even if it is one large file."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +46,8 @@ class DumpReader:
 
     def rows(self, name: str) -> DataFrame:
         """A table's rows. One with the wrong values, or a value outside its type, fails the job."""
-        start = len(text.row_start(TABLES[name], self._names).encode())
-        return _typed_rows(TABLES[name], self._statements, start, self._extra)
+        own = self._statements.where(f"table_name = '{name}'")
+        return typed_rows(TABLES[name], own, self._names, self._extra)
 
     def check_manifest(self, row_counts: Mapping[str, int]) -> None:
         """Raise `DumpError` if the dump has a manifest that lists other numbers of rows."""
@@ -196,8 +196,11 @@ def _read_restarts(others: DataFrame) -> dict[str, int]:
     return dict(zip(restarts, next_ids, strict=True))
 
 
-def _typed_rows(table: Table, statements: DataFrame, start: int, extra: list[str]) -> DataFrame:
-    """The values that follow the first `start` bytes of a table's rows, and the `extra` columns."""
+def typed_rows(
+    table: Table, rows: DataFrame, names: Mapping[str, str], extra: Sequence[str] = ()
+) -> DataFrame:
+    """The values in each `statement`, which is a row of the table, and the `extra` columns."""
+    start = len(text.row_start(table, names).encode())
     # Cutting bytes is immediate, whereas cutting text means counting its characters.
     inside = f"substr(binary(statement), {start + 1}, octet_length(statement) - {start + 1})"
     values = F.expr(f"string({inside})")
@@ -210,7 +213,6 @@ def _typed_rows(table: Table, statements: DataFrame, start: int, extra: list[str
         literal = f"literals[{position}]"
         value = f"coalesce({from_literal(literal, column.type)}, {failure})"
         columns.append(f"IF({literal} = 'NULL', NULL, {value}) AS {column.name}")
-    rows = statements.where(f"table_name = '{table.name}'")
     return rows.withColumn("literals", evaluated_once(literals)).selectExpr(*columns, *extra)
 
 
