@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.audience import activity, friends, similarity, threads
+from reelyard.audience import activity, friends, peaks, similarity, threads
 from reelyard.layout.grouped import summarise
 from reelyard.sources.store import open_tables
 
@@ -25,6 +25,12 @@ def movie_completion(spark: SparkSession, source: str) -> DataFrame:
     return activity.movie_completion(tables["watch_history"], tables["movies"])
 
 
+def peak_concurrent_viewings(spark: SparkSession, source: str) -> DataFrame:
+    """Find the most viewings that run at the same time on each day, and when."""
+    tables = open_tables(spark, source)
+    return peaks.daily_peaks(tables["watch_history"], tables["movies"])
+
+
 def signup_cohorts(spark: SparkSession, source: str) -> DataFrame:
     """Track the share of each month's new accounts that still watches in later months."""
     tables = open_tables(spark, source)

@@ -158,3 +158,18 @@ WITH {VIEWINGS}
 SELECT movie_id, list(seconds_watched ORDER BY seconds_watched) AS seconds
 FROM viewings WHERE seconds_watched >= 0 GROUP BY movie_id
 """
+
+PEAK_CONCURRENT_VIEWINGS_SQL = """
+WITH spans AS (
+    SELECT DISTINCT watch_id, watched_at,
+           watched_at + to_seconds(least(seconds_watched, 60 * runtime_min::BIGINT)) AS ended_at
+    FROM watch_history JOIN movies USING (movie_id) WHERE seconds_watched > 0 AND runtime_min > 0
+), loads AS (
+    SELECT instant, count(watch_id) AS running
+    FROM (SELECT watched_at AS instant FROM spans UNION SELECT watched_at::DATE FROM spans)
+    LEFT JOIN spans ON watched_at <= instant AND instant < ended_at GROUP BY instant)
+SELECT watch_day, viewings_started, max(running) AS peak_viewings,
+       first(instant ORDER BY running DESC, instant) AS peak_at
+FROM (SELECT watched_at::DATE AS watch_day, count(*) AS viewings_started FROM spans GROUP BY 1)
+JOIN loads ON instant::DATE = watch_day GROUP BY ALL
+"""
