@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.catalogue import lookups, pages, publishing, reports, views
+from reelyard.layout import statistics, title_search
+from reelyard.layout.external_ids import with_external_ids
 from reelyard.layout.movies import first_page, with_codes
+from reelyard.operators.frames import small_frame
 from reelyard.sources.store import Store, Tables, open_tables
 
 
@@ -40,10 +43,28 @@ def publish_views(spark: SparkSession, source: str, database: str | None = None)
     return publishing.list_views(spark, publishing.publish_to_metastore(tables, database))
 
 
+def publish_analyzed_tables(
+    spark: SparkSession, source: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Offer the ten tables to SQL, arranged and with statistics, and list their percentiles.
+
+    The names last for the session, or with `database` are created in the metastore. Publishing a
+    store to itself arranges and analyzes only the tables that have changed.
+    """
+    draft = Store(spark, target).draft()
+    draft.take_over(open_tables(spark, source))
+    publishing.analyze(draft)
+    published = draft.commit()
+    if database is None:
+        publishing.register_all(published)
+    else:
+        publishing.publish_to_metastore(published, database)
+    return statistics.distributions(published[statistics.STATISTICS])
+
+
 def run_sql(spark: SparkSession, source: str, statement: str = "SHOW VIEWS") -> DataFrame:
-    """Run a Spark SQL statement over the tables and views, none of which it can change."""
-    publishing.register_all(open_tables(spark, source))
-    return spark.sql(statement)
+    """Run a Spark SQL query over the tables and views. Statements that could write are refused."""
+    return publishing.run_read_only(publishing.sql_session(open_tables(spark, source)), statement)
 
 
 def movies_by_status(
@@ -78,11 +99,20 @@ def search_titles(
     source: str,
     patterns: Sequence[str] = ("%Incep%", "The %", "_clo %", "%'s %"),
 ) -> DataFrame:
-    """Find the movies whose title matches each case-sensitive wildcard pattern."""
-    return lookups.search_titles(open_tables(spark, source)["movies"], patterns)
+    """Find the movies whose title matches each case-sensitive wildcard pattern.
+
+    A store with the search data of `match_title_fragments` is answered from that.
+    """
+    tables = open_tables(spark, source)
+    if title_search.FRAGMENTS not in tables:
+        return lookups.search_titles(tables["movies"], patterns)
+    listed = small_frame(spark, zip(patterns), "title_pattern string")
+    return title_search.match_patterns(tables, listed)
 
 
 def _named(tables: Tables, column: str, values: Sequence[str]) -> DataFrame:
+    if values and column == "imdb_id":
+        return with_external_ids(tables, "movies", values)
     if values:
         return tables["movies"].where(F.col(column).isin(*values))
     return lookups.find_movies(tables["movies"], tables["change_log"].select(column))
@@ -103,7 +133,7 @@ def movie_genre_links(spark: SparkSession, source: str, titles: Sequence[str] =
 def publish_movie_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store one complete record per movie, with its genres and its credits by role."""
     built = pages.build_pages(open_tables(spark, source))
-    return pages.fetch_pages(Store(spark, target).put(pages.PAGES, built))
+    return pages.fetch_pages(pages.store_pages(Store(spark, target), built))
 
 
 def fetch_movie_pages(

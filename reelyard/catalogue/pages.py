@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.facts import genre_links
+from reelyard.layout.skipping import lookup_options
 from reelyard.operators.joins import attach_summaries, skew_join
 from reelyard.operators.lineage import checkpoint
+from reelyard.sources.store import Filing, Store
 
 PAGES = "movie_pages"
 
@@ -36,6 +38,11 @@ def build_pages(tables: Mapping[str, DataFrame]) -> DataFrame:
     return keyed.orderBy("search_key", "movie_id")
 
 
+def store_pages(store: Store, pages: DataFrame) -> DataFrame:
+    """Store built pages. Their order finds a title, and Bloom filters find an external id."""
+    return store.put(PAGES, pages, Filing(options=lookup_options("imdb_id")))
+
+
 def fetch_pages(
     pages: DataFrame, imdb_id: str | None = None, title: str | None = None, any_case: bool = False
 ) -> DataFrame:

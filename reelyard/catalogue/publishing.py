@@ -1,20 +1,73 @@
 """Giving the tables and views names that SQL can use. No data is copied, and none is writable."""
 
 import logging
+import re
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelyard.catalogue.views import VIEWS, view, view_query
+from reelyard.concurrency import run_together
 from reelyard.functions.literals import quoted
+from reelyard.layout import arrangements, movies, profiles, statistics
+from reelyard.layout.entries import Entry
 from reelyard.operators.frames import union_all
 from reelyard.schema import TABLES
-from reelyard.sources.store import Tables
+from reelyard.session import sibling_session
+from reelyard.sources.store import Draft, Tables
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 3
 
+# The statements that are no queries and yet change nothing.
+_INSPECTION = re.compile(r"\s*(SHOW|DESC|DESCRIBE|EXPLAIN)\s", re.IGNORECASE)
+
+
+class RefusedStatement(ValueError):
+    """A statement is neither a query nor one that only inspects."""
+
+
+def analyze(draft: Draft) -> None:
+    """Arrange the ten tables for SQL, and gather the statistics of those that have changed.
+
+    The optimizer reads them from the catalog. The store keeps a list of them, and the number of
+    files that each status and quality touches.
+    """
+    arrangements.copy_in_and_arrange(draft, arrangements.FOR_SQL)
+    entries = {name: arrangements.entry_of(draft, name) for name in TABLES}
+    gathered, touched = run_together(
+        draft.spark,
+        lambda: statistics.gather(draft.spark, entries).coalesce(1),
+        lambda: profiles.value_files(draft[movies.BY_CODES], movies.CODES),
+    )
+    draft.replace_all({statistics.STATISTICS: gathered, profiles.VALUE_FILES: touched})
+
+
+def sql_session(tables: Tables) -> SparkSession:
+    """A session in which the tables and views have their names.
+
+    It is that of the tables, or for analyzed ones a sibling of it that plans by their statistics.
+    """
+    if statistics.STATISTICS in tables:
+        planning = sibling_session(tables.spark, statistics.COST_BASED)
+        tables = Tables(planning, tables.locations, tables.state, tables.version)
+    register_all(tables)
+    return tables.spark
+
+
+def run_read_only(spark: SparkSession, statement: str) -> DataFrame:
+    """Run a query, or a SHOW, DESCRIBE or EXPLAIN. Anything else raises `RefusedStatement`."""
+    if _INSPECTION.match(statement):
+        return spark.sql(statement)
+    query = statement.rstrip("; \t\r\n")
+    try:
+        # In Spark's grammar, only a query can begin with a parenthesis.
+        return spark.sql(f"({query}\n)")
+    except ParseException as error:
+        raise RefusedStatement(f"Only queries are run, and this is none:{error}") from error
+
 
 def register_views(tables: Tables) -> list[str]:
     """Create or replace the three views for this session, and return their names."""
@@ -27,8 +80,10 @@ def register_all(tables: Tables) -> None:
     """Name every table for this session, and the views too if all ten tables are there."""
     present = list(filter(tables.has_files, tables))
     for name in present:
+        entry = _useful_entry(tables, name)
+        rows = tables.spark.table(entry.view) if entry else tables[name]
         # Spark would let SQL insert into the files behind a view that is a bare scan.
-        tables[name].select(*tables[name].columns).createOrReplaceTempView(name)
+        rows.select(*rows.columns).createOrReplaceTempView(name)
     if TABLES.keys() <= set(present):
         register_views(tables)
 
@@ -41,10 +96,9 @@ def publish_to_metastore(tables: Tables, database: str) -> list[str]:
     spark = tables.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, table in TABLES.items():
-        rows = " UNION ALL ".join(
-            f"SELECT {', '.join(table.columns)} FROM parquet.`{folder}`"
-            for folder in tables.locations[name].folders
-        )
+        entry = _useful_entry(tables, name)
+        relation = entry.view if entry else f"parquet.`{tables.locations[name].folders[0]}`"
+        rows = f"SELECT {', '.join(table.columns)} FROM {relation}"
         _create_view(spark, f"{database}.{name}", table.struct, rows, table.description)
     for name in VIEWS:
         rows = view_query(name, database)
@@ -65,6 +119,15 @@ def list_views(spark: SparkSession, names: list[str]) -> DataFrame:
     )
 
 
+def _useful_entry(tables: Tables, name: str) -> Entry | None:
+    """A table's catalog entry, unless it is one plain folder that was never analyzed."""
+    if name not in TABLES or not tables.version:
+        return None
+    entry = arrangements.entry_of(tables, name)
+    is_plain = len(entry.folders) == 1 and not (entry.bucketing or entry.partitions)
+    return None if is_plain and not entry.exists() else entry.declared()
+
+
 def _create_view(
     spark: SparkSession, name: str, schema: StructType, query: str, description: str = ""
 ) -> None:

@@ -62,7 +62,7 @@ _COMPUTED = {
 
 def view(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of a view over the given tables, with a description on every column."""
-    inputs = {each: _rows_of(each, tables) for each in _inputs(name)}
+    inputs = {each: rows_of(each, tables) for each in _inputs(name)}
     rows = next(iter(inputs.values())).sparkSession.sql(VIEWS[name], **inputs)
     for column in _COMPUTED.keys() & set(rows.columns):
         rows = rows.withMetadata(column, {"comment": _COMPUTED[column]})
@@ -85,7 +85,8 @@ def _inputs(name: str) -> list[str]:
     return [each for _, each, _, _ in Formatter().parse(VIEWS[name]) if each]
 
 
-def _rows_of(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def rows_of(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A table, or one of the summaries `average_scores` and `comment_counts`."""
     if name not in _SUMMARIES:
         return tables[name]
     table, query = _SUMMARIES[name]

@@ -2,38 +2,73 @@
 
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
 from reelyard.catalogue.views import movie_overview
 from reelyard.concurrency import run_together
-from reelyard.layout import grouped, movies
+from reelyard.layout import grouped, movies, title_search
+from reelyard.layout.entries import Entry
+from reelyard.layout.external_ids import BY_EXTERNAL_ID, store_by_external_id
+from reelyard.schema import TABLES
 from reelyard.sources.store import Draft, Tables
 
+# Each copy, with the table that it is made from and the function that writes it.
 _COPIES = {
-    movies.BY_TITLE: movies.store_by_title,
-    movies.BY_CODES: movies.store_by_codes,
-    movies.BY_SEARCH_KEY: movies.store_by_search_key,
+    movies.BY_TITLE: ("movies", movies.store_by_title),
+    movies.BY_CODES: ("movies", movies.store_by_codes),
+    movies.BY_SEARCH_KEY: ("movies", movies.store_by_search_key),
+    BY_EXTERNAL_ID["movies"]: ("movies", partial(store_by_external_id, name="movies")),
+    BY_EXTERNAL_ID["people"]: ("people", partial(store_by_external_id, name="people")),
+    title_search.FRAGMENTS: ("movies", title_search.store_search_data),
 }
-ALL = (*_COPIES, *grouped.GROUPINGS)
+
+# The search data is many times the size of the titles, so a store has it only on request.
+ALL = (*(name for name in _COPIES if name != title_search.FRAGMENTS), *grouped.GROUPINGS)
+
+# The arrangements from which plain SQL gains.
+FOR_SQL = (movies.BY_CODES, *grouped.GROUPINGS)
 
 
 def arrangements_of(tables: Tables) -> set[str]:
-    """The copies of the movies that exist, and the activity tables that are in buckets."""
-    present = {name for name in ALL if name in tables}
-    return {name for name in present if name in _COPIES or tables.locations[name].buckets}
+    """The copies that exist, and the activity tables that are in buckets."""
+    in_buckets = {name for name in grouped.GROUPINGS if grouped.grouping_of(tables, name)}
+    return in_buckets | {name for name in _COPIES if name in tables}
 
 
 def arrange(draft: Draft, wanted: Collection[str] = ALL) -> None:
     """Write those of the wanted arrangements that are missing, and leave the others alone."""
     missing = set(wanted) - arrangements_of(draft)
-    steps = [partial(_COPIES[name], draft, draft["movies"]) for name in missing & _COPIES.keys()]
+    copies = (_COPIES[name] for name in missing & _COPIES.keys())
+    steps = [partial(write, draft, draft[table]) for table, write in copies]
     if activity := missing & grouped.GROUPINGS.keys():
         steps.append(partial(grouped.store_grouped, draft, draft, activity))
     run_together(draft.spark, *steps)
 
 
+def copy_in_and_arrange(draft: Draft, wanted: Collection[str] = ALL) -> None:
+    """Like `arrange`, after copying the tables without buckets that still lie outside the store."""
+    plain = (name for name in TABLES if name in draft and name not in grouped.GROUPINGS)
+    draft.replace_all({name: draft[name] for name in plain if not draft.holds(name)})
+    arrange(draft, wanted)
+
+
+def entry_of(tables: Tables, name: str) -> Entry:
+    """The catalog entry through which SQL gains most from how one of the ten tables lies.
+
+    A table with hot keys is not declared as buckets, since one task would get all rows of such a
+    key. Its other keys still lie together, so a summary shuffles only a row per key and piece.
+    """
+    spark, table = tables.spark, TABLES[name]
+    if name == "movies" and movies.BY_CODES in tables:
+        folders = tables.locations[movies.BY_CODES].folders
+        return Entry(spark, table, folders, partitions=cache(lambda: movies.code_partitions(tables)))
+    grouping = grouped.grouping_of(tables, name)
+    bucketing = grouping.clause if grouping and not grouping.hot_keys else ""
+    return Entry(spark, table, tables.locations[name].folders, bucketing)
+
+
 @contextmanager
 def kept_current(draft: Draft) -> Iterator[None]:
     """Rewrite the arrangements that the enclosed writes outdate, as part of the same version."""

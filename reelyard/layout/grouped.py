@@ -1,34 +1,127 @@
-"""Activity tables in hash buckets, so that summaries and joins on their key need no shuffle.
+"""Tables in hash buckets, so that summaries and joins on their key need no shuffle.
+
+Each write puts its rows of one bucket into a folder of their own, a piece of that bucket. So a
+lookup reads only the pieces of its keys, and a small change adds or replaces only a few pieces.
 
 Spark reads a bucket in one task. A key with more rows than a bucket should hold is therefore kept
-beside the buckets, in the same order, in files that each cover a range of it. A summary then merges
+beside the buckets, in the same order, in pieces that each cover a range of it. A summary then merges
 that key's partial totals, and regroups nothing else.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.concurrency import map_together
+from reelyard.layout.entries import Entry
 from reelyard.operators.frames import union_all
-from reelyard.operators.joins import skew_join
-from reelyard.operators.lineage import save
 from reelyard.schema import TABLES
-from reelyard.sources.store import Draft, Tables
+from reelyard.sources import files
+from reelyard.sources.store import Draft, Store, Tables
 
-# The order within each table's buckets. The first column is the one it is grouped by.
+# The order within each activity table's buckets. The first column is the one it is grouped by.
 GROUPINGS = {
     "watch_history": ("user_id", "movie_id"),
     "movie_comments": ("movie_id",),
     "ratings": ("movie_id",),
 }
 
+# The movies can be grouped as well, where they are changed a few at a time.
+_ORDERS = GROUPINGS | {"movies": ("movie_id",)}
+
 ROWS_PER_BUCKET = 1_000_000
 
 _FEWEST_BUCKETS, _MOST_BUCKETS = 8, 100_000
+_BUCKET, _HOT = "bucket", "hot"
+
+
+@dataclass(frozen=True)
+class Grouping:
+    """How a table's rows are dealt out: into so many `buckets`, but for those of the `hot_keys`."""
+
+    name: str
+    buckets: int
+    hot_keys: tuple[int, ...] = ()
+
+    @property
+    def key(self) -> str:
+        """The column that the table is grouped by."""
+        return _ORDERS[self.name][0]
+
+    @property
+    def bucket(self) -> str:
+        """The SQL for the bucket in which Spark expects a row, or null if its key is hot."""
+        hashed = f"pmod(hash(bigint({self.key})), {self.buckets})"
+        listed = ", ".join(f"{key}L" for key in self.hot_keys)
+        return f"IF({self.key} IN ({listed}), NULL, {hashed})" if listed else hashed
+
+    @property
+    def clause(self) -> str:
+        """The SQL that tells the catalog of the buckets."""
+        order = ", ".join(_ORDERS[self.name])
+        return f"CLUSTERED BY ({self.key}) SORTED BY ({order}) INTO {self.buckets} BUCKETS"
+
+    def noting_keys_above(self, limit: int, rows: DataFrame) -> "Grouping":
+        """The same, with the keys of more than `limit` rows as hot: fewer than rows / limit."""
+        found = rows.groupBy(self.key).count().where(f"count > {limit}").dropna().collect()
+        hot_keys = sorted({*self.hot_keys, *(key for key, _ in found)})
+        return Grouping(self.name, self.buckets, tuple(hot_keys))
+
+    def write(self, store: Store, rows: DataFrame, is_whole: bool) -> list[str]:
+        """Write rows, which may be a whole table, as new pieces, and return their folders."""
+        placed = rows.select(*TABLES[self.name].columns, F.expr(self.bucket).alias(_BUCKET))
+        cold = placed.where(f"{_BUCKET} IS NOT NULL")
+        # Either way each bucket has one writer, and so one sorted file.
+        dealt = cold.repartition(self.buckets, self.key) if is_whole else cold.repartition(_BUCKET)
+        pieces = self._write_buckets(dealt, store.new_folder(self.name))
+        if self.hot_keys:
+            hot = placed.where(f"{_BUCKET} IS NULL").drop(_BUCKET)
+            pieces += self._write_ranges(hot, store.new_folder(self.name))
+        return pieces
+
+    def attach(self, draft: Draft, pieces: Collection[str]) -> None:
+        """Make the given pieces the table."""
+        schema = TABLES[self.name].struct
+        draft.attach(self.name, schema, *pieces, buckets=self.buckets, hot_keys=self.hot_keys)
+
+    def _write_buckets(self, dealt: DataFrame, folder: str) -> list[str]:
+        """Spark writes buckets only for a name in its catalog. The files outlast that name."""
+        spark, passing = dealt.sparkSession, f"{self.name}_{uuid.uuid4().hex}"
+        writer = dealt.write.partitionBy(_BUCKET).bucketBy(self.buckets, self.key)
+        try:
+            writer.sortBy(*_ORDERS[self.name]).saveAsTable(passing, format="parquet", path=folder)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {passing}")
+        return files.matching(spark, f"{folder}/{_BUCKET}=*")
+
+    def _write_ranges(self, rows: DataFrame, folder: str) -> list[str]:
+        order = dict.fromkeys([*_ORDERS[self.name], *TABLES[self.name].key])
+        ranged = rows.repartitionByRange(*order).withColumn(_HOT, F.spark_partition_id())
+        ranged.sortWithinPartitions(_HOT, *order).write.partitionBy(_HOT).parquet(folder)
+        return files.matching(rows.sparkSession, f"{folder}/{_HOT}=*")
+
+
+def grouping_of(tables: Mapping[str, DataFrame], name: str) -> Grouping | None:
+    """How a table is grouped; None if it is not, or was changed since in some other way."""
+    location = tables.locations.get(name) if isinstance(tables, Tables) else None
+    if not (name in _ORDERS and location and location.buckets):
+        return None
+    if any(_label(folder)[0] not in (_BUCKET, _HOT) for folder in location.folders):
+        return None
+    return Grouping(name, location.buckets, location.hot_keys)
+
+
+def bucket_of(piece: str) -> int | None:
+    """The bucket that a piece belongs to; None if it holds hot keys."""
+    kind, number = _label(piece)
+    return int(number) if kind == _BUCKET else None
+
+
+def _label(folder: str) -> tuple[str, str]:
+    return folder.rsplit("/", 1)[-1].partition("=")[::2]
 
 
 def store_grouped(
@@ -39,53 +132,47 @@ def store_grouped(
 ) -> None:
     """Rewrite the named tables in buckets: the same number for all, so that they line up."""
     sizes = map_together(draft.spark, lambda name: tables[name].count(), names)
-    buckets = min(max(max(sizes.values()) // rows_per_bucket, _FEWEST_BUCKETS), _MOST_BUCKETS)
+    needed = max(sizes.values(), default=0) // rows_per_bucket
+    buckets = min(max(needed, _FEWEST_BUCKETS), _MOST_BUCKETS)
 
     def rewrite(name: str) -> None:
-        rows, key, overflow = tables[name], GROUPINGS[name][0], []
-        limit = max(rows_per_bucket, sizes[name] // buckets)
+        grouping, limit = Grouping(name, buckets), max(rows_per_bucket, sizes[name] // buckets)
         if sizes[name] > limit:
-            hot = save(rows.groupBy(key).count().where(f"count > {limit}"))
-            if hot.count:
-                overflow.append(draft.store.new_folder(name))
-                of_hot_keys = skew_join(rows, hot.lookup, key, "left_semi").select(*rows.columns)
-                order = dict.fromkeys([*GROUPINGS[name], *TABLES[name].key])
-                of_hot_keys.orderBy(*order).write.parquet(overflow[0])
-                rows = skew_join(rows, hot.lookup, key, "left_anti").select(*rows.columns)
-        folder = draft.store.new_folder(name)
-        # Shuffling by the bucket's own hash gives each bucket one writer, and so one sorted file.
-        arranged = rows.repartition(buckets, key)
-        writer = arranged.write.bucketBy(buckets, key).sortBy(*GROUPINGS[name])
-        with _passing_entry(draft.spark, name) as entry:
-            writer.saveAsTable(entry, format="parquet", path=folder)
-        draft.attach(name, TABLES[name].struct, folder, *overflow, buckets=buckets)
+            grouping = grouping.noting_keys_above(limit, tables[name])
+        grouping.attach(draft, grouping.write(draft.store, tables[name], is_whole=True))
         draft.written[name] = sizes[name]
 
     map_together(draft.spark, rewrite, names)
 
 
+def pieces_for(tables: Tables, name: str, keys: DataFrame) -> tuple[str, ...]:
+    """A table's folders in which rows that match `keys` can lie.
+
+    That is all of them, unless the table is grouped by a column of `keys`.
+    """
+    grouping, folders = grouping_of(tables, name), tables.locations[name].folders
+    if not grouping or grouping.key not in keys.columns:
+        return folders
+    wanted = {bucket for (bucket,) in keys.selectExpr(grouping.bucket).distinct().collect()}
+    return tuple(piece for piece in folders if bucket_of(piece) in wanted)
+
+
 def summarise(
     tables: Mapping[str, DataFrame], name: str, summary: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Apply a summary that groups by the table's key to the buckets and to the hot keys.
 
-    A table that is not grouped, or was changed since, is summarised in the ordinary way.
+    A table that is not grouped is summarised in the ordinary way.
     """
-    buckets = isinstance(tables, Tables) and name in tables and tables.locations[name].buckets
-    if not buckets:
+    grouping = grouping_of(tables, name)
+    if not grouping:
         return summary(tables[name])
-    spark, schema = tables.spark, TABLES[name].struct
-    folder, *overflow = tables.locations[name].folders
-    with _passing_entry(spark, name) as entry:
-        spark.sql(
-            f"""CREATE TABLE {entry} ({TABLES[name].ddl()})
-                USING parquet CLUSTERED BY ({GROUPINGS[name][0]})
-                SORTED BY ({", ".join(GROUPINGS[name])}) INTO {buckets} BUCKETS
-                LOCATION :folder""",
-            args={"folder": folder},
-        )
-        parts = [spark.table(entry)]
-    parts += [spark.read.schema(schema).parquet(each) for each in overflow]
+    pieces = tables.locations[name].folders
+    cold = tuple(piece for piece in pieces if bucket_of(piece) is not None)
+    entry = Entry(tables.spark, TABLES[name], cold, grouping.clause).declared()
+    parts = [tables.spark.table(entry.view)]
+    if hot := tuple(piece for piece in pieces if bucket_of(piece) is None):
+        parts.append(tables.read(name, hot))
     return union_all(summary(part) for part in parts)
 
 
@@ -96,13 +183,3 @@ def viewings_per_movie(viewings: DataFrame) -> DataFrame:
         F.expr("sum(seconds_watched) AS total_seconds"),
         F.expr("max(watched_at) AS last_watched_at"),
     )
-
-
-@contextmanager
-def _passing_entry(spark: SparkSession, name: str) -> Iterator[str]:
-    """A name in Spark's catalog, from which alone it learns of buckets. Its files outlast it."""
-    entry = f"{name}_{uuid.uuid4().hex}"
-    try:
-        yield entry
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {entry}")

@@ -7,9 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.edits.script import apply_edit_script
 from reelyard.functions.times import load_time
-from reelyard.layout import arrangements, comparison, grouped, movies, profiles
-from reelyard.schema import TABLES
-from reelyard.sources.store import Store, open_tables
+from reelyard.layout import (
+    arrangements,
+    comparison,
+    external_ids,
+    grouped,
+    movies,
+    profiles,
+    title_search,
+)
+from reelyard.operators.frames import small_frame
+from reelyard.sources.store import Store, Tables, open_tables
+
+
+def _arranged(given: Tables, target: str | None, *wanted: str) -> Tables:
+    """The given tables if they have the arrangements and no `target` is named, else new ones there."""
+    if not target and arrangements.arrangements_of(given).issuperset(wanted):
+        return given
+    draft = Store(given.spark, target).draft()
+    draft.take_over(given)
+    arrangements.arrange(draft, wanted)
+    return draft.commit()
+
+
+def _named_or_logged(given: Tables, column: str, values: Sequence[str]) -> DataFrame:
+    if values:
+        return small_frame(given.spark, zip(values), f"{column} string")
+    return given["change_log"].select(column)
 
 
 def store_sorted_by_title(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -45,6 +69,32 @@ def find_titles_any_case(
     return movies.find_titles(keyed, given["change_log"].selectExpr("title AS search_term"))
 
 
+def resolve_external_ids(
+    spark: SparkSession, source: str, target: str | None = None, imdb_ids: Sequence[str] = ()
+) -> DataFrame:
+    """Find the movies and people of the given external ids, or else of those in the change log.
+
+    Both tables are first stored for such lookups, unless `source` already has them so.
+    """
+    given = open_tables(spark, source)
+    stored = _arranged(given, target, *external_ids.BY_EXTERNAL_ID.values())
+    return external_ids.resolve(stored, _named_or_logged(given, "imdb_id", imdb_ids))
+
+
+def match_title_fragments(
+    spark: SparkSession, source: str, target: str | None = None, terms: Sequence[str] = ()
+) -> DataFrame:
+    """Find the titles that contain the given terms, or else the titles named in the change log.
+
+    A term may hold the wildcards of `search_titles`. Search data for all titles is stored first,
+    unless `source` already has it.
+    """
+    given = open_tables(spark, source)
+    stored = _arranged(given, target, title_search.FRAGMENTS)
+    wanted = _named_or_logged(given, "title", terms).toDF("search_term")
+    return title_search.match_fragments(stored, wanted)
+
+
 def store_grouped_activity(
     spark: SparkSession,
     source: str,
@@ -67,9 +117,7 @@ def maintain_layouts(
     """
     given, store = open_tables(spark, source), Store(spark, target)
     draft = store.draft(seed=given)
-    plain = (name for name in TABLES if name in draft and name not in grouped.GROUPINGS)
-    draft.replace_all({name: draft[name] for name in plain if not draft.holds(name)})
-    arrangements.arrange(draft)
+    arrangements.copy_in_and_arrange(draft)
     draft.commit()
 
     draft = store.draft()
@@ -95,6 +143,16 @@ def profile_value_scatter(
     return profiles.value_scatter(rows, "movie_id", columns, rows_per_block)
 
 
+def profile_value_files(
+    spark: SparkSession,
+    source: str,
+    table: str = "movies",
+    columns: Sequence[str] = ("status", "quality"),
+) -> DataFrame:
+    """Count the rows and the stored files of each value in some columns of a table or copy."""
+    return profiles.value_files(open_tables(spark, source)[table], columns)
+
+
 def profile_hot_keys(spark: SparkSession, source: str) -> DataFrame:
     """Show how unevenly the rows of each foreign key are spread over its ids."""
     return profiles.hot_keys(open_tables(spark, source))

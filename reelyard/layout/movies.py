@@ -1,11 +1,15 @@
 """Copies of the movies, each arranged for one kind of lookup."""
 
+import re
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.catalogue.lookups import first_by_title, title_order
+from reelyard.functions.literals import quoted
+from reelyard.layout.entries import Partitions
 from reelyard.operators.frames import small_frame
 from reelyard.operators.joins import skew_join
 from reelyard.operators.numbering import number_rows
@@ -14,7 +18,10 @@ from reelyard.sources.store import Draft, Tables
 
 BY_TITLE, BY_CODES, BY_SEARCH_KEY = "movies_by_title", "movies_by_codes", "movies_by_search_key"
 
-_CODES = ("quality", "status")
+CODES = ("quality", "status")
+
+# The values that any catalog can hold as those of a partition. Empty text is not among them.
+_PLAIN_CODE = re.compile("[A-Za-z0-9]{1,16}")
 
 
 def store_by_title(draft: Draft, movies: DataFrame) -> None:
@@ -52,13 +59,37 @@ def _folder_name(code: Column) -> Column:
 
 def store_by_codes(draft: Draft, movies: DataFrame) -> None:
     """Write the movies into a folder per quality and status. Large folders get several writers."""
-    folders = {f"{code}_folder": _folder_name(F.col(code)) for code in _CODES}
+    folders = {f"{code}_folder": _folder_name(F.col(code)) for code in CODES}
     arranged = movies.withColumns(folders).hint("rebalance", *folders)
     root = draft.store.new_folder(BY_CODES)
     arranged.write.partitionBy(*folders).parquet(root)
     draft.attach(BY_CODES, arranged.schema, root, copy_of="movies")
 
 
+def code_partitions(tables: Tables) -> Partitions:
+    """The folders of `store_by_codes` as partitions, so that any SQL filter on a code picks some.
+
+    A value that is not plain goes by its folder's name in the catalog, and is translated back.
+    """
+    (root,) = tables.locations[BY_CODES].folders
+    values, translations = {}, {code: {} for code in CODES}
+    present = tables[BY_CODES].select(*CODES, *(f"{code}_folder" for code in CODES)).distinct()
+    for row in present.collect():
+        folder = "/".join([root, *(f"{code}_folder={row[f'{code}_folder']}" for code in CODES)])
+        values[folder] = []
+        for code in CODES:
+            is_plain = row[code] is None or _PLAIN_CODE.fullmatch(row[code])
+            values[folder].append(row[code] if is_plain else row[f"{code}_folder"])
+            if not is_plain:
+                translations[code][quoted(values[folder][-1])] = quoted(row[code])
+    shown_as = {
+        code: f"CASE {code} {' '.join(starmap('WHEN {} THEN {}'.format, odd.items()))} ELSE {code} END"
+        for code, odd in translations.items()
+        if odd
+    }
+    return Partitions(CODES, values, shown_as)
+
+
 def with_codes(tables: Tables, **wanted: str | None) -> DataFrame:
     """The movies with exactly the given `quality` or `status`, from their folders if any."""
     movies = tables[BY_CODES if BY_CODES in tables else "movies"]

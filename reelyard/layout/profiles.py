@@ -11,6 +11,8 @@ from reelyard.operators.numbering import number_rows
 from reelyard.quality.parents import id_uses
 from reelyard.schema import TABLES, TEXT, Field
 
+VALUE_FILES = "value_files"
+
 
 def value_scatter(
     rows: DataFrame, key: str, columns: Sequence[str], rows_per_block: int
@@ -37,6 +39,30 @@ def value_scatter(
     )
 
 
+def value_files(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each value of some columns, its share of the rows and of the files that really hold them.
+
+    A filter on a value that touches nearly all files can skip none, however rare the value is.
+    """
+    files = len(stored.inputFiles())
+    file = F.col("_metadata.file_path") if files else F.lit(None)
+    values = (F.col(each).cast("string") for each in columns)
+    return (
+        stored.select(file.alias("_file"), *values)
+        .unpivot("_file", list(columns), "column_name", "column_value")
+        .groupBy("column_name", "column_value")
+        .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT _file) AS files_touched"))
+        .selectExpr(
+            "column_name",
+            "column_value",
+            "row_count",
+            f"row_count / {stored.count()} AS row_share",
+            "files_touched",
+            f"files_touched / {files} AS file_share",
+        )
+    )
+
+
 def hot_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each foreign key in use: its rows, its distinct ids, and the id with the most rows.
 

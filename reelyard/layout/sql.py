@@ -15,6 +15,18 @@ FROM change_log c JOIN movies m
   ON upper(replace(c.title, 'ß', 'ss')) = upper(replace(m.title, 'ß', 'ss'))
 """
 
+RESOLVE_EXTERNAL_IDS_SQL = """
+FROM (SELECT DISTINCT imdb_id FROM change_log WHERE imdb_id IS NOT NULL)
+LEFT JOIN (SELECT imdb_id, 'movies' AS table_name, movie_id AS row_id, title AS row_name FROM movies
+           UNION ALL SELECT imdb_id, 'people', person_id, full_name FROM people) USING (imdb_id)
+"""
+
+MATCH_TITLE_FRAGMENTS_SQL = """
+SELECT search_term, movie_id, title
+FROM (SELECT DISTINCT title AS search_term FROM change_log)
+JOIN movies ON title LIKE '%' || search_term || '%'
+"""
+
 STORE_GROUPED_ACTIVITY_SQL = """
 SELECT user_id, movie_id, count(*) AS watch_count, sum(seconds_watched)::BIGINT AS total_seconds,
        max(watched_at) AS last_watched_at

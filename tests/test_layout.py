@@ -13,6 +13,11 @@ from tests.messy import messy_tables
 from tests.support import SPREAD_OUT, assert_matches_sql, bag, final_plan, local_path, settings
 
 
+def _hot_pieces(tables):
+    pieces = tables.locations["watch_history"].folders
+    return tuple(piece for piece in pieces if grouped.bucket_of(piece) is None)
+
+
 def test_sorted_files_cover_separate_ranges(spark, messy, target):
     with settings(spark, SPREAD_OUT):
         stored = jobs.store_sorted_by_title(spark, messy, target)
@@ -57,12 +62,12 @@ def test_hot_keys_stay_outside_the_buckets_and_later_rows_are_not_missed(spark,
     summary = jobs.store_grouped_activity(spark, messy, target, rows_per_bucket=60)
     assert_matches_sql(summary, messy, sql.STORE_GROUPED_ACTIVITY_SQL)
     draft = Store(spark, target).draft()
-    _, overflow = draft.locations["watch_history"].folders
+    overflow = draft.read("watch_history", _hot_pieces(draft))
     viewings = Counter(row["user_id"] for row in messy_tables()["watch_history"])
     average = viewings.total() / draft.locations["watch_history"].buckets
     above_a_bucket = {user: n for user, n in viewings.items() if n > max(average, 60)}
     assert 1 in above_a_bucket
-    assert Counter(pq.read_table(local_path(overflow))["user_id"].to_pylist()) == above_a_bucket
+    assert Counter(row.user_id for row in overflow.collect()) == above_a_bucket
 
     draft.append("watch_history", draft["watch_history"])
     doubled = grouped.summarise(draft, "watch_history", grouped.viewings_per_movie)
@@ -77,7 +82,7 @@ def test_every_file_is_in_key_order_and_a_hot_key_spans_several(spark, messy, ta
         for file in stored[name].inputFiles():
             keys = pq.read_table(local_path(file), columns=list(order))
             assert keys == keys.sort_by([(column, "ascending") for column in order])
-    assert len(list(local_path(stored.locations["watch_history"].folders[1]).glob("part-*"))) > 1
+    assert len(stored.read("watch_history", _hot_pieces(stored)).inputFiles()) > 1
 
 
 def test_both_layouts_give_the_same_answers(spark, messy):
