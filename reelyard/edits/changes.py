@@ -19,7 +19,9 @@ from reelyard.edits.counters import restart_values, start_counters
 from reelyard.edits.defaults import as_new_rows
 from reelyard.edits.result import after_changes
 from reelyard.functions.times import load_time, moment
-from reelyard.operators.joins import skew_join
+from reelyard.layout.pieces import change_rows
+from reelyard.operators.lineage import save
+from reelyard.operators.matching import drop_matching
 from reelyard.operators.numbering import number_rows
 from reelyard.quality.report import IntegrityError, require_integrity
 from reelyard.schema import TABLES
@@ -96,8 +98,7 @@ class Changes:
 
     def delete_matching(self, name: str, keys: DataFrame) -> "Changes":
         """Remove the rows that equal a row of `keys` in its columns."""
-        kept = skew_join(self.tables[name], keys.distinct(), keys.columns, "left_anti")
-        return self._with(name, kept.select(*TABLES[name].columns))
+        return self._with(name, drop_matching(self.tables[name], save(keys.distinct())))
 
     def commit(self) -> Tables:
         """Store all changes as one version, or raise `IntegrityError` and store none.
@@ -116,7 +117,7 @@ class Changes:
         draft.next_ids.update(self.next_ids)
         draft.replace_all(self.rewritten)
         for name, rows in self.appended.items():
-            draft.append(name, rows)
+            change_rows(draft, name, added=rows)
         if affected:
             require_integrity(draft, affected)
         return draft.commit()

@@ -10,7 +10,8 @@ from reelyard.facts import reply_links
 from reelyard.operators.forests import mark_ancestors
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import mark_matches, skew_join
-from reelyard.operators.lineage import save
+from reelyard.operators.lineage import Saved, save
+from reelyard.operators.matching import drop_matching, join_matching, keep_matching
 
 # The tables that a purge deletes from, with the report column that counts their rows.
 PURGE_COUNTS = {
@@ -21,19 +22,11 @@ PURGE_COUNTS = {
 }
 
 
-def _without(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    return skew_join(rows, keys.select(column), column, "left_anti").select(*rows.columns)
-
-
-def without_titles(tables: Mapping[str, DataFrame], purged: DataFrame) -> dict[str, DataFrame]:
-    """Four tables without the movies and people of the distinct `imdb_id` values, and the links."""
-    gone = skew_join(tables["movies"], purged.select("imdb_id"), "imdb_id", "left_semi")
-    return {
-        "movies": _without(tables["movies"], purged, "imdb_id"),
-        "people": _without(tables["people"], purged, "imdb_id"),
-        "movie_genres": _without(tables["movie_genres"], gone, "movie_id"),
-        "movie_cast": _without(tables["movie_cast"], gone, "movie_id"),
-    }
+def without_titles(tables: Mapping[str, DataFrame], imdb_ids: Saved) -> dict[str, DataFrame]:
+    """Four tables without the movies and people that have one of the ids, and without the links."""
+    gone = save(keep_matching(tables["movies"], imdb_ids).select("movie_id"))
+    keys = {"movies": imdb_ids, "people": imdb_ids, "movie_genres": gone, "movie_cast": gone}
+    return {name: drop_matching(tables[name], each) for name, each in keys.items()}
 
 
 def purge_titles(tables: Mapping[str, DataFrame], edits: DataFrame) -> Edit:
@@ -46,7 +39,7 @@ def purge_titles(tables: Mapping[str, DataFrame], edits: DataFrame) -> Edit:
     wanted = save(requests.select("imdb_id").dropna().distinct())
     counts = {f"n_{name}": f"count_if(found_in = '{name}')" for name in (*PURGE_COUNTS, "others")}
     outcomes = save(
-        union_all([wanted.rows, _rows_affected(tables, wanted.lookup)])
+        union_all([wanted.rows, _rows_affected(tables, wanted)])
         .groupBy("imdb_id")
         .agg(*(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
         .selectExpr(
@@ -59,14 +52,14 @@ def purge_titles(tables: Mapping[str, DataFrame], edits: DataFrame) -> Edit:
     return Edit(
         report=outcomes.rows,
         refused=_unfulfilled(requests, outcomes.lookup, "imdb_id", success="purged"),
-        rewritten=without_titles(tables, outcomes.lookup.where("outcome = 'purged'")),
+        rewritten=without_titles(tables, outcomes.where("outcome = 'purged'").only("imdb_id")),
     )
 
 
-def _rows_affected(tables: Mapping[str, DataFrame], wanted: DataFrame) -> DataFrame:
+def _rows_affected(tables: Mapping[str, DataFrame], wanted: Saved) -> DataFrame:
     """The rows that each `imdb_id` would delete, by table; under `others`, those in its way."""
-    movies = save(skew_join(tables["movies"][["imdb_id", "movie_id"]], wanted, "imdb_id"))
-    people = skew_join(tables["people"], wanted, "imdb_id").select("imdb_id", "person_id")
+    movies = save(join_matching(tables["movies"][["imdb_id", "movie_id"]], wanted, "imdb_id"))
+    people = join_matching(tables["people"], wanted, "imdb_id").select("imdb_id", "person_id")
     activity = union_all(
         tables[name].select("movie_id") for name in ("ratings", "movie_comments", "watch_history")
     )
@@ -79,9 +72,9 @@ def _rows_affected(tables: Mapping[str, DataFrame], wanted: DataFrame) -> DataFr
     found = [
         ("movies", movies.rows),
         ("people", people),
-        ("movie_genres", skew_join(tables["movie_genres"], movies.lookup, "movie_id")),
-        ("movie_cast", skew_join(tables["movie_cast"], movies.lookup, "movie_id")),
-        ("others", activity.join(movies.lookup, "movie_id")),
+        ("movie_genres", join_matching(tables["movie_genres"], movies, "movie_id")),
+        ("movie_cast", join_matching(tables["movie_cast"], movies, "movie_id")),
+        ("others", join_matching(activity, movies, "movie_id")),
         ("others", credits.where("credited_on IS DISTINCT FROM imdb_id")),
     ]
     return union_all(rows.selectExpr("imdb_id", f"'{name}' AS found_in") for name, rows in found)
@@ -104,11 +97,11 @@ def delete_comments(comments: DataFrame, edits: DataFrame) -> Edit:
                            ELSE 'not_found' END AS outcome""",
         )
     )
-    deleted = outcomes.lookup.where("outcome = 'deleted'")
+    deleted = outcomes.where("outcome = 'deleted'").only("comment_id")
     return Edit(
         report=outcomes.rows,
         refused=_unfulfilled(requests, outcomes.lookup, "comment_id", success="deleted"),
-        rewritten={"movie_comments": _without(comments, deleted, "comment_id")},
+        removed={"movie_comments": deleted},
     )
 
 

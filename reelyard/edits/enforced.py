@@ -19,7 +19,7 @@ from reelyard.edits.result import Edit, refusals
 from reelyard.edits.updates import BAD_STATUS
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import mark_matches, skew_join
-from reelyard.operators.lineage import checkpoint
+from reelyard.operators.lineage import checkpoint, save
 from reelyard.operators.numbering import number_rows
 from reelyard.operators.windows import id_stretch, running
 
@@ -133,7 +133,7 @@ def _net_tables(
     now: datetime,
 ) -> dict[str, DataFrame]:
     """The stored rows that were never removed, and the inserted ones that were not either."""
-    purged = history.where("outcome = 'purged' AND occupied")
+    purged = save(history.where("outcome = 'purged' AND occupied").select("imdb_id"))
     lasting = history.where("outcome = 'inserted' AND lasts")
     added = inserts.linked_rows(lasting, now)
     net = {

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.concurrency import run_together
 from reelyard.edits import counters, deletes, erasure, inserts, ratings, replay, script, updates
+from reelyard.edits.merging import merge_duplicates
 from reelyard.edits.result import Edit
 from reelyard.edits.statements import (
     MOVIE_KINDS,
@@ -127,6 +128,17 @@ def erase_inactive_users(spark: SparkSession, source: str, target: str | None =
     return erasure.erasure_report(before, draft.commit())
 
 
+def merge_duplicate_entries(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Merge the movies and the people that share an external id, and move what refers to them."""
+    draft = Store(spark, target).draft(seed=open_tables(spark, source))
+    with kept_current(draft):
+        report = merge_duplicates(draft)
+    draft.commit()
+    return report
+
+
 def run_edit_script(
     spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:

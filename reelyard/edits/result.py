@@ -8,6 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from reelyard.concurrency import run_together
+from reelyard.layout.pieces import change_rows
+from reelyard.operators.lineage import Saved
+from reelyard.operators.matching import drop_matching
 from reelyard.sources.store import Draft
 
 REFUSED = "refused_statements"
@@ -30,17 +33,23 @@ def after_changes(
 
 @dataclass(frozen=True)
 class Edit:
-    """A `report` for the caller, the statements `refused`, and the changes that the rest make."""
+    """A `report` for the caller, the statements `refused`, and the changes that the rest make.
+
+    A table is either `rewritten`, or loses the rows that match the `removed` keys. Rows are
+    `appended` after that.
+    """
 
     report: DataFrame
     refused: DataFrame
     rewritten: Mapping[str, DataFrame] = field(default_factory=dict)
+    removed: Mapping[str, Saved] = field(default_factory=dict)
     appended: Mapping[str, DataFrame] = field(default_factory=dict)
     next_ids: Mapping[str, int] = field(default_factory=dict)
 
     def applied_to(self, tables: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
         """The tables as a following edit sees them. Nothing is written."""
-        return after_changes(tables, self.rewritten, self.appended)
+        reduced = {name: drop_matching(tables[name], keys) for name, keys in self.removed.items()}
+        return after_changes(tables, {**self.rewritten, **reduced}, self.appended)
 
     def write_to(self, draft: Draft) -> None:
         """Write the changes and the refused statements into the next version of a store."""
@@ -48,6 +57,9 @@ class Edit:
         run_together(
             draft.spark,
             *(partial(draft.replace, name, rows) for name, rows in self.rewritten.items()),
-            *(partial(draft.append, name, rows) for name, rows in appended.items()),
+            *(
+                partial(change_rows, draft, name, appended.get(name), self.removed.get(name))
+                for name in {*appended, *self.removed}
+            ),
         )
         draft.next_ids.update(self.next_ids)

@@ -45,7 +45,8 @@ def apply_edit_script(change_log: DataFrame, draft: Draft, now: datetime) -> Dat
     Edit(
         report=changes,
         refused=union_all(step.refused for step in steps),
-        rewritten={name: tables[name] for name in EDITED},
+        rewritten={name: tables[name] for name in EDITED if name not in delete.removed},
+        removed=delete.removed,
         next_ids={**next_ids, **insert.next_ids, **add.next_ids},
     ).write_to(draft)
     sizes = [_tally(before[name], name, "rows_before") for name in EDITED]

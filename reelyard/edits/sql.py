@@ -204,3 +204,49 @@ ERASE_INACTIVE_USERS_SQL = (
         ("watch_history", _OF_ERASED, "false"),
     )
 )
+
+MERGE_DUPLICATE_ENTRIES_SQL = """
+WITH members AS (
+    SELECT *, min(id) OVER shared AS kept_id
+    FROM (SELECT 'movies' AS table_name, movie_id AS id, imdb_id FROM movies
+          UNION ALL SELECT 'people', person_id, imdb_id FROM people)
+    WHERE imdb_id IS NOT NULL WINDOW shared AS (PARTITION BY table_name, imdb_id)
+    QUALIFY count(*) OVER shared > 1
+), films AS (
+    SELECT id AS movie_id, kept_id AS film FROM members WHERE table_name = 'movies'
+), persons AS (
+    SELECT id AS person_id, kept_id AS person FROM members WHERE table_name = 'people'
+), credits AS (
+    SELECT DISTINCT coalesce(film, movie_id) AS m, coalesce(person, person_id) AS p, cast_role
+    FROM movie_cast LEFT JOIN films USING (movie_id) LEFT JOIN persons USING (person_id)
+), scores AS (
+    FROM ratings JOIN films USING (movie_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, film ORDER BY rated_at DESC, score DESC NULLS LAST) = 1
+), given(table_name, id) AS (
+    SELECT 'people', person_id FROM movie_cast
+    UNION ALL SELECT 'movies', movie_id FROM movie_cast
+    UNION ALL SELECT 'movies', movie_id FROM movie_genres
+    UNION ALL SELECT 'movies', movie_id FROM movie_comments
+    UNION ALL SELECT 'movies', movie_id FROM ratings
+    UNION ALL SELECT 'movies', movie_id FROM watch_history
+), merged(table_name, id) AS (
+    SELECT 'people', p FROM credits
+    UNION ALL SELECT 'movies', m FROM credits
+    UNION ALL SELECT 'movies', film FROM (
+        SELECT DISTINCT film, genre_id FROM movie_genres JOIN films USING (movie_id))
+    UNION ALL SELECT 'movies', film FROM movie_comments JOIN films USING (movie_id)
+    UNION ALL SELECT 'movies', film FROM scores
+    UNION ALL SELECT 'movies', film FROM watch_history JOIN films USING (movie_id))
+SELECT g.*,
+       (SELECT count(*) FROM given JOIN members USING (table_name, id)
+        WHERE table_name = g.table_name AND kept_id = g.kept_id AND id <> kept_id)
+           AS references_moved,
+       (SELECT count(*) FROM merged WHERE table_name = g.table_name AND id = g.kept_id)
+           AS references_after,
+       (SELECT sign(sum(score)) * ((200 * abs(sum(score)) + count(*)) // (2 * count(*))) / 100
+        FROM scores WHERE g.table_name = 'movies' AND film = g.kept_id AND score IS NOT NULL)
+           AS avg_score
+FROM (SELECT table_name, kept_id, imdb_id, count(*) - 1 AS entries_removed
+      FROM members GROUP BY ALL) g
+"""
