@@ -51,6 +51,7 @@ def start_afresh(draft: Draft) -> None:
         draft.drop(name)
     draft.applied_through.clear()
     draft.next_ids.clear()
+    draft.batches.clear()
 
 
 def create_tables(draft: Draft) -> None:

@@ -27,21 +27,28 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
 
-def screen(table: Table, rows: DataFrame, parents: Mapping[str, Saved]) -> Screened:
+def screen(
+    table: Table, rows: DataFrame, parents: Mapping[str, Saved], stored: Saved | None = None
+) -> Screened:
     """Give each row the first verdict that applies; the rows without one keep every rule.
 
     A row is `invalid` if it breaks a rule by itself, a `duplicate` if a valid row that takes
     precedence has its key or a unique value, and an `orphan` if it points to an id that is not
     among the loaded `parents`.
+
+    If the rows are to join others, `stored` has the distinct primary keys of those that they repeat
+    or point to. Stored rows take precedence and count as loaded.
     """
     invalid = " OR ".join([*rules.row_rules(table).values(), rules.incomplete_key(table)])
     checked = rows.withColumn("verdict", F.expr(f"IF({invalid}, 'invalid', NULL)"))
     decided = _reject_repeated_keys(table, checked)
+    if stored:
+        decided = _reject(mark_matches(decided, stored.lookup, "is_stored"), "duplicate", "is_stored")
     for column in table.unique.values():
         decided = _reject_losers(decided, checked, [column], "min", table.id_column)
     for key in sorted(table.foreign_keys, key=lambda key: key.parent == table.name):
         if key.parent == table.name:
-            decided = _reject_rootless(table, decided, key)
+            decided = _reject_rootless(table, decided, key, stored)
         else:
             decided = _reject(mark_dangling(decided, key, parents), "orphan", key.rule)
 
@@ -100,9 +107,14 @@ def _reject_losers(
     return _reject(contested, "duplicate", f"{standing} <> winner").drop("winner")
 
 
-def _reject_rootless(table: Table, decided: DataFrame, key: ForeignKey) -> DataFrame:
-    """In a table that points to itself, a row needs an accepted chain up to a top-level row."""
+def _reject_rootless(
+    table: Table, decided: DataFrame, key: ForeignKey, stored: Saved | None
+) -> DataFrame:
+    """In a table that points to itself, a row needs an accepted chain to a top or stored row."""
     links = decided.where("verdict IS NULL").select(table.id_column, key.column)
+    if stored:
+        answers = mark_matches(links, stored.lookup.toDF(key.column), "is_stored")
+        links = answers.selectExpr(table.id_column, f"IF(is_stored, NULL, {key.column})")
     traced = trace_roots(scratch_table(links.toDF("node", "parent")))
     rootless = save(traced.where("state <> 'rooted'").select("node").toDF(table.id_column))
     return _reject(mark_matches(decided, rootless.lookup, "rootless"), "orphan", "rootless")

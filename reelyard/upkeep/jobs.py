@@ -1,15 +1,36 @@
-"""Jobs on the store at `source`."""
+"""Jobs that look after a store. It is the one at `source`, unless they have a `target`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.concurrency import map_together
+from reelyard.layout.grouped import grouping_of
+from reelyard.layout.pieces import merge_pieces
 from reelyard.operators.frames import small_frame
-from reelyard.sources.store import Store
-from reelyard.upkeep import versions
+from reelyard.sources import files
+from reelyard.sources.store import Store, open_tables
+from reelyard.upkeep import batches, versions
 
 _LISTING = "table_name string, version bigint, row_count bigint, folders int, description string"
 
 
+def apply_batch(
+    spark: SparkSession, source: str, target: str | None = None, batch_no: int = 1
+) -> DataFrame:
+    """Apply one batch of activity and edits to a store, and list the totals of its movies.
+
+    `source` holds any of `movie_comments`, `ratings`, `watch_history` and `change_log`. A `target`
+    without users and movies first takes them from there. Give every batch a higher number than the
+    last; a number that was applied before changes nothing.
+    """
+    given, store = open_tables(spark, source), Store(spark, target)
+    batch = {name: given[name] for name in batches.CONTENTS if given.has_files(name)}
+    if not batch:
+        raise ValueError(f"There is none of {', '.join(batches.CONTENTS)} at {source}")
+    batches.start_store(store, given)
+    stored = batches.apply_batch(store, batch_no, batch)
+    return stored[batches.FIGURES].where(f"batch_no = {batch_no}")
+
+
 def list_tables(spark: SparkSession, source: str) -> DataFrame:
     """List the tables of the latest version with their numbers of rows and of folders."""
     tables = Store(spark, source).latest()
@@ -40,10 +61,15 @@ def compare_versions(
 
 
 def compact_store(spark: SparkSession, source: str) -> DataFrame:
-    """Merge the folders that appends have left behind, and list the tables afterwards."""
+    """Merge the folders that appends have left behind, and list the tables afterwards.
+
+    A grouped table that has grown gets as many buckets as suit it now.
+    """
     draft = Store(spark, source).draft()
     before = dict(draft.locations)
     map_together(spark, draft.compact, draft)
+    for name in [name for name in draft if grouping_of(draft, name)]:
+        merge_pieces(draft, name)
     if draft.locations != before:
         draft.commit()
     return list_tables(spark, source)
@@ -58,7 +84,12 @@ def unused_folders(spark: SparkSession, source: str, keep_versions: int = 1) ->
     last = store.latest().version
     kept = (store.at(version) for version in range(last, max(last - keep_versions, 0), -1))
     listed = {f for tables in kept for each in tables.locations.values() for f in each.folders}
-    # A folder is also in use if one of the sections inside it is.
-    used = listed | {folder.rsplit("/", 1)[0] for folder in listed}
-    unused = [(folder,) for folder in store.data_folders() if folder not in used]
+    # Of a folder whose sections or pieces are listed one by one, some may have been replaced.
+    divided = {folder.rsplit("/", 1)[0] for folder in listed}
+    unused = [
+        (part,)
+        for folder in store.data_folders()
+        for part in (files.matching(spark, f"{folder}/*=*") if folder in divided else [folder])
+        if part not in listed
+    ]
     return small_frame(spark, unused, "folder string")
