@@ -121,9 +121,19 @@ def bpe_round_trip(spark: SparkSession, source: str, rank_file: str | None = Non
     return byte_bpe.round_trip(read_table(spark, source, "documents"), ranks).drop("ids")
 
 
-def declared_licenses(spark: SparkSession, source: str, min_containment: float = 0.8) -> DataFrame:
-    """List the licenses whose standard wording each document holds."""
+def declared_licenses(
+    spark: SparkSession,
+    source: str,
+    min_containment: float = 0.8,
+    template_table: str | None = None,
+) -> DataFrame:
+    """List the licenses whose standard wording each document holds.
+
+    `template_table` is a Parquet table with the `license` and `text` of further templates.
+    """
     templates = small_frame(spark, TEMPLATES, TEMPLATE_COLUMNS)
+    if template_table:
+        templates = templates.union(spark.read.parquet(template_table).select(*templates.columns))
     scanned = scan_licenses(read_table(spark, source, "documents"), templates, min_containment)
     return scanned.selectExpr(
         "doc_id",

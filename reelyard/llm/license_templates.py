@@ -1,11 +1,14 @@
-"""The standard wording by which texts declare common licenses."""
+"""The standard wording by which texts declare common licenses.
+
+Words in braces tell a license from its relatives, and must appear unchanged.
+"""
 
 TEMPLATE_COLUMNS = "license string, text string"
 
 # Customary one-line notices and the opening words of license headers, by SPDX identifier.
 _NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Released under {the MIT License}."),
+    ("MIT", "Licensed under {the MIT License}."),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -13,7 +16,7 @@ _NOTICES = (
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
         "publish, distribute, sublicense, and/or sell copies of the Software",
     ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}."),
     (
         "BSD-2-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are "
@@ -30,11 +33,11 @@ _NOTICES = (
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3."),
-    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-1.1", "subject to the terms of the {Mozilla Public License, v. 1.1}."),
+    ("MPL-1.1", "contents of this file are subject to the {Mozilla Public License Version 1.1}"),
+    ("MPL-2.0", "subject to the terms of the {Mozilla Public License, v. 2.0}."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("CC0-1.0", "{CC0 1.0} Universal Public Domain Dedication"),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
 
@@ -111,17 +114,37 @@ _LICENSES = (
     ("Unlicense", _UNLICENSE),
 )
 
-_GNU_HEADER = (
-    "under the terms of the GNU {} Public License as published by the Free Software Foundation, "
-    "either version {} of the License"
+# The headings with which the long licenses begin, and the grant of the Apache License.
+_HEADINGS = (
+    ("Apache-2.0", "{Apache License Version 2.0}, January 2004"),
+    (
+        "Apache-2.0",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to "
+        "You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright "
+        "license to reproduce, prepare Derivative Works of, publicly display, publicly perform, "
+        "sublicense, and distribute the Work and such Derivative Works in Source or Object form.",
+    ),
+    ("MPL-1.1", "{Mozilla Public License Version 1.1} 1. Definitions."),
+    ("MPL-2.0", "{Mozilla Public License Version 2.0} 1. Definitions"),
+    ("CC0-1.0", "Creative Commons Legal Code {CC0 1.0} Universal"),
 )
+
+# The name, version and date of each GNU license, and the ways in which texts name one.
 _GNU_LICENSES = {
-    "GPL-2.0": ("General", "2"),
-    "GPL-3.0": ("General", "3"),
-    "LGPL-2.1": ("Lesser General", "2.1"),
-    "LGPL-3.0": ("Lesser General", "3"),
-    "AGPL-3.0": ("Affero General", "3"),
+    "GPL-1.0": ("General", "1", "February 1989"),
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
 }
+_GNU_WORDINGS = (
+    "licensed {{under the GNU {0} Public License, version {1}}}.",
+    "{{GNU {0} Public License Version {1}, {2}}}",
+    "under the terms of the {{GNU {0} Public License}} as published by the Free Software "
+    "Foundation, either {{version {1}}} of the License",
+)
 
 _COMMONS_TERMS = {
     "BY": "Attribution",
@@ -132,13 +155,23 @@ _COMMONS_TERMS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-TEMPLATES = (
+_WORDED = (
     *_NOTICES,
     *_LICENSES,
-    *((name, _GNU_HEADER.format(*wording)) for name, wording in _GNU_LICENSES.items()),
-    *((f"CC-{code}-4.0", f"Licensed under CC {code} 4.0.") for code in _COMMONS_TERMS),
+    *_HEADINGS,
+    *((name, each.format(*own)) for name, own in _GNU_LICENSES.items() for each in _GNU_WORDINGS),
+    *((f"CC-{code}-4.0", f"Licensed under {{CC {code} 4.0}}.") for code in _COMMONS_TERMS),
     *(
-        (f"CC-{code}-4.0", f"Creative Commons {terms} 4.0 International License")
+        (f"CC-{code}-4.0", f"Creative {{Commons {terms} 4.0}} International License")
         for code, terms in _COMMONS_TERMS.items()
     ),
 )
+
+# The identifiers that are recognised in an SPDX tag.
+_TAGGED = (
+    *dict.fromkeys(name for name, _ in _WORDED if not name.startswith("LicenseRef")),
+    *(f"{name}-{scope}" for name in _GNU_LICENSES for scope in ("only", "or-later")),
+    *("0BSD", "Apache-1.1", "BSL-1.0", "EPL-1.0", "EPL-2.0", "EUPL-1.2", "MIT-0", "Zlib"),
+)
+
+TEMPLATES = (*_WORDED, *((name, f"{{SPDX-License-Identifier: {name}}}") for name in _TAGGED))

@@ -1,8 +1,9 @@
 """Finding license wording anywhere in a text, with built-in Spark functions only.
 
 A text becomes a sequence of two-word shingles, over which small overlapping windows slide. The
-MinHash bands of a window retrieve the template windows that resemble it. Each of those says where
-the whole template would lie, and the template's shingles are then counted exactly in that place.
+MinHash bands of a window retrieve the template windows that resemble it, and each of those votes
+for the place where the whole template would lie. Only these votes are shuffled. The texts that have
+any are then read again, and the template's shingles are counted exactly, once in each place.
 """
 
 import math
@@ -11,30 +12,30 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelyard.functions.evaluation import evaluated_once
 from reelyard.llm.columns import let
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import Saved, save
+from reelyard.operators.matching import join_matching
 
 WINDOW = 4
 STRIDE = 2
 ROWS_PER_BAND = 2
 
-# Three shingles in a row of a template, or all of a shorter one, fall into one window of the text
-# and give it at least this Jaccard similarity to a window of the template.
+# Three shingles in a row of a template, or all of a shorter one, fall into one window of the text,
+# include its second shingle, and give it at least this Jaccard similarity to a template window.
 WINDOW_SIMILARITY = 0.5
 
-# Up to this many distinct template shingles are put in the plan, to skip windows without them.
-MAX_INLINE_SHINGLES = 20_000
-
 # An index of up to this size is always broadcast, since the windows are costly to shuffle.
-_SMALL_INDEX_BYTES = 16 << 20
-
-# A template of more shingles is verified only where a text has enough known shingles to hold it.
-_LONG = 64
+SMALL_INDEX_BYTES = 16 << 20
 
 # The share of its length by which a template may be stretched by words that were put in.
-_SLACK = 0.25
+SLACK = 0.25
+
 _WORD = r"[\p{L}\p{N}]+"
+_ESSENTIAL = r"\{([^{}]*)\}"
+_SEEN = [f"seen_{n}" for n in range(WINDOW)]
+_KNOWN = [f"known_{n}" for n in range(WINDOW)]
 
 
 def bands_needed(miss_rate: float) -> int:
@@ -47,63 +48,43 @@ def find_notices(
 ) -> DataFrame:
     """Every place where a document holds a template: `doc_id`, `license`, `word`, `containment`.
 
-    `templates` has a `license` and a `text` of three words or more; other rows are ignored. Case,
-    punctuation and line breaks do not count. `word` is where the template's first word would be,
-    from 0, and `containment` the share of the template's distinct shingles found there. Of matches
-    that overlap, the longest wins, measured in shingles found less shingles missing. So a license
-    is taken neither for a part of itself nor for a sister license that has a clause more.
-    Rows with one `doc_id` count as one document.
+    `templates` has a `license` and a `text` of three words or more; other rows are ignored. Phrases
+    in braces, such as a name and version, must be there unchanged. Case, punctuation and line
+    breaks do not count. `word` is where the template's first word would be, from 0, and
+    `containment` the share of the template's distinct shingles found there. Of matches that
+    overlap, the longest wins, measured in shingles found less shingles missing, and equal ones all
+    stay. So a license is taken neither for a part of itself nor for a sister with a clause more.
+
+    Texts of any length are scanned whole. Rows with one `doc_id` count as one document.
     """
     bands = bands_needed(miss_rate)
-    patterns = save(
-        templates.select("license", _shingles(_words()).alias("pattern"))
-        .where("license IS NOT NULL AND size(pattern) >= 2")
-        .distinct()
-        .withColumn("template", F.xxhash64("license", "pattern"))
-        .withColumn("shingles", F.size(F.array_distinct("pattern"))),
-        longest="coalesce(max(size(pattern)), 0)",
-        longest_short=f"coalesce(max(IF(size(pattern) <= {_LONG}, size(pattern), 0)), 0)",
-        fewest_long=f"min(IF(size(pattern) > {_LONG}, shingles, NULL))",
-    )
-    offset = F.explode(_window_starts(F.size("pattern"), stride=1))
-    sketches = save(
-        patterns.rows.withColumn("offset", offset).select(
-            "template",
-            "offset",
-            (F.size("pattern") > _LONG).alias("is_long"),
-            _bands(F.slice("pattern", F.col("offset") + 1, WINDOW), bands).alias("sketch"),
-        )
+    patterns = save(_patterns(templates, min_containment))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    places = save(_voted_places(texts, patterns.rows, bands))
+    regions = (
+        join_matching(texts, places, "digest")
+        .select("doc_id", "places", evaluated_once(_shingles(F.col("text"))).alias("all"))
+        .selectExpr("doc_id", "all", "inline(places)")
+        .withColumn("first", F.expr("greatest(word - slack, 0)"))
+        .withColumn("region", F.expr("slice(all, first + 1, length + 2 * slack)"))
+        .select("doc_id", "template", "word", "votes", "region")
     )
-    index = save(sketches.rows.withColumn("band", F.explode("sketch")).drop("sketch"))
-    windows = (
-        _windows(docs, patterns, min_containment)
-        .withColumn("bands", F.explode(F.array(_bands(F.col("window"), bands))))
-        .withColumn("band", F.explode("bands"))
+    verified = (
+        skew_join(regions, _lookup(patterns), "template")
+        .withColumn("found", evaluated_once(F.array_intersect("pattern", "region")))
+        .withColumn("containment", F.size("found") / F.col("shingles"))
+        .where(F.col("containment") >= min_containment)
+        .where(F.size(F.array_except("essential", "found")) == 0)
     )
-    similar = skew_join(windows, _lookup(index), "band").where("dense OR NOT is_long")
-    # Two windows meet once for each band that they share, and are verified only at the first.
-    shared = F.array_intersect("bands", "sketch")
-    pairs = skew_join(similar, _lookup(sketches), ["template", "offset", "is_long"])
-    firsts = pairs.where(F.get(shared, 0) == F.col("band"))
-    retrieved = skew_join(firsts, patterns.lookup, "template")
-    verified = retrieved.select(
-        "doc_id",
-        "license",
-        "template",
-        "shingles",
-        F.expr("start - offset AS word"),
-        F.size("pattern").alias("length"),
-        _containment().alias("containment"),
-        F.size(shared).alias("votes"),
-    ).where(F.col("containment") >= min_containment)
-    places = verified.groupBy(verified.drop("votes").columns)
-    return _best_of_overlapping(places.agg(F.sum("votes").alias("votes")))
+    kept = "doc_id license template shingles word length containment votes".split()
+    return _best_of_overlapping(verified.select(*kept).distinct())
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame, min_containment: float = 0.8) -> DataFrame:
     """One row per row of `docs`: `doc_id`, its sorted `licenses` and their best `containment`.
 
-    A text without a notice, also a null or empty one, has an empty list and a null containment.
+    A text without a notice, also a null or empty one, has an empty list and a null containment, as
+    all have if there are no templates. No documents give no rows.
     """
     found = (
         find_notices(docs, templates, min_containment)
@@ -120,126 +101,111 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, min_containment: float
 
 
 def _lookup(index: Saved) -> DataFrame:
-    return F.broadcast(index.rows) if index.bytes <= _SMALL_INDEX_BYTES else index.lookup
+    return F.broadcast(index.rows) if index.bytes <= SMALL_INDEX_BYTES else index.lookup
 
 
-def _words() -> Column:
-    text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+def _words(text: Column) -> Column:
+    lowered = F.lower(F.coalesce(text.cast("string"), F.lit("")))
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
-def _shingles(words: Column) -> Column:
-    """All pairs of neighbouring words, in order."""
+def _shingles(text: Column) -> Column:
+    """The 64-bit hashes of all pairs of neighbouring words, in order."""
 
-    def pairs(bound: Column) -> Column:
-        later = F.slice(bound, 2, F.size(bound))
-        return F.transform(later, lambda word, i: F.concat_ws(" ", bound[i], word))
+    def pairs(words: Column) -> Column:
+        later = F.slice(words, 2, F.size(words))
+        return F.transform(later, lambda word, i: F.xxhash64(words[i], word))
 
-    return let(words, pairs)
+    return let(_words(text), pairs)
 
 
-def _window_starts(shingles: Column, stride: int) -> Column:
-    """Where the windows begin that cover so many shingles."""
-    return F.sequence(F.lit(0), F.greatest(shingles - WINDOW + stride - 1, F.lit(0)), F.lit(stride))
+def _patterns(templates: DataFrame, min_containment: float) -> DataFrame:
+    """Each template's shingles as its `pattern`, and what any place that holds it has intact.
 
-
-def _bands(window: Column, bands: int) -> Column:
-    """One key per band, made of `ROWS_PER_BAND` MinHash values of the window's shingles."""
-
-    def keys(hashes: Column) -> Column:
-        def minimum(band: Column, row: int) -> Column:
-            return F.array_min(F.transform(hashes, lambda each: F.xxhash64(band, F.lit(row), each)))
-
-        return F.transform(
-            F.sequence(F.lit(1), F.lit(bands)),
-            lambda band: F.xxhash64(*(minimum(band, row) for row in range(ROWS_PER_BAND))),
+    With some shingles `missing`, that is a `run` of so many in a row, and so many `intact` ones of
+    the windows that lie end to end.
+    """
+    phrases = F.regexp_extract_all("text", F.lit(_ESSENTIAL), 1)
+    return (
+        templates.select(
+            "license",
+            F.flatten(F.transform(phrases, lambda each: _shingles(each))).alias("essential"),
+            evaluated_once(_shingles(F.col("text"))).alias("pattern"),
         )
+        .where("license IS NOT NULL AND size(pattern) >= 2")
+        .distinct()
+        .selectExpr(
+            "*",
+            "xxhash64(license, pattern, essential) AS template",
+            "size(array_distinct(pattern)) AS shingles",
+            "size(pattern) AS length",
+            f"int(ceil(length * {SLACK})) + {STRIDE} AS slack",
+            f"length - int(ceil(length * {min_containment})) AS missing",
+            f"greatest(least(length DIV (missing + 1), {WINDOW - 1}), 2) AS run",
+            f"length DIV {WINDOW} - missing AS intact",
+        )
+    )
 
-    return let(F.transform(window, lambda shingle: F.xxhash64(shingle)), keys)
-
-
-def _windows(docs: DataFrame, patterns: Saved, min_containment: float) -> DataFrame:
-    """Each `window` with its `start`, and the `context` that a template could reach from there.
 
-    A window is `dense` unless too few shingles of templates lie around it for a long one to match.
-    """
-    near, far = (
-        math.ceil((1 + _SLACK) * patterns.metrics[name]) + STRIDE
-        for name in ("longest_short", "longest")
+def _banded(windows: DataFrame, shingles: list[str], bands: str) -> DataFrame:
+    """A row for each `band` of each window, made of `ROWS_PER_BAND` MinHash values."""
+    minima = (
+        F.least(*(F.xxhash64(F.col("band_no") * ROWS_PER_BAND + row, each) for each in shingles))
+        for row in range(ROWS_PER_BAND)
     )
-    needed = int(min_containment * (patterns.metrics["fewest_long"] or 0))
-
-    def shingles(first: Column, count: Column | int) -> Column:
-        places = F.sequence(first, F.least(first + count, F.size("words") - 1))
-        return _shingles(F.transform(places, lambda place: F.col("words")[place]))
-
-    def cut(window: Column) -> Column:
-        start, reach = window["start"], F.when(window["dense"], far).otherwise(near)
-        first = F.greatest(start - reach, F.lit(0))
-        return F.struct(
-            start.alias("start"),
-            window["dense"].alias("dense"),
-            shingles(start, WINDOW).alias("window"),
-            first.alias("context_start"),
-            shingles(first, 2 * reach).alias("context"),
-        )
-
-    # Exploding the one list keeps the optimizer from cutting the text anew for each use.
-    enough = F.filter(F.array(_words()), lambda words: F.size(words) > 2)
-    worded = docs.select("doc_id", F.explode(enough).alias("words"))
-    starts = _starts_worth_sketching(patterns.rows, needed, 2 * far)
-    return worded.select("doc_id", F.inline(F.transform(starts, cut)))
+    numbered = windows.withColumn("band_no", F.expr(f"explode(sequence(1, {bands}))"))
+    return numbered.withColumn("band", F.xxhash64(*minima)).drop("band_no")
 
 
-def _starts_worth_sketching(patterns: DataFrame, needed: int, span: int) -> Column:
-    """Leave out windows that share no shingle with any template, since they can share no band.
+def _index(patterns: DataFrame, bands: int) -> Saved:
+    """The bands of the templates' windows. A window that is too short repeats its last shingle.
 
-    The others have a `start`, and are `dense` if a `span` around them may share `needed` shingles.
+    A template that keeps several windows intact has that many chances, so it needs only the windows
+    that lie end to end, and fewer bands for the same miss rate.
     """
+    offsets = f"sequence(0, greatest(length - {WINDOW}, 0), IF(intact > 1, {WINDOW}, 1))"
+    windows = patterns.withColumn("offset", F.expr(f"explode({offsets})")).selectExpr(
+        *("template", "offset", "length", "slack", "run", "intact"),
+        *(f"pattern[least(offset + {n}, length - 1)] AS {name}" for n, name in enumerate(_KNOWN)),
+    )
+    enough = f"int(ceil({bands} / greatest(intact, 1)))"
+    return save(_banded(windows, _KNOWN, enough).drop("intact"))
 
-    def marked(starts: Column, dense: bool) -> Column:
-        flag = F.lit(dense).alias("dense")
-        return F.transform(starts, lambda start: F.struct(start.alias("start"), flag))
-
-    distinct = patterns.select(F.explode("pattern")).distinct()
-    known = [row[0] for row in distinct.take(MAX_INLINE_SHINGLES + 1)]
-    if len(known) > MAX_INLINE_SHINGLES:
-        return marked(_window_starts(F.size("words") - 1, STRIDE), True)
-    openers = sorted({shingle.split(" ")[0] for shingle in known})
-
-    def is_known(place: Column) -> Column:
-        word, following = F.col("words")[place], F.col("words")[place + 1]
-        return word.isin(openers) & F.concat_ws(" ", word, following).isin(known)
-
-    def covering(place: Column) -> Column:
-        starts = (place - place % STRIDE - back for back in range(0, WINDOW, STRIDE))
-        return F.array(*(F.greatest(start, F.lit(0)) for start in starts))
-
-    def starts(places: Column) -> Column:
-        return F.array_distinct(F.flatten(F.transform(places, covering)))
-
-    def classified(places: Column) -> Column:
-        def is_dense(place: Column, i: Column) -> Column:
-            # Half of the needed shingles must lie to one side.
-            before, after = F.get(places, i - needed // 2), F.get(places, i + needed // 2)
-            return F.least(place - before, after - place) <= span
-
-        def both(dense: Column) -> Column:
-            sparse = F.array_except(starts(places), dense)
-            return F.concat(marked(dense, True), marked(sparse, False))
-
-        return let(starts(F.filter(places, is_dense)), both)
 
-    return let(F.filter(F.sequence(F.lit(0), F.size("words") - 2), is_known), classified)
+def _windows(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The shingles `_SEEN` from each `start` on, if any template has the second of them."""
+    known = save(patterns.select(F.explode("pattern").alias(_SEEN[1])).distinct())
+    places = (f"least(start + {n}, size(words) - 2)" for n in range(WINDOW))
+    windows = (
+        texts.select("digest", evaluated_once(_words(F.col("text"))).alias("words"))
+        .where("size(words) > 2")
+        .withColumn("start", F.expr(f"explode(sequence(0, size(words) - 3, {STRIDE}))"))
+        .selectExpr(
+            "digest",
+            "start",
+            *(f"xxhash64(words[{p}], words[{p} + 1]) AS {name}" for p, name in zip(places, _SEEN)),
+        )
+    )
+    return skew_join(windows, _lookup(known), _SEEN[1])
 
 
-def _containment() -> Column:
-    """The share of a template in the place that a window suggests."""
-    slack = F.ceil(F.size("pattern") * _SLACK).cast("int") + STRIDE
-    expected = F.col("start") - F.col("offset") - F.col("context_start")
-    first = F.greatest(expected - slack, F.lit(0))
-    place = F.slice("context", first + 1, F.size("pattern") + 2 * slack)
-    return F.size(F.array_intersect("pattern", place)) / F.col("shingles")
+def _voted_places(texts: DataFrame, patterns: DataFrame, bands: int) -> DataFrame:
+    """For each text's `digest`, the `places` of templates: of near ones, the most voted."""
+    shared = " + ".join(f"int({each} IN ({', '.join(_SEEN)}))" for each in _KNOWN)
+    second = " ".join(f"WHEN {name} THEN {n}" for n, name in enumerate(_KNOWN))
+    windows = _banded(_windows(texts, patterns), _SEEN, str(bands))
+    return (
+        skew_join(windows, _lookup(_index(patterns, bands)), "band")
+        .withColumn("word", F.expr(f"start + 1 - offset - CASE {_SEEN[1]} {second} END"))
+        .where(f"word IS NOT NULL AND {shared} >= run")
+        .groupBy("digest", "template", "length", "slack", "word")
+        .agg(F.count("*").alias("votes"))
+        .repartition("digest")
+        .groupBy("digest", "template", "length", "slack", F.expr("word DIV slack"))
+        .agg(F.expr("max(struct(votes, word)) AS best"))
+        .groupBy("digest")
+        .agg(F.expr("collect_list(struct(template, length, slack, best.*)) AS places"))
+    )
 
 
 def _best_of_overlapping(matches: DataFrame) -> DataFrame:

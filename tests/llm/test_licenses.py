@@ -1,12 +1,18 @@
 """Notices are found at any place in a text, and told from their sister licenses."""
 
+import math
+import re
+from itertools import pairwise
+from random import Random
+
 import pytest
 
 from reelyard.llm import jobs, licenses
 from reelyard.llm.license_templates import TEMPLATE_COLUMNS, TEMPLATES
 from reelyard.llm.tables import read_table
 from reelyard.operators.frames import small_frame
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, write
+from tests.support import SPREAD_OUT, settings
 
 
 @pytest.fixture(scope="module")
@@ -20,12 +26,60 @@ def _scan(spark, texts, templates):
     return [row[1:] for row in sorted(found.collect())]
 
 
-@pytest.mark.parametrize("inline_shingles", [0, licenses.MAX_INLINE_SHINGLES])
-def test_every_template_is_found_wherever_it_stands(spark, templates, monkeypatch, inline_shingles):
-    monkeypatch.setattr(licenses, "MAX_INLINE_SHINGLES", inline_shingles)
+@pytest.mark.parametrize("changed", [{}, SPREAD_OUT])
+def test_every_template_is_found_wherever_it_stands(spark, templates, monkeypatch, changed):
+    monkeypatch.setattr(licenses, "SMALL_INDEX_BYTES", 0)
     places = [(0, 0), (1, 0), (2, 7), (3, 1), (0, 9), (80, 0)]
     texts = [f"{prose(a, a)}\n{t.upper()} {prose(b, b)}" for _, t in TEMPLATES for a, b in places]
-    assert _scan(spark, texts, templates) == [([name], 1) for name, _ in TEMPLATES for _ in places]
+    with settings(spark, changed):
+        found = _scan(spark, texts, templates)
+    assert found == [([name], 1) for name, _ in TEMPLATES for _ in places]
+
+
+def test_the_name_and_the_version_must_be_right(spark, templates):
+    cases = {
+        "Licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+        "Licensed under the GNU General Public License, version 1.": ["GPL-1.0"],
+        "Licensed under the GNU General Public License, version 9.": [],
+        "It is subject to the terms of the Mozilla Public License, v. 1.1.": ["MPL-1.1"],
+        "Apache License\n  Version 2.0, January 2004\n\nTERMS AND CONDITIONS": ["Apache-2.0"],
+        "Licensed under the Apache License, Version 2.5": [],
+        "// SPDX-License-Identifier: GPL-3.0-only": ["GPL-3.0-only"],
+    }
+    assert [found for found, _ in _scan(spark, cases, templates)] == list(cases.values())
+
+
+def _best_containment(template, text):
+    """The highest share of the template in any stretch of the text that it could fill."""
+    wanted, seen = (list(pairwise(re.findall(r"[^\W_]+", t.lower()))) for t in (template, text))
+    span = len(wanted) + 2 * (math.ceil(len(wanted) * licenses.SLACK) + licenses.STRIDE)
+    stretches = (seen[first : first + span] for first in range(len(seen)))
+    return max(map(len, map(set(wanted).intersection, stretches))) / len(set(wanted))
+
+
+def test_edited_licenses_against_a_scan_of_every_place(spark):
+    random, names = Random(1), ("MIT", "BSD-3-Clause", "ISC", "Apache-2.0")
+    whole = {name: max((t for n, t in TEMPLATES if n == name), key=len) for name in names}
+    texts = []
+    for n in range(120):
+        # The edits are made up for the test: words are dropped, replaced and put in.
+        plain, rate = whole[names[n % 4]].split(), n / 800
+        options = (["", "ra", f"{word} lo"] if random.random() < rate else [word] for word in plain)
+        edits = map(random.choice, options)
+        texts.append(" ".join([prose(n, n % 30), *edits, prose(-n, 20)]))
+    shares = [{name: _best_containment(whole[name], text) for name in names} for text in texts]
+    expected = [[name for name in names if each[name] >= 0.8] for each in shares]
+    found = _scan(spark, texts, small_frame(spark, whole.items(), TEMPLATE_COLUMNS))
+    assert 60 < sum(map(len, expected)) < 120 and [listed for listed, _ in found] == expected
+    assert all(share in (None, max(each.values())) for (_, share), each in zip(found, shares))
+
+
+def test_no_templates_and_a_table_of_further_ones(spark, tmp_path):
+    assert _scan(spark, [prose(1)], small_frame(spark, [], TEMPLATE_COLUMNS)) == [([], None)]
+    own = small_frame(spark, [("LicenseRef-Made-Up", prose(1))], TEMPLATE_COLUMNS)
+    source = write(tmp_path, documents=documents(spark, [(1, prose(1, 70))]), own=own)
+    found = jobs.declared_licenses(spark, source, template_table=f"{source}/own.parquet")
+    assert found.first().licenses == "LicenseRef-Made-Up"
 
 
 def test_edited_scattered_and_several_notices(spark, templates):
@@ -73,8 +127,9 @@ def test_repeated_rows_and_rows_without_an_id(spark, templates):
 def test_the_sample_documents_against_a_plain_search(spark, sample_data):
     source = str(sample_data / "sf0.01")
     texts = dict(read_table(spark, source, "documents")["doc_id", "text"].collect())
+    notices = [(name, re.sub("[{}]", "", notice)) for name, notice in TEMPLATES]
     expected = {
-        doc_id: ",".join(sorted({name for name, notice in TEMPLATES if notice in text}))
+        doc_id: ",".join(sorted({name for name, notice in notices if notice in text}))
         for doc_id, text in texts.items()
     }
     assert any(expected.values())
