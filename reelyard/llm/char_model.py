@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.llm.tasks import map_batches, texts_of
-from reelyard.llm.words import ALPHANUMERIC, split_words, text_bytes
+from reelyard.llm.words import code_points, split_at_signs, text_bytes
 from reelyard.operators.lineage import save, scratch_table
 
 ORDER = 4
@@ -22,9 +22,6 @@ WORD_START = BOUNDARY * (ORDER - 1)
 # A model of up to this many grams is held in memory. A larger one stays in a table.
 GRAMS_IN_MEMORY = 200_000
 
-# A gram is packed into 64 bits, so characters from this one on are counted as one.
-_LAST_CHARACTER = 0xFFFD
-_CHARACTER_BITS = 16
 _ALPHABET_GUESS = 100
 
 
@@ -83,10 +80,9 @@ def entries_needed(grams: Iterable[str]) -> set[str]:
 
 def fit_char_model(docs: DataFrame) -> CharModel | CharTable:
     """Count the grams in all lower-cased words of all texts. Without any, all cost the same."""
-    counted = map_batches(texts_of(docs, []), _count_grams, "gram long, count long")
+    counted = map_batches(texts_of(docs, []), _count_grams, "gram binary, count long")
     totals = save(counted.groupBy("gram").agg(F.sum("count").alias("count")))
-    spelled = F.reverse(F.decode(F.unhex(F.lpad(F.hex("gram"), 16, "0")), "UTF-16BE"))
-    grams = totals.rows.select(spelled.alias("gram"), "count")
+    grams = totals.rows.select(F.decode("gram", "UTF-32").alias("gram"), "count")
     if totals.count > GRAMS_IN_MEMORY:
         return CharTable(scratch_table(_entries(grams)))
     return CharModel(dict(zip(*grams.toArrow().to_pydict().values(), strict=True)))
@@ -108,17 +104,25 @@ def _entries(grams: DataFrame) -> DataFrame:
 
 
 def _count_grams(batch: pa.RecordBatch) -> list[pa.Array]:
-    """Each distinct word is spelled out once, and its grams count as often as it occurs."""
-    words = split_words(batch["text"], ALPHANUMERIC)
+    """Each distinct word is spelled out once, and its grams count as often as it occurs.
+
+    While they are counted, characters go by their number in the batch's alphabet, which is shorter.
+    """
+    words = split_at_signs(batch["text"])
     padding = [pa.scalar(each, pa.large_string()) for each in (WORD_START, "")]
     padded = pc.binary_join_element_wise(pc.utf8_lower(words.vocabulary), *padding)
-    spelled = WORD_START + text_bytes(padded)[0].tobytes().decode()
-    points = np.frombuffer(spelled.encode("utf-32-le"), "<u4")
-    characters = np.minimum(points, _LAST_CHARACTER).astype("<u2")
-    grams = np.ndarray(len(points) - ORDER + 1, "<i8", characters, strides=_CHARACTER_BITS // 8)
+    spelled = np.append(np.frombuffer(WORD_START.encode(), np.uint8), text_bytes(padded)[0])
+    alphabet = pa.array(code_points(spelled)).dictionary_encode()
+    characters = alphabet.indices.to_numpy().astype(np.min_scalar_type(len(alphabet.dictionary)))
+    size = ORDER * characters.itemsize
+    grams = np.ndarray(len(characters) - ORDER + 1, f"V{size}", characters, 0, characters.strides)
     counts = np.repeat(np.bincount(words.codes), pc.utf8_length(padded).to_numpy())
-    is_letter = characters != ord(BOUNDARY)
+    is_letter = characters != characters[0]
     in_word = is_letter[ORDER - 1 :] | is_letter[ORDER - 2 : -1]
-    coded = pa.array(grams[in_word]).dictionary_encode()
-    totals = np.bincount(coded.indices.to_numpy(), counts[in_word])
-    return [coded.dictionary, totals.astype(np.int64)]
+    packed = [None, pa.py_buffer(grams[in_word].view(np.uint8))]
+    coded = pa.Array.from_buffers(pa.binary(size), in_word.sum(), packed).dictionary_encode()
+    totals = np.bincount(coded.indices.to_numpy(), counts[in_word]).astype(np.int64)
+    numbers = np.frombuffer(coded.dictionary.buffers()[1] or b"", characters.dtype)
+    points = alphabet.dictionary.to_numpy().astype(">u4")[numbers[: ORDER * len(totals)]]
+    packed = [None, pa.py_buffer(points.view(np.uint8))]
+    return [pa.Array.from_buffers(pa.binary(ORDER * points.itemsize), len(totals), packed), totals]

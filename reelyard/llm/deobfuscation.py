@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 
 from reelyard.llm.arrays import distinct, offsets_of, owners, ranges
 from reelyard.llm.char_model import BOUNDARY, WORD_START, CharModel
-from reelyard.llm.words import NOT_WHITESPACE, Words, as_texts, split_words, text_bytes
+from reelyard.llm.words import (
+    NOT_WHITESPACE,
+    Words,
+    as_texts,
+    code_points,
+    is_word_character,
+    split_words,
+    text_bytes,
+)
 
 # The letters that a digit or sign is commonly typed for.
 LOOKALIKES = {
@@ -37,7 +45,9 @@ LOOKALIKES = {
     "+": "t",
     "*": "aeiou",
 }
-SEPARATORS = " ._-*"
+
+# What is put between the letters of a word: signs, spaces, and characters that take no room.
+SEPARATORS = " ._-*\u00a0\u00ad\u2009\u200b\u200c\u200d\u2060\ufeff"
 
 # The costs of the channel, as negative natural logarithms of chances.
 LOOKALIKE_COST = 2.5
@@ -45,9 +55,13 @@ SEPARATOR_COST = 2.0
 DOUBLING_COST = 7.0
 STRETCH_COST = 0.5
 
+# The model takes any sign for a space. That a lookalike sign is meant inside a word is far rarer.
+INNER_SIGN_COST = 5.0
+
 _LOOKALIKE = f"[{re.escape(''.join(LOOKALIKES))}]"
+_SEPARATOR = f"[{re.escape(SEPARATORS.strip(' '))}]"
 # A word without any of these, and without a doubled letter, is no disguise.
-_AMBIGUOUS = rf"\pL{_LOOKALIKE}|{_LOOKALIKE}\pL|[\pL\pN][._*-]+\pL"
+_AMBIGUOUS = rf"\pL{_LOOKALIKE}|{_LOOKALIKE}\pL|[\pL\pN]{_SEPARATOR}+\pL"
 _SHORTEST_SPACED_WORD = 3
 _MEMO_ENTRIES = 300_000
 _LONGEST_MEMO = 64
@@ -146,7 +160,7 @@ def lattice_grams(spans: Iterable[str]) -> set[str]:
 def _is_ambiguous(vocabulary: pa.Array) -> np.ndarray:
     """Whether each word may be a disguise. Marks count as letters, since many are vowels."""
     ambiguous = pc.match_substring_regex(vocabulary, _AMBIGUOUS).to_numpy(zero_copy_only=False)
-    points = np.frombuffer(text_bytes(vocabulary)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    points = code_points(text_bytes(vocabulary)[0])
     holders = owners(offsets_of(pc.utf8_length(vocabulary).to_numpy()))
     doubled = np.flatnonzero((points[1:] == points[:-1]) & (holders[1:] == holders[:-1]))
     repeated = distinct(points[doubled])
@@ -172,7 +186,7 @@ def _walk(context: str, reading: str) -> tuple[str, list[str]]:
     """The context after a reading, and the grams on the way. To the model, all signs end a word."""
     grams = []
     for character in reading:
-        if character.isalnum() or not character.isascii():
+        if is_word_character(character):
             grams.append(context + character)
             context = context[1:] + character
         elif context != WORD_START:
@@ -186,15 +200,18 @@ def _lattice(seen: str) -> Iterator[list[tuple[str, float]]]:
 
     All but the first three characters of a run stay or go together, so a long run adds few paths.
     """
-    has_letter = any(map(str.isalpha, seen))
+    has_letter, end = any(map(str.isalpha, seen)), 0
     for character, run in groupby(seen):
-        readings = [(character, 0.0)]
+        start, end = end, end + len(list(run))
+        is_sign = character in LOOKALIKES and not character.isalnum()
+        is_odd = is_sign and seen[start - 1 : start].isalnum() and seen[end : end + 1].isalnum()
+        readings = [(character, INNER_SIGN_COST if is_odd else 0.0)]
         if has_letter and character in LOOKALIKES:
             readings += [(letter, LOOKALIKE_COST) for letter in LOOKALIKES[character]]
         if has_letter and character in SEPARATORS:
             readings.append(("", SEPARATOR_COST))
         yield readings
-        if repeats := len(list(run)) - 1:
+        if repeats := end - start - 1:
             dropped = ("", DOUBLING_COST if repeats == 1 else STRETCH_COST / repeats)
             yield from [[*readings, dropped]] * min(repeats, 2)
         if (rest := repeats - 2) > 0:
@@ -203,10 +220,10 @@ def _lattice(seen: str) -> Iterator[list[tuple[str, float]]]:
 
 
 def _spaced_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last word of each run of single characters, such as `s p a m,`."""
-    single = pc.match_substring_regex(words.vocabulary, r"^.[.,;:!?]*$")
-    may_end = single.to_numpy(zero_copy_only=False)[words.codes]
-    may_go_on = (pc.utf8_length(words.vocabulary).to_numpy() == 1)[words.codes]
+    """The first and last word of each run of single characters, such as `(s p a m),`."""
+    shapes = (r"^(.|[^\pL\pN]+[\pL\pN@$])$", r"^.[^\pL\pN]*$")
+    matches = (pc.match_substring_regex(words.vocabulary, shape) for shape in shapes)
+    may_go_on, may_end = (each.to_numpy(zero_copy_only=False)[words.codes] for each in matches)
     joined = np.zeros(len(words.codes) + 1, bool)
     joined[1:-1] = may_go_on[:-1] & may_end[1:]
     joined[words.offsets] = False

@@ -1,8 +1,9 @@
 """Scoring texts for toxicity after their disguised words have been restored.
 
-One insult makes a text toxic however long it is, so nothing is averaged. The model is a learned
-lexicon of words and word beginnings (written `stem*`), each with the chance that it alone makes a
-text toxic. A text's score is the chance that at least one of its terms does.
+One insult makes a text toxic however long it is, so nothing is averaged. The classifier is a
+regularised noisy-OR over terms: whole words, and the character n-grams with which words begin
+(`stem*`) and end (`*ending`). A text's score is the chance that at least one of its terms makes it
+toxic. All weights are fitted together, and near copies of a text count as one example.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -19,27 +20,36 @@ from reelyard.llm.char_model import CharTable, fit_char_model
 from reelyard.llm.deobfuscation import Restorer
 from reelyard.llm.labels import training_sample
 from reelyard.llm.memory import release_driver_memory
+from reelyard.llm.noisy_or import fit_weights
+from reelyard.llm.shingles import fast_sketches, hashed_shingles
 from reelyard.llm.table_decoding import map_decoded
 from reelyard.llm.tasks import WHOLE_ROW, map_batches, packed_rows, share, texts_of, unpacked_rows
-from reelyard.llm.words import ALPHANUMERIC, split_words
+from reelyard.llm.words import split_at_signs
 from reelyard.operators.lineage import Saved, checkpoint, save
 
 THRESHOLD = 0.5
-STEM_LENGTHS = (3, 4, 5, 6, 7)
+GRAM_LENGTHS = (4, 5, 6)
 
-# The labelled texts that the lexicon is learned from.
+# The labelled texts that the classifier is fitted on.
 MAX_EXAMPLES = 20_000
 
-# The candidates for the lexicon are gone through in pages of this many, until none is left.
-PAGE_TERMS = 10_000
+# Insults come in company, so examples say little about one alone. Each word is therefore drawn
+# towards the share of toxic texts that is sure for it, by a prior worth this many examples.
+WORD_PRIOR = 2.0
+
+# The penalty on a unit of a gram's weight. It gets some only for what its words leave unexplained.
+GRAM_PENALTY = 1.0
 
 # The log-likelihood ratio by which a term must stand out from the share of toxic texts.
-MIN_EVIDENCE = 8.0
+MIN_EVIDENCE = 6.0
+
+# Examples are recognised as near copies by so many MinHash values of shingles of so many words.
+_SKETCH_VALUES, _SHINGLE_WORDS = 9, 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A restorer, the lexicon's `terms` with their `chances`, and the chance without any term.
+    """A restorer, the `terms` that count with their `chances`, and the chance without any term.
 
     If the character model is too large for memory, its table stands in for the restorer.
     """
@@ -59,17 +69,16 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
-    """Learn the character model from all texts, and the lexicon from the labelled ones.
+    """Learn the character model from all texts, and the classifier from the labelled ones.
 
     Of the texts that have a `toxic` in `labels`, at most `max_examples` are used, none held out.
     """
     characters = fit_char_model(docs)
     restorer = characters if isinstance(characters, CharTable) else Restorer(characters)
     sample = checkpoint(training_sample(docs, labels, "toxic", max_examples))
-    examples = save(restore_texts(sample, restorer, ["label"]), toxic="count_if(label)")
-    lexicon = _learn_lexicon(examples)
+    classifier = _fit(_with_importance(checkpoint(restore_texts(sample, restorer, ["label"]))))
     release_driver_memory()
-    return ToxicityModel(restorer, *lexicon)
+    return ToxicityModel(restorer, *classifier)
 
 
 def restore_texts(
@@ -85,7 +94,7 @@ def score_toxicity(
     """One row per row of `docs`: its `keep` columns, a `score` from 0 to 1, and the `terms` found.
 
     Only the text counts, and all of it. One without terms, also a null or empty one, scores the
-    share of toxic texts among the labelled ones without terms, which is 0 if there are no labels.
+    model's base chance, which is 0 if there were no toxic examples. No rows give no rows.
     """
     shared = share(docs.sparkSession, (model.terms, model.chances, model.base_chance))
     columns = "score double, terms array<string>"
@@ -122,16 +131,17 @@ def _score(
 ) -> tuple[np.ndarray, pa.ListArray]:
     found = _terms_in(restored, terms)[1]
     numbers, offsets = found.values.to_numpy(), found.offsets.to_numpy()
-    harmless = np.bincount(owners(offsets), np.log1p(-chances[numbers]), len(restored))
+    harmless = np.bincount(owners(offsets), np.log1p(-chances)[numbers], len(restored))
     scores = 1 - (1 - base_chance) * np.exp(harmless)
     return scores, as_lists(terms.take(numbers), offsets)
 
 
 def _terms_in(texts: pa.Array, wanted: pa.Array | None = None) -> tuple[pa.Array, pa.ListArray]:
     """The `wanted` terms, or else all that occur, and the numbers of those that each text holds."""
-    words = split_words(texts, ALPHANUMERIC)
-    lengths = STEM_LENGTHS if wanted is None else _stem_lengths(wanted.to_pylist())
-    spelled = pa.concat_arrays([words.vocabulary, *(_stems(words.vocabulary, n) for n in lengths)])
+    words = split_at_signs(texts)
+    lengths = [*GRAM_LENGTHS, *(-n for n in GRAM_LENGTHS)]
+    lengths = lengths if wanted is None else _gram_lengths(wanted.to_pylist())
+    spelled = pa.concat_arrays([words.vocabulary, *(_grams(words.vocabulary, n) for n in lengths)])
     terms = pc.unique(spelled.drop_null()) if wanted is None else wanted
     numbers = pc.index_in(spelled, terms).fill_null(-1).to_numpy().reshape(len(lengths) + 1, -1).T
     per_word = as_lists(numbers[numbers >= 0], offsets_of((numbers >= 0).sum(axis=1)))
@@ -141,100 +151,98 @@ def _terms_in(texts: pa.Array, wanted: pa.Array | None = None) -> tuple[pa.Array
     return terms, as_lists(pairs % max(len(terms), 1), offsets)
 
 
-def _stems(vocabulary: pa.Array, length: int) -> pa.Array:
-    """The beginning of each word, or null if the word is shorter."""
-    stems = pc.utf8_replace_slice(vocabulary, length, 2**31 - 1, "*")
-    return pc.if_else(pc.greater_equal(pc.utf8_length(vocabulary), length), stems, None)
+def _grams(vocabulary: pa.Array, length: int) -> pa.Array:
+    """The beginning of each word, or for a negative length its end; null if the word is shorter."""
+    cut = (length, 2**31 - 1) if length > 0 else (0, length)
+    grams = pc.utf8_replace_slice(vocabulary, *cut, "*")
+    return pc.if_else(pc.greater_equal(pc.utf8_length(vocabulary), abs(length)), grams, None)
 
 
-def _stem_lengths(terms: Iterable[str]) -> list[int]:
-    return sorted({len(term) - 1 for term in terms if term.endswith("*")})
+def _gram_lengths(terms: Iterable[str]) -> list[int]:
+    return sorted({(len(t) - 1) * (-1 if t.startswith("*") else 1) for t in terms if "*" in t})
 
 
-def _count_terms(batch: pa.RecordBatch) -> list:
-    terms, held = _terms_in(batch["text"])
-    counts = (each.flatten().to_numpy() for each in (held, held.filter(batch["label"])))
-    return [terms, *(np.bincount(each, minlength=len(terms)) for each in counts)]
+def _sketches(texts: pa.Array) -> np.ndarray:
+    return fast_sketches(hashed_shingles(texts, _SHINGLE_WORDS), _SKETCH_VALUES)
 
 
-def _term_counts(examples: DataFrame) -> DataFrame:
-    """Each `term` with the number of `texts` that hold it, and of `toxic` ones among them."""
-    return (
-        map_batches(examples, _count_terms, "term string, texts long, toxic long")
-        .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+def _with_importance(examples: DataFrame) -> Saved:
+    """Add each example's `importance`: 1 over the number of those that share most of it."""
+    values = map_batches(examples, lambda batch: [_sketches(batch["text"]).ravel()], "value int")
+    counted = np.unique(values.toArrow()["value"].to_numpy(), return_counts=True)
+    shared = share(examples.sparkSession, counted)
+
+    def weigh(batch: pa.RecordBatch) -> list:
+        known, holders = shared.value
+        return [1 / np.median(holders[np.searchsorted(known, _sketches(batch["text"]))], axis=1)]
+
+    return save(
+        map_batches(examples, weigh, "importance double", ["label", "text"]),
+        toxic="coalesce(sum(IF(label, importance, 0)), 0)",
+        clean="coalesce(sum(IF(label, 0, importance)), 0)",
     )
 
 
-def _candidates(examples: Saved) -> DataFrame:
-    """Each `term` that marks toxic texts beyond chance, with the `precision` that is sure."""
-    rate = (examples.metrics["toxic"] + 1) / (examples.count + 2)
+def _count_terms(batch: pa.RecordBatch) -> list:
+    terms, held = _terms_in(batch["text"])
+    holders, numbers = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
+    importance = batch["importance"].to_numpy()
+    toxic = importance * batch["label"].to_numpy(zero_copy_only=False)
+    sums = (np.bincount(numbers, each[holders], len(terms)) for each in (importance, toxic))
+    return [terms, *sums]
+
+
+def _candidates(examples: Saved) -> pa.Table:
+    """Each `term` that marks toxic examples beyond chance, and the `clean` ones that hold it.
+
+    Its `precision` is the lower end of the Wilson interval of two standard deviations.
+    """
+    rate = (examples.metrics["toxic"] + 1) / (sum(examples.metrics.values()) + 2)
     texts, toxic = F.col("texts"), F.col("toxic")
-    clean = texts - toxic
+    clean = F.greatest(texts - toxic, F.lit(0))
     evidence = toxic * F.log(toxic / texts / rate) + F.coalesce(
         clean * F.log(clean / texts / (1 - rate)), F.lit(0)
     )
-    # The lower end of the Wilson interval of two standard deviations.
     precision = (toxic + 2 - 2 * F.sqrt(toxic * clean / texts + 1)) / (texts + 4)
     return (
-        _term_counts(examples.rows)
+        map_batches(examples.rows, _count_terms, "term string, texts double, toxic double")
+        .groupBy("term")
+        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .where((toxic > clean) & (toxic / texts > rate) & (evidence >= MIN_EVIDENCE))
-        .select("term", precision.alias("precision"))
+        .select("term", clean.alias("clean"), precision.alias("precision"))
+        .withColumn("is_gram", F.col("term").contains("*"))
+        .toArrow()
+        .sort_by([("is_gram", "ascending"), ("term", "ascending")])
     )
 
 
-def _learn_lexicon(examples: Saved) -> tuple[pa.Array, np.ndarray, float]:
-    """Cover the texts with all candidates, the surest first: terms, chances and base chance.
+def _fit(examples: Saved) -> tuple[pa.Array, np.ndarray, float]:
+    """The terms that get any weight, their chances, and the base chance.
 
-    A candidate that no unexplained toxic text holds can never be kept. Those are dropped between
-    pages, so the result is that of one pass over all candidates, whatever the size of a page.
+    The base is fitted as feature 0, which every example holds. The prior of a word is one more
+    example, with that word alone, that is in part toxic and in part clean.
     """
-    order = F.desc("precision"), F.col("term").endswith("*"), F.desc(F.length("term")), "term"
-    candidates, unexplained, terms, chances = save(_candidates(examples)), examples.rows, [], []
-    while True:
-        best = candidates.rows.orderBy(*order).limit(PAGE_TERMS).select("term")
-        page = pa.array([row.term for row in best.collect()], pa.large_string())
-        holdings = _holdings(unexplained, page, ["label"]).toArrow()
-        chosen, page_chances, base_chance = _cover(holdings, len(page))
-        terms.append(page.take(chosen))
-        chances.append(page_chances)
-        if candidates.count <= PAGE_TERMS:
-            return pa.concat_arrays(terms), np.concatenate(chances), base_chance
-        marked = _holdings(unexplained, terms[-1], ["label", "text"])
-        unexplained = checkpoint(marked.where(F.size("terms") == 0).drop("terms"))
-        held = _term_counts(unexplained.where("label"))
-        later = candidates.rows.join(F.broadcast(best), "term", "left_anti")
-        candidates = save(later.join(held, "term", "left_semi"))
-
-
-def _holdings(examples: DataFrame, terms: pa.Array, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns of each text, and the numbers of the `terms` that it holds."""
-    shared = share(examples.sparkSession, terms)
-    return map_batches(
-        examples,
+    candidates = _candidates(examples)
+    terms = candidates["term"].combine_chunks().cast(pa.large_string())
+    shared = share(examples.rows.sparkSession, terms)
+    toxic = map_batches(
+        examples.rows.where("label"),
         lambda batch: [_terms_in(batch["text"], shared.value)[1]],
-        "terms array<short>",
-        keep,
+        "terms array<int>",
+        ["importance"],
+    ).toArrow()
+    held = toxic["terms"].combine_chunks()
+    clean, precision, is_gram = (each.to_numpy() for each in candidates.drop("term").columns)
+    examples_of = [np.arange(len(toxic)), held.value_parent_indices().to_numpy()]
+    features = [np.zeros(len(toxic), np.int64), held.flatten().to_numpy() + 1]
+    words = np.flatnonzero(is_gram == 0)
+    penalties = np.where(is_gram, GRAM_PENALTY, WORD_PRIOR * (1 - precision))
+    weights = fit_weights(
+        np.concatenate([*examples_of, len(toxic) + np.arange(len(words))]),
+        np.concatenate([*features, words + 1]),
+        np.append(toxic["importance"].to_numpy(), WORD_PRIOR * precision[words]),
+        np.append(examples.metrics["clean"] + 1, clean + penalties),
     )
-
-
-def _cover(holdings: pa.Table, candidates: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """Go through the candidates and keep each one that still marks toxic texts by itself.
-
-    Only texts without a term kept earlier can show that. So words that merely keep an insult
-    company, as in many near copies of one toxic text, are passed over.
-    """
-    toxic, held = holdings["label"].to_numpy().astype(bool), holdings["terms"].combine_chunks()
-    numbers = held.flatten().to_numpy()
-    holders = held.value_parent_indices().to_numpy()[np.argsort(numbers, kind="stable")]
-    offsets = offsets_of(np.bincount(numbers, minlength=candidates))
-    unexplained, chosen, chances = np.ones(len(toxic), bool), [], []
-    for number in range(candidates):
-        texts = holders[offsets[number] : offsets[number + 1]]
-        fresh = texts[unexplained[texts]]
-        if 2 * toxic[fresh].sum() > len(fresh):
-            chosen.append(number)
-            chances.append((toxic[fresh].sum() + 1) / (len(fresh) + 2))
-            unexplained[fresh] = False
-    base_chance = toxic[unexplained].sum() / (unexplained.sum() + 1)
-    return np.array(chosen, np.int64), np.array(chances), float(base_chance)
+    chances = -np.expm1(-weights)
+    counting = np.flatnonzero(chances[1:])
+    return terms.take(counting), chances[1:][counting], float(chances[0])

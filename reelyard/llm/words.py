@@ -1,13 +1,14 @@
 """Cutting batches of texts into words without making a Python object per word."""
 
 import string
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from reelyard.llm.arrays import offsets_of
+from reelyard.llm.arrays import distinct, offsets_of
 
 _SPACE, _LINE_FEED = b" \n"
 _ASCII_WHITESPACE = b" \t\n\v\f\r"
@@ -85,6 +86,29 @@ def split_words(texts: pa.Array, word_bytes: bytes) -> Words:
     return _coded(as_texts(data[inside], offsets_of(ends - starts)), starts, ends, bounds)
 
 
+def is_word_character(character: str) -> bool:
+    """Whether a character is a letter, a digit or a mark, in any script."""
+    return unicodedata.category(character)[0] in "LNM"
+
+
+def code_points(data: np.ndarray) -> np.ndarray:
+    """The characters in UTF-8 bytes, as numbers."""
+    return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+
+
+def split_at_signs(texts: pa.Array) -> Words:
+    """The longest runs of word characters in each text, so any quote, dash or space ends a word."""
+    data, bounds = text_bytes(texts)
+    is_wide = data > 0x7F
+    wide = data[is_wide]
+    points = code_points(wide)
+    if signs := [point for point in distinct(points) if not is_word_character(chr(point))]:
+        wide[np.isin(points, signs)[np.cumsum(wide >= 0xC0) - 1]] = _SPACE
+        data = data.copy()
+        data[is_wide] = wide
+    return split_words(as_texts(data, bounds), ALPHANUMERIC)
+
+
 def split_for_tokenizing(texts: pa.Array) -> Words:
     """Cut texts, losing no byte, where a byte-level tokenizer begins a word in any context.
 

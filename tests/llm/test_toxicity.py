@@ -1,15 +1,18 @@
-"""Disguised words are restored, and the learned lexicon finds held-out toxic texts."""
+"""Disguised words are restored, and the fitted classifier finds held-out toxic texts."""
 
 import math
+import re
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelyard.llm import char_model, deobfuscation, jobs, toxicity
+from reelyard.llm import char_model, deobfuscation, toxicity
 from reelyard.llm.char_model import WORD_START, CharModel, fit_char_model
 from reelyard.llm.labels import is_held_out
+from reelyard.llm.noisy_or import fit_weights
 from reelyard.llm.tables import read_table
 from reelyard.operators.frames import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -36,12 +39,12 @@ def model(corpus):
 
 
 def test_the_character_model_counts_every_word_of_every_text(spark):
-    fitted = fit_char_model(documents(spark, enumerate(["Ab, ab é", None, "abc b", "AB"])))
-    padded = [f"{WORD_START}{word} " for word in ("ab", "ab", "é", "abc", "b", "ab")]
+    fitted = fit_char_model(documents(spark, enumerate(["Ab, ab—é", None, "abc b 𠀀𠀁", "AB"])))
+    padded = [f"{WORD_START}{word} " for word in ("ab", "ab", "é", "abc", "b", "𠀀𠀁", "ab")]
     expected = CharModel(Counter(word[i : i + 4] for word in padded for i in range(len(word) - 3)))
-    for context, character in product((WORD_START, "  a", " ab", "abc", "xyz"), "abcé z"):
+    for context, character in product((WORD_START, "  a", " ab", "abc", "xyz"), "abcé z𠀀𠀁"):
         assert fitted.cost(context, character) == expected.cost(context, character)
-    chances = [math.exp(-fitted.cost(" ab", each)) for each in "abcé "]
+    chances = [math.exp(-fitted.cost(" ab", each)) for each in "abcé 𠀀𠀁"]
     assert sum(chances) == pytest.approx(1, abs=0.02)
 
 
@@ -90,14 +93,35 @@ def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
     fitted = toxicity.fit_toxicity(docs, small_frame(spark, marks, "doc_id bigint, toxic int"))
     scores, _ = fitted.score(pa.array([*INSULTS, prose(5000)]))
     assert (scores >= toxicity.THRESHOLD).tolist() == [True, True, True, False]
-    assert len(fitted.terms) == len(INSULTS) + 1
+    assert fitted.score(pa.array([long]))[1].to_pylist() == [[]]
 
 
-def test_the_lexicon_does_not_depend_on_the_size_of_a_page(corpus, model, monkeypatch):
-    monkeypatch.setattr(toxicity, "PAGE_TERMS", 2)
-    paged = toxicity.fit_toxicity(*corpus)
-    assert paged.terms == model.terms and paged.base_chance == model.base_chance
-    assert paged.chances.tolist() == model.chances.tolist()
+def test_scores_equal_a_plain_count_of_the_terms(spark, model):
+    chances = dict(zip(model.terms.to_pylist(), model.chances, strict=True))
+    chances |= {"bake*": 0.1, "*lomi": 0.2, "dimwi*": 0.3}
+    terms, values = pa.array(list(chances), pa.large_string()), np.array(list(chances.values()))
+    widened = toxicity.ToxicityModel(model.restorer, terms, values, 0.05)
+    docs = documents(spark, enumerate([*map(_text, range(300, 340)), *DISGUISES, *ODD_TEXTS]))
+    scores = dict(toxicity.score_toxicity(docs, widened)["doc_id", "score"].collect())
+    for doc_id, text in toxicity.restore_texts(docs, model.restorer).collect():
+        held = (t for t in chances if re.search(rf"\b{t}\b".replace("*", r"\w*"), text))
+        assert scores[doc_id] == pytest.approx(1 - 0.95 * math.prod(1 - chances[t] for t in held))
+
+
+def test_the_fit_recovers_the_chances_that_made_the_labels():
+    random, chances = np.random.default_rng(1), np.array([0.9, 0.5, 0.2, 0.0])
+    holds = random.random((20_000, 4)) < 0.3
+    toxic = (holds & (random.random(holds.shape) < chances)).any(axis=1)
+    charges = holds[~toxic].sum(axis=0)
+    weights = fit_weights(*np.nonzero(holds[toxic]), np.ones(toxic.sum()), charges)
+    assert 1 - np.exp(-weights) == pytest.approx(chances, abs=0.02)
+
+
+def test_punctuation_and_invisible_characters_hide_no_insult(model):
+    # These are made up for the test.
+    hidden = ["you “oaf”", "«dimwit»", "¡nitwit!", "you—oaf", "you\u00a0dimwit", "oaf🎬"]
+    hidden += ["(d i m w i t)", '"n i t w i t"', "\u200b".join("dimwit"), "nit\u00adwit"]
+    assert (model.score(pa.array(hidden))[0] >= toxicity.THRESHOLD).all()
 
 
 def test_a_rare_word_is_restored_among_very_many_more_frequent_grams(spark):
@@ -136,7 +160,11 @@ def test_held_out_labels_are_never_learned(corpus):
 
 def test_held_out_accuracy_on_the_sample_tables(spark, sample_data):
     source = str(sample_data / "sf0.1")
-    scored = jobs.toxicity_scores(spark, source).join(read_table(spark, source, "labels"), "doc_id")
-    cases = Counter((row.toxic, row.predicted) for row in scored.where("held_out").collect())
-    assert cases[1, 1] >= 0.85 * (cases[1, 1] + cases[1, 0])
+    docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
+    fitted = toxicity.fit_toxicity(docs, labels)
+    scored = toxicity.score_toxicity(docs.where(is_held_out()), fitted).join(labels, "doc_id")
+    cases = Counter((row.toxic, row.score >= toxicity.THRESHOLD) for row in scored.collect())
+    assert cases[1, 1] >= 0.92 * (cases[1, 1] + cases[1, 0])
     assert cases[0, 1] <= 0.02 * cases[0, 0]
+    alone = ["scum", "you “idiot”", "(i d i o t)", "l0$er", "m\u200bo\u200br\u200bo\u200bn"]
+    assert (fitted.score(pa.array(alone))[0] >= toxicity.THRESHOLD).all()
