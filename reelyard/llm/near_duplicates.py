@@ -6,7 +6,8 @@ No step lists the pairs within a bucket, since one group of copies may be a thir
 2. Nodes that agree in a band of their sketches share a bucket, whose most central node is its hub.
 3. Every node is checked against one hub and, if they are linked, labelled with it. That settles
    most groups at one check per document.
-4. In buckets that still hold several labels, sketches are compared in tiles of bounded size.
+4. In buckets that still hold several labels, sketches are compared in tiles of bounded size. From
+   crowded ones, the nodes with too many shingles of their own to be linked there go first.
 5. The nodes that resemble one of another label are checked on their full sets, again in tiles,
    each of which gives only as many links as it takes to connect its nodes.
 6. The connected components of all links are the groups.
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.llm import shingles
-from reelyard.llm.arrays import as_lists
+from reelyard.llm.arrays import as_lists, owners
 from reelyard.llm.memory import release_driver_memory
 from reelyard.llm.tasks import map_batches, texts_of
 from reelyard.llm.tiles import compare_in_tiles, plan_tiles
@@ -85,6 +86,7 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
     `component_id` is the lowest id that links lead to, and that document is the one `kept`. Null
     and blank texts have no shingles and are linked with nothing. Neither is a row without an id,
     which is kept and has no component. Rows with one id should be copies; they all get one answer.
+    Texts of any length are compared whole, and no rows give no rows.
     """
     texts = texts_of(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
     columns = "n_shingles long, fingerprint binary, sketch array<int>"
@@ -97,7 +99,7 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
     labelled = skew_join(buckets, to_hubs.toDF("node", "label"), "node", "left").withColumn(
         "label", F.coalesce("label", "node")
     )
-    suspects = _suspects(checkpoint(labelled), sketched, settings)
+    suspects = _suspects(checkpoint(labelled), sketched, nodes, node_texts, settings)
     links = scratch_table(to_hubs.union(_links_among(suspects, nodes, node_texts, settings)))
     release_driver_memory()
     return _label_documents(sketched, nodes, links)
@@ -190,7 +192,13 @@ def _links_to_hubs(buckets: DataFrame, node_texts: DataFrame, settings: Settings
     return map_batches(pairs, check, "source long, target long")
 
 
-def _suspects(labelled: DataFrame, sketched: DataFrame, settings: Settings) -> DataFrame:
+def _suspects(
+    labelled: DataFrame,
+    sketched: DataFrame,
+    nodes: DataFrame,
+    node_texts: DataFrame,
+    settings: Settings,
+) -> DataFrame:
     """Each `node`, with its `label`, that resembles another label's in a bucket of some `hub`."""
     needed = settings.min_agreement
 
@@ -208,10 +216,12 @@ def _suspects(labelled: DataFrame, sketched: DataFrame, settings: Settings) -> D
     mixed = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("is_mixed"))
     unsettled = checkpoint(skew_join(labelled, mixed.where("is_mixed"), "bucket", "left_semi"))
     sketches = checkpoint(_fetch(sketched, "sketch", unsettled, settings))
-    members = _without_bystanders(unsettled, sketches, needed).selectExpr(
-        "bucket AS group", "node", "label", "hub", "1 AS weight"
-    )
-    planned = plan_tiles(checkpoint(members), settings.tile_rows).join(sketches, "node")
+    left = save(_without_bystanders(unsettled, sketches, needed), crowded="count_if(crowded)")
+    members = left.rows
+    if left.metrics["crowded"]:
+        members = checkpoint(_within_reach(members, nodes, node_texts, settings))
+    members = members.selectExpr("bucket AS group", "node", "label", "hub", "1 AS weight")
+    planned = plan_tiles(members, settings.tile_rows).join(sketches, "node")
     return compare_in_tiles(planned, compare, "hub long, node long, label long").distinct()
 
 
@@ -223,18 +233,57 @@ def _without_bystanders(members: DataFrame, sketches: DataFrame, needed: int) ->
     """
     is_crowded = F.col("size") > _CROWDED_BUCKET
     crowd = members.where(is_crowded).select("node", "label").distinct().join(sketches, "node")
-    values = crowd.select("label", F.posexplode("sketch").alias("bin", "value")).distinct()
-    private = values.groupBy("bin", "value").agg(F.count("*").alias("n"), F.min("label"))
-    bystanders = (
+    shared = _shared_values(crowd.select("label", F.posexplode("sketch").alias("bin", "value")))
+    bystanders = shared.where(f"shared < {needed}").selectExpr("label", "true AS crowded")
+    marked = members.withColumn("crowded", is_crowded)
+    return skew_join(marked, bystanders, ["label", "crowded"], "left_anti")
+
+
+def _shared_values(held: DataFrame) -> DataFrame:
+    """For each `label`, how many of its distinct values, the other columns, another label has."""
+    values, columns = held.distinct(), held.drop("label").columns
+    private = values.groupBy(*columns).agg(F.count("*").alias("n"), F.min("label"))
+    return (
         values.select("label", F.lit(1).alias("shared"))
         .union(private.where("n = 1").select("min(label)", F.lit(-1)))
         .groupBy("label")
         .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") < needed)
-        .select("label", F.lit(True).alias("crowded"))
     )
-    marked = members.withColumn("crowded", is_crowded)
-    return skew_join(marked, bystanders, ["label", "crowded"], "left_anti")
+
+
+def _within_reach(
+    members: DataFrame, nodes: DataFrame, node_texts: DataFrame, settings: Settings
+) -> DataFrame:
+    """Take out of `crowded` buckets the nodes that exact bounds show to have no link there.
+
+    Pages that fill one template with different words resemble each other too much for sketches to
+    tell. But no node shares more with another label than the shingles that are not its own label's
+    alone. The smaller node of a link would reach the threshold with that many against its own size.
+    So any node must reach it against the smallest such node of the bucket.
+    """
+
+    def labelled_shingles(batch: pa.RecordBatch) -> list:
+        sets = shingles.hashed_shingles(batch["text"], settings.shingle_words)
+        return [batch["label"].take(owners(sets.offsets)), sets.members.view(np.int64)]
+
+    def reaches(size: str) -> str:
+        needed = f"{settings.percent} * (n_shingles + {size})"
+        return f"{100 + settings.percent} * least(shared, n_shingles) >= {needed}"
+
+    crowd = members.where("crowded").select("node", "label").distinct()
+    texts = crowd.join(node_texts, "node")
+    held = map_batches(texts, labelled_shingles, "label long, shingle long")
+    sized = skew_join(crowd.join(nodes, "node"), _shared_values(held), "label")
+    bounds = save(
+        sized.where(f"100 * shared >= {settings.percent} * n_shingles").select(
+            "node", "n_shingles", "shared"
+        )
+    )
+    hopeful = members.where("crowded").join(bounds.lookup, "node")
+    smallest = hopeful.where(reaches("n_shingles")).groupBy("bucket").min("n_shingles")
+    kept = skew_join(hopeful, smallest.toDF("bucket", "smallest"), "bucket")
+    kept = kept.where(reaches("smallest")).select(*members.columns)
+    return members.where("NOT crowded").union(kept)
 
 
 def _links_among(

@@ -58,9 +58,10 @@ def test_small_tiles_without_broadcasts_give_the_same_groups(spark):
         assert bag(near_duplicate_groups(documents(spark, rows), cut_up)) == bag(_brute_force(rows))
 
 
-def test_neither_many_copies_nor_a_common_passage_is_compared_pair_by_pair(spark, monkeypatch):
+def test_copies_common_passages_and_templates_are_not_compared_pair_by_pair(spark, monkeypatch):
     copies = [" ".join([*words(1, 80), f"end{n}"]) for n in range(3000)]
     sharing = [" ".join(words(2, 55) + words(10 + n, 90)) for n in range(3000)]
+    sharing += [" ".join(words(3, 160) + words(5000 + n, 40)) for n in range(3000)]
     compare, tiled = near_duplicates.compare_in_tiles, []
 
     def count_and_compare(planned, *arguments):
@@ -69,7 +70,7 @@ def test_neither_many_copies_nor_a_common_passage_is_compared_pair_by_pair(spark
 
     monkeypatch.setattr(near_duplicates, "compare_in_tiles", count_and_compare)
     found = near_duplicate_groups(documents(spark, enumerate(copies + sharing)))
-    assert {row.doc_id for row in found.where("kept").collect()} == {0, *range(3000, 6000)}
+    assert {row.doc_id for row in found.where("kept").collect()} == {0, *range(3000, 9000)}
     assert sum(tiled) < 1500
 
 
