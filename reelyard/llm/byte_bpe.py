@@ -49,6 +49,7 @@ def encode(
     """One row per row of `docs`: `doc_id` and the `ids` of its text, none if null or empty.
 
     There are no special tokens. A word costs its length times the number of distinct merges in it.
+    Texts of any length are encoded whole, and no rows give no rows.
     """
     texts, merged = texts_of(docs), merged_words(F.col("words"), ranks)
     byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)

@@ -46,7 +46,8 @@ def scan_for_benchmark(
     `n_hit` of its `n_words` lie in some window. `item_ids` are the distinct items of those windows,
     sorted as text; an item without an id hits but is not listed. `spans` are the stretches of hit
     words, in characters from 0 with the end left out, and `clean_text` is the text without them,
-    or null if there are none. Null and empty texts have no words, in either table.
+    or null if there are none. Null and empty texts have no words, in either table. Texts of any
+    length are scanned whole. No documents give no rows, and an empty benchmark hits nothing.
 
     A benchmark too large for one broadcast is dealt into parts, at one more corpus scan for each.
     """

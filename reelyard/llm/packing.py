@@ -34,8 +34,8 @@ def cut_documents(
 
     `ids` holds little-endian unsigned 32-bit integers. Every document ends with `end_id`, which is
     all that a null or empty one has. One that exceeds `capacity`, by however much, is cut so that
-    all pieces but the first are full. Repeated rows and rows with a null id are all cut, and no rows
-    give no pieces. Special tokens in a text are ordinary text.
+    all pieces but the first are full. Repeated rows and rows with a null id are all cut, and no
+    rows give no pieces. Special tokens in a text are ordinary text.
     """
     encoder = share(docs.sparkSession, PieceEncoder(Path(tokenizer_file).read_text("utf-8")))
 

@@ -62,6 +62,7 @@ def assign_shards(rows: DataFrame, tree: Sequence[Shard], key: str = "doc_id") -
 
     Columns of those two names are replaced. Null keys come first, and rows with equal keys take
     neighbouring slots. Slots are numbered range by range, so no shard passes through one task.
+    Texts, however long, are only carried along, and no rows give no rows.
     """
     packed = rows.select(
         shard_of(rows[key], tree).alias("shard"),

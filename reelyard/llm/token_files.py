@@ -46,6 +46,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     `tokenizer_file` is a byte-level vocabulary of the tokenizers library. Special tokens in a text
     are ordinary text. Every document ends with `end_id`, which is all that a null or empty one has.
     Null ids come first, and rows with one id are all written, in the order of their texts' hashes.
+    A text of any length is written whole, and no rows give a folder without documents.
     """
     spark = docs.sparkSession
     encoder = share(spark, PieceEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))

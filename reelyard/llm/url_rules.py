@@ -31,6 +31,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     Both are empty for a null URL or one without `://`. The longest fitting rule decides; among
     equally long ones `block` wins, then the last in text order. Without one, `rule` is null and
     the verdict is `default`. A rule without host or verdict is ignored, and a null path is empty.
+    URLs of any length are judged whole. No pages give no rows, and no rules give all the default.
     """
     addressed = pages.select(
         "page_id",

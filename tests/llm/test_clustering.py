@@ -74,6 +74,6 @@ def test_training_equals_a_plain_run_on_odd_rows(spark):
 def test_with_fewer_vectors_than_clusters_copies_share_the_lower_one(spark):
     embeddings = _embeddings(spark, [(1, [3e38]), (2, [3e38]), (3, [-3e38])])
     centroids = clustering.fit_centroids(embeddings, dimensions=1)
-    first, second, other = clustering.assign_clusters(embeddings, centroids).sort("vec_id").collect()
+    first, second, other = sorted(clustering.assign_clusters(embeddings, centroids).collect())
     assert centroids.values.shape == (1, 3, 1) and first.distance == other.distance == 0
     assert first.cluster == second.cluster == centroids.values.argmax() != other.cluster

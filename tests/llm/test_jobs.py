@@ -10,8 +10,8 @@ from reelyard.llm import jobs, sql
 from reelyard.llm.tables import read_table
 from reelyard.operators.frames import small_frame
 from reelyard.operators.lineage import scratch_table
-from tests.llm.corpus import documents, prose, words, write
-from tests.support import assert_matches_sql, final_plan
+from tests.llm.corpus import ODD_TEXTS, documents, prose, words, write
+from tests.support import assert_matches_sql, bag, final_plan
 
 JOBS = jobs_of(jobs)
 SQL = {name: text for name in JOBS if (text := getattr(sql, f"{name.upper()}_SQL", None))}
@@ -42,6 +42,27 @@ def test_some_jobs_need_no_python_on_executors(spark, sample_data, job):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_no_rules_and_no_benchmark_leave_real_rows_alone(spark, sample_data, nothing):
+    verdicts = jobs.url_verdicts(spark, str(sample_data / "sf0.001"), allow=(), block=())
+    assert set(bag(verdicts["rule", "verdict"])) == {(None, "allow")}
+    docs = documents(spark, enumerate([*ODD_TEXTS, prose(1, 50_000)]))
+    assert bag(corpus_pipeline.keep_uncontaminated(spark, docs, nothing)) == bag(docs)
+
+
+def test_blank_texts_are_no_copies_but_very_long_ones_are(spark):
+    long = prose(1, 50_000)
+    docs = documents(spark, enumerate([None, None, "", "", " ", long, f"{long} More."]))
+    assert bag(corpus_pipeline.keep_one_of_each(spark, docs, "")) == bag(docs.where("doc_id < 6"))
+
+
+@pytest.mark.slow
+def test_the_whole_pipeline_on_the_sample_tables(spark, sample_data):
+    source = str(sample_data / "sf0.01")
+    kept = corpus_pipeline.run(spark, source).join(read_table(spark, source, "documents"), "doc_id")
+    assert 400 < kept.count() == kept.select("decoded_sha256").distinct().count()
+    assert kept.where("decoded_sha256 <> sha2(text, 256)").isEmpty()
+
+
 def test_every_job_is_a_command():
     parser = build_parser(JOBS)
     assert all(parser.parse_args([name, "somewhere"]).job is job for name, job in JOBS.items())

@@ -64,9 +64,9 @@ def _expected_pieces(tokenizer_file, rows, capacity):
 @given(st.lists(st.integers(1, 30), max_size=80), st.integers(30, 70))
 def test_the_plan_equals_packing_one_by_one(lengths, capacity):
     places = [
-        (step.first_bin + n // step.per_bin, step.fill + n % step.per_bin * step.length, step.length)
-        for step in plan_packing(Counter(lengths), capacity)
-        for n in range(step.items)
+        (first_bin + n // per_bin, fill + n % per_bin * length, length)
+        for length, _, items, first_bin, per_bin, fill in plan_packing(Counter(lengths), capacity)
+        for n in range(items)
     ]
     assert _contents(places) == _one_by_one(lengths, capacity)
 

@@ -1,5 +1,7 @@
 """Neighbour votes equal a brute-force count, and tell held-out junk from prose."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -41,6 +43,14 @@ def test_scores_are_the_weighted_votes_of_the_nearest(spark, model):
         assert (scored[n] >= quality.THRESHOLD) == (n % 3 > 0)
 
 
+def test_all_who_tie_for_the_last_vote_have_one(model):
+    texts = pa.array([prose(1)])
+    own = quality._latent(quality.term_weights(texts), model.centre, model.basis)
+    labels = np.array([False, False, False, True])
+    tied = replace(model, vectors=np.repeat(own, 4, axis=0), labels=labels, neighbours=2)
+    assert tied.score(texts).tolist() == [0.25]
+
+
 def test_odd_and_repeated_rows_get_a_score_from_their_text_alone(spark, model):
     texts = [*ODD_TEXTS, prose(1, 100_000), prose(2) + " | junk" * 5000]
     rows = [*enumerate(texts), *((None, text) for text in texts)]

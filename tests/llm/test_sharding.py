@@ -1,13 +1,17 @@
 """Shards fill by their weight, and a change of the tree moves only the rows that it must."""
 
+import math
+import zlib
 from collections import Counter
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from reelyard.llm.jobs import shard_placement
 from reelyard.llm.sharding import Shard, assign_shards, even_tree, shard_of, write_shards
-from tests.llm.corpus import ODD_TEXTS, documents
+from tests.llm.corpus import ODD_TEXTS, documents, write
 from tests.support import SPREAD_OUT, bag, settings
 
 ROWS = 40_000
@@ -18,6 +22,30 @@ def _moves(spark, before, after):
     return Counter(map(tuple, places.toDF("before", "after").collect()))
 
 
+def _descend(doc_id, shards):
+    """The shard that a key reaches if the child with the shortest wait wins at every level."""
+    seed = xxh64_intdigest(xxh64_intdigest(str(doc_id).encode(), 42).to_bytes(8, "little"), 42)
+    paths = [(shard.region, shard.rack, str(shard.number)) for shard in even_tree(shards)]
+    for depth in (1, 2, 3):
+        weights = Counter(path[:depth] for path in paths)
+        draws = {child: xxh64_intdigest("/".join(child).encode(), seed) >> 12 for child in weights}
+        waits = {child: -math.log((draws[child] + 0.5) / 2**52) / weights[child] for child in draws}
+        paths = [path for path in paths if path[:depth] == min(waits, key=waits.get)]
+    return int(paths[0][2])
+
+
+def test_the_job_equals_a_plain_descent_of_the_tree(spark, tmp_path):
+    rows = [(n * 2**30, ODD_TEXTS[n % 6]) for n in range(-50, 250)]
+    expected, sizes = [], Counter()
+    for doc_id, text in rows:
+        data, shard = (text or "").encode(), _descend(doc_id, 8)
+        place = (shard, sizes[shard], _descend(doc_id, 9))
+        expected.append((doc_id, len(data) + 1, zlib.crc32(data), "key", *place))
+        sizes[shard] += 1
+    source = write(tmp_path, documents=documents(spark, rows))
+    assert bag(shard_placement(spark, source)) == bag(expected)
+
+
 def test_shards_fill_by_their_weight(spark):
     tree = [replace(shard, weight=shard.number) for shard in even_tree(7)]
     sizes = {shard: rows for (shard, _), rows in _moves(spark, tree, tree).items()}

@@ -1,6 +1,7 @@
 """Token ids equal those of the public tokenizers, and survive packing, files and decoding."""
 
 import zlib
+from hashlib import sha256
 from itertools import accumulate
 
 import numpy as np
@@ -95,6 +96,14 @@ def test_bpe_equals_tiktoken_and_decodes_to_the_text(spark, texts, max_common_by
     ]
 
 
+def test_the_digests_are_those_of_the_ids_and_of_the_text(spark):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"en": 256, b"end": 257}
+    for row in byte_bpe.round_trip(documents(spark, enumerate(ODD_TEXTS)), ranks).collect():
+        assert row.ids_sha256 == sha256(",".join(map(str, row.ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == sha256((ODD_TEXTS[row.doc_id] or "").encode()).hexdigest()
+        assert row.n_tokens == len(row.ids) and (257 in row.ids) == (row.doc_id >= 4)
+
+
 def test_decoding_part_of_a_character_and_unknown_ids(spark):
     ranks = {bytes([byte]): byte for byte in range(256)}
     lists = spark.sql("SELECT explode(array(array(195, NULL, 999, -1, 65), NULL)) AS ids")

@@ -64,7 +64,7 @@ def test_very_long_vectors_are_queries_and_candidates(spark):
     points = np.array([integers(vector, 1024) for vector in vectors], object)
     quantised = _quantised(spark, vectors)
     found = top_k(quantised, quantised.where("vec_id < 2"), 500, shard_rows=400)
-    expected = (row for query in (0, 1) for row in _brute_force(points, query, 500, "inner_product"))
+    expected = (row for n in (0, 1) for row in _brute_force(points, n, 500, "inner_product"))
     assert bag(found) == bag(expected)
 
 
