@@ -3,6 +3,7 @@
 Every stage takes the session, the documents that the stage before it kept, and the source folder
 with the `labels` and `benchmark` tables. The four filters return whole rows, unchanged, with any
 extra columns. Models are fitted on a stage's own input. An empty table passes through all stages.
+Null and blank texts go in the first stage, and would pass the others. No stage shortens a text.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -48,7 +48,7 @@ class Duplicates(NamedTuple):
 
 
 def find_duplicates(table: Table, rows: DataFrame) -> Duplicates:
-    """The entries that share an external id with another. Text compares exactly; null never does."""
+    """The entries that share an external id. Text compares exactly, and null equals nothing."""
     entries = rows.select("imdb_id", table.id_column).dropna()
     groups = save(
         entries.groupBy("imdb_id")
@@ -60,7 +60,7 @@ def find_duplicates(table: Table, rows: DataFrame) -> Duplicates:
 
 
 def merge_duplicates(draft: Draft) -> DataFrame:
-    """Write the merged tables and the `MERGED` ids, and report on every group from what was written.
+    """Write the merged tables and the `MERGED` ids, and report on every group from them.
 
     Links and ratings of a kept entry remain once per primary key. Of ratings the latest wins, then
     the higher score. Merging again changes nothing.

@@ -63,7 +63,8 @@ def entry_of(tables: Tables, name: str) -> Entry:
     spark, table = tables.spark, TABLES[name]
     if name == "movies" and movies.BY_CODES in tables:
         folders = tables.locations[movies.BY_CODES].folders
-        return Entry(spark, table, folders, partitions=cache(lambda: movies.code_partitions(tables)))
+        partitions = cache(partial(movies.code_partitions, tables))
+        return Entry(spark, table, folders, partitions=partitions)
     grouping = grouped.grouping_of(tables, name)
     bucketing = grouping.clause if grouping and not grouping.hot_keys else ""
     return Entry(spark, table, tables.locations[name].folders, bucketing)

@@ -69,22 +69,25 @@ class Entry:
         """The entry, after making it if the catalog lacks it."""
         with _DECLARING:
             if not self.exists():
-                numbered = {folder: [str(n)] for n, folder in enumerate(self.folders)}
-                self._create(self.partitions() if self.partitions else Partitions(["part"], numbered))
+                self._create(self.partitions() if self.partitions else self._numbered())
         return self
 
+    def _numbered(self) -> Partitions:
+        return Partitions(["part"], {folder: [str(n)] for n, folder in enumerate(self.folders)})
+
     def _create(self, partitions: Partitions) -> None:
         sql = self.spark.sql
         columns = dict.fromkeys(partitions.columns, "string") | {
             each.name: f"{each.type.simpleString()} COMMENT {quoted(each.description)}"
             for each in self.of.fields
         }
+        declared = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         # With a location of its own, dropping the table leaves the files alone.
         location = self.folders[0] if self.folders else scratch_folder(self.spark, "empty")
         if not self.spark.catalog.databaseExists(DATABASE):
             sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
         sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.table} ({", ".join(map(" ".join, columns.items()))})
+            f"""CREATE TABLE IF NOT EXISTS {self.table} ({declared})
                 USING parquet PARTITIONED BY ({", ".join(partitions.columns)}) {self.bucketing}
                 LOCATION {quoted(location)}"""
         )

@@ -4,8 +4,8 @@ Each write puts its rows of one bucket into a folder of their own, a piece of th
 lookup reads only the pieces of its keys, and a small change adds or replaces only a few pieces.
 
 Spark reads a bucket in one task. A key with more rows than a bucket should hold is therefore kept
-beside the buckets, in the same order, in pieces that each cover a range of it. A summary then merges
-that key's partial totals, and regroups nothing else.
+beside the buckets, in the same order, in pieces that each cover a range of it. A summary then
+merges that key's partial totals, and regroups nothing else.
 """
 
 import uuid

@@ -21,7 +21,7 @@ from reelyard.sources.store import Store, Tables, open_tables
 
 
 def _arranged(given: Tables, target: str | None, *wanted: str) -> Tables:
-    """The given tables if they have the arrangements and no `target` is named, else new ones there."""
+    """The given tables if they are so arranged and no `target` is named, else new ones there."""
     if not target and arrangements.arrangements_of(given).issuperset(wanted):
         return given
     draft = Store(given.spark, target).draft()

@@ -1,8 +1,8 @@
 """Copies of the movies, each arranged for one kind of lookup."""
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,21 +72,17 @@ def code_partitions(tables: Tables) -> Partitions:
     A value that is not plain goes by its folder's name in the catalog, and is translated back.
     """
     (root,) = tables.locations[BY_CODES].folders
-    values, translations = {}, {code: {} for code in CODES}
     present = tables[BY_CODES].select(*CODES, *(f"{code}_folder" for code in CODES)).distinct()
+    values, cases = defaultdict(list), defaultdict(set)
     for row in present.collect():
-        folder = "/".join([root, *(f"{code}_folder={row[f'{code}_folder']}" for code in CODES)])
-        values[folder] = []
-        for code in CODES:
+        names = {code: row[f"{code}_folder"] for code in CODES}
+        folder = "/".join([root, *(f"{code}_folder={name}" for code, name in names.items())])
+        for code, name in names.items():
             is_plain = row[code] is None or _PLAIN_CODE.fullmatch(row[code])
-            values[folder].append(row[code] if is_plain else row[f"{code}_folder"])
+            values[folder].append(row[code] if is_plain else name)
             if not is_plain:
-                translations[code][quoted(values[folder][-1])] = quoted(row[code])
-    shown_as = {
-        code: f"CASE {code} {' '.join(starmap('WHEN {} THEN {}'.format, odd.items()))} ELSE {code} END"
-        for code, odd in translations.items()
-        if odd
-    }
+                cases[code].add(f"WHEN {quoted(name)} THEN {quoted(row[code])}")
+    shown_as = {c: f"CASE {c} {' '.join(sorted(odd))} ELSE {c} END" for c, odd in cases.items()}
     return Partitions(CODES, values, shown_as)
 
 

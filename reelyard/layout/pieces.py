@@ -75,7 +75,7 @@ def change_pieces(draft: Draft, name: str, added: Saved | None, removed: Saved |
 
 
 def merge_pieces(draft: Draft, name: str) -> None:
-    """Group a table anew if a bucket has several pieces, with buckets and hot keys to fit it now."""
+    """Group a table anew if a bucket has several pieces, with buckets and hot keys to fit it."""
     buckets = [each for each in map(bucket_of, draft.locations[name].folders) if each is not None]
     if len(set(buckets)) < len(buckets):
         copies = {other: each for other, each in draft.locations.items() if each.copy_of == name}

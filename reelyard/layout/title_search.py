@@ -10,7 +10,8 @@ In a pattern `%` stands for any run of characters and `_` for one. Everything el
 line break too, stands for itself.
 """
 
-from functools import reduce
+from collections.abc import Iterable
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +37,7 @@ _FEW_ANCHORS = 64
 
 
 def store_search_data(draft: Draft, movies: DataFrame) -> None:
-    """Write the fragments, how many begin with each gram of up to three characters, and the titles."""
+    """Write the fragments, how many begin with each gram of up to 3 characters, and the titles."""
     titles = movies.select("movie_id", "title").where("title IS NOT NULL")
     fragments = titles.select(F.explode(_fragments("title")).alias("fragment"), "movie_id")
     trigrams = fragments.groupBy(F.substring("fragment", 1, _GRAM).alias("trigram")).count()
@@ -50,10 +51,8 @@ def store_search_data(draft: Draft, movies: DataFrame) -> None:
         GRAMS: grams.orderBy("gram"),
         TITLES: titles.orderBy("movie_id"),
     }
-    filing = Filing(options=lookup_options())
-    map_together(
-        draft.spark, lambda name: draft.replace(name, ordered[name], filing, copy_of="movies"), ordered
-    )
+    write = partial(draft.replace, filing=Filing(options=lookup_options()), copy_of="movies")
+    map_together(draft.spark, lambda name: write(name, ordered[name]), ordered)
 
 
 def match_fragments(tables: Tables, terms: DataFrame) -> DataFrame:
@@ -83,12 +82,12 @@ def _fragments(text: str) -> Column:
     return F.array_union(following, F.array(F.lit("")))
 
 
-def _beginnings(text: str, lengths) -> Column:
+def _beginnings(text: str, lengths: Iterable[int]) -> Column:
     return F.array_distinct(F.array(*(F.substring(text, 1, length) for length in lengths)))
 
 
 def _anchored(tables: Tables, patterns: DataFrame) -> DataFrame:
-    """The patterns with their `anchor` and their test, but for those with a gram that no title has."""
+    """The patterns with their `anchor` and tests, but for those with a gram that no title has."""
     runs = F.split("title_pattern", "[%_]")
     longest = F.array_max(F.transform(runs, lambda run: F.length(run)))
     places = save(
@@ -135,4 +134,5 @@ def _hits(fragments: DataFrame, anchors: Saved) -> DataFrame:
     else:
         widths = {n for (n,) in anchors.rows.select(F.length("anchor")).distinct().collect()}
     beginning = F.explode(_beginnings("fragment", sorted(widths - {0}) or [1]))
-    return keep_matching(fragments.select(beginning.alias("anchor"), "movie_id"), anchors).distinct()
+    offered = fragments.select(beginning.alias("anchor"), "movie_id")
+    return keep_matching(offered, anchors).distinct()

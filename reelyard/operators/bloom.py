@@ -58,9 +58,11 @@ class BloomFilter:
 
     def _place(self) -> tuple[str, str]:
         """The SQL for the number of a row's word, and for its bits in that word."""
-        values = (f"CAST(`{c}` AS {_hashed_as(self.keys, c).simpleString()})" for c in self.keys.columns)
-        hashed = f"xxhash64({', '.join(values)})"
-        bits = (f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(self.probes))
+        types = {name: _hashed_as(self.keys, name).simpleString() for name in self.keys.columns}
+        values = ", ".join(f"CAST(`{name}` AS {kind})" for name, kind in types.items())
+        hashed = f"xxhash64({values})"
+        places = (f"int(shiftright({hashed}, {6 * n}) & 63)" for n in range(self.probes))
+        bits = (f"shiftleft(1L, {place})" for place in places)
         word = f"shiftrightunsigned({hashed}, {6 * _MOST_PROBES}) % {self.words}"
         return f"({word})", f"({' | '.join(bits)})"
 

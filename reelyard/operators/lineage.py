@@ -59,7 +59,7 @@ class Saved:
     def narrow_down(self, stored: DataFrame, *key: str) -> DataFrame:
         """Before a join, drop `stored` rows that share no key with these, without a shuffle.
 
-        All of them go if the keys are small, nearly all if a Bloom filter of them is, and else none.
+        All go if the keys are small, nearly all if a Bloom filter of them is, and otherwise none.
         """
         keys = self.only(*key)
         if keys.is_small:

@@ -47,7 +47,7 @@ def join_matching(rows: DataFrame, other: Saved, *key: str) -> DataFrame:
 
 
 def look_up(stored: DataFrame, keys: Saved) -> DataFrame:
-    """`keep_matching` on one column by which the `stored` files are sorted or have Bloom filters."""
+    """`keep_matching` on one column by which the files are sorted or have Bloom filters."""
     if keys.count > FEW_KEYS:
         return keep_matching(stored, keys)
     (column,) = keys.rows.columns

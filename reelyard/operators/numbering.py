@@ -32,8 +32,10 @@ def number_rows(
 
     Saved rows whose `count` is given, and is no burden for one task, are sorted without a shuffle.
     """
-    are_few = count is not None and count <= STRETCH_ROWS
-    ordered = rows.coalesce(1).sortWithinPartitions(*order_by) if are_few else rows.orderBy(*order_by)
+    if count is not None and count <= STRETCH_ROWS:
+        ordered = rows.coalesce(1).sortWithinPartitions(*order_by)
+    else:
+        ordered = rows.orderBy(*order_by)
     ranged = save(
         ordered.withColumn("_position", F.monotonically_increasing_id()),
         last_partition=f"coalesce(max({_PARTITION}), 0)",

@@ -43,7 +43,7 @@ def screen(
     checked = rows.withColumn("verdict", F.expr(f"IF({invalid}, 'invalid', NULL)"))
     decided = _reject_repeated_keys(table, checked)
     if stored:
-        decided = _reject(mark_matches(decided, stored.lookup, "is_stored"), "duplicate", "is_stored")
+        decided = _reject(mark_matches(decided, stored.lookup, "taken"), "duplicate", "taken")
     for column in table.unique.values():
         decided = _reject_losers(decided, checked, [column], "min", table.id_column)
     for key in sorted(table.foreign_keys, key=lambda key: key.parent == table.name):

@@ -274,7 +274,7 @@ class Draft(Tables):
         self.locations.pop(name, None)
 
     def replace(self, name: str, rows: DataFrame, filing: Filing = Filing(), **layout) -> int:
-        """Make `rows` the content of a table and return their number. See `Location` for a layout."""
+        """Make `rows` a table's content and return their number. `layout` is as in `Location`."""
         return self._write(name, rows, (), filing, **layout)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:

@@ -5,8 +5,8 @@ codecs only bzip2 can be entered in the middle, so several tasks share one large
 
 Files end where statements do, and are read with a statement's last line as the separator. So each
 task gets whole statements, and checks and parses them as it unpacks them: nothing is copied or
-shuffled. Only if a value quotes that very line does a statement arrive in pieces. The manifest marks
-such files as `tangled`, and their pieces are joined by counting quotes.
+shuffled. Only if a value quotes that very line does a statement arrive in pieces. The manifest
+marks such files as `tangled`, and their pieces are joined by counting quotes.
 """
 
 import json
@@ -76,21 +76,23 @@ def write_archive(
     names: Mapping[str, str],
     rows_per_file: int | None = None,
 ) -> None:
-    """Write the ten tables to a new folder, and last the manifest. `names` renames them in the text.
+    """Write the ten tables to a new folder, and last the manifest. `names` renames tables.
 
     Without `rows_per_file`, files are sized so that all cores share the slow compression.
     """
     spark = tables["genres"].sparkSession
 
     def write_table(name: str) -> Contents:
-        statements, rows = export.statements_by_part(TABLES[name], tables[name], names, rows_per_file)
+        table = TABLES[name]
+        statements, rows = export.statements_by_part(table, tables[name], names, rows_per_file)
         if not rows:
             return Contents()
         quotes_end = F.instr("sql_text", _SEPARATOR) <= F.length("sql_text") - len(_SEPARATOR)
-        tangled = F.collect_set(F.when(F.lit(_has_text(TABLES[name])) & quotes_end, F.col("part")))
+        tangled = F.collect_set(F.when(F.lit(_has_text(table)) & quotes_end, F.col("part")))
         tally, own = Observation(), f"{folder}/{_FOLDERS[name]}"
         lines = F.concat_ws("\n", "sql_text", F.when(F.col("commit_after"), text.COMMIT))
-        _compress(statements.observe(tally, tangled.alias("tangled"), *_figures()).select(lines), own)
+        observed = statements.observe(tally, tangled.alias("tangled"), *_figures())
+        _compress(observed.select(lines), own)
         figures, sizes = dict(tally.get), files.sizes(spark, f"{own}/*.bz2")
         parts = figures.pop("tangled")
         return Contents(rows, figures, sizes, [file for file in sizes if _part_of(file) in parts])
@@ -126,7 +128,7 @@ class Archive:
             _require_listed(name, [row.value for row in found], [lines + "\n"])
 
     def listing(self) -> DataFrame:
-        """Per table: its statements, their bytes and checksum, its rows, and the size of its files."""
+        """Per table: its statements, their bytes and checksum, its rows, and its files' size."""
         rows = (
             (
                 name,
@@ -174,12 +176,13 @@ class Archive:
             records.append(self._records(name, plain))
         if contents.tangled:
             records.append(_rejoined(self._records(name, contents.tangled)))
-        commit_after = F.col("value").startswith(f"\n{text.COMMIT}\n")
-        lead = F.when(commit_after, len(text.COMMIT) + 2).when(F.col("value").startswith("\n"), 1)
-        body = F.substr(F.col("value").cast("binary"), F.coalesce(lead, F.lit(0)) + 1).cast("string")
+        value, commit = F.col("value"), f"\n{text.COMMIT}\n"
+        commit_after = value.startswith(commit)
+        lead = F.when(commit_after, len(commit)).when(value.startswith("\n"), 1).otherwise(0)
+        body = F.nullif(F.substr(value.cast("binary"), lead + 1).cast("string"), F.lit(""))
         return union_all(records).select(
             commit_after.alias("commit_after"),
-            evaluated_once(F.concat(F.nullif(body, F.lit("")), F.lit(_SEPARATOR))).alias("sql_text"),
+            evaluated_once(F.concat(body, F.lit(_SEPARATOR))).alias("sql_text"),
         )
 
     def _records(self, name: str, file_names: list[str]) -> DataFrame:
@@ -225,8 +228,8 @@ def _rejoined(records: DataFrame) -> DataFrame:
     counted = running(placed, "n", "sum", "odd", by=["file"], order_by=["record"], stretch="split")
     statement = F.expr("IF(odd = 1 OR n % 2 = 1, -((n + 1) DIV 2), record)")
     in_order = F.expr("sort_array(collect_list(struct(split, record, value))).value")
-    joined = counted.groupBy("file", statement).agg(F.array_join(in_order, _SEPARATOR).alias("value"))
-    return joined.select("value")
+    joined = F.array_join(in_order, _SEPARATOR).alias("value")
+    return counted.groupBy("file", statement).agg(joined).select("value")
 
 
 def _framing(next_ids: Mapping[str, int]) -> dict[str, str]:

@@ -151,9 +151,9 @@ def _apply_edits(draft: Draft, change_log: DataFrame) -> list[DataFrame]:
         return changed.rows, edit.refused
 
     def delete() -> tuple[DataFrame, DataFrame]:
-        comments = draft["movie_comments"]
-        edit = delete_comments(comments, edits)
-        gone = save(keep_matching(comments["movie_id", "comment_id"], edit.removed["movie_comments"]))
+        edit = delete_comments(draft["movie_comments"], edits)
+        keys = draft["movie_comments"].select("movie_id", "comment_id")
+        gone = save(keep_matching(keys, edit.removed["movie_comments"]))
         change_pieces(draft, "movie_comments", None, gone)
         return gone.rows, edit.refused
 

@@ -1,4 +1,4 @@
-"""A small change touches few pieces of a grouped table, and a batch is applied once or not at all."""
+"""A small change touches few pieces of a grouped table, and a batch is applied exactly once."""
 
 from datetime import timedelta
 

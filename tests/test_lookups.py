@@ -70,9 +70,15 @@ def test_named_ids_are_resolved_without_a_log_or_a_write(spark, large):
 
 def test_a_rare_term_reads_a_small_part_of_the_search_data(spark, large, monkeypatch):
     save, read = title_search.save, []
-    monkeypatch.setattr(title_search, "save", lambda rows: read.append(rows_read(rows)) or save(rows))
+
+    def measure_and_save(rows):
+        read.append(rows_read(rows))
+        return save(rows)
+
+    monkeypatch.setattr(title_search, "save", measure_and_save)
     found = jobs.match_title_fragments(spark, large, terms=["ight 12345 F"])
-    assert sum(read) + rows_read(found) < open_tables(spark, large)[title_search.FRAGMENTS].count() / 100
+    stored = open_tables(spark, large)[title_search.FRAGMENTS].count()
+    assert sum(read) + rows_read(found) < stored / 100
     assert [row.title for row in found.collect()] == ["The Night 12345 Falls"]
 
 

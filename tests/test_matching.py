@@ -32,7 +32,7 @@ def test_every_route_gives_the_same_rows(spark, route):
         saved = save(small_frame(spark, keys, "id int, tag string"))
         kept = keep_matching(frame, saved)
         assert bag(kept) == bag(row for row in rows if row[:2] in present)
-        assert bag(drop_matching(frame, saved)) == bag(row for row in rows if row[:2] not in present)
+        assert bag(drop_matching(frame, saved)) == bag(r for r in rows if r[:2] not in present)
         joined = join_matching(frame, saved, "id", "tag")
         assert bag(joined) == bag(row for row in rows for _ in range(present[row[:2]]))
         assert ("_bloom_words" in final_plan(kept)) == ("filter" in route)

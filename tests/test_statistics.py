@@ -63,7 +63,8 @@ def test_the_optimizer_estimates_from_the_histograms(spark, session):
     viewings = Counter(row["movie_id"] for row in GIVEN["watch_history"])
     assert _estimated_rows(session, "SELECT * FROM watch_history") == viewings.total()
     for movie_id in (1, 5):
-        estimate = _estimated_rows(session, f"SELECT * FROM watch_history WHERE movie_id = {movie_id}")
+        query = f"SELECT * FROM watch_history WHERE movie_id = {movie_id}"
+        estimate = _estimated_rows(session, query)
         assert estimate == pytest.approx(viewings[movie_id], abs=0.02 * viewings.total())
     assert spark.conf.get("spark.sql.cbo.enabled") == "false"
 
@@ -128,7 +129,8 @@ def test_publishing_again_renews_what_has_changed(spark, published):
     other = spark.newSession()
     other.conf.set("spark.sql.cbo.enabled", "true")
     assert _estimated_rows(other, "SELECT * FROM analyzed.genres") == 12
-    old, new = ({arrangements.entry_of(t, n).view for n in TABLES} for t in (before, store.latest()))
+    after = store.latest()
+    old, new = ({arrangements.entry_of(t, name).view for name in TABLES} for t in (before, after))
     assert len(new - old) == 2
 
 
