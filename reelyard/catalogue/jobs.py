@@ -62,9 +62,16 @@ def publish_analyzed_tables(
     return statistics.distributions(published[statistics.STATISTICS])
 
 
-def run_sql(spark: SparkSession, source: str, statement: str = "SHOW VIEWS") -> DataFrame:
-    """Run a Spark SQL query over the tables and views. Statements that could write are refused."""
-    return publishing.run_read_only(publishing.sql_session(open_tables(spark, source)), statement)
+def run_sql(
+    spark: SparkSession, source: str, statement: str = "SHOW VIEWS", analyze_again: bool = False
+) -> DataFrame:
+    """Run a Spark SQL query over the tables and views. Statements that could write are refused.
+
+    On tables from `publish_analyzed_tables`, the query is planned by their statistics. Without a
+    metastore those end with the application that gathered them, and `analyze_again` renews them.
+    """
+    session = publishing.sql_session(open_tables(spark, source), analyze_again)
+    return publishing.run_read_only(session, statement)
 
 
 def movies_by_status(

@@ -36,21 +36,29 @@ def analyze(draft: Draft) -> None:
     files that each status and quality touches.
     """
     arrangements.copy_in_and_arrange(draft, arrangements.FOR_SQL)
-    entries = {name: arrangements.entry_of(draft, name) for name in TABLES}
     gathered, touched = run_together(
         draft.spark,
-        lambda: statistics.gather(draft.spark, entries).coalesce(1),
+        lambda: gather_statistics(draft).coalesce(1),
         lambda: profiles.value_files(draft[movies.BY_CODES], movies.CODES),
     )
     draft.replace_all({statistics.STATISTICS: gathered, profiles.VALUE_FILES: touched})
 
 
-def sql_session(tables: Tables) -> SparkSession:
+def gather_statistics(tables: Tables) -> DataFrame:
+    """Analyze those of a store's ten tables for which the catalog has no statistics."""
+    entries = {name: arrangements.entry_of(tables, name) for name in TABLES}
+    return statistics.gather(tables.spark, entries)
+
+
+def sql_session(tables: Tables, analyze_again: bool = False) -> SparkSession:
     """A session in which the tables and views have their names.
 
     It is that of the tables, or for analyzed ones a sibling of it that plans by their statistics.
+    With `analyze_again`, those that the catalog no longer has are gathered first.
     """
     if statistics.STATISTICS in tables:
+        if analyze_again:
+            gather_statistics(tables)
         planning = sibling_session(tables.spark, statistics.COST_BASED)
         tables = Tables(planning, tables.locations, tables.state, tables.version)
     register_all(tables)

@@ -17,6 +17,7 @@ from reelyard.layout import (
     title_search,
 )
 from reelyard.operators.frames import small_frame
+from reelyard.schema import TABLES
 from reelyard.sources.store import Store, Tables, open_tables
 
 
@@ -25,6 +26,9 @@ def _arranged(given: Tables, target: str | None, *wanted: str) -> Tables:
     if not target and arrangements.arrangements_of(given).issuperset(wanted):
         return given
     draft = Store(given.spark, target).draft()
+    has_own_tables = any(name in draft and draft.holds(name) for name in TABLES)
+    if has_own_tables and draft.locations != given.locations:
+        raise ValueError(f"{target} has tables of its own. To arrange those, make it the source")
     draft.take_over(given)
     arrangements.arrange(draft, wanted)
     return draft.commit()

@@ -247,16 +247,22 @@ class Draft(Tables):
         return all(map(self.store.owns, self.locations[name].folders))
 
     def take_over(self, given: Tables) -> None:
-        """Let those of the ten tables that `given` has stand in this version, where they lie."""
+        """Make the ten tables those of `given`, where they lie, with its counters and positions.
+
+        Files outside the store may have changed under their old names, so no copy is kept. Nothing
+        happens if `given` is this store's own latest version.
+        """
         if given.locations == self.locations:
             return
-        for name in filter(given.has_files, TABLES):
-            location = given.locations[name]
-            # Files outside the store may have changed under their old names.
-            if self.locations.get(name) != location or not self.holds(name):
-                self.drop(name)
-                self.next_ids.pop(name, None)
-                self.locations[name] = location
+        for name in TABLES:
+            self.drop(name)
+            if given.has_files(name):
+                self.locations[name] = given.locations[name]
+        self.state |= {
+            "next_ids": dict(given.next_ids),
+            "applied_through": dict(given.applied_through),
+            "batches": list(given.batches),
+        }
 
     def create_if_missing(self, name: str, schema: StructType) -> None:
         """Add an empty table unless one of that name exists."""

@@ -125,4 +125,7 @@ def test_reruns_and_edits_renew_the_copies(spark, tmp_path, target):
     version = draft.commit().version
     assert jobs.match_title_fragments(spark, target, terms=["wer"]).count() == 1
     assert jobs.resolve_external_ids(spark, target, imdb_ids=["tt1"]).first().row_name == "Newer"
-    assert title_search.FRAGMENTS in Store(spark, target).at(version)
+    with pytest.raises(ValueError, match="tables of its own"):
+        jobs.resolve_external_ids(spark, source, target)
+    latest = Store(spark, target).latest()
+    assert latest.version == version and title_search.FRAGMENTS in latest

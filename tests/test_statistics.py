@@ -134,6 +134,14 @@ def test_publishing_again_renews_what_has_changed(spark, published):
     assert len(new - old) == 2
 
 
+def test_statistics_that_the_catalog_has_lost_are_gathered_on_request(spark, published):
+    entry = arrangements.entry_of(open_tables(spark, published[0]), "people")
+    spark.sql(f"DROP VIEW {entry.view}")
+    spark.sql(f"DROP TABLE {entry.table}")
+    people = jobs.run_sql(spark, published[0], "TABLE people", analyze_again=True)
+    assert _estimated_rows(people.sparkSession, "TABLE people") == people.count() == 30
+
+
 def test_the_profile_counts_real_files(spark, tmp_path):
     for n, statuses in enumerate([("a", "a", None), ("a", "b"), ("a",)]):
         rows = [movie(n, status=status) for status in statuses]
