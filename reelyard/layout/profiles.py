@@ -58,7 +58,7 @@ def value_files(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
             "row_count",
             f"row_count / {stored.count()} AS row_share",
             "files_touched",
-            f"files_touched / {files} AS file_share",
+            f"files_touched / {max(files, 1)} AS file_share",
         )
     )
 
