@@ -233,21 +233,45 @@ def _without_bystanders(members: DataFrame, sketches: DataFrame, needed: int) ->
     """
     is_crowded = F.col("size") > _CROWDED_BUCKET
     crowd = members.where(is_crowded).select("node", "label").distinct().join(sketches, "node")
-    shared = _shared_values(crowd.select("label", F.posexplode("sketch").alias("bin", "value")))
-    bystanders = shared.where(f"shared < {needed}").selectExpr("label", "true AS crowded")
+    values = crowd.select("label", F.posexplode("sketch").alias("bin", "value")).distinct()
+    private = values.groupBy("bin", "value").agg(F.count("*").alias("n"), F.min("label"))
+    bystanders = (
+        values.select("label", F.lit(1).alias("shared"))
+        .union(private.where("n = 1").select("min(label)", F.lit(-1)))
+        .groupBy("label")
+        .agg(F.sum("shared").alias("shared"))
+        .where(F.col("shared") < needed)
+        .select("label", F.lit(True).alias("crowded"))
+    )
     marked = members.withColumn("crowded", is_crowded)
     return skew_join(marked, bystanders, ["label", "crowded"], "left_anti")
 
 
-def _shared_values(held: DataFrame) -> DataFrame:
-    """For each `label`, how many of its distinct values, the other columns, another label has."""
-    values, columns = held.distinct(), held.drop("label").columns
-    private = values.groupBy(*columns).agg(F.count("*").alias("n"), F.min("label"))
+def _own_shingles(texts: DataFrame, settings: Settings) -> DataFrame:
+    """For each `node` that has any, a number of its shingles that no other label has, as `own`.
+
+    A shingle is summed up by its lowest and highest label and node, already within each batch, so
+    one that a million texts share costs a row per batch. It counts only for those two nodes, which
+    is exact for labels of one or two nodes and otherwise errs on the safe side.
+    """
+    extremes = [(column, end) for column in ("label", "node") for end in ("min", "max")]
+    names = [f"{column}_{end}" for column, end in extremes]
+
+    def sum_up(batch: pa.RecordBatch) -> list:
+        sets = shingles.hashed_shingles(batch["text"], settings.shingle_words)
+        holders = pa.table(batch.select(["label", "node"]).take(owners(sets.offsets)))
+        held = holders.append_column("shingle", pa.array(sets.members.view(np.int64)))
+        summed = held.group_by("shingle", use_threads=False).aggregate(extremes)
+        return [summed[name].combine_chunks() for name in ("shingle", *names)]
+
     return (
-        values.select("label", F.lit(1).alias("shared"))
-        .union(private.where("n = 1").select("min(label)", F.lit(-1)))
-        .groupBy("label")
-        .agg(F.sum("shared").alias("shared"))
+        map_batches(texts, sum_up, ", ".join(f"{name} long" for name in ("shingle", *names)))
+        .groupBy("shingle")
+        .agg(*(F.expr(f"{end}({column}_{end}) AS {column}_{end}") for column, end in extremes))
+        .where("label_min = label_max")
+        .selectExpr("explode(array_distinct(array(node_min, node_max))) AS node")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
     )
 
 
@@ -262,22 +286,17 @@ def _within_reach(
     So any node must reach it against the smallest such node of the bucket.
     """
 
-    def labelled_shingles(batch: pa.RecordBatch) -> list:
-        sets = shingles.hashed_shingles(batch["text"], settings.shingle_words)
-        return [batch["label"].take(owners(sets.offsets)), sets.members.view(np.int64)]
-
     def reaches(size: str) -> str:
         needed = f"{settings.percent} * (n_shingles + {size})"
-        return f"{100 + settings.percent} * least(shared, n_shingles) >= {needed}"
+        return f"{100 + settings.percent} * shared >= {needed}"
 
     crowd = members.where("crowded").select("node", "label").distinct()
-    texts = crowd.join(node_texts, "node")
-    held = map_batches(texts, labelled_shingles, "label long, shingle long")
-    sized = skew_join(crowd.join(nodes, "node"), _shared_values(held), "label")
+    own = _own_shingles(crowd.join(node_texts, "node"), settings)
     bounds = save(
-        sized.where(f"100 * shared >= {settings.percent} * n_shingles").select(
-            "node", "n_shingles", "shared"
-        )
+        crowd.join(nodes, "node")
+        .join(own, "node", "left")
+        .selectExpr("node", "n_shingles", "n_shingles - coalesce(own, 0) AS shared")
+        .where(f"100 * shared >= {settings.percent} * n_shingles")
     )
     hopeful = members.where("crowded").join(bounds.lookup, "node")
     smallest = hopeful.where(reaches("n_shingles")).groupBy("bucket").min("n_shingles")
