@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.facts import LIKING_SCORE
-from reelyard.functions.numbers import exact_ratio
+from reelyard.operators.closest import most_similar
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import checkpoint, save
 from reelyard.operators.neighbours import neighbour_candidates
 from reelyard.operators.pairs import CROWD
-from reelyard.operators.similarity import similar_sets, with_sizes
-from reelyard.operators.windows import top_per_group
+from reelyard.operators.similarity import similar_sets
 
 
 def similar_movies(
@@ -24,17 +23,11 @@ def similar_movies(
     fans = checkpoint(liked.selectExpr("movie_id AS item", "user_id AS group").distinct())
     sizes = save(fans.groupBy("item").agg(F.expr("count(*) AS size")).where(f"size >= {min_fans}"))
     fans = skew_join(fans, sizes.lookup, "item", "left_semi")
-    neighbours = (
-        with_sizes(neighbour_candidates(fans, sizes, min_fans, keep, crowd), sizes)
-        .withColumn("either", F.expr("size_a + size_b - shared"))
-        .withColumn("exact", exact_ratio("shared", "either"))
-        .withColumnsRenamed({"item_a": "movie_id", "item_b": "similar_movie_id"})
-    )
-    order = [F.desc("exact"), "similar_movie_id"]
-    return top_per_group(neighbours, ["movie_id"], order, keep).selectExpr(
-        "movie_id",
+    candidates = neighbour_candidates(fans, sizes, min_fans, keep, crowd)
+    return most_similar(candidates, sizes, keep).selectExpr(
+        "item_a AS movie_id",
         "rank_no",
-        "similar_movie_id",
+        "item_b AS similar_movie_id",
         "shared AS shared_fans",
         "shared / either AS similarity",
     )

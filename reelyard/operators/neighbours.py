@@ -1,14 +1,15 @@
 """Candidates for each item's nearest neighbours by Jaccard similarity, without pairing up crowds.
 
-Inputs have the columns `item` and `group`, with distinct rows and no nulls. Items that are in just
-the same crowded groups form a class. Between two classes those groups count alike for all items,
-so where nothing else is shared, the items with the fewest groups are the most similar, and only
-that head of a class need be offered as neighbours.
+Inputs have the columns `item` and `group`, with distinct rows and no nulls. Items of one size that
+are in just the same crowded groups form a class. Where nothing else is shared, all items of a class
+are equally similar to any other item. So the closest classes are found once for a whole class, and
+only their lowest items need be offered as neighbours.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.operators.closest import both_ways, closest_items, most_similar
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import Saved, checkpoint, save
@@ -27,34 +28,32 @@ def neighbour_candidates(
     """
     crowded = save(members.groupBy("group").count().where(f"count > {crowd}").select("group"))
     if not crowded.count:
-        return _both_ways(shared_groups(members, at_least, crowd))
+        return both_ways(shared_groups(members, at_least, crowd))
     in_crowds = skew_join(members, crowded.lookup, "group", "left_semi")
-    classes = _classes(in_crowds)
+    classes = _classes(in_crowds, sizes)
     leaders = classes.rows.where("item = class").select("item")
     of_classes = checkpoint(skew_join(in_crowds, leaders, "item", "left_semi"))
     met = shared_groups(skew_join(members, crowded.lookup, "group", "left_anti"), 1, crowd)
+    able = classes.where(f"item = class AND crowds >= {at_least}")
+    of_able = skew_join(of_classes, able.only("item").lookup, "item", "left_semi")
+    related = closest_items(of_able, able, at_least, keep, crowd)
     offers = [
-        _both_ways(_with_crowds_counted(met, classes, of_classes, at_least)),
-        _heads_of_classes(shared_groups(of_classes, at_least, crowd), classes, sizes, keep),
+        both_ways(_with_crowds_counted(met, classes, of_classes, at_least)),
+        _heads_of_classes(related, classes, sizes, keep),
     ]
     enough = union_all(offers).where(f"shared >= {at_least}")
     return enough.groupBy("item_a", "item_b").agg(F.expr("max(shared) AS shared"))
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    items = "stack(2, item_a, item_b, item_b, item_a) AS (item_a, item_b)"
-    return pairs.selectExpr(items, "shared")
-
-
-def _classes(in_crowds: DataFrame) -> Saved:
-    """Each `item` with its number of `crowds` and the lowest item of its `class`."""
+def _classes(in_crowds: DataFrame, sizes: Saved) -> Saved:
+    """Each `item` with its `size`, its number of `crowds` and the lowest item of its `class`."""
     items = checkpoint(
-        in_crowds.groupBy("item").agg(
-            F.expr(f"{SET_FINGERPRINT} AS fingerprint"), F.expr("count(*) AS crowds")
-        )
+        in_crowds.groupBy("item")
+        .agg(F.expr(f"{SET_FINGERPRINT} AS fingerprint"), F.expr("count(*) AS crowds"))
+        .join(sizes.only("item", "size").lookup, "item")
     )
-    leaders = items.groupBy("fingerprint").agg(F.expr("min(item) AS class"))
-    return save(skew_join(items, leaders, "fingerprint").select("item", "class", "crowds"))
+    leaders = items.groupBy("fingerprint", "size").agg(F.expr("min(item) AS class"))
+    return save(skew_join(items, leaders, ["fingerprint", "size"]).drop("fingerprint"))
 
 
 def _with_crowds_counted(
@@ -77,12 +76,12 @@ def _with_crowds_counted(
 
 
 def _heads_of_classes(related: DataFrame, classes: Saved, sizes: Saved, keep: int) -> DataFrame:
-    """Offer every item the head of its own class and of each related one, counting crowds only."""
-    sized = classes.rows.join(sizes.lookup, "item")
-    heads = top_per_group(sized, ["class"], ["size", "item"], keep + 1)
+    """Offer every item the best items of its own and the related classes, counting crowds only."""
+    heads = top_per_group(classes.rows, ["class"], ["item"], keep + 1)
     leaders = classes.rows.where("item = class")
-    own = leaders.selectExpr("item AS item_a", "item AS item_b", "crowds AS shared")
-    pairs = union_all([_both_ways(related), own]).toDF("class", "offering", "shared")
+    own = leaders.selectExpr("item AS item_a", "item AS offering", "crowds AS shared")
+    pairs = union_all([related.selectExpr("item_a", "item_b AS offering", "shared"), own])
     offers = skew_join(pairs, heads.selectExpr("class AS offering", "item AS item_b"), "offering")
-    offered = skew_join(classes.rows.selectExpr("class", "item AS item_a"), offers, "class")
+    best = most_similar(offers, sizes, keep + 1).selectExpr("item_a AS class", "item_b", "shared")
+    offered = skew_join(classes.rows.selectExpr("class", "item AS item_a"), best, "class")
     return offered.where("item_a <> item_b").select("item_a", "item_b", "shared")
