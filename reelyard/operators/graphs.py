@@ -1,10 +1,12 @@
 """Connected components and shortest distances on edge lists with columns `source` and `target`."""
 
+from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.operators.adjacency import Adjacency
 from reelyard.operators.forests import trace_roots
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import mark_matches, skew_join
@@ -73,22 +75,30 @@ def _between_merged(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The fewest directed `hops` to each reachable `node` from any `node` of `starts`.
 
-    The edges must be distinct and are read in every pass, so they should be saved. The search goes
-    level by level. If it lasts, it drops the edges behind it and bridges unbranched chains, so a
-    chain costs passes in the logarithm of its length.
+    The edges must be distinct, and should be saved. They are stored once by their source, and the
+    search goes level by level, saving only the nodes that each level offers. If it lasts, it drops
+    the edges behind it and bridges unbranched chains, so a chain costs passes in the logarithm of
+    its length.
     """
     edges = edges.selectExpr("source", "target", "1L AS length")
-    frontier = save(starts.selectExpr("node", "0L AS hops"))
-    found = frontier.rows
+    stored = Adjacency.of(edges)
+    offers = frontier = save(starts.selectExpr("node", "0L AS hops"))
+    found = offers.rows
     for passes in count(1):
-        frontier = save(_improvements(edges, frontier, found))
-        if not frontier.count:
+        steps = stored.near(offers).leaving(frontier)
+        offers = save(_shortest(steps.selectExpr("target AS node", "hops + length AS hops")))
+        if not offers.count:
             break
-        found = found.unionByName(frontier.rows)
+        frontier = _improvements(offers, found)
+        found = found.unionByName(offers.rows)
         if passes % _PASSES_BETWEEN_SHORTCUTS == 0:
+            offers = frontier = save(frontier.rows)
+            if not frontier.count:
+                break
             found = scratch_table(_shortest(found))
             ahead = scratch_table(_edges_ahead(edges, frontier, found))
             edges = scratch_table(_bridge_chains(ahead, found.select("node")))
+            stored = Adjacency.of(edges)
     return _shortest(found)
 
 
@@ -96,24 +106,21 @@ def _shortest(found: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.expr("min(hops) AS hops"))
 
 
-def _improvements(edges: DataFrame, frontier: Saved, found: DataFrame) -> DataFrame:
-    """The nodes that one more edge reaches for the first time or by a shorter way.
+def _improvements(offers: Saved, found: DataFrame) -> Saved:
+    """The offers that reach a node for the first time or by a shorter way.
 
-    A long search has small levels. Those filter the edges and the found nodes in their scans, so
-    neither is shuffled.
+    What was measured of all offers bounds them. A long search has small levels, which filter the
+    found nodes in their scan, so those are not shuffled.
     """
-    offers = save(
-        skew_join(edges, frontier.lookup.toDF("source", "hops"), "source")
-        .groupBy(F.expr("target AS node"))
-        .agg(F.expr("min(hops + length) AS offer"))
-    )
-    return (
-        union_all([offers.rows, offers.narrow_down(found, "node")])
+    offered = offers.rows.withColumnRenamed("hops", "offer")
+    better = (
+        union_all([offered, offers.narrow_down(found, "node")])
         .groupBy("node")
         .agg(F.expr("min(offer) AS offer"), F.expr("min(hops) AS best"))
         .where("best IS NULL OR offer < best")
         .selectExpr("node", "offer AS hops")
     )
+    return replace(offers, rows=better)
 
 
 def _edges_ahead(edges: DataFrame, frontier: Saved, found: DataFrame) -> DataFrame:
