@@ -15,7 +15,8 @@ from reelyard.layout.entries import Entry
 from reelyard.operators.frames import union_all
 from reelyard.schema import TABLES
 from reelyard.session import sibling_session
-from reelyard.sources.store import Draft, Tables
+from reelyard.sources import revisions
+from reelyard.sources.store import Draft, Location, Tables
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +106,7 @@ def publish_to_metastore(tables: Tables, database: str) -> list[str]:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, table in TABLES.items():
         entry = _useful_entry(tables, name)
-        relation = entry.view if entry else f"parquet.`{tables.locations[name].folders[0]}`"
+        relation = entry.view if entry else _files_as_relation(tables.locations[name])
         rows = f"SELECT {', '.join(table.columns)} FROM {relation}"
         _create_view(spark, f"{database}.{name}", table.struct, rows, table.description)
     for name in VIEWS:
@@ -127,9 +128,16 @@ def list_views(spark: SparkSession, names: list[str]) -> DataFrame:
     )
 
 
+def _files_as_relation(stored: Location) -> str:
+    if not stored.revisions:
+        return f"parquet.`{stored.folders[0]}`"
+    query = revisions.applied_sql(stored.schema.names, stored.folders, stored.revisions, stored.key)
+    return f"({query})"
+
+
 def _useful_entry(tables: Tables, name: str) -> Entry | None:
-    """A table's catalog entry, unless it is one plain folder that was never analyzed."""
-    if name not in TABLES or not tables.version:
+    """A table's catalog entry, unless it has revisions or is one plain folder, never analyzed."""
+    if name not in TABLES or not tables.version or tables.locations[name].revisions:
         return None
     entry = arrangements.entry_of(tables, name)
     is_plain = len(entry.folders) == 1 and not (entry.bucketing or entry.partitions)

@@ -13,6 +13,7 @@ from reelyard.layout.entries import Entry
 from reelyard.layout.external_ids import BY_EXTERNAL_ID, store_by_external_id
 from reelyard.schema import TABLES
 from reelyard.sources.store import Draft, Tables
+from reelyard.streaming.keyed import merge_revisions
 
 # Each copy, with the table that it is made from and the function that writes it.
 _COPIES = {
@@ -48,7 +49,12 @@ def arrange(draft: Draft, wanted: Collection[str] = ALL) -> None:
 
 
 def copy_in_and_arrange(draft: Draft, wanted: Collection[str] = ALL) -> None:
-    """Like `arrange`, after copying the tables without buckets that still lie outside the store."""
+    """Like `arrange`, after copying the tables without buckets that still lie outside the store.
+
+    Revisions are merged first, because a catalog entry names only a table's own folders.
+    """
+    for name in TABLES.keys() & set(draft):
+        merge_revisions(draft, name)
     plain = (name for name in TABLES if name in draft and name not in grouped.GROUPINGS)
     draft.replace_all({name: draft[name] for name in plain if not draft.holds(name)})
     arrange(draft, wanted)

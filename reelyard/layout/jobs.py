@@ -154,7 +154,11 @@ def profile_value_files(
     columns: Sequence[str] = ("status", "quality"),
 ) -> DataFrame:
     """Count the rows and the stored files of each value in some columns of a table or copy."""
-    return profiles.value_files(open_tables(spark, source)[table], columns)
+    tables = open_tables(spark, source)
+    stored, location = tables[table], tables.locations[table]
+    if location.revisions:
+        stored = tables.revised(table, location.all_folders, profiles.with_file)
+    return profiles.value_files(stored, columns)
 
 
 def profile_hot_keys(spark: SparkSession, source: str) -> DataFrame:

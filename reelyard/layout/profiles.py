@@ -39,6 +39,11 @@ def value_scatter(
     )
 
 
+def with_file(scanned: DataFrame) -> DataFrame:
+    """Let rows keep the name of their file through joins and unions, for `value_files`."""
+    return scanned.selectExpr("*", "named_struct('file_path', _metadata.file_path) AS _metadata")
+
+
 def value_files(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each value of some columns, its share of the rows and of the files that really hold them.
 

@@ -11,7 +11,7 @@ import dataclasses
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +21,14 @@ from reelyard.concurrency import map_together
 from reelyard.operators.frames import empty_frame
 from reelyard.schema import RAW_INPUTS, TABLES
 from reelyard.session import shuffle_partitions
-from reelyard.sources import files
+from reelyard.sources import files, revisions
 from reelyard.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
 _VERSIONS = "_versions"
 _SECTION = "section"
+_FOLDER_FIELDS = ("folders", "revisions")
 
 # Enough that few sections share a partition. Spark merges the small ones and splits the large.
 _SECTION_PARTITIONS = 256
@@ -40,6 +41,9 @@ class Location:
     With `buckets`, a hash of a key deals the rows into that many groups of folders, but for those
     of the `hot_keys`. A `copy_of` another table is dropped as soon as that table changes, so it can
     never be out of date.
+
+    A table that a stream changes by `key` lies in sections by the columns `filed_by`. It may have
+    folders of `revisions` too. `write_rows` counts the rows of each write, the table's own first.
     """
 
     schema: StructType
@@ -49,6 +53,15 @@ class Location:
     copy_of: str | None = None
     format: str = "parquet"
     hot_keys: tuple[int, ...] = ()
+    key: tuple[str, ...] = ()
+    filed_by: tuple[str, ...] = ()
+    revisions: tuple[str, ...] = ()
+    write_rows: tuple[int, ...] = ()
+
+    @property
+    def all_folders(self) -> tuple[str, ...]:
+        """The folders of the rows and of their revisions."""
+        return self.folders + self.revisions
 
 
 @dataclasses.dataclass(frozen=True)
@@ -137,8 +150,25 @@ class Tables(Mapping[str, DataFrame]):
         return self.read(name, self.folders_of(name, wanted))
 
     def read(self, name: str, folders: tuple[str, ...]) -> DataFrame:
-        """The rows in some of a table's folders."""
-        location = self.locations[name]
+        """The rows in some of a table's folders, with all its revisions."""
+        return self.revised(name, (*folders, *self.locations[name].revisions))
+
+    def revised(
+        self,
+        name: str,
+        folders: Collection[str],
+        on_scan: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """What some of `all_folders` add up to. `on_scan` is applied to rows and to revisions."""
+        location, on_scan = self.locations[name], on_scan or (lambda rows: rows)
+        later = set(location.revisions).intersection(folders)
+        rows = on_scan(self._scan(location, tuple(f for f in folders if f not in later)))
+        if not later:
+            return rows
+        changes = self._scan(Location(revisions.schema_for(location.schema)), tuple(sorted(later)))
+        return revisions.applied(rows, on_scan(changes), location.key)
+
+    def _scan(self, location: Location, folders: tuple[str, ...]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, location.schema)
         if folders not in self._frames:
@@ -219,13 +249,18 @@ class Store:
 
     def _to_entry(self, location: Location) -> dict:
         """A location as JSON. Folders inside the store are relative, so the store can be moved."""
-        folders = ["." + f.removeprefix(self.root) if self.owns(f) else f for f in location.folders]
-        return vars(location) | {"schema": location.schema.jsonValue(), "folders": folders}
+        entry = vars(location) | {"schema": location.schema.jsonValue()}
+        for field in _FOLDER_FIELDS:
+            folders = entry[field]
+            entry[field] = ["." + f.removeprefix(self.root) if self.owns(f) else f for f in folders]
+        return entry
 
     def _from_entry(self, entry: dict) -> Location:
-        folders = tuple(self.root + f[1:] if f.startswith("./") else f for f in entry["folders"])
-        schema, hot_keys = StructType.fromJson(entry["schema"]), tuple(entry.get("hot_keys", ()))
-        return Location(**entry | {"schema": schema, "folders": folders, "hot_keys": hot_keys})
+        fields = {name: tuple(v) if isinstance(v, list) else v for name, v in entry.items()}
+        for field in _FOLDER_FIELDS:
+            folders = entry.get(field, ())
+            fields[field] = tuple(self.root + f[1:] if f.startswith("./") else f for f in folders)
+        return Location(**fields | {"schema": StructType.fromJson(entry["schema"])})
 
 
 class Draft(Tables):
@@ -244,7 +279,7 @@ class Draft(Tables):
 
     def holds(self, name: str) -> bool:
         """Whether a table's files are in the store, rather than still where its seed had them."""
-        return all(map(self.store.owns, self.locations[name].folders))
+        return all(map(self.store.owns, self.locations[name].all_folders))
 
     def take_over(self, given: Tables) -> None:
         """Make the ten tables those of `given`, where they lie, with its counters and positions.
@@ -299,7 +334,7 @@ class Draft(Tables):
         """Add rows to a table, which need not exist yet, and return their number."""
         if name not in self:
             return self._write(name, rows, (), Filing(section))
-        if not self.holds(name):
+        if not self.holds(name) or self.locations[name].revisions:
             self._write(name, self[name], (), Filing(section))
         stored = self.locations[name]
         return self._write(name, _conformed(rows, stored.schema), stored.folders, Filing(section))

@@ -1,7 +1,7 @@
 """The movies table, following a change log whose batches may end inside a transaction.
 
-Movies lie in sections by title, and a directory tells in which ones each external id may be. So a
-batch reads and rewrites only the sections that its statements can concern.
+Movies are filed by title, and a directory of them by external id. So a batch reads only the
+sections that its statements can concern, and writes only the movies that they change.
 """
 
 from collections.abc import Callable
@@ -17,16 +17,24 @@ from reelyard.edits.statements import MOVIE_KINDS, take_unapplied
 from reelyard.functions.times import load_time
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import skew_join
-from reelyard.operators.lineage import Saved, save
+from reelyard.operators.lineage import Saved, checkpoint, save
+from reelyard.operators.matching import keep_matching
 from reelyard.schema import CHANGE_LOG
+from reelyard.sources.revisions import REMOVED
 from reelyard.sources.store import Draft
-from reelyard.streaming.keyed import section_of, use_sections
+from reelyard.streaming.keyed import Keyed, use_section_rows
 from reelyard.streaming.runner import Consumer
 
 # The statements of transactions that have not committed yet, and the ids of those that have.
-_WAITING, _ENDED = "open_statements", "ended_transactions"
-_DIRECTORY = "movie_sections"
-_TABLES = {_ENDED: "txn_id bigint", _DIRECTORY: "imdb_id string, movie_section string"}
+_WAITING = "open_statements"
+_ENDED = Keyed("ended_transactions", key=("txn_id",), filed_by=("txn_id",))
+_TABLES = {_ENDED.name: "txn_id bigint"}
+
+_MOVIES = Keyed("movies", key=("movie_id",), filed_by=("title",))
+
+# As a copy, the directory is dropped when another job writes the movies, and is then made anew.
+_DIRECTORY = Keyed("movie_directory", key=("movie_id",), filed_by=("imdb_id",), copy_of="movies")
+_LISTED = ("movie_id", "imdb_id", "title")
 
 _RELEVANT = (*MOVIE_KINDS, "savepoint", "rollback_to", "commit")
 _READ_THROUGH, _READ_AHEAD = "change_log_read_through", "change_log_read_ahead"
@@ -38,14 +46,16 @@ def relevant_statements(log: DataFrame) -> DataFrame:
     return stamped.where(f"txn_id IS NOT NULL AND kind IN {_RELEVANT}")
 
 
-def follower(whole_log: Callable[[], DataFrame], now: datetime | None, sections: int) -> Consumer:
+def follower(
+    whole_log: Callable[[], DataFrame], now: datetime | None, section_rows: int
+) -> Consumer:
     """Keep the `movies` of a store current from a stream of `relevant_statements`.
 
     `whole_log` reads the files delivered so far. New movies are added at `now`, or as they arrive.
     """
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        use_sections(draft, sections)
+        use_section_rows(draft, section_rows)
         due = _in_log_order(draft, batch, relevant_statements(whole_log()))
         if due.count:
             _apply_statements(draft, due, load_time(now))
@@ -69,10 +79,7 @@ def _in_log_order(draft: Draft, batch: DataFrame, delivered: DataFrame) -> Saved
     waiting = delivered.where(f"delivered_at >= {at} AND change_id <= {last}").join(
         arrived.only("change_id").lookup, "change_id", "left_anti"
     )
-    due = save(
-        union_all([arrived.rows, waiting]).where(unread).drop("delivered_at"),
-        sections=f"collect_set({section_of(draft, 'txn_id')})",
-    )
+    due = save(union_all([arrived.rows, waiting]).where(unread).drop("delivered_at"))
     draft.state[_READ_AHEAD] = draft.state.get(_READ_AHEAD, 0) + due.count - arrived.count
     if draft.state[_READ_AHEAD] < 0:
         raise ValueError(f"Statement {first} arrived after statement {read_through}")
@@ -84,14 +91,14 @@ def _in_log_order(draft: Draft, batch: DataFrame, delivered: DataFrame) -> Saved
 def _apply_statements(draft: Draft, due: Saved, now: datetime) -> None:
     """Apply the transactions that commit and hold back the rest. After a commit, none counts."""
     draft.create_if_missing(_WAITING, CHANGE_LOG)
-    ended = due.narrow_down(draft.sections(_ENDED, due.metrics["sections"]), "txn_id")
+    ended = _ENDED.matching(draft, due)
     live = union_all([draft[_WAITING], skew_join(due.rows, ended, "txn_id", "left_anti")])
     ending = live.where("kind = 'commit'").select("txn_id").distinct()
     run_together(
         draft.spark,
         lambda: _apply_committed(draft, live, now),
         lambda: draft.replace(_WAITING, skew_join(live, ending, "txn_id", "left_anti")),
-        lambda: draft.append(_ENDED, ending, F.expr(section_of(draft, "txn_id"))),
+        lambda: _ENDED.change(draft, save(ending)),
     )
 
 
@@ -99,21 +106,42 @@ def _apply_committed(draft: Draft, statements: DataFrame, now: datetime) -> None
     edits = take_unapplied(statements, draft, MOVIE_KINDS)
     if not edits.count:
         return
-    of_title, of_id = section_of(draft, "title"), section_of(draft, "imdb_id")
-    titled, listed_in = edits.rows.agg(*map(F.collect_set, map(F.expr, (of_title, of_id)))).first()
-    entries = draft.sections(_DIRECTORY, listed_in)
-    named = entries.join(edits.only("imdb_id").lookup, "imdb_id", "left_semi")
-    touched = {*titled, *named.agg(F.collect_set("movie_section")).first()[0]}
-
-    # Movies that another job wrote have no section yet, and are filed along with the new ones.
-    unfiled = union_all([draft.sections("movies", ()), edits.rows.where("kind = 'add_movie'")])
-    new_entries = unfiled.selectExpr("imdb_id", f"{of_title} AS movie_section").distinct()
+    directory = draft.locations.get(_DIRECTORY.name)
     next_id = start_counters(draft, ["movies"])["movies"]
-    concerned = draft.sections("movies", touched)
-    movies, next_id = replay_movies(concerned, edits.rows, COMMIT_ORDER, next_id, now)
-    run_together(
-        draft.spark,
-        lambda: draft.replace_sections("movies", movies, F.expr(of_title), touched),
-        lambda: draft.append(_DIRECTORY, new_entries, F.expr(of_id)),
-    )
+    before = checkpoint(_concerned(draft, edits))
+    after, next_id = replay_movies(before, edits.rows, COMMIT_ORDER, next_id, now)
+    changes = save(_differences(before, after))
+    _MOVIES.change(draft, changes)
+    if directory:
+        draft.locations[_DIRECTORY.name] = directory
+        _DIRECTORY.change(draft, save(changes.rows.where("NOT is_update")))
+    elif changes.count:
+        _DIRECTORY.replace(draft, draft["movies"].select(*_LISTED), draft.written["movies"])
     draft.next_ids["movies"] = next_id
+
+
+def _concerned(draft: Draft, edits: Saved) -> DataFrame:
+    """The movies whose title or external id the edits name.
+
+    One that is named by its id alone can only be purged or block an insert, so its entry in the
+    directory stands for it.
+    """
+    titled = _MOVIES.matching(draft, edits.where("kind = 'set_status'"))
+    ids = edits.where("kind <> 'set_status'").only("imdb_id")
+    is_listed = _DIRECTORY.name in draft
+    named = _DIRECTORY.matching(draft, ids) if is_listed else keep_matching(draft["movies"], ids)
+    return union_all([titled, named.join(titled.select("movie_id"), "movie_id", "left_anti")])
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The movies that are new, that are `REMOVED`, or whose row `is_update`."""
+    old = before.selectExpr("movie_id", f"struct({', '.join(after.columns)}) AS old")
+    new = after.selectExpr("movie_id", "struct(*) AS new")
+    return (
+        old.join(new, "movie_id", "full")
+        .where("old IS DISTINCT FROM new")
+        .withColumn("row", F.coalesce("new", "old"))
+        .selectExpr(
+            "row.*", f"new IS NULL AS {REMOVED}", "old IS NOT NULL AND new IS NOT NULL AS is_update"
+        )
+    )

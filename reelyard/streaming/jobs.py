@@ -5,8 +5,9 @@ result in the store at `target`. It returns once it has caught up, and the next
 target continues from there. With `every_seconds` it keeps running.
 
 A batch reads and rewrites only the stored periods that it touches. `period` is their length: month,
-week or day. Choose a short one for much data and frequent batches. Tables without a time are cut by
-key into `sections`, which should each hold a few gigabytes. No choice affects the result.
+week or day. Choose a short one for much data and frequent batches. Tables without a time have
+their changes appended and merged later, in sections of about `section_rows` that a batch reads only
+for its own keys. No choice affects the result.
 """
 
 from datetime import datetime
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelyard.sources.store import Store, open_tables
 from reelyard.sources.streams import read_stream
 from reelyard.streaming import changes, matches, scores, sessions, viewings
-from reelyard.streaming.keyed import SECTIONS
+from reelyard.streaming.keyed import SECTION_ROWS
 
 
 def stream_load_viewings(
@@ -67,11 +68,11 @@ def stream_movie_scores(
     target: str | None = None,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
-    sections: int = SECTIONS,
+    section_rows: int = SECTION_ROWS,
 ) -> DataFrame:
     """Keep each movie's mean score current while users submit and change their ratings."""
     stream = read_stream(spark, source, "ratings", files_per_batch)
-    stored = scores.scorekeeper(sections).run(stream, Store(spark, target), every_seconds)
+    stored = scores.scorekeeper(section_rows).run(stream, Store(spark, target), every_seconds)
     return scores.movie_scores(stored)
 
 
@@ -99,13 +100,15 @@ def stream_movie_changes(
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
     now: datetime | None = None,
-    sections: int = SECTIONS,
+    section_rows: int = SECTION_ROWS,
 ) -> DataFrame:
     """Keep the movies current from the arriving change log, applying edits as they commit."""
     store = Store(spark, target)
     if "movies" not in store.latest():
         store.draft(seed=open_tables(spark, source)).commit()
     stream = read_stream(spark, source, "change_log", files_per_batch)
-    follower = changes.follower(lambda: open_tables(spark, source)["change_log"], now, sections)
+    follower = changes.follower(
+        lambda: open_tables(spark, source)["change_log"], now, section_rows
+    )
     stored = follower.run(changes.relevant_statements(stream), store, every_seconds)
     return stored["movies"].select("movie_id", "imdb_id", "title", "status")

@@ -1,18 +1,139 @@
-"""Cutting stored rows into sections by a hash of their key, so a small batch touches few."""
+"""Tables in which a batch looks up and changes a few keys at about the cost of those keys.
 
-from reelyard.sources.store import Draft, Tables
+Changed rows are appended as revisions, and nothing stored is rewritten for them. A write takes in
+the earlier ones only while they are of a like size. So a table consists of a logarithmic number of
+writes, and a row is rewritten a logarithmic number of times, wherever the keys fall.
 
-SECTIONS = 16
+Every write is cut into sections by a hash, into more the more rows it has, and is sorted within
+them. A lookup opens only the sections of its keys, and for a few keys only some pages of those.
+"""
 
-_STATE = "key_sections"
+from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def use_sections(draft: Draft, sections: int) -> None:
-    """Choose the number of a store's sections. It cannot change once rows are filed by it."""
-    if draft.state.setdefault(_STATE, sections) != sections:
-        raise ValueError(f"This store already has {draft.state[_STATE]} sections, not {sections}")
+from reelyard.layout.skipping import lookup_options
+from reelyard.operators.lineage import Saved
+from reelyard.operators.matching import FEW_KEYS, keep_matching, with_values
+from reelyard.sources import revisions
+from reelyard.sources.store import Draft, Filing, Tables
 
+SECTION_ROWS = 1_000_000
 
-def section_of(tables: Tables, *key: str) -> str:
-    """The SQL for the section in which the rows with a key lie."""
-    return f"string(pmod(xxhash64({', '.join(key)}), {tables.state[_STATE]}))"
+# An earlier write with up to this many times the new rows is merged with them.
+_GROWTH = 4
+_MOST_SECTIONS = 2**16
+_STATE = "section_rows"
+
+
+def use_section_rows(draft: Draft, rows: int) -> None:
+    """Choose the rows for a section in the writes from now on. Earlier ones stay readable."""
+    if rows < 1:
+        raise ValueError("A section must have room for at least one row")
+    draft.state[_STATE] = rows
+
+
+def merge_revisions(draft: Draft, name: str) -> None:
+    """Rewrite a table that has revisions as one that has none. Its copies stay current."""
+    location = draft.locations[name]
+    if location.revisions:
+        copies = {other: each for other, each in draft.locations.items() if each.copy_of == name}
+        table = Keyed(name, location.key, location.filed_by, location.copy_of)
+        table.replace(draft, draft[name], sum(location.write_rows))
+        draft.locations.update(copies)
+
+
+@dataclass(frozen=True)
+class Keyed:
+    """A table with one row for each `key`, looked up by columns that never change for a key."""
+
+    name: str
+    key: tuple[str, ...]
+    filed_by: tuple[str, ...]
+    copy_of: str | None = None
+
+    def is_filed(self, draft: Draft) -> bool:
+        """Whether the table is in sections. It is not once another job has written it."""
+        return draft.locations[self.name].filed_by == self.filed_by and draft.holds(self.name)
+
+    def matching(self, draft: Draft, wanted: Saved) -> DataFrame:
+        """The current rows that equal a `wanted` row in the columns that they are filed by."""
+        wanted, location = wanted.only(*self.filed_by), draft.locations[self.name]
+        if not (location.folders and self.is_filed(draft)):
+            return keep_matching(draft[self.name], wanted)
+        pushed_down, first = None, self.filed_by[0]
+        if wanted.count <= FEW_KEYS:
+            values = [value for (value,) in wanted.rows.select(first).dropna().collect()]
+            pushed_down = partial(with_values, column=first, values=values)
+        nearby = draft.revised(self.name, self._sections_for(draft, wanted.rows), pushed_down)
+        return keep_matching(nearby, wanted)
+
+    def change(self, draft: Draft, changes: Saved) -> None:
+        """Store rows with distinct keys, once in a version. Those marked `REMOVED` are deleted."""
+        if not changes.count:
+            return
+        location, count, rows = draft.locations[self.name], changes.count, changes.rows
+        if revisions.REMOVED not in rows.columns:
+            rows = rows.withColumn(revisions.REMOVED, F.lit(False))
+        schema = revisions.schema_for(location.schema)
+        rows = rows.withColumn(revisions.NUMBER, F.lit(draft.version)).to(schema)
+        if not self.is_filed(draft):
+            stored = draft[self.name]
+            count += stored.count() if location.folders else 0
+            self.replace(draft, revisions.applied(stored, rows, self.key), count)
+            return
+
+        writes, merged = list(revisions.by_write(location.revisions).values()), []
+        sizes = list(location.write_rows)
+        while sizes and sizes[-1] <= _GROWTH * count:
+            count += sizes.pop()
+            merged += writes.pop() if writes else []
+        if not sizes:
+            self.replace(draft, revisions.applied(draft[self.name], rows, self.key), count)
+            return
+        if merged:
+            earlier = draft.spark.read.schema(schema).parquet(*merged)
+            rows = revisions.latest(earlier.union(rows), self.key)
+        beside = f"{self.name}_revisions"
+        sizes.append(draft.replace(beside, rows, self._filing(draft, count)))
+        writes.append(draft.locations.pop(beside).folders)
+        self._attach(draft, tuple(chain(*writes)), tuple(sizes))
+
+    def replace(self, draft: Draft, rows: DataFrame, most: int) -> None:
+        """Make at `most` so many rows the whole table, in as many sections as suit them."""
+        self._attach(draft, (), (draft.replace(self.name, rows, self._filing(draft, most)),))
+
+    def _attach(self, draft: Draft, revised: tuple[str, ...], sizes: tuple[int, ...]) -> None:
+        stored = draft.locations[self.name]
+        layout = {"key": self.key, "filed_by": self.filed_by, "copy_of": self.copy_of}
+        layout |= {"revisions": revised, "write_rows": sizes}
+        draft.attach(self.name, stored.schema, *stored.folders, **layout)
+
+    def _filing(self, draft: Draft, rows: int) -> Filing:
+        """The number of sections is a power of two, so each lies within one of any fewer."""
+        doublings = (max(rows - 1, 0) // draft.state.get(_STATE, SECTION_ROWS)).bit_length()
+        sections = min(2**doublings, _MOST_SECTIONS)
+        section = F.expr(f"concat({self._place(sections)}, 'of{sections}')")
+        return Filing(section, self.filed_by, lookup_options())
+
+    def _place(self, sections: int) -> str:
+        return f"pmod(xxhash64({', '.join(self.filed_by)}), {sections})"
+
+    def _sections_for(self, tables: Tables, wanted: DataFrame) -> set[str]:
+        """The folders in which the wanted rows can lie. One number per section is collected."""
+        location = tables.locations[self.name]
+        labels = {folder: _label(folder) for folder in location.all_folders}
+        counts = {sections for _, sections in labels.values()}
+        if max(counts) == 1:
+            return set(labels)
+        places = wanted.selectExpr(self._place(max(counts))).distinct().collect()
+        touched = {(place % sections, sections) for (place,) in places for sections in counts}
+        return {folder for folder, label in labels.items() if label in touched}
+
+
+def _label(folder: str) -> tuple[int, int]:
+    place, sections = folder.rpartition("=")[2].split("of")
+    return int(place), int(sections)

@@ -12,12 +12,12 @@ from reelyard.operators.frames import union_all
 from reelyard.operators.lineage import save
 from reelyard.schema import RATINGS
 from reelyard.sources.store import Draft, Tables
-from reelyard.streaming.keyed import section_of, use_sections
+from reelyard.streaming.keyed import Keyed, use_section_rows
 from reelyard.streaming.runner import Consumer
 
 TOTALS = "movie_scores"
 
-# Every rating that has been a user's current score for a movie.
+# Each user's current score for a movie.
 _ACCEPTED = "movie_scores_accepted"
 
 _TABLES = {
@@ -26,41 +26,37 @@ _TABLES = {
     _ACCEPTED: RATINGS.ddl(),
 }
 
-_PAIR = ["user_id", "movie_id"]
+_PAIR = ("user_id", "movie_id")
+_BY_PAIR = Keyed(_ACCEPTED, key=_PAIR, filed_by=_PAIR)
+_BY_MOVIE = Keyed(TOTALS, key=("movie_id",), filed_by=("movie_id",))
 
 
-def scorekeeper(sections: int) -> Consumer:
-    """Keep the `TOTALS` of a store current, in that many sections."""
-    return Consumer(TOTALS, partial(update_scores, sections=sections), _TABLES)
+def scorekeeper(section_rows: int) -> Consumer:
+    """Keep the `TOTALS` of a store current, in sections of about so many rows."""
+    return Consumer(TOTALS, partial(update_scores, section_rows=section_rows), _TABLES)
 
 
-def update_scores(draft: Draft, batch: DataFrame, sections: int) -> None:
+def update_scores(draft: Draft, batch: DataFrame, section_rows: int) -> None:
     """Adjust the totals by the difference that each newer score makes. Older ones are ignored.
 
-    Only the sections of the batch's pairs are read, and only those of changed totals rewritten.
+    Only the sections of the batch's keys are read, and only changed scores and totals are written.
     """
-    use_sections(draft, sections)
-    of_pair, of_movie = section_of(draft, *_PAIR), section_of(draft, "movie_id")
-    offered = save(current_scores(batch), sections=f"collect_set({of_pair})")
-    earlier = offered.narrow_down(draft.sections(_ACCEPTED, offered.metrics["sections"]), *_PAIR)
+    use_section_rows(draft, section_rows)
+    offered = save(current_scores(batch))
+    earlier = _BY_PAIR.matching(draft, offered)
     previous = current_scores(earlier).selectExpr(*_PAIR, "struct(rated_at, score) AS previous")
-    changes = save(
-        offered.rows.join(previous, _PAIR, "left").where(
-            "previous IS NULL OR struct(rated_at, score) > previous"
-        ),
-        sections=f"collect_set({of_movie})",
-    )
-    if not changes.count:
+    compared = offered.rows.join(previous, list(_PAIR), "left")
+    newer = save(compared.where("previous IS NULL OR struct(rated_at, score) > previous"))
+    if not newer.count:
         return
-    newer, touched = changes.rows, changes.metrics["sections"]
-    differences = newer.selectExpr(
+    differences = newer.rows.selectExpr(
         "movie_id",
         "IF(previous IS NULL, 1L, 0L) AS score_count",
         "score - coalesce(previous.score, 0L) AS score_sum",
         "rated_at AS last_rated_at",
     )
     totals = (
-        union_all([draft.sections(TOTALS, touched), differences])
+        union_all([_BY_MOVIE.matching(draft, newer), differences])
         .groupBy("movie_id")
         .agg(
             F.expr("sum(score_count) AS score_count"),
@@ -71,8 +67,8 @@ def update_scores(draft: Draft, batch: DataFrame, sections: int) -> None:
     )
     run_together(
         draft.spark,
-        lambda: draft.replace_sections(TOTALS, totals, F.expr(of_movie), touched),
-        lambda: draft.append(_ACCEPTED, newer, F.expr(of_pair)),
+        lambda: _BY_MOVIE.change(draft, save(totals)),
+        lambda: _BY_PAIR.change(draft, newer.only(*RATINGS.columns)),
     )
 
 

@@ -8,6 +8,7 @@ from reelyard.layout.pieces import merge_pieces
 from reelyard.operators.frames import small_frame
 from reelyard.sources import files
 from reelyard.sources.store import Store, open_tables
+from reelyard.streaming.keyed import merge_revisions
 from reelyard.upkeep import batches, versions
 
 _LISTING = "table_name string, version bigint, row_count bigint, folders int, description string"
@@ -36,7 +37,7 @@ def list_tables(spark: SparkSession, source: str) -> DataFrame:
     tables = Store(spark, source).latest()
     counts = map_together(spark, lambda name: tables[name].count(), tables)
     listing = [
-        (name, tables.version, counts[name], len(location.folders), location.description)
+        (name, tables.version, counts[name], len(location.all_folders), location.description)
         for name, location in sorted(tables.locations.items())
     ]
     return small_frame(spark, listing, _LISTING)
@@ -61,12 +62,14 @@ def compare_versions(
 
 
 def compact_store(spark: SparkSession, source: str) -> DataFrame:
-    """Merge the folders that appends have left behind, and list the tables afterwards.
+    """Merge the folders that appends and streams have left behind, and list the tables afterwards.
 
     A grouped table that has grown gets as many buckets as suit it now.
     """
     draft = Store(spark, source).draft()
     before = dict(draft.locations)
+    for name in before:
+        merge_revisions(draft, name)
     map_together(spark, draft.compact, draft)
     for name in [name for name in draft if grouping_of(draft, name)]:
         merge_pieces(draft, name)
@@ -83,7 +86,7 @@ def unused_folders(spark: SparkSession, source: str, keep_versions: int = 1) ->
     store = Store(spark, source)
     last = store.latest().version
     kept = (store.at(version) for version in range(last, max(last - keep_versions, 0), -1))
-    listed = {f for tables in kept for each in tables.locations.values() for f in each.folders}
+    listed = {f for tables in kept for each in tables.locations.values() for f in each.all_folders}
     # Of a folder whose sections or pieces are listed one by one, some may have been replaced.
     divided = {folder.rsplit("/", 1)[0] for folder in listed}
     unused = [

@@ -52,7 +52,8 @@ def _rows(tables: Tables, name: str) -> DataFrame:
 
 def _differences(old: Tables, new: Tables, name: str) -> DataFrame:
     differing = row_surplus(_rows(new, name), _rows(old, name)).where("surplus <> 0")
-    if name in old and name in new and old.locations[name].folders == new.locations[name].folders:
+    folders = [each.locations[name].all_folders for each in (old, new) if name in each]
+    if len(folders) == 2 and folders[0] == folders[1]:
         differing = differing.limit(0)
     marks = "IF(surplus > 0, 'added', 'removed') AS change", "abs(surplus) AS copies"
     return differing.selectExpr(*TABLES[name].columns, *marks)

@@ -52,7 +52,8 @@ def test_the_share_of_pairs_that_are_compared_falls_as_the_items_grow(spark, rec
         sizes = save(members.groupBy("item").count().toDF("item", "size"))
         pairs = closest.Signatures.of(members, sizes, list(range(30))).compared(3, keep=10)
         above = "count_if(shared >= floor * (size_a + size_b - shared))"
-        for shares, count in zip((compared, passed_on), pairs.selectExpr("count(*)", above).first()):
+        counts = pairs.selectExpr("count(*)", above).first()
+        for shares, count in zip((compared, passed_on), counts):
             shares.append(count / items**2)
     record_property("shares", (compared, passed_on))
     assert 0.5 > compared[0] > compared[1] > 1.5 * compared[2]

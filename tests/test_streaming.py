@@ -92,30 +92,33 @@ def test_a_backlog_is_applied_in_log_order_whatever_its_file_times(spark, messy,
 
 
 @pytest.mark.parametrize("name", ["stream_movie_scores", "stream_movie_changes"])
-def test_a_small_batch_reads_and_replaces_few_sections(spark, tmp_path, target, monkeypatch, name):
+def test_a_small_batch_reads_few_sections_and_replaces_none(
+    spark, tmp_path, target, monkeypatch, name
+):
     edits = [(n, "purge_title", {"imdb_id": f"tt{n}"}) for n in range(60)]
     log = statements(*(each for edit in edits for each in (edit, (edit[0], "commit"))))
     ratings = [(1, n, 5, NOON) for n in range(200)]
     folder, job = tmp_path / "arriving", getattr(jobs, name)
     movies = map(movie, range(200))
     source = write_tables(folder, movies=movies, ratings=ratings, change_log=log[:-2])
-    job(spark, source, target)
+    job(spark, source, target, section_rows=16)
     _deliver(folder, "ratings", 1, [(1, 59, 9, NOON)])
     _deliver(folder, "change_log", 1, log[-2:])
 
     def folders():
         return {f for each in open_tables(spark, target).locations.values() for f in each.folders}
 
-    def read_and_record(draft, table, wanted):
+    def read_and_record(draft, table, wanted, on_scan=None):
         opened.update(wanted)
-        return Tables.read(draft, table, wanted)
+        return Tables.revised(draft, table, wanted, on_scan)
 
     before, opened, commit = folders(), set(), Draft.commit
-    monkeypatch.setattr(Draft, "read", read_and_record)
+    monkeypatch.setattr(Draft, "revised", read_and_record)
     monkeypatch.setattr(Draft, "commit", lambda draft: monkeypatch.undo() or commit(draft))
     changed = bag(job(spark, source, target).where("movie_id = 59"))
     assert changed == bag([(59, 1, 9.0, NOON)] if name == "stream_movie_scores" else [])
-    assert 0 < len(before - folders()) <= len(before & opened) <= len(before) / 5
+    assert 0 < len(before & opened) <= len(before) / 5
+    assert all("/open_statements/" in folder for folder in before - folders())
 
 
 def test_days_as_periods_and_compaction_leave_the_result_alone(spark, messy, tmp_path, target):
