@@ -1,15 +1,16 @@
 """Consecutive numbers over a whole table without passing it through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.operators.joins import skew_join
 from reelyard.operators.lineage import Saved, save
 from reelyard.operators.windows import STRETCH_ROWS
+from reelyard.session import shuffle_partitions
 
 # `monotonically_increasing_id` keeps the partition above this many bits and the row below them.
 _ROW_BITS = 33
@@ -23,6 +24,8 @@ def number_rows(
     name: str,
     start: int = 1,
     count: int | None = None,
+    columns: Sequence[str] = ("*",),
+    **metrics: str,
 ) -> Saved:
     """Add the column `name`, which counts up from `start` in the given order without gaps.
 
@@ -31,21 +34,57 @@ def number_rows(
     rows that differ. The result stays sorted, within and across its partitions.
 
     Saved rows whose `count` is given, and is no burden for one task, are sorted without a shuffle.
+    `columns` is the SQL for what is saved of each sorted row, and `metrics` are measured on that.
     """
     if count is not None and count <= STRETCH_ROWS:
         ordered = rows.coalesce(1).sortWithinPartitions(*order_by)
     else:
         ordered = rows.orderBy(*order_by)
     ranged = save(
-        ordered.withColumn("_position", F.monotonically_increasing_id()),
+        ordered.selectExpr(*columns, "monotonically_increasing_id() AS _position"),
         last_partition=f"coalesce(max({_PARTITION}), 0)",
+        **metrics,
     )
-    last = ranged.metrics["last_partition"]
+    last = ranged.metrics.pop("last_partition")
     sizes = dict(ranged.rows.groupBy(F.expr(_PARTITION)).count().collect()) if last else {}
     firsts = accumulate((sizes.get(partition, 0) for partition in range(last)), initial=start)
     number = f"array({', '.join(f'{first}L' for first in firsts)})[{_PARTITION}]"
     numbered = ranged.rows.withColumn(name, F.expr(f"{number} + {_ROW_IN_PARTITION}"))
-    return replace(ranged, rows=numbered.drop("_position"), metrics={})
+    return replace(ranged, rows=numbered.drop("_position"))
+
+
+def number_where(
+    rows: DataFrame,
+    order_by: Sequence[str],
+    counters: Mapping[str, tuple[str, int]],
+    count: int,
+) -> Saved:
+    """Add several gapless numberings, in one ordered pass over at most `count` saved rows.
+
+    Each of the `counters` names a column, with the SQL condition for the rows that it numbers and
+    its first number. Other rows have null there. `metrics` tells how many numbers each gave out.
+    """
+    ranges = 1 if count <= STRETCH_ROWS else shuffle_partitions(rows.sparkSession)
+    if ranges == 1:
+        cut = rows.coalesce(1).withColumn("_range", F.spark_partition_id())
+    else:
+        cut = rows.repartitionByRange(ranges, *order_by)
+        cut = cut.withColumn("_range", F.spark_partition_id()).repartitionById(ranges, "_range")
+    in_order = Window.partitionBy("_range").orderBy(*order_by)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    within = {
+        name: F.when(F.expr(condition), F.count_if(F.expr(condition)).over(before))
+        for name, (condition, _) in counters.items()
+    }
+    ranged = save(cut.withColumns(within), **{name: f"count({name})" for name in counters})
+    per_range = ranged.rows.groupBy("_range").agg(*(F.count(name).alias(name) for name in counters))
+    sizes = {row["_range"]: row for row in per_range.collect()} if ranges > 1 else {}
+    numbers = {}
+    for name, (_, start) in counters.items():
+        earlier = (sizes[n][name] if n in sizes else 0 for n in range(ranges - 1))
+        firsts = ", ".join(f"{first}L" for first in accumulate(earlier, initial=start))
+        numbers[name] = F.expr(f"array({firsts})[_range] + {name}")
+    return replace(ranged, rows=ranged.rows.withColumns(numbers).drop("_range"))
 
 
 def number_within(rows: DataFrame, group: str, order_by: Sequence[str | Column]) -> Saved:

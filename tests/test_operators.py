@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from reelyard.operators import graphs, lineage
+from reelyard.operators import graphs, lineage, numbering
 from reelyard.operators.forests import mark_ancestors, trace_roots
 from reelyard.operators.frames import small_frame
 from reelyard.operators.joins import skew_join
@@ -41,6 +41,21 @@ def test_numbers_run_on_across_tasks(spark, partitions):
     assert numbered.count == 1000
 
 
+@pytest.mark.parametrize(("size", "few"), [(0, -1), (3, 1), (1000, 10), (1000, 1000)])
+def test_two_counters_run_side_by_side_across_tasks(spark, monkeypatch, size, few):
+    monkeypatch.setattr(numbering, "STRETCH_ROWS", few)
+    rows = spark.range(size, numPartitions=3).selectExpr("id * 7 % 1000 AS id")
+    counters = {"odd": ("nullif(id, 7) % 2 = 1", 2**40), "late": ("id >= 700", 1)}
+    numbered = numbering.number_where(rows, ["id"], counters, size)
+    ids = sorted(n * 7 % 1000 for n in range(size))
+    odd = {each: n for n, each in enumerate((e for e in ids if e % 2 and e != 7), 2**40)}
+    late = {each: n for n, each in enumerate((e for e in ids if e >= 700), 1)}
+    assert bag(numbered.rows) == bag((each, odd.get(each), late.get(each)) for each in ids)
+    assert numbered.metrics == {"odd": len(odd), "late": len(late)}
+    if size == 1000:
+        assert numbered.rows.rdd.getNumPartitions() == (8 if few < size else 1)
+
+
 @pytest.mark.parametrize(("how", "backwards"), [("sum", False), ("max", False), ("min", True)])
 def test_running_values_carry_over_between_stretches(spark, how, backwards):
     random = Random(3)
