@@ -19,7 +19,7 @@ from reelyard.edits.result import Edit, refusals
 from reelyard.edits.updates import BAD_STATUS
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import mark_matches, skew_join
-from reelyard.operators.lineage import checkpoint, save
+from reelyard.operators.lineage import Saved, checkpoint, save
 from reelyard.operators.numbering import number_rows
 from reelyard.operators.windows import id_stretch, running
 
@@ -33,20 +33,21 @@ def replay_with_rules(
     """
     # From here on `change_id` is a statement's place in the order of execution.
     logged = edits.withColumn("logged_id", F.col("change_id"))
-    steps = number_rows(logged, COMMIT_ORDER, "change_id").rows
+    numbered = number_rows(logged, COMMIT_ORDER, "change_id")
+    steps = numbered.rows
     genres, deleted = run_together(
         steps.sparkSession,
         lambda: inserts.insert_genres(tables["genres"], steps, next_ids["genres"]),
         lambda: comment_removals(tables["movie_comments"], steps),
     )
     freed = title_removals(tables, steps, deleted)
-    history = _title_history(_title_events(tables, steps, genres.report, freed), freed)
-    history, used_ids = inserts.with_new_ids(history, next_ids)
+    history = _title_history(_title_events(tables, numbered, genres.report, freed), freed)
+    history, used_ids = inserts.with_new_ids(history, numbered.count, next_ids)
 
     failed = union_all(
         [
             genres.refused,
-            _failed_deletes(tables["movie_comments"], steps, deleted),
+            _failed_deletes(tables["movie_comments"], numbered, deleted),
             refusals(history.where("outcome NOT IN ('inserted', 'purged')"), "outcome"),
             refusals(steps.where(f"kind = 'set_status' AND {BAD_STATUS}"), "'invalid'"),
         ]
@@ -65,30 +66,31 @@ def replay_with_rules(
     )
 
 
-def _failed_deletes(comments: DataFrame, steps: DataFrame, deleted: DataFrame) -> DataFrame:
+def _failed_deletes(comments: DataFrame, steps: Saved, deleted: DataFrame) -> DataFrame:
     """The deletes that came too early, too late or for a comment that never existed."""
-    requests = steps.where("kind = 'delete_comment'")
-    requests = mark_matches(requests, comments.select("comment_id"), "is_stored")
+    stored = steps.narrow_down(comments.select("comment_id"), "comment_id")
+    requests = mark_matches(steps.rows.where("kind = 'delete_comment'"), stored, "is_stored")
     timed = skew_join(requests, deleted, "comment_id", "left")
     reason = "IF(change_id > removed_at OR NOT is_stored, 'not_found', 'blocked')"
     return refusals(timed.where("NOT change_id <=> removed_at"), reason)
 
 
 def _title_events(
-    tables: Mapping[str, DataFrame], steps: DataFrame, genres: DataFrame, freed: DataFrame
+    tables: Mapping[str, DataFrame], steps: Saved, genres: DataFrame, freed: DataFrame
 ) -> DataFrame:
     """The inserts and purges, each with the `fault` that it has whatever the others do."""
     since = genres.selectExpr("genre_id", "coalesce(change_id, 0) AS since")
     adds = (
-        skew_join(inserts.movie_requests(steps), since, "genre_id", "left")
+        skew_join(inserts.movie_requests(steps.rows), since, "genre_id", "left")
         .withColumn("genre_exists", F.expr("(since < change_id) IS TRUE"))
         .withColumn("fault", F.expr(inserts.MOVIE_FAULT))
     )
     purge_fault = """CASE WHEN imdb_id IS NULL THEN 'not_found'
                           WHEN (change_id >= removed_at) IS NOT TRUE THEN 'blocked' END"""
-    purges = skew_join(steps.where("kind = 'purge_title'"), freed, "imdb_id", "left")
+    purges = skew_join(steps.rows.where("kind = 'purge_title'"), freed, "imdb_id", "left")
     events = union_all([adds, purges.withColumn("fault", F.expr(purge_fault))])
-    return checkpoint(mark_matches(events, inserts.external_ids(tables).distinct(), "is_stored"))
+    stored = inserts.external_ids(tables, steps).distinct()
+    return checkpoint(mark_matches(events, stored, "is_stored"))
 
 
 def _title_history(events: DataFrame, freed: DataFrame) -> DataFrame:

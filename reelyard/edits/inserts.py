@@ -6,15 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.concurrency import run_together
 from reelyard.edits.defaults import with_defaults
 from reelyard.edits.result import Edit, refusals
 from reelyard.edits.updates import BAD_STATUS, STATUS_OR_DEFAULT
 from reelyard.functions.numbers import parse_int
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import mark_matches
-from reelyard.operators.lineage import checkpoint
-from reelyard.operators.numbering import number_rows
+from reelyard.operators.lineage import Saved, checkpoint
+from reelyard.operators.numbering import number_rows, number_where
 from reelyard.schema import GENRES, MOVIES, PEOPLE, TABLES
 
 BAD_ID_OR_TITLE = f"""imdb_id IS NULL OR length(imdb_id) > {MOVIES["imdb_id"].max_size}
@@ -51,9 +50,13 @@ def movie_requests(edits: DataFrame) -> DataFrame:
     return edits.where("kind = 'add_movie'").withColumn("genre_id", genre_id)
 
 
-def external_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The external ids in use. A new movie's actor shares its id, so people count too."""
-    return union_all(tables[name].select("imdb_id") for name in ("movies", "people"))
+def external_ids(tables: Mapping[str, DataFrame], edits: Saved) -> DataFrame:
+    """The external ids in use, less those that can be told without a shuffle to concern no edit.
+
+    A new movie's actor shares its id, so people count too.
+    """
+    in_use = union_all(tables[name].select("imdb_id") for name in ("movies", "people"))
+    return edits.narrow_down(in_use, "imdb_id")
 
 
 def linked_rows(accepted: DataFrame, now: datetime) -> dict[str, DataFrame]:
@@ -69,32 +72,33 @@ def linked_rows(accepted: DataFrame, now: datetime) -> dict[str, DataFrame]:
 
 
 def with_new_ids(
-    decided: DataFrame, next_ids: Mapping[str, int]
+    decided: DataFrame, count: int, next_ids: Mapping[str, int]
 ) -> tuple[DataFrame, dict[str, int]]:
-    """The requests, if `inserted` with a `movie_id` and an actor's `person_id`; the next ids."""
-    accepted = decided.where("outcome = 'inserted'")
-    movies, people = accepted, accepted.where("person_name IS NOT NULL")
-    movie_ids, person_ids = run_together(
-        decided.sparkSession,
-        lambda: number_rows(movies[["change_id"]], ["change_id"], "movie_id", next_ids["movies"]),
-        lambda: number_rows(people[["change_id"]], ["change_id"], "person_id", next_ids["people"]),
-    )
-    numbered = decided.join(movie_ids.lookup, "change_id", "left")
-    numbered = checkpoint(numbered.join(person_ids.lookup, "change_id", "left"))
-    used = {"movies": movie_ids.count, "people": person_ids.count}
-    return numbered, {name: next_ids[name] + count for name, count in used.items()}
+    """The requests, if `inserted` with a `movie_id` and an actor's `person_id`; the next ids.
+
+    There are at most `count` requests.
+    """
+    counters = {
+        "movie_id": ("outcome = 'inserted'", next_ids["movies"]),
+        "person_id": ("outcome = 'inserted' AND person_name IS NOT NULL", next_ids["people"]),
+    }
+    numbered = number_where(decided, ["change_id"], counters, count)
+    used = {name: numbered.metrics[TABLES[name].id_column] for name in ("movies", "people")}
+    return numbered.rows, {name: next_ids[name] + ids for name, ids in used.items()}
 
 
 def insert_linked_movies(
-    tables: Mapping[str, DataFrame], edits: DataFrame, next_ids: Mapping[str, int], now: datetime
+    tables: Mapping[str, DataFrame], edits: Saved, next_ids: Mapping[str, int], now: datetime
 ) -> Edit:
     """Insert each requested movie with its genre link and, if one is named, an actor and credit.
 
     A refused request adds nothing to any table. The report has one row per request.
     """
-    requests = mark_matches(movie_requests(edits), tables["genres"][["genre_id"]], "genre_exists")
-    decided = first_claims(requests.withColumn("fault", F.expr(MOVIE_FAULT)), external_ids(tables))
-    numbered, next_ids = with_new_ids(decided, next_ids)
+    genres = tables["genres"].select("genre_id")
+    requests = mark_matches(movie_requests(edits.rows), genres, "genre_exists")
+    taken = external_ids(tables, edits)
+    decided = first_claims(requests.withColumn("fault", F.expr(MOVIE_FAULT)), taken)
+    numbered, next_ids = with_new_ids(decided, edits.count, next_ids)
     return Edit(
         report=numbered.selectExpr(
             "change_id",

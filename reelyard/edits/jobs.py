@@ -22,6 +22,7 @@ from reelyard.edits.statements import (
 from reelyard.edits.view_writes import VIEW_KINDS, write_through_view
 from reelyard.functions.times import load_time
 from reelyard.layout.arrangements import kept_current
+from reelyard.operators.lineage import Saved
 from reelyard.sources.store import Draft, Store, open_tables
 
 
@@ -31,13 +32,13 @@ def _begin(
     target: str | None,
     kinds: tuple[str, ...],
     numbered: tuple[str, ...],
-) -> tuple[Draft, DataFrame, dict[str, int]]:
+) -> tuple[Draft, Saved, dict[str, int]]:
     """The next version, its statements, and the next ids, fixed before any row is deleted."""
     given = open_tables(spark, source)
     draft = Store(spark, target).draft(seed=given)
     edits, ids = run_together(
         spark,
-        lambda: take_unapplied(given["change_log"], draft, kinds).rows,
+        lambda: take_unapplied(given["change_log"], draft, kinds),
         lambda: counters.start_counters(draft, numbered),
     )
     return draft, edits, ids
@@ -77,7 +78,8 @@ def apply_view_writes(
 ) -> DataFrame:
     """Store the committed writes that the view of available movies accepts, and refuse the rest."""
     draft, edits, ids = _begin(spark, source, target, VIEW_KINDS, ("movies",))
-    return _commit(draft, write_through_view(draft["movies"], edits, ids["movies"], load_time(now)))
+    edit = write_through_view(draft["movies"], edits.rows, ids["movies"], load_time(now))
+    return _commit(draft, edit)
 
 
 def insert_linked_movies(
@@ -91,7 +93,7 @@ def insert_linked_movies(
 def insert_genres(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Add the requested genres under new ids, refusing missing, long and repeated names."""
     draft, edits, ids = _begin(spark, source, target, ("add_genre",), ("genres",))
-    return _commit(draft, inserts.insert_genres(draft["genres"], edits, ids["genres"]))
+    return _commit(draft, inserts.insert_genres(draft["genres"], edits.rows, ids["genres"]))
 
 
 def update_status_by_title(
@@ -99,19 +101,19 @@ def update_status_by_title(
 ) -> DataFrame:
     """Archive or restore movies by title, and show every movie's old and new status."""
     draft, edits, _ = _begin(spark, source, target, ("set_status",), ("movies",))
-    return _commit(draft, updates.set_statuses(draft["movies"], edits))
+    return _commit(draft, updates.set_statuses(draft["movies"], edits.rows))
 
 
 def delete_comments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delete the requested comments, except those that a remaining reply depends on."""
     draft, edits, _ = _begin(spark, source, target, ("delete_comment",), ("movie_comments",))
-    return _commit(draft, deletes.delete_comments(draft["movie_comments"], edits))
+    return _commit(draft, deletes.delete_comments(draft["movie_comments"], edits.rows))
 
 
 def purge_titles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Remove movies by external id, with their links and same-id people, unless still in use."""
     draft, edits, _ = _begin(spark, source, target, ("purge_title",), ("movies", "people"))
-    return _commit(draft, deletes.purge_titles(draft, edits))
+    return _commit(draft, deletes.purge_titles(draft, edits.rows))
 
 
 def erase_inactive_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -157,7 +159,7 @@ def replay_movie_changes(
     """Bring the movies up to date with the committed inserts, updates and purges, in log order."""
     draft, edits, ids = _begin(spark, source, target, MOVIE_KINDS, ("movies",))
     movies, next_id = replay.replay_movies(
-        draft["movies"], edits, replay.LOG_ORDER, ids["movies"], load_time(now)
+        draft["movies"], edits.rows, replay.LOG_ORDER, ids["movies"], load_time(now)
     )
     with kept_current(draft):
         draft.replace("movies", movies)

@@ -12,6 +12,7 @@ from reelyard.edits.counters import start_counters
 from reelyard.edits.result import Edit
 from reelyard.edits.statements import EDIT_KINDS, take_unapplied
 from reelyard.operators.frames import union_all
+from reelyard.operators.lineage import Saved
 from reelyard.sources.store import Draft
 
 EDITED = ("movies", "people", "genres", "movie_genres", "movie_cast", "movie_comments")
@@ -28,15 +29,15 @@ def apply_edit_script(change_log: DataFrame, draft: Draft, now: datetime) -> Dat
     """
     edits, next_ids = run_together(
         draft.spark,
-        lambda: take_unapplied(change_log, draft, EDIT_KINDS).rows,
+        lambda: take_unapplied(change_log, draft, EDIT_KINDS),
         lambda: start_counters(draft, ["movies", "people", "genres", "movie_comments"]),
     )
     before = {name: draft[name] for name in EDITED}
     (purge, insert, update), delete, add = run_together(
         draft.spark,
         lambda: _edit_movies(draft, edits, next_ids, now),
-        lambda: deletes.delete_comments(draft["movie_comments"], edits),
-        lambda: inserts.insert_genres(draft["genres"], edits, next_ids["genres"]),
+        lambda: deletes.delete_comments(draft["movie_comments"], edits.rows),
+        lambda: inserts.insert_genres(draft["genres"], edits.rows, next_ids["genres"]),
     )
     steps, tables = (purge, insert, update, delete, add), before
     for step in steps:
@@ -56,13 +57,13 @@ def apply_edit_script(change_log: DataFrame, draft: Draft, now: datetime) -> Dat
 
 
 def _edit_movies(
-    tables: Mapping[str, DataFrame], edits: DataFrame, next_ids: Mapping[str, int], now: datetime
+    tables: Mapping[str, DataFrame], edits: Saved, next_ids: Mapping[str, int], now: datetime
 ) -> tuple[Edit, Edit, Edit]:
-    purge = deletes.purge_titles(tables, edits)
+    purge = deletes.purge_titles(tables, edits.rows)
     tables = purge.applied_to(tables)
     insert = inserts.insert_linked_movies(tables, edits, next_ids, now)
     tables = insert.applied_to(tables)
-    return purge, insert, updates.set_statuses(tables["movies"], edits)
+    return purge, insert, updates.set_statuses(tables["movies"], edits.rows)
 
 
 def _tally(rows: DataFrame, table: str, measure: str, n: str = "1L") -> DataFrame:

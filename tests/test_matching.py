@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from reelyard.edits.inserts import external_ids
 from reelyard.operators import bloom, selection
 from reelyard.operators.frames import small_frame
 from reelyard.operators.lineage import save
@@ -48,6 +49,19 @@ def test_rows_without_a_partner_do_not_reach_the_shuffle(spark, match, expected)
         assert counted.collect()[0][0] == expected
 
 
+@pytest.mark.parametrize("route", ["broadcast", "filter"])
+def test_an_insert_does_not_shuffle_the_ids_of_the_catalogue(spark, route):
+    tables = {
+        "movies": spark.range(100_000).selectExpr("'tt' || id AS imdb_id"),
+        "people": spark.range(100_000).selectExpr("IF(id < 10, 'tt', 'nm') || -id AS imdb_id"),
+    }
+    with settings(spark, ROUTES[route]):
+        edits = save(spark.range(-500, 500).selectExpr("'tt' || id AS imdb_id"))
+        taken = external_ids(tables, edits).distinct()
+        assert max(plan_metrics(taken, "Exchange", "shuffleRecordsWritten")) < 3_000
+        assert {row.imdb_id for row in taken.collect()} >= {f"tt{n}" for n in range(-9, 500)}
+
+
 def test_columns_that_hash_differently_get_no_filter(spark):
     with settings(spark, SPREAD_OUT):
         keys = save(small_frame(spark, [(1.0,)], "id double"))
