@@ -1,12 +1,13 @@
 """Violation counts for all declared rules, and the gate that loads and edits must pass."""
 
 from collections.abc import Collection, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.concurrency import map_together
 from reelyard.functions.literals import quoted
-from reelyard.operators.frames import union_all
 from reelyard.operators.joins import mark_matches
 from reelyard.quality import rules
 from reelyard.quality.parents import mark_dangling, parent_ids
@@ -39,23 +40,26 @@ def integrity_report(
     """
     checked = [TABLES[name] for name in names]
     parents = {key.parent for table in checked for key in table.foreign_keys}
-    groups = union_all(
-        _rule_groups(table, tables[name], is_checked=name in names, is_parent=name in parents)
-        for name, table in TABLES.items()
-        if name in names or name in parents
-    )
-    is_known = F.bool_or(F.col("role") == _ID).over(Window.partitionBy("parent_no", "id"))
-    satisfied = (F.col("role") == _REFERENCE) & is_known
-    judged = groups.withColumn("broken", F.when(satisfied, 0).otherwise(F.col("broken")))
+    spark = tables[checked[0].name].sparkSession
+
+    def groups_of(name: str) -> DataFrame:
+        return _rule_groups(TABLES[name], tables[name], name in names, name in parents)
+
+    # Children are the largest tables, so their scans start first.
+    read = (name for name in reversed(TABLES) if name in names or name in parents)
+    groups = reduce(DataFrame.union, map_together(spark, groups_of, read).values())
+    satisfied = f"role = {_REFERENCE} AND bool_or(role = {_ID}) OVER (PARTITION BY parent_no, id)"
+    judged = groups.selectExpr("table_no", "role", "count", f"IF({satisfied}, 0, broken) AS broken")
 
     # A table without rows has no group, but has its place in the report.
-    numbers = [_NUMBERS[table.name] for table in checked]
-    everyone = groups.sparkSession.range(1).select(F.explode(F.lit(numbers)).alias("table_no"))
+    numbers = ", ".join(str(_NUMBERS[table.name]) for table in checked)
+    everyone = spark.sql(f"SELECT explode(array({numbers})), {_ROWS}, 0L, 0")
     rule_names = [rules.rule_names(table) for table in TABLES.values()]
     violations = (f"sum(count * getbit(broken, {n}))" for n in range(max(map(len, rule_names))))
     listed = ", ".join(f"array({', '.join(map(quoted, each))})" for each in rule_names)
     return (
-        union_all([judged.where(F.col("table_no").isin(numbers)), everyone])
+        judged.where(f"table_no IN ({numbers})")
+        .union(everyone)
         .groupBy("table_no")
         .agg(
             F.expr(f"sum(IF(role = {_ROWS}, count, 0)) AS rows_checked"),
@@ -67,8 +71,8 @@ def integrity_report(
             f"array{tuple(TABLES)}[table_no] AS table_name",
             "left(rule_name, 2) AS rule_kind",
             "rows_checked",
-            "coalesce(counts[rule_no], 0) AS violations",
-            "coalesce(counts[rule_no], 0) = 0 AS passed",
+            "counts[rule_no] AS violations",
+            "counts[rule_no] = 0 AS passed",
         )
     )
 
