@@ -11,7 +11,7 @@ rows give no rows.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.llm import lloyd
@@ -21,6 +21,9 @@ from reelyard.operators.frames import small_frame
 
 CLUSTERS, DIMENSIONS, ITERATIONS, SCALE, SEED = 40, 64, 5, 256, 2
 
+# Spark skips files whose name starts with an underscore, so this one can lie among the rows.
+CENTROID_FILE = "_centroids.json"
+
 # Vectors walk together in groups for which vectors x centroids x dimensions is about this.
 _WALK_CELLS = 1 << 20
 
@@ -58,6 +61,16 @@ def assign_clusters(embeddings: DataFrame, centroids: Centres) -> DataFrame:
     return assigned.selectExpr("vec_id", "nearest[0] AS cluster", "distance")
 
 
+def write_clusters(assigned: DataFrame, centroids: Centres, folder: str) -> DataFrame:
+    """Write assigned vectors to a new folder, with their centroids, and read them back."""
+    return lloyd.write_with_centres(assigned, centroids, folder, CENTROID_FILE)
+
+
+def read_centroids(spark: SparkSession, folder: str) -> Centres:
+    """The centroids of written clusters, with which new vectors join them without training."""
+    return lloyd.read_centres(spark, folder, CENTROID_FILE, nearest_centroids)
+
+
 def summarise_clusters(assigned: DataFrame, centroids: Centres) -> DataFrame:
     """One row per `cluster` that has vectors, so never more rows than there are centroids.
 

@@ -175,11 +175,22 @@ def compressed_vectors(
     source: str,
     parts: int = vector_codes.PARTS,
     iterations: int = vector_codes.ITERATIONS,
+    target: str | None = None,
+    codebooks_from: str | None = None,
 ) -> DataFrame:
-    """Compress every embedding to one byte per part, and give the error by vector and by label."""
+    """Compress every embedding to one byte per part, and give the error by vector and by label.
+
+    With a `target`, the codes and their codebooks are written to that new folder. `codebooks_from`
+    is the target of an earlier run, whose codebooks are then used as they are.
+    """
     embeddings = read_table(spark, source, "embeddings")
-    codebooks = vector_codes.fit_codebooks(embeddings, parts, iterations=iterations)
+    if codebooks_from:
+        codebooks = vector_codes.read_codebooks(spark, codebooks_from)
+    else:
+        codebooks = vector_codes.fit_codebooks(embeddings, parts, iterations=iterations)
     codes = vector_codes.encode(embeddings, codebooks, keep=["vec_id", "label"])
+    if target:
+        codes = vector_codes.write_codes(codes, codebooks, target)
     return vector_codes.with_label_errors(codes).select(
         "vec_id",
         F.lower(F.hex("code")).alias("code"),
@@ -189,17 +200,36 @@ def compressed_vectors(
     )
 
 
+def decompressed_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Give the `embedding` that each code stands for, from a target of `compressed_vectors`."""
+    codebooks = vector_codes.read_codebooks(spark, source)
+    return vector_codes.decode(spark.read.parquet(source), codebooks)
+
+
 def vector_clusters(
     spark: SparkSession,
     source: str,
     clusters: int = clustering.CLUSTERS,
     dimensions: int = clustering.DIMENSIONS,
     iterations: int = clustering.ITERATIONS,
+    target: str | None = None,
+    centroids_from: str | None = None,
 ) -> DataFrame:
-    """Cluster the embeddings around centroids, and give each one's distance and the inertia."""
+    """Cluster the embeddings around centroids, and give each one's distance and the inertia.
+
+    With a `target`, the assignments and the centroids are written to that new folder.
+    `centroids_from` is the target of an earlier run, whose centroids are then used as they are.
+    """
     embeddings = read_table(spark, source, "embeddings")
-    centroids = clustering.fit_centroids(embeddings, clusters, dimensions, iterations)
-    assigned = scratch_table(clustering.assign_clusters(embeddings, centroids))
+    if centroids_from:
+        centroids = clustering.read_centroids(spark, centroids_from)
+    else:
+        centroids = clustering.fit_centroids(embeddings, clusters, dimensions, iterations)
+    assigned = clustering.assign_clusters(embeddings, centroids)
+    if target:
+        assigned = clustering.write_clusters(assigned, centroids, target)
+    else:
+        assigned = scratch_table(assigned)
     summary = F.broadcast(clustering.summarise_clusters(assigned, centroids))
     return assigned.join(summary, "cluster").select(
         *assigned.columns, "cluster_inertia", "inertia", "centroid_sha256"

@@ -6,18 +6,20 @@ partitioning nor repeated tasks can change a result.
 """
 
 import hashlib
+import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelyard.llm.arrays import as_lists
 from reelyard.llm.integer_vectors import blocks_of, floored, holding, magnitude
 from reelyard.llm.tasks import share
+from reelyard.sources import files
 
 # A task works on blocks of about this many components, and on no more rows than the second figure.
 BLOCK_VALUES = 1 << 20
@@ -103,6 +105,36 @@ def digest(values: np.ndarray) -> str:
     return hashlib.sha256(",".join(map(str, values.ravel().tolist())).encode()).hexdigest()
 
 
+def write_with_centres(rows: DataFrame, centres: Centres, folder: str, name: str) -> DataFrame:
+    """Write rows to a new folder with the centres that they refer to, and read the rows back.
+
+    The file `name` appears last and whole, so a folder that has it is complete. It is JSON, which
+    holds integers of any size.
+    """
+    spark = rows.sparkSession
+    rows.write.parquet(folder)
+    model = {
+        "scale": centres.scale,
+        "shape": centres.values.shape,
+        "sha256": digest(centres.values),
+        "values": centres.values.ravel().tolist(),
+    }
+    files.create_text(spark, f"{folder}/{name}", json.dumps(model))
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def read_centres(spark: SparkSession, folder: str, name: str, search: Search) -> Centres:
+    """The centres that `write_with_centres` stored. Missing or altered ones raise `ValueError`."""
+    path = f"{folder}/{name}"
+    if not files.exists(spark, path):
+        raise ValueError(f"There is no {path}: the folder is unfinished or of another kind")
+    model = json.loads(files.read_text(spark, path))
+    values = np.array(model["values"], object).reshape(model["shape"])
+    if digest(values) != model["sha256"]:
+        raise ValueError(f"The values in {path} do not have their digest")
+    return Centres(holding(values, magnitude(values)), model["scale"], search)
+
+
 def _totals(vectors: DataFrame, centres: Centres) -> np.ndarray:
     """For every centre, the sum of its vectors in each position, followed by their number."""
     parts, count, positions = centres.values.shape

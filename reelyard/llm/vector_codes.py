@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,9 @@ from reelyard.operators.lineage import save, scratch_table
 
 PARTS, ENTRIES, ITERATIONS, SCALE = 4, 256, 4, 1024
 
+# Spark skips files whose name starts with an underscore, so this one can lie among the codes.
+CODEBOOK_FILE = "_codebooks.json"
+
 # A block whose tables would have more cells than this is halved, which bounds a task's memory.
 TABLE_CELLS = 1 << 23
 
@@ -89,6 +92,16 @@ def decode(codes: DataFrame, codebooks: Centres) -> DataFrame:
     return codes.select("vec_id", "code").where("code IS NOT NULL").mapInArrow(run, schema)
 
 
+def write_codes(codes: DataFrame, codebooks: Centres, folder: str) -> DataFrame:
+    """Write codes to a new folder, with the codebooks that decode them, and read them back."""
+    return lloyd.write_with_centres(codes, codebooks, folder, CODEBOOK_FILE)
+
+
+def read_codebooks(spark: SparkSession, folder: str) -> Centres:
+    """The codebooks of written codes: to decode those, or to give new vectors comparable ones."""
+    return lloyd.read_centres(spark, folder, CODEBOOK_FILE, nearest_entries)
+
+
 def with_label_errors(codes: DataFrame) -> DataFrame:
     """Add `label_error`: the `error` summed over the rows with that `label`, nulls together."""
     stored = scratch_table(codes).withColumn("_label", F.struct("label"))

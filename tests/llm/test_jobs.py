@@ -14,6 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, words, write
 from tests.support import assert_matches_sql, bag, final_plan
 
 JOBS = jobs_of(jobs)
+ON_TABLES = [job for job in JOBS.values() if job is not jobs.decompressed_vectors]
 SQL = {name: text for name in JOBS if (text := getattr(sql, f"{name.upper()}_SQL", None))}
 
 
@@ -31,7 +32,7 @@ def test_against_sql(spark, sample_data, name):
     assert_matches_sql(JOBS[name](spark, str(folder)), folder, SQL[name])
 
 
-@pytest.mark.parametrize("job", [*JOBS.values(), corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*ON_TABLES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, nothing, job):
     assert job(spark, nothing).collect() == []
 
