@@ -39,7 +39,8 @@ def test_written_codes_decode_with_their_error_and_new_vectors_share_them(
     trained = jobs.compressed_vectors(spark, first, iterations=1, target=old).collect()
     added = jobs.compressed_vectors(spark, later, target=new, codebooks_from=old).collect()
     assert len({row.codebooks_sha256 for row in trained + added}) == 1
-    for folder, listed, vectors in ((old, trained, _vectors(1, 400)), (new, added, _vectors(2, 30))):
+    runs = ((old, trained, _vectors(1, 400)), (new, added, _vectors(2, 30)))
+    for folder, listed, vectors in runs:
         decoded = dict(jobs.decompressed_vectors(spark, folder).collect())
         errors = [np.square(np.subtract(decoded[n], v) * 1024).sum() for n, v in enumerate(vectors)]
         assert any(errors) and bag(enumerate(errors)) == bag((r.vec_id, r.error) for r in listed)
