@@ -5,12 +5,14 @@
     trial = mark.delete("movie_comments", "parent_comment_id IS NOT NULL")
     mark.commit()  # keeps the genres and forgets the trial
 
-Every step returns a new value, so a savepoint is a variable and a rollback is using it again.
+Every step returns a new value, so a savepoint is a variable and a rollback is using it again. A
+grouped table stays grouped, and only its pieces that hold a changed row are rewritten.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,8 @@ from reelyard.edits.counters import restart_values, start_counters
 from reelyard.edits.defaults import as_new_rows
 from reelyard.edits.result import after_changes
 from reelyard.functions.times import load_time, moment
-from reelyard.layout.pieces import change_rows
+from reelyard.layout.grouped import grouping_of
+from reelyard.layout.pieces import change_rows, pieces_matching, pieces_where
 from reelyard.operators.lineage import save
 from reelyard.operators.matching import drop_matching
 from reelyard.operators.numbering import number_rows
@@ -42,12 +45,12 @@ class Changes:
     rewritten: Mapping[str, DataFrame] = field(default_factory=dict)
     appended: Mapping[str, DataFrame] = field(default_factory=dict)
     next_ids: Mapping[str, int] = field(default_factory=dict)
+    losing_keys: frozenset[str] = frozenset()
 
     @classmethod
     def begin(cls, store: Store, seed: Tables | None = None) -> "Changes":
         """Start from a store's latest version, taking the tables that it lacks from `seed`."""
-        draft = store.draft(seed)
-        return cls(store, Tables(store.spark, draft.locations, draft.state, draft.version - 1))
+        return cls(store, _as_base(store.draft(seed)))
 
     @property
     def tables(self) -> Mapping[str, DataFrame]:
@@ -90,27 +93,36 @@ class Changes:
         new = {c: _as_column(value).cast(TABLES[name][c].type) for c, value in values.items()}
         _require_within(view, rows.where(chosen).withColumns(new))
         merged = {c: F.when(chosen, value).otherwise(F.col(c)) for c, value in new.items()}
-        return self._with(name, rows.withColumns(merged))
+        return self._edited(
+            name,
+            lambda some: some.withColumns(merged),
+            partial(pieces_where, condition=chosen),
+            loses_keys=not values.keys().isdisjoint(TABLES[name].key),
+        )
 
     def delete(self, name: str, where: str | Column) -> "Changes":
         """Remove the rows for which a condition is true."""
-        return self._with(name, self.tables[name].where(~_is_true(where)))
+        doomed = _is_true(where)
+        find = partial(pieces_where, condition=doomed)
+        return self._edited(name, lambda rows: rows.where(~doomed), find, loses_keys=True)
 
     def delete_matching(self, name: str, keys: DataFrame) -> "Changes":
         """Remove the rows that equal a row of `keys` in its columns."""
-        return self._with(name, drop_matching(self.tables[name], save(keys.distinct())))
+        doomed = save(keys.distinct())
+        find = partial(pieces_matching, keys=doomed)
+        return self._edited(name, partial(drop_matching, keys=doomed), find, loses_keys=True)
 
     def commit(self) -> Tables:
         """Store all changes as one version, or raise `IntegrityError` and store none.
 
-        The rules of the changed tables are checked, and those of the tables that point to them.
-        A table that only gained rows is not rewritten.
+        The rules of the changed tables are checked, and those of the tables that point to one that
+        may have lost an id. A table that only gained rows is not rewritten.
         """
         changed = {*self.rewritten, *self.appended}
         affected = [
             name
             for name, table in TABLES.items()
-            if name in changed or any(key.parent in changed for key in table.foreign_keys)
+            if name in changed or any(key.parent in self.losing_keys for key in table.foreign_keys)
         ]
         start_counters(self.base, [name for name in changed if TABLES[name].sequence])
         draft = Draft(self.store, self.base)
@@ -122,9 +134,35 @@ class Changes:
             require_integrity(draft, affected)
         return draft.commit()
 
-    def _with(self, name: str, rows: DataFrame) -> "Changes":
-        others = {other: added for other, added in self.appended.items() if other != name}
-        return replace(self, rewritten={**self.rewritten, name: rows}, appended=others)
+    def _edited(
+        self,
+        name: str,
+        edit: Callable[[DataFrame], DataFrame],
+        find_pieces: Callable[[Tables, str], set[str]],
+        loses_keys: bool,
+    ) -> "Changes":
+        """Apply an edit that treats each row by itself.
+
+        Of a grouped table, the pieces that it concerns leave `base` and come back as new rows.
+        """
+        after = replace(self, losing_keys=self.losing_keys | {name}) if loses_keys else self
+        appended = {other: rows for other, rows in self.appended.items() if other != name}
+        if not (grouping := grouping_of(self.base, name)):
+            rewritten = {**self.rewritten, name: edit(self.tables[name])}
+            return replace(after, rewritten=rewritten, appended=appended)
+
+        start_counters(self.base, [name] if TABLES[name].sequence else [])
+        opened, rest = find_pieces(self.base, name), Draft(self.store, self.base)
+        if opened:
+            grouping.attach(rest, [p for p in rest.locations[name].folders if p not in opened])
+        rows = self.base.read(name, tuple(sorted(opened)))
+        if name in self.appended:
+            rows = rows.unionByName(self.appended[name])
+        return replace(after, base=_as_base(rest), appended={**appended, name: edit(rows)})
+
+
+def _as_base(draft: Draft) -> Tables:
+    return Tables(draft.spark, draft.locations, draft.state, draft.version - 1)
 
 
 def _as_column(value: object) -> Column:

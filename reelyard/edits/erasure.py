@@ -1,43 +1,54 @@
 """Removing accounts together with every row that refers to them."""
 
 from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.concurrency import run_together
+from reelyard.layout.pieces import change_rows
 from reelyard.operators.frames import union_all
-from reelyard.operators.joins import mark_matches, skew_join
-from reelyard.operators.lineage import save
+from reelyard.operators.lineage import Saved, save
+from reelyard.operators.matching import drop_matching, keep_matching
+from reelyard.sources.store import Draft
 
 INACTIVE = "upper(is_active) = 'N'"
 
-# The columns by which each table refers to an account.
-_ACCOUNT_COLUMNS = {
-    "users": ("user_id",),
-    "friendships": ("user_id", "friend_id"),
-    "movie_comments": ("user_id",),
-    "ratings": ("user_id",),
-    "watch_history": ("user_id",),
-}
+# The accounts, and the tables that refer to them.
+AUDIENCE = ("users", "friendships", "movie_comments", "ratings", "watch_history")
 
 
-def without_users(tables: Mapping[str, DataFrame], condition: str) -> dict[str, DataFrame]:
-    """The five audience tables without the users who meet an SQL condition, and without their rows.
+def erase_users(draft: Draft, condition: str) -> None:
+    """Remove the users who meet an SQL condition from the five audience tables.
 
-    A reply to an erased comment stays, and becomes a top-level comment.
+    A reply to an erased comment stays, and becomes a top-level comment. Of a grouped table, only
+    the pieces that hold such rows are rewritten.
     """
-    erased = save(tables["users"].where(condition).select("user_id"))
-    remaining = {}
-    for name, columns in _ACCOUNT_COLUMNS.items():
-        rows = tables[name]
-        for column in columns:
-            rows = skew_join(rows, erased.lookup.toDF(column), column, "left_anti")
-        remaining[name] = rows
-    gone = skew_join(tables["movie_comments"], erased.lookup, "user_id", "left_semi")
-    parents = gone.selectExpr("comment_id AS parent_comment_id")
-    marked = mark_matches(remaining["movie_comments"], parents, "orphaned")
-    parent = F.expr("IF(orphaned, NULL, parent_comment_id)")
-    return remaining | {"movie_comments": marked.withColumn("parent_comment_id", parent)}
+    erased = save(draft["users"].where(condition).select("user_id"))
+    sent_by_others = drop_matching(draft["friendships"], erased)
+    friendships = drop_matching(sent_by_others, _named(erased, "friend_id"))
+    by_user = ("watch_history", "ratings", "users")
+    run_together(
+        draft.spark,
+        *(partial(change_rows, draft, name, removed=erased) for name in by_user),
+        partial(draft.replace, "friendships", friendships),
+        partial(_erase_comments, draft, erased),
+    )
+
+
+def _erase_comments(draft: Draft, authors: Saved) -> None:
+    comments = draft["movie_comments"]
+    gone = save(keep_matching(comments, authors).select("comment_id"))
+    replies = drop_matching(keep_matching(comments, _named(gone, "parent_comment_id")), authors)
+    orphans = save(replies.withColumn("parent_comment_id", F.lit(None).cast("bigint")))
+    outdated = save(gone.rows.union(orphans.rows.select("comment_id")))
+    change_rows(draft, "movie_comments", orphans.rows, outdated)
+
+
+def _named(ids: Saved, column: str) -> Saved:
+    return replace(ids, rows=ids.rows.toDF(column))
 
 
 def erasure_report(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,7 +57,7 @@ def erasure_report(before: Mapping[str, DataFrame], after: Mapping[str, DataFram
     replies = before["movie_comments"].select(*links).where("parent_comment_id IS NOT NULL")
     tops = after["movie_comments"].where("parent_comment_id IS NULL").select("comment_id")
     counted = [("movie_comments", "rows_updated", replies.join(tops, "comment_id"))]
-    for name in _ACCOUNT_COLUMNS:
+    for name in AUDIENCE:
         counted += [(name, "rows_before", before[name]), (name, "rows_after", after[name])]
     tallies = union_all(
         rows.selectExpr(f"'{name}' AS table_name", f"count(*) AS {measure}")

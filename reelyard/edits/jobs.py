@@ -44,8 +44,8 @@ def _begin(
     return draft, edits, ids
 
 
-def _commit(draft: Draft, edit: Edit) -> DataFrame:
-    with kept_current(draft):
+def _commit(draft: Draft, edit: Edit, same_titles: bool = False) -> DataFrame:
+    with kept_current(draft, same_titles):
         edit.write_to(draft)
     draft.commit()
     return edit.report
@@ -101,7 +101,7 @@ def update_status_by_title(
 ) -> DataFrame:
     """Archive or restore movies by title, and show every movie's old and new status."""
     draft, edits, _ = _begin(spark, source, target, ("set_status",), ("movies",))
-    return _commit(draft, updates.set_statuses(draft["movies"], edits.rows))
+    return _commit(draft, updates.set_statuses(draft["movies"], edits.rows), same_titles=True)
 
 
 def delete_comments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -123,10 +123,9 @@ def erase_inactive_users(spark: SparkSession, source: str, target: str | None =
     """
     draft = Store(spark, target).draft(seed=open_tables(spark, source))
     counters.start_counters(draft, ("users", "movie_comments", "watch_history"))
-    remaining = erasure.without_users(draft, erasure.INACTIVE)
-    before = {name: draft[name] for name in remaining}
+    before = {name: draft[name] for name in erasure.AUDIENCE}
     with kept_current(draft):
-        draft.replace_all(remaining)
+        erasure.erase_users(draft, erasure.INACTIVE)
     return erasure.erasure_report(before, draft.commit())
 
 

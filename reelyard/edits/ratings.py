@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from reelyard.concurrency import run_together
 from reelyard.facts import VALID_SCORE
+from reelyard.layout.arrangements import kept_current
+from reelyard.layout.grouped import grouping_of, pieces_for, summarise
+from reelyard.layout.pieces import change_rows
 from reelyard.operators.frames import union_all
-from reelyard.operators.lineage import checkpoint
+from reelyard.operators.lineage import Saved, checkpoint, save
+from reelyard.operators.matching import drop_matching, keep_matching
+from reelyard.quality.rules import incomplete_key
 from reelyard.schema import RATINGS
-from reelyard.sources.store import Store
+from reelyard.sources.store import Draft, Store
 
 REFUSED_RATINGS = "refused_ratings"
 
@@ -31,17 +36,40 @@ def upsert_ratings(store: Store, batch: DataFrame) -> DataFrame:
     """Merge a batch into a store's `ratings`, which need not exist yet, and return the outcomes.
 
     Rows without a score from 1 to 10 go to `refused_ratings`. Merging a batch twice is harmless.
+    Grouped ratings stay grouped, and only the pieces with a pair that is merged are rewritten.
     """
     draft = store.draft()
     draft.create_if_missing("ratings", RATINGS.struct)
     draft.create_if_missing(REFUSED_RATINGS, RATINGS.struct)
     refused = batch.where(f"({VALID_SCORE}) IS NOT TRUE").select(*RATINGS.columns)
     newly_refused = refused.exceptAll(draft[REFUSED_RATINGS])
-    merged = checkpoint(merged_ratings(draft["ratings"], batch.where(VALID_SCORE)))
-    run_together(
-        store.spark,
-        lambda: draft.replace("ratings", merged),
-        lambda: draft.append(REFUSED_RATINGS, newly_refused),
-    )
+    with kept_current(draft):
+        merged, _ = run_together(
+            store.spark,
+            lambda: _merge(draft, batch.where(VALID_SCORE)),
+            lambda: draft.append(REFUSED_RATINGS, newly_refused),
+        )
     draft.commit()
     return merged
+
+
+def _merge(draft: Draft, batch: DataFrame) -> DataFrame:
+    stored = draft["ratings"]
+    pairs = _contested_pairs(draft, batch) if grouping_of(draft, "ratings") else None
+    # A pair with a null cannot be looked up, but is merged like any other.
+    if pairs is None or pairs.metrics["incomplete"]:
+        merged = checkpoint(merged_ratings(stored, batch))
+        draft.replace("ratings", merged)
+        return merged
+    in_reach = draft.read("ratings", pieces_for(draft, "ratings", pairs.rows))
+    merged = checkpoint(merged_ratings(keep_matching(in_reach, pairs), batch))
+    change_rows(draft, "ratings", merged, pairs)
+    others = drop_matching(stored, pairs)
+    return merged.unionByName(others.withColumn("outcome", F.lit("unchanged")))
+
+
+def _contested_pairs(draft: Draft, batch: DataFrame) -> Saved:
+    """The pairs of the batch, and those stored more than once, which each bucket finds alone."""
+    counted = summarise(draft, "ratings", lambda rows: rows.groupBy(*RATINGS.key).count())
+    pairs = batch.select(*RATINGS.key).union(counted.where("count > 1").drop("count"))
+    return save(pairs.distinct(), incomplete=f"count_if({incomplete_key(RATINGS)})")

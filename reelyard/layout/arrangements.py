@@ -77,10 +77,16 @@ def entry_of(tables: Tables, name: str) -> Entry:
 
 
 @contextmanager
-def kept_current(draft: Draft) -> Iterator[None]:
-    """Rewrite the arrangements that the enclosed writes outdate, as part of the same version."""
+def kept_current(draft: Draft, same_titles: bool = False) -> Iterator[None]:
+    """Rewrite the arrangements that the enclosed writes outdate, as part of the same version.
+
+    `same_titles` promises that no movie comes, goes or is renamed. The search data then stays.
+    """
     before = arrangements_of(draft)
+    still_right = title_search.SEARCH_DATA if same_titles else ()
+    staying = {name: draft.locations[name] for name in still_right if name in draft}
     yield
+    draft.locations.update(staying)
     arrange(draft, before)
 
 

@@ -6,8 +6,9 @@ the table stays grouped.
 """
 
 from collections import defaultdict
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.layout import grouped
@@ -16,7 +17,7 @@ from reelyard.operators.frames import union_all
 from reelyard.operators.lineage import Saved, save
 from reelyard.operators.matching import drop_matching, keep_matching
 from reelyard.schema import TABLES
-from reelyard.sources.store import Draft
+from reelyard.sources.store import Draft, Tables
 
 # A bucket with this many pieces has all but its oldest merged when rows are next added to it.
 MOST_PIECES = 16
@@ -55,7 +56,7 @@ def change_pieces(draft: Draft, name: str, added: Saved | None, removed: Saved |
         grouped.store_grouped(draft, {name: added.rows}, [name], grouped.ROWS_PER_BUCKET)
         return
 
-    outdated = _holding(draft, name, removed) if removed else set()
+    outdated = pieces_matching(draft, name, removed) if removed else set()
     if added:
         outdated |= _crowded(draft, name, added.rows)
     if added and added.count > grouped.ROWS_PER_BUCKET:
@@ -83,15 +84,27 @@ def merge_pieces(draft: Draft, name: str) -> None:
         draft.locations.update(copies)
 
 
-def _holding(draft: Draft, name: str, keys: Saved) -> set[str]:
+def pieces_matching(tables: Tables, name: str, keys: Saved) -> set[str]:
     """The pieces that have a matching row, found from the columns of the keys alone."""
-    pieces = pieces_for(draft, name, keys.rows)
+    in_reach = pieces_for(tables, name, keys.rows)
+    return _pieces_with(tables, name, in_reach, lambda rows: keep_matching(rows, keys))
+
+
+def pieces_where(tables: Tables, name: str, condition: Column) -> set[str]:
+    """The pieces that have a row for which a condition is true, found from its columns alone."""
+    pieces = tables.locations[name].folders
+    return _pieces_with(tables, name, pieces, lambda rows: rows.where(condition))
+
+
+def _pieces_with(
+    tables: Tables, name: str, pieces: tuple[str, ...], find: Callable[[DataFrame], DataFrame]
+) -> set[str]:
     if not pieces:
         return set()
     # Spark escapes the paths that it reports, but not their end, which names the piece.
     ending = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1).alias("_piece")
-    located = draft.read(name, pieces).select(*keys.rows.columns, ending)
-    found = {each for (each,) in keep_matching(located, keys).select("_piece").distinct().collect()}
+    located = find(tables.read(name, pieces).select("*", ending))
+    found = {each for (each,) in located.select("_piece").distinct().collect()}
     return {piece for piece in pieces if "/".join(piece.split("/")[-2:]) in found}
 
 

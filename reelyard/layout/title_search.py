@@ -25,6 +25,7 @@ from reelyard.operators.matching import keep_matching, look_up
 from reelyard.sources.store import Draft, Filing, Tables
 
 FRAGMENTS, GRAMS, TITLES = "title_fragments", "title_grams", "titles_by_movie"
+SEARCH_DATA = (FRAGMENTS, GRAMS, TITLES)
 
 _GRAM = 3
 

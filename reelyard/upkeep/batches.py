@@ -78,7 +78,7 @@ def apply_batch(store: Store, batch_no: int, batch: Mapping[str, DataFrame]) ->
     if batch_no < max(draft.batches, default=batch_no):
         raise ValueError(f"Batch {batch_no} arrived after batch {max(draft.batches)}")
 
-    with kept_current(draft):
+    with kept_current(draft, same_titles=True):
         _prepare(draft)
         changed = [empty_frame(store.spark, "movie_id bigint")]
         if activity := [name for name in GROUPINGS if name in batch]:
