@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.joins import skew_join
-from reelyard.operators.lineage import checkpoint
+from reelyard.operators.lineage import scratch_table
 
 HASHES_PER_BAND = 5
 
@@ -31,15 +31,15 @@ def _bands_needed(threshold: float, meetings: int) -> int:
 def band_buckets(members: DataFrame, threshold: float, meetings: int) -> DataFrame:
     """Put each `item` into buckets, so that items with like sets of `group` meet in `meetings`.
 
-    Returns `item` and its buckets as `group`, leaving out buckets with a single item. Signatures
-    are plain minimum aggregates, so no set is ever gathered in one place.
+    Returns `item` and its buckets as `group`, each with its `count` of items, which is above 1.
+    Signatures are plain minimum aggregates, so no set is ever gathered in one place.
     """
     bands = _bands_needed(threshold, meetings)
     buckets = [
         ", ".join(f"min(xxhash64(code, {band}, {n}))" for n in range(HASHES_PER_BAND))
         for band in range(_BANDS_PER_ROW)
     ]
-    placed = checkpoint(
+    placed = scratch_table(
         members.selectExpr(
             "item", "group", f"explode(sequence(1, {ceil(bands / _BANDS_PER_ROW)})) AS family"
         )
@@ -49,4 +49,4 @@ def band_buckets(members: DataFrame, threshold: float, meetings: int) -> DataFra
         .selectExpr("item", "explode(buckets) AS group")
     )
     shared = placed.groupBy("group").count().where("count > 1")
-    return checkpoint(skew_join(placed, shared, "group", "left_semi"))
+    return scratch_table(skew_join(placed, shared, "group"))

@@ -5,21 +5,25 @@ Inputs have the columns `item` and `group`; an item's set is the groups that it
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import skew_join
-from reelyard.operators.lineage import Saved, checkpoint, save
+from reelyard.operators.lineage import Saved, save, scratch_table
+from reelyard.operators.matching import drop_matching, keep_matching
 from reelyard.operators.minhash import band_buckets
-from reelyard.operators.pairs import CROWD, shared_groups, spread_if_many
+from reelyard.operators.pairs import CROWD, spread_if_many
 
 # The SQL aggregate that tells sets apart, by 128 bits and their size.
 SET_FINGERPRINT = "struct(bit_xor(xxhash64(1, group)), bit_xor(xxhash64(2, group)), count(*))"
 
-# Signatures must agree in this many bands. That rules out chance meetings before any set is read,
-# and lets every item stay out of its two most crowded buckets.
-_MEETINGS = 3
+# A group or bucket in which an item would meet more items than this is divided further.
+MOST_PARTNERS = 1024
+
+# Each group of a set flips one bit in these 64-bit columns. So two sets differ in at least as many
+# groups as bits, which rules out chance meetings before they are shuffled.
+_SKETCH = [f"sketch{word}" for word in range(4)]
 
 
 def with_sizes(pairs: DataFrame, sizes: Saved) -> DataFrame:
@@ -36,12 +40,13 @@ def similar_sets(
     """The similar pairs `item_a` < `item_b`, with the groups `shared` and the groups of `either`.
 
     Items with equal sets, known by a 128-bit fingerprint, are compared as one and always found.
-    Other pairs are found by MinHash, which can miss one near the threshold. All counts are exact.
+    Other pairs meet in the rarest group that they share. Where even that one is common they are
+    found by MinHash, which can miss one near the threshold. All counts are exact.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("The least similarity must be above 0 and at most 1")
     threshold = Fraction(str(min_similarity))
-    members = checkpoint(members.distinct())
+    members = scratch_table(members.distinct())
     items = save(
         members.groupBy("item")
         .agg(F.expr("count(*) AS size"), F.expr(f"{SET_FINGERPRINT} AS fingerprint"))
@@ -53,7 +58,7 @@ def similar_sets(
         ),
         equal_pairs="sum(pow(copies, 2))",
     )
-    sets = skew_join(members, originals.only("item", "size").lookup, "item")
+    sets = scratch_table(skew_join(members, originals.only("item", "size").lookup, "item"))
     with_itself = originals.rows.selectExpr(
         "item AS item_a", "item AS item_b", "size AS shared", "size AS either"
     )
@@ -75,18 +80,96 @@ def _reaches(part: str, whole: str, threshold: Fraction) -> str:
     return f"{part} * {threshold.denominator} >= {whole} * {threshold.numerator}"
 
 
+def _suffices(shared: str, total: str, threshold: Fraction) -> str:
+    """The SQL for whether two sets with a `total` size are similar if they share so many groups."""
+    return _reaches(f"({shared})", f"({total} - ({shared}))", threshold)
+
+
 def _candidates(sets: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
-    """Pairs of like size and signature, the smaller set first, with the `total` of their sizes."""
-    sized = sets.selectExpr("struct(size, item AS id) AS item", "group")
-    buckets = band_buckets(sized, float(threshold), _MEETINGS)
-    alike_in_size = _reaches("item_a.size", "item_b.size", threshold)
-    return shared_groups(buckets, _MEETINGS, crowd, alike_in_size).selectExpr(
-        "item_a.id AS item_a", "item_b.id AS item_b", "item_a.size + item_b.size AS total"
+    """Pairs that may be similar, the smaller set first, with the `total` of their sizes."""
+    places = scratch_table(_prefixes(sets, threshold))
+    leaders = places.where("leads").groupBy("group").count()
+    common = save(leaders.where(f"count > {MOST_PARTNERS}").select("group"))
+    if common.count:
+        divided = _by_signature(keep_matching(places, common), sets, threshold)
+        places = union_all([drop_matching(places, common), divided])
+    return _meetings(places, threshold, crowd)
+
+
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The groups of each set that can be the rarest which it shares with a similar one.
+
+    `rest` counts the set's groups from this one on, rarest first, and so bounds what is shared
+    (Xiao, Wang, Lin and Yu, WWW 2008). A group `leads` if that is enough for a set no smaller.
+    """
+    counted = skew_join(sets, sets.groupBy("group").count(), "group")
+    rarest_first = Window.partitionBy("item").orderBy("count", "group")
+    whole = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bit = f"int(pmod(xxhash64(group), {64 * len(_SKETCH)}))"
+    sketch = (
+        F.expr(f"bit_xor(IF({bit} DIV 64 = {word}, shiftleft(1L, {bit} % 64), 0L))").over(whole)
+        for word in range(len(_SKETCH))
+    )
+    ranked = counted.select(
+        F.xxhash64("group").alias("group"),
+        "item",
+        "size",
+        (F.col("size") - F.row_number().over(rarest_first) + 1).alias("rest"),
+        *(word.alias(name) for name, word in zip(_SKETCH, sketch, strict=True)),
+    )
+    leads = F.expr(_suffices("rest", "2 * size", threshold))
+    return ranked.where(_reaches("rest", "size", threshold)).withColumn("leads", leads)
+
+
+def _by_signature(places: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Move items from common groups to MinHash buckets. A large bucket stays divided by group."""
+    farthest = [F.max(each).alias(each) for each in ("rest", "leads")]
+    items = save(places.groupBy("item", "size", *_SKETCH).agg(*farthest))
+    buckets = band_buckets(keep_matching(sets, items.only("item")), float(threshold), meetings=1)
+    is_large = F.col("count") > MOST_PARTNERS
+    small = skew_join(buckets.where(~is_large), items.lookup, "item")
+    large = skew_join(places, buckets.where(is_large).withColumnRenamed("group", "bucket"), "item")
+    divided = large.withColumn("group", F.xxhash64("bucket", "group"))
+    return scratch_table(union_all(each.select(*places.columns) for each in (small, divided)))
+
+
+def _meetings(places: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
+    """Pair each group's leading items with all its items, in tiles, and keep the likely pairs."""
+    sizes = save(
+        places.groupBy("group").agg(F.expr("count_if(leads) AS n_a"), F.expr("count(*) AS n_b")),
+        pairs="sum(double(n_a) * n_b)",
+    )
+    crowded = save(sizes.rows.where(f"n_b > {crowd}"))
+    sized = skew_join(places, crowded.lookup, "group", "left").fillna(1, ["n_a", "n_b"])
+    keys = ["group", "tile_a", "tile_b"]
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        tiled = rows.selectExpr(
+            "group",
+            *(f"{each} AS {each}_{own}" for each in ("item", "size", "rest", *_SKETCH)),
+            f"pmod(xxhash64(item), ceil(n_{own} / {crowd})) AS tile_{own}",
+            f"explode(sequence(0L, ceil(n_{other} / {crowd}) - 1)) AS tile_{other}",
+        )
+        return spread_if_many(tiled, sizes.metrics["pairs"], *keys)
+
+    total = "size_a + size_b"
+    differing = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in _SKETCH)
+    return (
+        side(sized.where("leads"), "a", "b")
+        .join(side(sized.where("n_a > 0"), "b", "a"), keys)
+        .where("size_a < size_b OR size_a = size_b AND item_a < item_b")
+        .where(_suffices("least(rest_a, rest_b)", total, threshold))
+        .where(_suffices(f"({total} - ({differing})) DIV 2", total, threshold))
+        .selectExpr("item_a", "item_b", f"{total} AS total")
+        .distinct()
     )
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    counted = count_shared(candidates, sets).withColumn("either", F.expr("total - shared"))
+    candidates = scratch_table(candidates)
+    named = save(candidates.selectExpr("stack(2, item_a, item_b) AS item").distinct())
+    counted = count_shared(candidates, keep_matching(sets, named))
+    counted = counted.withColumn("either", F.expr("total - shared"))
     return counted.where(_reaches("shared", "either", threshold)).drop("total")
 
 

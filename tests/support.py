@@ -1,6 +1,7 @@
 """Writing small tables and comparing results."""
 
 import gzip
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -149,6 +150,28 @@ def rows_read(result: DataFrame) -> int:
     return sum(plan_metrics(result, "Scan parquet", "numOutputRows"))
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, what its jobs have shuffled, written and collected."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    for stage in map(core.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        totals.update(
+            shuffled_rows=stage.shuffleWriteRecords(),
+            written_bytes=stage.outputBytes(),
+            collected_bytes=stage.resultSize(),
+        )
+    assert totals, "no job was seen"
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change settings of the session for a while."""

@@ -9,7 +9,16 @@ from reelyard import open_tables
 from reelyard.audience import friends, jobs, similarity, sql
 from reelyard.operators.lineage import save
 from reelyard.operators.neighbours import neighbour_candidates
-from tests.support import NOON, assert_matches_sql, bag, movie, run_sql, user, write_tables
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    bag,
+    movie,
+    run_sql,
+    traffic,
+    user,
+    write_tables,
+)
 
 
 def test_picks_stay_exact_when_friends_like_long_lists(spark, tmp_path):
@@ -67,6 +76,29 @@ def test_similar_viewers_do_not_depend_on_what_counts_as_a_crowd(spark, househol
     assert bag(crowded) == bag(roomy)
 
 
+def test_viewers_who_share_only_hits_are_not_paired_up(spark, tmp_path):
+    histories = [[*range(7), *range(10 * u, 10 * u + 3)] for u in range(1, 1501)]
+    histories.append([*histories[0], 7])
+    rows = [(u, m) for u, movies in enumerate(histories) for m in movies]
+    viewings = [(n, u, m, NOON, None) for n, (u, m) in enumerate(rows)]
+    source = write_tables(tmp_path, watch_history=viewings)
+    with traffic(spark) as moved:
+        assert bag(jobs.approx_similar_viewers(spark, source)) == bag([(0, 1500, 10, 10 / 11)])
+    assert moved["shuffled_rows"] < 10 * len(rows)
+
+
+@pytest.mark.parametrize("partners", [0, 2])
+def test_similar_viewers_are_found_by_signature_where_movies_are_common(
+    spark, households, monkeypatch, partners
+):
+    monkeypatch.setattr("reelyard.operators.similarity.MOST_PARTNERS", partners)
+    found = bag(jobs.approx_similar_viewers(spark, households))
+    exact = bag(run_sql(households, sql.EXACT_SIMILAR_VIEWERS).fetchall())
+    assert not found - exact
+    assert len(exact - found) <= 4
+    assert all(pair[-1] < 1 for pair in exact - found)
+
+
 def test_similar_movies_stay_exact_among_many_heavy_fans(spark, tmp_path):
     random = Random(9)
     likes = [(u, m) for u in range(60) for m in random.sample(range(120), 95 if u < 5 else 12)]
