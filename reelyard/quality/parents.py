@@ -31,16 +31,19 @@ def parent_ids(tables: Mapping[str, DataFrame], names: Iterable[str]) -> dict[st
     return map_together(spark, lambda name: save(frames[name]), frames)
 
 
-def mark_dangling(rows: DataFrame, key: ForeignKey, parents: Mapping[str, Saved]) -> DataFrame:
+def mark_dangling(
+    rows: DataFrame, key: ForeignKey, parents: Mapping[str, Saved], source: DataFrame | None = None
+) -> DataFrame:
     """Add a boolean, named after the rule, for a value that is not an id of the parent table.
 
     A small parent is broadcast. For a large one it is the missing ids that are usually few, and
-    they are found from the distinct values of the column alone.
+    they are found from the distinct values of the column alone. Those are read from `source` if it
+    is given: a table that has them all and is cheaper to scan than the rows.
     """
     ids = parents[key.parent]
     if ids.is_small:
         marked = mark_matches(rows, ids.lookup.toDF(key.column), key.rule)
         return marked.withColumn(key.rule, F.expr(f"{key.column} IS NOT NULL AND NOT {key.rule}"))
-    used = rows.select(key.column).dropna().distinct()
+    used = (rows if source is None else source).select(key.column).dropna().distinct()
     missing = save(used.join(ids.rows.toDF(key.column), key.column, "left_anti"))
     return mark_matches(rows, missing.lookup, key.rule)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelyard.operators.forests import trace_roots
 from reelyard.operators.joins import mark_matches, skew_join
 from reelyard.operators.lineage import Saved, checkpoint, save, scratch_table
+from reelyard.operators.matching import drop_matching, keep_matching
 from reelyard.quality import rules
 from reelyard.quality.parents import mark_dangling
 from reelyard.schema import MOMENT, ForeignKey, Table
@@ -50,7 +51,7 @@ def screen(
         if key.parent == table.name:
             decided = _reject_rootless(table, decided, key, stored)
         else:
-            decided = _reject(mark_dangling(decided, key, parents), "orphan", key.rule)
+            decided = _reject(mark_dangling(decided, key, parents, rows), "orphan", key.rule)
 
     # Of identical valid rows only one gets the verdict; the others are duplicates of it.
     rejected = decided.where("verdict IS NOT NULL OR copies > 1").selectExpr(
@@ -73,21 +74,19 @@ def _reject(rows: DataFrame, verdict: str, condition: str) -> DataFrame:
 def _reject_repeated_keys(table: Table, checked: DataFrame) -> DataFrame:
     """Fold identical rows into one with its `copies`; of different ones, let the latest win."""
     key = list(table.key)
-    repeated = save(checked.groupBy(*key).count().where("count > 1"))
+    repeated = save(checked.groupBy(*key).count().where("count > 1").select(*key))
     alone = checked.withColumn("copies", F.expr("1L"))
     if not repeated.count:
         return alone
     folded = checkpoint(
-        skew_join(checked, repeated.lookup, key, "left_semi")
-        .groupBy(*checked.columns)
-        .agg(F.expr("count(*) AS copies"))
+        keep_matching(checked, repeated).groupBy(*checked.columns).agg(F.expr("count(*) AS copies"))
     )
     others = [each for each in table.fields if each.name not in key]
     if others:
         time_first = sorted(others, key=lambda each: each.type != MOMENT)
         newness = f"struct({', '.join(each.name for each in time_first)})"
         folded = _reject_losers(folded, folded, key, "max", newness)
-    return skew_join(alone, repeated.lookup, key, "left_anti").unionByName(folded)
+    return drop_matching(alone, repeated).unionByName(folded)
 
 
 def _reject_losers(

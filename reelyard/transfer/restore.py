@@ -23,6 +23,10 @@ _IGNORED = r"\A(\z|--|SET |PROMPT|ALTER SESSION )[^\n]*\z"
 _LINES_PER_PAGE = 256
 _EXCERPT = 200
 
+# Lines are summed up in strips of 64, in which each has one bit of a number.
+_STRIP = "line DIV 64 AS strip"
+_BIT = "shiftleft(1L, int(line % 64))"
+
 
 class DumpError(ValueError):
     """A dump is incomplete or holds a statement that cannot be read."""
@@ -31,24 +35,39 @@ class DumpError(ValueError):
 class DumpReader:
     """A dump in one file or several, whose tables may have the other `names` given.
 
-    All that is not a row is checked at once. With `numbered`, rows also get the `statement_no` of
-    their INSERT, counted from 1 through the files in name order.
+    All that is not a row is checked at once. With `numbered`, rows also get their `line`, which
+    tells the `statement_no` of their INSERT, counted from 1 through the files in name order.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, names: Mapping[str, str], numbered: bool = False
     ):
         self._spark, self._path, self._names = spark, path, names
-        statements = _whole_statements(spark, path, names)
-        self.next_ids = _read_restarts(statements.where("table_name IS NULL"))
-        self._statements = _numbered(statements) if numbered else statements
-        self._extra = ["statement_no"] if numbered else []
+        self._statements = _whole_statements(spark, path, names)
+        self.next_ids = _read_restarts(self._statements.where("table_name IS NULL"))
+        self._strips = _counted_strips(self._statements) if numbered else None
+        self._extra = ["line"] if numbered else []
 
     def rows(self, name: str) -> DataFrame:
         """A table's rows. One with the wrong values, or a value outside its type, fails the job."""
         own = self._statements.where(f"table_name = '{name}'")
         return typed_rows(TABLES[name], own, self._names, self._extra)
 
+    def with_statement_no(self, rows: DataFrame) -> DataFrame:
+        """Replace the `line` of some rows with their `statement_no`."""
+        placed = rows.selectExpr("*", _STRIP, f"{_BIT} AS bit").join(self._strips, "strip")
+        return _numbered(placed).select(*rows.drop("line").columns, "statement_no")
+
+    def statement_nos(self, rows: DataFrame) -> DataFrame:
+        """Only the `statement_no` of each row, for which one row per strip is shuffled."""
+        held = rows.groupBy(F.expr(_STRIP)).agg(F.expr(f"bit_or({_BIT}) AS held"))
+        return _numbered(
+            held.join(self._strips, "strip")
+            .selectExpr("*", "explode(sequence(0, 63)) AS line")
+            .withColumn("bit", F.expr(_BIT))
+            .where("(held & bit) <> 0")
+        ).select("statement_no")
+
     def check_manifest(self, row_counts: Mapping[str, int]) -> None:
         """Raise `DumpError` if the dump has a manifest that lists other numbers of rows."""
         manifest = f"{self._path}/{text.MANIFEST}"
@@ -124,17 +143,32 @@ def _without_quotes_of_comments(lines: DataFrame) -> DataFrame:
     return marked.withColumn("odd", F.expr("IF(is_comment, 0, odd)")).drop("is_comment")
 
 
-def _numbered(statements: DataFrame) -> DataFrame:
+def _counted_strips(statements: DataFrame) -> DataFrame:
+    """Per strip: the bits of its `lines`, of the `starts` of INSERTs, and the INSERTs `before` it.
+
+    A strip that reaches into several files or splits has a row for each.
+    """
+    strips = statements.groupBy("file", "split", F.expr(_STRIP)).agg(
+        F.expr(f"bit_or({_BIT}) AS lines"),
+        F.expr(f"bit_or(IF(statement = '{text.BLOCK_START}', {_BIT}, 0L)) AS starts"),
+    )
     counted = running(
-        statements,
-        "statement_no",
+        scratch_table(strips),
+        "through",
         "sum",
-        f"IF(statement = '{text.BLOCK_START}', 1, 0)",
+        "bit_count(starts)",
         by=[],
-        order_by=["line"],
-        stretch=f"struct(file, split, line DIV {STRETCH_ROWS})",
+        order_by=["strip"],
+        stretch=f"struct(file, split, strip DIV {STRETCH_ROWS})",
     )
-    return scratch_table(counted.select("statement", "table_name", "statement_no"))
+    before = "through - bit_count(starts) AS before"
+    return scratch_table(counted.selectExpr("strip", "lines", "starts", before))
+
+
+def _numbered(placed: DataFrame) -> DataFrame:
+    """Add the `statement_no` to rows that have their `bit` and were joined to their strip."""
+    earlier = "before + bit_count(starts & shiftrightunsigned(-1L, 63 - int(line % 64)))"
+    return placed.where("(lines & bit) <> 0").withColumn("statement_no", F.expr(earlier))
 
 
 def _pieces_of_rows(lines: DataFrame) -> Saved:

@@ -9,8 +9,9 @@ from reelyard.edits.counters import restart_values
 from reelyard.schema import TABLES
 from reelyard.sources.database import SETTINGS_PREFIX, Database
 from reelyard.transfer import jobs
+from reelyard.transfer.restore import DumpReader
 from tests.messy import messy_tables
-from tests.support import NOON, SPREAD_OUT, bag, local_path, settings, write_tables
+from tests.support import NOON, SPREAD_OUT, bag, local_path, settings, traffic, write_tables
 
 RESTARTS = "".join(
     f"ALTER SEQUENCE seq_{name}_id RESTART START WITH 5;\n"
@@ -108,6 +109,24 @@ def test_comments_line_ends_and_table_names_of_another_database(spark, tmp_path,
     assert set(stored.next_ids.values()) == {5}
 
 
+def test_statements_are_numbered_across_files_and_splits_without_shuffling_rows(spark, tmp_path):
+    # This script is made up for the test. Each genre's id is the number of its statement.
+    sizes = dict(enumerate([1, 62, 63, 64, 65, 700, 2, 3000] * 3, start=1))
+    for number, size in sizes.items():
+        rows = f"  INTO genres (genre_id, name) VALUES ({number}, 'g')\n" * size
+        with (tmp_path / f"{number // 5}.sql").open("a") as file:
+            file.write(f"INSERT ALL\n{rows}SELECT * FROM dual;\n")
+    (tmp_path / "sequences.sql").write_text(RESTARTS)
+    splits = {"spark.sql.files.maxPartitionBytes": "70001", "spark.sql.files.openCostInBytes": "0"}
+    with settings(spark, splits), traffic(spark) as moved:
+        dump = DumpReader(spark, str(tmp_path), {}, numbered=True)
+        counted = dump.statement_nos(dump.rows("genres")).groupBy("statement_no").count()
+        assert dict(counted.collect()) == sizes
+    assert moved["shuffled_rows"] < sum(sizes.values()) / 5
+    traced = dump.with_statement_no(dump.rows("genres"))
+    assert bag(traced) == {(number, "g", number): size for number, size in sizes.items()}
+
+
 def test_open_quotes_in_two_files_do_not_cancel_out(spark, tmp_path):
     # Both damaged files are made up for the test.
     for name in ("a.sql", "b.sql"):
