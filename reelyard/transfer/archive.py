@@ -27,7 +27,7 @@ from reelyard.functions.times import whole_second
 from reelyard.operators.frames import empty_frame, row_surplus, small_frame, union_all
 from reelyard.operators.windows import running
 from reelyard.schema import MOMENT, TABLES, TEXT, Table
-from reelyard.sources import files
+from reelyard.sources import bzip2, files
 from reelyard.sources.store import Draft
 from reelyard.transfer import dump_format as text
 from reelyard.transfer import export
@@ -92,14 +92,15 @@ def write_archive(
         tally, own = Observation(), f"{folder}/{_FOLDERS[name]}"
         lines = F.concat_ws("\n", "sql_text", F.when(F.col("commit_after"), text.COMMIT))
         observed = statements.observe(tally, tangled.alias("tangled"), *_figures())
-        _compress(observed.select(lines), own)
+        bzip2.write_lines(observed.select(lines), own)
         figures, sizes = dict(tally.get), files.sizes(spark, f"{own}/*.bz2")
         parts = figures.pop("tangled")
         return Contents(rows, figures, sizes, [file for file in sizes if _part_of(file) in parts])
 
     contents, next_ids = map_together(spark, write_table, TABLES), restart_values(tables)
     for name, lines in _framing(next_ids).items():
-        _compress(small_frame(spark, [(lines,)], "value string").coalesce(1), f"{folder}/{name}")
+        framing = small_frame(spark, [(lines,)], "value string").coalesce(1)
+        bzip2.write_lines(framing, f"{folder}/{name}")
     listed = {name: asdict(each) for name, each in contents.items()}
     manifest = {"tables": listed, "next_ids": next_ids, "names": dict(names)}
     files.create_text(spark, f"{folder}/{text.MANIFEST}", json.dumps(manifest, indent=1))
@@ -236,10 +237,6 @@ def _framing(next_ids: Mapping[str, int]) -> dict[str, str]:
     return {_HEADER: text.PREAMBLE, _RESTARTS: text.restarts(next_ids)}
 
 
-def _compress(lines: DataFrame, folder: str) -> None:
-    lines.write.text(folder, compression="bzip2")
-
-
 def _has_text(table: Table) -> bool:
     return any(each.type == TEXT for each in table.fields)
 
