@@ -10,8 +10,18 @@ from reelyard.schema import TABLES
 from reelyard.sources.database import SETTINGS_PREFIX, Database
 from reelyard.transfer import jobs
 from reelyard.transfer.restore import DumpReader
+from reelyard.transfer.sql import EXPORT_DUMP_SQL
 from tests.messy import messy_tables
-from tests.support import NOON, SPREAD_OUT, bag, local_path, settings, traffic, write_tables
+from tests.support import (
+    NOON,
+    SPREAD_OUT,
+    assert_matches_sql,
+    bag,
+    local_path,
+    settings,
+    traffic,
+    write_tables,
+)
 
 RESTARTS = "".join(
     f"ALTER SEQUENCE seq_{name}_id RESTART START WITH 5;\n"
@@ -68,6 +78,16 @@ def test_blocks_commits_and_a_lost_part(spark, tmp_path, target):
         jobs.restore_dump(spark, target)
 
 
+def test_listing_statements_shuffles_only_those_that_span_two_ranges(spark, tmp_path):
+    viewings = [(n * 7 % 9001, 1, 1, NOON, None) for n in range(20_050)]
+    source = write_tables(tmp_path, watch_history=viewings, genres=[(1, "g")])
+    with settings(spark, SPREAD_OUT | {"spark.sql.execution.arrow.maxRecordsPerBatch": "77"}):
+        blocks = jobs.export_dump(spark, source)
+        with traffic(spark) as moved:
+            assert_matches_sql(blocks, source, EXPORT_DUMP_SQL)
+    assert moved["shuffled_rows"] <= 8 * 200
+
+
 # These damaged dumps are made up for the test.
 @pytest.mark.parametrize(
     ("values", "end", "complaint"),
