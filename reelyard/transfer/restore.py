@@ -11,6 +11,7 @@ from reelyard.functions.literals import from_literal, literal_pattern
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import mark_matches
 from reelyard.operators.lineage import Saved, save, scratch_table
+from reelyard.operators.matching import drop_matching
 from reelyard.operators.windows import STRETCH_ROWS, running
 from reelyard.schema import NUMBERED_TABLES, TABLES, TEXT, Table
 from reelyard.sources import files
@@ -101,7 +102,8 @@ def _whole_statements(spark: SparkSession, path: str, names: Mapping[str, str])
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("line"),
             (quotes % 2).alias("odd"),
-        )
+        ),
+        compression="zstd",
     )
     pieces = _pieces_of_rows(_without_quotes_of_comments(lines))
     parts = F.expr("sort_array(collect_list(struct(split, line, statement, table_name))) AS parts")
@@ -114,7 +116,7 @@ def _whole_statements(spark: SparkSession, path: str, names: Mapping[str, str])
             *(F.col("parts")[0][each].alias(each) for each in ("table_name", "split", "line")),
         )
     )
-    single = lines.join(pieces.only("line").lookup, "line", "left_anti").select(*rejoined.columns)
+    single = drop_matching(lines, pieces.only("line")).select(*rejoined.columns)
     # A whole statement ends outside quotes, so a carriage return there belongs to the line end.
     trimmed = r"IF(endswith(statement, '\r'), left(statement, length(statement) - 1), statement)"
     return union_all([single, rejoined]).withColumn("statement", F.expr(trimmed))
@@ -193,7 +195,8 @@ def _pieces_of_rows(lines: DataFrame) -> Saved:
     per_file = tangled.rows.groupBy("file").agg(F.expr("sum(on_page) % 2 = 1 AS is_open"))
     if damaged := per_file.where("is_open").first():
         raise DumpError(f"A quoted text is never closed in {damaged.file}")
-    on_those = paged.join(tangled.lookup, page)
+    near = paged if tangled.is_small else tangled.narrow_down(paged, "page")
+    on_those = near.join(tangled.lookup, page)
     return save(
         running(on_those, "so_far", "sum", "odd", by=page, order_by=["line"], stretch=None)
         .withColumn("so_far", F.expr("through_page - on_page + so_far"))

@@ -1,5 +1,6 @@
 """Dumps and database copies bring back exactly what went in."""
 
+import gzip
 import json
 
 import pytest
@@ -53,6 +54,26 @@ def test_all_tables_survive_a_dump_that_is_read_in_many_pieces(spark, messy, tmp
     assert restored.next_ids == restart_values(open_tables(spark, messy))
 
 
+def test_a_compressed_dump_is_restored_with_less_traffic_than_its_text(spark, tmp_path, target):
+    viewings = [(n, n % 97, n % 89, NOON, None) for n in range(40_000)]
+    comments = [(1, 1, 1, None, "two\nlines", NOON)]
+    source = write_tables(tmp_path / "given", watch_history=viewings, movie_comments=comments)
+    plain, packed = str(tmp_path / "plain"), str(tmp_path / "packed")
+    jobs.export_dump(spark, source, plain)
+    jobs.export_dump(spark, source, packed, gzip=True)
+    text = _joined_text(_dump_folder(spark, plain))
+    parts = sorted(_dump_folder(spark, packed).glob("[!._]*"))
+    header, *statements, restarts = (part.read_bytes() for part in parts)
+    assert (header + gzip.decompress(b"".join(statements)) + restarts).decode() == text
+    with settings(spark, SPREAD_OUT), traffic(spark) as moved:
+        jobs.restore_dump(spark, packed, target)
+    assert moved["shuffled_rows"] < len(viewings) / 10
+    assert sum(map(len, statements)) + moved["written_bytes"] < len(text) / 4
+    restored = open_tables(spark, target)
+    assert bag(restored["watch_history"]) == bag(viewings)
+    assert bag(restored["movie_comments"]) == bag(comments)
+
+
 def test_blocks_commits_and_a_lost_part(spark, tmp_path, target):
     source = write_tables(
         tmp_path / "given",
