@@ -6,7 +6,7 @@ Both functions take `links` with a unique `node` and its `parent`. Links may dan
 from pyspark.sql import DataFrame
 
 from reelyard.operators.frames import union_all
-from reelyard.operators.joins import mark_matches, skew_join
+from reelyard.operators.joins import OFTEN_BROADCAST_ROWS, mark_matches, skew_join
 from reelyard.operators.lineage import save
 
 # Jumps per pass. Each pass multiplies the distance covered by one more than this.
@@ -28,9 +28,10 @@ def trace_roots(links: DataFrame, link_length: str = "1") -> DataFrame:
     )
     ended = [known.where("state = 'rooted'")]
     climbing = known.where("state = 'climbing'")
+    is_large = links.count() > OFTEN_BROADCAST_ROWS
     while True:
         for _ in range(_JUMPS):
-            climbing = _jump(climbing, known)
+            climbing = _jump(climbing, known.hint("merge") if is_large else known)
         step = save(climbing, as_table=True, climbing="count_if(state = 'climbing')")
         ended.append(step.rows.where("state <> 'climbing'"))
         climbing = step.rows.where("state = 'climbing'")

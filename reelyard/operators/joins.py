@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A broadcast is collected anew for every job that uses it. So rows that are joined again and again
+# are broadcast only up to this number, however high the session's limit is.
+OFTEN_BROADCAST_ROWS = 50_000
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"

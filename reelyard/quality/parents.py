@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelyard.concurrency import map_together
 from reelyard.operators.frames import union_all
-from reelyard.operators.joins import mark_matches
+from reelyard.operators.joins import OFTEN_BROADCAST_ROWS, mark_matches
 from reelyard.operators.lineage import Saved, save
 from reelyard.schema import TABLES, ForeignKey, Table
 
@@ -41,9 +41,9 @@ def mark_dangling(
     is given: a table that has them all and is cheaper to scan than the rows.
     """
     ids = parents[key.parent]
-    if ids.is_small:
+    if ids.is_small and ids.count <= OFTEN_BROADCAST_ROWS:
         marked = mark_matches(rows, ids.lookup.toDF(key.column), key.rule)
         return marked.withColumn(key.rule, F.expr(f"{key.column} IS NOT NULL AND NOT {key.rule}"))
     used = (rows if source is None else source).select(key.column).dropna().distinct()
-    missing = save(used.join(ids.rows.toDF(key.column), key.column, "left_anti"))
+    missing = save(used.join(ids.rows.toDF(key.column).hint("merge"), key.column, "left_anti"))
     return mark_matches(rows, missing.lookup, key.rule)

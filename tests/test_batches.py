@@ -7,12 +7,24 @@ import pytest
 from reelyard import Store, open_tables
 from reelyard.edits.jobs import delete_comments
 from reelyard.layout import grouped, pieces
+from reelyard.operators.forests import trace_roots
 from reelyard.operators.frames import small_frame
 from reelyard.operators.lineage import save
 from reelyard.quality.report import broken_rules
+from reelyard.quality.screening import screen
 from reelyard.schema import RATINGS
 from reelyard.upkeep import batches, jobs
-from tests.support import NOON, bag, final_plan, movie, statements, user, write_file, write_tables
+from tests.support import (
+    NOON,
+    bag,
+    final_plan,
+    movie,
+    statements,
+    traffic,
+    user,
+    write_file,
+    write_tables,
+)
 
 LATER = NOON + timedelta(days=1)
 SCORES = [(u, m, 5, NOON) for u in range(3) for m in range(40)]
@@ -137,3 +149,22 @@ def test_a_key_that_turns_hot_leaves_its_bucket(spark, target, monkeypatch):
     assert bag(_per_key(stored, "ratings")) == bag((m, {7: 103, 8: 2}.get(m, 3)) for m in range(40))
     hot = grouped.pieces_for(stored, "ratings", spark.sql("SELECT 7 AS movie_id"))
     assert bag(stored.read("ratings", hot)[["movie_id"]]) == {(7,): 103}
+
+
+def test_screening_a_few_rows_does_not_collect_the_ids_of_large_parents(spark):
+    ids = save(spark.range(500_000))
+    rows = _ratings(spark, [(1, 2, 5, NOON), (1, 500_000, 5, NOON), (500_001, 2, 5, NOON)])
+    with traffic(spark) as moved:
+        accepted, rejected = screen(RATINGS, rows, {"users": ids, "movies": ids})
+        assert bag(accepted) == bag([(1, 2, 5, NOON)])
+        assert bag(rejected.select("verdict")) == {("orphan",): 2}
+    assert moved["collected_bytes"] < ids.bytes / 2
+
+
+def test_tracing_many_replies_does_not_collect_them(spark):
+    replies = spark.range(300_000).selectExpr("id AS node", "IF(id % 10 > 0, id - 1, NULL) parent")
+    links = save(replies, as_table=True)
+    with traffic(spark) as moved:
+        traced = trace_roots(links.rows)
+        assert traced.where("depth = node % 10 AND root = node - depth").count() == links.count
+    assert moved["collected_bytes"] < links.bytes / 2
