load_source_dump: check and number a dump from one summary of its lines

Symptom: Reading a dump went over all its lines again for open quotes, sequence restarts and statement numbers, and rejoined the texts with line breaks once for every table.
Evidence: At sf0.01 the dump has 56,000 lines; seven passes read them all before the first row was parsed, and the job read 1,001,041 rows in 340 stages.
Fix: Sum the lines up once, set the few that are not whole rows aside, and derive the rest from those two short tables. Tables without line breaks skip the rejoining.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2826 -> 2601 s, shuffle 4.49 -> 4.32 GB, spill 0.00 -> 0.01 GB, read 12.94 -> 8.72 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 1359 -> 919 MB; at 6 GB of input CPU 11392 -> 10021 s, shuffle 27.53 -> 26.43 GB, spill 1.82 -> 1.82 GB, read 83.92 -> 52.03 GB, longest task 78 -> 58 s, peak JVM execution memory of a task 3926 -> 2248 MB; with hot keys, at 1 GB of input CPU 2836 -> 2522 s, shuffle 5.41 -> 5.13 GB, spill 0.01 -> 0.01 GB, read 12.61 -> 8.46 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 1359 -> 1392 MB.

@@ -56,6 +56,11 @@ class BloomFilter:
         """The other rows, none of which has one of the keys."""
         return self._probe(rows, "left_anti")
 
+    def marking(self, rows: DataFrame, flag: str) -> DataFrame:
+        """All rows, with the boolean `flag` for those that pass."""
+        passes = F.col("_bloom_page").isNotNull().alias(flag)
+        return self._probe(rows, "left").select(*rows.columns, passes)
+
     def _place(self) -> tuple[str, str]:
         """The SQL for the number of a row's word, and for its bits in that word."""
         types = {name: _hashed_as(self.keys, name).simpleString() for name in self.keys.columns}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.bloom import BloomFilter
-from reelyard.operators.joins import skew_join
+from reelyard.operators.joins import mark_matches, skew_join
 from reelyard.operators.lineage import Saved
 
 # Up to this many keys are written into a filter, from which the reader can tell what to skip.
@@ -41,6 +41,19 @@ def drop_matching(rows: DataFrame, keys: Saved) -> DataFrame:
     return bloom.failing(rows).union(without(bloom.passing(rows))) if bloom else without(rows)
 
 
+def mark_candidates(rows: DataFrame, keys: Saved, flag: str) -> DataFrame:
+    """Add the boolean `flag`, without a shuffle, for the rows that may match some distinct `keys`.
+
+    It is true for all rows that do match, and for others only if the keys are not small.
+    """
+    if not keys.count:
+        return rows.withColumn(flag, F.lit(False))
+    if keys.is_small:
+        return mark_matches(rows, keys.lookup, flag)
+    bloom = BloomFilter.between(rows, keys.rows, keys.count)
+    return bloom.marking(rows, flag) if bloom else rows.withColumn(flag, F.lit(True))
+
+
 def join_matching(rows: DataFrame, other: Saved, *key: str) -> DataFrame:
     """The inner join on some columns, for `other` rows that only part of the rows match."""
     return skew_join(rows if other.is_small else other.narrow_down(rows, *key), other.lookup, key)

@@ -1,7 +1,12 @@
-"""Reading a dump back into tables, in parallel even if it is one large file."""
+"""Reading a dump back into tables, in parallel even if it is one large file.
+
+Nearly all lines are whole rows. So the lines are summed up once, the few others are set aside, and
+statements are rejoined, checked and numbered from those two short tables.
+"""
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +15,8 @@ from reelyard.functions.evaluation import evaluated_once
 from reelyard.functions.literals import from_literal, literal_pattern
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import mark_matches
-from reelyard.operators.lineage import Saved, save, scratch_table
-from reelyard.operators.matching import drop_matching
+from reelyard.operators.lineage import Saved, checkpoint, save, scratch_table
+from reelyard.operators.matching import drop_matching, mark_candidates
 from reelyard.operators.windows import STRETCH_ROWS, running
 from reelyard.schema import NUMBERED_TABLES, TABLES, TEXT, Table
 from reelyard.sources import files
@@ -22,6 +27,7 @@ from reelyard.transfer import dump_format as text
 _IGNORED = r"\A(\z|--|SET |PROMPT|ALTER SESSION )[^\n]*\z"
 
 _LINES_PER_PAGE = 256
+_PAGE = ["file", "split", "page"]
 _EXCERPT = 200
 
 # Lines are summed up in strips of 64, in which each has one bit of a number.
@@ -44,14 +50,26 @@ class DumpReader:
         self, spark: SparkSession, path: str, names: Mapping[str, str], numbered: bool = False
     ):
         self._spark, self._path, self._names = spark, path, names
-        self._statements = _whole_statements(spark, path, names)
-        self.next_ids = _read_restarts(self._statements.where("table_name IS NULL"))
-        self._strips = _counted_strips(self._statements) if numbered else None
+        self._lines = _stored_lines(spark, path, names)
+        lines = _without_quotes_of_comments(self._lines)
+        paged = lines.withColumn("page", F.expr(f"line DIV {_LINES_PER_PAGE}"))
+        strips = checkpoint(
+            paged.groupBy(*_PAGE, F.expr(_STRIP)).agg(
+                F.expr(f"bit_or({_BIT}) AS lines"), F.expr("sum(odd) AS odd")
+            )
+        )
+        tangled = _tangled_pages(strips)
+        aside = _set_aside(paged, tangled)
+        self._pieces = _pieces_of_rows(aside, tangled)
+        self._rejoined = _rejoined(self._pieces)
+        others = checkpoint(self._whole_statements(aside, None))
+        self.next_ids = _read_restarts(others)
+        self._strips = _counted_strips(strips, others) if numbered else None
         self._extra = ["line"] if numbered else []
 
     def rows(self, name: str) -> DataFrame:
         """A table's rows. One with the wrong values, or a value outside its type, fails the job."""
-        own = self._statements.where(f"table_name = '{name}'")
+        own = self._whole_statements(self._lines, name)
         return typed_rows(TABLES[name], own, self._names, self._extra)
 
     def with_statement_no(self, rows: DataFrame) -> DataFrame:
@@ -77,6 +95,17 @@ class DumpReader:
             if row_counts != listed:
                 raise DumpError(f"The manifest lists {listed}, but the files hold {row_counts}")
 
+    def _whole_statements(self, lines: DataFrame, name: str | None) -> DataFrame:
+        """Each `statement` that is a row of the table, or with None is no row; each in one text."""
+        own = _of_table(name)
+        whole = lines.where(own).select(*self._rejoined.columns)
+        if count := self._pieces.metrics[name or "others"]:
+            pieces = replace(self._pieces.where(own).only("line"), count=count)
+            whole = union_all([drop_matching(whole, pieces), self._rejoined.where(own)])
+        # A whole statement ends outside quotes, so a carriage return there belongs to the line end.
+        cut = r"IF(endswith(statement, '\r'), left(statement, length(statement) - 1), statement)"
+        return whole.withColumn("statement", F.expr(cut))
+
 
 def restore_tables(draft: Draft, path: str, names: Mapping[str, str]) -> dict[str, int]:
     """Replace the ten tables and the id counters with the dump's, and return the row counts."""
@@ -87,14 +116,18 @@ def restore_tables(draft: Draft, path: str, names: Mapping[str, str]) -> dict[st
     return written
 
 
-def _whole_statements(spark: SparkSession, path: str, names: Mapping[str, str]) -> DataFrame:
-    """Each `statement` line, with its `table_name` if it is a row; a row with line breaks once."""
+def _of_table(name: str | None) -> str:
+    return f"table_name = '{name}'" if name else "table_name IS NULL"
+
+
+def _stored_lines(spark: SparkSession, path: str, names: Mapping[str, str]) -> DataFrame:
+    """Each line as a `statement`, with its `table_name` if it begins like a row."""
     value = F.col("value")
     table_name = F.coalesce(
         *(F.when(value.startswith(text.row_start(t, names)), t.name) for t in TABLES.values())
     )
     quotes = F.octet_length(value) - F.octet_length(F.replace(value, F.lit("'")))
-    lines = scratch_table(
+    return scratch_table(
         spark.read.text(path, lineSep="\n").select(
             value.alias("statement"),
             table_name.alias("table_name"),
@@ -105,9 +138,12 @@ def _whole_statements(spark: SparkSession, path: str, names: Mapping[str, str])
         ),
         compression="zstd",
     )
-    pieces = _pieces_of_rows(_without_quotes_of_comments(lines))
+
+
+def _rejoined(pieces: Saved) -> DataFrame:
+    """Each statement with line breaks, in the place of its first line."""
     parts = F.expr("sort_array(collect_list(struct(split, line, statement, table_name))) AS parts")
-    rejoined = (
+    return checkpoint(
         pieces.rows.groupBy("file", "row_no")
         .agg(parts)
         .select(
@@ -116,10 +152,6 @@ def _whole_statements(spark: SparkSession, path: str, names: Mapping[str, str])
             *(F.col("parts")[0][each].alias(each) for each in ("table_name", "split", "line")),
         )
     )
-    single = drop_matching(lines, pieces.only("line")).select(*rejoined.columns)
-    # A whole statement ends outside quotes, so a carriage return there belongs to the line end.
-    trimmed = r"IF(endswith(statement, '\r'), left(statement, length(statement) - 1), statement)"
-    return union_all([single, rejoined]).withColumn("statement", F.expr(trimmed))
 
 
 def _without_quotes_of_comments(lines: DataFrame) -> DataFrame:
@@ -145,17 +177,18 @@ def _without_quotes_of_comments(lines: DataFrame) -> DataFrame:
     return marked.withColumn("odd", F.expr("IF(is_comment, 0, odd)")).drop("is_comment")
 
 
-def _counted_strips(statements: DataFrame) -> DataFrame:
+def _counted_strips(strips: DataFrame, others: DataFrame) -> DataFrame:
     """Per strip: the bits of its `lines`, of the `starts` of INSERTs, and the INSERTs `before` it.
 
     A strip that reaches into several files or splits has a row for each.
     """
-    strips = statements.groupBy("file", "split", F.expr(_STRIP)).agg(
-        F.expr(f"bit_or({_BIT}) AS lines"),
-        F.expr(f"bit_or(IF(statement = '{text.BLOCK_START}', {_BIT}, 0L)) AS starts"),
+    starts = others.where(f"statement = '{text.BLOCK_START}'")
+    both = union_all([strips, starts.selectExpr("file", "split", _STRIP, f"{_BIT} AS starts")])
+    merged = both.groupBy("file", "split", "strip").agg(
+        F.expr("bit_or(lines) AS lines"), F.expr("coalesce(bit_or(starts), 0L) AS starts")
     )
     counted = running(
-        scratch_table(strips),
+        scratch_table(merged),
         "through",
         "sum",
         "bit_count(starts)",
@@ -173,17 +206,15 @@ def _numbered(placed: DataFrame) -> DataFrame:
     return placed.where("(lines & bit) <> 0").withColumn("statement_no", F.expr(earlier))
 
 
-def _pieces_of_rows(lines: DataFrame) -> Saved:
-    """The lines that begin or end inside quoted text, with a `row_no` for those of one row.
+def _tangled_pages(strips: DataFrame) -> Saved:
+    """The pages of lines that have an open text, with their odd lines and those up to their end.
 
     Quotes inside text are doubled, so a line with an odd number of them opens or closes a text. A
     running count of such lines tells which lines belong together, whatever they look like. It is
     taken over pages of lines first, so only the few pages with an open text are shuffled.
     """
-    paged = lines.withColumn("page", F.expr(f"line DIV {_LINES_PER_PAGE}"))
-    page = ["file", "split", "page"]
     pages = running(
-        paged.groupBy(*page).agg(F.expr("sum(odd) AS on_page")),
+        strips.groupBy(*_PAGE).agg(F.expr("sum(odd) AS on_page")),
         "through_page",
         "sum",
         "on_page",
@@ -195,13 +226,30 @@ def _pieces_of_rows(lines: DataFrame) -> Saved:
     per_file = tangled.rows.groupBy("file").agg(F.expr("sum(on_page) % 2 = 1 AS is_open"))
     if damaged := per_file.where("is_open").first():
         raise DumpError(f"A quoted text is never closed in {damaged.file}")
-    near = paged if tangled.is_small else tangled.narrow_down(paged, "page")
-    on_those = near.join(tangled.lookup, page)
+    return tangled
+
+
+def _set_aside(lines: DataFrame, tangled: Saved) -> DataFrame:
+    """The lines that are no rows or lie `near` an open text. All others are whole rows."""
+    pages = tangled.only("page")
+    marked = mark_candidates(lines, replace(pages, rows=pages.rows.distinct()), "near")
+    return checkpoint(marked.where("near OR table_name IS NULL"))
+
+
+def _pieces_of_rows(aside: DataFrame, tangled: Saved) -> Saved:
+    """The lines that begin or end inside quoted text, with a `row_no` for those of one row.
+
+    The metrics count those that begin like a row of each table, and the `others`.
+    """
+    on_those = aside.where("near").join(tangled.lookup, _PAGE)
+    counts = {name or "others": f"count_if({_of_table(name)})" for name in (*TABLES, None)}
     return save(
-        running(on_those, "so_far", "sum", "odd", by=page, order_by=["line"], stretch=None)
+        running(on_those, "so_far", "sum", "odd", by=_PAGE, order_by=["line"], stretch=None)
         .withColumn("so_far", F.expr("through_page - on_page + so_far"))
         .where("odd = 1 OR so_far % 2 = 1")
-        .selectExpr(*lines.columns, "(so_far + 1) DIV 2 AS row_no")
+        .withColumn("row_no", F.expr("(so_far + 1) DIV 2"))
+        .select("statement", "table_name", "file", "split", "line", "row_no"),
+        **counts,
     )
 
 

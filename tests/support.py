@@ -152,7 +152,7 @@ def rows_read(result: DataFrame) -> int:
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, what its jobs have shuffled, written and collected."""
+    """Once the block has ended, what its jobs have read, shuffled, written and collected."""
     context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -165,6 +165,7 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     for stage in map(core.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages)):
         totals.update(
+            read_rows=stage.inputRecords(),
             shuffled_rows=stage.shuffleWriteRecords(),
             written_bytes=stage.outputBytes(),
             collected_bytes=stage.resultSize(),

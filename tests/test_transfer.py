@@ -168,6 +168,27 @@ def test_statements_are_numbered_across_files_and_splits_without_shuffling_rows(
     assert bag(traced) == {(number, "g", number): size for number, size in sizes.items()}
 
 
+@pytest.mark.parametrize("limits", [{}, SPREAD_OUT], ids=["broadcast", "spread out"])
+def test_a_dump_is_checked_and_numbered_in_few_passes(spark, tmp_path, limits):
+    # This script is made up for the test. One text holds lines that look like statements.
+    link = "  INTO movie_genres (movie_id, genre_id) VALUES ({}, NULL)\n".format
+    genre = "  INTO genres (genre_id, name) VALUES ({})\n".format
+    block = "INSERT ALL\n{}SELECT * FROM dual;\n".format
+    quoting = f"a\n{block(link(-1) * 600)}DROP TABLE genres;\n"
+    genres = genre(f"1, '{quoting}'") + genre("NULL, NULL") * 2 + genre("2, ''")
+    script = "-- It's made up\n" + block(genres) + block(link(7) * 200) * 200 + RESTARTS
+    dump = tmp_path / "dump.sql"
+    dump.write_text(script)
+    with settings(spark, limits | {"spark.sql.files.maxPartitionBytes": "20011"}):
+        with traffic(spark) as moved:
+            reader = DumpReader(spark, str(dump), {}, numbered=True)
+        named = bag(reader.with_statement_no(reader.rows("genres")))
+        linked = bag(reader.with_statement_no(reader.rows("movie_genres")))
+    assert named == {(1, quoting, 1): 1, (None, None, 1): 2, (2, "", 1): 1}
+    assert linked == {(7, None, number): 200 for number in range(2, 202)}
+    assert moved["read_rows"] < 4.5 * script.count("\n")
+
+
 def test_open_quotes_in_two_files_do_not_cancel_out(spark, tmp_path):
     # Both damaged files are made up for the test.
     for name in ("a.sql", "b.sql"):
