load_source_dump: work out rejected rows from the suspect rows alone

Symptom: Screening read each table whole to fold repeated keys, again for the loaded rows, again for the rejected ones, and once more to trace those to their statements.
Evidence: At sf0.01 the 26,000 viewings were read five times during screening, and two of those passes repeated every lookup of parents and keys.
Fix: One pass sets aside the rows that are at fault or may repeat a key. Folding, quarantine and tracing use only those. Reloads, rebuilds and daily batches share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2826 -> 2601 s, shuffle 4.49 -> 4.32 GB, spill 0.00 -> 0.01 GB, read 12.94 -> 8.72 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 1359 -> 919 MB; at 6 GB of input CPU 11392 -> 10021 s, shuffle 27.53 -> 26.43 GB, spill 1.82 -> 1.82 GB, read 83.92 -> 52.03 GB, longest task 78 -> 58 s, peak JVM execution memory of a task 3926 -> 2248 MB; with hot keys, at 1 GB of input CPU 2836 -> 2522 s, shuffle 5.41 -> 5.13 GB, spill 0.01 -> 0.01 GB, read 12.61 -> 8.46 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 1359 -> 1392 MB.

@@ -81,16 +81,16 @@ def load_screened(draft: Draft, given: Tables) -> None:
 def replace_screened(
     draft: Draft,
     given: Mapping[str, DataFrame],
-    annotate: Callable[[str, DataFrame], DataFrame] = lambda name, rejected: rejected,
+    annotate: Callable[[DataFrame, DataFrame], DataFrame] = lambda rejected, suspects: rejected,
 ) -> None:
     """Replace the ten tables with the given rows that keep every rule, and quarantine the rest.
 
-    `annotate` may add to a table's rejected rows before they are stored.
+    `annotate` may add to a table's rejected rows before they are stored, as in `screen`.
     """
 
     def load(name: str, parents: Mapping[str, Saved]) -> None:
-        accepted, rejected = screen(TABLES[name], given[name], parents)
-        draft.replace_all({name: accepted, quarantine_of(name): annotate(name, rejected)})
+        accepted, rejected = screen(TABLES[name], given[name], parents, annotate=annotate)
+        draft.replace_all({name: accepted, quarantine_of(name): rejected})
 
     start_afresh(draft)
     independent = [name for name, table in TABLES.items() if not table.foreign_keys]

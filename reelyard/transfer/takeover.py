@@ -1,6 +1,7 @@
 """Loading a dump under all rules, and tracing each rejected row to its statement."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ def load_dump(draft: Draft, path: str, names: Mapping[str, str]) -> DataFrame:
     dump = DumpReader(draft.spark, path, names, numbered=True)
     rows = map_together(draft.spark, lambda name: save(dump.rows(name), as_table=True), TABLES)
     dump.check_manifest({name: saved.count for name, saved in rows.items()})
-    given = {name: saved.rows.drop("line") for name, saved in rows.items()}
-    replace_screened(draft, given, lambda name, rejected: _traced(rejected, rows[name].rows, dump))
+    given = {name: saved.rows for name, saved in rows.items()}
+    replace_screened(draft, given, partial(_traced, dump=dump))
     draft.next_ids.update(dump.next_ids)
 
     statements = union_all(
@@ -44,7 +45,8 @@ def load_dump(draft: Draft, path: str, names: Mapping[str, str]) -> DataFrame:
 def _traced(rejected: DataFrame, dumped: DataFrame, dump: DumpReader) -> DataFrame:
     """Share the verdicts on each rejected row out among the statements that hold its copies.
 
-    Of valid copies, all but the first in the dump are duplicates.
+    `dumped` has at least those copies, each with its `line`. Of valid copies, all but the first in
+    the dump are duplicates.
     """
     row = F.struct(*dumped.drop("line").columns).alias("row")
     verdicts = save(
