apply_daily_batches: fetch the rows of a batch once

Symptom: Every step that judged a small batch went back to its source, so a day cut from a long feed scanned the whole feed again and again.
Evidence: At sf0.01 each of the three small batches scanned all viewings and all ratings five times; the job read 1,128,302 rows.
Fix: Save a batch's rows before judging them against the stored ones. The batch that fills an empty table is a bulk load and is still read where it lies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1758 -> 2097 s, shuffle 3.19 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 16.63 -> 6.82 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 474 -> 474 MB; at 6 GB of input CPU 7861 -> 7623 s, shuffle 20.04 -> 19.45 GB, spill 1.30 -> 1.30 GB, read 108.83 -> 45.29 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2148 -> 1923 s, shuffle 3.28 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 16.10 -> 6.46 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 508 -> 508 MB.

@@ -24,7 +24,7 @@ from reelyard.layout.grouped import GROUPINGS, grouping_of, pieces_for, store_gr
 from reelyard.layout.pieces import change_pieces, measured
 from reelyard.operators.frames import empty_frame, union_all
 from reelyard.operators.joins import attach_summaries
-from reelyard.operators.lineage import Saved, save
+from reelyard.operators.lineage import Saved, checkpoint, save
 from reelyard.operators.matching import keep_matching
 from reelyard.plans.loading import quarantine_of
 from reelyard.quality.parents import parent_ids
@@ -110,9 +110,16 @@ def _add_activity(
     parents: Mapping[str, Saved],
     name: str,
 ) -> DataFrame:
-    """Store the sound rows of one table, quarantine the others, and return the former."""
+    """Store the sound rows of one table, quarantine the others, and return the former.
+
+    Judging takes several passes, and a small batch may be cut from a large source. So its rows are
+    fetched once. Those that fill an empty table are a bulk load, and are read where they lie.
+    """
     table, rows = TABLES[name], batch[name].select(*TABLES[name].columns)
-    stored = _stored_keys(draft, table, rows) if draft.locations[name].folders else None
+    stored = None
+    if draft.locations[name].folders:
+        rows = checkpoint(rows)
+        stored = _stored_keys(draft, table, rows)
     accepted, rejected = screen(table, rows, parents, stored)
     added, rejected = measured(name, accepted), rejected.withColumn("batch_no", F.lit(batch_no))
     run_together(

@@ -109,6 +109,30 @@ def test_batches_keep_the_rules_and_leave_other_files_alone(spark, tmp_path, tar
         assert "Exchange" not in final_plan(_per_key(after, name))
 
 
+def test_a_batch_cut_from_a_large_feed_reads_the_feed_once(spark, tmp_path, target):
+    parents = {"users": map(user, range(3)), "movies": map(movie, range(2))}
+    first = write_tables(tmp_path / "first", **parents, ratings=[(0, 0, 5, NOON)])
+    store, given = Store(spark, target), open_tables(spark, first)
+    batches.start_store(store, given)
+    batches.apply_batch(store, 1, {"ratings": given["ratings"]})
+    earlier = [(n, 0, 1, NOON) for n in range(10_000)]
+    fresh = [(0, 0, 9, LATER), *[(1, 0, 7, LATER), (None, 1, 7, LATER)] * 2, (1, 9, 7, LATER)]
+    feed = open_tables(spark, write_tables(tmp_path / "feed", ratings=earlier + fresh))["ratings"]
+    with traffic(spark) as moved:
+        day = feed.where(f"rated_at > TIMESTAMP_NTZ '{NOON}'")
+        batches.apply_batch(store, 2, {"ratings": day})
+    assert moved["read_rows"] < 1.5 * len(earlier)
+
+    after = batches.apply_batch(store, 3, {"ratings": feed.where("score = 2")})
+    assert bag(after["ratings"]) == bag([(0, 0, 5, NOON), (1, 0, 7, LATER)])
+    figures = after[batches.FIGURES]["batch_no", "movie_id", "avg_score"]
+    assert bag(figures) == bag([(1, 0, 5.0), (2, 0, 6.0)])
+    rejected = after[batches.batch_quarantine_of("ratings")]["user_id", "verdict", "copies"]
+    assert bag(rejected) == bag(
+        [(0, "duplicate", 1), (1, "duplicate", 1), (1, "orphan", 1), *[(None, "invalid", 1)] * 2]
+    )
+
+
 def test_deleting_one_comment_rewrites_one_piece(spark, tmp_path, target):
     comments = [(n, n % 50, 1, None, "top", NOON) for n in range(200)]
     log = statements((1, "delete_comment", {"comment_id": 199}), (1, "commit"))
